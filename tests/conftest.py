@@ -1,0 +1,50 @@
+"""One Spark session for all tests, and the folders of generated tables."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tallyframe.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    scratch = tmp_path_factory.mktemp("spark")
+    session = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.checkpoint.dir": str(scratch / "shared"),
+            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_dir() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session", params=os.environ.get("TEST_TABLES", "sf0.001 odd").split())
+def tables(request: pytest.FixtureRequest, data_dir: Path) -> str:
+    """Each folder of tables in turn; ``odd`` has extra nulls, repeated rows and repeated keys."""
+    folder = data_dir / request.param
+    if request.param == "odd" and not folder.exists():
+        pytest.skip("There is no folder of odd tables")
+    return str(folder)
+
+
+@pytest.fixture
+def folder(tmp_path: Path) -> str:
+    """An output folder that does not exist yet."""
+    return str(tmp_path / "output")
