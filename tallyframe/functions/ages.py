@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -17,6 +18,7 @@ _YEAR = 31_556_952
 _MONTH = _YEAR // 12
 # Seconds per unit of a coded age, by its first digit; the last unit is years above 100.
 _CODED_UNITS = [1, 60, _HOUR, _MONTH, _YEAR, _YEAR]
+_CENTENARIAN = 5
 
 
 def age_band(years: Column) -> Column:
@@ -25,22 +27,23 @@ def age_band(years: Column) -> Column:
     return F.when(years.isNotNull(), F.get(F.lit(list(AGE_BANDS)), band.cast("int")))
 
 
-def _unit_and_amount(code: Column | str) -> tuple[Column, Column]:
+def _decode(code: Column | str, convert: Callable[[Column, Column], Column]) -> Column:
     code = as_column(code)
-    number = F.when(code.rlike(r"\A[0-5][0-9]{2}\z"), code.try_cast("int"))
-    return F.floor(number / 100).cast("int"), number % F.when(number >= 500, 400).otherwise(100)
+    unit = F.ascii(code) - ord("0")
+    amount = code.substr(2, 2).try_cast("long") + F.when(unit == _CENTENARIAN, 100).otherwise(0)
+    return F.when(code.rlike(rf"\A[0-{_CENTENARIAN}][0-9]{{2}}\z"), convert(unit, amount))
 
 
 def coded_age_hours(code: Column | str) -> Column:
     """An age written as a unit digit and a two-digit amount, in whole hours; null if unreadable."""
-    unit, amount = _unit_and_amount(code)
-    return F.rint(amount.cast("long") * F.get(F.lit(_CODED_UNITS), unit) / _HOUR).cast("long")
+    seconds = _decode(code, lambda unit, amount: amount * F.get(F.lit(_CODED_UNITS), unit))
+    return F.rint(seconds / _HOUR).cast("long")
 
 
 def coded_age_years(code: Column | str) -> Column:
     """A coded age in years. Ages given in a smaller unit are those of infants, and count as 0."""
-    unit, amount = _unit_and_amount(code)
-    return amount * (unit >= _CODED_UNITS.index(_YEAR)).cast("int")
+    years = _CODED_UNITS.index(_YEAR)
+    return _decode(code, lambda unit, amount: F.when(unit >= years, amount).otherwise(0))
 
 
 def age_hours(years: float = 0, months: float = 0, days: float = 0, hours: float = 0) -> int:

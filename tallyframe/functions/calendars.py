@@ -52,9 +52,9 @@ class Calendar(ABC):
         """The first day after the bucket that holds ``day``."""
         return self.start_of(self.index(day) + 1)
 
-    def label(self, start: Column) -> Column:
-        """A display name for the bucket that begins on ``start``."""
-        return start.cast("string")
+    def label(self, day: Column) -> Column:
+        """A display name for the bucket that holds ``day``."""
+        return self.start(day).cast("string")
 
     def slot_of_year(self, day: Column) -> Column:
         """The bucket's first day as MM-dd, which pools the same bucket of all years."""
@@ -90,7 +90,8 @@ class Weeks(Calendar):
     def start_of(self, index: Column) -> Column:
         return F.date_from_unix_date(index * 7 - (_WEEKDAY_OF_1970_01_01 - self.first_weekday))
 
-    def label(self, start: Column) -> Column:
+    def label(self, day: Column) -> Column:
+        start = self.start(day)
         return F.format_string("W%02d %d", epi_week(start), epi_year(start))
 
 
@@ -131,17 +132,16 @@ class Months(Calendar):
             return F.trunc(day, unit)
         return super().start(day)
 
-    def label(self, start: Column) -> Column:
+    def label(self, day: Column) -> Column:
         """Such as "Mar 2020", "Q1 2020" or "FY2019 Q3"; a fiscal year is named for its start."""
         if self.length == 1:
-            return F.concat_ws(" ", F.monthname(start), F.year(start).cast("string"))
-        per_year = 12 // self.length
-        year = floor_divide(self.index(start), per_year).cast("string")
-        number = (F.pmod(self.index(start), F.lit(per_year)) + 1).cast("string")
-        part = F.concat(F.lit({3: "Q", 6: "H"}.get(self.length)).cast("string"), number)
+            return F.concat_ws(" ", F.monthname(day), F.year(day))
+        shifted = F.add_months(day, 1 - self.start_month)
+        letter = {3: "Q", 6: "H"}.get(self.length)
+        part = [F.concat(F.lit(letter), F.ceil(F.month(shifted) / self.length))] if letter else []
         if self.start_month == 1:
-            return F.concat_ws(" ", part, year)
-        return F.concat_ws(" ", F.concat(F.lit("FY"), year), part)
+            return F.concat_ws(" ", *part, F.year(shifted))
+        return F.concat_ws(" ", F.concat(F.lit("FY"), F.year(shifted)), *part)
 
 
 def to_ethiopian(day: Column) -> Column:
@@ -162,6 +162,14 @@ def from_ethiopian(year: Column, month: Column | int, day: Column | int) -> Colu
     return F.date_from_unix_date(new_year + (month - 1) * 30 + (day - 1))
 
 
+def ethiopian_text(day: Column, short: bool = False) -> Column:
+    """A Gregorian date written as an Ethiopian one, such as "1 Meskerem 2012" or "1 Mes 2012"."""
+    ethiopian = to_ethiopian(day)
+    names = [name[:3] if short else name for name in ETHIOPIAN_MONTHS]
+    month = F.element_at(F.lit(names), ethiopian["month"])
+    return F.concat_ws(" ", ethiopian["day"], month, ethiopian["year"])
+
+
 @dataclass(frozen=True)
 class Ethiopian(Calendar):
     """Buckets that begin on the first day of the given Ethiopian months, in ascending order."""
@@ -183,10 +191,8 @@ class Ethiopian(Calendar):
         month = F.get(F.lit(list(self.start_months)), F.pmod(index, F.lit(per_year)))
         return from_ethiopian(floor_divide(index, per_year), month, 1)
 
-    def label(self, start: Column) -> Column:
-        ethiopian = to_ethiopian(start)
-        month = F.element_at(F.lit(ETHIOPIAN_MONTHS), ethiopian["month"])
-        return F.concat_ws(" ", month, ethiopian["year"].cast("string"))
+    def label(self, day: Column) -> Column:
+        return F.substring_index(ethiopian_text(self.start(day)), " ", -2)
 
 
 def ethiopian_fiscal_year(day: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,41 +12,42 @@ from tallyframe.functions.text import as_column
 
 ISO_DATE = "yyyy-MM-dd"
 
-_PART_PATTERNS = {"yyyy": "(?!0000)[0-9]{4}", "yy": "[0-9]{2}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
-_PARTS = re.compile("|".join(_PART_PATTERNS))
+_PARTS = re.compile("yyyy|yy|MM|dd")
 
 
-def parse_date(text: Column | str, *layouts: str, century: int = 19) -> Column:
+def parse_date(text: Column | str, *layouts: str, centuries: Sequence[int] = ()) -> Column:
     """The date that ``text`` spells in the first layout that fits it exactly, or null.
 
     A layout is made of ``yyyy`` or ``yy``, optionally ``MM`` and ``dd``, and literal characters;
-    the default is ``yyyy-MM-dd``. A missing month or day is 1, and ``yy`` follows the digits of
-    ``century``. The result depends on neither the session's time zone nor its parser settings.
+    the default is ``yyyy-MM-dd``. A missing month or day is 1. ``centuries``, such as ``[19, 20]``,
+    limits how a year may begin, and the first of them completes ``yy``. The result depends on
+    neither the session's time zone nor its parser settings.
     """
     text = as_column(text)
-    return F.coalesce(*[_parse(text, layout, century) for layout in layouts or [ISO_DATE]])
+    return F.coalesce(*[_parse(text, layout, centuries) for layout in layouts or [ISO_DATE]])
 
 
-def _parse(text: Column, layout: str, century: int) -> Column:
-    pattern = _PARTS.sub(lambda part: _PART_PATTERNS[part[0]], re.escape(layout))
-    iso_text = text if layout == ISO_DATE else _rearrange(text, layout, century)
-    return F.when(text.rlike(rf"\A{pattern}\z"), iso_text.try_cast("date"))
+def _parse(text: Column, layout: str, centuries: Sequence[int]) -> Column:
+    year_start = f"(?={'|'.join(map(str, centuries))})" if centuries else "(?!0000)"
 
+    def digits(part: re.Match) -> str:
+        return f"{year_start}[0-9]{{4}}" if part[0] == "yyyy" else "[0-9]{2}"
 
-def _rearrange(text: Column, layout: str, century: int) -> Column:
+    fits = text.rlike(rf"\A{_PARTS.sub(digits, re.escape(layout))}\z")
+    iso_text = text if layout == ISO_DATE else _rearrange(text, layout, centuries)
+    return F.when(fits, iso_text.try_cast("date"))
+
+
+def _rearrange(text: Column, layout: str, centuries: Sequence[int]) -> Column:
     parts = {
         part[0]: text.substr(part.start() + 1, len(part[0])) for part in _PARTS.finditer(layout)
     }
-    if not parts.keys() & {"yyyy", "yy"}:
-        raise ValueError(f"The date layout {layout!r} has no year")
-    year = parts["yyyy"] if "yyyy" in parts else F.concat(F.lit(str(century)), parts["yy"])
+    if "yy" in parts and centuries:
+        parts["yyyy"] = F.concat(F.lit(str(centuries[0])), parts["yy"])
+    if "yyyy" not in parts:
+        raise ValueError(f"The date layout {layout!r} needs yyyy, or yy and a century")
     first = F.lit("01")
-    return F.concat_ws("-", year, parts.get("MM", first), parts.get("dd", first))
-
-
-def within(day: Column, first: object, last: object) -> Column:
-    """``day`` if it lies from ``first`` through ``last``, else null."""
-    return F.when(day.between(first, last), day)
+    return F.concat_ws("-", parts["yyyy"], parts.get("MM", first), parts.get("dd", first))
 
 
 def utc_date(instant: Column | str) -> Column:

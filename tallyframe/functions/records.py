@@ -49,7 +49,7 @@ def csv_line(cells: Column | str, delimiter: str) -> Column:
 
 def json_object(line: Column | str, members: str) -> Column:
     """A JSON object as a struct of the declared ``members``; check it with ``is_well_formed``."""
-    complete = F.when(F.rtrim(line, F.lit(" \t\r\n")).endswith("}"), as_column(line))
+    complete = F.when(F.btrim(line, F.lit(" \t\r\n")).endswith("}"), as_column(line))
     return F.from_json(complete, f"{members}, {MALFORMED} string", _STRICT_JSON)
 
 
@@ -59,28 +59,19 @@ def is_well_formed(parsed: Column) -> Column:
 
 
 def json_members(text: Column | str) -> Column:
-    """A JSON object as a map of variants; null for other text. Of equal keys the last counts."""
-    return without_repeated_keys(F.from_json(text, "map<string, variant>", _STRICT_JSON))
+    """A JSON object as a map of variants; null for other text."""
+    return F.from_json(text, "map<string, variant>", _STRICT_JSON)
 
 
 def without_repeated_keys(members: Column) -> Column:
     """A map read from JSON, where a key can occur twice, with only the last value of each key."""
-
-    def keep_last(found: Column) -> Column:
-        keys = F.map_keys(found)
-        last = F.filter(
-            F.map_entries(found),
-            lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]),
-        )
-        repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-        return F.when(repeats, F.map_from_entries(last)).otherwise(found)
-
-    return bind(members, keep_last)
-
-
-def bind(value: Column, use) -> Column:
-    """``use(value)``, with a costly ``value`` computed once however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
+    keys = F.map_keys(members)
+    last = F.filter(
+        F.map_entries(members),
+        lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]),
+    )
+    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(repeats, F.map_from_entries(last)).otherwise(members)
 
 
 def json_number(value: Column) -> Column:

@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UNPRINTABLE = r"[\p{C}\p{Z}&&[^ ]]"
+# Far cheaper to search for than the above, and absent from almost all text.
+_NOT_PLAIN_LATIN = r"[^ -~\u00C0-\u024F]"
 _NUMBER_WIDTH = 20
 
 # Lower-case Latin letters that decompose into an ASCII letter and accents, with that letter.
@@ -55,7 +57,9 @@ def filled_elements(texts: Column | str) -> Column:
 
 def clean_text(text: Column | str) -> Column:
     """Text without invisible characters and outer spaces."""
-    return F.trim(F.regexp_replace(text, _UNPRINTABLE, ""))
+    text = as_column(text)
+    printable = F.regexp_replace(text, _UNPRINTABLE, "")
+    return F.trim(F.when(text.rlike(_NOT_PLAIN_LATIN), printable).otherwise(text))
 
 
 def fold(text: Column | str) -> Column:

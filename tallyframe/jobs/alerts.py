@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.alerts import Alerts, apply_changes, reconcile
+from tallyframe.operators.alerts import Alerts
+from tallyframe.operators.notifications import apply_changes, reconcile
 from tallyframe.session import checkpoint_and_measure
 from tallyframe.sources.outputs import Output, Run
 

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.ages import AgeRange, age_band, coded_age_hours, coded_age_years
-from tallyframe.functions.dates import parse_date, within
+from tallyframe.functions.dates import parse_date
 from tallyframe.functions.text import all_matches, blank_to_null, first_filled, recode
 from tallyframe.jobs.common import BadInputError, quarantine, write_base_rows
 from tallyframe.operators.linelists import pack_fields
 from tallyframe.operators.occupations import match_occupations, occupation_lookup
-from tallyframe.operators.rows import with_costly_columns
+from tallyframe.operators.rows import stack, with_costly_columns
 from tallyframe.sources.outputs import Output, Run
 
 # The columns that hold a place's code, in the newer and in the older layout.
@@ -23,7 +22,7 @@ PLACE_COLUMNS = {"residence": ("codmunres", "munires"), "occurrence": ("codmunoc
 SEXES = {"0": "ignored", "1": "male", "2": "female"}
 HOSPITAL = "1"
 UNKNOWN_AGES = {"00": None, "99": None}
-PLAUSIBLE_DATES = (date(1900, 1, 1), date(2099, 12, 31))
+CENTURIES = (19, 20)
 
 
 def place_code(axis: str) -> Column:
@@ -43,7 +42,27 @@ def date_of_death() -> Column:
         "yy": F.left(older, F.lit(2)),
     }
     return F.coalesce(
-        *[within(parse_date(text, layout), *PLAUSIBLE_DATES) for layout, text in readings.items()]
+        *[parse_date(text, layout, centuries=CENTURIES) for layout, text in readings.items()]
+    )
+
+
+def _daily_counts(deaths: DataFrame) -> DataFrame:
+    mother_age = F.when(F.col("idademae").rlike(r"\A[0-9]{2}\z"), recode("idademae", UNKNOWN_AGES))
+    described = with_costly_columns(
+        deaths,
+        years=coded_age_years("idade"),
+        sex=blank_to_null(recode("sexo", SEXES)),
+        mother_age=mother_age.cast("int"),
+    ).withColumn("age_group", F.coalesce(age_band(F.col("years")), F.lit("unknown")))
+    places = [{"axis": F.lit(axis), "municipality_code": place_code(axis)} for axis in PLACE_COLUMNS]
+    return (
+        described.select("*", stack(*places))
+        .groupBy("axis", "municipality_code", "real_date", "age_group", "sex")
+        .agg(
+            F.count("*").alias("deaths"),
+            F.count_if(F.col("lococor") == HOSPITAL).alias("hospital_deaths"),
+            F.sum("mother_age").alias("mother_age_sum"),
+        )
     )
 
 
@@ -56,32 +75,14 @@ def ingest_death_records(certificates: DataFrame, folder: str, stop_on: Collecti
     if certificates.isEmpty():
         raise BadInputError("There are no death certificates")
     dated = with_costly_columns(certificates, real_date=date_of_death())
-    deaths = dated.dropna(subset=["real_date"]).select(
-        "real_date",
-        F.coalesce(age_band(coded_age_years("idade")), F.lit("unknown")).alias("age_group"),
-        blank_to_null(recode("sexo", SEXES)).alias("sex"),
-        F.when(F.col("idademae").rlike(r"\A[0-9]{2}\z"), recode("idademae", UNKNOWN_AGES)).alias("mother_age"),
-        "lococor",
-        F.create_map(*[part for axis in PLACE_COLUMNS for part in (F.lit(axis), place_code(axis))]).alias("places"),
-    )
-    dimensions = ["municipality_code", "age_group", "sex"]
-    measures = {
-        "deaths": F.count("*"),
-        "hospital_deaths": F.count_if(F.col("lococor") == HOSPITAL),
-        "mother_age_sum": F.sum(F.col("mother_age").cast("int")),
-    }
-    counts = (
-        deaths.select("*", F.explode("places").alias("axis", "municipality_code"))
-        .groupBy("axis", "municipality_code", "real_date", "age_group", "sex")
-        .agg(*[value.alias(name) for name, value in measures.items()])
-    )
+    reason = F.when(F.isnull("real_date"), "bad_date")
     with Run(certificates.sparkSession, folder) as run:
-        reasons = dated.withColumn("reason", F.when(F.isnull("real_date"), "bad_date"))
-        quarantine(run, reasons.drop("real_date"), stop_on)
-        counts = run.save("counts", counts)
+        quarantine(run, dated.withColumn("reason", reason).drop("real_date"), stop_on)
+        counts = run.save("counts", _daily_counts(dated.dropna(subset="real_date")))
+        packed = pack_fields(counts, ["deaths", "hospital_deaths", "mother_age_sum"])
         for axis in PLACE_COLUMNS:
-            rows = counts.where(F.col("axis") == axis).withColumn("source", F.lit(f"deaths_by_{axis}"))
-            write_base_rows(run, pack_fields(rows, list(measures)), dimensions, f"_{axis}")
+            rows = packed.where(F.col("axis") == axis).withColumn("source", F.lit(f"deaths_by_{axis}"))
+            write_base_rows(run, rows, ["municipality_code", "age_group", "sex"], f"_{axis}")
             run.write(f"locations_{axis}", rows.select("municipality_code").distinct())
     return run
 

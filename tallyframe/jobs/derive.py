@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tallyframe.jobs.common import BadInputError
 from tallyframe.model import PATH
 from tallyframe.operators import datasets, timeseries
+from tallyframe.session import checkpoint
 from tallyframe.sources.delimited import write_csv
 from tallyframe.sources.outputs import Output, Run
 
@@ -60,11 +61,13 @@ def merge_sources(
 
     A field that two sources claim stops the job, unless that is allowed.
     """
-    shared = datasets.shared_fields(dated.select("field", "source").union(undated.select("field", "source")))
+    dated = checkpoint(datasets.source_sums(dated, [*place, "real_date"]))
+    undated = checkpoint(datasets.source_sums(undated, place))
+    shared = datasets.shared_fields(dated.drop("real_date").unionByName(undated))
+    if not allow_shared_fields and (clash := shared.first()):
+        raise BadInputError(f"Field {clash['field']} is reported by {clash['sources']}")
     with Run(dated.sparkSession, folder) as run:
-        shared = run.save("shared_fields", shared)
-        if not allow_shared_fields and (clash := shared.first()):
-            raise BadInputError(f"Field {clash['field']} is reported by {clash['sources']}")
+        run.write("shared_fields", shared.select("field", "sources"))
         run.write("places_without_dates", datasets.places_without_dates(dated, undated, place))
         run.write("merged", datasets.merge_sources(dated, undated, place))
     return run

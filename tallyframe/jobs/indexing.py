@@ -12,7 +12,7 @@ from tallyframe.model import FACT_KEY, STORED_KEY
 from tallyframe.operators.datasets import fingerprint
 from tallyframe.operators.rollup import roll_up
 from tallyframe.plans.entities import HllSketch, ThetaSketch
-from tallyframe.plans.filters import Interval
+from tallyframe.plans.filters import ALL_TIME, Interval
 from tallyframe.plans.query import Groups, query
 from tallyframe.session import checkpoint
 from tallyframe.sources.datasource import Datasource
@@ -23,7 +23,7 @@ from tallyframe.sources.outputs import Run
 def publish_facts(
     facts: DataFrame,
     datasource: Datasource,
-    dates: Interval = Interval(),
+    dates: Interval = ALL_TIME,
     key: Sequence[str] = STORED_KEY,
     force: bool = False,
 ) -> bool:
@@ -42,7 +42,7 @@ def index_fact_files(
     lines: DataFrame,
     folder: str,
     dimensions: Sequence[str],
-    dates: Interval = Interval(),
+    dates: Interval = ALL_TIME,
     stop_on: Collection[str] = (),
 ) -> Datasource:
     """Build ``<folder>/datasource`` from lines of fact rows; ``<folder>/report`` has the ``rejected``."""

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import blank_to_null
-from tallyframe.jobs.common import quarantine
-from tallyframe.model import PATH
+from tallyframe.jobs.common import BadInputError, quarantine
+from tallyframe.model import DIMENSIONS, PATH
 from tallyframe.operators import matching, places
 from tallyframe.operators.ordering import with_row_numbers
 from tallyframe.operators.profiling import extent
@@ -23,16 +23,23 @@ UNKNOWN_MUNICIPALITY = "0000"
 FEDERAL_DISTRICT, FEDERAL_MUNICIPALITY = "53", "530010"
 
 
-def match_municipality_codes(records: DataFrame, gazetteer: DataFrame, folder: str) -> Output:
-    """Publish the path of each ``source`` and ``municipality_code`` as ``locations``, and the ``unmatched``."""
+def with_municipality_path(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Trim each row's ``municipality_code``, and add its canonical path and the ``match_rule``."""
     code = F.col("municipality_code")
-    codes = records.groupBy("source", blank_to_null(F.trim(code)).alias("municipality_code"))
     fallback = F.when(code.startswith(FEDERAL_DISTRICT), FEDERAL_MUNICIPALITY).otherwise(
         F.concat(F.substring(code, 1, 2), F.lit(UNKNOWN_MUNICIPALITY))
     )
-    matched = matching.match_place_codes(
-        codes.agg(F.count("*").alias("records")), "municipality_code", gazetteer, fallback
-    )
+    return matching.match_place_codes(_with_trimmed_code(rows), code, gazetteer, fallback)
+
+
+def _with_trimmed_code(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("municipality_code", blank_to_null(F.trim("municipality_code")))
+
+
+def match_municipality_codes(records: DataFrame, gazetteer: DataFrame, folder: str) -> Output:
+    """Publish each ``source``'s codes with their paths as ``locations``, and the ``unmatched``."""
+    codes = _with_trimmed_code(records).groupBy("source", "municipality_code")
+    matched = with_municipality_path(codes.agg(F.count("*").alias("records")), gazetteer)
     with Run(records.sparkSession, folder) as run:
         locations = run.save("locations", matched)
         run.write("unmatched", locations.where("match_rule = 'unmatched'").drop(*PATH))
@@ -44,7 +51,7 @@ def canonicalize_base_rows(
     mapping: DataFrame,
     gazetteer: DataFrame,
     folder: str,
-    other_dimensions: Sequence[str] = ("sex",),
+    dimensions: Sequence[str] = DIMENSIONS,
     stop_on: Collection[str] = (),
     nested: bool = False,
     lines_per_shard: int = json_rows.LINES_PER_SHARD,
@@ -54,7 +61,6 @@ def canonicalize_base_rows(
     Lines are ``rejected`` as ``malformed``, ``bad_date``, ``no_data`` or ``unmatched``, and the
     ``digest`` gives each field's count and dates.
     """
-    dimensions = [*PATH, *other_dimensions]
     rows = matching.canonicalize(json_rows.parse_base_rows(lines, dimensions), mapping)
     rows = places.attach_metadata(rows, places.distinct_places(gazetteer).drop("entry_no"))
     reason = F.coalesce("reason", F.when(~F.col("matched"), "unmatched"))
@@ -87,10 +93,12 @@ def match_location_aliases(
     return run
 
 
-def audit_location_mapping(mapping: DataFrame, folder: str) -> Output:
+def audit_location_mapping(mapping: DataFrame, folder: str, stop_on_conflict: bool = False) -> Output:
     """Publish the ``audit`` of every clean path, its ``totals``, and the ``problems`` to correct."""
     with Run(mapping.sparkSession, folder) as run:
         audit = run.save("audit", matching.audit_mapping(mapping))
+        if stop_on_conflict and (path := audit.where("conflict").select(*PATH).first()):
+            raise BadInputError(f"The mapping has conflicting matches for {tuple(path)}")
         run.write("totals", audit.groupBy("match_level", "success").count())
         run.write("problems", audit.where("conflict OR NOT success"))
     return run

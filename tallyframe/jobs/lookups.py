@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tallyframe.jobs.common import BadInputError
 from tallyframe.operators.causes import cause_entries, cause_lookup
 from tallyframe.operators.codes import is_range
-from tallyframe.operators.joins import as_lookup
 from tallyframe.operators.occupations import ANCESTORS, occupation_lookup
+from tallyframe.session import checkpoint
 from tallyframe.sources.outputs import Output, Run
 
 
 def build_cause_lookup(code_lists: DataFrame, folder: str) -> Output:
     """Publish the ``lookup`` of causes of death, once it is certain that it has every code."""
-    entries = as_lookup(cause_entries(code_lists))
+    entries = checkpoint(cause_entries(code_lists))
     with Run(code_lists.sparkSession, folder) as run:
         lookup = run.save("lookup", cause_lookup(entries))
         if lost := entries.where(~is_range()).join(lookup, ["list_name", "code"], "left_anti").first():

@@ -13,7 +13,7 @@ from tallyframe.model import FACT_KEY, PATH
 from tallyframe.operators.feeds import Feed, field_list
 from tallyframe.operators.matching import canonicalize
 from tallyframe.operators.profiling import extent
-from tallyframe.plans.filters import Interval
+from tallyframe.plans.filters import ALL_TIME, Interval
 from tallyframe.sources.datasource import Datasource
 from tallyframe.sources.delimited import read_delivery
 from tallyframe.sources.outputs import Output, Run
@@ -25,7 +25,7 @@ def nightly_refresh(
     mapping: DataFrame,
     folder: str,
     run_date: date,
-    dates: Interval = Interval(),
+    dates: Interval = ALL_TIME,
     feed: Feed = NATIONAL_FEED,
     columns: Sequence[str] = NATIONAL_FEED_COLUMNS,
     stop_on: Collection[str] = (),

@@ -6,12 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, NumericType
+from pyspark.sql.types import NumericType
 
 from tallyframe.model import PATH
 from tallyframe.operators.datasets import new_rows
 from tallyframe.operators.profiling import run_digest
-from tallyframe.sources.delimited import write_csv
+from tallyframe.sources.delimited import flatten_for_csv, write_csv
 from tallyframe.sources.json_rows import parse_base_rows, unroll
 from tallyframe.sources.outputs import Output, Run
 
@@ -36,7 +36,6 @@ def compare_runs(
         if not previous.isEmpty():
             numbers = [column.name for column in added.schema if isinstance(column.dataType, NumericType)]
             run.write("summary", added.select(*numbers).summary())
-            nested = [column.name for column in added.schema if not isinstance(column.dataType, AtomicType)]
-            sample = added.withColumn("_draw", F.rand(seed)).orderBy("_draw").limit(sample_size)
-            run.write("sample", sample.drop("_draw").withColumns({n: F.to_json(n) for n in nested}), write_csv)
+            drawn = added.withColumn("_draw", F.rand(seed)).orderBy("_draw").limit(sample_size)
+            run.write("sample", flatten_for_csv(drawn.drop("_draw")), write_csv)
     return run

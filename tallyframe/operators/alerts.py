@@ -1,4 +1,4 @@
-"""Alerts: checks on the latest period with data, and the notifications that they raise.
+"""Alerts: checks on the latest period with data.
 
 The definitions stay a table and are joined to the facts, so any number of alerts takes two
 scans: one for the latest dates, and one over just the periods that these select.
@@ -7,22 +7,17 @@ scans: one for the latest dates, and one over just the periods that these select
 from __future__ import annotations
 
 import operator
-from collections.abc import Collection
-from datetime import date
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallyframe.functions.calendars import DAY, MONTH, WEEK
-from tallyframe.functions.dates import parse_date
-from tallyframe.functions.numbers import parse_number, plain_text
 from tallyframe.functions.text import first_match, null_to_blank
-from tallyframe.operators.joins import as_lookup, last_per_key
-from tallyframe.operators.ordering import with_row_numbers
-from tallyframe.operators.rows import stack
+from tallyframe.operators.joins import as_lookup
 from tallyframe.plans.filters import Interval, field
-from tallyframe.session import collect_settings
+from tallyframe.session import checkpoint, collect_settings
 
 GRANULARITIES = {"day": DAY, "week": WEEK, "month": MONTH}
 OPERATIONS = {
@@ -33,194 +28,145 @@ OPERATIONS = {
     ">=": operator.ge,
     "!=": operator.ne,
 }
-# What follows the generation date of a notification that has stopped firing.
-STALE_SUFFIX = ".deleted"
-IDENTITY = ["alert_id", "dimension_value", "query_interval"]
 VALUES = ["reported_val", "compared_val"]
 
+_BOUNDS = ["period_start", "period_end"]
 
-def _choose(name: Column, options: dict[str, Column]) -> Column:
+
+def _choose(name: Column, options: Mapping[str, Column]) -> Column:
     """The option that ``name`` selects, or null."""
-    return F.coalesce(*[F.when(name == key, value) for key, value in options.items()], F.lit(None))
+    return F.coalesce(*[F.when(name == key, value) for key, value in options.items()])
 
 
 def _fields_of_alert() -> Column:
     return F.array_distinct(F.array_compact(F.array("left_field", "right_field")))
 
 
-class Alerts:
-    """A table of alert definitions, for facts or stored rows with the given columns."""
+def _of_field(field_column: Column | str, value: str) -> Column:
+    return F.when(F.equal_null("field", field_column), F.col(value))
 
-    def __init__(self, definitions: DataFrame, columns: StructType) -> None:
-        self.definitions = definitions
-        texts = [column.name for column in columns if isinstance(column.dataType, StringType)]
-        needs = definitions.select(_fields_of_alert(), "filters.dimension", "dimension_name")
-        distinct = collect_settings(needs.distinct(), "combinations of alert fields and dimensions")
-        filtered = {name for _, names, _ in distinct for name in names or []}
-        used = filtered | {name for _, _, name in distinct}
-        self.facts_used = field(*sorted({name for names, _, _ in distinct for name in names}))
-        self.dimensions = [name for name in texts if name in used or name == "field"]
-        self._filtered = filtered | {"field"}
 
-    def _value(self, dimension: Column) -> Column:
-        return null_to_blank(_choose(dimension, {name: F.col(name) for name in self.dimensions}))
-
-    def _concerns_alert(self) -> Column:
-        """Whether a fact passes its alert's filters, and has a value to be reported under."""
+class Alerts:
+    """A table of alert definitions, for facts or stored rows with the given columns.
 
-        def passes(test: Column) -> Column:
-            among = F.array_contains(test["members"], self._value(test["dimension"]))
-            return among.eqNullSafe(True) != test["invert"].eqNullSafe(True)
+    An alert sums its one or two fields per value of ``dimension_name``, over the facts that pass
+    all its ``filters``. A dimension that is missing, unknown or no text reads as empty text.
+    """
 
-        name = F.col("dimension_name")
-        keeps_blanks = name.isNull() | F.array_contains("filters.dimension", name)
-        return (keeps_blanks | (self._value(name) != "")) & F.forall("filters", passes)
+    def __init__(self, definitions: DataFrame, columns: StructType) -> None:
+        needs = definitions.select(_fields_of_alert(), "filters.dimension", "dimension_name")
+        needs = collect_settings(needs.distinct(), "combinations of alert fields and dimensions")
+        texts = [column.name for column in columns if isinstance(column.dataType, StringType)]
+        self.definitions = definitions
+        self.facts_used = field(*sorted({name for names, _, _ in needs for name in names}))
+        self._tested = {"field"} | {name for _, names, _ in needs for name in names or []}
+        used = self._tested | {name for _, _, name in needs}
+        self.dimensions = [name for name in texts if name in used]
 
     def latest_dates(self, facts: DataFrame) -> DataFrame:
-        """The few rows that stand in for all facts in ``periods``; also applies to its own output."""
+        """The few rows that stand in for all facts in ``periods``. It can take its own output."""
         # Of a dimension that no filter tests, it only matters whether there is a value.
         keys = [
-            name if name in self._filtered else F.when(F.col(name) != "", "*").alias(name)
+            name if name in self._tested else F.when(F.col(name) != "", "*").alias(name)
             for name in self.dimensions
         ]
-        return self.facts_used.apply(facts).groupBy(*keys).agg(F.max("real_date").alias("real_date"))
+        latest = F.max("real_date").alias("real_date")
+        return self.facts_used.apply(facts).groupBy(*keys).agg(latest)
 
     def periods(self, latest_dates: DataFrame) -> DataFrame:
         """The definitions with the period to check, or with the reason why they are ``skipped``.
 
         It is the bucket of the last day on which all the alert's fields had data, cut off after
-        the last day on which any had.
+        the last day on which any had. A daily alert has a second row for the day before, whose
+        facts may have come late.
         """
         per_field = self.definitions.withColumn("field", F.explode(_fields_of_alert()))
-        sides = [
-            F.max(F.when(F.col("field") == name, F.col("real_date"))).alias(side)
-            for side, name in {"_left": F.col("left_field"), "_right": F.coalesce("right_field", "left_field")}.items()
-        ]
-        latest = latest_dates.join(per_field, "field").where(self._concerns_alert()).groupBy("alert_id").agg(*sides)
+        latest = (
+            latest_dates.join(per_field, "field")
+            .where(self._concerns_alert())
+            .groupBy("alert_id")
+            .agg(
+                F.max(_of_field("left_field", "real_date")).alias("_left"),
+                F.max(_of_field(F.coalesce("right_field", "left_field"), "real_date")).alias("_right"),
+            )
+        )
         unit, earlier = F.col("time_granularity"), F.least("_left", "_right")
-        start = _choose(unit, {name: c.start(earlier) for name, c in GRANULARITIES.items()})
-        end = _choose(unit, {name: c.end(earlier) for name, c in GRANULARITIES.items()})
-        reasons = {
-            "unsupported_granularity": ~unit.isin(*GRANULARITIES),
-            "no_data": F.isnull("_left") | F.isnull("_right"),
-        }
-        planned = self.definitions.join(latest, "alert_id", "left").select(
-            *self.definitions.columns,
-            start.alias("period_start"),
-            F.least(end, F.date_add(F.greatest("_left", "_right"), 1)).alias("period_end"),
-            first_match(reasons).alias("skipped"),
+        start = _choose(unit, {name: each.start(earlier) for name, each in GRANULARITIES.items()})
+        end = _choose(unit, {name: each.end(earlier) for name, each in GRANULARITIES.items()})
+        end = F.least(end, F.date_add(F.greatest("_left", "_right"), 1))
+        skipped = first_match(
+            {
+                "unsupported_granularity": ~unit.isin(*GRANULARITIES),
+                "no_data": F.isnull("_left") | F.isnull("_right"),
+            }
+        )
+        days_back = F.sequence(F.lit(0), ((unit == "day") & skipped.isNull()).cast("int"))
+        planned = self.definitions.join(latest, "alert_id", "left")
+        return checkpoint(
+            planned.withColumn("_back", F.explode(days_back)).select(
+                *self.definitions.columns,
+                F.date_sub(start, "_back").alias("period_start"),
+                F.date_sub(end, "_back").alias("period_end"),
+                skipped.alias("skipped"),
+            )
         )
-        return as_lookup(planned)
 
     def fired(self, facts: DataFrame, periods: DataFrame) -> DataFrame:
-        """One row per passing check. Daily alerts also check the day before, for late facts."""
-        days_back = F.when(F.col("time_granularity") == "day", F.lit([0, 1])).otherwise(F.lit([0]))
-        bounds = ("period_start", "period_end")
-        due = (
-            periods.where(F.isnull("skipped"))
-            .withColumn("_back", F.explode(days_back))
-            .withColumns({bound: F.date_sub(bound, "_back") for bound in bounds})
+        """One row for each check that passes on a value of its alert's dimension."""
+        checks = self.definitions.select(
+            "alert_id", "right_field", F.posexplode("checks").alias("_position", "check")
         )
-        dates = Interval(*due.agg(F.min("period_start"), F.max("period_end")).first())
+        check_no = (F.col("_position") + 1).alias("check_no")
+        return (
+            self._sums(facts, periods.where(F.isnull("skipped")))
+            .join(checks, "alert_id")
+            .where(_check_passes())
+            .select("alert_id", "dimension_value", "period_start", check_no, "period_end", *VALUES)
+        )
+
+    def _sums(self, facts: DataFrame, periods: DataFrame) -> DataFrame:
+        dates = Interval(*periods.agg(F.min("period_start"), F.max("period_end")).first())
+        # A week can touch two months.
         months = F.array(MONTH.start(F.col("period_start")), MONTH.start(F.date_sub("period_end", 1)))
-        slots = due.withColumn("field", F.explode(_fields_of_alert())).withColumn(
-            "month", F.explode(F.array_distinct(months))
+        slots = (
+            periods.drop("checks", "title")
+            .withColumn("field", F.explode(_fields_of_alert()))
+            .withColumn("_month", F.explode(F.array_distinct(months)))
         )
-        day, value = F.col("real_date"), F.col("val" if "val" in facts.columns else "val_sum")
-        sums = (
+        value = "val" if "val" in facts.columns else "val_sum"
+        return (
             (self.facts_used & dates)
             .apply(facts)
-            .withColumn("month", MONTH.start(day))
-            .join(slots, ["field", "month"])
-            .where((day >= F.col("period_start")) & (day < F.col("period_end")) & self._concerns_alert())
-            .groupBy("alert_id", self._value(F.col("dimension_name")).alias("dimension_value"), *bounds)
+            .withColumn("_month", MONTH.start(F.col("real_date")))
+            .join(as_lookup(slots), ["field", "_month"])
+            .where("real_date >= period_start AND real_date < period_end")
+            .where(self._concerns_alert())
+            .withColumn("dimension_value", self._value(F.col("dimension_name")))
+            .groupBy("alert_id", "dimension_value", *_BOUNDS)
             .agg(
-                F.sum(F.when(F.col("field") == F.col("left_field"), value)).alias("reported_val"),
-                F.sum(F.when(F.col("field") == F.col("right_field"), value)).alias("compared_val"),
+                F.sum(_of_field("left_field", value)).alias("reported_val"),
+                F.sum(_of_field("right_field", value)).alias("compared_val"),
             )
         )
-        checks = periods.select("alert_id", "right_field", F.posexplode("checks").alias("_no", "check"))
-        return (
-            sums.join(checks, "alert_id")
-            .where(_check_passes())
-            .select("alert_id", "dimension_value", "period_start", (F.col("_no") + 1).alias("check_no"), "period_end", *VALUES)
-        )
-
 
-def _check_passes() -> Column:
-    reported, compared = map(F.col, VALUES)
-    other = _choose(F.col("check.kind"), {"THRESHOLD": F.col("check.threshold"), "COMPARATIVE": compared})
-    passes = _choose(F.col("check.operation"), {sign: test(reported, other) for sign, test in OPERATIONS.items()})
-    return passes & (F.isnull("right_field") | compared.isNotNull())
+    def _value(self, dimension: Column) -> Column:
+        return null_to_blank(_choose(dimension, {name: F.col(name) for name in self.dimensions}))
 
+    def _concerns_alert(self) -> Column:
+        """Whether a fact passes its alert's filters, and has a value to be reported under."""
 
-def as_notifications(fired: DataFrame) -> DataFrame:
-    """One row per alert, value and period that fired, with the number of ``checks_passed``."""
-    same = ["alert_id", "dimension_value", "period_start", "period_end", *VALUES]
-    return fired.groupBy(*same).agg(F.count("*").alias("checks_passed"))
+        def passes(test: Column) -> Column:
+            among = F.array_contains(test["members"], self._value(test["dimension"]))
+            return among.eqNullSafe(True) != test["invert"].eqNullSafe(True)
 
+        name = F.col("dimension_name")
+        keeps_blanks = name.isNull() | F.array_contains("filters.dimension", name)
+        return (keeps_blanks | (self._value(name) != "")) & F.forall("filters", passes)
 
-def reconcile(fired: DataFrame, stored: DataFrame, today: date) -> DataFrame:
-    """Give each notification that fires now a ``status``: "new", "revised" or "unchanged".
 
-    One that was stored today but no longer fires is "stale". ``stored_id`` names the stored row.
-    """
-    generated = as_notifications(fired).select(
-        "alert_id",
-        "dimension_value",
-        F.concat_ws("/", "period_start", "period_end").alias("query_interval"),
-        F.struct(*VALUES).alias("now"),
-    )
-    known = stored.dropna(subset=["alert_id", "query_interval"]).fillna("", ["dimension_value"])
-    both = generated.join(last_per_key(known, IDENTITY, "notification_id"), IDENTITY, "full")
-    before = F.struct(*[parse_number(name).alias(name) for name in VALUES])
-    is_new, is_stale = F.isnull("notification_id"), F.isnull("now")
-    status = first_match({"new": is_new, "stale": is_stale, "revised": F.col("now") != before})
-    generation_date = (
-        F.when(is_new, f"{today}").when(is_stale, f"{today}{STALE_SUFFIX}").otherwise(F.col("generation_date"))
-    )
-    return both.where(~is_stale | (F.col("generation_date") == f"{today}")).select(
-        *IDENTITY,
-        F.coalesce(status, F.lit("unchanged")).alias("status"),
-        *[F.coalesce("now", before)[name].alias(name) for name in VALUES],
-        generation_date.alias("generation_date"),
-        F.col("notification_id").alias("stored_id"),
-    )
-
-
-def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The notification table after ``reconcile``. New rows get the ids after the highest in use."""
-    written = changes.withColumns({name: plain_text(name) for name in VALUES})
-    updates = written.where(F.col("status").isin("revised", "stale")).select(
-        F.col("stored_id").alias("notification_id"), F.struct("*").alias("change")
-    )
-    changed_by = {"reported_val": "revised", "compared_val": "revised", "generation_date": "stale"}
-    updated = stored.join(updates, "notification_id", "left").withColumns(
-        {
-            name: F.when(F.col("change.status") == status, F.col("change")[name]).otherwise(F.col(name))
-            for name, status in changed_by.items()
-        }
-    )
-    highest = F.coalesce(stored.agg(F.max("notification_id")).scalar(), F.lit(0))
-    inserted = with_row_numbers(written.where(F.col("status") == "new"), IDENTITY).withColumn(
-        "notification_id", highest + F.col("row_no")
-    )
-    return updated.select(*stored.columns).union(inserted.select(*stored.columns))
-
-
-def latest_notifications(
-    stored: DataFrame,
-    definitions: DataFrame,
-    day: date | None = None,
-    alert_ids: Collection[int] | None = None,
-) -> DataFrame:
-    """The live notifications of a day, by default the newest, with their alert's title and owner."""
-    if day is None:
-        days = stored.select(F.regexp_replace("generation_date", rf"\Q{STALE_SUFFIX}\E\z", "").alias("day"))
-        day = days.agg(F.max(parse_date("day"))).first()[0]
-    live = stored.where(F.col("generation_date") == (day and day.isoformat()))
-    if alert_ids is not None:
-        live = live.where(F.col("alert_id").isin(*alert_ids))
-    return live.join(definitions.select("alert_id", "title", "user_id"), "alert_id").select(
-        "notification_id", "alert_id", "title", "user_id", *IDENTITY[1:], "generation_date", *VALUES
-    )
+def _check_passes() -> Column:
+    check, (reported, compared) = F.col("check"), map(F.col, VALUES)
+    other = _choose(check["kind"], {"THRESHOLD": check["threshold"], "COMPARATIVE": compared})
+    outcomes = {sign: compare(reported, other) for sign, compare in OPERATIONS.items()}
+    has_all_fields = F.isnull("right_field") | compared.isNotNull()
+    return has_all_fields & _choose(check["operation"], outcomes)

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.calendars import DAY, Calendar
 from tallyframe.operators.joins import with_statistics
 from tallyframe.operators.rollup import roll_up
 from tallyframe.operators.rows import stack
@@ -19,10 +20,17 @@ from tallyframe.session import checkpoint
 
 
 def in_several_buckets(
-    facts: DataFrame, dimensions: Sequence[str], buckets: Sequence[Mapping[str, Column]]
+    facts: DataFrame,
+    dimensions: Sequence[str],
+    buckets: Sequence[Mapping[str, Column]],
+    finest: Calendar = DAY,
 ) -> DataFrame:
-    """Daily stored rows, repeated for each way to bucket ``real_date``, with that way's columns."""
-    return roll_up(facts, ["real_date", *dimensions]).select("*", stack(*buckets))
+    """Stored rows, repeated for each way to bucket ``real_date``, with that way's columns.
+
+    They are rolled up by ``finest``, whose buckets none of the ways may cut through.
+    """
+    dated = facts.withColumn("real_date", finest.start(F.col("real_date")))
+    return roll_up(dated, ["real_date", *dimensions]).select("*", stack(*buckets))
 
 
 def query_ranges(

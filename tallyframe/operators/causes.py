@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from string import ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import first_filled, null_to_blank
+from tallyframe.functions.text import blank_to_null, first_filled, null_to_blank
 from tallyframe.operators.codes import carry_down, entry_label, is_range, join_ranges
-from tallyframe.operators.joins import as_lookup, first_per_key, look_up_each
+from tallyframe.operators.joins import as_lookup, first_per_key, look_up
 from tallyframe.operators.linelists import count_categories
 from tallyframe.operators.rows import stack, with_costly_columns
+from tallyframe.session import checkpoint
 
 CURRENT_LIST, OLD_LIST = "cause", "cause_old"
 # How many codes a certificate has room for on its main lines, and on the line of other causes.
@@ -91,14 +93,20 @@ def cause_lookup(entries: DataFrame) -> DataFrame:
     )
 
 
-def codes_in_cell(cell: Column, room: int) -> Column:
-    """The codes of a cell such as "*A001*B20X", as many as the line has room for."""
-    text = F.upper(F.translate(F.regexp_replace(cell, r"\A([^*]*)\*", "$1"), ".", ""))
-    return F.array_remove(F.slice(F.split(F.trim(text), r" *\* *"), 1, room), "")
+def _pieces(cell: Column, room: int) -> Column:
+    """A cell such as "*A001*B20X" split into as many pieces as its line has room for."""
+    unmarked = F.when(cell.startswith("*"), F.substr(cell, F.lit(2))).otherwise(
+        F.regexp_replace(cell, r"\A([^*]*)\*", "$1")
+    )
+    return F.slice(F.split(F.upper(F.replace(unmarked, F.lit("."))), r"\*"), 1, room)
 
 
 def _first_line() -> Column:
-    return codes_in_cell(first_filled("linhaa", "causabas"), MAIN_LINE_CODES)
+    return _pieces(first_filled("linhaa", "causabas"), MAIN_LINE_CODES)
+
+
+def _piece(position: int) -> Column:
+    return F.trim(F.get("pieces", position))
 
 
 def resolve_causes(certificates: DataFrame, code_lists: DataFrame) -> DataFrame:
@@ -107,40 +115,47 @@ def resolve_causes(certificates: DataFrame, code_lists: DataFrame) -> DataFrame:
     An unknown code counts under its category (``match_rule`` "parent"), or else as "unmatched".
     """
     entries = cause_entries(code_lists).where(~is_range()).select("code", "title", "entry_no")
-    known = as_lookup(first_per_key(entries, ["code"], "entry_no"))
+    known = checkpoint(first_per_key(entries, ["code"], "entry_no"))
+    cells = {
+        "a": _first_line(),
+        "b": _pieces(blank_to_null("linhab"), MAIN_LINE_CODES),
+        "other": _pieces(blank_to_null("linhaii"), OTHER_LINE_CODES),
+    }
     lines = certificates.select(
-        stack(
-            {"cause_line": F.lit("a"), "codes": _first_line()},
-            {"cause_line": F.lit("b"), "codes": codes_in_cell(F.col("linhab"), MAIN_LINE_CODES)},
-            {"cause_line": F.lit("other"), "codes": codes_in_cell(F.col("linhaii"), OTHER_LINE_CODES)},
-        )
-    ).where(F.size("codes") > 0)
-    lines = with_costly_columns(lines, categories=F.transform("codes", _category))
-    for rule, keys in {"exact": "codes", "parent": "categories"}.items():
-        hits = known.select(
-            F.col("code").alias("key"), F.struct(F.lit(rule).alias("rule"), "code").alias("value")
-        )
-        lines = look_up_each(lines, keys, OTHER_LINE_CODES, hits, rule)
-    miss = F.struct(F.lit("unmatched").alias("rule"), F.lit(None).cast("string").alias("code"))
-    lines = lines.withColumn("found", F.zip_with("exact", "parent", lambda a, b: F.coalesce(a, b, miss)))
-    mentions = lines.select("cause_line", "found", F.posexplode("found").alias("position", "match"))
-    is_first_on_line = F.array_position("found", F.col("match")) == F.col("position") + 1
+        stack(*[{"cause_line": F.lit(name), "pieces": pieces} for name, pieces in cells.items()])
+    )
+    found = _with_matches(lines.dropna(), as_lookup(known.select("code", "code").toDF("key", "value")))
+    mentions = found.select("*", F.posexplode("matches").alias("position", "match")).dropna()
+    is_first_on_line = F.array_position("matches", F.col("match")) == F.col("position") + 1
+    rule, code = (F.get(F.split("match", ":", 2), part) for part in (0, 1))
     return (
-        mentions.groupBy("cause_line", F.col("match.rule").alias("match_rule"), "match.code")
+        mentions.groupBy("cause_line", "match")
         .agg(F.count("*").alias("mentions"), F.count_if(is_first_on_line).alias("deaths"))
+        .withColumns({"match_rule": rule, "code": code})
         .join(known.select("code", F.trim("title").alias("title")), "code", "left")
         .select("cause_line", "match_rule", "code", "title", "mentions", "deaths")
     )
 
 
-def deaths_by_chapter(certificates: DataFrame, code_lists: DataFrame, by: list[str]) -> DataFrame:
+def _with_matches(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """Add the list ``matches``: for each piece "exact:CODE", "parent:CODE" or "unmatched"."""
+    matches = []
+    for position in range(OTHER_LINE_CODES):
+        piece, exact, parent = _piece(position), f"_exact{position}", f"_parent{position}"
+        lines = look_up(lines, known, {exact: piece, parent: _category(piece)})
+        hits = F.concat(F.lit("exact:"), exact), F.concat(F.lit("parent:"), parent)
+        matches.append(F.when(piece != "", F.coalesce(*hits, F.lit("unmatched"))))
+    return lines.select("cause_line", stack({"matches": F.array(*matches)}))
+
+
+def deaths_by_chapter(certificates: DataFrame, code_lists: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count ``deaths`` once under each outermost range, or ``chapter``, of their first line."""
     categories = _all_categories(certificates.sparkSession, digits + ascii_uppercase)
     chapters = (
         join_ranges(categories, F.col("code"), _ranges(cause_entries(code_lists)))
-        .groupBy(F.col("code").alias("key"))
-        .agg(F.min("range_entry")["label"].alias("value"))
+        .groupBy("code")
+        .agg(F.min("range_entry")["label"].alias("chapter"))
     )
-    rows = with_costly_columns(certificates, _categories=F.transform(_first_line(), _category))
-    found = look_up_each(rows, "_categories", MAIN_LINE_CODES, as_lookup(chapters), "chapter")
-    return count_categories(found, by, "chapter", "deaths")
+    keys = {f"_chapter{position}": _category(_piece(position)) for position in range(MAIN_LINE_CODES)}
+    found = look_up(with_costly_columns(certificates, pieces=_first_line()), as_lookup(chapters), keys)
+    return count_categories(found, by, list(keys)).toDF(*by, "chapter", "deaths")

@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.functions.text import as_column
 from tallyframe.model import PATH
 from tallyframe.operators.joins import join_on
 from tallyframe.operators.ordering import top_rows, with_row_numbers
@@ -33,6 +34,16 @@ def pivoted(
     return fields
 
 
+def pivot_result(result: DataFrame, by: Sequence[str], dimension: str, value: str) -> DataFrame:
+    """A result's ``value`` in one column for each value of ``dimension`` that occurs, and their ``total``.
+
+    Spark refuses more values than ``spark.sql.pivotMaxValues``.
+    """
+    wide = checkpoint(result).groupBy(*by).pivot(dimension).sum(value)
+    cells = [F.coalesce(as_column(name), F.lit(0)) for name in wide.columns[len(by) :]]
+    return wide.withColumn("total", sum(cells, F.lit(0)))
+
+
 def indicator_matrix(
     stored: DataFrame, names: Sequence[str], groups: Groups, include_counts: bool = True
 ) -> DataFrame:

@@ -66,6 +66,12 @@ def shared_fields(facts: DataFrame) -> DataFrame:
     return field_sources(facts).where(F.size("sources") > 1)
 
 
+def source_sums(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each source's sum of each field per key; the form in which sources are merged."""
+    rows = blanks_to_null(facts, keys).groupBy(*keys, "field", "source")
+    return rows.agg(F.sum("val").alias("val"))
+
+
 def merge_sources(
     dated: DataFrame,
     undated: DataFrame,
@@ -74,22 +80,18 @@ def merge_sources(
 ) -> DataFrame:
     """One value per place, date and field, with the ``source_count`` behind it.
 
-    The ``undated`` facts are copied onto every date that their place has among the ``dated`` ones.
-    Each source's facts are summed, and ``merge`` combines the sums of sources that share a field.
+    ``dated`` has the ``source_sums`` per place and date. ``undated`` has those per place, which are
+    copied onto every date of that place. ``merge`` combines the values of a shared field.
     """
-    dated, undated = blanks_to_null(dated, place), blanks_to_null(undated, place)
-    key = [*place, "real_date", "field"]
-    values = undated.groupBy(*place, "field", "source").agg(F.sum("val").alias("val"))
-    copies = join_on(dated.select(*place, "real_date").distinct(), values, place, "inner")
-    per_source = dated.select(*copies.columns).union(copies).groupBy(*key, "source")
+    copies = join_on(dated.select(*place, "real_date").distinct(), undated, place, "inner")
     return (
-        per_source.agg(F.sum("val").alias("val"))
-        .groupBy(*key)
+        dated.unionByName(copies)
+        .groupBy(*place, "real_date", "field")
         .agg(merge("val").alias("val"), F.count("*").alias("source_count"))
     )
 
 
 def places_without_dates(dated: DataFrame, undated: DataFrame, place: Sequence[str] = PATH) -> DataFrame:
-    """The places whose undated facts ``merge_sources`` has nowhere to put."""
-    wanted, present = (blanks_to_null(rows, place).select(*place).distinct() for rows in (undated, dated))
+    """The places whose undated values ``merge_sources`` has nowhere to put."""
+    wanted, present = (rows.select(*place).distinct() for rows in (undated, dated))
     return join_on(wanted, present, place, "left_anti")

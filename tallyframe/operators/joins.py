@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> D
     return _pick(rows, keys, F.max_by, order)
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], choose, order: Column | str) -> DataFrame:
+def _pick(rows: DataFrame, keys: Sequence[str], choose: Callable[..., Column], order: Column | str) -> DataFrame:
     rest = F.struct(*[name for name in rows.columns if name not in keys])
     return rows.groupBy(*keys).agg(choose(rest, order).alias("_row")).select(*keys, "_row.*")
 
@@ -66,17 +66,12 @@ def with_statistics(rows: DataFrame, by: Sequence[str], **statistics: Column) ->
     return rows.withColumn("_overall", overall).select(*map(quoted, rows.columns), "_overall.*")
 
 
-def look_up_each(
-    rows: DataFrame, keys: str, width: int, lookup: DataFrame, into: str
-) -> DataFrame:
-    """Translate lists of at most ``width`` keys through a lookup of ``key`` and ``value``.
+def look_up(rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+    """Add a column for each of ``keys``: its value in a lookup of two columns, key and value.
 
-    ``into`` gets the values in the order of the keys, null for a miss. One join per position
-    keeps each row whole, where exploding the list would need a shuffle to put it together again.
+    One join per key keeps each row whole, where exploding the keys would need a shuffle to put
+    the row together again.
     """
-    values = [f"_value{position}" for position in range(width)]
-    lookup = lookup.select("key", "value")
-    for position, value in enumerate(values):
-        match = F.get(keys, position) == F.col("_key")
-        rows = rows.join(lookup.toDF("_key", value), match, "left").drop("_key")
-    return rows.withColumn(into, F.slice(F.array(*values), 1, F.size(keys))).drop(*values)
+    for name, key in keys.items():
+        rows = rows.join(lookup.toDF("_key", name), key == F.col("_key"), "left").drop("_key")
+    return rows

@@ -221,7 +221,7 @@ def _closest(names: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
 
 
 def match_place_codes(
-    rows: DataFrame, column: str, gazetteer: DataFrame, fallback: Column, levels: Sequence[str] = PATH
+    rows: DataFrame, code: Column, gazetteer: DataFrame, fallback: Column, levels: Sequence[str] = PATH
 ) -> DataFrame:
     """Add the path of a place code: as a short code, as a long one, or by its ``fallback`` code."""
     places = blanks_to_null(gazetteer, levels)
@@ -232,8 +232,8 @@ def match_place_codes(
 
     short = by_code("code_short")
     attempts = {
-        "short": (F.col(column), short),
-        "long": (F.col(column), by_code("code_long")),
+        "short": (code, short),
+        "long": (code, by_code("code_long")),
         "fallback": (fallback, short),
     }
     return match_codes(rows, attempts).select(

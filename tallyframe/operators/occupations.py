@@ -15,7 +15,7 @@ ANCESTORS = {"family": 4, "subgroup": 3, "principal_subgroup": 2, "major_group":
 
 def occupation_lookup(code_lists: DataFrame) -> DataFrame:
     """Every code of the schemes ``current``, ``short`` and ``crosswalk``, with title and ancestors."""
-    jobs = as_lookup(code_list(code_lists, "job").drop("entry_no"))
+    jobs = code_list(code_lists, "job").drop("entry_no")
     own = jobs.select(F.lit("current").alias("scheme"), F.col("code").alias("_listed"), "code")
     superseded = code_list(code_lists, "job_crosswalk").select(
         F.lit("crosswalk").alias("scheme"), F.col("code").alias("_listed"), F.col("title").alias("code")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,55 +12,68 @@ from pyspark.sql.types import StringType
 
 from tallyframe.functions.text import as_column, natural_key
 from tallyframe.operators.joins import as_lookup, join_on
+from tallyframe.operators.rows import place_in_task
 from tallyframe.plans.aggregates import DEPTH
 from tallyframe.session import checkpoint
 
 Order = Sequence[Column | str]
 
 
-def with_positions(rows: DataFrame, by: Sequence[str], order: Order, weight: Column) -> DataFrame:
-    """Add ``preceding``, the weight of a group's earlier rows, and ``group_size``, that of all.
+def _in_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """Rows cut into sorted slices of even size, with their ``_slice`` and their ``_place`` in it.
 
-    ``order`` must tell the rows of a group apart. They are cut into sorted slices of even size,
-    however skewed the groups are; each slice counts for itself, and adds what the slices before it
-    weigh. The slices are checkpointed because their bounds come from a random sample.
+    The slices are checkpointed because their bounds come from a random sample: a task that was
+    run again might otherwise get other rows.
     """
-    sliced = checkpoint(
-        rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    keys = [*by, "_slice"]
-    # This window sees one row per slice, not one per input row.
-    slices = Window.partitionBy(*by)
-    offsets = (
-        sliced.groupBy(*keys)
-        .agg(F.sum(weight).alias("_size"))
-        .select(
-            *keys,
-            (F.sum("_size").over(slices.orderBy("_slice")) - F.col("_size")).alias("_offset"),
-            F.sum("_size").over(slices).alias("group_size"),
-        )
-    )
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    counted = sliced.withColumn("preceding", F.sum(weight).over(so_far) - weight)
-    return (
-        join_on(counted, as_lookup(offsets), keys)
-        .withColumn("preceding", F.col("preceding") + F.col("_offset"))
-        .drop("_slice", "_offset")
-    )
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpoint(in_order.withColumns({"_slice": F.spark_partition_id(), "_place": place_in_task()}))
+
+
+def _slice_offset(sliced: DataFrame, weight: Column) -> tuple[Column, int]:
+    """What all earlier slices weigh, and what all do. This fetches one number per slice."""
+    sizes = dict(sliced.groupBy("_slice").agg(F.sum(weight)).collect())
+    weights = (sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))
+    offsets = list(accumulate(weights, initial=0))
+    return F.get(F.lit(offsets).cast("array<long>"), "_slice"), offsets[-1]
 
 
 def with_row_numbers(rows: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
     """Number all rows from 1, by an ``order`` that has no ties."""
-    numbered = with_positions(rows, [], order, F.lit(1))
-    return numbered.withColumn(name, F.col("preceding") + 1).drop("preceding", "group_size")
+    sliced = _in_slices(rows, order)
+    offset, _ = _slice_offset(sliced, F.lit(1))
+    return sliced.withColumn(name, offset + F.col("_place") + 1).drop("_slice", "_place")
+
+
+def with_positions(rows: DataFrame, by: Sequence[str], order: Order, weight: Column) -> DataFrame:
+    """Add ``preceding``, the weight of a group's earlier rows, and ``group_size``, that of all.
+
+    A large group spans several slices. Each counts for itself, and adds what the earlier ones weigh.
+    """
+    sliced, keys = _in_slices(rows, [*by, *order]), [*by, "_slice"]
+    so_far = F.sum(weight).over(Window.partitionBy(*keys).orderBy("_place"))
+    counted = sliced.withColumn("preceding", so_far - weight)
+    if by:
+        # This window sees one row per slice of a group.
+        slices, size = Window.partitionBy(*by), F.sum(weight)
+        offsets = sliced.groupBy(*keys).agg(
+            (F.sum(size).over(slices.orderBy("_slice")) - size).alias("_offset"),
+            F.sum(size).over(slices).alias("group_size"),
+        )
+        counted = join_on(counted, as_lookup(offsets), keys)
+    else:
+        offset, total = _slice_offset(sliced, weight)
+        counted = counted.withColumns({"_offset": offset, "group_size": F.lit(total).cast("long")})
+    placed = counted.withColumn("preceding", F.col("preceding") + F.col("_offset"))
+    return placed.drop("_slice", "_place", "_offset")
 
 
 def top_rows(rows: DataFrame, order: Order, count: int | None, name: str) -> DataFrame:
     """The first ``count`` rows, or all if that is None, numbered from 1 in the column ``name``."""
     if count is None:
         return with_row_numbers(rows, order, name)
-    top = rows.orderBy(*order).limit(count)
-    return top.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    # Each task keeps only its own best rows, and the limit leaves the winners in a single one.
+    top = rows.orderBy(*order).limit(count).sortWithinPartitions(*order)
+    return top.withColumn(name, place_in_task().cast("int") + 1)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.model import PATH
-from tallyframe.operators.joins import as_lookup, first_per_key, join_on, last_per_key
+from tallyframe.operators.joins import first_per_key, join_on, last_per_key
 from tallyframe.operators.ordering import with_row_numbers
 from tallyframe.operators.rows import blanks_to_null
 
@@ -77,7 +77,7 @@ def location_metadata(
     A place inherits through its parent, so nothing comes from above a missing one.
     """
     places = with_row_numbers(_named_places(gazetteer, levels, overwrite), ["level", *levels], "id")
-    places = as_lookup(places.select(*levels, F.struct("id", "lat", "lon").alias("_own")))
+    places = places.select(*levels, F.struct("id", "lat", "lon").alias("_own"))
     by_path = places.select(F.array(*levels).alias("_path"), F.col("_own").alias("_found"))
     rows = places.withColumn("_linked", F.lit(True))
     for depth, level in reversed(list(enumerate(levels, start=1))):

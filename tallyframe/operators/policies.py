@@ -57,13 +57,21 @@ def _allows(name: str) -> Column:
 
 
 def authorized_totals(
-    facts: DataFrame, policies: DataFrame, by: Sequence[str], controlled: Sequence[str] = CONTROLLED
+    facts: DataFrame,
+    policies: DataFrame,
+    by: Sequence[str],
+    case_users: Collection[int] = (),
+    controlled: Sequence[str] = CONTROLLED,
 ) -> DataFrame:
     """The ``total`` and the number of ``facts`` that each user may see, for all users in one scan.
 
+    Only the ``case_users`` get rows if ``by`` has a protected dimension.
+
     Policies meet only the distinct controlled values. A unit joins on the values that it lists for
     the first controlled dimension, or on null if it allows any.
     """
+    if any(name in PROTECTED for name in by):
+        policies = policies.where(F.col("user_id").isin(*case_users))
     cells = checkpoint(roll_up(facts, list(dict.fromkeys([*controlled, *by]))))
     offered = F.explode(F.array(null_to_blank(controlled[0]), F.lit(None)))
     values = cells.select(*controlled).distinct().withColumn("_listed", offered)

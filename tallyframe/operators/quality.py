@@ -54,7 +54,7 @@ def reporting_profile(
     ``where`` limits the facts that are counted, but neither the periods nor the ``first_report``.
     ``overall`` adds a row per field, with a null place, over all facts.
     """
-    period = Computed("period", F.when(dates.holds(F.col("real_date")), F.col("real_date")))
+    period = Computed("period", dates.keep(F.col("real_date")))
     counts = query(
         facts,
         {"count": Count(where), "first_report": FirstDate()},

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.records import json_members, json_number
+from tallyframe.functions.records import json_members, json_number, without_repeated_keys
 from tallyframe.functions.text import slug
 from tallyframe.operators.rollup import roll_up
 from tallyframe.operators.rows import with_costly_columns
@@ -51,8 +51,9 @@ def explode_risk_factors(scores: DataFrame, entity: str, blob: str) -> DataFrame
         .agg(F.min(blob).alias("_blob"), F.max(blob).alias("_last"))
         .where(F.col("_blob") == F.col("_last"))
     )
-    numbers = F.transform_values(json_members("_blob"), lambda _, value: json_number(value))
-    parsed = with_costly_columns(blobs, _numbers=numbers).where(
+    members = with_costly_columns(blobs, _members=json_members("_blob"))
+    numbers = F.transform_values(without_repeated_keys(F.col("_members")), lambda _, v: json_number(v))
+    parsed = with_costly_columns(members, _numbers=numbers).where(
         F.forall(F.map_values("_numbers"), lambda number: number.isNotNull())
     )
     factor, term = F.col("factor"), F.col("term")

@@ -47,3 +47,8 @@ def spread(rows: DataFrame) -> DataFrame:
     Adaptive execution sizes tasks by their input, and so gives too few to a large expansion.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def place_in_task() -> Column:
+    """A row's number, from 0, among those of its task: the lower 33 bits of Spark's row id."""
+    return F.monotonically_increasing_id() % 2**33

@@ -116,7 +116,7 @@ def violin_bins(points: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
         ~F.col("outlier") & (F.col("group_size") >= _FEWEST_BOX_POINTS) & (F.col("q3") > F.col("q1"))
     )
     ideal_width = 2 * F.max(F.col("q3") - F.col("q1")) / F.cbrt(F.sum("points"))
-    grids = as_lookup(
+    grids = checkpoint(
         inside.groupBy(*by).agg(
             F.min("value").alias("low"),
             F.max("value").alias("high"),
@@ -126,7 +126,7 @@ def violin_bins(points: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     low, high, bins, number = F.col("low"), F.col("high"), F.col("bins"), F.col("bin_no")
     bin_of_value = (F.floor((F.col("value") - low) * bins / (high - low)) + 1).cast("int")
     counts = (
-        join_on(inside, grids, by)
+        join_on(inside, as_lookup(grids), by)
         .groupBy(*by, F.when(F.col("value") == high, bins + 1).otherwise(bin_of_value).alias("bin_no"))
         .agg(F.sum("points").alias("points"))
     )

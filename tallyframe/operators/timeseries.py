@@ -17,6 +17,7 @@ from tallyframe.functions.text import as_column, quoted
 from tallyframe.operators.joins import join_on, with_statistics
 from tallyframe.operators.rows import blanks_to_null, spread, stack
 from tallyframe.plans.groups import Period
+from tallyframe.session import checkpoint
 
 
 def repeat_daily(rows: DataFrame, first: Column, last: Column) -> DataFrame:
@@ -156,9 +157,9 @@ def count_line_list(
     """
     weight = F.col("val") if "val" in cases.columns else F.lit(1)
     daily = blanks_to_null(cases, dimensions).groupBy(*dimensions, F.col("real_date").alias("_on"))
-    daily = with_statistics(daily.agg(F.sum(weight).alias("_new")), [], _last=F.max("_on"))
+    daily = checkpoint(daily.agg(F.sum(weight).alias("_new")))
     in_order = Window.partitionBy(*dimensions).orderBy("_on")
-    running = daily.withColumns(
+    running = with_statistics(daily, [], _last=F.max("_on")).withColumns(
         {
             "_total": F.sum("_new").over(in_order),
             "_until": F.coalesce(F.date_sub(F.lead("_on").over(in_order), 1), "_last"),

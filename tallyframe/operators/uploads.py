@@ -17,7 +17,7 @@ from tallyframe.functions.text import first_match, null_to_blank
 from tallyframe.operators.feeds import WILDCARD
 from tallyframe.operators.joins import as_lookup, first_per_key
 from tallyframe.operators.rows import with_costly_columns
-from tallyframe.session import collect_settings
+from tallyframe.session import checkpoint, collect_settings
 
 DATE_COLUMN = "date"
 
@@ -43,14 +43,14 @@ def read_headers(lines: DataFrame) -> DataFrame:
         "delimiter", F.when(header.contains(";"), ";").otherwise(",")
     )
     names = F.coalesce(_cells(header), F.array()).alias("names")
-    return as_lookup(
+    return checkpoint(
         first_lines.select("file_path", F.col("line_no").alias("header_no"), "delimiter", names)
     )
 
 
 def read_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The data lines, each with its file's header and its ``cells``: null if quoting is broken."""
-    data = lines.join(headers, "file_path").where(F.col("line_no") > F.col("header_no"))
+    data = lines.join(as_lookup(headers), "file_path").where(F.col("line_no") > F.col("header_no"))
     return with_costly_columns(data, cells=_cells(F.col("line")))
 
 

@@ -114,6 +114,10 @@ class Interval(Filter):
             inside &= day < self.end
         return inside
 
+    def keep(self, day: Column) -> Column:
+        """``day`` if it lies in the interval, else null."""
+        return F.when(self.holds(day), day)
+
     def condition(self, schema: StructType) -> Column:
         inside = self.holds(F.col("real_date"))
         if MONTH_COLUMN in schema.names:
@@ -198,6 +202,7 @@ class Or(_Junction):
 
 
 NO_FILTER = And([])
+ALL_TIME = Interval()
 
 
 def equals(dimension: str, value: object) -> Filter:

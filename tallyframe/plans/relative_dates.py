@@ -9,8 +9,6 @@ from datetime import date, timedelta
 from tallyframe.functions.calendars import MONDAY
 from tallyframe.plans.filters import Interval
 
-ALL_TIME = Interval()
-
 _MONTHS_PER_UNIT = {"month": 1, "quarter": 3, "half": 6, "year": 12}
 
 

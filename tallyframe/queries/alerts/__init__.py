@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.jobs import alerts as jobs
-from tallyframe.operators import alerts
+from tallyframe.operators import notifications
 from tallyframe.queries.deployment import TODAY
 from tallyframe.session import new_folder
 from tallyframe.sources.tables import read_facts, read_table
@@ -27,4 +27,4 @@ def reconcile_notifications(spark: SparkSession, tables: str) -> DataFrame:
 def latest_notifications(spark: SparkSession, tables: str) -> DataFrame:
     """The live notifications of the newest check, with their alert's title and owner."""
     stored = read_table(spark, tables, "alert_notifications")
-    return alerts.latest_notifications(stored, read_table(spark, tables, "alert_definitions"))
+    return notifications.latest_notifications(stored, read_table(spark, tables, "alert_definitions"))

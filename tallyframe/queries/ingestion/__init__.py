@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.dates import ISO_DATE
+from tallyframe.functions.dates import ISO_DATE, parse_date
+from tallyframe.functions.numbers import parse_whole_number
+from tallyframe.functions.text import null_to_blank
 from tallyframe.jobs import cases, feeds, uploads
+from tallyframe.jobs.locations import with_municipality_path
 from tallyframe.operators.feeds import Feed, accepted_facts, check_cells
+from tallyframe.operators.matching import canonicalize_flat
+from tallyframe.operators.profiling import validate_table
 from tallyframe.operators.uploads import DATE_COLUMN, validate_files
+from tallyframe.plans.calculations import Formula, Sum
+from tallyframe.plans.groups import Dimension
+from tallyframe.plans.query import is_total, query, sums
 from tallyframe.queries.deployment import TODAY
 from tallyframe.session import new_folder
 from tallyframe.sources.delimited import read_delivery
@@ -86,3 +96,36 @@ def cases_by_outcome_date(spark: SparkSession, tables: str) -> DataFrame:
 def case_delay_indicators(spark: SparkSession, tables: str) -> DataFrame:
     """Reporting delays and lengths of stay per municipality code and day of onset."""
     return cases.case_delays(read_table(spark, tables, "case_reports"), TODAY)
+
+
+def validate_case_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the case line list has the columns that ingestion needs, and how many are unreadable."""
+
+    def is_date(text: Column) -> Column:
+        return parse_date(text, cases.DATE_LAYOUT).isNotNull()
+
+    rules = {
+        "dt_sin_pri": is_date,
+        "dt_evoluca": lambda text: (null_to_blank(text) == "") | is_date(text),
+        "co_mun_res": lambda code: code.rlike(r"\A[0-9]{6,7}\z"),
+        "nu_idade_n": lambda age: parse_whole_number(F.trim(age)) >= 0,
+    }
+    return validate_table(read_table(spark, tables, "case_reports"), cases.COLUMNS, rules)
+
+
+def case_severity_by_risk_factor(spark: SparkSession, tables: str) -> DataFrame:
+    """From the raw line list to a dashboard table: intensive care and deaths by risk factor."""
+    reports = read_delivery(spark, table_path(tables, "case_reports"), cases.COLUMNS)
+    counts = cases.ingest_case_reports(reports, new_folder(spark, "cases")).read("counts")
+    facts = unroll(with_municipality_path(counts, read_table(spark, tables, "gazetteer")))
+    fields = {**sums("cases"), "icu_share": Formula("icu / cases"), "fatality": Formula("died / cases")}
+    result = query(facts, fields, ["state", Dimension("risk_factors", total=True)])
+    return result.select("state", F.col("risk_factors").alias("risk_factor"), is_total(1), *fields)
+
+
+def feed_by_sex_and_age(spark: SparkSession, tables: str) -> DataFrame:
+    """The feed's fields per canonical sex and age group, however the feed spells these."""
+    feed = replace(feeds.NATIONAL_FEED, dimensions=["sex", "age_group"])
+    facts = accepted_facts(check_cells(read_table(spark, tables, "feed_rows"), feed), feed)
+    canonical = canonicalize_flat(facts, read_table(spark, tables, "code_lists"), feed.dimensions)
+    return query(canonical, {"total": Sum()}, ["field", *feed.dimensions])

@@ -12,9 +12,9 @@ from tallyframe.model import PATH
 from tallyframe.operators.buckets import in_several_buckets, query_ranges
 from tallyframe.operators.timeseries import Series, daily_levels, fill_periods, with_share
 from tallyframe.plans.calculations import Average, AverageOverTime, Count, Formula, Rolling, Sum
-from tallyframe.plans.filters import field, has
+from tallyframe.plans.filters import ALL_TIME, field
 from tallyframe.plans.query import query
-from tallyframe.plans.relative_dates import ALL_TIME, RelativeDates
+from tallyframe.plans.relative_dates import RelativeDates
 from tallyframe.queries.deployment import (
     FISCAL_START_MONTH,
     MONTHLY,
@@ -108,15 +108,22 @@ def epi_weeks(spark: SparkSession, tables: str) -> DataFrame:
 
 def fiscal_periods(spark: SparkSession, tables: str) -> DataFrame:
     """Every field per region by fiscal quarter, half and year, for years from July and February."""
-    buckets = []
-    for start_month in (FISCAL_START_MONTH, 2):
-        for name, length in {"quarter": 3, "half": 6, "year": 12}.items():
-            unit = calendars.Months(length, start_month)
-            start = unit.start(F.col("real_date"))
-            names = {"start_month": F.lit(start_month), "unit": F.lit(name)}
-            buckets.append(names | {"bucket_start": start, "label": unit.label(start)})
-    days = in_several_buckets(read_facts(spark, tables), ["region", "field"], buckets)
-    return query(days, TOTAL, ["start_month", "unit", "bucket_start", "region", "field", "label"])
+    units = [
+        (name, calendars.Months(length, start_month))
+        for start_month in (FISCAL_START_MONTH, 2)
+        for name, length in {"quarter": 3, "half": 6, "year": 12}.items()
+    ]
+    buckets = [
+        {
+            "start_month": F.lit(unit.start_month),
+            "unit": F.lit(name),
+            "bucket_start": unit.start(F.col("real_date")),
+            "label": unit.label(F.col("real_date")),
+        }
+        for name, unit in units
+    ]
+    months = in_several_buckets(read_facts(spark, tables), ["region", "field"], buckets, calendars.MONTH)
+    return query(months, TOTAL, ["start_month", "unit", "bucket_start", "region", "field", "label"])
 
 
 def ethiopian_periods(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.model import MONTH_COLUMN
 from tallyframe.operators.rollup import VALUE_MEASURES, Measures, combine
+from tallyframe.plans.filters import ALL_TIME, Interval
 from tallyframe.session import checkpoint_and_measure
 from tallyframe.sources.versions import commit_version, list_names, read_version
 
@@ -62,14 +63,16 @@ class Datasource:
     def merge(self, rows: DataFrame, **notes: Any) -> None:
         """Combine rows, one per key, with the stored ones. Only their months are rewritten."""
         if not self.months:
-            return self.replace(rows, **notes)
+            self.replace(rows, **notes)
+            return
         month = F.trunc("real_date", "month").cast("string")
         rows, touched = checkpoint_and_measure(rows, F.collect_set(month))
         self._rewrite(touched, self._read(touched).drop(MONTH_COLUMN).unionByName(rows), notes)
 
-    def compact(self, first: date = date.min, last: date = date.max) -> None:
-        """Leave one row per key in the months that hold the days ``first`` through ``last``."""
-        chosen = [m for m in self.months if first.replace(day=1) <= date.fromisoformat(m) <= last]
+    def compact(self, dates: Interval = ALL_TIME) -> None:
+        """Leave one row per key in the months that overlap ``dates``."""
+        first, last = (dates.start or date.min).replace(day=1), dates.last or date.max
+        chosen = [month for month in self.months if first <= date.fromisoformat(month) <= last]
         self._rewrite(chosen, self._read(chosen).drop(MONTH_COLUMN), self.notes)
 
     def _read(self, months: Collection[str]) -> DataFrame:

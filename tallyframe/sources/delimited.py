@@ -6,11 +6,14 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tallyframe.functions.records import csv_line
-from tallyframe.operators.rows import require_columns, spread
+from tallyframe.functions.text import as_column
+from tallyframe.operators.rows import place_in_task, require_columns, spread
 from tallyframe.session import checkpoint
 from tallyframe.sources.tables import text_columns
+from tallyframe.sources.versions import matches_any
 
 ROWS_PER_FILE = 3_000_000
 
@@ -21,8 +24,6 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# ``monotonically_increasing_id`` counts a task's rows in its lower 33 bits.
-_IDS_PER_TASK = 2**33
 
 
 def read_csv(
@@ -95,10 +96,20 @@ def read_delivery(
     return require_columns(read_csv(spark, pattern, **csv_options), columns)
 
 
+def _text(spark: SparkSession, pattern: str) -> DataFrame:
+    """A pattern that matches nothing is an empty delivery, not an error."""
+    return spark.read.text([pattern] if matches_any(spark, pattern) else [])
+
+
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Text files as ``file_path``, ``line_no`` from 1, and ``line``. Large files are split."""
+    """Plain or compressed text files, such as JSON shards, as ``file_path`` and ``line``."""
+    return _text(spark, pattern).select("_metadata.file_path", F.col("value").alias("line"))
+
+
+def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """Text files as ``file_path``, ``line_no`` from 1, and ``line``. Large files are still split."""
     lines = checkpoint(
-        spark.read.text(pattern).select(
+        _text(spark, pattern).select(
             "_metadata.file_path",
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_id"),
@@ -112,6 +123,12 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
+def flatten_for_csv(rows: DataFrame) -> DataFrame:
+    """Lists, maps and structs, which a CSV cell can't hold, as JSON text."""
+    nested = [column.name for column in rows.schema if not isinstance(column.dataType, AtomicType)]
+    return rows.withColumns({name: F.to_json(as_column(name)) for name in nested})
+
+
 def write_csv(
     rows: DataFrame, path: str, delimiter: str = ",", compression: str | None = None
 ) -> None:
@@ -126,6 +143,5 @@ def write_cells(
     """The lists in the column ``cells`` as CSV, under names that may differ only in case."""
     line = csv_line("cells", delimiter)
     header = csv_line(F.lit(list(names)).cast("array<string>"), delimiter)
-    starts_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
-    text = rows.select(F.concat_ws("\n", F.when(starts_file, header), line))
+    text = rows.select(F.concat_ws("\n", F.when(place_in_task() == 0, header), line))
     text.write.option("maxRecordsPerFile", 0).text(path, compression=compression)

@@ -24,7 +24,7 @@ from tallyframe.functions.records import (
 )
 from tallyframe.functions.text import blank_to_null, first_match
 from tallyframe.operators.rows import with_costly_columns
-from tallyframe.plans.filters import Interval
+from tallyframe.plans.filters import ALL_TIME, Interval
 from tallyframe.sources.tables import text_columns
 
 LINES_PER_SHARD = 150_000
@@ -82,11 +82,11 @@ def parse_base_rows(lines: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         source=blank_to_null(row["source"]),
         data=F.map_filter(without_repeated_keys(row["data"]), lambda _, value: value.isNotNull()),
     )
-    return _with_reason(parsed, ~is_well_formed(row), Interval())
+    return _with_reason(parsed, ~is_well_formed(row), ALL_TIME)
 
 
 def parse_fact_rows(
-    lines: DataFrame, dimensions: Sequence[str], dates: Interval = Interval()
+    lines: DataFrame, dimensions: Sequence[str], dates: Interval = ALL_TIME
 ) -> DataFrame:
     """Like ``parse_base_rows`` for fact rows of any shape. Others than ``dates`` are ``out_of_range``."""
     members = f"""{text_columns(*dimensions, "Real_Date", "source")},

@@ -37,6 +37,12 @@ def _manifest_path(folder: str, number: int | None) -> str:
     return f"{folder}/_versions/{'*' if number is None else format(number, '010d')}.json"
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path or pattern."""
+    path, files = _locate(spark, pattern)
+    return bool(files.globStatus(path))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders directly inside ``folder``."""
     path, files = _locate(spark, folder)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyframe.operators.alerts import Alerts, as_notifications
+from tallyframe.operators.alerts import Alerts
 from tallyframe.operators.joins import last_per_key
+from tallyframe.operators.notifications import as_notifications
 from tallyframe.operators.rollup import roll_up
 from tallyframe.sources.datasource import Datasource
 from tallyframe.sources.outputs import Output, Run

@@ -12,7 +12,7 @@ from tallyframe.model import STORED_KEY
 from tallyframe.operators.feeds import Feed, accepted_facts, check_cells, rejected_rows
 from tallyframe.operators.matching import canonicalize
 from tallyframe.operators.rollup import VALUE_MEASURES, roll_up
-from tallyframe.plans.filters import Interval
+from tallyframe.plans.filters import ALL_TIME, Interval
 from tallyframe.sources.datasource import Datasource
 from tallyframe.sources.outputs import Output, Run
 from tallyframe.streaming.batches import lacks_batch, start
@@ -59,7 +59,7 @@ def upserted_datasource(spark: SparkSession, folder: str) -> Datasource:
 def upsert_facts(
     facts: DataFrame,
     folder: str,
-    dates: Interval = Interval(),
+    dates: Interval = ALL_TIME,
     key: Sequence[str] = STORED_KEY,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -77,3 +77,15 @@ def upsert_facts(
 
     # A batch arrives as a finished scan, so columns have to be pruned before it.
     return start(facts.select(*key, "val", F.col("loaded_at").alias("last_loaded_at")), folder, apply, every)
+
+
+def recent_daily_sums(facts: DataFrame, key: Sequence[str], lateness: str) -> DataFrame:
+    """A stream of sums per day and key for any sink, with state for only the last days.
+
+    The clock is ``loaded_at``, so a fact with a far date can't make all others seem late. Facts are
+    summed per day of loading: add up a key's rows to get its total. Unlike the streams above, this
+    drops a fact that turns up more than ``lateness``, such as "2 days", after later loads.
+    """
+    loaded = facts.withWatermark("loaded_at", lateness)
+    sums = loaded.groupBy(F.window("loaded_at", "1 day"), "real_date", *key).agg(F.sum("val").alias("val"))
+    return sums.select(F.col("window.start").alias("loaded_on"), "real_date", *key, "val")

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 from tallyframe.session import build_session
 
+pytest.register_assert_rewrite("tests.helpers")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -48,3 +50,11 @@ def tables(request: pytest.FixtureRequest, data_dir: Path) -> str:
 def folder(tmp_path: Path) -> str:
     """An output folder that does not exist yet."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def many_small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Keep a few rows spread over many tasks, as a large table would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

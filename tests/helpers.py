@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import gzip
+import io
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import date
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -40,6 +44,12 @@ def fact(real_date: str | date, field: str, val: float, source: str = "s", **dim
     return {"real_date": real_date, "field": field, "val": val, "source": source, **dimensions}
 
 
+def alert(alert_id: int, time_granularity: str, **changes) -> dict:
+    """One row for the table ``alert_definitions``; unless changed, it fires if field a is above 0."""
+    usual = {"user_id": 1, "title": "", "left_field": "a", "checks": [("THRESHOLD", ">", 0)], "filters": []}
+    return {"alert_id": alert_id, "time_granularity": time_granularity} | usual | changes
+
+
 def lines_of(spark: SparkSession, files: Mapping[str, list]) -> DataFrame:
     """Numbered lines of text files; a line that is no text is written as JSON."""
     numbered = [
@@ -92,3 +102,28 @@ def _columns(rows: pa.Table) -> list[tuple[str, str]]:
         (column.name, f"list<{column.type.value_type}>" if pa.types.is_list(column.type) else str(column.type))
         for column in rows.schema
     ]
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string") -> list:
+    """A column function applied to each of the values."""
+    rows = frame(spark, f"position int, x {kind}", enumerate(values))
+    return [row[1] for row in sorted(rows.select("position", function(F.col("x"))).collect())]
+
+
+def assert_maps(spark: SparkSession, function: Callable[[Column], Column], cases: Mapping, kind: str = "string") -> None:
+    """A column function turns each key of ``cases`` into its value."""
+    assert dict(zip(cases, evaluate(spark, function, cases, kind))) == cases
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The formatted plan of a DataFrame."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def written_lines(*folders: str) -> list[str]:
+    """The lines of the plain or gzip text files that Spark wrote into these folders."""
+    files = sorted(path for folder in folders for path in Path(folder).glob("part-*"))
+    contents = (gzip.decompress(p.read_bytes()) if p.suffix == ".gz" else p.read_bytes() for p in files)
+    return [line for content in contents for line in content.decode().splitlines()]

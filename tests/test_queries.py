@@ -1,9 +1,11 @@
 """Every ready-made query against the SQL that lies beside it."""
 
+import re
+
 import pytest
 
 from tallyframe.queries import all_queries, equivalent_sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, physical_plan
 
 QUERIES = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 
@@ -11,4 +13,6 @@ QUERIES = {name: query for name, query in all_queries().items() if equivalent_sq
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(spark, tables, name):
     query = QUERIES[name]
-    assert_matches_sql(query(spark, tables), equivalent_sql(query), tables)
+    result = query(spark, tables)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, equivalent_sql(query), tables)
