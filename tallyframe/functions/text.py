@@ -74,7 +74,9 @@ def fold(text: Column | str) -> Column:
 
 def slug(text: Column | str, prefix: str | None = None) -> Column:
     """An id of ASCII letters and digits joined by underscores; null if ``text`` has none."""
-    words = blank_to_null(F.array_join(F.regexp_extract_all(fold(text), F.lit("[a-z0-9]+"), 0), "_"))
+    words = blank_to_null(
+        F.array_join(F.regexp_extract_all(fold(text), F.lit("[a-z0-9]+"), 0), "_")
+    )
     return F.concat(F.lit(f"{prefix}_"), words) if prefix else words
 
 

@@ -18,7 +18,9 @@ def check_alerts(facts: DataFrame, definitions: DataFrame, folder: str) -> Outpu
     alerts = Alerts(definitions, facts.schema)
     periods = alerts.periods(alerts.latest_dates(facts))
     with Run(facts.sparkSession, folder) as run:
-        run.write("skipped", periods.select("alert_id", "title", "skipped").dropna(subset=["skipped"]))
+        run.write(
+            "skipped", periods.select("alert_id", "title", "skipped").dropna(subset=["skipped"])
+        )
         run.write("fired", alerts.fired(facts, periods))
     return run
 
@@ -30,7 +32,9 @@ def import_notifications(notifications: DataFrame, folder: str) -> Output:
     return run
 
 
-def reconcile_notifications(spark: SparkSession, fired: DataFrame, folder: str, today: date) -> DataFrame:
+def reconcile_notifications(
+    spark: SparkSession, fired: DataFrame, folder: str, today: date
+) -> DataFrame:
     """Bring the table ``notifications`` in line with what fired, and return each one's status."""
     stored = Output(spark, folder).read("notifications")
     changes, count = checkpoint_and_measure(

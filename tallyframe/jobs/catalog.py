@@ -50,7 +50,7 @@ def compute_formulas(facts: DataFrame, catalog: DataFrame, groups: Groups, folde
 def emit_composites(
     facts: DataFrame, catalog: DataFrame, dimensions: Sequence[str], folder: str
 ) -> Output:
-    """Publish the ``facts`` of all composites, and the ``incomplete_children`` that were left out."""
+    """Publish the ``facts`` of all composites, and the ``incomplete_children`` left out."""
     incomplete = indicators.composite_children(catalog).select(
         "indicator_id", "field", F.explode("missing").alias("missing_dimension")
     )

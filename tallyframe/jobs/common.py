@@ -17,7 +17,7 @@ class BadInputError(ValueError):
 
 
 def quarantine(run: Run, rows: DataFrame, stop_on: Collection[str] = ()) -> None:
-    """Write the rows that have a ``reason`` as ``rejected``, and their numbers as ``rejected_counts``.
+    """Write the rows that have a ``reason`` as ``rejected``, and count them in ``rejected_counts``.
 
     The run fails if any reason is among ``stop_on``.
     """
@@ -26,14 +26,14 @@ def quarantine(run: Run, rows: DataFrame, stop_on: Collection[str] = ()) -> None
         rejected = run.save("rejected", rows.where(F.col("reason").isNotNull()))
         counts = run.save("rejected_counts", rejected.groupBy("reason").count())
         if stop_on and (fatal := counts.where(F.col("reason").isin(*stop_on)).first()):
-            raise BadInputError(
-                f"{fatal['count']} rows were rejected as {fatal['reason']}: see {run.paths('rejected')[0]}"
-            )
+            reason, count = fatal
+            (path,) = run.paths("rejected")
+            raise BadInputError(f"{count} rows were rejected as {reason}: see {path}")
 
     run.meanwhile(step)
 
 
 def write_base_rows(run: Run, rows: DataFrame, dimensions: Sequence[str], suffix: str = "") -> None:
-    """Write facts, or rows with a ``data`` map, as ``base_rows``, and the list of their ``fields``."""
+    """Write facts, or rows with a ``data`` map, as ``base_rows``, and list their ``fields``."""
     run.write(f"base_rows{suffix}", to_base_rows(rows, dimensions), write_json_lines)
     run.write(f"fields{suffix}", field_list(unroll(rows) if "data" in rows.columns else rows))

@@ -54,7 +54,9 @@ def _daily_counts(deaths: DataFrame) -> DataFrame:
         sex=blank_to_null(recode("sexo", SEXES)),
         mother_age=mother_age.cast("int"),
     ).withColumn("age_group", F.coalesce(age_band(F.col("years")), F.lit("unknown")))
-    places = [{"axis": F.lit(axis), "municipality_code": place_code(axis)} for axis in PLACE_COLUMNS]
+    places = [
+        {"axis": F.lit(axis), "municipality_code": place_code(axis)} for axis in PLACE_COLUMNS
+    ]
     return (
         described.select("*", stack(*places))
         .groupBy("axis", "municipality_code", "real_date", "age_group", "sex")
@@ -66,7 +68,9 @@ def _daily_counts(deaths: DataFrame) -> DataFrame:
     )
 
 
-def ingest_death_records(certificates: DataFrame, folder: str, stop_on: Collection[str] = ()) -> Output:
+def ingest_death_records(
+    certificates: DataFrame, folder: str, stop_on: Collection[str] = ()
+) -> Output:
     """Publish daily ``counts`` on two axes: by place of ``residence`` and of ``occurrence``.
 
     Each axis has its own ``base_rows_<axis>``, ``fields_<axis>`` and ``locations_<axis>``.
@@ -81,7 +85,9 @@ def ingest_death_records(certificates: DataFrame, folder: str, stop_on: Collecti
         counts = run.save("counts", _daily_counts(dated.dropna(subset="real_date")))
         packed = pack_fields(counts, ["deaths", "hospital_deaths", "mother_age_sum"])
         for axis in PLACE_COLUMNS:
-            rows = packed.where(F.col("axis") == axis).withColumn("source", F.lit(f"deaths_by_{axis}"))
+            rows = packed.where(F.col("axis") == axis).withColumn(
+                "source", F.lit(f"deaths_by_{axis}")
+            )
             write_base_rows(run, rows, ["municipality_code", "age_group", "sex"], f"_{axis}")
             run.write(f"locations_{axis}", rows.select("municipality_code").distinct())
     return run
@@ -89,13 +95,19 @@ def ingest_death_records(certificates: DataFrame, folder: str, stop_on: Collecti
 
 def deaths_by_occupation(certificates: DataFrame, code_lists: DataFrame, folder: str) -> Output:
     """Publish the ``deaths`` per occupation and sex code, and the ``unknown_codes``."""
-    code, sex = first_filled("ocup", "ocupacao").alias("code"), blank_to_null("sexo").alias("sex_code")
+    code, sex = (
+        first_filled("ocup", "ocupacao").alias("code"), blank_to_null("sexo").alias("sex_code")
+    )
     per_code = certificates.groupBy(code, sex).count()
     deaths = F.sum("count").alias("deaths")
     with Run(certificates.sparkSession, folder) as run:
-        matched = run.save("codes", match_occupations(per_code, "code", occupation_lookup(code_lists)))
+        matched = run.save(
+            "codes", match_occupations(per_code, "code", occupation_lookup(code_lists))
+        )
         run.write("deaths", matched.groupBy("match_rule", "occupation", "sex_code").agg(deaths))
-        run.write("unknown_codes", matched.where("match_rule = 'unknown'").groupBy("code").agg(deaths))
+        run.write(
+            "unknown_codes", matched.where("match_rule = 'unknown'").groupBy("code").agg(deaths)
+        )
     return run
 
 
@@ -108,5 +120,7 @@ def deaths_by_age_range(certificates: DataFrame, ranges: Mapping[str, AgeRange])
         per_age.withColumn("hours", coded_age_hours("idade"))
         .withColumn("age_range", F.explode(holding))
         .groupBy("age_range", "sex_code")
-        .agg(F.sum(count).alias("deaths"), (F.sum(hours * count) / F.sum(count)).alias("mean_hours"))
+        .agg(
+            F.sum(count).alias("deaths"), (F.sum(hours * count) / F.sum(count)).alias("mean_hours")
+        )
     )

@@ -29,22 +29,30 @@ def resample_source(
     """
     with Run(facts.sparkSession, folder) as run:
         run.write("reported", timeseries.as_reported(facts))
-        run.write("facts", timeseries.resample_daily(facts, fields, dimensions, last_date, closing_dates))
+        run.write(
+            "facts", timeseries.resample_daily(facts, fields, dimensions, last_date, closing_dates)
+        )
     return run
 
 
 def count_line_list(
-    cases: DataFrame, folder: str, dimensions: Sequence[str], count_field: str, cumulative_field: str
+    cases: DataFrame,
+    folder: str,
+    dimensions: Sequence[str],
+    count_field: str,
+    cumulative_field: str,
 ) -> Output:
-    """Publish daily and cumulative ``counts``, also as a long ``csv`` feed that is ready to ingest."""
+    """Publish daily and cumulative ``counts``, also as a long ``csv`` feed, ready to ingest."""
     with Run(cases.sparkSession, folder) as run:
-        counts = run.save("counts", timeseries.count_line_list(cases, dimensions, count_field, cumulative_field))
+        counts = run.save(
+            "counts", timeseries.count_line_list(cases, dimensions, count_field, cumulative_field)
+        )
         run.write("csv", counts.withColumnRenamed("real_date", "date"), write_csv)
     return run
 
 
 def accumulate_rows(rows: DataFrame, folder: str, start: date, today: date) -> Output:
-    """Publish ``rows`` repeated for each day from their date, or from ``start``, through ``today``."""
+    """Publish ``rows`` repeated daily from their date, or from ``start``, through ``today``."""
     with Run(rows.sparkSession, folder) as run:
         run.write("rows", timeseries.cumulative_rows(rows, start, today))
     return run
@@ -57,7 +65,7 @@ def merge_sources(
     place: Sequence[str] = PATH,
     allow_shared_fields: bool = False,
 ) -> Output:
-    """Publish the ``merged`` facts, the ``shared_fields``, and the undated ``places_without_dates``.
+    """Publish the ``merged`` facts, the ``shared_fields`` and the ``places_without_dates``.
 
     A field that two sources claim stops the job, unless that is allowed.
     """

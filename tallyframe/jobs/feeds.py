@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyframe.jobs.common import quarantine, write_base_rows
 from tallyframe.model import PATH
-from tallyframe.operators.feeds import Feed, accepted_facts, check_cells, location_list, rejected_rows
+from tallyframe.operators.feeds import (
+    Feed,
+    accepted_facts,
+    check_cells,
+    location_list,
+    rejected_rows,
+)
 from tallyframe.sources.outputs import Output, Run
 
 # The national feed: long rows whose values may have thousands separators and percent signs.

@@ -31,7 +31,11 @@ def publish_facts(
 
     Unless forced, it skips the build if the current version came from the same input and settings.
     """
-    built_from = {"fingerprint": fingerprint(facts), "dates": f"{dates.start}/{dates.end}", "key": list(key)}
+    built_from = {
+        "fingerprint": fingerprint(facts),
+        "dates": f"{dates.start}/{dates.end}",
+        "key": list(key),
+    }
     if datasource.notes == built_from and not force:
         return False
     datasource.replace(roll_up(dates.apply(facts), key), **built_from)
@@ -45,9 +49,11 @@ def index_fact_files(
     dates: Interval = ALL_TIME,
     stop_on: Collection[str] = (),
 ) -> Datasource:
-    """Build ``<folder>/datasource`` from lines of fact rows; ``<folder>/report`` has the ``rejected``."""
+    """Build ``<folder>/datasource`` from fact rows; ``<folder>/report`` has the ``rejected``."""
     parsed = parse_fact_rows(lines, dimensions, dates)
-    parsed = checkpoint(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
+    parsed = checkpoint(
+        parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    )
     with Run(lines.sparkSession, f"{folder}/report") as run:
         quarantine(run, parsed.select(*lines.columns, "reason"), stop_on)
     datasource = Datasource(lines.sparkSession, f"{folder}/datasource")

@@ -64,13 +64,17 @@ def canonicalize_base_rows(
     rows = matching.canonicalize(json_rows.parse_base_rows(lines, dimensions), mapping)
     rows = places.attach_metadata(rows, places.distinct_places(gazetteer).drop("entry_no"))
     reason = F.coalesce("reason", F.when(~F.col("matched"), "unmatched"))
-    checked = rows.withColumns({"reason": reason, "line": F.when(reason.isNotNull(), F.col("line"))})
+    checked = rows.withColumns(
+        {"reason": reason, "line": F.when(reason.isNotNull(), F.col("line"))}
+    )
     with Run(lines.sparkSession, folder) as run:
         checked = run.save("rows", checked.drop("matched"))
         quarantine(run, checked.select(*lines.columns, "reason"), stop_on)
         accepted = checked.where(F.isnull("reason"))
         shards = json_rows.to_fact_rows(accepted, [*dimensions, "lat", "lon"], nested)
-        run.write("shards", shards, partial(json_rows.write_json_lines, lines_per_shard=lines_per_shard))
+        run.write(
+            "shards", shards, partial(json_rows.write_json_lines, lines_per_shard=lines_per_shard)
+        )
         run.write("digest", extent(json_rows.unroll(accepted), ["source", "field"]))
     return run
 
@@ -78,7 +82,7 @@ def canonicalize_base_rows(
 def match_location_aliases(
     rows: DataFrame, mapping: DataFrame, gazetteer: DataFrame, folder: str
 ) -> Output:
-    """Resolve the ``paths`` that the mapping lacks into ``new_mapping_rows`` and the ``unmatched``."""
+    """Resolve the unmapped ``paths`` into ``new_mapping_rows`` and the ``unmatched``."""
     resolved = matching.match_aliases(matching.unmapped_paths(rows, mapping), gazetteer)
     last_entry = F.coalesce(mapping.agg(F.max("entry_no")).scalar(), F.lit(0))
     with Run(rows.sparkSession, folder) as run:
@@ -93,8 +97,10 @@ def match_location_aliases(
     return run
 
 
-def audit_location_mapping(mapping: DataFrame, folder: str, stop_on_conflict: bool = False) -> Output:
-    """Publish the ``audit`` of every clean path, its ``totals``, and the ``problems`` to correct."""
+def audit_location_mapping(
+    mapping: DataFrame, folder: str, stop_on_conflict: bool = False
+) -> Output:
+    """Publish the ``audit`` of every clean path, its ``totals`` and the ``problems`` to fix."""
     with Run(mapping.sparkSession, folder) as run:
         audit = run.save("audit", matching.audit_mapping(mapping))
         if stop_on_conflict and (path := audit.where("conflict").select(*PATH).first()):
@@ -105,7 +111,7 @@ def audit_location_mapping(mapping: DataFrame, folder: str, stop_on_conflict: bo
 
 
 def build_location_metadata(gazetteer: DataFrame, folder: str, overwrite: bool = False) -> Output:
-    """Publish the ``metadata`` of all places, and the entries whose coordinates were ``refused``."""
+    """Publish the ``metadata`` of all places, and the entries with ``refused`` coordinates."""
     with Run(gazetteer.sparkSession, folder) as run:
         run.write("refused", places.refused_entries(gazetteer, overwrite=overwrite))
         run.write("metadata", places.location_metadata(gazetteer, overwrite=overwrite))

@@ -23,18 +23,25 @@ def record_run(lines: DataFrame, mapping: DataFrame, folder: str, run_time: date
     if not history.exists or history.read("history").where(of_this_run).isEmpty():
         rows = parse_base_rows(lines, PATH).where(F.isnull("reason") & F.col("source").isNotNull())
         with Run(spark, folder) as history:
-            history.append("history", run_digest(unroll(rows), mapping).withColumn("run_time", F.lit(run_time)))
+            history.append(
+                "history", run_digest(unroll(rows), mapping).withColumn("run_time", F.lit(run_time))
+            )
     return history.read("history").where(of_this_run).drop("run_time")
 
 
 def compare_runs(
     previous: DataFrame, current: DataFrame, folder: str, sample_size: int = 100, seed: int = 0
 ) -> Output:
-    """Publish the ``new_rows`` and, unless ``previous`` is empty, their ``summary`` and a CSV ``sample``."""
+    """Publish the ``new_rows``, their ``summary`` and a random ``sample`` as CSV.
+
+    Without a previous run all rows are new, so there is nothing to review and no report.
+    """
     with Run(current.sparkSession, folder) as run:
         added = run.save("new_rows", new_rows(previous, current))
         if not previous.isEmpty():
-            numbers = [column.name for column in added.schema if isinstance(column.dataType, NumericType)]
+            numbers = [
+                column.name for column in added.schema if isinstance(column.dataType, NumericType)
+            ]
             run.write("summary", added.select(*numbers).summary())
             drawn = added.withColumn("_draw", F.rand(seed)).orderBy("_draw").limit(sample_size)
             run.write("sample", flatten_for_csv(drawn.drop("_draw")), write_csv)

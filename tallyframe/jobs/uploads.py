@@ -25,7 +25,7 @@ def ingest_uploads(
     dimensions: Sequence[str] = UPLOAD_DIMENSIONS,
     stop_on: Collection[str] = (),
 ) -> Output:
-    """Publish the wildcard cells of all files as ``facts`` and ``base_rows``; text cells are counted.
+    """Publish all wildcard cells as ``facts`` and ``base_rows``; cells with text are counted.
 
     Beside them go the ``rejected`` lines, the ``files_without_fields``, and the ``fields`` and
     ``locations`` of all files together.
@@ -42,7 +42,9 @@ def ingest_uploads(
     )
     headers = uploads.read_headers(lines)
     records = uploads.read_records(lines, headers)
-    problems = records.select("file_path", "line_no", "line", uploads.line_problem().alias("reason"))
+    problems = records.select(
+        "file_path", "line_no", "line", uploads.line_problem().alias("reason")
+    )
     cells = check_cells(uploads.wildcard_cells(records, [feed.date_column, *dimensions]), feed)
     with Run(lines.sparkSession, folder) as run:
         quarantine(run, problems, stop_on)

@@ -87,7 +87,9 @@ class Alerts:
             .groupBy("alert_id")
             .agg(
                 F.max(_of_field("left_field", "real_date")).alias("_left"),
-                F.max(_of_field(F.coalesce("right_field", "left_field"), "real_date")).alias("_right"),
+                F.max(_of_field(F.coalesce("right_field", "left_field"), "real_date")).alias(
+                    "_right"
+                ),
             )
         )
         unit, earlier = F.col("time_granularity"), F.least("_left", "_right")
@@ -127,7 +129,9 @@ class Alerts:
     def _sums(self, facts: DataFrame, periods: DataFrame) -> DataFrame:
         dates = Interval(*periods.agg(F.min("period_start"), F.max("period_end")).first())
         # A week can touch two months.
-        months = F.array(MONTH.start(F.col("period_start")), MONTH.start(F.date_sub("period_end", 1)))
+        months = F.array(
+            MONTH.start(F.col("period_start")), MONTH.start(F.date_sub("period_end", 1))
+        )
         slots = (
             periods.drop("checks", "title")
             .withColumn("field", F.explode(_fields_of_alert()))

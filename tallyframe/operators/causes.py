@@ -1,4 +1,4 @@
-"""Causes of death: the lookup over both revisions of their codes, and certificates counted by it."""
+"""Causes of death: the lookup over both revisions of the codes, and deaths counted by it."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ def _ranges(entries: DataFrame) -> DataFrame:
 
 
 def _titled_codes(entries: DataFrame) -> DataFrame:
-    """Parents and leaves. A title that several leaves share gains the parent's, where that helps."""
+    """Parents and leaves. A title that leaves share gains the parent's, where that helps."""
     is_parent = F.when(F.col("list_name") == OLD_LIST, F.col("written").contains("X")).otherwise(
         ~F.col("written").contains(".")
     )
@@ -124,7 +124,9 @@ def resolve_causes(certificates: DataFrame, code_lists: DataFrame) -> DataFrame:
     lines = certificates.select(
         stack(*[{"cause_line": F.lit(name), "pieces": pieces} for name, pieces in cells.items()])
     )
-    found = _with_matches(lines.dropna(), as_lookup(known.select("code", "code").toDF("key", "value")))
+    found = _with_matches(
+        lines.dropna(), as_lookup(known.select("code", "code").toDF("key", "value"))
+    )
     mentions = found.select("*", F.posexplode("matches").alias("position", "match")).dropna()
     is_first_on_line = F.array_position("matches", F.col("match")) == F.col("position") + 1
     rule, code = (F.get(F.split("match", ":", 2), part) for part in (0, 1))
@@ -148,7 +150,9 @@ def _with_matches(lines: DataFrame, known: DataFrame) -> DataFrame:
     return lines.select("cause_line", stack({"matches": F.array(*matches)}))
 
 
-def deaths_by_chapter(certificates: DataFrame, code_lists: DataFrame, by: Sequence[str]) -> DataFrame:
+def deaths_by_chapter(
+    certificates: DataFrame, code_lists: DataFrame, by: Sequence[str]
+) -> DataFrame:
     """Count ``deaths`` once under each outermost range, or ``chapter``, of their first line."""
     categories = _all_categories(certificates.sparkSession, digits + ascii_uppercase)
     chapters = (
@@ -156,6 +160,10 @@ def deaths_by_chapter(certificates: DataFrame, code_lists: DataFrame, by: Sequen
         .groupBy("code")
         .agg(F.min("range_entry")["label"].alias("chapter"))
     )
-    keys = {f"_chapter{position}": _category(_piece(position)) for position in range(MAIN_LINE_CODES)}
-    found = look_up(with_costly_columns(certificates, pieces=_first_line()), as_lookup(chapters), keys)
+    keys = {
+        f"_chapter{position}": _category(_piece(position)) for position in range(MAIN_LINE_CODES)
+    }
+    found = look_up(
+        with_costly_columns(certificates, pieces=_first_line()), as_lookup(chapters), keys
+    )
     return count_categories(found, by, list(keys)).toDF(*by, "chapter", "deaths")

@@ -27,7 +27,7 @@ from tallyframe.session import checkpoint
 def pivoted(
     calculation: Calculation, dimension: str, columns: Mapping[str, str], other: str | None = None
 ) -> dict[str, Calculation]:
-    """Fields that spread a calculation over ``columns``, each named for a value of the dimension."""
+    """Fields that spread a calculation over ``columns``, one per value of the dimension."""
     fields = {name: calculation.where(equals(dimension, value)) for name, value in columns.items()}
     if other:
         fields[other] = calculation.where(~In(dimension, columns.values()))
@@ -35,7 +35,7 @@ def pivoted(
 
 
 def pivot_result(result: DataFrame, by: Sequence[str], dimension: str, value: str) -> DataFrame:
-    """A result's ``value`` in one column for each value of ``dimension`` that occurs, and their ``total``.
+    """A result's ``value`` in one column per value of ``dimension``, and their ``total``.
 
     Spark refuses more values than ``spark.sql.pivotMaxValues``.
     """
@@ -74,7 +74,9 @@ def line_series(
     totals = result.where(is_total).select(*series, *[F.col(n).alias(f"total_{n}") for n in fields])
     largest = F.array_max(F.array(*[f"total_{name}" for name in fields]))
     order = [largest.desc() if descending else largest.asc_nulls_last(), *series]
-    kept = top_rows(totals, order, count, "series_no").withColumn("_all", period_bounds(result, period))
+    kept = top_rows(totals, order, count, "series_no").withColumn(
+        "_all", period_bounds(result, period)
+    )
     grid = kept.withColumn("_index", F.explode(F.sequence("_all.first", "_all.last")))
     grid = grid.withColumn(period.name, period.calendar.start_of(F.col("_index")))
     points = result.where(~is_total).drop(DEPTH)
@@ -84,7 +86,7 @@ def line_series(
 def number_trend(
     facts: DataFrame, fields: Fields, by: Groups, period: Period, where: Filter = NO_FILTER
 ) -> DataFrame:
-    """Headline numbers: each field over all facts, and its values per period as the list ``trend``."""
+    """Headline numbers: each field over all facts, and per period in the list ``trend``."""
     result = query(facts, fields, [*by, replace(period, total=True)], where)
     is_total = F.col(DEPTH) == len(by)
     points = F.collect_list(F.when(~is_total, F.struct(period.name, *fields)))
@@ -94,8 +96,10 @@ def number_trend(
     )
 
 
-def aligned_series(result: DataFrame, series: Sequence[str], period: Period, value: str) -> DataFrame:
-    """One row per series: its ``total``, all ``periods`` of the result, and its ``values`` in them."""
+def aligned_series(
+    result: DataFrame, series: Sequence[str], period: Period, value: str
+) -> DataFrame:
+    """One row per series: its ``total``, all ``periods`` of the result and its ``values``."""
     points = F.collect_list(F.struct(period.calendar.index(F.col(period.name)), value))
     rows = result.groupBy(*series).agg(
         F.sum(value).alias("total"), F.map_from_entries(points).alias("_points")
@@ -144,7 +148,7 @@ def bump_ranks(
 
 
 def pie_with_other(result: DataFrame, segment: str, count: int) -> DataFrame:
-    """The ``count`` largest segments and one for the rest, each with its ``total`` and ``share``."""
+    """The ``count`` largest segments and one for the rest, with their ``total`` and ``share``."""
     values = [name for name in result.columns if name != segment]
     segments = checkpoint(result.fillna(0, values).withColumn("total", sum(map(F.col, values))))
     largest = top_rows(segments, [F.desc("total"), segment], count, "segment_no")
@@ -169,7 +173,7 @@ def pie_with_other(result: DataFrame, segment: str, count: int) -> DataFrame:
 def hierarchy_tree(
     facts: DataFrame, fields: Fields, levels: Sequence[str] = PATH, where: Filter = NO_FILTER
 ) -> DataFrame:
-    """The fields at every level under the root "Overall", with a node's ``name`` and ``children``."""
+    """The fields at every level under the root "Overall", with ``name`` and ``children``."""
     nodes = query(facts, fields, [Dimension(level, total=True) for level in levels], where)
     # Each node appears as itself and as a vote for its parent, so one grouping counts children.
     both = nodes.select("*", stack({"_up": F.lit(0)}, {"_up": F.lit(1)}))
@@ -196,7 +200,7 @@ def map_points(
     ancestors: Sequence[str] = (),
     levels: Sequence[str] = PATH,
 ) -> DataFrame:
-    """The fields per place of ``level``, with a unique label and its and its ancestors' position."""
+    """The fields per place of ``level``, with a unique ``label`` and coordinates for a map."""
     path = levels[: levels.index(level) + 1]
     places = checkpoint(query(facts, fields, path, where & has(level)))
     return geocode(with_series_label(places, path, [level]), gazetteer, [level, *ancestors], levels)

@@ -16,7 +16,9 @@ from tallyframe.operators.rows import blanks_to_null
 _COPIES_PER_CHUNK = 10_000
 
 
-def union_sources(tables: Sequence[DataFrame], renames: Mapping[str, str] | None = None) -> DataFrame:
+def union_sources(
+    tables: Sequence[DataFrame], renames: Mapping[str, str] | None = None
+) -> DataFrame:
     """All rows of tables whose columns drift. List them oldest first: the newest sets the order."""
     newest_first = [table.withColumnsRenamed(dict(renames or {})) for table in reversed(tables)]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), newest_first)
@@ -91,7 +93,9 @@ def merge_sources(
     )
 
 
-def places_without_dates(dated: DataFrame, undated: DataFrame, place: Sequence[str] = PATH) -> DataFrame:
+def places_without_dates(
+    dated: DataFrame, undated: DataFrame, place: Sequence[str] = PATH
+) -> DataFrame:
     """The places whose undated values ``merge_sources`` has nowhere to put."""
     wanted, present = (rows.select(*place).distinct() for rows in (undated, dated))
     return join_on(wanted, present, place, "left_anti")

@@ -32,7 +32,9 @@ def reachable(edges: DataFrame) -> DataFrame:
     )
     ways, state = checkpoint_and_measure(edges.withColumn("steps", F.lit(1.0)), progress)
     while True:
-        longer = ways.toDF("origin", "via", "before").join(ways.toDF("via", "target", "after"), "via")
+        longer = ways.toDF("origin", "via", "before").join(
+            ways.toDF("via", "target", "after"), "via"
+        )
         both = ways.union(longer.select("origin", "target", F.col("before") + F.col("after")))
         longest = F.when(F.col("origin") == F.col("target"), _ENDLESS).otherwise(F.max(steps))
         before = state
@@ -44,7 +46,7 @@ def reachable(edges: DataFrame) -> DataFrame:
 
 
 def indicator_dependencies(catalog: DataFrame) -> DataFrame:
-    """Per derived indicator: its ``raw_fields``, whether it is ``cyclic``, and else its ``depth``."""
+    """Per derived indicator: its ``raw_fields``, whether it is ``cyclic``, else its ``depth``."""
     derived = derived_indicators(catalog).toDF("origin", "inputs")
     ways = reachable(derived.select("origin", F.explode("inputs").alias("target")))
     kinds = derived.select(F.col("origin").alias("target"), F.lit(True).alias("derived"))
@@ -54,7 +56,9 @@ def indicator_dependencies(catalog: DataFrame) -> DataFrame:
         derived.join(ways.join(kinds, "target", "left"), "origin", "left")
         .groupBy(F.col("origin").alias("indicator_id"))
         .agg(
-            F.sort_array(F.collect_list(F.when(F.isnull("derived"), F.col("target")))).alias("raw_fields"),
+            F.sort_array(F.collect_list(F.when(F.isnull("derived"), F.col("target")))).alias(
+                "raw_fields"
+            ),
             cyclic.alias("cyclic"),
             F.when(~cyclic, deepest + 1).cast("int").alias("depth"),
         )

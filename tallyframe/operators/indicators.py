@@ -50,7 +50,9 @@ def unknown_kinds(catalog: DataFrame) -> DataFrame:
 
 def catalog_indicators(facts: DataFrame, catalog: DataFrame, groups: Groups) -> DataFrame:
     """Every base and composite indicator per group, as ``val``, aggregated as its kind says."""
-    per_field = query(facts, OWN_FIELD_KINDS, ["field", *groups]).join(indicator_fields(catalog), "field")
+    per_field = query(facts, OWN_FIELD_KINDS, ["field", *groups]).join(
+        indicator_fields(catalog), "field"
+    )
 
     def sum_of(name: str) -> Column:
         return F.sum(F.when(F.col("field") == F.col(name), F.col(SUM)))
@@ -122,14 +124,24 @@ class FormulaSet:
         rows = totals.groupBy(*keys).agg(by_field.alias("_sums"))
         # One column per entry, added layer by layer: inlining would grow exponentially with depth.
         columns = {name: f"_value{i}" for i, name in enumerate([*raw, *self._raw_fields])}
-        rows = rows.withColumns({columns[n]: F.coalesce(F.col("_sums")[n], F.lit(0.0)) for n in raw})
+        rows = rows.withColumns(
+            {columns[n]: F.coalesce(F.col("_sums")[n], F.lit(0.0)) for n in raw}
+        )
         for layer in self._layers:
             rows = rows.withColumns(
-                {columns[n]: self._definitions[n].column(lambda used: F.col(columns[used])) for n in layer}
+                {
+                    columns[n]: self._definitions[n].column(lambda used: F.col(columns[used]))
+                    for n in layer
+                }
             )
         formulas = [name for name in self._raw_fields if self._definitions[name].is_formula]
         values = F.array(
-            *[F.struct(F.lit(n), F.lit(sorted(self._raw_fields[n])), F.col(columns[n]).alias("val")) for n in formulas]
+            *[
+                F.struct(
+                    F.lit(n), F.lit(sorted(self._raw_fields[n])), F.col(columns[n]).alias("val")
+                )
+                for n in formulas
+            ]
         ).cast("array<struct<indicator_id: string, reaches: array<string>, val: double>>")
         return (
             rows.select(*keys, F.map_keys("_sums").alias("_present"), F.inline(values))
@@ -139,15 +151,21 @@ class FormulaSet:
 
 
 def composite_children(catalog: DataFrame) -> DataFrame:
-    """Each ``child`` of a composite, with the required dimensions for which it is ``missing`` a value."""
-    declarable = [name for name in catalog.schema["children"].dataType.elementType.names if name != "field"]
+    """Each ``child`` of a composite, with the required dimensions that it is ``missing``."""
+    declarable = [
+        name for name in catalog.schema["children"].dataType.elementType.names if name != "field"
+    ]
     declared = F.array(*[F.when(F.col("child")[name] != "", name) for name in declarable])
     required = F.array_compact(F.coalesce("required_dimensions", F.array()))
     children = catalog.where(F.col("kind") == COMPOSITE).select(
         "indicator_id", "required_dimensions", F.posexplode("children").alias("position", "child")
     )
     return children.select(
-        "indicator_id", "position", "child.field", "child", F.array_except(required, declared).alias("missing")
+        "indicator_id",
+        "position",
+        "child.field",
+        "child",
+        F.array_except(required, declared).alias("missing"),
     )
 
 
@@ -171,7 +189,7 @@ def uncatalogued_fields(facts: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def groups_with_data(facts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The catalog's groups that have any facts, with their indicators that several sources report."""
+    """The catalog's groups that have facts, with the indicators that several sources report."""
     entries = catalog.where(F.col("group_name") != "").join(
         field_sources(facts), F.col("field") == F.col("indicator_id"), "left"
     )

@@ -48,7 +48,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> D
     return _pick(rows, keys, F.max_by, order)
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], choose: Callable[..., Column], order: Column | str) -> DataFrame:
+def _pick(
+    rows: DataFrame, keys: Sequence[str], choose: Callable[..., Column], order: Column | str
+) -> DataFrame:
     rest = F.struct(*[name for name in rows.columns if name not in keys])
     return rows.groupBy(*keys).agg(choose(rest, order).alias("_row")).select(*keys, "_row.*")
 

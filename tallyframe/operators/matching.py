@@ -70,7 +70,9 @@ def _spellings(code_lists: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     )
 
 
-def canonicalize_flat(rows: DataFrame, code_lists: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+def canonicalize_flat(
+    rows: DataFrame, code_lists: DataFrame, dimensions: Sequence[str]
+) -> DataFrame:
     """Replace the clean values of each dimension by the code list of its name; a miss is null."""
     for dimension in dimensions:
         spellings = _spellings(code_lists, [dimension]).select("clean_value", "canonical_value")
@@ -83,7 +85,9 @@ def flat_dimension_values(
     rows: DataFrame, code_lists: DataFrame, dimensions: Sequence[str]
 ) -> DataFrame:
     """Every spelling of these dimensions: raw, clean and canonical, with its ``row_count``."""
-    raw = rows.select(*dimensions).fillna("").unpivot([], list(dimensions), "dimension", "raw_value")
+    raw = (
+        rows.select(*dimensions).fillna("").unpivot([], list(dimensions), "dimension", "raw_value")
+    )
     return (
         raw.groupBy("dimension", "raw_value")
         .agg(F.count("*").alias("row_count"))
@@ -96,12 +100,16 @@ def flat_dimension_values(
 def unmapped_paths(rows: DataFrame, mapping: DataFrame, levels: Sequence[str] = PATH) -> DataFrame:
     """The distinct clean paths of raw rows that the mapping lacks, with their ``input_rows``."""
     spellings = rows.groupBy(*levels).count()
-    clean = with_costly_columns(spellings, **{name: blank_to_null(clean_text(name)) for name in levels})
+    clean = with_costly_columns(
+        spellings, **{name: blank_to_null(clean_text(name)) for name in levels}
+    )
     unknown = join_on(clean, _mapping_entries(mapping, levels).select(*levels), levels, "left_anti")
     return unknown.groupBy(*levels).agg(F.sum("count").alias("input_rows"))
 
 
-def match_aliases(paths: DataFrame, gazetteer: DataFrame, levels: Sequence[str] = PATH) -> DataFrame:
+def match_aliases(
+    paths: DataFrame, gazetteer: DataFrame, levels: Sequence[str] = PATH
+) -> DataFrame:
     """Resolve paths from the top down by name or alias, ignoring case, into ``canonical_<level>``.
 
     At each level the candidates are the places that agree with the levels resolved so far, and
@@ -113,7 +121,9 @@ def match_aliases(paths: DataFrame, gazetteer: DataFrame, levels: Sequence[str]
     rows = paths.withColumns({"_resolved": blank, "matched": F.coalesce(*levels).isNotNull()})
 
     def agrees(place: Column) -> Column:
-        differs = F.zip_with(place, "_resolved", lambda own, known: known.isNotNull() & ~known.eqNullSafe(own))
+        differs = F.zip_with(
+            place, "_resolved", lambda own, known: known.isNotNull() & ~known.eqNullSafe(own)
+        )
         return ~F.array_contains(differs, True)
 
     for position, level in enumerate(levels):
@@ -173,7 +183,9 @@ def suggest_matches(
         F.lower(level).alias("_candidate"),
         F.length(F.lower(level)).alias("_length"),
     )
-    unknown = join_on(paths.select(*path).dropna(subset=[level]).distinct(), places, path, "left_anti")
+    unknown = join_on(
+        paths.select(*path).dropna(subset=[level]).distinct(), places, path, "left_anti"
+    )
     families = places.select(parent.alias("_block")).distinct()
     asked = checkpoint(
         unknown.join(families, parent == F.col("_block"), "left").select(
@@ -221,7 +233,11 @@ def _closest(names: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
 
 
 def match_place_codes(
-    rows: DataFrame, code: Column, gazetteer: DataFrame, fallback: Column, levels: Sequence[str] = PATH
+    rows: DataFrame,
+    code: Column,
+    gazetteer: DataFrame,
+    fallback: Column,
+    levels: Sequence[str] = PATH,
 ) -> DataFrame:
     """Add the path of a place code: as a short code, as a long one, or by its ``fallback`` code."""
     places = blanks_to_null(gazetteer, levels)

@@ -41,7 +41,9 @@ def reconcile(fired: DataFrame, stored: DataFrame, today: date) -> DataFrame:
     known = stored.dropna(subset=["alert_id", "query_interval"]).fillna("", ["dimension_value"])
     is_from_today = F.col("generation_date") == today.isoformat()
     # Only the few intervals in play matter, which keeps the table's history out of the shuffle.
-    intervals = generated.select("query_interval").union(known.where(is_from_today).select("query_interval"))
+    intervals = generated.select("query_interval").union(
+        known.where(is_from_today).select("query_interval")
+    )
     recent = known.join(as_lookup(intervals.distinct()), "query_interval", "left_semi")
     both = generated.join(last_per_key(recent, IDENTITY, "notification_id"), IDENTITY, "full")
 

@@ -14,11 +14,13 @@ ANCESTORS = {"family": 4, "subgroup": 3, "principal_subgroup": 2, "major_group":
 
 
 def occupation_lookup(code_lists: DataFrame) -> DataFrame:
-    """Every code of the schemes ``current``, ``short`` and ``crosswalk``, with title and ancestors."""
+    """Every ``current``, ``short`` and ``crosswalk`` code with its title and ancestors."""
     jobs = code_list(code_lists, "job").drop("entry_no")
     own = jobs.select(F.lit("current").alias("scheme"), F.col("code").alias("_listed"), "code")
     superseded = code_list(code_lists, "job_crosswalk").select(
-        F.lit("crosswalk").alias("scheme"), F.col("code").alias("_listed"), F.col("title").alias("code")
+        F.lit("crosswalk").alias("scheme"),
+        F.col("code").alias("_listed"),
+        F.col("title").alias("code"),
     )
     titled = own.unionByName(superseded).join(jobs.where(F.length("code") == CODE_LENGTH), "code")
     full = join_prefixes(titled, jobs, ANCESTORS).select(
@@ -26,7 +28,9 @@ def occupation_lookup(code_lists: DataFrame) -> DataFrame:
     )
 
     groups = code_list(code_lists, "job_short_group").where(is_range())
-    groups = groups.select(F.col("code").alias("range"), F.struct("entry_no", "title").alias("group"))
+    groups = groups.select(
+        F.col("code").alias("range"), F.struct("entry_no", "title").alias("group")
+    )
     short = (
         join_ranges(code_list(code_lists, "job_short"), F.col("code"), groups, how="left")
         .groupBy(F.lit("short").alias("scheme"), "code", "title")

@@ -26,7 +26,9 @@ def _in_slices(rows: DataFrame, order: Order) -> DataFrame:
     run again might otherwise get other rows.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(in_order.withColumns({"_slice": F.spark_partition_id(), "_place": place_in_task()}))
+    return checkpoint(
+        in_order.withColumns({"_slice": F.spark_partition_id(), "_place": place_in_task()})
+    )
 
 
 def _slice_offset(sliced: DataFrame, weight: Column) -> tuple[Column, int]:
@@ -47,7 +49,7 @@ def with_row_numbers(rows: DataFrame, order: Order, name: str = "row_no") -> Dat
 def with_positions(rows: DataFrame, by: Sequence[str], order: Order, weight: Column) -> DataFrame:
     """Add ``preceding``, the weight of a group's earlier rows, and ``group_size``, that of all.
 
-    A large group spans several slices. Each counts for itself, and adds what the earlier ones weigh.
+    A large group spans several slices. Each counts for itself, and adds the earlier ones' weight.
     """
     sliced, keys = _in_slices(rows, [*by, *order]), [*by, "_slice"]
     so_far = F.sum(weight).over(Window.partitionBy(*keys).orderBy("_place"))

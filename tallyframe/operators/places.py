@@ -15,7 +15,9 @@ from tallyframe.operators.rows import blanks_to_null
 
 def deepest_level(levels: Sequence[str]) -> Column:
     """The position, from 0, of a path's deepest level that is not null; null for a blank path."""
-    return F.coalesce(*[F.when(F.col(levels[i]).isNotNull(), i) for i in reversed(range(len(levels)))])
+    return F.coalesce(
+        *[F.when(F.col(levels[i]).isNotNull(), i) for i in reversed(range(len(levels)))]
+    )
 
 
 def path_above(levels: Sequence[str], depth: Column | int) -> Column:
@@ -31,8 +33,12 @@ def distinct_places(
     return (last_per_key if overwrite else first_per_key)(entries, levels, "entry_no")
 
 
-def _named_places(gazetteer: DataFrame, levels: Sequence[str], overwrite: bool = False) -> DataFrame:
-    places = distinct_places(gazetteer, levels, overwrite).withColumn("level", deepest_level(levels))
+def _named_places(
+    gazetteer: DataFrame, levels: Sequence[str], overwrite: bool = False
+) -> DataFrame:
+    places = distinct_places(gazetteer, levels, overwrite).withColumn(
+        "level", deepest_level(levels)
+    )
     return places.where(F.col("level").isNotNull())
 
 
@@ -44,7 +50,9 @@ def refused_entries(
         *levels, F.struct("entry_no", "lat", "lon").alias("kept")
     )
     entries = blanks_to_null(gazetteer.select("entry_no", *levels, "lat", "lon"), levels)
-    return join_on(entries, kept, levels, "inner").where("NOT (lat <=> kept.lat AND lon <=> kept.lon)")
+    return join_on(entries, kept, levels, "inner").where(
+        "NOT (lat <=> kept.lat AND lon <=> kept.lon)"
+    )
 
 
 def attach_metadata(rows: DataFrame, metadata: DataFrame, keys: Sequence[str] = PATH) -> DataFrame:
@@ -59,7 +67,9 @@ def geocode(
     rows: DataFrame, gazetteer: DataFrame, wanted: Sequence[str], levels: Sequence[str] = PATH
 ) -> DataFrame:
     """Add ``<level>_lat`` and ``<level>_lon`` for the ``wanted`` levels; unknown ones are 0.0."""
-    places = distinct_places(gazetteer, levels).select(F.array(*levels).alias("_path"), "lat", "lon")
+    places = distinct_places(gazetteer, levels).select(
+        F.array(*levels).alias("_path"), "lat", "lon"
+    )
     for level in wanted:
         depth = levels.index(level) + 1
         path = F.array(*levels[:depth], *[F.lit(None)] * (len(levels) - depth))
@@ -100,7 +110,9 @@ def location_nodes(gazetteer: DataFrame, levels: Sequence[str] = PATH) -> DataFr
     """The places as nodes with parent pointers. A node without a parent points to itself."""
     places = _named_places(gazetteer, levels)
     parents = places.select(F.array(*levels).alias("_path"), F.col("entry_no").alias("_parent"))
-    return places.join(parents, path_above(levels, F.col("level")) == F.col("_path"), "left").select(
+    return places.join(
+        parents, path_above(levels, F.col("level")) == F.col("_path"), "left"
+    ).select(
         F.col("entry_no").alias("node_id"),
         F.coalesce(*reversed(levels)).alias("name"),
         F.col("level").alias("type_id"),

@@ -31,7 +31,10 @@ _NOTHING = field()
 
 
 def policy_units(policies: DataFrame, controlled: Sequence[str] = CONTROLLED) -> DataFrame:
-    """Per unit and dimension, the values allowed: ``only_<name>``, null for any, less ``not_<name>``."""
+    """One row per unit, with two lists for each controlled dimension.
+
+    A value must be in ``only_<name>``, unless that is null, and must not be in ``not_<name>``.
+    """
     own_unit = F.when(F.size("filters") > 1, F.col("policy_id")).alias("unit")
     pooled = []
     for name in controlled:
@@ -77,14 +80,16 @@ def authorized_totals(
     values = cells.select(*controlled).distinct().withColumn("_listed", offered)
     units = policy_units(policies, controlled)
     units = units.withColumn("_listed", F.explode_outer(f"only_{controlled[0]}"))
-    grants = join_on(values, units, ["_listed"], "inner").where(reduce(and_, map(_allows, controlled)))
+    grants = join_on(values, units, ["_listed"], "inner").where(
+        reduce(and_, map(_allows, controlled))
+    )
     visible = join_on(cells, grants.select("user_id", *controlled).distinct(), controlled, "inner")
     return query(visible, {"total": Sum(), "facts": Count()}, ["user_id", *by])
 
 
 @dataclass(frozen=True)
 class Access:
-    """What one user may see: the facts that pass ``filter``, not grouped by ``hidden`` dimensions."""
+    """What one user may see: the facts that pass ``filter``, not grouped by the ``hidden``."""
 
     filter: Filter
     hidden: Collection[str] = PROTECTED

@@ -68,7 +68,9 @@ def dimension_catalog(
         values = query(facts, present, [name], visible.get(name, NO_FILTER))
         value = F.col(name).cast("string")
         parts.append(
-            values.select(F.lit(name).alias("dimension"), value.alias("dimension_value"), value.alias("label"))
+            values.select(
+                F.lit(name).alias("dimension"), value.alias("dimension_value"), value.alias("label")
+            )
         )
     listed = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return listed.where(F.col("dimension_value").isNotNull())
@@ -80,30 +82,39 @@ def _level_entry(levels: Sequence[str], depth: int) -> dict[str, Column]:
     return {
         "dimension": F.lit(levels[depth]),
         "dimension_value": value,
-        **{f"parent_{name}": F.when(F.lit(i < depth), F.col(name)) for i, name in enumerate(levels[:-1])},
+        **{
+            f"parent_{name}": F.when(F.lit(i < depth), F.col(name))
+            for i, name in enumerate(levels[:-1])
+        },
         "label": F.concat(value, F.lit(" ("), nearest_first, F.lit(")")) if depth else value,
     }
 
 
-def dimension_coverage(facts: DataFrame, catalog: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """The ``dimensions`` that each field has values for, and each derived indicator through its fields."""
+def dimension_coverage(
+    facts: DataFrame, catalog: DataFrame, dimensions: Sequence[str]
+) -> DataFrame:
+    """The ``dimensions`` that each field has values for; derived indicators have their fields'."""
     covered = facts.groupBy("field").agg(
         *[F.bool_or(has(name).condition(facts.schema)).alias(name) for name in dimensions]
     )
     covered = checkpoint(covered)
-    reached = indicator_dependencies(catalog).select("indicator_id", F.explode_outer("raw_fields").alias("field"))
+    reached = indicator_dependencies(catalog).select(
+        "indicator_id", F.explode_outer("raw_fields").alias("field")
+    )
     derived = (
         reached.join(covered, "field", "left")
         .groupBy("indicator_id", F.lit(True).alias("derived"))
         .agg(*[F.bool_or(name).alias(name) for name in dimensions])
     )
-    own = covered.select(F.col("field").alias("indicator_id"), F.lit(False).alias("derived"), *dimensions)
+    own = covered.select(
+        F.col("field").alias("indicator_id"), F.lit(False).alias("derived"), *dimensions
+    )
     names = all_matches({name: F.col(name) for name in dimensions})
     return own.union(derived).select("indicator_id", "derived", names.alias("dimensions"))
 
 
 def dimension_cardinality(facts: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Each dimension's estimated ``distinct_values``, and the sketch size that would hold them all."""
+    """Each dimension's estimated ``distinct_values``, and a sketch size that holds them all."""
     estimates = query(facts, {name: ApproxCountDistinct(name) for name in dimensions})
     # An aggregate without groups has a row even if there are no facts.
     one_row = estimates.agg(*[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in dimensions])
@@ -121,7 +132,9 @@ def _per_source_and_overall(rows: DataFrame, **measures: Column) -> DataFrame:
     summary = rows.rollup("source").agg(
         is_total.alias("is_total"), *[value.alias(name) for name, value in measures.items()]
     )
-    named = summary.withColumn("source", F.when(F.col("is_total"), ALL_SOURCES).otherwise(F.col("source")))
+    named = summary.withColumn(
+        "source", F.when(F.col("is_total"), ALL_SOURCES).otherwise(F.col("source"))
+    )
     return with_share(checkpoint(named), "share", "data_points", ["is_total"])
 
 
@@ -140,7 +153,7 @@ def run_history(facts: DataFrame) -> DataFrame:
 
 
 def run_digest(facts: DataFrame, mapping: DataFrame, levels: Sequence[str] = PATH) -> DataFrame:
-    """Per source and overall, for facts with clean paths: their extent, and how their places map."""
+    """Per source and overall: the extent of facts with clean paths, and how these map."""
     cells = canonicalize(extent(facts, ["source", *levels, "field"]), mapping, levels)
     path = F.array(*levels)
     return _per_source_and_overall(
@@ -157,15 +170,19 @@ def run_digest(facts: DataFrame, mapping: DataFrame, levels: Sequence[str] = PAT
 def validate_table(
     rows: DataFrame, mandatory: Sequence[str], rules: Mapping[str, Callable[[Column], Column]]
 ) -> DataFrame:
-    """One row: the ``missing`` and ``extra`` columns, and per column the values that break its rule."""
+    """One row: the ``missing`` and ``extra`` columns, and how many values break each rule."""
     broken = [
         F.count_if(~rule(as_column(name)).eqNullSafe(True)).alias(f"bad_{name}")
         for name, rule in rules.items()
         if name in rows.columns
     ]
     return rows.agg(
-        F.lit([name for name in mandatory if name not in rows.columns]).cast("array<string>").alias("missing"),
-        F.lit([name for name in rows.columns if name not in mandatory]).cast("array<string>").alias("extra"),
+        F.lit([name for name in mandatory if name not in rows.columns])
+        .cast("array<string>")
+        .alias("missing"),
+        F.lit([name for name in rows.columns if name not in mandatory])
+        .cast("array<string>")
+        .alias("extra"),
         F.count("*").alias("row_count"),
         *broken,
     )

@@ -31,7 +31,7 @@ GRADES = {"very_high": 0.8, "high": 0.6, "medium": 0.4, "low": 0.2}
 
 
 def field_periods(facts: DataFrame, dates: Interval) -> DataFrame:
-    """Each field's periods with their ``index``, their number, and the median gap ``period_days``."""
+    """Each field's periods with their ``index``, their number and median gap ``period_days``."""
     of_field = Window.partitionBy("field")
     in_order = of_field.orderBy("period")
     numbered = (
@@ -151,7 +151,9 @@ def completeness_scores(
         F.expr("total div periods").alias("average"),
         F.when(missed > 0, 0).otherwise(F.col("smallest")).alias("min_count"),
         "max_count",
-        F.when(missed >= F.col("commonest.times"), 0).otherwise(-F.col("commonest.negated")).alias("mode_count"),
+        F.when(missed >= F.col("commonest.times"), 0)
+        .otherwise(-F.col("commonest.negated"))
+        .alias("mode_count"),
         (_scaled_deviation() / F.col("periods")).alias("deviation"),
         _completeness().alias("score"),
         _scored().alias("success"),

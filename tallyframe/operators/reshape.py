@@ -52,7 +52,9 @@ def explode_risk_factors(scores: DataFrame, entity: str, blob: str) -> DataFrame
         .where(F.col("_blob") == F.col("_last"))
     )
     members = with_costly_columns(blobs, _members=json_members("_blob"))
-    numbers = F.transform_values(without_repeated_keys(F.col("_members")), lambda _, v: json_number(v))
+    numbers = F.transform_values(
+        without_repeated_keys(F.col("_members")), lambda _, v: json_number(v)
+    )
     parsed = with_costly_columns(members, _numbers=numbers).where(
         F.forall(F.map_values("_numbers"), lambda number: number.isNotNull())
     )
@@ -68,7 +70,10 @@ def explode_risk_factors(scores: DataFrame, entity: str, blob: str) -> DataFrame
             entity,
             factor,
             F.abs(term).alias("term"),
-            F.when(term > 0, "Positive").when(term < 0, "Negative").otherwise("None").alias("term_type"),
+            F.when(term > 0, "Positive")
+            .when(term < 0, "Negative")
+            .otherwise("None")
+            .alias("term_type"),
             described(VALUE_SUFFIX).alias("factor_value"),
             F.bround(described(MEAN_SUFFIX), 3).alias("factor_mean"),
         )

@@ -23,14 +23,18 @@ def custom_fields(
     may use the result's original columns only.
     """
     parsed = {name: Expression(text) for name, text in formulas.items() if isinstance(text, str)}
-    layers = evaluation_layers({name: parsed[name].names if name in parsed else () for name in formulas})
+    layers = evaluation_layers(
+        {name: parsed[name].names if name in parsed else () for name in formulas}
+    )
     if cyclic := formulas.keys() - {name for layer in layers for name in layer}:
         raise FormulaError(f"These custom fields depend on a cycle: {sorted(cyclic)}")
 
     def value(name: str) -> Column:
         if name not in parsed:
             return formulas[name]
-        number = parsed[name].column(lambda used: F.coalesce(F.col(used).cast("double"), F.lit(0.0)))
+        number = parsed[name].column(
+            lambda used: F.coalesce(F.col(used).cast("double"), F.lit(0.0))
+        )
         if no_data_as_zero or not parsed[name].names:
             return number
         return F.when(F.coalesce(*parsed[name].names).isNotNull(), number)
@@ -67,10 +71,12 @@ def with_total_row(result: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_series_label(result: DataFrame, keys: Sequence[str], shown: Sequence[str]) -> DataFrame:
-    """Add a ``label`` of the ``shown`` keys; where series share it, the others follow in brackets."""
+    """Add a ``label`` of the ``shown`` keys; if series share it, the rest follow in brackets."""
 
     def listed(names: Sequence[str]) -> Column:
-        return F.array_join(F.array(*[as_column(name).cast("string") for name in names]), ", ", "null")
+        return F.array_join(
+            F.array(*[as_column(name).cast("string") for name in names]), ", ", "null"
+        )
 
     labelled = result.withColumn("label", listed(shown))
     hidden = [key for key in keys if key not in shown]

@@ -12,7 +12,12 @@ from tallyframe.operators.rows import blanks_to_null
 
 # For each measure of a stored row, the aggregate that combines several rows into one.
 Measures = Mapping[str, Callable[[str], Column]]
-VALUE_MEASURES: Measures = {"val_count": F.sum, "val_sum": F.sum, "val_min": F.min, "val_max": F.max}
+VALUE_MEASURES: Measures = {
+    "val_count": F.sum,
+    "val_sum": F.sum,
+    "val_min": F.min,
+    "val_max": F.max,
+}
 
 
 def as_stored_rows(facts: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ _ROUNDING_ALLOWANCE = 1e-12
 
 
 def distribution(points: DataFrame, value: Column | str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and non-null ``value``: its ``points``, the ``preceding`` ones, and ``group_size``."""
+    """Per group and ``value``: its ``points``, the ``preceding`` ones and the ``group_size``."""
     counts = points.groupBy(*by, as_column(value).alias("value")).agg(F.count("*").alias("points"))
     return with_positions(counts.where(F.col("value").isNotNull()), by, ["value"], F.col("points"))
 
@@ -84,7 +84,7 @@ def _fenced(points: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
 
 def box_plot(points: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Per group: quartiles that are actual points, whiskers within 1.5 IQR, and the outlier count."""
+    """Per group: quartiles that are actual points, whiskers within 1.5 IQR, and ``outliers``."""
     inside = F.when(~F.col("outlier"), F.col("value"))
     return (
         _fenced(points, value, by)
@@ -113,21 +113,27 @@ def violin_bins(points: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     Groups that are too small for a box, or whose box has no height, have no bins.
     """
     inside = _fenced(points, value, by).where(
-        ~F.col("outlier") & (F.col("group_size") >= _FEWEST_BOX_POINTS) & (F.col("q3") > F.col("q1"))
+        ~F.col("outlier")
+        & (F.col("group_size") >= _FEWEST_BOX_POINTS)
+        & (F.col("q3") > F.col("q1"))
     )
     ideal_width = 2 * F.max(F.col("q3") - F.col("q1")) / F.cbrt(F.sum("points"))
     grids = checkpoint(
         inside.groupBy(*by).agg(
             F.min("value").alias("low"),
             F.max("value").alias("high"),
-            round_half_up((F.max("value") - F.min("value")) / ideal_width).cast("int").alias("bins"),
+            round_half_up((F.max("value") - F.min("value")) / ideal_width)
+            .cast("int")
+            .alias("bins"),
         )
     )
     low, high, bins, number = F.col("low"), F.col("high"), F.col("bins"), F.col("bin_no")
     bin_of_value = (F.floor((F.col("value") - low) * bins / (high - low)) + 1).cast("int")
     counts = (
         join_on(inside, as_lookup(grids), by)
-        .groupBy(*by, F.when(F.col("value") == high, bins + 1).otherwise(bin_of_value).alias("bin_no"))
+        .groupBy(
+            *by, F.when(F.col("value") == high, bins + 1).otherwise(bin_of_value).alias("bin_no")
+        )
         .agg(F.sum("points").alias("points"))
     )
     every_bin = grids.withColumn("bin_no", F.explode(F.sequence(F.lit(0), bins + 1)))
@@ -172,7 +178,8 @@ def outlier_counts(
     distance = F.abs(F.col("_above") - F.avg("_above").over(history))
     scored = shifted.withColumn("_z", F.try_divide(distance, F.stddev_pop("_above").over(history)))
     beyond_moderate, beyond_extreme = (
-        F.count_if(F.col("_z") >= bound * (1 - _ROUNDING_ALLOWANCE)) for bound in (moderate, extreme)
+        F.count_if(F.col("_z") >= bound * (1 - _ROUNDING_ALLOWANCE))
+        for bound in (moderate, extreme)
     )
     return scored.groupBy(*series).agg(
         F.count("*").alias("reports"),

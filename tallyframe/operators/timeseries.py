@@ -47,7 +47,9 @@ def fill_periods(result: DataFrame, series: Sequence[str], period: Period) -> Da
     )
     rows = bounded.withColumn("_covered", covered).withColumn("_index", F.explode_outer("_covered"))
     is_own = F.col("_index") == F.col("_own")
-    filled = {name: F.when(is_own, as_column(name)) for name in result.columns if name not in series}
+    filled = {
+        name: F.when(is_own, as_column(name)) for name in result.columns if name not in series
+    }
     filled[period.name] = period.calendar.start_of(F.col("_index"))
     return rows.withColumns(filled).select(*map(quoted, result.columns))
 
@@ -95,7 +97,9 @@ def report_spans(facts: DataFrame, series: Sequence[str], last_date: date) -> Da
 
     No report holds past ``last_date``, so that of a later one lies before its own date.
     """
-    reports = blanks_to_null(facts, series).groupBy(*series, "real_date").agg(F.sum("val").alias("val"))
+    reports = (
+        blanks_to_null(facts, series).groupBy(*series, "real_date").agg(F.sum("val").alias("val"))
+    )
     next_report = F.lead("real_date").over(Window.partitionBy(*series).orderBy("real_date"))
     return reports.withColumn("holds_until", F.least(F.date_sub(next_report, 1), F.lit(last_date)))
 
@@ -175,6 +179,6 @@ def count_line_list(
 
 
 def cumulative_rows(rows: DataFrame, start: date, today: date) -> DataFrame:
-    """Repeat each row daily from its date, or from ``start`` if that is later, through ``today``."""
+    """Repeat each row daily from its date, or from a later ``start``, through ``today``."""
     dated = rows.withColumn("original_date", F.col("real_date"))
     return repeat_daily(dated, F.greatest("real_date", F.lit(start)), F.lit(today))

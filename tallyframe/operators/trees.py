@@ -14,7 +14,10 @@ from tallyframe.session import checkpoint, checkpoint_and_measure
 
 
 def parse_nodes(lines: DataFrame) -> DataFrame:
-    """JSON lines as ``node_id``, ``name``, ``type_id`` and ``parent_id``; an id's last line counts."""
+    """JSON lines as ``node_id``, ``name``, ``type_id`` and ``parent_id``.
+
+    Lines without a whole-number id and type are skipped, and of those with one id the last counts.
+    """
     members = "id variant, name string, type_id variant, parent_id variant"
     node = F.col("_node")
     parsed = with_costly_columns(
@@ -25,7 +28,9 @@ def parse_nodes(lines: DataFrame) -> DataFrame:
         parent_id=json_whole_number(node["parent_id"]),
     )
     usable = parsed.dropna(subset=["node_id", "type_id"]).drop("line", "_node")
-    return last_per_key(usable, ["node_id"], F.struct("file_path", "line_no")).drop("file_path", "line_no")
+    return last_per_key(usable, ["node_id"], F.struct("file_path", "line_no")).drop(
+        "file_path", "line_no"
+    )
 
 
 def flatten_tree(nodes: DataFrame, levels: Mapping[int, str]) -> DataFrame:
@@ -64,11 +69,15 @@ def flatten_tree(nodes: DataFrame, levels: Mapping[int, str]) -> DataFrame:
 
 
 def _extend(chains: DataFrame, known: DataFrame) -> DataFrame:
-    """Append to each unfinished chain the known chain of its next node. Invalid ones become null."""
-    above = known.select("node_id", "types", "names", "next_id").toDF("_id", "_types", "_names", "_next")
+    """Append the known chain of its next node to each chain. Invalid chains become null."""
+    above = known.select("node_id", "types", "names", "next_id").toDF(
+        "_id", "_types", "_names", "_next"
+    )
     # A finished chain looks for its own id, and is refused; a null key would gather them all.
     unfinished = F.col("next_id").isNotNull()
-    joined = chains.join(above, unfinished & (F.coalesce("next_id", "node_id") == F.col("_id")), "left")
+    joined = chains.join(
+        above, unfinished & (F.coalesce("next_id", "node_id") == F.col("_id")), "left"
+    )
     types, names = (
         F.when(F.col("_id").isNull(), F.col(part)).otherwise(F.concat(part, f"_{part}"))
         for part in ("types", "names")

@@ -70,7 +70,7 @@ def wildcard_names() -> Column:
 
 
 def wildcard_cells(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records as a long feed: ``columns``, and a ``field`` and ``val`` per filled wildcard cell."""
+    """The records as a long feed: ``columns``, ``field`` and ``val`` per filled wildcard cell."""
     wide = records.withColumns({name: cell(name) for name in columns})
     return (
         wide.withColumn("_name", F.explode(wildcard_names()))
@@ -92,12 +92,14 @@ def merged_names(headers: DataFrame) -> list[str]:
 
 
 def align_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The readable records with their ``cells`` in the order of ``names``; absent ones are empty."""
+    """The readable records with ``cells`` in the order of ``names``; absent ones are empty."""
     cells = F.transform(
         F.lit(list(names)).cast("array<string>"),
         lambda name: null_to_blank(F.get("cells", _position(name))),
     )
-    return records.where(F.col("cells").isNotNull()).select("file_path", "line_no", cells.alias("cells"))
+    return records.where(F.col("cells").isNotNull()).select(
+        "file_path", "line_no", cells.alias("cells")
+    )
 
 
 def line_counts(records: DataFrame, headers: DataFrame) -> DataFrame:

@@ -49,7 +49,9 @@ class Aggregates:
     def per(self, dimension: str) -> Aggregates:
         """Aggregates for each value of ``dimension`` within a group; finish with ``reduce``."""
         if self.detail:
-            raise ValueError(f"A calculation per {dimension} can't be part of one per {self.detail}")
+            raise ValueError(
+                f"A calculation per {dimension} can't be part of one per {self.detail}"
+            )
         return replace(self, detail=dimension)
 
     @property
@@ -69,7 +71,7 @@ class Aggregates:
         value: Column | str,
         combine: AggregateFunction | None = None,
     ) -> Column:
-        """``function`` over a Column or SQL ``value``; ``combine`` defaults to the same function."""
+        """``function`` over a Column or SQL ``value``; by default it also combines results."""
         key = (function, value if isinstance(value, str) else object(), self.filter, self.detail)
         if key not in self._partials:
             column = F.expr(value) if isinstance(value, str) else value
@@ -116,7 +118,9 @@ class Aggregates:
             if partial.detail:
                 filters.setdefault(partial.detail, []).append(partial.filter)
         return {
-            f"_per_{name}": F.when(union(used).condition(self.schema), Dimension(name).key(self.schema))
+            f"_per_{name}": F.when(
+                union(used).condition(self.schema), Dimension(name).key(self.schema)
+            )
             for name, used in filters.items()
         }
 

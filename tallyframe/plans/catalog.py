@@ -37,7 +37,7 @@ def child_names(entry: Row) -> list[str]:
 
 
 class Catalog:
-    """Looks calculations up by indicator id: ``catalog["positivity"].where(equals("sex", "male"))``.
+    """Calculations by indicator id: ``catalog["positivity"].where(equals("sex", "male"))``.
 
     Inside a formula or a composite, every indicator keeps the aggregate of its own kind. A name
     without an entry, or with one of an unknown kind, is the sum of that field.

@@ -54,7 +54,9 @@ class EntityCount(Calculation):
     def _value(self, facts: Aggregates) -> Column:
         each = facts.per(self.dimension)
         met = self.condition(**{name: total.operand(each) for name, total in self.totals.items()})
-        present = F.array_contains(F.array(*[t.has_facts(each) for t in self.totals.values()]), True)
+        present = F.array_contains(
+            F.array(*[t.has_facts(each) for t in self.totals.values()]), True
+        )
         return each.reduce(F.count_if(each.detail_value.isNotNull() & present & met))
 
 
@@ -122,7 +124,9 @@ class _Sketch(Calculation):
     filter: Filter = NO_FILTER
     size: int = SKETCH_SIZE
 
-    def _sketch(self, facts: Aggregates, build: AggregateFunction, merge: AggregateFunction) -> Column:
+    def _sketch(
+        self, facts: Aggregates, build: AggregateFunction, merge: AggregateFunction
+    ) -> Column:
         kind, value = facts.schema[self.dimension].dataType, quoted(self.dimension)
         if isinstance(kind, StringType):
             value = f"nullif({value}, '')"
@@ -133,7 +137,9 @@ class HllSketch(_Sketch):
     """A HyperLogLog sketch of a dimension's values, or the union of a column of such sketches."""
 
     def _value(self, facts: Aggregates) -> Column:
-        return self._sketch(facts, _sized(F.hll_sketch_agg, "lgConfigK", self.size), F.hll_union_agg)
+        return self._sketch(
+            facts, _sized(F.hll_sketch_agg, "lgConfigK", self.size), F.hll_union_agg
+        )
 
 
 class ApproxCountDistinct(HllSketch):

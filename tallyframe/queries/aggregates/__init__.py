@@ -12,7 +12,6 @@ from tallyframe.model import PATH
 from tallyframe.operators import policies
 from tallyframe.operators.rollup import roll_up
 from tallyframe.plans import calculations as calc
-from tallyframe.plans.aggregates import DEPTH
 from tallyframe.plans.entities import CountDistinct
 from tallyframe.plans.filters import In, Interval, Regex, equals, field, on_paths
 from tallyframe.plans.groups import Dimension, calendar_year
@@ -50,7 +49,7 @@ def basic_aggregates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def filter_tree_query(spark: SparkSession, tables: str) -> DataFrame:
-    """Activity outside hospitals and two areas, among older people who are not men, in three waves."""
+    """Activity in three waves among older people but men, outside hospitals and two areas."""
     waves = (
         Interval(date(2020, 3, 1), date(2020, 10, 1))
         | Interval(date(2020, 9, 1), date(2021, 1, 1))
@@ -72,7 +71,9 @@ def risk_factor_breakdown(spark: SparkSession, tables: str) -> DataFrame:
     """Cases and deaths per state and risk factor, with state totals that count each only once."""
     metabolic = field("cases") & In("risk_factors", ["diabetes", "obesity"])
     fields = {**sums("cases", "deaths"), "metabolic_cases": calc.Sum(metabolic)}
-    result = query(read_facts(spark, tables), fields, ["state", Dimension("risk_factors", total=True)])
+    result = query(
+        read_facts(spark, tables), fields, ["state", Dimension("risk_factors", total=True)]
+    )
     return result.select("state", F.col("risk_factors").alias("risk_factor"), is_total(1), *fields)
 
 
@@ -102,7 +103,9 @@ def last_value_stock(spark: SparkSession, tables: str) -> DataFrame:
         "smallest": calc.RawMin(),
         "largest": calc.RawMax(),
     }
-    fields = {"last_date": calc.LastDate()} | {n: calc.LastValue(c) for n, c in on_last_date.items()}
+    fields = (
+        {"last_date": calc.LastDate()} | {n: calc.LastValue(c) for n, c in on_last_date.items()}
+    )
     groups = [QUARTERLY, Dimension("state", total=True), Dimension("facility", total=True)]
     result = query(read_facts(spark, tables), fields, groups, field("stock_on_hand"))
     level = level_name({1: "all", 2: "state", 3: "facility"}).alias("group_level")
@@ -120,7 +123,7 @@ def period_end_stock(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def subtotal_table(spark: SparkSession, tables: str) -> DataFrame:
-    """Testing per state, year and sex, with a subtotal over each that is computed from the facts."""
+    """Testing per state, year and sex, with subtotals that are computed from the facts."""
     fields = {
         **sums("tests", "positives"),
         "positivity": POSITIVITY,

@@ -27,4 +27,6 @@ def reconcile_notifications(spark: SparkSession, tables: str) -> DataFrame:
 def latest_notifications(spark: SparkSession, tables: str) -> DataFrame:
     """The live notifications of the newest check, with their alert's title and owner."""
     stored = read_table(spark, tables, "alert_notifications")
-    return notifications.latest_notifications(stored, read_table(spark, tables, "alert_definitions"))
+    return notifications.latest_notifications(
+        stored, read_table(spark, tables, "alert_definitions")
+    )

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.functions.calendars import DAY
 from tallyframe.jobs import catalog as jobs
+from tallyframe.model import DIMENSIONS
 from tallyframe.operators import dependencies, indicators, profiling
 from tallyframe.plans.aggregates import DEPTH
 from tallyframe.plans.calculations import Count
 from tallyframe.plans.groups import Period, calendar_year
 from tallyframe.plans.query import query
-from tallyframe.model import DIMENSIONS
 from tallyframe.queries.deployment import QUARTERLY
 from tallyframe.session import new_folder
 from tallyframe.sources.tables import read_facts, read_table
@@ -33,7 +33,9 @@ def composite_rows(spark: SparkSession, tables: str) -> DataFrame:
     """The children of composite indicators as facts of the composite, per facility and day."""
     facts, catalog = _facts_and_catalog(spark, tables)
     folder = new_folder(spark, "composites")
-    return jobs.emit_composites(facts, catalog, ["facility", "age_group", "sex"], folder).read("facts")
+    return jobs.emit_composites(facts, catalog, ["facility", "age_group", "sex"], folder).read(
+        "facts"
+    )
 
 
 def catalog_indicators(spark: SparkSession, tables: str) -> DataFrame:
@@ -47,7 +49,9 @@ def calculated_indicators(spark: SparkSession, tables: str) -> DataFrame:
     """Every formula that can be evaluated, per district and year."""
     facts, catalog = _facts_and_catalog(spark, tables)
     groups = ["state", "district", calendar_year()]
-    return jobs.compute_formulas(facts, catalog, groups, new_folder(spark, "formulas")).read("values")
+    return jobs.compute_formulas(facts, catalog, groups, new_folder(spark, "formulas")).read(
+        "values"
+    )
 
 
 def indicator_dependencies(spark: SparkSession, tables: str) -> DataFrame:

@@ -37,7 +37,9 @@ def heat_tiles(spark: SparkSession, tables: str) -> DataFrame:
     """Each facility's monthly days out of stock as aligned lists, the worst facility first."""
     days = _monthly_per_facility(read_facts(spark, tables), "stockout_days")
     tiles = charts.heat_tiles(days, ["facility"], MONTHLY, "val")
-    return tiles.selectExpr("facility", "row_no", "total", "periods AS months", "values AS tile_values")
+    return tiles.selectExpr(
+        "facility", "row_no", "total", "periods AS months", "values AS tile_values"
+    )
 
 
 def line_series(spark: SparkSession, tables: str) -> DataFrame:
@@ -45,7 +47,9 @@ def line_series(spark: SparkSession, tables: str) -> DataFrame:
     fields = {**sums("tests", "positives"), "positivity": Formula("positives / tests")}
     where = REPORTING_YEARS & has("municipality")
     lines = charts.line_series(read_facts(spark, tables), fields, PATH, MONTHLY, where, count=20)
-    return lines.select("series_no", MONTHLY.name, *PATH, *fields, "total_tests", "total_positivity")
+    return lines.select(
+        "series_no", MONTHLY.name, *PATH, *fields, "total_tests", "total_positivity"
+    )
 
 
 def number_trend(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,9 +94,11 @@ def scorecard(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sorted_table(spark: SparkSession, tables: str) -> DataFrame:
-    """Tests per state and facility in natural order, each state closed by its total, in pages of 50."""
+    """Tests per state and facility in natural order, with state totals, in pages of 50."""
     groups = ["state", Dimension("facility", total=True)]
-    pages = paginate(query(read_facts(spark, tables), sums("tests"), groups), ["state", "facility"], 50)
+    pages = paginate(
+        query(read_facts(spark, tables), sums("tests"), groups), ["state", "facility"], 50
+    )
     return pages.select("row_no", "page_no", "state", "facility", is_total(1), "tests")
 
 
@@ -123,7 +129,7 @@ def hierarchy_tree(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def map_points(spark: SparkSession, tables: str) -> DataFrame:
-    """Cases and tests per municipality, with a unique label and its own and its state's position."""
+    """Cases and tests per municipality, with a unique label and coordinates for a map."""
     facts, gazetteer = read_facts(spark, tables), read_table(spark, tables, "gazetteer")
     fields = sums("cases", "tests")
     points = charts.map_points(facts, fields, "municipality", gazetteer, ancestors=["state"])

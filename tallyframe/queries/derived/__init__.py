@@ -28,7 +28,9 @@ def count_line_list(spark: SparkSession, tables: str) -> DataFrame:
         F.col("sg_uf").alias("state"), F.col("cs_sexo").alias("sex"), "real_date"
     )
     folder = new_folder(spark, "case-counts")
-    output = derive.count_line_list(cases, folder, ["state", "sex"], "new_cases", "cumulative_cases")
+    output = derive.count_line_list(
+        cases, folder, ["state", "sex"], "new_cases", "cumulative_cases"
+    )
     return output.read("counts")
 
 
@@ -36,7 +38,9 @@ def cumulative_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Each vaccination on every day of this month since, so that any day lists all so far."""
     columns = ["state", "municipality", "facility", "patient_id", "val"]
     rows = field("vaccinated").apply(read_facts(spark, tables)).select("real_date", *columns)
-    output = derive.accumulate_rows(rows, new_folder(spark, "vaccinated"), TODAY.replace(day=1), TODAY)
+    output = derive.accumulate_rows(
+        rows, new_folder(spark, "vaccinated"), TODAY.replace(day=1), TODAY
+    )
     return output.read("rows").select("real_date", "original_date", *columns)
 
 
@@ -47,7 +51,7 @@ def disaggregate_fields(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def merge_sources(spark: SparkSession, tables: str) -> DataFrame:
-    """The facilities' sources merged per place and date, with this year's census beside each date."""
+    """The facilities' sources merged per place and date, with this year's census on each date."""
     facts = read_facts(spark, tables)
     dated = source("routine", "surveillance", "hospital").apply(facts)
     census = (source("census") & equals("real_date", TODAY.replace(month=1, day=1))).apply(facts)

@@ -58,18 +58,20 @@ def ingest_with_hooks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ingest_wide_uploads(spark: SparkSession, tables: str) -> DataFrame:
-    """The wildcard columns of all uploads as facts; a category is counted under a field of its own."""
+    """The wildcard columns of all uploads as facts; each category is counted as a field."""
     lines = read_landed_lines(spark, tables, "uploads")
     facts = uploads.ingest_uploads(lines, new_folder(spark, "uploads")).read("facts")
     return facts.drop("source", "input_rows")
 
 
 def merge_drifting_files(spark: SparkSession, tables: str) -> DataFrame:
-    """The lines of all uploads in one layout, whose names are in line 0 of the file without a path."""
+    """All uploaded lines in one layout, whose names are line 0 of the file without a path."""
     lines = read_landed_lines(spark, tables, "uploads")
     merged = uploads.merge_files(lines, new_folder(spark, "merged-uploads"))
     names = F.lit(merged.notes["names"]).cast("array<string>")
-    return merged.read("rows").union(spark.range(0, 1, numPartitions=1).select(F.lit(""), "id", names))
+    return merged.read("rows").union(
+        spark.range(0, 1, numPartitions=1).select(F.lit(""), "id", names)
+    )
 
 
 def validate_upload_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -82,7 +84,9 @@ def ingest_case_reports(spark: SparkSession, tables: str) -> DataFrame:
     """The case indicators per day of onset, municipality code, sex, age group and risk factors."""
     reports = read_delivery(spark, table_path(tables, "case_reports"), cases.COLUMNS)
     counts = cases.ingest_case_reports(reports, new_folder(spark, "cases")).read("counts")
-    return unroll(counts.withColumn("risk_factors", F.array_join("risk_factors", "|")).drop("source"))
+    return unroll(
+        counts.withColumn("risk_factors", F.array_join("risk_factors", "|")).drop("source")
+    )
 
 
 def cases_by_outcome_date(spark: SparkSession, tables: str) -> DataFrame:
@@ -99,7 +103,7 @@ def case_delay_indicators(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def validate_case_reports(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether the case line list has the columns that ingestion needs, and how many are unreadable."""
+    """Whether the case line list has the needed columns, and how many values are unreadable."""
 
     def is_date(text: Column) -> Column:
         return parse_date(text, cases.DATE_LAYOUT).isNotNull()
@@ -118,7 +122,11 @@ def case_severity_by_risk_factor(spark: SparkSession, tables: str) -> DataFrame:
     reports = read_delivery(spark, table_path(tables, "case_reports"), cases.COLUMNS)
     counts = cases.ingest_case_reports(reports, new_folder(spark, "cases")).read("counts")
     facts = unroll(with_municipality_path(counts, read_table(spark, tables, "gazetteer")))
-    fields = {**sums("cases"), "icu_share": Formula("icu / cases"), "fatality": Formula("died / cases")}
+    fields = {
+        **sums("cases"),
+        "icu_share": Formula("icu / cases"),
+        "fatality": Formula("died / cases"),
+    }
     result = query(facts, fields, ["state", Dimension("risk_factors", total=True)])
     return result.select("state", F.col("risk_factors").alias("risk_factor"), is_total(1), *fields)
 

@@ -19,10 +19,14 @@ SITE_TYPES = dict(enumerate(["nation", *PATH, "facility"], start=1))
 def match_municipality_codes(spark: SparkSession, tables: str) -> DataFrame:
     """The canonical path of every home municipality code of the cases and of the deaths."""
     cases = read_table(spark, tables, "case_reports").select(F.lit("cases"), "co_mun_res")
-    deaths = read_table(spark, tables, "death_records").select(F.lit("deaths"), place_code("residence"))
+    deaths = read_table(spark, tables, "death_records").select(
+        F.lit("deaths"), place_code("residence")
+    )
     records = cases.union(deaths).toDF("source", "municipality_code")
     gazetteer = read_table(spark, tables, "gazetteer")
-    output = locations.match_municipality_codes(records, gazetteer, new_folder(spark, "place-codes"))
+    output = locations.match_municipality_codes(
+        records, gazetteer, new_folder(spark, "place-codes")
+    )
     return output.read("locations").select(*records.columns, "match_rule", *PATH, "records")
 
 
@@ -41,7 +45,9 @@ def canonicalize_base_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def canonicalize_flat_dimensions(spark: SparkSession, tables: str) -> DataFrame:
     """Each spelling of sex and age group in the feed, from raw to clean to canonical."""
-    rows, code_lists = read_table(spark, tables, "feed_rows"), read_table(spark, tables, "code_lists")
+    rows, code_lists = (
+        read_table(spark, tables, "feed_rows"), read_table(spark, tables, "code_lists")
+    )
     return matching.flat_dimension_values(rows, code_lists, ["sex", "age_group"])
 
 
@@ -72,7 +78,9 @@ def audit_location_mapping(spark: SparkSession, tables: str) -> DataFrame:
 def build_location_metadata(spark: SparkSession, tables: str) -> DataFrame:
     """Every place with its own and its ancestors' ids and coordinates."""
     gazetteer = read_table(spark, tables, "gazetteer")
-    return locations.build_location_metadata(gazetteer, new_folder(spark, "places")).read("metadata")
+    return locations.build_location_metadata(gazetteer, new_folder(spark, "places")).read(
+        "metadata"
+    )
 
 
 def build_location_nodes(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,7 +26,7 @@ def ingest_death_records(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def build_cause_lookup(spark: SparkSession, tables: str) -> DataFrame:
-    """Every cause code with its parent, a title that tells it apart, and the ranges that hold it."""
+    """Every cause code with its parent, a distinctive title and the ranges that hold it."""
     code_lists = read_table(spark, tables, "code_lists")
     return lookups.build_cause_lookup(code_lists, new_folder(spark, "causes")).read("lookup")
 

@@ -39,7 +39,7 @@ def distinct_patients(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def patients_meeting_condition(spark: SparkSession, tables: str) -> DataFrame:
-    """Per state and year, the patients who were retested, mostly positive, or ill and unvaccinated."""
+    """Per state and year, the patients retested, mostly positive, or ill and unvaccinated."""
     totals = sums("tests", "positives", "hospitalized", "vaccinated")
     conditions = {
         "patients": lambda **_: F.lit(True),

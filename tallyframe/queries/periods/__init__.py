@@ -102,7 +102,10 @@ def epi_weeks(spark: SparkSession, tables: str) -> DataFrame:
     groups = ["scheme", "week_start", "state", "field"]
     totals = query(in_several_buckets(watched, ["state", "field"], weeks), TOTAL, groups)
     start = F.col("week_start")
-    numbers = [calendars.epi_year(start).alias("epi_year"), calendars.epi_week(start).alias("epi_week")]
+    numbers = [
+        calendars.epi_year(start).alias("epi_year"),
+        calendars.epi_week(start).alias("epi_week"),
+    ]
     return totals.select(*groups, *numbers, "total")
 
 
@@ -122,7 +125,9 @@ def fiscal_periods(spark: SparkSession, tables: str) -> DataFrame:
         }
         for name, unit in units
     ]
-    months = in_several_buckets(read_facts(spark, tables), ["region", "field"], buckets, calendars.MONTH)
+    months = in_several_buckets(
+        read_facts(spark, tables), ["region", "field"], buckets, calendars.MONTH
+    )
     return query(months, TOTAL, ["start_month", "unit", "bucket_start", "region", "field", "label"])
 
 
@@ -165,12 +170,14 @@ def rolling_window(spark: SparkSession, tables: str) -> DataFrame:
     """Each facility's weekly fever cases without gaps, with their trailing seven-week figures."""
     fever = field("fever_cases")
     functions = {"sum": F.sum, "avg": F.avg, "min": F.min, "max": F.max}
-    fields = {"val": Sum(fever)} | {f"rolling_{n}": Rolling(fever, f, 7) for n, f in functions.items()}
+    fields = (
+        {"val": Sum(fever)} | {f"rolling_{n}": Rolling(fever, f, 7) for n, f in functions.items()}
+    )
     return query(read_facts(spark, tables), fields, ["facility", WEEKLY], REPORTING_YEARS)
 
 
 def running_calculations(spark: SparkSession, tables: str) -> DataFrame:
-    """Each facility's monthly first doses with a running total, moving average, change and shares."""
+    """Each facility's monthly first doses with running total, moving average, change and shares."""
     doses = {"val": Sum(field("doses_first"))}
     monthly = query(read_facts(spark, tables), doses, ["facility", MONTHLY], REPORTING_YEARS)
     series = Series(["facility"], [MONTHLY.name])

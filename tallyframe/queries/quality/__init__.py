@@ -35,7 +35,9 @@ def quality_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def reporting_table(spark: SparkSession, tables: str) -> DataFrame:
     """The reports that each facility made and missed, and how long it has been silent."""
-    return quality.reporting_table(read_facts(spark, tables), "facility", REPORTING_YEARS.start, TODAY)
+    return quality.reporting_table(
+        read_facts(spark, tables), "facility", REPORTING_YEARS.start, TODAY
+    )
 
 
 def field_reporting_stats(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,7 +55,7 @@ def dimension_catalog(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def dimension_cardinality(spark: SparkSession, tables: str) -> DataFrame:
-    """About how many values each dimension has, and the sketch size that would count them exactly."""
+    """About how many values each dimension has, and a sketch size that counts them exactly."""
     dimensions = ["field", "source", *DIMENSIONS, "patient_id"]
     return profiling.dimension_cardinality(read_facts(spark, tables), dimensions)
 

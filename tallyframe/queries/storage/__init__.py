@@ -28,10 +28,16 @@ def index_fact_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def publish_datasource(spark: SparkSession, tables: str) -> DataFrame:
     """The newest version after three builds: at mid-year, now, and again with nothing changed."""
-    facts, datasource = read_facts(spark, tables), Datasource(spark, new_folder(spark, "datasource"))
+    facts, datasource = (
+        read_facts(spark, tables), Datasource(spark, new_folder(spark, "datasource"))
+    )
     for delivered in (facts.where(F.col("loaded_at") < MID_YEAR_BUILD), facts, facts):
         indexing.publish_facts(delivered, datasource, INDEXED_DATES)
-    return datasource.read().drop(MONTH_COLUMN).withColumn("version_no", F.lit(datasource.version.number))
+    return (
+        datasource.read()
+        .drop(MONTH_COLUMN)
+        .withColumn("version_no", F.lit(datasource.version.number))
+    )
 
 
 def nightly_refresh(spark: SparkSession, tables: str) -> DataFrame:
@@ -61,7 +67,9 @@ def compare_runs(spark: SparkSession, tables: str) -> DataFrame:
     """The facts that the current run has and the previous run lacked."""
     facts, loaded_before = read_facts(spark, tables), F.col("loaded_at") < PREVIOUS_RUN
     # The current run holds all facts, but only those that were loaded since can be new.
-    previous, since = (facts.where(part).drop("loaded_at") for part in (loaded_before, ~loaded_before))
+    previous, since = (
+        facts.where(part).drop("loaded_at") for part in (loaded_before, ~loaded_before)
+    )
     added = runs.compare_runs(previous, since, new_folder(spark, "comparison")).read("new_rows")
     return added.select(*FACT_KEY, "val", *DIMENSIONS, "patient_id")
 

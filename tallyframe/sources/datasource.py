@@ -57,7 +57,7 @@ class Datasource:
         self._publish(rows, {}, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows as they are. That is cheap, but a key may have several rows until ``compact``."""
+        """Add rows as they are: cheap, but a key may have several rows until ``compact``."""
         self._publish(rows, self.months, notes)
 
     def merge(self, rows: DataFrame, **notes: Any) -> None:

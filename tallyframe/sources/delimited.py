@@ -107,7 +107,7 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Text files as ``file_path``, ``line_no`` from 1, and ``line``. Large files are still split."""
+    """Text files as ``file_path``, ``line_no`` from 1 and ``line``, however they are split."""
     lines = checkpoint(
         _text(spark, pattern).select(
             "_metadata.file_path",
@@ -117,7 +117,9 @@ def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
         )
     )
     through_block = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("_block"))
-    blocks = lines.groupBy("file_path", "_block").agg((through_block - F.max("_id")).alias("_shift"))
+    blocks = lines.groupBy("file_path", "_block").agg(
+        (through_block - F.max("_id")).alias("_shift")
+    )
     return lines.join(blocks, ["file_path", "_block"]).select(
         "file_path", (F.col("_id") + F.col("_shift")).alias("line_no"), "line"
     )
@@ -138,7 +140,11 @@ def write_csv(
 
 
 def write_cells(
-    rows: DataFrame, path: str, names: Sequence[str], delimiter: str = ";", compression: str = "gzip"
+    rows: DataFrame,
+    path: str,
+    names: Sequence[str],
+    delimiter: str = ";",
+    compression: str = "gzip",
 ) -> None:
     """The lists in the column ``cells`` as CSV, under names that may differ only in case."""
     line = csv_line("cells", delimiter)

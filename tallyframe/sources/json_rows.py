@@ -47,7 +47,7 @@ def to_base_rows(facts: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 
 
 def to_fact_rows(rows: DataFrame, dimensions: Sequence[str], nested: bool = False) -> DataFrame:
-    """Rows with a ``data`` map as fact rows. In the flat shape all zeros of a row share one line."""
+    """Rows with a ``data`` map as fact rows. In the flat shape a row's zeros share one line."""
     head = [*dimensions, _written_date(), "source"]
     if nested:
         return rows.select(*head, "data")
@@ -88,7 +88,10 @@ def parse_base_rows(lines: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 def parse_fact_rows(
     lines: DataFrame, dimensions: Sequence[str], dates: Interval = ALL_TIME
 ) -> DataFrame:
-    """Like ``parse_base_rows`` for fact rows of any shape. Others than ``dates`` are ``out_of_range``."""
+    """Like ``parse_base_rows``, for fact rows of any shape.
+
+    A line whose date lies outside ``dates`` has the reason ``out_of_range``.
+    """
     members = f"""{text_columns(*dimensions, "Real_Date", "source")},
         field variant, val variant, data map<string, variant>"""
     row = F.col("_row")

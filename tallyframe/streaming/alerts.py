@@ -36,7 +36,9 @@ def watch_alerts(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state, received = Output(spark, f"{folder}/state"), Datasource(spark, f"{folder}/facts", _MEASURES)
+        state, received = (
+            Output(spark, f"{folder}/state"), Datasource(spark, f"{folder}/facts", _MEASURES)
+        )
         if lacks_batch(received, batch_id):
             received.append(roll_up(batch, key, _MEASURES), batch_id=batch_id)
         if not lacks_batch(state, batch_id):
@@ -44,7 +46,9 @@ def watch_alerts(
         dated = batch.drop("val").unionByName(state.read("latest_dates")) if state.exists else batch
         with Run(spark, state.folder, batch_id=batch_id) as run:
             periods = alerts.periods(run.save("latest_dates", alerts.latest_dates(dated)))
-            current = as_notifications(alerts.fired(received.read(), periods)).withColumn("live", F.lit(True))
+            current = as_notifications(alerts.fired(received.read(), periods)).withColumn(
+                "live", F.lit(True)
+            )
             run.write("notifications", _superseding(current, state) if state.exists else current)
 
     return start(alerts.facts_used.apply(facts).select(*key, "val"), folder, apply, every)

@@ -36,7 +36,9 @@ def start(
     stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
     """Apply batches at an interval such as "10 minutes" or, without one, until none are waiting."""
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/progress")
+    writer = stream.writeStream.foreachBatch(apply).option(
+        "checkpointLocation", f"{folder}/progress"
+    )
     return writer.trigger(processingTime=every, availableNow=None if every else True).start()
 
 

@@ -76,7 +76,9 @@ def upsert_facts(
             datasource.merge(stored, batch_id=batch_id, out_of_range=outside)
 
     # A batch arrives as a finished scan, so columns have to be pruned before it.
-    return start(facts.select(*key, "val", F.col("loaded_at").alias("last_loaded_at")), folder, apply, every)
+    return start(
+        facts.select(*key, "val", F.col("loaded_at").alias("last_loaded_at")), folder, apply, every
+    )
 
 
 def recent_daily_sums(facts: DataFrame, key: Sequence[str], lateness: str) -> DataFrame:
@@ -87,5 +89,7 @@ def recent_daily_sums(facts: DataFrame, key: Sequence[str], lateness: str) -> Da
     drops a fact that turns up more than ``lateness``, such as "2 days", after later loads.
     """
     loaded = facts.withWatermark("loaded_at", lateness)
-    sums = loaded.groupBy(F.window("loaded_at", "1 day"), "real_date", *key).agg(F.sum("val").alias("val"))
+    sums = loaded.groupBy(F.window("loaded_at", "1 day"), "real_date", *key).agg(
+        F.sum("val").alias("val")
+    )
     return sums.select(F.col("window.start").alias("loaded_on"), "real_date", *key, "val")

@@ -26,7 +26,10 @@ day = date.fromisoformat
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
     """A table from tuples, or from dicts whose absent columns are null. Dates may be ISO text."""
     columns = StructType.fromDDL(schema)
-    records = [dict(row) if isinstance(row, Mapping) else dict(zip(columns.names, row, strict=True)) for row in rows]
+    records = [
+        dict(row) if isinstance(row, Mapping) else dict(zip(columns.names, row, strict=True))
+        for row in rows
+    ]
     for record in records:
         for name, value in record.items():
             if columns[name].dataType.typeName() == "date" and isinstance(value, str):
@@ -45,8 +48,14 @@ def fact(real_date: str | date, field: str, val: float, source: str = "s", **dim
 
 
 def alert(alert_id: int, time_granularity: str, **changes) -> dict:
-    """One row for the table ``alert_definitions``; unless changed, it fires if field a is above 0."""
-    usual = {"user_id": 1, "title": "", "left_field": "a", "checks": [("THRESHOLD", ">", 0)], "filters": []}
+    """One row of ``alert_definitions``; unless changed, it fires if field a is above 0."""
+    usual = {
+        "user_id": 1,
+        "title": "",
+        "left_field": "a",
+        "checks": [("THRESHOLD", ">", 0)],
+        "filters": [],
+    }
     return {"alert_id": alert_id, "time_granularity": time_granularity} | usual | changes
 
 
@@ -86,11 +95,13 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
 
 
 def assert_matches_sql(result: DataFrame, sql: str, tables: str) -> None:
-    """The result has the column names, the types and the rows that DuckDB gets from the same tables."""
+    """The result has the columns, types and rows that DuckDB gets from the same tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(tables).glob("*.parquet"):
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
+            connection.read_parquet(
+                f"{path}/*.parquet" if path.is_dir() else str(path)
+            ).create_view(path.stem)
         expected = connection.sql(sql).to_arrow_table()
     actual = result.toArrow()
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
@@ -99,18 +110,30 @@ def assert_matches_sql(result: DataFrame, sql: str, tables: str) -> None:
 
 def _columns(rows: pa.Table) -> list[tuple[str, str]]:
     return [
-        (column.name, f"list<{column.type.value_type}>" if pa.types.is_list(column.type) else str(column.type))
+        (
+            column.name,
+            f"list<{column.type.value_type}>"
+            if pa.types.is_list(column.type)
+            else str(column.type),
+        )
         for column in rows.schema
     ]
 
 
-def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string") -> list:
+def evaluate(
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    values: Iterable,
+    kind: str = "string",
+) -> list:
     """A column function applied to each of the values."""
     rows = frame(spark, f"position int, x {kind}", enumerate(values))
     return [row[1] for row in sorted(rows.select("position", function(F.col("x"))).collect())]
 
 
-def assert_maps(spark: SparkSession, function: Callable[[Column], Column], cases: Mapping, kind: str = "string") -> None:
+def assert_maps(
+    spark: SparkSession, function: Callable[[Column], Column], cases: Mapping, kind: str = "string"
+) -> None:
     """A column function turns each key of ``cases`` into its value."""
     assert dict(zip(cases, evaluate(spark, function, cases, kind))) == cases
 
@@ -125,5 +148,7 @@ def physical_plan(result: DataFrame) -> str:
 def written_lines(*folders: str) -> list[str]:
     """The lines of the plain or gzip text files that Spark wrote into these folders."""
     files = sorted(path for folder in folders for path in Path(folder).glob("part-*"))
-    contents = (gzip.decompress(p.read_bytes()) if p.suffix == ".gz" else p.read_bytes() for p in files)
+    contents = (
+        gzip.decompress(p.read_bytes()) if p.suffix == ".gz" else p.read_bytes() for p in files
+    )
     return [line for content in contents for line in content.decode().splitlines()]

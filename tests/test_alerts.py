@@ -11,28 +11,56 @@ TODAY = date(2020, 3, 10)
 
 
 def check(spark, folder, facts, *alerts):
-    return jobs.check_alerts(table(spark, "indicator_facts", *facts), table(spark, "alert_definitions", *alerts), folder)
+    return jobs.check_alerts(
+        table(spark, "indicator_facts", *facts), table(spark, "alert_definitions", *alerts), folder
+    )
 
 
 def test_a_week_ends_with_the_later_field_and_may_span_two_months(spark, folder):
-    facts = [fact("2020-02-23", "a", 99), fact("2020-01-31", "b", 1), fact("2020-01-30", "a", 2), fact("2020-02-01", "a", 3)]
-    comparison = alert(1, "week", right_field="b", checks=[("COMPARATIVE", "<", None), ("COMPARATIVE", ">", None)])
-    assert_rows(check(spark, folder, facts, comparison).read("fired"), [(1, "", day("2020-01-27"), 2, day("2020-02-03"), 5, 1)])
-    assert_rows(check(spark, folder, facts[1:], comparison).read("fired").select("period_end"), [(day("2020-02-02"),)])
+    facts = [
+        fact("2020-02-23", "a", 99),
+        fact("2020-01-31", "b", 1),
+        fact("2020-01-30", "a", 2),
+        fact("2020-02-01", "a", 3),
+    ]
+    comparison = alert(
+        1, "week", right_field="b", checks=[("COMPARATIVE", "<", None), ("COMPARATIVE", ">", None)]
+    )
+    assert_rows(
+        check(spark, folder, facts, comparison).read("fired"),
+        [(1, "", day("2020-01-27"), 2, day("2020-02-03"), 5, 1)],
+    )
+    assert_rows(
+        check(spark, folder, facts[1:], comparison).read("fired").select("period_end"),
+        [(day("2020-02-02"),)],
+    )
 
 
 def test_blank_values_count_only_if_a_filter_names_their_dimension(spark, folder):
-    facts = [fact(f"2020-03-0{n}", "a", n, state=state) for n, state in enumerate(["x", "x", "x", None], 1)]
+    facts = [
+        fact(f"2020-03-0{n}", "a", n, state=state)
+        for n, state in enumerate(["x", "x", "x", None], 1)
+    ]
     per_state = alert(1, "day", dimension_name="state")
     filtered = alert(2, "day", dimension_name="state", filters=[("state", ["y"], True)])
     fired = check(spark, folder, facts, per_state, filtered).read("fired")
-    assert_rows(fired.select("alert_id", "dimension_value", "reported_val"), [(1, "x", 2), (1, "x", 3), (2, "x", 3), (2, "", 4)])
+    assert_rows(
+        fired.select("alert_id", "dimension_value", "reported_val"),
+        [(1, "x", 2), (1, "x", 3), (2, "x", 3), (2, "", 4)],
+    )
 
 
 def test_skipped_alerts_are_reported(spark, folder):
-    alerts = [alert(1, "quarter"), alert(2, "day", right_field="b"), alert(3, "day", dimension_name="val")]
+    alerts = [
+        alert(1, "quarter"),
+        alert(2, "day", right_field="b"),
+        alert(3, "day", dimension_name="val"),
+    ]
     output = check(spark, folder, [fact(TODAY, "a", 1)], *alerts)
-    assert_rows(output.read("skipped").drop("title"), [(1, "unsupported_granularity"), (2, "no_data"), (3, "no_data")])
+    assert_rows(
+        output.read("skipped").drop("title"),
+        [(1, "unsupported_granularity"), (2, "no_data"), (3, "no_data")],
+    )
     assert_rows(output.read("fired"), [])
 
 
@@ -46,24 +74,38 @@ def test_reconciling_twice_changes_nothing_more(spark, folder):
         (5, 1, "gone earlier", march, "2020-03-09", "5", None),
         (9, None, None, None, "2020-03-10", None, None),
     ]
-    facts = [fact(TODAY, "a", v, state=state) for state, v in {"same": 2, "revised": 1e10 / 3, "new": 1e-5}.items()]
-    fired = check(spark, f"{folder}/check", facts, alert(1, "month", dimension_name="state")).read("fired")
+    facts = [
+        fact(TODAY, "a", v, state=state)
+        for state, v in {"same": 2, "revised": 1e10 / 3, "new": 1e-5}.items()
+    ]
+    fired = check(spark, f"{folder}/check", facts, alert(1, "month", dimension_name="state")).read(
+        "fired"
+    )
     jobs.import_notifications(table(spark, "alert_notifications", *stored), folder)
 
-    statuses = jobs.reconcile_notifications(spark, fired, folder, TODAY).select("status", "stored_id")
+    statuses = jobs.reconcile_notifications(spark, fired, folder, TODAY).select(
+        "status", "stored_id"
+    )
     assert_rows(statuses, [("unchanged", 2), ("revised", 3), ("stale", 4), ("new", None)])
     stored[2] = (3, 1, "revised", march, "2020-03-09", str(1e10 / 3), None)
     stored[3] = (4, 1, "gone", "other interval", "2020-03-10.deleted", "5", None)
     stored.append((10, 1, "new", march, "2020-03-10", "0.00001", None))
     assert_rows(Output(spark, folder).read("notifications"), stored)
 
-    assert_rows(jobs.reconcile_notifications(spark, fired, folder, TODAY).select("status"), [("unchanged",)] * 3)
+    assert_rows(
+        jobs.reconcile_notifications(spark, fired, folder, TODAY).select("status"),
+        [("unchanged",)] * 3,
+    )
     assert Output(spark, folder).version.number == 2
 
 
 def test_a_day_of_only_stale_notifications_is_still_the_newest(spark):
     days = ["2020-03-09", "2020-03-10.deleted", "2020-13-01", None]
-    stored = table(spark, "alert_notifications", *[{"notification_id": n, "alert_id": 1, "generation_date": d} for n, d in enumerate(days)])
+    stored = table(
+        spark,
+        "alert_notifications",
+        *[{"notification_id": n, "alert_id": 1, "generation_date": d} for n, d in enumerate(days)],
+    )
     definitions = table(spark, "alert_definitions", alert(1, "day"))
     assert latest_notifications(stored, definitions).count() == 0
     assert latest_notifications(stored, definitions, date(2020, 3, 9)).count() == 1

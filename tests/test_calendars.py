@@ -68,7 +68,9 @@ def test_start_and_label(spark, calendar, start, label):
 def test_ethiopian_dates(spark):
     cases = {"2019-09-11": "6 Pagume 2011", "2019-09-12": "1 Meskerem 2012"}
     assert_maps(spark, cal.ethiopian_text, cases, "date")
-    assert_maps(spark, lambda d: cal.ethiopian_text(d, short=True), {"2020-09-11": "1 Mes 2013"}, "date")
+    assert_maps(
+        spark, lambda d: cal.ethiopian_text(d, short=True), {"2020-09-11": "1 Mes 2013"}, "date"
+    )
 
     def there_and_back(of):
         ethiopian = cal.to_ethiopian(of)
@@ -86,7 +88,9 @@ def test_impossible_calendars_are_refused():
     with pytest.raises(ValueError, match="No such calendar"):
         cal.Months(5)
     with pytest.raises(ValueError, match="overlap"):
-        cal.DateBuckets([(date(2020, 1, 1), date(2020, 3, 1)), (date(2020, 2, 1), date(2020, 4, 1))])
+        cal.DateBuckets(
+            [(date(2020, 1, 1), date(2020, 3, 1)), (date(2020, 2, 1), date(2020, 4, 1))]
+        )
 
 
 def test_relative_dates_around_a_leap_day():

@@ -1,7 +1,6 @@
 """Catalogued indicators and the formulas over them."""
 
 import re
-from collections import Counter, defaultdict
 
 import duckdb
 import pytest
@@ -23,9 +22,17 @@ def catalog(spark, **definitions):
     def entry(definition):
         if isinstance(definition, list):
             return {"kind": "COMPOSITE", "children": [{"field": name} for name in definition]}
-        return definition if isinstance(definition, dict) else {"kind": "FORMULA", "formula": definition}
+        return (
+            definition
+            if isinstance(definition, dict)
+            else {"kind": "FORMULA", "formula": definition}
+        )
 
-    return table(spark, "indicator_catalog", *[{"indicator_id": n} | entry(d) for n, d in definitions.items()])
+    return table(
+        spark,
+        "indicator_catalog",
+        *[{"indicator_id": n} | entry(d) for n, d in definitions.items()],
+    )
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +60,9 @@ def spelled_out(name, entries):
 
 
 def test_formulas_of_the_catalog_equal_their_text_spelled_out(spark, tables):
-    entries = {row["indicator_id"]: row for row in read_table(spark, tables, "indicator_catalog").collect()}
+    entries = {
+        row["indicator_id"]: row for row in read_table(spark, tables, "indicator_catalog").collect()
+    }
     expected = []
     with duckdb.connect() as connection:
         connection.register("facts", read_facts(spark, tables).toArrow())
@@ -68,10 +77,13 @@ def test_formulas_of_the_catalog_equal_their_text_spelled_out(spark, tables):
         for name in (name for name, entry in entries.items() if entry["kind"] == "FORMULA"):
             try:
                 value = spelled_out(name, entries)
-                expected += connection.execute(
-                    f"SELECT ?, state, district, year, try({value}) FROM totals WHERE list_has_any(map_keys(sums), ?)",
-                    [name, re.findall(r"'(\w+)'", value)],
-                ).fetchall()
+                expected += (
+                    connection.execute(
+                        f"SELECT ?, state, district, year, try({value}) FROM totals"
+                        " WHERE list_has_any(map_keys(sums), ?)",
+                        [name, re.findall(r"'(\w+)'", value)],
+                    ).fetchall()
+                )
             except (RecursionError, duckdb.ParserException):
                 continue
     assert expected
@@ -84,7 +96,12 @@ def test_broken_formulas_are_skipped_with_a_reason(spark, facts, folder):
         loop="loop", after_loop="loop + a", cut="(a", blank=None, after_cut="a + cut",
     )
     output = jobs.compute_formulas(facts, entries, ["state"], folder)
-    expected = [("ratio", "x", 1.5), ("spread", "x", 2.5), ("ratio", "y", None), ("spread", "y", None)]
+    expected = [
+        ("ratio", "x", 1.5),
+        ("spread", "x", 2.5),
+        ("ratio", "y", None),
+        ("spread", "y", None),
+    ]
     assert_rows(output.read("values"), expected)
     assert output.notes["skipped"].keys() == {"loop", "after_loop", "cut", "blank", "after_cut"}
     assert "'cut'" in output.notes["skipped"]["after_cut"]
@@ -94,11 +111,22 @@ def test_a_deep_catalog_does_not_blow_up(spark, facts, folder):
     entries = catalog(spark, f0="a", **{f"f{n + 1}": f"f{n} + f{n}" for n in range(40)})
     values = jobs.compute_formulas(facts, entries, ["state"], folder).read("values")
     assert_rows(values.where("indicator_id = 'f40'"), [("f40", "x", 8 * 2**40)])
-    assert_rows(indicator_dependencies(entries), [(f"f{n}", ["a"], False, n + 1) for n in range(41)])
+    assert_rows(
+        indicator_dependencies(entries), [(f"f{n}", ["a"], False, n + 1) for n in range(41)]
+    )
 
 
 def test_depth_is_that_of_the_longest_way(spark):
-    entries = catalog(spark, top="mid + low + 2x", mid=["low", None], low="B * a", blank=None, p="q + c", q="p", r="p")
+    entries = catalog(
+        spark,
+        top="mid + low + 2x",
+        mid=["low", None],
+        low="B * a",
+        blank=None,
+        p="q + c",
+        q="p",
+        r="p",
+    )
     assert_rows(
         indicator_dependencies(entries),
         [(name, ["B", "a"], False, depth) for depth, name in enumerate(["low", "mid", "top"], 1)]
@@ -109,8 +137,16 @@ def test_depth_is_that_of_the_longest_way(spark):
 
 def test_indicators_keep_their_kind_in_the_general_query(spark, facts):
     entries = Catalog(
-        catalog(spark, a={"kind": "STOCK"}, b={"kind": "NEW"}, ratio="a / b", both=["a", "b"], sums=["b", "c"],
-                c={"kind": "WEIGHTED_AVG", "weight_field": "b"}, loop="1 + loop")
+        catalog(
+            spark,
+            a={"kind": "STOCK"},
+            b={"kind": "NEW"},
+            ratio="a / b",
+            both=["a", "b"],
+            sums=["b", "c"],
+            c={"kind": "WEIGHTED_AVG", "weight_field": "b"},
+            loop="1 + loop",
+        )
     )
     fields = {name: entries[name] for name in ("ratio", "both", "sums", "c")}
     fields["male"] = entries["both"].where(equals("sex", "male"))
@@ -120,9 +156,19 @@ def test_indicators_keep_their_kind_in_the_general_query(spark, facts):
 
 
 def test_unknown_kinds_and_incomplete_children_are_reported(spark, facts, folder):
-    children = [{"field": "b", "sex": ""}, {"field": "a", "sex": "female"}, {"field": "a", "sex": "other"}]
-    entries = catalog(spark, a={"kind": "NEW"}, all={"kind": "COMPOSITE", "children": children, "required_dimensions": ["sex"]})
-    assert_rows(jobs.compute_indicators(facts, entries, [], folder).read("unknown_kinds"), [("a", "NEW")])
+    children = [
+        {"field": "b", "sex": ""},
+        {"field": "a", "sex": "female"},
+        {"field": "a", "sex": "other"},
+    ]
+    entries = catalog(
+        spark,
+        a={"kind": "NEW"},
+        all={"kind": "COMPOSITE", "children": children, "required_dimensions": ["sex"]},
+    )
+    assert_rows(
+        jobs.compute_indicators(facts, entries, [], folder).read("unknown_kinds"), [("a", "NEW")]
+    )
     output = jobs.emit_composites(facts, entries, ["sex"], folder)
     assert_rows(output.read("incomplete_children"), [("all", "b", "sex")])
     assert_rows(output.read("facts").select("sex", "val"), [("female", 6), ("female", 2)])

@@ -20,17 +20,26 @@ def test_each_command_reads_what_the_one_before_wrote(spark, tmp_path):
 
     main(["uploads", f"{tmp_path}/*.csv", f"{tmp_path}/base"])
     main(["canonicalize", files("base", "base_rows"), str(tmp_path), f"{tmp_path}/facts"])
-    main(["index", files("facts", "shards"), f"{tmp_path}/index", "--dates", "2020-01-01/2020-01-01"])
+    main(
+        ["index", files("facts", "shards"), f"{tmp_path}/index", "--dates", "2020-01-01/2020-01-01"]
+    )
     main(["compact", f"{tmp_path}/index/datasource"])
     stored = Datasource(spark, f"{tmp_path}/index/datasource").read()
-    assert_rows(stored.select("region", "facility", "field", "val_sum"), [("N", "Post 1", "upload_beds", 7)])
+    assert_rows(
+        stored.select("region", "facility", "field", "val_sum"), [("N", "Post 1", "upload_beds", 7)]
+    )
 
 
 def test_a_query_is_listed_and_exported(spark, data_dir, folder, capsys):
     main(["list"])
     assert "number_trend" in capsys.readouterr().out
     main(["query", "number_trend", str(data_dir / "sf0.001"), "--output", folder])
-    assert read_export(Output(spark, folder)).where("field = 'tests'").first()["months"].startswith('["20')
+    assert (
+        read_export(Output(spark, folder))
+        .where("field = 'tests'")
+        .first()["months"]
+        .startswith('["20')
+    )
 
 
 def test_the_nightly_command(spark, data_dir, folder):

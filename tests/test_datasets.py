@@ -24,11 +24,16 @@ n,,,,,,soon,Cases,16
 
 @pytest.fixture
 def mapping(spark):
-    entries = [{"entry_no": n, "clean_region": name, "canonical_region": "N"} for n, name in enumerate(["n", "north"])]
+    entries = [
+        {"entry_no": n, "clean_region": name, "canonical_region": "N"}
+        for n, name in enumerate(["n", "north"])
+    ]
     return table(spark, "location_mapping", *entries)
 
 
-def test_the_nightly_run_resumes_after_a_failed_stage(spark, tmp_path, folder, mapping, monkeypatch):
+def test_the_nightly_run_resumes_after_a_failed_stage(
+    spark, tmp_path, folder, mapping, monkeypatch
+):
     def refresh(files):
         return nightly.nightly_refresh(spark, files, mapping, folder, date(2020, 2, 1))
 
@@ -44,9 +49,13 @@ def test_the_nightly_run_resumes_after_a_failed_stage(spark, tmp_path, folder, m
     for _ in range(2):
         datasource = refresh("finished stages don't read their input again")
         assert datasource.version.number == 1
-        assert_rows(datasource.read().select("region", "val_count", "val_sum", "val_min"), [("N", 2, 7, 3)])
+        assert_rows(
+            datasource.read().select("region", "val_count", "val_sum", "val_min"), [("N", 2, 7, 3)]
+        )
     stages = f"{folder}/runs/2020-02-01"
-    assert_rows(Output(spark, f"{stages}/canonicalize").read("unmatched").select("region"), [("nowhere",)])
+    assert_rows(
+        Output(spark, f"{stages}/canonicalize").read("unmatched").select("region"), [("nowhere",)]
+    )
     assert_rows(Output(spark, f"{stages}/publish").read("fields"), [("feed_cases", "Cases")])
 
 
@@ -55,7 +64,9 @@ def test_unchanged_input_is_built_only_if_forced(spark, folder):
     moved = [fact("2020-01-01", "f", 1, state="x"), rows[1]]
 
     def publish(facts, **options):
-        return indexing.publish_facts(table(spark, "indicator_facts", *facts), Datasource(spark, folder), **options)
+        return indexing.publish_facts(
+            table(spark, "indicator_facts", *facts), Datasource(spark, folder), **options
+        )
 
     assert publish(rows)
     assert not publish(reversed(rows))
@@ -77,7 +88,9 @@ def test_fact_rows_of_every_shape_are_indexed(spark, folder):
     twice = '{"Real_Date": "2020-01-01", "data": {"b": 1, "b": 5}}'
     lines = lines_of(spark, {"facts": [*rows, '{"Real_Da', twice]})
     datasource = indexing.index_fact_files(lines, folder, [], Interval(date(1979, 1, 1)))
-    assert_rows(datasource.read().select("field", "val_count", "val_sum"), [("a", 3, 3), ("b", 2, 5)])
+    assert_rows(
+        datasource.read().select("field", "val_count", "val_sum"), [("a", 3, 3), ("b", 2, 5)]
+    )
     rejected = Output(spark, f"{folder}/report").read("rejected").select("line_no", "reason")
     assert_rows(rejected, [(4, "no_data"), (5, "out_of_range"), (6, "malformed")])
 
@@ -86,7 +99,10 @@ def test_a_run_enters_the_history_once(spark, folder, mapping):
     row = {"key": {"region": "n"}, "data": {"a": 1}, "Real_Date": "2020-01-01", "source": "s"}
     for day_of_month in (1, 2, 2):
         run_time = datetime(2020, 1, day_of_month, tzinfo=UTC)
-        assert runs.record_run(lines_of(spark, {"rows": [row]}), mapping, folder, run_time).count() == 2
+        assert (
+            runs.record_run(lines_of(spark, {"rows": [row]}), mapping, folder, run_time).count()
+            == 2
+        )
     assert Output(spark, folder).read("history").count() == 4
 
 
@@ -103,18 +119,31 @@ def test_new_rows_keep_all_their_copies(spark, folder):
 
 
 def test_drifting_tables_are_united_in_the_newest_order(spark):
-    old, new = frame(spark, "uf string, gone int", [("a", 1)]), frame(spark, "n int, state string", [(2, "b")])
-    assert_rows(datasets.union_sources([old, new], {"uf": "state"}), [(2, "b", None), (None, "a", 1)])
+    old, new = frame(spark, "uf string, gone int", [("a", 1)]), frame(
+        spark, "n int, state string", [(2, "b")]
+    )
+    assert_rows(
+        datasets.union_sources([old, new], {"uf": "state"}), [(2, "b", None), (None, "a", 1)]
+    )
     assert_rows(datasets.merge_lists([new, new]), [(2, "b")])
 
 
 def test_a_field_of_two_sources_stops_a_merge_unless_allowed(spark, folder):
-    dated = table(spark, "indicator_facts", fact("2020-01-01", "f", 1, "a"), fact("2020-01-01", "f", 2, "b", state=""))
-    undated = table(spark, "indicator_facts", fact("1999-01-01", "g", 5), fact("1999-01-01", "g", 7, state="x"))
+    dated = table(
+        spark,
+        "indicator_facts",
+        fact("2020-01-01", "f", 1, "a"),
+        fact("2020-01-01", "f", 2, "b", state=""),
+    )
+    undated = table(
+        spark, "indicator_facts", fact("1999-01-01", "g", 5), fact("1999-01-01", "g", 7, state="x")
+    )
     with pytest.raises(BadInputError, match="Field f"):
         derive.merge_sources(dated, undated, folder, ["state"])
     output = derive.merge_sources(dated, undated, folder, ["state"], allow_shared_fields=True)
-    assert_rows(output.read("merged").select("field", "val", "source_count"), [("f", 3, 2), ("g", 5, 1)])
+    assert_rows(
+        output.read("merged").select("field", "val", "source_count"), [("f", 3, 2), ("g", 5, 1)]
+    )
     assert_rows(output.read("shared_fields"), [("f", ["a", "b"])])
     assert_rows(output.read("places_without_dates"), [("x",)])
 
@@ -129,6 +158,15 @@ def test_resampling_in_place_keeps_the_reports(spark, folder):
 
 def test_only_an_unambiguous_object_of_numbers_gives_risk_factors(spark):
     good = '{"a": -0.5, "a__MEAN": 0.0625, "b": 0, "b__VALUE": 3, "c__MEAN": 1}'
-    blobs = [(1, good), (1, good), (1, ""), (2, good), (2, "{}"), (3, '{"a": "1"}'), (4, '{"a": 1, "b'), (None, good)]
+    blobs = [
+        (1, good),
+        (1, good),
+        (1, ""),
+        (2, good),
+        (2, "{}"),
+        (3, '{"a": "1"}'),
+        (4, '{"a": 1, "b'),
+        (None, good),
+    ]
     factors = reshape.explode_risk_factors(frame(spark, "id int, blob string", blobs), "id", "blob")
     assert_rows(factors, [(1, "a", 0.5, "Negative", None, 0.062), (1, "b", 0, "None", 3, None)])

@@ -37,7 +37,10 @@ def test_cohort_estimates_are_within_three_percent_of_the_union(spark, crowd):
     rows = patients.approx_cohort_sets(spark, crowd).collect()
     assert {row[:2] for row in rows} == {("N", False), ("S", False), (None, False), (None, True)}
     for region, is_total, *estimates in rows:
-        a, b = (overall[name,] if is_total else cohorts[name, region] for name in ("tests", "vaccinated"))
+        a, b = (
+            overall[name,] if is_total else cohorts[name, region]
+            for name in ("tests", "vaccinated")
+        )
         exact = [len(members) for members in (a, b, a | b, a & b, a - b)]
         assert estimates == pytest.approx(exact, abs=0.03 * len(a | b))
 
@@ -60,5 +63,7 @@ def test_cardinalities_and_their_sketch_sizes(spark, crowd):
     rows = quality.dimension_cardinality(spark, crowd).collect()
     assert len(rows) == 10
     for dimension, estimate, size in rows:
-        assert estimate == pytest.approx(facts.select(dimension).dropna().distinct().count(), rel=0.03)
+        assert (
+            estimate == pytest.approx(facts.select(dimension).dropna().distinct().count(), rel=0.03)
+        )
         assert size == (estimate and max(16, 2 ** estimate.bit_length()))

@@ -15,7 +15,7 @@ from tests.helpers import assert_maps, day, evaluate
 def test_slug_drops_accents_however_they_are_encoded(spark):
     cases = {
         "Óbitos": "feed_obitos",
-        "Óbitos": "feed_obitos",
+        "O\u0301bitos": "feed_obitos",
         "_Testes (rápidos) 2_": "feed_testes_rapidos_2",
         "CASOS-NOVOS ": "feed_casos_novos",
         "???": None,
@@ -26,7 +26,12 @@ def test_slug_drops_accents_however_they_are_encoded(spark):
 
 
 def test_clean_text_removes_invisible_characters_and_keeps_inner_spaces(spark):
-    cases = {"﻿ São​  Paulo \t": "São  Paulo", " Αθήνα ": "Αθήνα", "\n": "", None: None}
+    cases = {
+        "\ufeff São\u200b  Paulo\u00a0\t": "São  Paulo",
+        " Αθήνα ": "Αθήνα",
+        "\n": "",
+        None: None,
+    }
     assert_maps(spark, text.clean_text, cases)
 
 
@@ -57,12 +62,16 @@ def test_search_terms_are_literal_and_ignore_case_and_accents(spark):
 def test_recode_passes_unknown_codes_through_unless_there_is_a_default(spark):
     labels = {"1": "male", "9": None}
     assert_maps(spark, lambda code: text.recode(code, labels), {"1": "male", "9": None, "7": "7"})
-    assert_maps(spark, lambda code: text.recode(code, labels, "other"), {"7": "other", None: "other"})
+    assert_maps(
+        spark, lambda code: text.recode(code, labels, "other"), {"7": "other", None: "other"}
+    )
 
 
 def test_parse_number_takes_only_plain_decimals(spark):
     unreadable = ["1e3", "+1", "1.", ".5", "NaN", "12\n", " 1", "٣", "", None]
-    assert_maps(spark, numbers.parse_number, {"-12.50": -12.5, "007": 7.0} | dict.fromkeys(unreadable))
+    assert_maps(
+        spark, numbers.parse_number, {"-12.50": -12.5, "007": 7.0} | dict.fromkeys(unreadable)
+    )
 
 
 def test_plain_text_reads_back_exactly(spark):
@@ -73,7 +82,9 @@ def test_plain_text_reads_back_exactly(spark):
 
 def test_finite_or_null(spark):
     values = [1.5, float("nan"), float("inf"), float("-inf"), None]
-    assert evaluate(spark, numbers.finite_or_null, values, "double") == [1.5, None, None, None, None]
+    assert (
+        evaluate(spark, numbers.finite_or_null, values, "double") == [1.5, None, None, None, None]
+    )
 
 
 def test_parse_date_needs_a_real_date_in_exactly_one_of_the_layouts(spark):
@@ -110,7 +121,9 @@ def test_age_ranges(spark):
     infant = ages.AgeRange(0, ages.age_hours(years=1))
     assert ages.age_hours(months=12) == ages.age_hours(years=1) == 8766
     assert_maps(spark, infant.holds, {0: True, 8765: True, 8766: False}, "long")
-    assert_maps(spark, lambda upper: infant.covers(F.lit(24), upper), {8766: True, 8767: False}, "long")
+    assert_maps(
+        spark, lambda upper: infant.covers(F.lit(24), upper), {8766: True, 8767: False}, "long"
+    )
     with pytest.raises(ValueError, match="negative"):
         ages.age_hours(days=-1)
     with pytest.raises(ValueError, match="lower bound"):
@@ -120,13 +133,18 @@ def test_age_ranges(spark):
 def test_csv_cells_agree_with_the_standard_library(spark):
     chance = random.Random(1)
     rows = [
-        ["".join(chance.choices('ab ;,"é\\', k=chance.randrange(5))) for _ in range(chance.randint(1, 5))]
+        [
+            "".join(chance.choices('ab ;,"é\\', k=chance.randrange(5)))
+            for _ in range(chance.randint(1, 5))
+        ]
         for _ in range(300)
     ]
     rows.append(['x"' * 50_000, "after a very long cell"])
     written = io.StringIO()
     csv.writer(written, delimiter=";").writerows(rows)
-    cells = evaluate(spark, lambda line: records.csv_cells(line, ";"), written.getvalue().splitlines())
+    cells = evaluate(
+        spark, lambda line: records.csv_cells(line, ";"), written.getvalue().splitlines()
+    )
     assert cells == [[cell.strip(" ") for cell in row] for row in rows]
     lines = evaluate(spark, lambda row: records.csv_line(row, ";"), rows, "array<string>")
     assert [row or [""] for row in csv.reader(lines, delimiter=";")] == rows
@@ -140,7 +158,9 @@ def test_broken_quoting_gives_no_cells(spark):
 def test_json_must_be_one_object_with_the_declared_types(spark):
     malformed = ['{"a": 1', '{"a": "1"}', "{'a': 1}", '{"a": 1} x', '[{"a": 1}]', "null", "", None]
     cases = {'{"a": 1, "b": []} ': True, "{}": True} | dict.fromkeys(malformed, False)
-    assert_maps(spark, lambda line: records.is_well_formed(records.json_object(line, "a double")), cases)
+    assert_maps(
+        spark, lambda line: records.is_well_formed(records.json_object(line, "a double")), cases
+    )
 
 
 def test_json_numbers_are_not_text_or_truth_values(spark):

@@ -25,7 +25,10 @@ def json_table(output, name):
 
 
 def test_a_feed_is_published_with_its_lists_and_its_rejects(spark, folder):
-    good = [(" São​", "2020-01", "Rapid tests", "1,200"), ("São", "01/01/2020", "RAPID-TESTS", "3%")]
+    good = [
+        (" São\u200b", "2020-01", "Rapid tests", "1,200"),
+        ("São", "01/01/2020", "RAPID-TESTS", "3%"),
+    ]
     bad = {
         "empty_date": ("x", " ", "f", "n/a"),
         "bad_date": ("x", "2021-02-30", "f", "1"),
@@ -35,12 +38,17 @@ def test_a_feed_is_published_with_its_lists_and_its_rejects(spark, folder):
     }
     output = feeds.ingest_feed(frame(spark, LONG, [*good, *bad.values()]), folder, FEED)
     assert json_table(output, "base_rows") == [
-        {"key": {"state": "São"}, "data": {"lab_rapid_tests": 1203}, "Real_Date": "2020-01-01", "source": "lab"}
+        {
+            "key": {"state": "São"},
+            "data": {"lab_rapid_tests": 1203},
+            "Real_Date": "2020-01-01",
+            "source": "lab",
+        }
     ]
     assert_rows(output.read("rejected"), [(*row, reason) for reason, row in bad.items()])
     assert_rows(output.read("rejected_counts"), [(reason, 1) for reason in bad])
     assert_rows(output.read("fields"), [("lab_rapid_tests", "Rapid tests")])
-    assert_rows(output.read("locations"), [(" São​", "São"), ("São", "São"), ("x", "x")])
+    assert_rows(output.read("locations"), [(" São\u200b", "São"), ("São", "São"), ("x", "x")])
 
 
 def test_the_caller_chooses_the_reasons_that_stop_a_feed(spark, folder):
@@ -56,14 +64,20 @@ def facts_of(rows, feed):
 
 def test_a_wide_feed_with_wildcards_categories_and_a_list(spark):
     columns = text_columns("state", "date", "*field_No. of beds", "*field_Water", "first", "second")
-    rows = frame(spark, columns, [("a", "2020", "0", "Well", "x", ""), ("a", "2020", "4", " ", "x", None)])
+    rows = frame(
+        spark, columns, [("a", "2020", "0", "Well", "x", ""), ("a", "2020", "4", " ", "x", None)]
+    )
     feed = replace(FEED, count_categories=True, multi_valued={"risks": ["first", "second"]})
-    assert_rows(facts_of(rows, feed), [("a", ["x"], "lab_no_of_beds", 4), ("a", ["x"], "lab_water_well", 1)])
+    assert_rows(
+        facts_of(rows, feed), [("a", ["x"], "lab_no_of_beds", 4), ("a", ["x"], "lab_water_well", 1)]
+    )
 
 
 @pytest.mark.parametrize(("roll_up", "values"), [(True, [0]), (False, [2, -2])])
 def test_hooks_zeros_and_the_tracer(spark, roll_up, values):
-    rows = frame(spark, text_columns("uf", "beds"), [("a", "2"), ("a", "-2"), ("b", "0"), ("test", "1")])
+    rows = frame(
+        spark, text_columns("uf", "beds"), [("a", "2"), ("a", "-2"), ("b", "0"), ("test", "1")]
+    )
     feed = replace(
         FEED,
         field_columns=["beds"],
@@ -79,7 +93,12 @@ def test_hooks_zeros_and_the_tracer(spark, roll_up, values):
 
 
 UPLOADS = {
-    "2020.csv": ["﻿date, state ,*field_Beds,*field_Beds,,Date", "2020-01-01,a,3,99", '2020-01-01,"cut', "soon,a,1,,,,"],
+    "2020.csv": [
+        "\ufeffdate, state ,*field_Beds,*field_Beds,,Date",
+        "2020-01-01,a,3,99",
+        '2020-01-01,"cut',
+        "soon,a,1,,,,",
+    ],
     "2021.csv": ["state;date;*field_Water, source", 'a;2020-01-01;"Rain; ""stored"""'],
     "2019.csv": ["note"],
 }
@@ -87,8 +106,14 @@ UPLOADS = {
 
 def test_uploads_are_read_each_with_its_own_header(spark, folder):
     output = uploads.ingest_uploads(lines_of(spark, UPLOADS), folder, dimensions=["state"])
-    assert json_table(output, "base_rows")[0]["data"] == {"upload_beds": 3, "upload_water_source_rain_stored": 1}
-    assert_rows(output.read("rejected").drop("line"), [("2020.csv", 3, "broken_quoting"), ("2020.csv", 4, "bad_date")])
+    assert json_table(output, "base_rows")[0]["data"] == {
+        "upload_beds": 3,
+        "upload_water_source_rain_stored": 1,
+    }
+    assert_rows(
+        output.read("rejected").drop("line"),
+        [("2020.csv", 3, "broken_quoting"), ("2020.csv", 4, "bad_date")],
+    )
     assert_rows(output.read("files_without_fields").select("file_path"), [("2019.csv",)])
 
 
@@ -111,7 +136,9 @@ def test_merged_csv_keeps_names_that_differ_only_in_case(spark, folder):
 
 def test_validation_of_uploads(spark):
     assert_rows(
-        validate_files(lines_of(spark, UPLOADS | {"broken.csv": ['"date', "x"]}), ["date", "state"]),
+        validate_files(
+            lines_of(spark, UPLOADS | {"broken.csv": ['"date', "x"]}), ["date", "state"]
+        ),
         [
             ("2019.csv", ["date", "state"], ["note"], 0, 0, 0, 0, 0),
             ("2020.csv", [], ["*field_Beds", "*field_Beds", "Date"], 1, 3, 1, 2, 1),
@@ -126,10 +153,15 @@ def test_cases_are_published_on_both_date_axes(spark, folder):
     reports = frame(
         spark,
         text_columns(*cases.COLUMNS),
-        [ill | {"asma": "1", "renal": "1", "classi_fin": "1", "pcr_sars2": "1"}, {"dt_sin_pri": "31/02/2020"}],
+        [
+            ill | {"asma": "1", "renal": "1", "classi_fin": "1", "pcr_sars2": "1"},
+            {"dt_sin_pri": "31/02/2020"},
+        ],
     )
     output = cases.ingest_case_reports(reports, folder, outcomes_through=date(2021, 1, 1))
-    (by_onset,), (by_outcome,) = (json_table(output, f"base_rows{end}") for end in ("", "_by_outcome_date"))
+    (by_onset,), (by_outcome,) = (
+        json_table(output, f"base_rows{end}") for end in ("", "_by_outcome_date")
+    )
     assert by_onset["key"]["risk_factors"] == ["asma", "renal"]
     assert (by_onset["data"]["covid"], by_onset["data"]["influenza"]) == (1, 0)
     assert (by_outcome["Real_Date"], by_outcome["key"]["classification"]) == ("2020-03-09", "covid")

@@ -13,7 +13,7 @@ from tallyframe.model import PATH
 from tallyframe.operators import causes, matching, places, trees
 from tallyframe.queries import locations as location_queries
 from tallyframe.sources.tables import read_table, text_columns
-from tests.helpers import assert_rows, frame, lines_of, table, written_lines
+from tests.helpers import assert_rows, frame, lines_of, table
 
 
 def gazetteer(spark, *entries):
@@ -26,7 +26,10 @@ def gazetteer(spark, *entries):
 
 
 def mapping(spark, *pairs):
-    rows = [(number, *f"{clean}/{canonical}".split("/")) for number, (clean, canonical) in enumerate(pairs, 1)]
+    rows = [
+        (number, *f"{clean}/{canonical}".split("/"))
+        for number, (clean, canonical) in enumerate(pairs, 1)
+    ]
     return table(spark, "location_mapping", *rows)
 
 
@@ -42,7 +45,9 @@ def resolve_by_brute_force(path, entries):
         candidates = [
             (place, aliases)
             for place, aliases in entries
-            if place[level] and not any(place[level + 1 :]) and all(r in (None, p) for r, p in zip(resolved, place))
+            if place[level]
+            and not any(place[level + 1 :])
+            and all(r in (None, p) for r, p in zip(resolved, place))
         ]
         fits = {place for place, _ in candidates if place[level].lower() == name.lower()}
         fits = fits or {place for place, aliases in candidates if name.lower() in aliases}
@@ -57,11 +62,16 @@ def test_aliases_of_the_feed_resolve_as_by_brute_force(spark, tables):
         kept = (c for c in name or "" if c == " " or unicodedata.category(c)[0] not in "CZ")
         return "".join(kept).strip(" ") or None
 
-    feed, mapped, listed = (read_table(spark, tables, n).collect() for n in ("feed_rows", "location_mapping", "gazetteer"))
+    feed, mapped, listed = (
+        read_table(spark, tables, n).collect()
+        for n in ("feed_rows", "location_mapping", "gazetteer")
+    )
     known = {path_of(row, "clean_") for row in mapped}
     entries = [(path_of(row), {a.lower() for a in row["aliases"] or [] if a}) for row in listed]
     paths = Counter(tuple(map(clean, path_of(row))) for row in feed)
-    expected = [(*p, *resolve_by_brute_force(p, entries), n) for p, n in paths.items() if p not in known]
+    expected = [
+        (*p, *resolve_by_brute_force(p, entries), n) for p, n in paths.items() if p not in known
+    ]
     assert_rows(location_queries.match_location_aliases(spark, tables), expected)
 
 
@@ -72,9 +82,15 @@ def test_a_name_beats_an_alias_and_matches_become_mapping_rows(spark, folder):
         ("N/A/D/Vila", {"aliases": ["V.", None]}),
         ("N/A/E/Vila Nova", {"aliases": ["vila", "V."]}),
     )
-    rows = frame(spark, text_columns(*PATH), [("n", None, "", "VILA"), ("n", None, None, "v."), ("x",) * 4])
-    output = locations.match_location_aliases(rows, mapping(spark, ("x/x/x/x", "N///")), known, folder)
-    assert_rows(output.read("new_mapping_rows"), [(2, "n", None, None, "VILA", "N", "A", "D", "Vila")])
+    rows = frame(
+        spark, text_columns(*PATH), [("n", None, "", "VILA"), ("n", None, None, "v."), ("x",) * 4]
+    )
+    output = locations.match_location_aliases(
+        rows, mapping(spark, ("x/x/x/x", "N///")), known, folder
+    )
+    assert_rows(
+        output.read("new_mapping_rows"), [(2, "n", None, None, "VILA", "N", "A", "D", "Vila")]
+    )
     assert_rows(output.read("unmatched").select("municipality", "canonical_region"), [("v.", "N")])
 
 
@@ -100,15 +116,26 @@ def test_pruning_by_length_loses_no_suggestion(spark):
         best = sorted(enumerate(scores, start=1), key=lambda entry: -entry[1])[:5]
         expected += [(name, rank, *entry) for rank, entry in enumerate(best, start=1)]
     paths = frame(spark, text_columns(*PATH), [{"municipality": name} for name in unknown])
-    found = matching.suggest_matches(paths, gazetteer(spark, *[(f"N/A/D/{n}", {}) for n in known]), "municipality")
+    found = matching.suggest_matches(
+        paths, gazetteer(spark, *[(f"N/A/D/{n}", {}) for n in known]), "municipality"
+    )
     assert_rows(found.select("municipality", "rank_no", "candidate_entry_no", "score"), expected)
 
 
 def test_base_rows_are_rejected_by_reason_and_sharded(spark, folder):
-    row = {"key": {"region": "n"}, "data": {"a": 1, "b": 2}, "Real_Date": "2020-01-01", "source": "s"}
+    row = {
+        "key": {"region": "n"},
+        "data": {"a": 1, "b": 2},
+        "Real_Date": "2020-01-01",
+        "source": "s",
+    }
     faults = [{"Real_Date": "2020-02-30"}, {"data": {"a": None}}, {"key": {"region": "?"}}]
     lines = lines_of(spark, {"rows": [row, '{"key": {"reg', *[row | fault for fault in faults]]})
-    inputs = lines, mapping(spark, ("n///", "S///"), ("n///", "N///")), gazetteer(spark, ("N", {"lat": 1.5}))
+    inputs = (
+        lines,
+        mapping(spark, ("n///", "S///"), ("n///", "N///")),
+        gazetteer(spark, ("N", {"lat": 1.5})),
+    )
     with pytest.raises(BadInputError, match="unmatched"):
         locations.canonicalize_base_rows(*inputs, folder, stop_on=["unmatched"])
     output = locations.canonicalize_base_rows(*inputs, folder, lines_per_shard=1)
@@ -136,21 +163,32 @@ def test_places_inherit_only_through_their_parents(spark, folder, overwrite, lat
     metadata = output.read("metadata").select("state", "region_id", "region_lat", "district_id")
     assert_rows(metadata, [(None, 1, lat, None), (None, 1, lat, 2), ("A", None, None, 3)])
     assert_rows(output.read("refused").select("entry_no"), [(refused,)])
-    assert_rows(locations.build_location_nodes(known, folder).read("orphans").select("node_id"), [(4,)])
+    assert_rows(
+        locations.build_location_nodes(known, folder).read("orphans").select("node_id"), [(4,)]
+    )
 
 
 def test_metadata_beats_a_value_of_the_row(spark):
     rows = frame(spark, "state string, code string", [("a", "own"), ("b", "own"), (None, None)])
     metadata = frame(spark, "state string, code string", [("a", "listed"), (None, "blank")])
-    assert_rows(places.attach_metadata(rows, metadata, ["state"]), [("a", "listed"), ("b", "own"), (None, "blank")])
+    assert_rows(
+        places.attach_metadata(rows, metadata, ["state"]),
+        [("a", "listed"), ("b", "own"), (None, "blank")],
+    )
 
 
 def test_trees_of_any_depth_with_cycles_and_lost_parents(spark):
     chain = [(number, f"n{number}", number, number - 1) for number in range(1, 41)]
     faults = [(50, "a", 1, 51), (51, "b", 2, 50), (52, "below a cycle", 3, 51), (53, "twice", 1, 2)]
-    nodes = frame(spark, "node_id long, name string, type_id long, parent_id long", [*chain, *faults, (60, "root", 40, 60)])
+    nodes = frame(
+        spark,
+        "node_id long, name string, type_id long, parent_id long",
+        [*chain, *faults, (60, "root", 40, 60)],
+    )
     expected = [(n, True, n, "n1", "n40" if n == 40 else None) for n in range(1, 41)]
-    expected += [(n, False, None, None, None) for n in range(50, 54)] + [(60, True, 1, None, "root")]
+    expected += (
+        [(n, False, None, None, None) for n in range(50, 54)] + [(60, True, 1, None, "root")]
+    )
     assert_rows(trees.flatten_tree(nodes, {1: "top", 40: "bottom"}), expected)
 
 
@@ -159,7 +197,14 @@ def code_lists(spark, **lists):
     return table(spark, "code_lists", *[(number, *entry) for number, entry in enumerate(entries)])
 
 
-CAUSES = {"A98-B01": " All ", "A99-A99": "One", "A99": "Fever", "A99.0": "Other", "B00": "Rash", "B00.0": "Other"}
+CAUSES = {
+    "A98-B01": " All ",
+    "A99-A99": "One",
+    "A99": "Fever",
+    "A99.0": "Other",
+    "B00": "Rash",
+    "B00.0": "Other",
+}
 
 
 def test_clashing_cause_titles_gain_their_parents(spark, folder):
@@ -180,11 +225,17 @@ def test_clashing_cause_titles_gain_their_parents(spark, folder):
 
 def test_a_death_counts_once_per_cause_and_chapter(spark):
     cell = {"linhaa": "*a99.7* A998 **B000*B000", "linhaii": "Z01*Z02*Z03"}
-    certificates = frame(spark, text_columns("linhaa", "causabas", "linhab", "linhaii"), [cell, cell, {}])
+    certificates = frame(
+        spark, text_columns("linhaa", "causabas", "linhab", "linhaii"), [cell, cell, {}]
+    )
     lists = code_lists(spark, cause=CAUSES)
     assert_rows(
         causes.resolve_causes(certificates, lists),
-        [("a", "parent", "A99", "Fever", 4, 2), ("a", "exact", "B000", "Other", 2, 2), ("other", "unmatched", None, None, 4, 2)],
+        [
+            ("a", "parent", "A99", "Fever", 4, 2),
+            ("a", "exact", "B000", "Other", 2, 2),
+            ("other", "unmatched", None, None, 4, 2),
+        ],
     )
     assert_rows(causes.deaths_by_chapter(certificates, lists, []), [("A98-B01: All", 2), (None, 1)])
 

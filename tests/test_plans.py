@@ -27,7 +27,9 @@ def count(plan, operator):
 
 def test_the_core_query_pushes_its_filters_and_reads_only_its_columns(spark, data_dir):
     plan = plan_of(spark, data_dir, "indicator_table")
-    pushed, columns = (re.search(f"{label}: (.*)", plan)[1] for label in ("PushedFilters", "ReadSchema"))
+    pushed, columns = (
+        re.search(f"{label}: (.*)", plan)[1] for label in ("PushedFilters", "ReadSchema")
+    )
     assert "GreaterThanOrEqual(real_date,2020-01-01)" in pushed
     assert "doses_second" in pushed
     assert "facility" not in columns and "risk_blob" not in columns
@@ -53,7 +55,11 @@ def test_one_scan_and_few_shuffles(spark, data_dir, name, shuffles):
 
 
 def test_a_date_filter_prunes_the_months_of_a_datasource(spark, folder):
-    facts = table(spark, "indicator_facts", *[fact(date(2020, month, 20), "f", month) for month in range(1, 7)])
+    facts = table(
+        spark,
+        "indicator_facts",
+        *[fact(date(2020, month, 20), "f", month) for month in range(1, 7)],
+    )
     datasource = Datasource(spark, folder)
     datasource.replace(roll_up(facts))
     dates = Interval(date(2020, 2, 15), date(2020, 3, 2)) | Interval(date(2020, 6, 20))

@@ -21,14 +21,19 @@ def every(dimension):
 
 
 def policies_of(spark, *filter_lists):
-    return table(spark, "access_policies", *[(n, 7, filters) for n, filters in enumerate(filter_lists)])
+    return table(
+        spark, "access_policies", *[(n, 7, filters) for n, filters in enumerate(filter_lists)]
+    )
 
 
 @pytest.fixture(scope="module")
 def facts(spark):
     """The values are powers of two, so a total tells which facts were seen."""
     cells = [("a", "lab"), ("a", "census"), ("b", "lab"), (None, "lab")]
-    rows = [fact("2020-01-01", "f", 2**n, source, state=state, patient_id=n) for n, (state, source) in enumerate(cells)]
+    rows = [
+        fact("2020-01-01", "f", 2**n, source, state=state, patient_id=n)
+        for n, (state, source) in enumerate(cells)
+    ]
     return table(spark, "indicator_facts", *rows)
 
 
@@ -42,7 +47,13 @@ def facts(spark):
         ([[only("state", "a")], [only("state", "")], [only("source", "lab")]], 9),
         ([[without("state", "b", None), every("source")]], 11),
         ([[only("state", "a", "b"), without("state", "a"), every("source")]], 4),
-        ([[only("state", "a"), only("source", "census")], [only("state", "b"), only("source", "lab")]], 6),
+        (
+            [
+                [only("state", "a"), only("source", "census")],
+                [only("state", "b"), only("source", "lab")],
+            ],
+            6,
+        ),
         ([[every("state"), only("source", "lab")], [only("state", "a"), every("source")]], 15),
     ],
 )

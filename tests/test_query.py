@@ -7,9 +7,21 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.calendars import MONTH, QUARTER, WEEK, DateBuckets
 from tallyframe.operators.rollup import roll_up
-from tallyframe.plans import calculations as calc
 from tallyframe.plans import entities
-from tallyframe.plans.filters import NO_FILTER, And, In, Interval, Or, Regex, Where, equals, field, has, on_paths
+from tallyframe.plans import calculations as calc
+from tallyframe.plans.filters import (
+    NO_FILTER,
+    And,
+    In,
+    Interval,
+    Or,
+    Regex,
+    Where,
+    equals,
+    field,
+    has,
+    on_paths,
+)
 from tallyframe.plans.formulas import Expression, FormulaError, evaluation_layers
 from tallyframe.plans.groups import Dimension, Period
 from tallyframe.plans.query import query, sums
@@ -24,9 +36,33 @@ def facts(spark):
     return table(
         spark,
         "indicator_facts",
-        fact("2020-01-01", "cases", 2, region="N", district="a", patient_id=1, risk_factors=["x", "y", "x"]),
-        fact("2020-01-01", "cases", 3, region="N", district="a", patient_id=2, risk_factors=["", None]),
-        fact("2020-03-01", "cases", 4, region="N", district="b", patient_id=1, risk_factors=[None, "y"]),
+        fact(
+            "2020-01-01",
+            "cases",
+            2,
+            region="N",
+            district="a",
+            patient_id=1,
+            risk_factors=["x", "y", "x"],
+        ),
+        fact(
+            "2020-01-01",
+            "cases",
+            3,
+            region="N",
+            district="a",
+            patient_id=2,
+            risk_factors=["", None],
+        ),
+        fact(
+            "2020-03-01",
+            "cases",
+            4,
+            region="N",
+            district="b",
+            patient_id=1,
+            risk_factors=[None, "y"],
+        ),
         fact("2020-01-01", "stock", 10, region="N", district="a", patient_id=2),
         fact("2020-03-01", "stock", 7, region="N", district="b", patient_id=3, risk_factors=[]),
         fact("2020-01-01", "cases", 0, region="S", district=""),
@@ -34,7 +70,16 @@ def facts(spark):
 
 
 def test_extremes_read_stored_rows_or_single_facts(facts):
-    kinds = [calc.Sum, calc.Count, calc.StoredRows, calc.Average, calc.Min, calc.Max, calc.RawMin, calc.RawMax]
+    kinds = [
+        calc.Sum,
+        calc.Count,
+        calc.StoredRows,
+        calc.Average,
+        calc.Min,
+        calc.Max,
+        calc.RawMin,
+        calc.RawMax,
+    ]
     fields = {kind.__name__: kind(CASES) for kind in kinds}
     assert_rows(query(roll_up(facts), fields, where=NORTH), [(9, 3, 2, 3, 4, 5, 2, 4)])
 
@@ -102,14 +147,21 @@ def test_every_kind_of_calculation_mixes_with_totals_over_a_list(facts):
 @pytest.mark.parametrize("size", [entities.SetSize, entities.ApproxSetSize])
 def test_set_sizes(facts, size):
     ill, supplied = entities.Cohort(CASES), entities.Cohort(STOCK)
-    sets = {"any": ill | supplied, "both": ill & supplied, "only": supplied - ill, "none": ill - ill}
+    sets = {
+        "any": ill | supplied,
+        "both": ill & supplied,
+        "only": supplied - ill,
+        "none": ill - ill,
+    }
     fields = {name: size("patient_id", patients) for name, patients in sets.items()}
     assert_rows(query(facts, fields, ["region"]), [("N", 3, 1, 1, 0), ("S", 0, 0, 0, 0)])
 
 
 def test_entities_are_counted_only_where_they_have_facts(facts):
     few_cases = entities.EntityCount("patient_id", sums("cases"), lambda cases: cases < 5)
-    assert_rows(query(facts, {"few": few_cases, "all": entities.CountDistinct("patient_id")}), [(1, 3)])
+    assert_rows(
+        query(facts, {"few": few_cases, "all": entities.CountDistinct("patient_id")}), [(1, 3)]
+    )
 
 
 def test_sketch_sizes_are_checked(facts):
@@ -118,7 +170,11 @@ def test_sketch_sizes_are_checked(facts):
 
 
 def test_rolling_needs_every_period_and_is_a_plain_sum_without_periods(facts):
-    fields = {"cases": calc.Sum(CASES), "one": calc.Rolling(CASES, size=1), "two": calc.Rolling(CASES, size=2)}
+    fields = {
+        "cases": calc.Sum(CASES),
+        "one": calc.Rolling(CASES, size=1),
+        "two": calc.Rolling(CASES, size=2),
+    }
     assert_rows(
         query(facts, fields, ["region", Period("month", MONTH)], NORTH),
         [
@@ -182,7 +238,13 @@ def test_backward_dates_empty_the_whole_result(facts):
 
 @pytest.mark.parametrize(
     ("formula", "value"),
-    [("1 + 2 * in", 13), ("-(in - 007) / .5", 2), ("2--in", 8), ("1 / (in - 6)", None), ("3/2", 1.5)],
+    [
+        ("1 + 2 * in", 13),
+        ("-(in - 007) / .5", 2),
+        ("2--in", 8),
+        ("1 / (in - 6)", None),
+        ("3/2", 1.5),
+    ],
 )
 def test_formula_arithmetic(spark, formula, value):
     column = Expression(formula).column(lambda name: F.lit(6.0))
@@ -192,7 +254,20 @@ def test_formula_arithmetic(spark, formula, value):
 # The attempts to run code are made up for this test.
 @pytest.mark.parametrize(
     "formula",
-    ["", "(a +", "a b", "a ^ 2", "a ** 2", "a // 2", "+a", "1e3", "a.b", "()", "abs(a)", "__import__('os')"],
+    [
+        "",
+        "(a +",
+        "a b",
+        "a ^ 2",
+        "a ** 2",
+        "a // 2",
+        "+a",
+        "1e3",
+        "a.b",
+        "()",
+        "abs(a)",
+        "__import__('os')",
+    ],
 )
 def test_anything_but_arithmetic_is_refused(formula):
     with pytest.raises(FormulaError):

@@ -19,7 +19,9 @@ JANUARY, FEBRUARY, MARCH = (date(2020, month, 1) for month in (1, 2, 3))
 
 
 def test_running_calculations_take_gaps_as_zero(spark):
-    result = frame(spark, "place string, month date, v double", [(None, JANUARY, 5), (None, MARCH, 4)])
+    result = frame(
+        spark, "place string, month date, v double", [(None, JANUARY, 5), (None, MARCH, 4)]
+    )
     series = timeseries.Series(["place"], ["month"])
     running = timeseries.fill_periods(result, ["place"], MONTHLY).select(
         "month", "v", series.cumulative_sum("v"), series.moving_average("v", 2), series.change("v")
@@ -29,7 +31,9 @@ def test_running_calculations_take_gaps_as_zero(spark):
 
 def test_any_calendar_can_be_filled(spark):
     starts = [day("2019-08-07"), day("2019-09-06"), day("2019-09-12")]
-    result = frame(spark, "place string, start date, v int", [("a", starts[0], 1), ("b", starts[2], 2)])
+    result = frame(
+        spark, "place string, start date, v int", [("a", starts[0], 1), ("b", starts[2], 2)]
+    )
     filled = timeseries.fill_periods(result, ["place"], Period("start", ETHIOPIAN_MONTH))
     assert_rows(filled.drop("v"), [(place, start) for place in "ab" for start in starts])
 
@@ -47,7 +51,9 @@ def test_resampling_stops_at_a_closing_date_and_can_be_repeated(spark):
     closings = frame(spark, "facility string, closed_on date", [("closed", "2020-01-02")])
     expected = [(1, 10), (2, 10), (3, 20), (4, 20), (9, 30), (1, 5), (2, 5), (1, 1)]
     for _ in range(2):
-        facts = timeseries.resample_daily(facts, ["beds"], ["facility"], day("2020-01-04"), closings)
+        facts = timeseries.resample_daily(
+            facts, ["beds"], ["facility"], day("2020-01-04"), closings
+        )
         assert_rows(facts.select(F.day("real_date"), "val"), expected)
 
 
@@ -57,7 +63,13 @@ def test_a_line_list_may_weigh_its_rows(spark):
     counts = timeseries.count_line_list(cases, ["place"], "new", "all")
     assert_rows(
         counts.withColumn("real_date", F.day("real_date")),
-        [("a", 1, "new", 5), ("a", 1, "all", 5), ("a", 2, "all", 5), (None, 2, "new", 1), (None, 2, "all", 1)],
+        [
+            ("a", 1, "new", 5),
+            ("a", 1, "all", 5),
+            ("a", 2, "all", 5),
+            (None, 2, "new", 1),
+            (None, 2, "all", 1),
+        ],
     )
 
 
@@ -99,14 +111,24 @@ def test_rows_are_numbered_across_many_slices(spark, many_small_tasks):
 
 def test_a_total_ends_its_block_in_either_direction(spark):
     names = ["post 10", None, "Post 9"]
-    facts = table(spark, "indicator_facts", *[fact(JANUARY, "f", 1, facility=name) for name in names])
+    facts = table(
+        spark, "indicator_facts", *[fact(JANUARY, "f", 1, facility=name) for name in names]
+    )
     result = query(facts, {"v": Sum()}, [Dimension("facility", total=True)])
 
     def shown(key, size=9, number=1):
-        return [(row["facility"], row["v"]) for row in ordering.page(result, [key], size, number).collect()]
+        return [
+            (row["facility"], row["v"])
+            for row in ordering.page(result, [key], size, number).collect()
+        ]
 
     assert shown("facility") == [("Post 9", 1), ("post 10", 1), (None, 1), (None, 3)]
-    assert shown(ordering.SortKey("facility", True)) == [("post 10", 1), ("Post 9", 1), (None, 1), (None, 3)]
+    assert shown(ordering.SortKey("facility", True)) == [
+        ("post 10", 1),
+        ("Post 9", 1),
+        (None, 1),
+        (None, 3),
+    ]
     assert shown("facility", size=3, number=2) == [(None, 3)]
 
 
@@ -117,7 +139,9 @@ def test_custom_fields_follow_their_dependencies(spark):
         results.custom_fields(result, formulas).select("gap", "ratio", "twice"),
         [(4, 4 / 6, 12), (-2, None, None), (None, None, None)],
     )
-    assert_rows(results.custom_fields(result, formulas, no_data_as_zero=True).select("gap"), zip([4, -2, 0]))
+    assert_rows(
+        results.custom_fields(result, formulas, no_data_as_zero=True).select("gap"), zip([4, -2, 0])
+    )
     with pytest.raises(FormulaError, match="cycle"):
         results.custom_fields(result, {"x": "y", "y": "x"})
 
@@ -137,7 +161,9 @@ def test_only_clashing_series_get_a_longer_label(spark):
 
 
 def test_pivot_and_nest(spark):
-    result = frame(spark, "month int, sex string, v double", [(1, "f.", 1), (1, "m", 2), (2, "m", 4)])
+    result = frame(
+        spark, "month int, sex string, v double", [(1, "f.", 1), (1, "m", 2), (2, "m", 4)]
+    )
     wide = charts.pivot_result(result, ["month"], "sex", "v")
     assert wide.columns == ["month", "f.", "m", "total"]
     assert_rows(wide, [(1, 1, 2, 3), (2, None, 4, 4)])
@@ -145,7 +171,13 @@ def test_pivot_and_nest(spark):
 
 
 def test_bump_ties_keep_the_previous_order(spark):
-    rows = [("b", JANUARY, 2), ("a", JANUARY, 1), ("c", JANUARY, 0), ("a", MARCH, 9), ("c", MARCH, 99)]
+    rows = [
+        ("b", JANUARY, 2),
+        ("a", JANUARY, 1),
+        ("c", JANUARY, 0),
+        ("a", MARCH, 9),
+        ("c", MARCH, 99),
+    ]
     result = frame(spark, "name string, month date, v double", rows)
     ranks = charts.bump_ranks(result, ["name"], MONTHLY, "v", count=2).where("rank_no = 0")
     assert_rows(ranks.select("month", "name"), [(JANUARY, "b"), (FEBRUARY, "b"), (MARCH, "a")])
@@ -153,7 +185,9 @@ def test_bump_ties_keep_the_previous_order(spark):
 
 def test_line_totals_come_from_the_facts(spark):
     rows = [(JANUARY, 1, "a"), (JANUARY, 3, "a"), (MARCH, 8, "a"), (FEBRUARY, 9, "b")]
-    facts = table(spark, "indicator_facts", *[fact(on, "f", v, state=state) for on, v, state in rows])
+    facts = table(
+        spark, "indicator_facts", *[fact(on, "f", v, state=state) for on, v, state in rows]
+    )
     lines = charts.line_series(facts, {"mean": Average()}, ["state"], MONTHLY, descending=False)
     assert_rows(
         lines.where("series_no = 1").select("state", "month", "mean", "total_mean"),
@@ -169,9 +203,18 @@ def test_a_pie_has_no_other_slice_if_nothing_is_left(spark):
 
 def test_shares_in_a_hierarchy_are_taken_per_level(spark):
     rows = [("N", "a", 1), ("N", "", 1), ("S", "a", 2)]
-    facts = table(spark, "indicator_facts", *[fact(MARCH, "f", v, region=r, state=s) for r, s, v in rows])
+    facts = table(
+        spark, "indicator_facts", *[fact(MARCH, "f", v, region=r, state=s) for r, s, v in rows]
+    )
     tree = charts.hierarchy_tree(facts, {"v": Sum()}, ["region", "state"])
     assert_rows(
         timeseries.with_share(tree, "share", "v", ["depth"]).select("name", "children", "share"),
-        [("Overall", 2, 1), ("N", 2, 0.5), ("S", 1, 0.5), ("a", 0, 0.25), (None, 0, 0.25), ("a", 0, 0.5)],
+        [
+            ("Overall", 2, 1),
+            ("N", 2, 0.5),
+            ("S", 1, 0.5),
+            ("a", 0, 0.25),
+            (None, 0, 0.25),
+            ("a", 0, 0.5),
+        ],
     )

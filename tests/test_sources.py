@@ -3,7 +3,6 @@
 import gzip
 import json
 from datetime import date
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -19,7 +18,7 @@ from tallyframe.sources.database import Database
 from tallyframe.sources.datasource import Datasource
 from tallyframe.sources.outputs import Output, Run
 from tallyframe.sources.versions import ConcurrentWriteError
-from tests.helpers import assert_rows, day, fact, frame, lines_of, table, written_lines
+from tests.helpers import assert_rows, day, fact, frame, table, written_lines
 
 SPARK_ERRORS = (Py4JJavaError, PySparkException)
 
@@ -29,7 +28,7 @@ def failing(rows):
 
 
 def test_plain_gzip_and_lz4_shards_read_alike(spark, tmp_path):
-    content = '﻿a,b,unused\n"x, ""y""", São ,1\n,007,2\n'.encode()
+    content = '\ufeffa,b,unused\n"x, ""y""", São ,1\n,007,2\n'.encode()
     (tmp_path / "feed.0.csv").write_bytes(content)
     (tmp_path / "feed.1.csv.gz").write_bytes(gzip.compress(content))
     with pa.output_stream(tmp_path / "more feed.csv.lz4") as stream:
@@ -65,7 +64,24 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 
 def test_an_export_reads_back_unchanged_and_replaces_the_last(spark, folder):
-    texts = [" x ", "a,b", '"', 'a""b', "\\", '\\"', "x\ny", "x\r\ny", "x\r", "\n", "\t", "#", "null", "😀", "﻿x", "a\0b"]
+    texts = [
+        " x ",
+        "a,b",
+        '"',
+        'a""b',
+        "\\",
+        '\\"',
+        "x\ny",
+        "x\r\ny",
+        "x\r",
+        "\n",
+        "\t",
+        "#",
+        "null",
+        "😀",
+        "\ufeffx",
+        "a\0b",
+    ]
     numbers = [0.1 + 0.2, -1e-300, 1.7976931348623157e308]
     rows = [(text, numbers[i % 3], date(1970, 1, 1), text) for i, text in enumerate(texts)]
     facts = frame(spark, "field string, val double, real_date date, note string", rows)
@@ -77,12 +93,19 @@ def test_an_export_reads_back_unchanged_and_replaces_the_last(spark, folder):
 
 @pytest.mark.parametrize("nested", [False, True])
 def test_facts_survive_both_json_formats(spark, tmp_path, nested):
-    facts = [("São", day("2020-01-02"), "s", name, value) for name, value in {"a": 0, "b": 0, "c": 2.5}.items()]
+    facts = [
+        ("São", day("2020-01-02"), "s", name, value)
+        for name, value in {"a": 0, "b": 0, "c": 2.5}.items()
+    ]
     facts.append((None, day("2020-01-03"), "s", "a", -1))
-    rows = frame(spark, "state string, real_date date, source string, field string, val double", facts)
+    rows = frame(
+        spark, "state string, real_date date, source string, field string, val double", facts
+    )
     json_rows.write_json_lines(json_rows.to_base_rows(rows, ["state"]), f"{tmp_path}/base")
     base = json_rows.parse_base_rows(delimited.read_lines(spark, f"{tmp_path}/base"), ["state"])
-    json_rows.write_json_lines(json_rows.to_fact_rows(base, ["state"], nested), f"{tmp_path}/facts", 1)
+    json_rows.write_json_lines(
+        json_rows.to_fact_rows(base, ["state"], nested), f"{tmp_path}/facts", 1
+    )
     back = json_rows.parse_fact_rows(delimited.read_lines(spark, f"{tmp_path}/facts"), ["state"])
     assert_rows(json_rows.unroll(back).select(*rows.columns), facts)
     fields = [json.loads(line).get("field") for line in written_lines(f"{tmp_path}/facts")]
@@ -100,7 +123,11 @@ def test_a_failed_run_leaves_the_last_output_current(spark, folder):
 
 
 def test_of_two_simultaneous_runs_only_one_is_published(spark, folder):
-    with pytest.raises(ConcurrentWriteError), Run(spark, folder, by="slow"), Run(spark, folder, by="quick"):
+    with (
+        pytest.raises(ConcurrentWriteError),
+        Run(spark, folder, by="slow"),
+        Run(spark, folder, by="quick"),
+    ):
         pass
     assert Output(spark, folder).notes == {"by": "quick"}
 
@@ -120,7 +147,9 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(spark, folder):
     before = datasource.months
     datasource.merge(stored(spark, ("2020-02-05", 5), ("2020-03-05", 3)))
     assert datasource.months["2020-01-01"] == before["2020-01-01"]
-    assert_rows(totals(Datasource(spark, folder)), [(1, 1, 1, 1, 1), (2, 2, 7, 2, 5), (3, 1, 3, 3, 3)])
+    assert_rows(
+        totals(Datasource(spark, folder)), [(1, 1, 1, 1, 1), (2, 2, 7, 2, 5), (3, 1, 3, 3, 3)]
+    )
     assert_rows(totals(Datasource(spark, folder, version=1)), [(1, 1, 1, 1, 1), (2, 1, 2, 2, 2)])
 
 

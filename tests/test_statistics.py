@@ -25,16 +25,28 @@ def test_exact_statistics_when_one_group_spans_many_slices(spark, many_small_tas
         "single": [-2],
     }
     expected = [
-        (name, len(v), np.count_nonzero(v), np.mean(v), np.var(v), *np.quantile(v, [0.25, 0.5, 0.75]))
+        (
+            name,
+            len(v),
+            np.count_nonzero(v),
+            np.mean(v),
+            np.var(v),
+            *np.quantile(v, [0.25, 0.5, 0.75]),
+        )
         for name, v in groups.items()
     ]
     stats = statistics.series_stats(points(spark, groups | {"empty": [None]}), "v", ["name"])
-    assert_rows(stats.select("name", "points", "nonzero", "mean", "variance", *statistics.QUARTILES), expected)
+    assert_rows(
+        stats.select("name", "points", "nonzero", "mean", "variance", *statistics.QUARTILES),
+        expected,
+    )
 
 
 def test_an_ungrouped_quantile_over_many_slices(spark, many_small_tasks):
     values = random.Random(4).choices(range(300), k=700)
-    found = statistics.distribution(points(spark, {"x": values}), "v").agg(statistics.quantile(0.37))
+    found = statistics.distribution(points(spark, {"x": values}), "v").agg(
+        statistics.quantile(0.37)
+    )
     assert_rows(found, [(np.quantile(values, 0.37),)])
 
 
@@ -42,20 +54,34 @@ def test_box_plots_use_actual_points(spark):
     groups = points(spark, {"eight": [1, 2, 3, 4, 5, 6, 7, 100], "three": [5, 1, 90], "one": [4]})
     assert_rows(
         statistics.box_plot(groups, "v", ["name"]),
-        [("eight", 8, 1, 3, 5, 7, 7, 1), ("three", 3, 1, 1, 5, 90, 90, 0), ("one", 1, 4, 4, 4, 4, 4, 0)],
+        [
+            ("eight", 8, 1, 3, 5, 7, 7, 1),
+            ("three", 3, 1, 1, 5, 90, 90, 0),
+            ("one", 1, 4, 4, 4, 4, 4, 0),
+        ],
     )
     assert_rows(statistics.box_plot_outliers(groups, "v", ["name"]), [("eight", 100, 3, 5, 7)])
 
 
 def test_violins_skip_flat_and_tiny_groups(spark):
-    groups = points(spark, {"eight": [1, 2, 3, 4, 5, 6, 7, 100], "flat": [2] * 9, "tiny": [1, 2, 3]})
+    groups = points(
+        spark, {"eight": [1, 2, 3, 4, 5, 6, 7, 100], "flat": [2] * 9, "tiny": [1, 2, 3]}
+    )
     bins = statistics.violin_bins(groups, "v", ["name"])
     assert_rows(bins, [("eight", 0, 0, 1), ("eight", 1, 6, 4), ("eight", 2, 1, 7)])
 
 
 def test_a_line_needs_two_distinct_x_and_r2_two_distinct_y(spark):
-    rows = [("upright", 1, 1), ("upright", 1, 2), ("level", 1, 5), ("level", 2, 5), ("level", 3, None)]
-    fit = statistics.linear_fit(frame(spark, "name string, x double, y double", rows), "x", "y", ["name"])
+    rows = [
+        ("upright", 1, 1),
+        ("upright", 1, 2),
+        ("level", 1, 5),
+        ("level", 2, 5),
+        ("level", 3, None),
+    ]
+    fit = statistics.linear_fit(
+        frame(spark, "name string, x double, y double", rows), "x", "y", ["name"]
+    )
     expected = [("upright", False, 2, None, None, None), ("level", False, 2, 0, 5, None)]
     assert_rows(fit.where("NOT is_total"), expected)
 
@@ -64,7 +90,10 @@ def test_a_line_needs_two_distinct_x_and_r2_two_distinct_y(spark):
 def test_a_report_exactly_on_a_bound_reaches_it(spark, base):
     groups = {"two": [base] * 4 + [base + 1], "three": [base] * 9 + [base - 1], "flat": [base] * 7}
     counts = statistics.outlier_counts(points(spark, groups), "v", ["name"])
-    assert_rows(counts.select("name", "moderate", "extreme"), [("two", 1, 0), ("three", 0, 1), ("flat", 0, 0)])
+    assert_rows(
+        counts.select("name", "moderate", "extreme"),
+        [("two", 1, 0), ("three", 0, 1), ("flat", 0, 0)],
+    )
 
 
 def monthly_reports(spark, counts_by_state):
@@ -92,7 +121,9 @@ def test_scores_of_a_declining_series(spark):
 
 
 def test_periods_come_from_all_places_whatever_the_filter(spark):
-    facts = monthly_reports(spark, {"a": [2, 0, 0, 2, 1], None: [0, 1, 0, 0, 0], "b": [0, 0, 1, 0, 0]})
+    facts = monthly_reports(
+        spark, {"a": [2, 0, 0, 2, 1], None: [0, 1, 0, 0, 0], "b": [0, 0, 1, 0, 0]}
+    )
     scores = quality.completeness_scores(facts, "state", FIVE_MONTHS, equals("state", "a"))
     assert_rows(scores, [("f", "a", 5, 5, 1, 0, 2, 0, np.std([2, 0, 0, 2, 1]), 0, True)])
 

@@ -47,9 +47,13 @@ def stop_after_commit(module, start, monkeypatch):
 
 def test_a_replayed_batch_is_not_counted_twice(spark, landing, folder, monkeypatch):
     def start():
-        return ingest.upsert_facts(landing.stream, folder, Interval(date(2000, 1, 1)), ["real_date", "field"])
+        return ingest.upsert_facts(
+            landing.stream, folder, Interval(date(2000, 1, 1)), ["real_date", "field"]
+        )
 
-    landing.deliver(fact("2020-01-01", "f", 1), fact("2020-06-01", "f", 2), fact("1970-01-01", "f", 9))
+    landing.deliver(
+        fact("2020-01-01", "f", 1), fact("2020-06-01", "f", 2), fact("1970-01-01", "f", 9)
+    )
     start().awaitTermination()
     landing.deliver(fact("2020-01-01", "f", 4), fact("1970-01-01", "f", 9))
     stop_after_commit(datasource, start, monkeypatch)
@@ -60,19 +64,29 @@ def test_a_replayed_batch_is_not_counted_twice(spark, landing, folder, monkeypat
 
 
 @pytest.mark.parametrize("failing", [datasource, outputs])
-def test_a_csv_feed_survives_a_stop_between_its_tables(spark, tmp_path, folder, monkeypatch, failing):
+def test_a_csv_feed_survives_a_stop_between_its_tables(
+    spark, tmp_path, folder, monkeypatch, failing
+):
     columns = [*PATH, "date", "field", "val"]
-    mapping = table(spark, "location_mapping", {"entry_no": 1, "clean_region": "n", "canonical_region": "N"})
+    mapping = table(
+        spark, "location_mapping", {"entry_no": 1, "clean_region": "n", "canonical_region": "N"}
+    )
     for name in ("first.csv", "second.csv"):
-        (tmp_path / name).write_text(",".join(columns) + "\nn,,,,2020,f,2\nx,,,,2020,f,1\nn,,,,soon,f,1\n")
-    rows = arriving_files(spark, f"{tmp_path}/*.csv", text_columns(*columns), "csv", files_per_batch=1)
+        (tmp_path / name).write_text(
+            ",".join(columns) + "\nn,,,,2020,f,2\nx,,,,2020,f,1\nn,,,,soon,f,1\n"
+        )
+    rows = arriving_files(
+        spark, f"{tmp_path}/*.csv", text_columns(*columns), "csv", files_per_batch=1
+    )
 
     def start():
         return ingest.ingest_feed(rows, mapping, folder, Feed(source="s"))
 
     stop_after_commit(failing, start, monkeypatch)
     start().awaitTermination()
-    assert_rows(ingest.daily_sums(spark, folder).read().select("region", "val", "input_rows"), [("N", 4, 2)])
+    assert_rows(
+        ingest.daily_sums(spark, folder).read().select("region", "val", "input_rows"), [("N", 4, 2)]
+    )
     rejected = outputs.Output(spark, f"{folder}/quarantine").read("rejected")
     assert_rows(rejected.select("region", "reason"), [("x", "unmatched"), ("n", "bad_date")] * 2)
 
@@ -100,7 +114,17 @@ def test_late_facts_raise_revise_and_withdraw_notifications(spark, landing, fold
 def test_a_day_of_loading_is_emitted_once_the_watermark_has_passed(spark, landing, folder):
     sums = ingest.recent_daily_sums(landing.stream, ["field"], "2 days")
     for days_loaded in ([1, 1], [9], [10], [1, 20]):
-        landing.deliver(*[fact("2031-01-01", "f", 1, loaded_at=datetime(2020, 1, n, tzinfo=UTC)) for n in days_loaded])
-        writer = sums.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
+        landing.deliver(
+            *[
+                fact("2031-01-01", "f", 1, loaded_at=datetime(2020, 1, n, tzinfo=UTC))
+                for n in days_loaded
+            ]
+        )
+        writer = sums.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(
+            availableNow=True
+        )
         writer.start(f"{folder}/sums").awaitTermination()
-    assert_rows(spark.read.parquet(f"{folder}/sums").selectExpr("day(loaded_on)", "val"), [(1, 2), (9, 1), (10, 1)])
+    assert_rows(
+        spark.read.parquet(f"{folder}/sums").selectExpr("day(loaded_on)", "val"),
+        [(1, 2), (9, 1), (10, 1)],
+    )
