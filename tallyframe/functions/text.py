@@ -109,6 +109,15 @@ def contains_terms(
     return reduce(and_ if match_all else or_, found)
 
 
+def is_allowed(text: Column | str, only: Column | str, excluded: Column | str) -> Column:
+    """Whether text, null read as empty, is in the list ``only`` and not in the list ``excluded``.
+
+    A null ``only`` allows any text. Neither list may hold nulls.
+    """
+    value = null_to_blank(text)
+    return (F.isnull(only) | F.array_contains(only, value)) & ~F.array_contains(excluded, value)
+
+
 def recode(
     code: Column | str, labels: Mapping[str, str | None], default: Column | str | None = None
 ) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.operators import indicators
+from tallyframe.operators.formula_sets import FormulaSet
 from tallyframe.plans.query import Groups
 from tallyframe.session import checkpoint_and_measure
 from tallyframe.sources.outputs import Output, Run
@@ -41,7 +42,7 @@ def compute_indicators(facts: DataFrame, catalog: DataFrame, groups: Groups, fol
 
 def compute_formulas(facts: DataFrame, catalog: DataFrame, groups: Groups, folder: str) -> Output:
     """Publish the ``values`` of all formulas; the note ``skipped`` says why some have none."""
-    formulas = indicators.FormulaSet(catalog)
+    formulas = FormulaSet(catalog)
     with Run(facts.sparkSession, folder, skipped=formulas.skipped) as run:
         run.write("values", formulas.evaluate(facts, groups))
     return run

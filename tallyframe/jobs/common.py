@@ -17,13 +17,13 @@ class BadInputError(ValueError):
 
 
 def quarantine(run: Run, rows: DataFrame, stop_on: Collection[str] = ()) -> None:
-    """Write the rows that have a ``reason`` as ``rejected``, and count them in ``rejected_counts``.
+    """Write rows as the table ``rejected``, and count them by ``reason`` in ``rejected_counts``.
 
     The run fails if any reason is among ``stop_on``.
     """
 
     def step() -> None:
-        rejected = run.save("rejected", rows.where(F.col("reason").isNotNull()))
+        rejected = run.save("rejected", rows)
         counts = run.save("rejected_counts", rejected.groupBy("reason").count())
         if stop_on and (fatal := counts.where(F.col("reason").isin(*stop_on)).first()):
             reason, count = fatal

@@ -13,6 +13,7 @@ from tallyframe.functions.text import all_matches, blank_to_null, first_filled,
 from tallyframe.jobs.common import BadInputError, quarantine, write_base_rows
 from tallyframe.operators.linelists import pack_fields
 from tallyframe.operators.occupations import match_occupations, occupation_lookup
+from tallyframe.operators.rejects import accepted, condense, rejected, with_raw
 from tallyframe.operators.rows import stack, with_costly_columns
 from tallyframe.sources.outputs import Output, Run
 
@@ -24,6 +25,8 @@ HOSPITAL = "1"
 UNKNOWN_AGES = {"00": None, "99": None}
 CENTURIES = (19, 20)
 
+FIELDS = ("deaths", "hospital_deaths", "mother_age_sum")
+
 
 def place_code(axis: str) -> Column:
     """The municipality code of ``residence`` or of ``occurrence``."""
@@ -46,26 +49,29 @@ def date_of_death() -> Column:
     )
 
 
-def _daily_counts(deaths: DataFrame) -> DataFrame:
+def _check_certificates(certificates: DataFrame) -> DataFrame:
+    """Checked certificates with their ``FIELDS``: one row per axis, or a single rejected one."""
     mother_age = F.when(F.col("idademae").rlike(r"\A[0-9]{2}\z"), recode("idademae", UNKNOWN_AGES))
-    described = with_costly_columns(
-        deaths,
+    deaths = with_costly_columns(
+        with_costly_columns(with_raw(certificates), real_date=date_of_death()),
         years=coded_age_years("idade"),
         sex=blank_to_null(recode("sexo", SEXES)),
-        mother_age=mother_age.cast("int"),
-    ).withColumn("age_group", F.coalesce(age_band(F.col("years")), F.lit("unknown")))
+        mother_age_sum=mother_age.cast("int"),
+    )
     places = [
         {"axis": F.lit(axis), "municipality_code": place_code(axis)} for axis in PLACE_COLUMNS
     ]
-    return (
-        described.select("*", stack(*places))
-        .groupBy("axis", "municipality_code", "real_date", "age_group", "sex")
-        .agg(
-            F.count("*").alias("deaths"),
-            F.count_if(F.col("lococor") == HOSPITAL).alias("hospital_deaths"),
-            F.sum("mother_age").alias("mother_age_sum"),
-        )
-    )
+    return deaths.select(
+        stack(*places),
+        "real_date",
+        F.coalesce(age_band(F.col("years")), F.lit("unknown")).alias("age_group"),
+        "sex",
+        F.lit(1).alias("deaths"),
+        F.col("lococor").eqNullSafe(HOSPITAL).cast("int").alias("hospital_deaths"),
+        "mother_age_sum",
+        F.when(F.isnull("real_date"), "bad_date").alias("reason"),
+        "raw",
+    ).where("reason IS NULL OR axis = 'residence'")
 
 
 def ingest_death_records(
@@ -78,16 +84,14 @@ def ingest_death_records(
     """
     if certificates.isEmpty():
         raise BadInputError("There are no death certificates")
-    dated = with_costly_columns(certificates, real_date=date_of_death())
-    reason = F.when(F.isnull("real_date"), "bad_date")
+    condensed = condense(_check_certificates(certificates), dict.fromkeys(FIELDS, F.sum))
+    counts = accepted(condensed).drop("input_rows")
     with Run(certificates.sparkSession, folder) as run:
-        quarantine(run, dated.withColumn("reason", reason).drop("real_date"), stop_on)
-        counts = run.save("counts", _daily_counts(dated.dropna(subset="real_date")))
-        packed = pack_fields(counts, ["deaths", "hospital_deaths", "mother_age_sum"])
+        quarantine(run, rejected(condensed), stop_on)
+        run.write("counts", counts)
         for axis in PLACE_COLUMNS:
-            rows = packed.where(F.col("axis") == axis).withColumn(
-                "source", F.lit(f"deaths_by_{axis}")
-            )
+            rows = pack_fields(counts.where(F.col("axis") == axis), FIELDS)
+            rows = rows.withColumn("source", F.lit(f"deaths_by_{axis}"))
             write_base_rows(run, rows, ["municipality_code", "age_group", "sex"], f"_{axis}")
             run.write(f"locations_{axis}", rows.select("municipality_code").distinct())
     return run

@@ -14,8 +14,9 @@ from tallyframe.operators.feeds import (
     accepted_facts,
     check_cells,
     location_list,
-    rejected_rows,
+    with_clean_dimensions,
 )
+from tallyframe.operators.rejects import condense, rejected
 from tallyframe.sources.outputs import Output, Run
 
 # The national feed: long rows whose values may have thousands separators and percent signs.
@@ -31,11 +32,11 @@ def ingest_feed(
     Beside them go the ``rejected`` rows, the ``fields``, and the raw and clean ``locations`` that
     have to be matched to canonical ones.
     """
-    cells = check_cells(rows, feed)
+    cells = condense(check_cells(rows, feed), {"val": F.sum} if feed.roll_up else {})
     with Run(rows.sparkSession, folder) as run:
-        quarantine(run, rejected_rows(cells), stop_on)
-        run.write("locations", location_list(rows, feed))
-        facts = run.save("facts", accepted_facts(cells, feed))
+        quarantine(run, rejected(cells), stop_on)
+        run.write("locations", location_list(cells, feed))
+        facts = run.save("facts", accepted_facts(with_clean_dimensions(cells, feed), feed))
         if not feed.roll_up:
             facts = facts.withColumn("data", F.create_map("field", "val")).drop("field", "val")
         write_base_rows(run, facts, feed.key)
@@ -50,11 +51,11 @@ def report_rejects(
     file_column: str = "file_name",
 ) -> Output:
     """Publish the ``outcomes`` of each file's rows with their shares, and the ``rejected`` rows."""
-    cells = check_cells(rows, feed)
+    cells = condense(check_cells(rows, feed).select(f"raw.{file_column}", "reason", "raw"), {})
     outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
-    counts = cells.groupBy(f"raw.{file_column}", outcome).agg(F.count("*").alias("row_count"))
+    counts = cells.groupBy(file_column, outcome).agg(F.sum("input_rows").alias("row_count"))
     share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy(file_column))
     with Run(rows.sparkSession, folder) as run:
-        quarantine(run, rejected_rows(cells), stop_on)
+        quarantine(run, rejected(cells), stop_on)
         run.write("outcomes", counts.withColumn("share", share))
     return run

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.jobs.common import quarantine
-from tallyframe.model import FACT_KEY, STORED_KEY
+from tallyframe.model import STORED_KEY
 from tallyframe.operators.datasets import fingerprint
-from tallyframe.operators.rollup import roll_up
+from tallyframe.operators.rejects import accepted, condense, rejected, with_raw
+from tallyframe.operators.rollup import VALUE_MEASURES, as_stored_rows, roll_up
+from tallyframe.operators.rows import blanks_to_null
 from tallyframe.plans.entities import HllSketch, ThetaSketch
 from tallyframe.plans.filters import ALL_TIME, Interval
 from tallyframe.plans.query import Groups, query
-from tallyframe.session import checkpoint
 from tallyframe.sources.datasource import Datasource
-from tallyframe.sources.json_rows import parse_fact_rows, unroll
+from tallyframe.sources.json_rows import parse_fact_rows
 from tallyframe.sources.outputs import Run
 
 
@@ -50,14 +51,14 @@ def index_fact_files(
     stop_on: Collection[str] = (),
 ) -> Datasource:
     """Build ``<folder>/datasource`` from fact rows; ``<folder>/report`` has the ``rejected``."""
-    parsed = parse_fact_rows(lines, dimensions, dates)
-    parsed = checkpoint(
-        parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-    )
+    parsed = parse_fact_rows(with_raw(lines), dimensions, dates)
+    entries = F.explode_outer(F.when(F.col("reason").isNull(), F.col("data"))).alias("field", "val")
+    facts = parsed.select("real_date", "source", entries, *dimensions, "reason", "raw")
+    stored = condense(as_stored_rows(blanks_to_null(facts, ["field"])), VALUE_MEASURES)
     with Run(lines.sparkSession, f"{folder}/report") as run:
-        quarantine(run, parsed.select(*lines.columns, "reason"), stop_on)
+        quarantine(run, rejected(stored), stop_on)
     datasource = Datasource(lines.sparkSession, f"{folder}/datasource")
-    datasource.replace(roll_up(unroll(parsed.where(F.isnull("reason"))), [*FACT_KEY, *dimensions]))
+    datasource.replace(accepted(stored).drop("input_rows"))
     return datasource
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tallyframe.functions.text import blank_to_null
 from tallyframe.jobs.common import BadInputError, quarantine
 from tallyframe.model import DIMENSIONS, PATH
-from tallyframe.operators import matching, places
+from tallyframe.operators import matching, names, places
+from tallyframe.operators.joins import as_lookup
 from tallyframe.operators.ordering import with_row_numbers
 from tallyframe.operators.profiling import extent
 from tallyframe.sources import json_rows
@@ -62,14 +63,16 @@ def canonicalize_base_rows(
     ``digest`` gives each field's count and dates.
     """
     rows = matching.canonicalize(json_rows.parse_base_rows(lines, dimensions), mapping)
-    rows = places.attach_metadata(rows, places.distinct_places(gazetteer).drop("entry_no"))
+    rows = places.attach_metadata(
+        rows, as_lookup(places.distinct_places(gazetteer).drop("entry_no"))
+    )
     reason = F.coalesce("reason", F.when(~F.col("matched"), "unmatched"))
     checked = rows.withColumns(
         {"reason": reason, "line": F.when(reason.isNotNull(), F.col("line"))}
     )
     with Run(lines.sparkSession, folder) as run:
         checked = run.save("rows", checked.drop("matched"))
-        quarantine(run, checked.select(*lines.columns, "reason"), stop_on)
+        quarantine(run, checked.select(*lines.columns, "reason").dropna(subset="reason"), stop_on)
         accepted = checked.where(F.isnull("reason"))
         shards = json_rows.to_fact_rows(accepted, [*dimensions, "lat", "lon"], nested)
         run.write(
@@ -83,7 +86,7 @@ def match_location_aliases(
     rows: DataFrame, mapping: DataFrame, gazetteer: DataFrame, folder: str
 ) -> Output:
     """Resolve the unmapped ``paths`` into ``new_mapping_rows`` and the ``unmatched``."""
-    resolved = matching.match_aliases(matching.unmapped_paths(rows, mapping), gazetteer)
+    resolved = names.match_aliases(matching.unmapped_paths(rows, mapping), gazetteer)
     last_entry = F.coalesce(mapping.agg(F.max("entry_no")).scalar(), F.lit(0))
     with Run(rows.sparkSession, folder) as run:
         paths = run.save("paths", resolved)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tallyframe.functions.dates import ISO_DATE
 from tallyframe.jobs.common import quarantine, write_base_rows
 from tallyframe.operators import uploads
-from tallyframe.operators.feeds import Feed, accepted_facts, check_cells
+from tallyframe.operators.feeds import Feed, accepted_facts, check_cells, with_clean_dimensions
+from tallyframe.operators.rejects import condense, rejected
 from tallyframe.sources.delimited import write_cells
 from tallyframe.sources.outputs import Output, Run
 
@@ -42,13 +43,13 @@ def ingest_uploads(
     )
     headers = uploads.read_headers(lines)
     records = uploads.read_records(lines, headers)
-    problems = records.select(
-        "file_path", "line_no", "line", uploads.line_problem().alias("reason")
-    )
     cells = check_cells(uploads.wildcard_cells(records, [feed.date_column, *dimensions]), feed)
+    # It is whole lines that are rejected here, not their cells.
+    by_line = cells.withColumns({"reason": F.col("raw.problem"), "raw": F.col("raw.line")})
+    cells = condense(with_clean_dimensions(by_line, feed), {"val": F.sum})
     with Run(lines.sparkSession, folder) as run:
-        quarantine(run, problems, stop_on)
-        run.write("files_without_fields", headers.where(F.size(uploads.wildcard_names()) == 0))
+        quarantine(run, rejected(cells), stop_on)
+        run.write("files_without_fields", headers.where(F.size("wildcards") == 0))
         facts = run.save("facts", accepted_facts(cells, feed))
         write_base_rows(run, facts, dimensions)
         run.write("locations", facts.select(*dimensions).distinct())
@@ -58,15 +59,14 @@ def ingest_uploads(
 def merge_files(lines: DataFrame, folder: str) -> Output:
     """Publish files whose columns drift in one layout, that of the newest file first.
 
-    The ``rows`` are also written as compressed ``csv``, and ``files`` tells the lines read and
-    rejected of each. The note ``names`` lists the merged columns.
+    ``rows`` has every data line, with null cells if it is broken. The others are also written as
+    compressed ``csv``, ``files`` counts the lines of each file, and the note ``names`` lists the
+    merged columns.
     """
     headers = uploads.read_headers(lines)
     names = uploads.merged_names(headers)
-    records = uploads.read_records(lines, headers)
-    counts = uploads.line_counts(records, headers)
     with Run(lines.sparkSession, folder, names=names) as run:
-        run.write("files", counts.select("file_path", "data_lines", "broken_lines"))
-        rows = run.save("rows", uploads.align_records(records, names))
-        run.write("csv", rows, partial(write_cells, names=names))
+        rows = run.save("rows", uploads.align_records(uploads.read_records(lines, headers), names))
+        run.write("csv", rows.dropna(subset="cells"), partial(write_cells, names=names))
+        run.write("files", uploads.count_lines(rows, headers.select("file_path")))
     return run

@@ -7,16 +7,20 @@ scans: one for the latest dates, and one over just the periods that these select
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tallyframe.functions.calendars import DAY, MONTH, WEEK
-from tallyframe.functions.text import first_match, null_to_blank
+from tallyframe.functions.calendars import DAY, MONTH, WEEK, Calendar
+from tallyframe.functions.text import first_match, is_allowed, null_to_blank
 from tallyframe.operators.joins import as_lookup
-from tallyframe.plans.filters import Interval, field
+from tallyframe.plans.calculations import LastDate
+from tallyframe.plans.filters import NO_FILTER, NOTHING, And, Filter, Interval, field
+from tallyframe.plans.groups import Dimension, Period
+from tallyframe.plans.query import Fields, query
 from tallyframe.session import checkpoint, collect_settings
 
 GRANULARITIES = {"day": DAY, "week": WEEK, "month": MONTH}
@@ -46,22 +50,61 @@ def _of_field(field_column: Column | str, value: str) -> Column:
     return F.when(F.equal_null("field", field_column), F.col(value))
 
 
+def _members(test: Column) -> Column:
+    return F.array_compact(F.coalesce(test["members"], F.array()))
+
+
+def _is_inverted(test: Column) -> Column:
+    return test["invert"].eqNullSafe(True)
+
+
+def _value_lists(dimension: str) -> dict[str, Column]:
+    """An alert's filters on one dimension, as the two lists that ``is_allowed`` takes."""
+    own = F.filter("filters", lambda test: test["dimension"] == dimension)
+    only = F.aggregate(
+        F.transform(F.filter(own, lambda test: ~_is_inverted(test)), _members),
+        F.lit(None).cast("array<string>"),
+        lambda so_far, members: F.array_intersect(F.coalesce(so_far, members), members),
+    )
+    excluded = F.flatten(F.transform(F.filter(own, _is_inverted), _members))
+    return {f"only_{dimension}": only, f"not_{dimension}": excluded}
+
+
+def _with_plain_filters(definitions: DataFrame, tested: Sequence[str]) -> DataFrame:
+    """Reduce the nested filters, once per alert, to columns that are cheap to test per fact."""
+
+    def fails_on_blank(test: Column) -> Column:
+        is_unknown = ~test["dimension"].isin(*tested).eqNullSafe(True)
+        return is_unknown & (F.array_contains(_members(test), "") == _is_inverted(test))
+
+    name = F.col("dimension_name")
+    columns = {
+        "keeps_blanks": name.isNull() | F.array_contains("filters.dimension", name),
+        "matches_nothing": F.exists("filters", fails_on_blank),
+    }
+    for dimension in tested:
+        columns |= _value_lists(dimension)
+    return definitions.withColumns(columns).drop("filters")
+
+
 class Alerts:
     """A table of alert definitions, for facts or stored rows with the given columns.
 
     An alert sums its one or two fields per value of ``dimension_name``, over the facts that pass
-    all its ``filters``. A dimension that is missing, unknown or no text reads as empty text.
+    all its ``filters``. A dimension that is missing, unknown or no text reads as empty text. An
+    empty value is reported only if a filter names that dimension.
     """
 
     def __init__(self, definitions: DataFrame, columns: StructType) -> None:
         needs = definitions.select(_fields_of_alert(), "filters.dimension", "dimension_name")
         needs = collect_settings(needs.distinct(), "combinations of alert fields and dimensions")
+        filtered = {"field"} | {name for _, names, _ in needs for name in names}
+        used = filtered | {name for _, _, name in needs}
         texts = [column.name for column in columns if isinstance(column.dataType, StringType)]
-        self.definitions = definitions
         self.facts_used = field(*sorted({name for names, _, _ in needs for name in names}))
-        self._tested = {"field"} | {name for _, names, _ in needs for name in names or []}
-        used = self._tested | {name for _, _, name in needs}
         self.dimensions = [name for name in texts if name in used]
+        self._tested = [name for name in texts if name in filtered]
+        self._definitions = _with_plain_filters(definitions, self._tested)
 
     def latest_dates(self, facts: DataFrame) -> DataFrame:
         """The few rows that stand in for all facts in ``periods``. It can take its own output."""
@@ -80,7 +123,7 @@ class Alerts:
         the last day on which any had. A daily alert has a second row for the day before, whose
         facts may have come late.
         """
-        per_field = self.definitions.withColumn("field", F.explode(_fields_of_alert()))
+        per_field = self._definitions.withColumn("field", F.explode(_fields_of_alert()))
         latest = (
             latest_dates.join(per_field, "field")
             .where(self._concerns_alert())
@@ -103,10 +146,10 @@ class Alerts:
             }
         )
         days_back = F.sequence(F.lit(0), ((unit == "day") & skipped.isNull()).cast("int"))
-        planned = self.definitions.join(latest, "alert_id", "left")
+        planned = self._definitions.join(latest, "alert_id", "left")
         return checkpoint(
             planned.withColumn("_back", F.explode(days_back)).select(
-                *self.definitions.columns,
+                *self._definitions.columns,
                 F.date_sub(start, "_back").alias("period_start"),
                 F.date_sub(end, "_back").alias("period_end"),
                 skipped.alias("skipped"),
@@ -115,7 +158,7 @@ class Alerts:
 
     def fired(self, facts: DataFrame, periods: DataFrame) -> DataFrame:
         """One row for each check that passes on a value of its alert's dimension."""
-        checks = self.definitions.select(
+        checks = self._definitions.select(
             "alert_id", "right_field", F.posexplode("checks").alias("_position", "check")
         )
         check_no = (F.col("_position") + 1).alias("check_no")
@@ -158,14 +201,9 @@ class Alerts:
 
     def _concerns_alert(self) -> Column:
         """Whether a fact passes its alert's filters, and has a value to be reported under."""
-
-        def passes(test: Column) -> Column:
-            among = F.array_contains(test["members"], self._value(test["dimension"]))
-            return among.eqNullSafe(True) != test["invert"].eqNullSafe(True)
-
-        name = F.col("dimension_name")
-        keeps_blanks = name.isNull() | F.array_contains("filters.dimension", name)
-        return (keeps_blanks | (self._value(name) != "")) & F.forall("filters", passes)
+        has_value = F.col("keeps_blanks") | (self._value(F.col("dimension_name")) != "")
+        allowed = [is_allowed(name, f"only_{name}", f"not_{name}") for name in self._tested]
+        return reduce(operator.and_, allowed, has_value & ~F.col("matches_nothing"))
 
 
 def _check_passes() -> Column:
@@ -174,3 +212,29 @@ def _check_passes() -> Column:
     outcomes = {sign: compare(reported, other) for sign, compare in OPERATIONS.items()}
     has_all_fields = F.isnull("right_field") | compared.isNotNull()
     return has_all_fields & _choose(check["operation"], outcomes)
+
+
+def check_calculations(
+    facts: DataFrame,
+    fields: Fields,
+    check: Column,
+    calendar: Calendar,
+    dimensions: Sequence[str] = (),
+    where: Filter = NO_FILTER,
+) -> DataFrame:
+    """One alert on any calculations, such as formulas, where ``Alerts`` knows only sums.
+
+    It returns the rows of the general query that meet ``check`` in the latest period for which all
+    fields have facts, and for days also in the one before.
+    """
+    groups = [Dimension(name, include_null=False) for name in dimensions]
+    where &= And(group.filter for group in groups)
+    latest = {name: LastDate(value.facts_used(facts.schema)) for name, value in fields.items()}
+    dates = tuple(query(facts, latest, where=where).first() or [None])
+    period = NOTHING
+    if None not in dates:
+        day = F.lit(min(dates))
+        bounds = F.date_sub(calendar.start(day), int(calendar == DAY)), calendar.end(day)
+        period = Interval(*facts.sparkSession.range(1).select(*bounds).first())
+    result = query(facts, fields, [Period("period_start", calendar), *groups], where & period)
+    return result.where(check)

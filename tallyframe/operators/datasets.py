@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from tallyframe.functions.text import quoted
 from tallyframe.model import PATH
 from tallyframe.operators.joins import join_on
-from tallyframe.operators.rows import blanks_to_null
-
-_COPIES_PER_CHUNK = 10_000
+from tallyframe.operators.rows import blanks_to_null, repeat_rows
+from tallyframe.session import checkpoint
 
 
 def union_sources(
@@ -49,10 +48,7 @@ def new_rows(previous: DataFrame, current: DataFrame) -> DataFrame:
         current.select(*shared, F.lit(1).alias("_current"))
     )
     counted = both.groupBy(*shared).agg((F.min("_current") * F.count("*")).alias("_copies"))
-    starts = F.sequence(F.lit(1), "_copies", F.lit(_COPIES_PER_CHUNK))
-    chunks = counted.where("_copies > 0").withColumn("_start", F.explode(starts)).hint("rebalance")
-    chunk = F.sequence("_start", F.least("_copies", F.col("_start") + (_COPIES_PER_CHUNK - 1)))
-    return chunks.withColumn("_copy", F.explode(chunk)).select(*shared)
+    return repeat_rows(checkpoint(counted.where("_copies > 0")), "_copies")
 
 
 def field_sources(facts: DataFrame) -> DataFrame:

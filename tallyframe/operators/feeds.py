@@ -20,7 +20,8 @@ from tallyframe.functions.text import (
     slug,
 )
 from tallyframe.model import FACT_KEY, PATH
-from tallyframe.operators.rows import stack, with_costly_columns
+from tallyframe.operators.rejects import accepted, with_raw
+from tallyframe.operators.rows import repeat_rows, stack, with_costly_columns
 
 # A column whose name starts with this holds the field named by the rest.
 WILDCARD = "*field_"
@@ -107,31 +108,30 @@ def _as_long(rows: DataFrame, feed: Feed) -> DataFrame:
     return long.withColumns({"field": F.col("_field"), "val": F.col("_val")})
 
 
-def check_cells(rows: DataFrame, feed: Feed) -> DataFrame:
-    """One row per cell: the fact that it gives or the ``reason`` why not, and its ``raw`` row.
-
-    The reasons, of which the first that applies counts, are ``empty_date``, ``bad_date``,
-    ``bad_value``, ``bad_field`` and ``no_data``.
-    """
-    cells = _as_long(prepare(rows.withColumn("_raw", F.struct("*")), feed), feed)
+def _parse(cells: DataFrame, feed: Feed) -> DataFrame:
+    """Read the date, field id and value; ``_date`` and ``_value`` keep what was written."""
     value = F.regexp_replace("val", f"(?i){feed.value_noise}", "") if feed.value_noise else "val"
-    cells = cells.withColumns(
-        {
-            "_date": blank_to_null(F.trim(as_column(feed.date_column))),
-            "_value": blank_to_null(F.trim(value)),
-        }
-    )
+    written = {"_date": as_column(feed.date_column), "_value": value}
+    cells = cells.withColumns({name: blank_to_null(F.trim(text)) for name, text in written.items()})
     name, number = F.col("field"), parse_number("_value")
     if feed.count_categories:
         category = F.when(number.isNull(), F.col("_value"))
         name = F.coalesce(F.concat(name, F.lit(" - "), category), name)
-        number = F.when(category.isNotNull(), 1.0).otherwise(number)
-    parsed = with_costly_columns(
+        number = F.coalesce(number, F.when(F.col("_value").isNotNull(), 1.0))
+    return with_costly_columns(
         cells,
         real_date=parse_date("_date", *feed.date_layouts),
         field=slug(name, feed.prefix),
         val=number,
     )
+
+
+def check_cells(rows: DataFrame, feed: Feed) -> DataFrame:
+    """One checked row per cell: the fact that it gives, with its dimensions as they were written.
+
+    Of the reasons to reject it, the first that applies counts: ``empty_date``, ``bad_date``,
+    ``bad_value``, ``bad_field`` or ``no_data``.
+    """
     no_number = F.col("val").isNull()
     reason = first_match(
         {
@@ -142,31 +142,34 @@ def check_cells(rows: DataFrame, feed: Feed) -> DataFrame:
             "no_data": no_number | (F.col("val") == 0) if feed.exclude_zeros else no_number,
         }
     )
-    return parsed.select(
-        *[feed.clean(dimension).alias(dimension) for dimension in feed.dimensions],
-        *[
-            filled_elements(F.array(*[clean_text(as_column(part)) for part in parts])).alias(name)
-            for name, parts in feed.multi_valued.items()
-        ],
+    lists = [
+        filled_elements(F.array(*[clean_text(part) for part in parts])).alias(name)
+        for name, parts in feed.multi_valued.items()
+    ]
+    return _parse(_as_long(prepare(with_raw(rows), feed), feed), feed).select(
+        *feed.dimensions,
+        *lists,
         "real_date",
         F.lit(feed.source).alias("source") if feed.source else "source",
         "field",
         "val",
+        F.lit(1).alias("input_rows"),
         reason.alias("reason"),
-        F.col("_raw").alias("raw"),
+        "raw",
     )
 
 
-def rejected_rows(cells: DataFrame) -> DataFrame:
-    """The raw rows of the cells that gave no fact, with the ``reason``."""
-    return cells.where(F.col("reason").isNotNull()).select("raw.*", "reason")
+def with_clean_dimensions(cells: DataFrame, feed: Feed) -> DataFrame:
+    """Replace the dimensions as they were written by their clean values."""
+    return cells.withColumns({dimension: feed.clean(dimension) for dimension in feed.dimensions})
 
 
 def accepted_facts(cells: DataFrame, feed: Feed) -> DataFrame:
     """The facts of checked cells, with the number of ``input_rows`` behind each."""
     key = [*feed.key, *FACT_KEY]
-    facts = cells.where(F.col("reason").isNull()).select(*key, "val")
+    facts = accepted(cells).select(*key, "val", "input_rows")
     if not feed.roll_up:
+        facts = repeat_rows(facts, "input_rows")
         if feed.tracer_field:
             tracers = facts.withColumns({"field": F.lit(feed.tracer_field), "val": F.lit(1.0)})
             facts = facts.unionByName(tracers.distinct())
@@ -175,12 +178,17 @@ def accepted_facts(cells: DataFrame, feed: Feed) -> DataFrame:
     if feed.tracer_field:
         facts = facts.withColumn("field", F.explode(F.array("field", F.lit(feed.tracer_field))))
         total = F.when(F.col("field") == feed.tracer_field, 1.0).otherwise(total)
-    return facts.groupBy(*key).agg(total.alias("val"), F.count("*").alias("input_rows"))
+    return facts.groupBy(*key).agg(total.alias("val"), F.sum("input_rows").alias("input_rows"))
+
+
+def feed_facts(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The facts of a feed, for when the rejected rows are of no interest."""
+    return accepted_facts(with_clean_dimensions(check_cells(rows, feed), feed), feed)
 
 
-def location_list(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Each distinct combination of a feed's dimensions, as ``raw_<name>`` and ``clean_<name>``."""
-    spellings = prepare(rows, feed).select(*feed.dimensions).fillna("").distinct()
+def location_list(cells: DataFrame, feed: Feed) -> DataFrame:
+    """Each distinct combination of the dimensions, as ``raw_<name>`` and ``clean_<name>``."""
+    spellings = cells.select(*feed.dimensions).fillna("").distinct()
     return spellings.select(
         *[F.col(name).alias(f"raw_{name}") for name in feed.dimensions],
         *[feed.clean(name).alias(f"clean_{name}") for name in feed.dimensions],

@@ -6,28 +6,24 @@ on how many indicators there are.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import blank_to_null, field_label, first_filled
+from tallyframe.functions.text import (
+    all_matches,
+    blank_to_null,
+    field_label,
+    filled_elements,
+    first_filled,
+)
 from tallyframe.operators.datasets import field_sources
-from tallyframe.operators.joins import first_per_key
+from tallyframe.operators.joins import as_lookup, first_per_key
 from tallyframe.operators.rollup import roll_up
 from tallyframe.plans.calculations import Count, Sum
-from tallyframe.plans.catalog import (
-    COMPOSITE,
-    FORMULA,
-    KINDS,
-    OWN_FIELD_KINDS,
-    SUM,
-    WEIGHTED_AVG,
-    child_names,
-)
+from tallyframe.plans.catalog import COMPOSITE, FORMULA, KINDS, OWN_FIELD_KINDS, SUM, WEIGHTED_AVG
 from tallyframe.plans.filters import field
-from tallyframe.plans.formulas import Expression, FormulaError, evaluation_layers
 from tallyframe.plans.groups import group_names
 from tallyframe.plans.query import Groups, query
 from tallyframe.session import collect_settings
@@ -71,112 +67,36 @@ def as_indicator_rows(facts: DataFrame, catalog: DataFrame, dimensions: Sequence
     return daily.join(indicator_fields(catalog).select("field", "indicator_id"), "field")
 
 
-@dataclass(frozen=True)
-class _Definition:
-    inputs: Sequence[str]
-    column: Callable[[Callable[[str], Column]], Column]
-    is_formula: bool
-
-
-class FormulaSet:
-    """The formulas of a catalog, in which a name is another derived entry or else a field's sum.
-
-    ``skipped`` gives the reason for each entry that can't be evaluated.
-    """
-
-    def __init__(self, catalog: DataFrame) -> None:
-        derived = catalog.where(F.col("kind").isin(FORMULA, COMPOSITE))
-        self._definitions: dict[str, _Definition] = {}
-        self.skipped: dict[str, str] = {}
-        for entry in collect_settings(derived, "derived indicators"):
-            try:
-                self._definitions[entry["indicator_id"]] = self._define(entry)
-            except FormulaError as error:
-                self.skipped[entry["indicator_id"]] = str(error)
-        self._raw_fields: dict[str, set[str]] = {}
-        layers = evaluation_layers({name: d.inputs for name, d in self._definitions.items()})
-        self._layers = [[name for name in layer if self._resolve(name)] for layer in layers]
-        for name in self._definitions.keys() - self._raw_fields.keys():
-            self.skipped.setdefault(name, "Lies on a cycle or depends on one")
-
-    @staticmethod
-    def _define(entry) -> _Definition:
-        if entry["kind"] == FORMULA:
-            expression = Expression(entry["formula"] or "")
-            return _Definition(expression.names, expression.column, True)
-        names = child_names(entry)
-        return _Definition(names, lambda value_of: sum(map(value_of, names), F.lit(0.0)), False)
-
-    def _resolve(self, name: str) -> bool:
-        """Note the raw fields of an entry whose inputs are resolved; false if one was skipped."""
-        inputs = self._definitions[name].inputs
-        if broken := [used for used in inputs if used in self.skipped]:
-            self.skipped[name] = f"Depends on the skipped indicator {broken[0]!r}"
-            return False
-        self._raw_fields[name] = set().union(*[self._raw_fields.get(n, {n}) for n in inputs])
-        return True
-
-    def evaluate(self, facts: DataFrame, groups: Groups) -> DataFrame:
-        """Each formula's ``val`` in every group where a field that it reaches has a fact."""
-        keys, raw = group_names(groups), sorted(set().union(*self._raw_fields.values()))
-        totals = query(facts, {"total": Sum()}, ["field", *groups], field(*raw))
-        by_field = F.map_from_entries(F.collect_list(F.struct("field", "total")))
-        rows = totals.groupBy(*keys).agg(by_field.alias("_sums"))
-        # One column per entry, added layer by layer: inlining would grow exponentially with depth.
-        columns = {name: f"_value{i}" for i, name in enumerate([*raw, *self._raw_fields])}
-        rows = rows.withColumns(
-            {columns[n]: F.coalesce(F.col("_sums")[n], F.lit(0.0)) for n in raw}
-        )
-        for layer in self._layers:
-            rows = rows.withColumns(
-                {
-                    columns[n]: self._definitions[n].column(lambda used: F.col(columns[used]))
-                    for n in layer
-                }
-            )
-        formulas = [name for name in self._raw_fields if self._definitions[name].is_formula]
-        values = F.array(
-            *[
-                F.struct(
-                    F.lit(n), F.lit(sorted(self._raw_fields[n])), F.col(columns[n]).alias("val")
-                )
-                for n in formulas
-            ]
-        ).cast("array<struct<indicator_id: string, reaches: array<string>, val: double>>")
-        return (
-            rows.select(*keys, F.map_keys("_sums").alias("_present"), F.inline(values))
-            .where(F.arrays_overlap("reaches", "_present"))
-            .select("indicator_id", *keys, "val")
-        )
+def _declarable(catalog: DataFrame) -> list[str]:
+    """The dimensions for which a composite's child can declare a value."""
+    return [
+        name for name in catalog.schema["children"].dataType.elementType.names if name != "field"
+    ]
 
 
 def composite_children(catalog: DataFrame) -> DataFrame:
     """Each ``child`` of a composite, with the required dimensions that it is ``missing``."""
-    declarable = [
-        name for name in catalog.schema["children"].dataType.elementType.names if name != "field"
-    ]
-    declared = F.array(*[F.when(F.col("child")[name] != "", name) for name in declarable])
-    required = F.array_compact(F.coalesce("required_dimensions", F.array()))
+    declared = all_matches({name: F.col("child")[name] != "" for name in _declarable(catalog)})
+    required = filled_elements(F.coalesce("required_dimensions", F.array()))
     children = catalog.where(F.col("kind") == COMPOSITE).select(
         "indicator_id", "required_dimensions", F.posexplode("children").alias("position", "child")
     )
-    return children.select(
-        "indicator_id",
-        "position",
-        "child.field",
-        "child",
-        F.array_except(required, declared).alias("missing"),
-    )
+    missing = F.array_except(required, declared).alias("missing")
+    return children.select("indicator_id", "position", "child.field", "child", missing)
 
 
 def composite_rows(facts: DataFrame, catalog: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """The facts of complete children under their composites, with the values that these declare."""
     complete = composite_children(catalog).where(F.size("missing") == 0).drop("missing")
     children = first_per_key(complete, ["indicator_id", "field"], "position")
-    names = [row[0] for row in collect_settings(complete.select("field"), "children of composites")]
-    declarable = [name for name in dimensions if name in children.schema["child"].dataType.names]
-    rows = field(*names).apply(facts).join(children, "field")
-    rows = rows.withColumns({name: first_filled(f"child.{name}", name) for name in declarable})
+    # The join alone would not let the scan skip the other fields.
+    names = [name for (name,) in collect_settings(complete.select("field"), "children")]
+    declared = {
+        name: first_filled(f"child.{name}", name)
+        for name in _declarable(catalog)
+        if name in dimensions
+    }
+    rows = field(*names).apply(facts).join(as_lookup(children), "field").withColumns(declared)
     return query(rows, {"val": Sum(), "facts": Count()}, ["indicator_id", "real_date", *dimensions])
 
 

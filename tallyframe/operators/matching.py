@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import blank_to_null, clean_text
 from tallyframe.model import PATH
 from tallyframe.operators.codes import match_codes
 from tallyframe.operators.joins import as_lookup, join_on, last_per_key
-from tallyframe.operators.places import deepest_level, distinct_places
-from tallyframe.operators.rows import blanks_to_null, spread, stack, with_costly_columns
-from tallyframe.session import checkpoint
+from tallyframe.operators.places import deepest_level
+from tallyframe.operators.rows import blanks_to_null, with_costly_columns
 
 
 def _canonical(levels: Sequence[str]) -> list[str]:
@@ -38,7 +37,11 @@ def canonicalize(rows: DataFrame, mapping: DataFrame, levels: Sequence[str] = PA
         level: F.when(matched, F.col(f"_target.canonical_{level}")).otherwise(F.col(level))
         for level in levels
     }
-    return join_on(rows, targets, levels).withColumns(path | {"matched": matched}).drop("_target")
+    return (
+        join_on(rows, as_lookup(targets), levels)
+        .withColumns(path | {"matched": matched})
+        .drop("_target")
+    )
 
 
 def audit_mapping(mapping: DataFrame, levels: Sequence[str] = PATH) -> DataFrame:
@@ -107,131 +110,6 @@ def unmapped_paths(rows: DataFrame, mapping: DataFrame, levels: Sequence[str] =
     return unknown.groupBy(*levels).agg(F.sum("count").alias("input_rows"))
 
 
-def match_aliases(
-    paths: DataFrame, gazetteer: DataFrame, levels: Sequence[str] = PATH
-) -> DataFrame:
-    """Resolve paths from the top down by name or alias, ignoring case, into ``canonical_<level>``.
-
-    At each level the candidates are the places that agree with the levels resolved so far, and
-    a name beats an alias. Resolving stops at the first level without exactly one best place.
-    ``matched`` tells whether it reached the deepest level of the path.
-    """
-    places_by_spelling = as_lookup(_places_by_spelling(gazetteer, levels))
-    blank = F.lit([None] * len(levels)).cast("array<string>")
-    rows = paths.withColumns({"_resolved": blank, "matched": F.coalesce(*levels).isNotNull()})
-
-    def agrees(place: Column) -> Column:
-        differs = F.zip_with(
-            place, "_resolved", lambda own, known: known.isNotNull() & ~known.eqNullSafe(own)
-        )
-        return ~F.array_contains(differs, True)
-
-    for position, level in enumerate(levels):
-        spelled = (F.col("_level") == position) & (F.col("_spelling") == F.lower(level))
-        by_name, by_alias = F.filter("_named", agrees), F.filter("_aliased", agrees)
-        found = with_costly_columns(
-            rows.join(places_by_spelling, spelled, "left"),
-            _fits=F.when(F.size(by_name) > 0, by_name).otherwise(by_alias),
-        )
-        resolves = F.col("matched") & F.array_size("_fits").eqNullSafe(1)
-        rows = found.withColumns(
-            {
-                "_resolved": F.when(resolves, F.get("_fits", 0)).otherwise(F.col("_resolved")),
-                "matched": resolves | (F.col("matched") & F.col(level).isNull()),
-            }
-        ).select(*rows.columns)
-    return rows.select(
-        *levels,
-        *[F.get("_resolved", i).alias(name) for i, name in enumerate(_canonical(levels))],
-        "matched",
-        *[name for name in paths.columns if name not in levels],
-    )
-
-
-def _places_by_spelling(gazetteer: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """Per level and lower-case spelling, the paths that have it as their name and as an alias."""
-    spellings = F.concat(F.array(F.coalesce(*reversed(levels))), F.coalesce("aliases", F.array()))
-    entries = blanks_to_null(gazetteer, levels).select(
-        deepest_level(levels).alias("_level"),
-        F.array(*levels).alias("path"),
-        F.posexplode(spellings).alias("position", "spelling"),
-    )
-    is_name = F.col("position") == 0
-    return entries.groupBy("_level", F.lower("spelling").alias("_spelling")).agg(
-        F.collect_set(F.when(is_name, F.col("path"))).alias("_named"),
-        F.collect_set(F.when(~is_name, F.col("path"))).alias("_aliased"),
-    )
-
-
-def suggest_matches(
-    paths: DataFrame, gazetteer: DataFrame, level: str, count: int = 5, levels: Sequence[str] = PATH
-) -> DataFrame:
-    """The ``count`` places of ``level`` whose names are closest to that of each unknown path.
-
-    Candidates are the siblings under the path's parent or, if it has none, the whole level. The
-    ``score`` is 1 minus the edit distance over the longer length. Paths that share a name and
-    candidates are scored once.
-    """
-    depth = levels.index(level)
-    path, parent = levels[: depth + 1], F.array(*levels[:depth]).cast("array<string>")
-    anywhere = F.array().cast("array<string>")
-    places = distinct_places(gazetteer, levels).where(deepest_level(levels) == depth)
-    candidates = places.select(
-        stack({"_block": parent}, {"_block": anywhere}),
-        F.col("entry_no").alias("candidate_entry_no"),
-        F.col(level).alias("candidate_name"),
-        F.lower(level).alias("_candidate"),
-        F.length(F.lower(level)).alias("_length"),
-    )
-    unknown = join_on(
-        paths.select(*path).dropna(subset=[level]).distinct(), places, path, "left_anti"
-    )
-    families = places.select(parent.alias("_block")).distinct()
-    asked = checkpoint(
-        unknown.join(families, parent == F.col("_block"), "left").select(
-            *path,
-            F.col("_block").isNotNull().alias("among_siblings"),
-            F.coalesce("_block", anywhere).alias("_block"),
-            F.lower(level).alias("_name"),
-        )
-    )
-    closest = _closest(asked.select("_block", "_name").distinct(), candidates.distinct(), count)
-    return asked.join(closest, ["_block", "_name"]).select(
-        *path, "rank_no", "candidate_entry_no", "candidate_name", "score", "among_siblings"
-    )
-
-
-def _closest(names: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
-    """The exact best candidates for each name, without scoring those that can't be among them.
-
-    Two names score at most the ratio of their lengths. So the candidates of about equal length
-    are scored first, and the worst score that they place then rules out most other lengths.
-    """
-    candidates = as_lookup(candidates)
-    per_name = Window.partitionBy("_block", "_name")
-    length = F.length("_name")
-
-    def scored(rows: DataFrame, lengths: Column) -> DataFrame:
-        pairs = spread(rows).select("_block", "_name", F.explode(lengths).alias("_length"))
-        score = 1 - F.levenshtein("_name", "_candidate") / F.greatest(length, "_length")
-        return pairs.join(candidates, ["_block", "_length"]).withColumn("score", score)
-
-    def best(pairs: DataFrame) -> DataFrame:
-        rank = F.row_number().over(per_name.orderBy(F.desc("score"), "candidate_entry_no"))
-        return pairs.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
-
-    near = F.sequence(length - 1, length + 1)
-    first = checkpoint(best(scored(names, near)))
-    to_beat = first.where(F.col("rank_no") == count).select("_block", "_name", "score")
-    longest = F.least(
-        F.ceil(F.try_divide(length, "score")), candidates.agg(F.max("_length")).scalar()
-    )
-    bounded = names.join(to_beat, ["_block", "_name"], "left").withColumn("_longest", longest)
-    shortest = F.floor(length * F.coalesce("score", F.lit(0.0)))
-    others = F.array_except(F.sequence(shortest, "_longest").cast("array<int>"), near)
-    return best(first.drop("rank_no").unionByName(scored(bounded, others)))
-
-
 def match_place_codes(
     rows: DataFrame,
     code: Column,

@@ -12,14 +12,14 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import null_to_blank
+from tallyframe.functions.text import is_allowed, null_to_blank
 from tallyframe.operators.joins import join_on
 from tallyframe.operators.rollup import roll_up
 from tallyframe.plans.calculations import Count, Sum
-from tallyframe.plans.filters import NO_FILTER, And, Filter, In, field, union
+from tallyframe.plans.filters import NO_FILTER, NOTHING, And, Filter, In, union
 from tallyframe.plans.groups import group_names
 from tallyframe.plans.query import Fields, Groups, query
 from tallyframe.session import checkpoint, collect_settings
@@ -27,8 +27,6 @@ from tallyframe.session import checkpoint, collect_settings
 CONTROLLED = ("state", "source")
 PROTECTED = ("patient_id",)
 
-_NOTHING = field()
-
 
 def policy_units(policies: DataFrame, controlled: Sequence[str] = CONTROLLED) -> DataFrame:
     """One row per unit, with two lists for each controlled dimension.
@@ -53,12 +51,6 @@ def policy_units(policies: DataFrame, controlled: Sequence[str] = CONTROLLED) ->
     return filters.groupBy("user_id", "unit").agg(*pooled)
 
 
-def _allows(name: str) -> Column:
-    value = null_to_blank(name)
-    listed = F.coalesce(F.array_contains(f"only_{name}", value), F.lit(True))
-    return listed & ~F.array_contains(f"not_{name}", value)
-
-
 def authorized_totals(
     facts: DataFrame,
     policies: DataFrame,
@@ -80,9 +72,8 @@ def authorized_totals(
     values = cells.select(*controlled).distinct().withColumn("_listed", offered)
     units = policy_units(policies, controlled)
     units = units.withColumn("_listed", F.explode_outer(f"only_{controlled[0]}"))
-    grants = join_on(values, units, ["_listed"], "inner").where(
-        reduce(and_, map(_allows, controlled))
-    )
+    allowed = reduce(and_, [is_allowed(name, f"only_{name}", f"not_{name}") for name in controlled])
+    grants = join_on(values, units, ["_listed"], "inner").where(allowed)
     visible = join_on(cells, grants.select("user_id", *controlled).distinct(), controlled, "inner")
     return query(visible, {"total": Sum(), "facts": Count()}, ["user_id", *by])
 
@@ -111,11 +102,11 @@ class Access:
 
         own = policy_units(policies.where(F.col("user_id") == user_id), controlled)
         units = [And(allowed(u, n) for n in controlled) for u in collect_settings(own, "policies")]
-        return cls(union(units) if units else _NOTHING, () if may_see_cases else PROTECTED)
+        return cls(union(units), () if may_see_cases else PROTECTED)
 
     def query(
         self, facts: DataFrame, fields: Fields, groups: Groups = (), where: Filter = NO_FILTER
     ) -> DataFrame:
         """The general query as this user; grouping by a hidden dimension gives no rows."""
         refused = any(name in self.hidden for name in group_names(groups))
-        return query((_NOTHING if refused else self.filter).apply(facts), fields, groups, where)
+        return query((NOTHING if refused else self.filter).apply(facts), fields, groups, where)

@@ -10,6 +10,8 @@ from pyspark.sql.types import StringType
 
 from tallyframe.functions.text import quoted
 
+_COPIES_PER_CHUNK = 100_000
+
 
 def blanks_to_null(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Make empty text null in those of ``columns`` that hold text."""
@@ -41,6 +43,22 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, stack(columns))
 
 
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its column ``copies``, which is at least 1, says.
+
+    A row with very many copies is cut into chunks for several tasks. This reads ``rows`` twice.
+    """
+    count = F.col(copies)
+    starts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_CHUNK)))
+    chunks = (
+        rows.where(count > _COPIES_PER_CHUNK)
+        .withColumn("_start", starts)
+        .withColumn(copies, F.least(count - F.col("_start"), F.lit(_COPIES_PER_CHUNK)))
+    )
+    bounded = rows.where(count <= _COPIES_PER_CHUNK).union(spread(chunks.drop("_start")))
+    return bounded.withColumn(copies, F.explode(F.sequence(F.lit(1), count))).drop(copies)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly before a step that multiplies them.
 

@@ -46,7 +46,7 @@ def fill_periods(result: DataFrame, series: Sequence[str], period: Period) -> Da
         F.coalesce(F.lead("_own").over(in_order) - 1, F.col("_all.last")),
     )
     rows = bounded.withColumn("_covered", covered).withColumn("_index", F.explode_outer("_covered"))
-    is_own = F.col("_index") == F.col("_own")
+    is_own = F.equal_null("_index", "_own")
     filled = {
         name: F.when(is_own, as_column(name)) for name in result.columns if name not in series
     }

@@ -37,14 +37,19 @@ def cell(name: str) -> Column:
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
-    """Per file: its ``header_no``, ``delimiter`` and column ``names``; a broken header has none."""
+    """Per file: its ``header_no``, ``delimiter``, column ``names`` and distinct ``wildcards``.
+
+    A header whose quoting is broken names nothing.
+    """
     header = F.regexp_replace("line", r"\A\uFEFF", "")
-    first_lines = first_per_key(lines, ["file_path"], "line_no").withColumn(
-        "delimiter", F.when(header.contains(";"), ";").otherwise(",")
-    )
-    names = F.coalesce(_cells(header), F.array()).alias("names")
+    wildcards = F.array_distinct(F.filter("names", lambda name: name.startswith(WILDCARD)))
     return checkpoint(
-        first_lines.select("file_path", F.col("line_no").alias("header_no"), "delimiter", names)
+        first_per_key(lines.select("file_path", "line_no", "line"), ["file_path"], "line_no")
+        .withColumnRenamed("line_no", "header_no")
+        .withColumn("delimiter", F.when(header.contains(";"), ";").otherwise(","))
+        .withColumn("names", F.coalesce(_cells(header), F.array()))
+        .withColumn("wildcards", wildcards)
+        .drop("line")
     )
 
 
@@ -64,22 +69,25 @@ def line_problem() -> Column:
     )
 
 
-def wildcard_names() -> Column:
-    """The distinct names of a file's wildcard columns."""
-    return F.array_distinct(F.filter("names", lambda name: name.startswith(WILDCARD)))
-
-
 def wildcard_cells(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records as a long feed: ``columns``, ``field`` and ``val`` per filled wildcard cell."""
-    wide = records.withColumns({name: cell(name) for name in columns})
+    """The records as a long feed: ``columns``, ``field`` and ``val`` per filled wildcard cell.
+
+    A record with a ``line_problem`` gives one row instead, with that ``problem`` and the ``line``.
+    """
+    wide = with_costly_columns(
+        records, problem=line_problem(), **{name: cell(name) for name in columns}
+    )
+    is_fine = F.col("problem").isNull()
     return (
-        wide.withColumn("_name", F.explode(wildcard_names()))
+        wide.withColumn("_name", F.explode_outer(F.when(is_fine, F.col("wildcards"))))
         .select(
             *columns,
             F.substr("_name", F.lit(len(WILDCARD) + 1)).alias("field"),
             F.get("cells", _position(F.col("_name"))).alias("val"),
+            "problem",
+            F.when(~is_fine, F.struct("file_path", "line_no", "line")).alias("line"),
         )
-        .where(F.col("val") != "")
+        .where(~is_fine | (F.col("val") != ""))
     )
 
 
@@ -92,45 +100,40 @@ def merged_names(headers: DataFrame) -> list[str]:
 
 
 def align_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The readable records with ``cells`` in the order of ``names``; absent ones are empty."""
-    cells = F.transform(
+    """The records with their ``cells`` in the order of ``names``; absent ones are empty."""
+    aligned = F.transform(
         F.lit(list(names)).cast("array<string>"),
         lambda name: null_to_blank(F.get("cells", _position(name))),
     )
-    return records.where(F.col("cells").isNotNull()).select(
-        "file_path", "line_no", cells.alias("cells")
-    )
+    cells = F.when(F.col("cells").isNotNull(), aligned).alias("cells")
+    return records.select("file_path", "line_no", cells)
 
 
-def line_counts(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """The headers with their files' numbers of lines: all, broken, ragged, and with a bad date."""
-    readable = F.col("cells").isNotNull()
-    counts = {
-        "data_lines": F.count("*"),
-        "broken_lines": F.count_if(~readable),
-        "ragged_lines": F.count_if(readable & (F.size("cells") != F.size("names"))),
-        "bad_dates": F.count_if((_position(DATE_COLUMN) >= 0) & (line_problem() == "bad_date")),
-    }
-    per_file = records.groupBy("file_path").agg(*[n.alias(name) for name, n in counts.items()])
-    # A file that is only a header has no records; its zeros come from the union.
-    files = per_file.unionByName(headers.select("file_path", "names"), allowMissingColumns=True)
-    return files.groupBy("file_path").agg(
-        F.max("names").alias("names"), *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in counts]
-    )
+def count_lines(records: DataFrame, headers: DataFrame, **tests: Column) -> DataFrame:
+    """The headers with their ``data_lines``, ``broken_lines``, and those that meet each test."""
+    tests = {"data_lines": F.lit(True), "broken_lines": F.col("cells").isNull(), **tests}
+    counts = [F.count_if(test).alias(name) for name, test in tests.items()]
+    per_file = records.groupBy("file_path").agg(*counts)
+    return headers.join(per_file, "file_path", "left").fillna(0, list(tests))
 
 
 def validate_files(lines: DataFrame, mandatory: Sequence[str]) -> DataFrame:
-    """Per file: its ``missing``, ``extra`` and ``unnamed`` columns, and its ``line_counts``."""
-    headers = read_headers(lines)
+    """Per file: its ``missing``, ``extra`` and ``unnamed`` columns, and its faulty lines."""
 
     def is_extra(name: Column, position: Column) -> Column:
         return (name != "") & ~(name.isin(*mandatory) & (_position(name) == position))
 
-    counts = line_counts(read_records(lines, headers), headers)
+    headers = read_headers(lines)
+    counts = count_lines(
+        read_records(lines, headers),
+        headers,
+        ragged_lines=F.array_size("cells") != F.array_size("names"),
+        bad_dates=(_position(DATE_COLUMN) >= 0) & (line_problem() == "bad_date"),
+    )
     return counts.select(
         "file_path",
         F.array_except(F.lit(list(mandatory)), "names").alias("missing"),
         F.filter("names", is_extra).alias("extra"),
         F.size(F.filter("names", lambda name: name == "")).cast("long").alias("unnamed"),
-        *counts.columns[2:],
+        *counts.drop(*headers.columns).columns,
     )

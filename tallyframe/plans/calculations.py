@@ -17,6 +17,7 @@ from typing import ClassVar, Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyframe.functions.calendars import Calendar
 from tallyframe.functions.numbers import finite_or_null
@@ -49,6 +50,12 @@ class Calculation(ABC):
         """Whether any fact stands behind the value."""
         return self.column(facts).isNotNull()
 
+    def facts_used(self, schema: StructType) -> Filter:
+        """The facts that the value rests on."""
+        probe = Aggregates(schema)
+        self.column(probe)
+        return probe.facts_used()
+
     def where(self, extra: Filter) -> Self:
         """The same calculation over fewer facts."""
         return replace(self, filter=self.filter & extra)
@@ -250,6 +257,9 @@ class Rolling(Sum):
     function: AggregateFunction = F.sum
     size: int = 7
 
+    def operand(self, facts: Aggregates) -> Column:
+        raise ValueError("Rolling values come after formulas; combine them with custom_fields")
+
 
 @dataclass(frozen=True)
 class ReportCount(Calculation):
@@ -259,9 +269,10 @@ class ReportCount(Calculation):
     filter: Filter = NO_FILTER
 
     def _value(self, facts: Aggregates) -> Column:
-        probe = Aggregates(facts.schema)
-        self.inner.column(probe)
-        return Count(probe.facts_used()).column(facts)
+        return Count(self.inner.facts_used(facts.schema)).column(facts)
+
+    def has_facts(self, facts: Aggregates) -> Column:
+        return self.column(facts) > 0
 
 
 @dataclass(frozen=True, eq=False)

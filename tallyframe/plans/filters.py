@@ -15,7 +15,7 @@ from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, DateType, StringType, StructType
 
 from tallyframe.functions.text import as_column, filled_elements
 from tallyframe.model import MONTH_COLUMN
@@ -120,7 +120,7 @@ class Interval(Filter):
 
     def condition(self, schema: StructType) -> Column:
         inside = self.holds(F.col("real_date"))
-        if MONTH_COLUMN in schema.names:
+        if MONTH_COLUMN in schema.names and isinstance(schema[MONTH_COLUMN].dataType, DateType):
             # Implied by the dates, but only a test of the partition column prunes partitions.
             months = Interval(self.start and self.start.replace(day=1), self.end)
             inside &= months.holds(F.col(MONTH_COLUMN))
@@ -202,6 +202,7 @@ class Or(_Junction):
 
 
 NO_FILTER = And([])
+NOTHING = In("field", [])
 ALL_TIME = Interval()
 
 
@@ -237,6 +238,6 @@ def union(filters: Iterable[Filter]) -> Filter:
         return NO_FILTER
     if len(distinct) == 1:
         return distinct[0]
-    if distinct and all(isinstance(part, In) and part.dimension == "field" for part in distinct):
+    if all(isinstance(part, In) and part.dimension == "field" for part in distinct):
         return field(*dict.fromkeys(name for part in distinct for name in part.values))
     return Or(distinct)

@@ -5,7 +5,7 @@ WITH children AS (
 ), complete AS (
   FROM children
   WHERE list_has_all([if(child.age_group <> '', 'age_group', NULL), if(child.sex <> '', 'sex', NULL)],
-                     coalesce(required_dimensions, []))
+                     coalesce([name FOR name IN required_dimensions IF name <> ''], []))
   QUALIFY position = min(position) OVER (PARTITION BY indicator_id, child.field)
 )
 SELECT indicator_id, real_date, nullif(facility, '') AS facility,

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.jobs import derive
-from tallyframe.jobs.cases import dated_cases
+from tallyframe.jobs.cases import check_reports
 from tallyframe.model import PATH
 from tallyframe.operators import reshape
+from tallyframe.operators.rejects import accepted
 from tallyframe.plans.filters import equals, field, source
 from tallyframe.queries.deployment import TODAY
 from tallyframe.session import new_folder
@@ -24,7 +25,7 @@ def resample_daily(spark: SparkSession, tables: str) -> DataFrame:
 
 def count_line_list(spark: SparkSession, tables: str) -> DataFrame:
     """New cases per state, sex and day of onset, and their running total on every day."""
-    cases = dated_cases(read_table(spark, tables, "case_reports")).select(
+    cases = accepted(check_reports(read_table(spark, tables, "case_reports"))).select(
         F.col("sg_uf").alias("state"), F.col("cs_sexo").alias("sex"), "real_date"
     )
     folder = new_folder(spark, "case-counts")

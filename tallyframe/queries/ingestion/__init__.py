@@ -12,7 +12,7 @@ from tallyframe.functions.numbers import parse_whole_number
 from tallyframe.functions.text import null_to_blank
 from tallyframe.jobs import cases, feeds, uploads
 from tallyframe.jobs.locations import with_municipality_path
-from tallyframe.operators.feeds import Feed, accepted_facts, check_cells
+from tallyframe.operators.feeds import Feed, feed_facts
 from tallyframe.operators.matching import canonicalize_flat
 from tallyframe.operators.profiling import validate_table
 from tallyframe.operators.uploads import DATE_COLUMN, validate_files
@@ -53,7 +53,7 @@ def ingest_with_hooks(spark: SparkSession, tables: str) -> DataFrame:
         exclude_zeros=True,
         tracer_field="reported",
     )
-    facts = accepted_facts(check_cells(read_table(spark, tables, "feed_rows"), feed), feed)
+    facts = feed_facts(read_table(spark, tables, "feed_rows"), feed)
     return facts.select("state", "real_date", "field", "source", "val")
 
 
@@ -69,9 +69,8 @@ def merge_drifting_files(spark: SparkSession, tables: str) -> DataFrame:
     lines = read_landed_lines(spark, tables, "uploads")
     merged = uploads.merge_files(lines, new_folder(spark, "merged-uploads"))
     names = F.lit(merged.notes["names"]).cast("array<string>")
-    return merged.read("rows").union(
-        spark.range(0, 1, numPartitions=1).select(F.lit(""), "id", names)
-    )
+    header = spark.range(0, 1, numPartitions=1).select(F.lit(""), "id", names)
+    return merged.read("rows").dropna(subset="cells").union(header)
 
 
 def validate_upload_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -84,9 +83,7 @@ def ingest_case_reports(spark: SparkSession, tables: str) -> DataFrame:
     """The case indicators per day of onset, municipality code, sex, age group and risk factors."""
     reports = read_delivery(spark, table_path(tables, "case_reports"), cases.COLUMNS)
     counts = cases.ingest_case_reports(reports, new_folder(spark, "cases")).read("counts")
-    return unroll(
-        counts.withColumn("risk_factors", F.array_join("risk_factors", "|")).drop("source")
-    )
+    return unroll(counts.withColumn("risk_factors", F.array_join("risk_factors", "|")))
 
 
 def cases_by_outcome_date(spark: SparkSession, tables: str) -> DataFrame:
@@ -134,6 +131,6 @@ def case_severity_by_risk_factor(spark: SparkSession, tables: str) -> DataFrame:
 def feed_by_sex_and_age(spark: SparkSession, tables: str) -> DataFrame:
     """The feed's fields per canonical sex and age group, however the feed spells these."""
     feed = replace(feeds.NATIONAL_FEED, dimensions=["sex", "age_group"])
-    facts = accepted_facts(check_cells(read_table(spark, tables, "feed_rows"), feed), feed)
+    facts = feed_facts(read_table(spark, tables, "feed_rows"), feed)
     canonical = canonicalize_flat(facts, read_table(spark, tables, "code_lists"), feed.dimensions)
     return query(canonical, {"total": Sum()}, ["field", *feed.dimensions])

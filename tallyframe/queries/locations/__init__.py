@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.jobs import locations
 from tallyframe.jobs.deaths import place_code
 from tallyframe.model import PATH
-from tallyframe.operators import matching, trees
+from tallyframe.operators import matching, names, trees
 from tallyframe.session import new_folder
 from tallyframe.sources.json_rows import unroll
 from tallyframe.sources.tables import read_landed_lines, read_table
@@ -66,7 +66,7 @@ def suggest_location_matches(spark: SparkSession, tables: str) -> DataFrame:
     """The five closest canonical municipalities for each unmatched place of the feed."""
     mapping = read_table(spark, tables, "location_mapping")
     paths = matching.unmapped_paths(read_table(spark, tables, "feed_rows"), mapping)
-    return matching.suggest_matches(paths, read_table(spark, tables, "gazetteer"), "municipality")
+    return names.suggest_matches(paths, read_table(spark, tables, "gazetteer"), "municipality")
 
 
 def audit_location_mapping(spark: SparkSession, tables: str) -> DataFrame:

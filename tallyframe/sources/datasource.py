@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tallyframe.model import MONTH_COLUMN
 from tallyframe.operators.rollup import VALUE_MEASURES, Measures, combine
 from tallyframe.plans.filters import ALL_TIME, Interval
-from tallyframe.session import checkpoint_and_measure
 from tallyframe.sources.versions import commit_version, list_names, read_version
 
 # For each month, as its first day, the builds that hold its rows.
@@ -61,12 +60,14 @@ class Datasource:
         self._publish(rows, self.months, notes)
 
     def merge(self, rows: DataFrame, **notes: Any) -> None:
-        """Combine rows, one per key, with the stored ones. Only their months are rewritten."""
+        """Combine rows, one per key, with the stored ones. Only their months are rewritten.
+
+        It reads ``rows`` twice, so checkpoint them first.
+        """
         if not self.months:
             self.replace(rows, **notes)
             return
-        month = F.trunc("real_date", "month").cast("string")
-        rows, touched = checkpoint_and_measure(rows, F.collect_set(month))
+        touched = rows.agg(F.collect_set(F.trunc("real_date", "month").cast("string"))).first()[0]
         self._rewrite(touched, self._read(touched).drop(MONTH_COLUMN).unionByName(rows), notes)
 
     def compact(self, dates: Interval = ALL_TIME) -> None:

@@ -15,7 +15,8 @@ from tallyframe.session import checkpoint
 from tallyframe.sources.tables import text_columns
 from tallyframe.sources.versions import matches_any
 
-ROWS_PER_FILE = 3_000_000
+# Few enough for a spreadsheet to open, and for one task to read back.
+ROWS_PER_FILE = 1_000_000
 
 # RFC 4180 doubles a quote, and keeps the spaces around a cell.
 DIALECT = {

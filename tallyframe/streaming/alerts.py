@@ -10,6 +10,7 @@ from tallyframe.operators.alerts import Alerts
 from tallyframe.operators.joins import last_per_key
 from tallyframe.operators.notifications import as_notifications
 from tallyframe.operators.rollup import roll_up
+from tallyframe.session import checkpoint
 from tallyframe.sources.datasource import Datasource
 from tallyframe.sources.outputs import Output, Run
 from tallyframe.streaming.batches import lacks_batch, start
@@ -36,24 +37,27 @@ def watch_alerts(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state, received = (
-            Output(spark, f"{folder}/state"), Datasource(spark, f"{folder}/facts", _MEASURES)
-        )
-        if lacks_batch(received, batch_id):
-            received.append(roll_up(batch, key, _MEASURES), batch_id=batch_id)
+        # The state is published last, so it vouches for the whole batch.
+        state = Output(spark, f"{folder}/state")
         if not lacks_batch(state, batch_id):
             return
-        dated = batch.drop("val").unionByName(state.read("latest_dates")) if state.exists else batch
+        sums = checkpoint(roll_up(batch, key, _MEASURES))
+        received = Datasource(spark, f"{folder}/facts", _MEASURES)
+        if lacks_batch(received, batch_id):
+            received.append(sums, batch_id=batch_id)
+        dates = sums.select(*key)
+        if state.exists:
+            dates = dates.unionByName(state.read("latest_dates"))
         with Run(spark, state.folder, batch_id=batch_id) as run:
-            periods = alerts.periods(run.save("latest_dates", alerts.latest_dates(dated)))
-            current = as_notifications(alerts.fired(received.read(), periods)).withColumn(
-                "live", F.lit(True)
-            )
-            run.write("notifications", _superseding(current, state) if state.exists else current)
+            periods = alerts.periods(run.save("latest_dates", alerts.latest_dates(dates)))
+            run.write("notifications", _updated(alerts.fired(received.read(), periods), state))
 
     return start(alerts.facts_used.apply(facts).select(*key, "val"), folder, apply, every)
 
 
-def _superseding(current: DataFrame, state: Output) -> DataFrame:
+def _updated(fired: DataFrame, state: Output) -> DataFrame:
+    live = as_notifications(fired).withColumn("live", F.lit(True))
+    if not state.exists:
+        return live
     earlier = state.read("notifications").withColumn("live", F.lit(False))
-    return last_per_key(current.unionByName(earlier), _IDENTITY, "live")
+    return last_per_key(live.unionByName(earlier), _IDENTITY, "live")

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.model import STORED_KEY
-from tallyframe.operators.feeds import Feed, accepted_facts, check_cells, rejected_rows
+from tallyframe.operators.feeds import Feed, accepted_facts, check_cells, with_clean_dimensions
 from tallyframe.operators.matching import canonicalize
+from tallyframe.operators.rejects import condense, rejected
 from tallyframe.operators.rollup import VALUE_MEASURES, roll_up
 from tallyframe.plans.filters import ALL_TIME, Interval
+from tallyframe.session import checkpoint_and_measure
 from tallyframe.sources.datasource import Datasource
 from tallyframe.sources.outputs import Output, Run
 from tallyframe.streaming.batches import lacks_batch, start
@@ -37,14 +39,15 @@ def ingest_feed(
         raise ValueError("A streamed feed is always summed, so it can't have a tracer field")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        reason = F.coalesce("reason", F.when(~F.col("matched"), "unmatched"))
-        cells = canonicalize(check_cells(batch, feed), mapping).withColumn("reason", reason)
-        if not lacks_batch(Output(spark, f"{folder}/quarantine"), batch_id):
-            return
+        spark, quarantine = batch.sparkSession, f"{folder}/quarantine"
         # The quarantine is published last, so it vouches for the whole batch.
-        with Run(spark, f"{folder}/quarantine", batch_id=batch_id) as run:
-            run.append("rejected", rejected_rows(cells))
+        if not lacks_batch(Output(spark, quarantine), batch_id):
+            return
+        placed = canonicalize(with_clean_dimensions(check_cells(batch, feed), feed), mapping)
+        reason = F.coalesce("reason", F.when(~F.col("matched"), "unmatched"))
+        cells = condense(placed.withColumn("reason", reason), {"val": F.sum})
+        with Run(spark, quarantine, batch_id=batch_id) as run:
+            run.append("rejected", rejected(cells))
             if lacks_batch(sums := daily_sums(spark, folder), batch_id):
                 sums.merge(accepted_facts(cells, feed), batch_id=batch_id)
 
@@ -70,15 +73,16 @@ def upsert_facts(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         datasource = upserted_datasource(batch.sparkSession, folder)
-        if lacks_batch(datasource, batch_id):
-            outside = datasource.notes.get("out_of_range", 0) + (~dates).apply(batch).count()
-            stored = roll_up(dates.apply(batch), key, _LOAD_MEASURES)
-            datasource.merge(stored, batch_id=batch_id, out_of_range=outside)
+        if not lacks_batch(datasource, batch_id):
+            return
+        outside = F.sum(F.when(~dates.holds(F.col("real_date")), F.col("val_count")))
+        stored, count = checkpoint_and_measure(roll_up(batch, key, _LOAD_MEASURES), outside)
+        so_far = datasource.notes.get("out_of_range", 0) + (count or 0)
+        datasource.merge(dates.apply(stored), batch_id=batch_id, out_of_range=so_far)
 
     # A batch arrives as a finished scan, so columns have to be pruned before it.
-    return start(
-        facts.select(*key, "val", F.col("loaded_at").alias("last_loaded_at")), folder, apply, every
-    )
+    needed = facts.select(*key, "val", F.col("loaded_at").alias("last_loaded_at"))
+    return start(needed, folder, apply, every)
 
 
 def recent_daily_sums(facts: DataFrame, key: Sequence[str], lateness: str) -> DataFrame:

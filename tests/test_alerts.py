@@ -2,8 +2,14 @@
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
+from tallyframe.functions.calendars import MONTH
 from tallyframe.jobs import alerts as jobs
+from tallyframe.operators.alerts import check_calculations
 from tallyframe.operators.notifications import latest_notifications
+from tallyframe.plans.calculations import Formula
+from tallyframe.plans.query import sums
 from tallyframe.sources.outputs import Output
 from tests.helpers import alert, assert_rows, day, fact, table
 
@@ -50,6 +56,36 @@ def test_blank_values_count_only_if_a_filter_names_their_dimension(spark, folder
     )
 
 
+def test_a_fact_must_pass_every_filter(spark, folder):
+    facts = [fact(TODAY, "a", 2**n, state=state) for n, state in enumerate(["x", "y", "z", None])]
+    totals = {
+        2: [("state", ["x", "y", None], None), ("state", ["y", "z"], False)],
+        9: [("state", ["y"], True), ("state", ["z"], True), ("sex", None, True)],
+        15: [("unknown", [""], False), ("val", ["1"], True)],
+        0: [("unknown", ["x"], False)],
+    }
+    alerts = [alert(total, "month", filters=filters) for total, filters in totals.items()]
+    fired = check(spark, folder, facts, *alerts).read("fired")
+    assert_rows(fired.select("alert_id", "reported_val"), [(2, 2), (9, 9), (15, 15)])
+
+
+def test_an_alert_on_a_formula(spark):
+    reports = [
+        ("2020-02-01", "a", 9, "x"),
+        ("2020-03-01", "a", 3, "x"),
+        ("2020-03-09", "b", 4, "x"),
+        ("2020-03-09", "b", 4, "y"),
+        ("2020-04-01", "b", 1, None),
+    ]
+    facts = table(
+        spark, "indicator_facts", *[fact(*report, state=state) for *report, state in reports]
+    )
+    fields, is_high = {"share": Formula("a / b")}, F.col("share") > 0.5
+    fired = check_calculations(facts, fields, is_high, MONTH, ["state"])
+    assert_rows(fired, [(day("2020-03-01"), "x", 0.75)])
+    assert_rows(check_calculations(facts, fields | sums("unreported"), is_high, MONTH), [])
+
+
 def test_skipped_alerts_are_reported(spark, folder):
     alerts = [
         alert(1, "quarter"),

@@ -109,11 +109,11 @@ def test_a_run_enters_the_history_once(spark, folder, mapping):
 def test_new_rows_keep_all_their_copies(spark, folder):
     schema = "name string, tags array<string>, val double"
     previous = frame(spark, schema, [(None, ["a", "b"], 1)])
-    added = [("", ["a", "b"], 1), (None, ["b", "a"], 1), *[("hot", None, 2)] * 20_001]
+    added = [("", ["a", "b"], 1), (None, ["b", "a"], 1), *[("hot", None, 2)] * 100_001]
     current = frame(spark, schema, [(None, ["a", "b"], 1)] * 3 + added)
     output = runs.compare_runs(previous, current, folder)
     assert_rows(output.read("new_rows"), added)
-    assert output.read("summary").where("summary = 'count'").first()["val"] == "20003"
+    assert output.read("summary").where("summary = 'count'").first()["val"] == "100003"
     assert len(written_lines(*output.paths("sample"))) == 101
     assert "summary" not in runs.compare_runs(previous.limit(0), previous, folder)
 

@@ -10,7 +10,8 @@ import pytest
 from tallyframe.jobs import locations, lookups
 from tallyframe.jobs.common import BadInputError
 from tallyframe.model import PATH
-from tallyframe.operators import causes, matching, places, trees
+from tallyframe.operators import causes, places, trees
+from tallyframe.operators.names import suggest_matches
 from tallyframe.queries import locations as location_queries
 from tallyframe.sources.tables import read_table, text_columns
 from tests.helpers import assert_rows, frame, lines_of, table
@@ -116,7 +117,7 @@ def test_pruning_by_length_loses_no_suggestion(spark):
         best = sorted(enumerate(scores, start=1), key=lambda entry: -entry[1])[:5]
         expected += [(name, rank, *entry) for rank, entry in enumerate(best, start=1)]
     paths = frame(spark, text_columns(*PATH), [{"municipality": name} for name in unknown])
-    found = matching.suggest_matches(
+    found = suggest_matches(
         paths, gazetteer(spark, *[(f"N/A/D/{n}", {}) for n in known]), "municipality"
     )
     assert_rows(found.select("municipality", "rank_no", "candidate_entry_no", "score"), expected)
