@@ -41,5 +41,5 @@ def round_half_up(number: Column) -> Column:
 
 
 def floor_divide(number: Column, divisor: int) -> Column:
-    """Whole-number division that rounds down for negative numbers too."""
+    """Whole-number division towards minus infinity, where Spark's ``div`` goes towards zero."""
     return number if divisor == 1 else F.floor(number / divisor).cast("int")

@@ -41,8 +41,7 @@ def ingest_uploads(
         cleaners=dict.fromkeys(dimensions, F.trim),
         count_categories=True,
     )
-    headers = uploads.read_headers(lines)
-    records = uploads.read_records(lines, headers)
+    headers, records = uploads.read_uploads(lines)
     cells = check_cells(uploads.wildcard_cells(records, [feed.date_column, *dimensions]), feed)
     # It is whole lines that are rejected here, not their cells.
     by_line = cells.withColumns({"reason": F.col("raw.problem"), "raw": F.col("raw.line")})
@@ -63,10 +62,10 @@ def merge_files(lines: DataFrame, folder: str) -> Output:
     compressed ``csv``, ``files`` counts the lines of each file, and the note ``names`` lists the
     merged columns.
     """
-    headers = uploads.read_headers(lines)
+    headers, records = uploads.read_uploads(lines)
     names = uploads.merged_names(headers)
     with Run(lines.sparkSession, folder, names=names) as run:
-        rows = run.save("rows", uploads.align_records(uploads.read_records(lines, headers), names))
+        rows = run.save("rows", uploads.align_records(records, names))
         run.write("csv", rows.dropna(subset="cells"), partial(write_cells, names=names))
         run.write("files", uploads.count_lines(rows, headers.select("file_path")))
     return run

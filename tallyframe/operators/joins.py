@@ -1,7 +1,8 @@
-"""Joins on keys that may be missing, and lookups whose size is checked before a broadcast."""
+"""Joins on keys that may be missing or very frequent. Nothing is broadcast unmeasured."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from tallyframe.functions.text import quoted
 from tallyframe.session import checkpoint_and_measure
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
+LOOKUP_LIMIT_BYTES = 64 * 2**20
+# How many rows with one key a join gives to a single task.
+ROWS_PER_KEY_PART = 10_000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,15 +30,44 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*twins.values())
 
 
-def as_lookup(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Compute a derived table once and measure it: broadcast if small, else left to a shuffle.
+def _total_bytes() -> Column:
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+
+
+def as_lookup(rows: DataFrame, limit_bytes: int = LOOKUP_LIMIT_BYTES) -> DataFrame:
+    """Compute a table that should be small whatever the data, and broadcast it if it really is.
 
     Spark can't estimate the size of an aggregate or a join, and would shuffle the large side
     before it found out that the other one is tiny.
     """
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    saved, total_bytes = checkpoint_and_measure(rows, size)
-    return F.broadcast(saved) if (total_bytes or 0) <= limit_bytes else saved
+    saved, size = checkpoint_and_measure(rows, _total_bytes())
+    return F.broadcast(saved) if size <= limit_bytes else saved
+
+
+def fits_broadcast(saved: DataFrame) -> bool:
+    """Whether a table that grows with the data is still within the session's broadcast limit."""
+    setting = saved.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgt]?)", setting.lower()).groups()
+    limit = int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
+    return saved.agg(_total_bytes()).first()[0] <= limit
+
+
+def join_many_to_one(
+    rows: DataFrame, ones: DataFrame, key: str, row_id: str, part_size: int = ROWS_PER_KEY_PART
+) -> DataFrame:
+    """A left join of two checkpointed tables, of which ``ones`` has each key at most once.
+
+    If that is too large to broadcast, the rows of each frequent key are dealt into parts by their
+    ``row_id``, and its one row is copied to every part.
+    """
+    if fits_broadcast(ones):
+        return rows.join(F.broadcast(ones), key, "left")
+    parts = rows.groupBy(key).agg(F.ceil(F.count("*") / part_size).alias("_parts"))
+    frequent = as_lookup(parts.where("_parts > 1"))
+    rows, ones = (join_on(side, frequent, [key]).fillna(1, "_parts") for side in (rows, ones))
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(row_id), "_parts")).drop("_parts")
+    copied = ones.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    return dealt.join(copied.drop("_parts"), [key, "_part"], "left").drop("_part")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:

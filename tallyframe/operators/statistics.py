@@ -66,35 +66,39 @@ def series_stats(points: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _fenced(points: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """The distribution with its group's box quartiles, and whether a value is an ``outlier``."""
-    values = checkpoint(distribution(points, value, by))
+def _boxes(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The quartiles of each group in a ``distribution``, as actual points, for a join."""
     size = F.col("group_size")
-    few = {"q1": F.lit(0), "median": F.floor(size / 2), "q3": size - 1}
-    quartiles = [
-        value_at(
-            F.when(size < _FEWEST_BOX_POINTS, few[name]).otherwise(round_half_up(size * fraction))
-        ).alias(name)
-        for name, fraction in QUARTILES.items()
-    ]
+    if_few = {"q1": F.lit(0), "median": F.floor(size / 2), "q3": size - 1}
+    quartiles = []
+    for name, fraction in QUARTILES.items():
+        position = F.when(size >= _FEWEST_BOX_POINTS, round_half_up(size * fraction))
+        quartiles.append(value_at(position.otherwise(if_few[name])).alias(name))
+    return as_lookup(values.groupBy(*by).agg(*quartiles))
+
+
+def _within_fences(value: str) -> Column:
     reach = (F.col("q3") - F.col("q1")) * _FENCE
-    inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
-    boxes = as_lookup(values.groupBy(*by).agg(*quartiles))
-    return join_on(values, boxes, by).withColumn("outlier", ~inside)
+    return F.col(value).between(F.col("q1") - reach, F.col("q3") + reach)
+
+
+def _boxed_values(points: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    values = checkpoint(distribution(points, value, by))
+    return join_on(values, _boxes(values, by), by)
 
 
 def box_plot(points: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Per group: quartiles that are actual points, whiskers within 1.5 IQR, and ``outliers``."""
-    inside = F.when(~F.col("outlier"), F.col("value"))
+    inside = F.when(_within_fences("value"), F.col("value"))
     return (
-        _fenced(points, value, by)
+        _boxed_values(points, value, by)
         .groupBy(*by)
         .agg(
             F.sum("points").alias("points"),
             F.min(inside).alias("whisker_low"),
             *[F.max(name).alias(name) for name in QUARTILES],
             F.max(inside).alias("whisker_high"),
-            F.sum(F.when(F.col("outlier"), F.col("points")).otherwise(0)).alias("outliers"),
+            F.sum(F.when(inside.isNull(), F.col("points")).otherwise(0)).alias("outliers"),
         )
     )
 
@@ -102,9 +106,8 @@ def box_plot(points: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 def box_plot_outliers(points: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """The points that lie beyond their group's whiskers, with the group's quartiles."""
     points = checkpoint(points)
-    outlying = _fenced(points, value, by).where("outlier")
-    named = outlying.select(*by, F.col("value").alias(value), *QUARTILES)
-    return join_on(points, named, [*by, value], "inner")
+    boxes = _boxes(distribution(points, value, by), by)
+    return join_on(points, boxes, by).where(~_within_fences(value))
 
 
 def violin_bins(points: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -112,37 +115,32 @@ def violin_bins(points: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
     Groups that are too small for a box, or whose box has no height, have no bins.
     """
-    inside = _fenced(points, value, by).where(
-        ~F.col("outlier")
-        & (F.col("group_size") >= _FEWEST_BOX_POINTS)
-        & (F.col("q3") > F.col("q1"))
-    )
-    ideal_width = 2 * F.max(F.col("q3") - F.col("q1")) / F.cbrt(F.sum("points"))
+    height, number = F.col("q3") - F.col("q1"), F.col("value")
+    has_box = (F.col("group_size") >= _FEWEST_BOX_POINTS) & (height > 0)
+    inside = _boxed_values(points, value, by).where(has_box & _within_fences("value"))
+    ideal_width = 2 * F.max(height) / F.cbrt(F.sum("points"))
     grids = checkpoint(
         inside.groupBy(*by).agg(
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            round_half_up((F.max("value") - F.min("value")) / ideal_width)
-            .cast("int")
-            .alias("bins"),
+            F.min(number).alias("low"),
+            F.max(number).alias("high"),
+            round_half_up((F.max(number) - F.min(number)) / ideal_width).cast("int").alias("bins"),
         )
     )
-    low, high, bins, number = F.col("low"), F.col("high"), F.col("bins"), F.col("bin_no")
-    bin_of_value = (F.floor((F.col("value") - low) * bins / (high - low)) + 1).cast("int")
+
+    low, high, bins, bin_no = map(F.col, ["low", "high", "bins", "bin_no"])
+    below = F.when(number == high, bins).otherwise(F.floor((number - low) * bins / (high - low)))
     counts = (
         join_on(inside, as_lookup(grids), by)
-        .groupBy(
-            *by, F.when(F.col("value") == high, bins + 1).otherwise(bin_of_value).alias("bin_no")
-        )
+        .groupBy(*by, (below + 1).cast("int").alias("bin_no"))
         .agg(F.sum("points").alias("points"))
     )
     every_bin = grids.withColumn("bin_no", F.explode(F.sequence(F.lit(0), bins + 1)))
-    centre = F.round(low + (number - 0.5) * (high - low) / bins, 9)
+    centre = F.round(low + (bin_no - 0.5) * (high - low) / bins, 9)
     return join_on(every_bin, counts, [*by, "bin_no"]).select(
         *by,
         "bin_no",
         F.coalesce("points", F.lit(0)).alias("points"),
-        F.when(number == 0, low).when(number > bins, high).otherwise(centre).alias("bin_value"),
+        F.when(bin_no == 0, low).when(bin_no > bins, high).otherwise(centre).alias("bin_value"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.records import is_well_formed, json_object, json_whole_number
-from tallyframe.operators.joins import as_lookup, last_per_key
+from tallyframe.operators.joins import join_many_to_one, last_per_key
 from tallyframe.operators.rows import with_costly_columns
 from tallyframe.session import checkpoint, checkpoint_and_measure
 
@@ -60,7 +60,7 @@ def flatten_tree(nodes: DataFrame, levels: Mapping[int, str]) -> DataFrame:
     def name_of(type_id: int) -> Column:
         return F.get("names", (F.array_position("types", type_id) - 1).cast("int"))
 
-    return _extend(chains, as_lookup(parents)).select(
+    return _extend(chains, parents).select(
         "node_id",
         F.col("types").isNotNull().alias("valid"),
         F.array_size("types").alias("depth"),
@@ -70,16 +70,10 @@ def flatten_tree(nodes: DataFrame, levels: Mapping[int, str]) -> DataFrame:
 
 def _extend(chains: DataFrame, known: DataFrame) -> DataFrame:
     """Append the known chain of its next node to each chain. Invalid chains become null."""
-    above = known.select("node_id", "types", "names", "next_id").toDF(
-        "_id", "_types", "_names", "_next"
-    )
-    # A finished chain looks for its own id, and is refused; a null key would gather them all.
-    unfinished = F.col("next_id").isNotNull()
-    joined = chains.join(
-        above, unfinished & (F.coalesce("next_id", "node_id") == F.col("_id")), "left"
-    )
+    above = known.select(F.col("node_id").alias("next_id"), F.struct("*").alias("above"))
+    joined = join_many_to_one(chains, above, "next_id", "node_id")
     types, names = (
-        F.when(F.col("_id").isNull(), F.col(part)).otherwise(F.concat(part, f"_{part}"))
+        F.when(F.col("above").isNull(), F.col(part)).otherwise(F.concat(part, f"above.{part}"))
         for part in ("types", "names")
     )
     valid = F.array_size(F.array_distinct(types)) == F.array_size(types)
@@ -87,5 +81,5 @@ def _extend(chains: DataFrame, known: DataFrame) -> DataFrame:
         "node_id",
         F.when(valid, types).alias("types"),
         F.when(valid, names).alias("names"),
-        F.when(valid, F.col("_next")).alias("next_id"),
+        F.when(valid, F.col("above.next_id")).alias("next_id"),
     )

@@ -15,7 +15,7 @@ from tallyframe.functions.dates import parse_date
 from tallyframe.functions.records import csv_cells
 from tallyframe.functions.text import first_match, null_to_blank
 from tallyframe.operators.feeds import WILDCARD
-from tallyframe.operators.joins import as_lookup, first_per_key
+from tallyframe.operators.joins import ROWS_PER_KEY_PART, first_per_key, fits_broadcast
 from tallyframe.operators.rows import with_costly_columns
 from tallyframe.session import checkpoint, collect_settings
 
@@ -36,16 +36,11 @@ def cell(name: str) -> Column:
     return F.get("cells", _position(name))
 
 
-def read_headers(lines: DataFrame) -> DataFrame:
-    """Per file: its ``header_no``, ``delimiter``, column ``names`` and distinct ``wildcards``.
-
-    A header whose quoting is broken names nothing.
-    """
+def _with_header(first_lines: DataFrame) -> DataFrame:
     header = F.regexp_replace("line", r"\A\uFEFF", "")
     wildcards = F.array_distinct(F.filter("names", lambda name: name.startswith(WILDCARD)))
-    return checkpoint(
-        first_per_key(lines.select("file_path", "line_no", "line"), ["file_path"], "line_no")
-        .withColumnRenamed("line_no", "header_no")
+    return (
+        first_lines.select("file_path", F.col("line_no").alias("header_no"), "line")
         .withColumn("delimiter", F.when(header.contains(";"), ";").otherwise(","))
         .withColumn("names", F.coalesce(_cells(header), F.array()))
         .withColumn("wildcards", wildcards)
@@ -53,10 +48,24 @@ def read_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The data lines, each with its file's header and its ``cells``: null if quoting is broken."""
-    data = lines.join(as_lookup(headers), "file_path").where(F.col("line_no") > F.col("header_no"))
-    return with_costly_columns(data, cells=_cells(F.col("line")))
+def read_uploads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The headers and the records of all files.
+
+    A header has its file's ``delimiter``, column ``names`` and distinct ``wildcards``; if its
+    quoting is broken it names nothing. A record is a later line with the columns of its header and
+    its ``cells``, which are null if its quoting is broken.
+    """
+    block = ["file_path", "_block"]
+    lines = lines.withColumn("_block", F.floor(F.col("line_no") / ROWS_PER_KEY_PART))
+    starts = checkpoint(first_per_key(lines, block, "line_no"))
+    headers = checkpoint(_with_header(first_per_key(starts, ["file_path"], "line_no")))
+    if fits_broadcast(headers):
+        joined = lines.join(F.broadcast(headers), "file_path")
+    else:
+        # Lines meet their header block by block, so that a long file is not one frequent key.
+        joined = lines.join(starts.select(*block).join(headers, "file_path"), block)
+    data = joined.where(F.col("line_no") > F.col("header_no"))
+    return headers, with_costly_columns(data, cells=_cells(F.col("line")))
 
 
 def line_problem() -> Column:
@@ -123,9 +132,9 @@ def validate_files(lines: DataFrame, mandatory: Sequence[str]) -> DataFrame:
     def is_extra(name: Column, position: Column) -> Column:
         return (name != "") & ~(name.isin(*mandatory) & (_position(name) == position))
 
-    headers = read_headers(lines)
+    headers, records = read_uploads(lines)
     counts = count_lines(
-        read_records(lines, headers),
+        records,
         headers,
         ragged_lines=F.array_size("cells") != F.array_size("names"),
         bad_dates=(_position(DATE_COLUMN) >= 0) & (line_problem() == "bad_date"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -53,8 +53,26 @@ def folder(tmp_path: Path) -> str:
 
 
 @pytest.fixture
-def many_small_tasks(spark: SparkSession) -> Iterator[None]:
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes settings of the session until the test ends."""
+    changed = []
+
+    def change(name: str, value: str) -> None:
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_small_tasks(configure: Callable[[str, str], None]) -> None:
     """Keep a few rows spread over many tasks, as a large table would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture(params=["10MB", "-1"], ids=["broadcast", "shuffled"])
+def either_join(request: pytest.FixtureRequest, configure: Callable[[str, str], None]) -> None:
+    """Run a test as if its growing tables were small, and as if they were large."""
+    configure("spark.sql.autoBroadcastJoinThreshold", request.param)

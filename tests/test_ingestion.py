@@ -148,6 +148,11 @@ def test_validation_of_uploads(spark):
     )
 
 
+def test_every_line_of_a_long_file_meets_its_header(spark, either_join):
+    lines = lines_of(spark, {"long.csv": ["date", *["2020-01-01", "soon"] * 12_500]})
+    assert_rows(validate_files(lines, ["date"]), [("long.csv", [], [], 0, 25_000, 0, 0, 12_500)])
+
+
 def test_cases_are_published_on_both_date_axes(spark, folder):
     ill = {"dt_sin_pri": "01/03/2020", "dt_evoluca": "09/03/2020", "co_mun_res": "530010"}
     reports = frame(

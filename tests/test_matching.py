@@ -178,7 +178,7 @@ def test_metadata_beats_a_value_of_the_row(spark):
     )
 
 
-def test_trees_of_any_depth_with_cycles_and_lost_parents(spark):
+def test_trees_of_any_depth_with_cycles_and_lost_parents(spark, either_join):
     chain = [(number, f"n{number}", number, number - 1) for number in range(1, 41)]
     faults = [(50, "a", 1, 51), (51, "b", 2, 50), (52, "below a cycle", 3, 51), (53, "twice", 1, 2)]
     nodes = frame(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe import session
-from tallyframe.operators.joins import as_lookup
+from tallyframe.operators.joins import as_lookup, join_many_to_one
 from tallyframe.operators.rollup import roll_up
 from tallyframe.plans.filters import Interval
 from tallyframe.plans.query import query, sums
@@ -76,6 +76,15 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, limit, join):
     assert count(physical_plan(large.join(lookup, "id", "left")), join) == 1
 
 
+def test_a_frequent_key_is_joined_by_many_tasks(spark, configure, many_small_tasks):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(3000).selectExpr("id", "array(7, NULL, id)[int(id % 3)] AS key")
+    ones = spark.range(2000).selectExpr("id AS key", "-id AS found")
+    joined = join_many_to_one(rows, ones, "key", "id", part_size=20)
+    assert_rows(joined, map(tuple, rows.join(ones, "key", "left").collect()))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 700
+
+
 def test_settings_beyond_their_limit_are_an_error_and_not_cut_off(spark):
     assert len(session.collect_settings(spark.range(3), "formulas", limit=3)) == 3
     with pytest.raises(ValueError, match="More than 2 formulas"):

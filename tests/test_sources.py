@@ -52,14 +52,11 @@ def test_a_shard_with_swapped_columns_is_an_error(spark, tmp_path):
         delimited.read_csv(spark, str(tmp_path), "a string, b string").collect()
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure):
     for name, length in {"long": 3000, "short": 2}.items():
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, length + 1)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    try:
-        lines = delimited.read_numbered_lines(spark, str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    lines = delimited.read_numbered_lines(spark, str(tmp_path))
     assert_rows(lines.select("line_no", "line"), [(n, str(n)) for n in [*range(1, 3001), 1, 2]])
 
 
