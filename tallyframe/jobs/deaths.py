@@ -99,10 +99,8 @@ def ingest_death_records(
 
 def deaths_by_occupation(certificates: DataFrame, code_lists: DataFrame, folder: str) -> Output:
     """Publish the ``deaths`` per occupation and sex code, and the ``unknown_codes``."""
-    code, sex = (
-        first_filled("ocup", "ocupacao").alias("code"), blank_to_null("sexo").alias("sex_code")
-    )
-    per_code = certificates.groupBy(code, sex).count()
+    code = first_filled("ocup", "ocupacao").alias("code")
+    per_code = certificates.groupBy(code, blank_to_null("sexo").alias("sex_code")).count()
     deaths = F.sum("count").alias("deaths")
     with Run(certificates.sparkSession, folder) as run:
         matched = run.save(

@@ -15,6 +15,7 @@ from tallyframe.operators import matching, names, places
 from tallyframe.operators.joins import as_lookup
 from tallyframe.operators.ordering import with_row_numbers
 from tallyframe.operators.profiling import extent
+from tallyframe.operators.rejects import accepted
 from tallyframe.sources import json_rows
 from tallyframe.sources.outputs import Output, Run
 
@@ -62,23 +63,21 @@ def canonicalize_base_rows(
     Lines are ``rejected`` as ``malformed``, ``bad_date``, ``no_data`` or ``unmatched``, and the
     ``digest`` gives each field's count and dates.
     """
-    rows = matching.canonicalize(json_rows.parse_base_rows(lines, dimensions), mapping)
-    rows = places.attach_metadata(
-        rows, as_lookup(places.distinct_places(gazetteer).drop("entry_no"))
-    )
-    reason = F.coalesce("reason", F.when(~F.col("matched"), "unmatched"))
-    checked = rows.withColumns(
-        {"reason": reason, "line": F.when(reason.isNotNull(), F.col("line"))}
+    coordinates = as_lookup(places.distinct_places(gazetteer).drop("entry_no"))
+    placed = matching.canonicalize(json_rows.parse_base_rows(lines, dimensions), mapping)
+    checked = (
+        places.attach_metadata(placed, coordinates)
+        .withColumn("reason", matching.reason_or_unmatched())
+        .withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+        .drop("matched")
     )
+    write_shards = partial(json_rows.write_json_lines, lines_per_shard=lines_per_shard)
     with Run(lines.sparkSession, folder) as run:
-        checked = run.save("rows", checked.drop("matched"))
-        quarantine(run, checked.select(*lines.columns, "reason").dropna(subset="reason"), stop_on)
-        accepted = checked.where(F.isnull("reason"))
-        shards = json_rows.to_fact_rows(accepted, [*dimensions, "lat", "lon"], nested)
-        run.write(
-            "shards", shards, partial(json_rows.write_json_lines, lines_per_shard=lines_per_shard)
-        )
-        run.write("digest", extent(json_rows.unroll(accepted), ["source", "field"]))
+        rows = run.save("rows", checked)
+        quarantine(run, rows.where(F.isnotnull("reason")).select(*lines.columns, "reason"), stop_on)
+        shards = json_rows.to_fact_rows(accepted(rows), [*dimensions, "lat", "lon"], nested)
+        run.write("shards", shards, write_shards)
+        run.write("digest", extent(json_rows.unroll(accepted(rows)), ["source", "field"]))
     return run
 
 

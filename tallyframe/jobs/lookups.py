@@ -18,23 +18,17 @@ def build_cause_lookup(code_lists: DataFrame, folder: str) -> Output:
     entries = checkpoint(cause_entries(code_lists))
     with Run(code_lists.sparkSession, folder) as run:
         lookup = run.save("lookup", cause_lookup(entries))
-        if (
-            lost := entries.where(~is_range())
-            .join(lookup, ["list_name", "code"], "left_anti")
-            .first()
-        ):
+        missing = entries.where(~is_range()).join(lookup, ["list_name", "code"], "left_anti")
+        if lost := missing.first():
             raise BadInputError(f"The lookup lacks code {lost['code']} of {lost['list_name']}")
     return run
 
 
 def build_occupation_lookup(code_lists: DataFrame, folder: str) -> Output:
     """Publish the ``lookup`` of occupations, and the codes with ``missing_ancestors``."""
-    expected = F.when(F.col("scheme") == "short", F.array("major_group")).otherwise(
-        F.array(*ANCESTORS)
-    )
+    is_short = F.col("scheme") == "short"
+    expected = F.when(is_short, F.array("major_group")).otherwise(F.array(*ANCESTORS))
     with Run(code_lists.sparkSession, folder) as run:
         lookup = run.save("lookup", occupation_lookup(code_lists))
-        run.write(
-            "missing_ancestors", lookup.where(F.exists(expected, lambda title: title.isNull()))
-        )
+        run.write("missing_ancestors", lookup.where(F.exists(expected, F.isnull)))
     return run

@@ -39,9 +39,8 @@ def nightly_refresh(
 
     ingested = Output(spark, f"{stages}/ingest")
     if not ingested.exists:
-        ingested = ingest_feed(
-            read_delivery(spark, feed_files, columns), ingested.folder, feed, stop_on
-        )
+        rows = read_delivery(spark, feed_files, columns)
+        ingested = ingest_feed(rows, ingested.folder, feed, stop_on)
 
     canonical = Output(spark, f"{stages}/canonicalize")
     if not canonical.exists:

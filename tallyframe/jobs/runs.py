@@ -1,4 +1,4 @@
-"""Reviewing what a run brought."""
+"""Summarising what a run brought, and how it differs from the one before."""
 
 from __future__ import annotations
 
@@ -22,10 +22,9 @@ def record_run(lines: DataFrame, mapping: DataFrame, folder: str, run_time: date
     history = Output(spark, folder)
     if not history.exists or history.read("history").where(of_this_run).isEmpty():
         rows = parse_base_rows(lines, PATH).where(F.isnull("reason") & F.col("source").isNotNull())
+        digest = run_digest(unroll(rows), mapping)
         with Run(spark, folder) as history:
-            history.append(
-                "history", run_digest(unroll(rows), mapping).withColumn("run_time", F.lit(run_time))
-            )
+            history.append("history", digest.withColumn("run_time", F.lit(run_time)))
     return history.read("history").where(of_this_run).drop("run_time")
 
 
@@ -39,9 +38,7 @@ def compare_runs(
     with Run(current.sparkSession, folder) as run:
         added = run.save("new_rows", new_rows(previous, current))
         if not previous.isEmpty():
-            numbers = [
-                column.name for column in added.schema if isinstance(column.dataType, NumericType)
-            ]
+            numbers = [each.name for each in added.schema if isinstance(each.dataType, NumericType)]
             run.write("summary", added.select(*numbers).summary())
             drawn = added.withColumn("_draw", F.rand(seed)).orderBy("_draw").limit(sample_size)
             run.write("sample", flatten_for_csv(drawn.drop("_draw")), write_csv)

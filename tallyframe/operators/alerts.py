@@ -124,15 +124,14 @@ class Alerts:
         facts may have come late.
         """
         per_field = self._definitions.withColumn("field", F.explode(_fields_of_alert()))
+        right_or_only = F.coalesce("right_field", "left_field")
         latest = (
             latest_dates.join(per_field, "field")
             .where(self._concerns_alert())
             .groupBy("alert_id")
             .agg(
                 F.max(_of_field("left_field", "real_date")).alias("_left"),
-                F.max(_of_field(F.coalesce("right_field", "left_field"), "real_date")).alias(
-                    "_right"
-                ),
+                F.max(_of_field(right_or_only, "real_date")).alias("_right"),
             )
         )
         unit, earlier = F.col("time_granularity"), F.least("_left", "_right")

@@ -34,9 +34,11 @@ def _all_categories(spark: SparkSession, initials: str) -> DataFrame:
 
 def cause_entries(code_lists: DataFrame) -> DataFrame:
     """Both lists without repeats. ``code`` loses its dots, and ``written`` keeps them."""
-    entries = code_lists.where(
-        F.col("list_name").isin(CURRENT_LIST, OLD_LIST) & F.col("code").isNotNull()
-    ).withColumns({"written": F.col("code"), "code": F.translate("code", ".", "")})
+    entries = (
+        code_lists.where(F.col("list_name").isin(CURRENT_LIST, OLD_LIST) & F.isnotnull("code"))
+        .withColumnRenamed("code", "written")
+        .withColumn("code", F.translate("written", ".", ""))
+    )
     return first_per_key(entries, ["list_name", "code"], "entry_no")
 
 
@@ -50,9 +52,8 @@ def _ranges(entries: DataFrame) -> DataFrame:
 
 def _titled_codes(entries: DataFrame) -> DataFrame:
     """Parents and leaves. A title that leaves share gains the parent's, where that helps."""
-    is_parent = F.when(F.col("list_name") == OLD_LIST, F.col("written").contains("X")).otherwise(
-        ~F.col("written").contains(".")
-    )
+    written, is_old = F.col("written"), F.col("list_name") == OLD_LIST
+    is_parent = F.when(is_old, written.contains("X")).otherwise(~written.contains("."))
     title = F.trim(null_to_blank("title"))
     codes = entries.where(~is_range()).withColumns(
         {
@@ -95,9 +96,9 @@ def cause_lookup(entries: DataFrame) -> DataFrame:
 
 def _pieces(cell: Column, room: int) -> Column:
     """A cell such as "*A001*B20X" split into as many pieces as its line has room for."""
-    unmarked = F.when(cell.startswith("*"), F.substr(cell, F.lit(2))).otherwise(
-        F.regexp_replace(cell, r"\A([^*]*)\*", "$1")
-    )
+    # The first star is no separator. It nearly always leads, which spares the regular expression.
+    without_first_star = F.regexp_replace(cell, r"\A([^*]*)\*", "$1")
+    unmarked = F.when(cell.startswith("*"), F.substr(cell, F.lit(2))).otherwise(without_first_star)
     return F.slice(F.split(F.upper(F.replace(unmarked, F.lit("."))), r"\*"), 1, room)
 
 

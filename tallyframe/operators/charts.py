@@ -74,11 +74,12 @@ def line_series(
     totals = result.where(is_total).select(*series, *[F.col(n).alias(f"total_{n}") for n in fields])
     largest = F.array_max(F.array(*[f"total_{name}" for name in fields]))
     order = [largest.desc() if descending else largest.asc_nulls_last(), *series]
-    kept = top_rows(totals, order, count, "series_no").withColumn(
-        "_all", period_bounds(result, period)
+    grid = (
+        top_rows(totals, order, count, "series_no")
+        .withColumn("_all", period_bounds(result, period))
+        .withColumn("_index", F.explode(F.sequence("_all.first", "_all.last")))
+        .withColumn(period.name, period.calendar.start_of(F.col("_index")))
     )
-    grid = kept.withColumn("_index", F.explode(F.sequence("_all.first", "_all.last")))
-    grid = grid.withColumn(period.name, period.calendar.start_of(F.col("_index")))
     points = result.where(~is_total).drop(DEPTH)
     return join_on(grid.drop("_all", "_index"), points, [*series, period.name])
 
@@ -135,9 +136,8 @@ def bump_ranks(
     values so far, the newest first.
     """
     direction = F.desc if descending else F.asc
-    lines = aligned_series(result, series, period, value).withColumn(
-        "values", F.transform("values", lambda number: F.coalesce(number, F.lit(0)))
-    )
+    filled = F.transform("values", lambda number: F.coalesce(number, F.lit(0)))
+    lines = aligned_series(result, series, period, value).withColumn("values", filled)
     leaders = lines.orderBy(direction(F.col("values")[0]), *series).limit(count)
     points = leaders.select(*series, "values", F.posexplode("periods").alias("_at", period.name))
     history = F.reverse(F.slice("values", 1, F.col("_at") + 1))

@@ -72,6 +72,5 @@ def match_codes(rows: DataFrame, attempts: Mapping[str, tuple[Column, DataFrame]
         entries = lookup.select(F.struct("*").alias(found[rule]))
         rows = rows.join(entries, code == F.col(f"{found[rule]}.code"), "left")
     rule = first_match({rule: F.col(name).isNotNull() for rule, name in found.items()})
-    return rows.withColumns({"match_rule": rule, "match": F.coalesce(*found.values())}).drop(
-        *found.values()
-    )
+    matched = rows.withColumns({"match_rule": rule, "match": F.coalesce(*found.values())})
+    return matched.drop(*found.values())

@@ -52,13 +52,12 @@ def indicator_dependencies(catalog: DataFrame) -> DataFrame:
     kinds = derived.select(F.col("origin").alias("target"), F.lit(True).alias("derived"))
     cyclic = F.count_if(F.col("steps") == _ENDLESS) > 0
     deepest = F.max(F.when(F.col("derived"), F.col("steps")).otherwise(0))
+    raw_fields = F.collect_list(F.when(F.isnull("derived"), F.col("target")))
     return (
         derived.join(ways.join(kinds, "target", "left"), "origin", "left")
         .groupBy(F.col("origin").alias("indicator_id"))
         .agg(
-            F.sort_array(F.collect_list(F.when(F.isnull("derived"), F.col("target")))).alias(
-                "raw_fields"
-            ),
+            F.sort_array(raw_fields).alias("raw_fields"),
             cyclic.alias("cyclic"),
             F.when(~cyclic, deepest + 1).cast("int").alias("depth"),
         )

@@ -44,6 +44,11 @@ def canonicalize(rows: DataFrame, mapping: DataFrame, levels: Sequence[str] = PA
     )
 
 
+def reason_or_unmatched() -> Column:
+    """After ``canonicalize``: a checked row's reason, or else "unmatched" if its place is."""
+    return F.coalesce("reason", F.when(~F.col("matched"), "unmatched"))
+
+
 def audit_mapping(mapping: DataFrame, levels: Sequence[str] = PATH) -> DataFrame:
     """Per clean path: whether its entries ``conflict``, and whether its match is a ``success``.
 
@@ -88,9 +93,8 @@ def flat_dimension_values(
     rows: DataFrame, code_lists: DataFrame, dimensions: Sequence[str]
 ) -> DataFrame:
     """Every spelling of these dimensions: raw, clean and canonical, with its ``row_count``."""
-    raw = (
-        rows.select(*dimensions).fillna("").unpivot([], list(dimensions), "dimension", "raw_value")
-    )
+    written = rows.select(*dimensions).fillna("")
+    raw = written.unpivot([], list(dimensions), "dimension", "raw_value")
     return (
         raw.groupBy("dimension", "raw_value")
         .agg(F.count("*").alias("row_count"))

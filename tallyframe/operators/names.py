@@ -126,9 +126,8 @@ def _closest(names: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
 
     def best(pairs: DataFrame) -> DataFrame:
         order = Window.partitionBy("_block", "_name").orderBy(F.desc("score"), "candidate_entry_no")
-        return pairs.withColumn("rank_no", F.row_number().over(order)).where(
-            f"rank_no <= {count:d}"
-        )
+        ranked = pairs.withColumn("rank_no", F.row_number().over(order))
+        return ranked.where(F.col("rank_no") <= count)
 
     near = F.sequence(length - 1, length + 1)
     first = checkpoint(best(scored(names.withColumn("_to_beat", F.lit(0.0)), near)))

@@ -36,10 +36,8 @@ def distinct_places(
 def _named_places(
     gazetteer: DataFrame, levels: Sequence[str], overwrite: bool = False
 ) -> DataFrame:
-    places = distinct_places(gazetteer, levels, overwrite).withColumn(
-        "level", deepest_level(levels)
-    )
-    return places.where(F.col("level").isNotNull())
+    places = distinct_places(gazetteer, levels, overwrite)
+    return places.withColumn("level", deepest_level(levels)).dropna(subset="level")
 
 
 def refused_entries(
@@ -50,9 +48,8 @@ def refused_entries(
         *levels, F.struct("entry_no", "lat", "lon").alias("kept")
     )
     entries = blanks_to_null(gazetteer.select("entry_no", *levels, "lat", "lon"), levels)
-    return join_on(entries, kept, levels, "inner").where(
-        "NOT (lat <=> kept.lat AND lon <=> kept.lon)"
-    )
+    same = F.equal_null("lat", "kept.lat") & F.equal_null("lon", "kept.lon")
+    return join_on(entries, kept, levels, "inner").where(~same)
 
 
 def attach_metadata(rows: DataFrame, metadata: DataFrame, keys: Sequence[str] = PATH) -> DataFrame:

@@ -121,9 +121,8 @@ def dimension_cardinality(facts: DataFrame, dimensions: Sequence[str]) -> DataFr
     count = F.col("distinct_values")
     next_power = F.pow(F.lit(2), F.length(F.bin(count))).cast("long")
     size = F.least(F.greatest(next_power, F.lit(SMALLEST_SKETCH)), F.lit(LARGEST_SKETCH))
-    return one_row.unpivot([], list(dimensions), "dimension", "distinct_values").withColumn(
-        "summary_size", F.when(count == 0, 0).otherwise(size)
-    )
+    long = one_row.unpivot([], list(dimensions), "dimension", "distinct_values")
+    return long.withColumn("summary_size", F.when(count == 0, 0).otherwise(size))
 
 
 def _per_source_and_overall(rows: DataFrame, **measures: Column) -> DataFrame:
@@ -132,9 +131,8 @@ def _per_source_and_overall(rows: DataFrame, **measures: Column) -> DataFrame:
     summary = rows.rollup("source").agg(
         is_total.alias("is_total"), *[value.alias(name) for name, value in measures.items()]
     )
-    named = summary.withColumn(
-        "source", F.when(F.col("is_total"), ALL_SOURCES).otherwise(F.col("source"))
-    )
+    source = F.when(F.col("is_total"), ALL_SOURCES).otherwise(F.col("source"))
+    named = summary.withColumn("source", source)
     return with_share(checkpoint(named), "share", "data_points", ["is_total"])
 
 

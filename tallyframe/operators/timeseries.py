@@ -97,9 +97,8 @@ def report_spans(facts: DataFrame, series: Sequence[str], last_date: date) -> Da
 
     No report holds past ``last_date``, so that of a later one lies before its own date.
     """
-    reports = (
-        blanks_to_null(facts, series).groupBy(*series, "real_date").agg(F.sum("val").alias("val"))
-    )
+    per_date = blanks_to_null(facts, series).groupBy(*series, "real_date")
+    reports = per_date.agg(F.sum("val").alias("val"))
     next_report = F.lead("real_date").over(Window.partitionBy(*series).orderBy("real_date"))
     return reports.withColumn("holds_until", F.least(F.date_sub(next_report, 1), F.lit(last_date)))
 

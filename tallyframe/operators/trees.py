@@ -28,9 +28,8 @@ def parse_nodes(lines: DataFrame) -> DataFrame:
         parent_id=json_whole_number(node["parent_id"]),
     )
     usable = parsed.dropna(subset=["node_id", "type_id"]).drop("line", "_node")
-    return last_per_key(usable, ["node_id"], F.struct("file_path", "line_no")).drop(
-        "file_path", "line_no"
-    )
+    position = ["file_path", "line_no"]
+    return last_per_key(usable, ["node_id"], F.struct(*position)).drop(*position)
 
 
 def flatten_tree(nodes: DataFrame, levels: Mapping[int, str]) -> DataFrame:

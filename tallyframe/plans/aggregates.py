@@ -49,9 +49,9 @@ class Aggregates:
     def per(self, dimension: str) -> Aggregates:
         """Aggregates for each value of ``dimension`` within a group; finish with ``reduce``."""
         if self.detail:
-            raise ValueError(
-                f"A calculation per {dimension} can't be part of one per {self.detail}"
-            )
+            raise ValueError(f"A calculation per {self.detail} can't use one per {dimension}")
+        if isinstance(self.schema[dimension].dataType, ArrayType):
+            raise ValueError(f"The multi-valued dimension {dimension} can only be grouped by")
         return replace(self, detail=dimension)
 
     @property

@@ -118,6 +118,11 @@ def _sized(function: Callable[..., Column], keyword: str, size: int) -> Aggregat
     return partial(function, **{keyword: size.bit_length() - 1})
 
 
+def _hll_union(sketches: Column) -> Column:
+    """Null without sketches: Spark's empty union has a size that later unions would refuse."""
+    return F.when(F.count(sketches) > 0, F.hll_union_agg(sketches))
+
+
 @dataclass(frozen=True)
 class _Sketch(Calculation):
     dimension: str
@@ -137,16 +142,14 @@ class HllSketch(_Sketch):
     """A HyperLogLog sketch of a dimension's values, or the union of a column of such sketches."""
 
     def _value(self, facts: Aggregates) -> Column:
-        return self._sketch(
-            facts, _sized(F.hll_sketch_agg, "lgConfigK", self.size), F.hll_union_agg
-        )
+        return self._sketch(facts, _sized(F.hll_sketch_agg, "lgConfigK", self.size), _hll_union)
 
 
 class ApproxCountDistinct(HllSketch):
     """The number of distinct values, estimated from an ``HllSketch``."""
 
     def _value(self, facts: Aggregates) -> Column:
-        return F.hll_sketch_estimate(super()._value(facts))
+        return F.coalesce(F.hll_sketch_estimate(super()._value(facts)), F.lit(0))
 
 
 class ThetaSketch(_Sketch):

@@ -16,7 +16,7 @@ from tallyframe.plans.entities import CountDistinct
 from tallyframe.plans.filters import In, Interval, Regex, equals, field, on_paths
 from tallyframe.plans.groups import Dimension, calendar_year
 from tallyframe.plans.query import is_total, level_name, query, sums
-from tallyframe.queries.deployment import QUARTERLY, REPORTING_YEARS, REVIEW_DAY
+from tallyframe.queries.deployment import QUARTERLY, REPORTING_YEARS, STOCKTAKING_DAY
 from tallyframe.sources.tables import read_facts, read_table
 
 POSITIVITY = calc.Formula("positives / tests")
@@ -49,7 +49,7 @@ def basic_aggregates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def filter_tree_query(spark: SparkSession, tables: str) -> DataFrame:
-    """Activity in three waves among older people but men, outside hospitals and two areas."""
+    """Cases, tests and visits under a nested filter of dates, lists, places and a pattern."""
     waves = (
         Interval(date(2020, 3, 1), date(2020, 10, 1))
         | Interval(date(2020, 9, 1), date(2021, 1, 1))
@@ -103,9 +103,8 @@ def last_value_stock(spark: SparkSession, tables: str) -> DataFrame:
         "smallest": calc.RawMin(),
         "largest": calc.RawMax(),
     }
-    fields = (
-        {"last_date": calc.LastDate()} | {n: calc.LastValue(c) for n, c in on_last_date.items()}
-    )
+    latest = {name: calc.LastValue(inner) for name, inner in on_last_date.items()}
+    fields = {"last_date": calc.LastDate(), **latest}
     groups = [QUARTERLY, Dimension("state", total=True), Dimension("facility", total=True)]
     result = query(read_facts(spark, tables), fields, groups, field("stock_on_hand"))
     level = level_name({1: "all", 2: "state", 3: "facility"}).alias("group_level")
@@ -113,11 +112,11 @@ def last_value_stock(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def period_end_stock(spark: SparkSession, tables: str) -> DataFrame:
-    """Each facility's stock in the first and the last month of each quarter, as of the review."""
+    """Each facility's stock in each quarter's first and last month, as of the stocktaking."""
     stock = calc.Sum(field("stock_on_hand"))
     fields = {
         "opening_stock": stock.where(calc.opening_part(QUARTER, MONTH)),
-        "closing_stock": stock.where(calc.closing_part(QUARTER, MONTH, REVIEW_DAY)),
+        "closing_stock": stock.where(calc.closing_part(QUARTER, MONTH, STOCKTAKING_DAY)),
     }
     return query(read_facts(spark, tables), fields, ["facility", QUARTERLY], REPORTING_YEARS)
 

@@ -33,9 +33,8 @@ def composite_rows(spark: SparkSession, tables: str) -> DataFrame:
     """The children of composite indicators as facts of the composite, per facility and day."""
     facts, catalog = _facts_and_catalog(spark, tables)
     folder = new_folder(spark, "composites")
-    return jobs.emit_composites(facts, catalog, ["facility", "age_group", "sex"], folder).read(
-        "facts"
-    )
+    output = jobs.emit_composites(facts, catalog, ["facility", "age_group", "sex"], folder)
+    return output.read("facts")
 
 
 def catalog_indicators(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,9 +48,8 @@ def calculated_indicators(spark: SparkSession, tables: str) -> DataFrame:
     """Every formula that can be evaluated, per district and year."""
     facts, catalog = _facts_and_catalog(spark, tables)
     groups = ["state", "district", calendar_year()]
-    return jobs.compute_formulas(facts, catalog, groups, new_folder(spark, "formulas")).read(
-        "values"
-    )
+    output = jobs.compute_formulas(facts, catalog, groups, new_folder(spark, "formulas"))
+    return output.read("values")
 
 
 def indicator_dependencies(spark: SparkSession, tables: str) -> DataFrame:

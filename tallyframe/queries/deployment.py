@@ -7,8 +7,8 @@ from tallyframe.plans.filters import Interval
 from tallyframe.plans.groups import Period
 
 TODAY = date(2021, 12, 31)
-# The day of the last programme review, as of which stock and relative dates are reported.
-REVIEW_DAY = date(2021, 11, 17)
+# The day of the last stocktaking, as of which stock and relative dates are reported.
+STOCKTAKING_DAY = date(2021, 11, 17)
 FISCAL_START_MONTH = 7
 
 # What dashboards show, and the wider span that datasources keep; other dates are slips.

@@ -45,9 +45,8 @@ def canonicalize_base_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def canonicalize_flat_dimensions(spark: SparkSession, tables: str) -> DataFrame:
     """Each spelling of sex and age group in the feed, from raw to clean to canonical."""
-    rows, code_lists = (
-        read_table(spark, tables, "feed_rows"), read_table(spark, tables, "code_lists")
-    )
+    rows = read_table(spark, tables, "feed_rows")
+    code_lists = read_table(spark, tables, "code_lists")
     return matching.flat_dimension_values(rows, code_lists, ["sex", "age_group"])
 
 
@@ -78,9 +77,8 @@ def audit_location_mapping(spark: SparkSession, tables: str) -> DataFrame:
 def build_location_metadata(spark: SparkSession, tables: str) -> DataFrame:
     """Every place with its own and its ancestors' ids and coordinates."""
     gazetteer = read_table(spark, tables, "gazetteer")
-    return locations.build_location_metadata(gazetteer, new_folder(spark, "places")).read(
-        "metadata"
-    )
+    output = locations.build_location_metadata(gazetteer, new_folder(spark, "places"))
+    return output.read("metadata")
 
 
 def build_location_nodes(spark: SparkSession, tables: str) -> DataFrame:

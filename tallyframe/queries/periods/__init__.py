@@ -19,7 +19,7 @@ from tallyframe.queries.deployment import (
     FISCAL_START_MONTH,
     MONTHLY,
     REPORTING_YEARS,
-    REVIEW_DAY,
+    STOCKTAKING_DAY,
     TODAY,
     WEEKLY,
 )
@@ -64,8 +64,8 @@ def calendar_buckets(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def relative_date_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Every field over the ranges of a date picker, as of the review."""
-    relative = RelativeDates(REVIEW_DAY, FISCAL_START_MONTH)
+    """Every field over the ranges of a date picker, as of the stocktaking."""
+    relative = RelativeDates(STOCKTAKING_DAY, FISCAL_START_MONTH)
     ranges = {
         "this_month": relative.this("month"),
         "last_30_days": relative.last(30, "day"),
@@ -170,9 +170,8 @@ def rolling_window(spark: SparkSession, tables: str) -> DataFrame:
     """Each facility's weekly fever cases without gaps, with their trailing seven-week figures."""
     fever = field("fever_cases")
     functions = {"sum": F.sum, "avg": F.avg, "min": F.min, "max": F.max}
-    fields = (
-        {"val": Sum(fever)} | {f"rolling_{n}": Rolling(fever, f, 7) for n, f in functions.items()}
-    )
+    rolling = {f"rolling_{name}": Rolling(fever, each, 7) for name, each in functions.items()}
+    fields = {"val": Sum(fever), **rolling}
     return query(read_facts(spark, tables), fields, ["facility", WEEKLY], REPORTING_YEARS)
 
 

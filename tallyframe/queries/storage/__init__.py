@@ -1,4 +1,4 @@
-"""Building, publishing, reviewing and exporting datasources."""
+"""Building, publishing, comparing and exporting datasources."""
 
 from __future__ import annotations
 
@@ -28,9 +28,8 @@ def index_fact_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def publish_datasource(spark: SparkSession, tables: str) -> DataFrame:
     """The newest version after three builds: at mid-year, now, and again with nothing changed."""
-    facts, datasource = (
-        read_facts(spark, tables), Datasource(spark, new_folder(spark, "datasource"))
-    )
+    facts = read_facts(spark, tables)
+    datasource = Datasource(spark, new_folder(spark, "datasource"))
     for delivered in (facts.where(F.col("loaded_at") < MID_YEAR_BUILD), facts, facts):
         indexing.publish_facts(delivered, datasource, INDEXED_DATES)
     return (

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.model import STORED_KEY
 from tallyframe.operators.feeds import Feed, accepted_facts, check_cells, with_clean_dimensions
-from tallyframe.operators.matching import canonicalize
+from tallyframe.operators.matching import canonicalize, reason_or_unmatched
 from tallyframe.operators.rejects import condense, rejected
 from tallyframe.operators.rollup import VALUE_MEASURES, roll_up
 from tallyframe.plans.filters import ALL_TIME, Interval
@@ -44,8 +44,7 @@ def ingest_feed(
         if not lacks_batch(Output(spark, quarantine), batch_id):
             return
         placed = canonicalize(with_clean_dimensions(check_cells(batch, feed), feed), mapping)
-        reason = F.coalesce("reason", F.when(~F.col("matched"), "unmatched"))
-        cells = condense(placed.withColumn("reason", reason), {"val": F.sum})
+        cells = condense(placed.withColumn("reason", reason_or_unmatched()), {"val": F.sum})
         with Run(spark, quarantine, batch_id=batch_id) as run:
             run.append("rejected", rejected(cells))
             if lacks_batch(sums := daily_sums(spark, folder), batch_id):

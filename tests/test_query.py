@@ -164,6 +164,28 @@ def test_entities_are_counted_only_where_they_have_facts(facts):
     )
 
 
+def test_stored_sketches_can_be_filtered_and_totalled(facts):
+    stored = query(facts, {"sketch": entities.HllSketch("patient_id")}, ["region", "field"])
+    fields = {
+        name: entities.ApproxCountDistinct("sketch", field(name)) for name in ("cases", "stock")
+    }
+    result = query(stored, fields, [Dimension("region", total=True)])
+    assert_rows(result, [("N", 1, 2, 2), ("S", 1, 0, 0), (None, 0, 2, 2)])
+
+
+@pytest.mark.parametrize(
+    "calculation",
+    [
+        calc.LastValue(entities.CountDistinct("patient_id")),
+        calc.Formula("2 * recent", {"recent": calc.Rolling(CASES)}),
+        entities.CountDistinct("risk_factors"),
+    ],
+)
+def test_what_cannot_be_computed_is_refused_and_not_answered_wrongly(facts, calculation):
+    with pytest.raises(ValueError):
+        query(facts, {"value": calculation})
+
+
 def test_sketch_sizes_are_checked(facts):
     with pytest.raises(ValueError, match="power of two"):
         query(facts, {"sketch": entities.ThetaSketch("patient_id", size=1000)})
