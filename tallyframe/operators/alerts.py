@@ -18,7 +18,7 @@ from tallyframe.functions.calendars import DAY, MONTH, WEEK, Calendar
 from tallyframe.functions.text import first_match, is_allowed, null_to_blank
 from tallyframe.operators.joins import as_lookup
 from tallyframe.plans.calculations import LastDate
-from tallyframe.plans.filters import NO_FILTER, NOTHING, And, Filter, Interval, field
+from tallyframe.plans.filters import NO_FILTER, NOTHING, And, Filter, Interval, field, union
 from tallyframe.plans.groups import Dimension, Period
 from tallyframe.plans.query import Fields, query
 from tallyframe.session import checkpoint, collect_settings
@@ -169,7 +169,6 @@ class Alerts:
         )
 
     def _sums(self, facts: DataFrame, periods: DataFrame) -> DataFrame:
-        dates = Interval(*periods.agg(F.min("period_start"), F.max("period_end")).first())
         # A week can touch two months.
         months = F.array(
             MONTH.start(F.col("period_start")), MONTH.start(F.date_sub("period_end", 1))
@@ -179,6 +178,10 @@ class Alerts:
             .withColumn("field", F.explode(_fields_of_alert()))
             .withColumn("_month", F.explode(F.array_distinct(months)))
         )
+        spans = periods.groupBy(MONTH.start(F.col("period_start"))).agg(
+            F.min("period_start"), F.max("period_end")
+        )
+        dates = union(Interval(start, end) for _, start, end in collect_settings(spans, "months"))
         value = "val" if "val" in facts.columns else "val_sum"
         return (
             (self.facts_used & dates)

@@ -7,10 +7,11 @@ them. Tests compare the stored columns directly, which lets Spark push them into
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
+from itertools import batched
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -183,22 +184,26 @@ class _Junction(Filter):
     def is_valid(self) -> bool:
         return all(part.is_valid for part in self.parts)
 
-    def _conditions(self, schema: StructType) -> list[Column]:
-        return [part.condition(schema) for part in self.parts] or [F.lit(True)]
+    def _join(self, schema: StructType, operation: Callable[[Column, Column], Column]) -> Column:
+        """Join the parts in pairs: a chain of thousands would overflow the planner's stack."""
+        tests = [part.condition(schema) for part in self.parts] or [F.lit(True)]
+        while len(tests) > 1:
+            tests = [reduce(operation, pair) for pair in batched(tests, 2)]
+        return tests[0]
 
 
 class And(_Junction):
     """All parts pass. Empty parts are left out."""
 
     def condition(self, schema: StructType) -> Column:
-        return reduce(and_, self._conditions(schema))
+        return self._join(schema, and_)
 
 
 class Or(_Junction):
     """Some part passes. Empty parts are left out."""
 
     def condition(self, schema: StructType) -> Column:
-        return reduce(or_, self._conditions(schema))
+        return self._join(schema, or_)
 
 
 NO_FILTER = And([])
@@ -231,13 +236,28 @@ def on_paths(*paths: Mapping[str, str | None]) -> Filter:
     return Or(And(equals(level, name) for level, name in path.items()) for path in paths)
 
 
+def _fields_passed(test: Filter) -> set[object] | None:
+    """The only fields whose facts can pass, or None if any might."""
+    if isinstance(test, In) and test.dimension == "field":
+        return set(test.values)
+    parts = list(map(_fields_passed, test.parts)) if isinstance(test, _Junction) else []
+    limits = [fields for fields in parts if fields is not None]
+    if limits and isinstance(test, And):
+        return set.intersection(*limits)
+    return set.union(*limits) if limits and limits == parts else None
+
+
 def union(filters: Iterable[Filter]) -> Filter:
-    """The rows that some filter passes. Unlike in ``Or``, an empty filter passes them all."""
-    distinct = list(dict.fromkeys(filters))
+    """The rows that some filter passes. Unlike in ``Or``, an empty filter passes them all.
+
+    Spark pushes an OR into the scan only if it can push every test in it, so the fields that can
+    pass are also stated by themselves.
+    """
+    distinct = list(dict.fromkeys(filters)) or [NOTHING]
     if any(part.is_empty for part in distinct):
         return NO_FILTER
-    if len(distinct) == 1:
-        return distinct[0]
-    if all(isinstance(part, In) and part.dimension == "field" for part in distinct):
-        return field(*dict.fromkeys(name for part in distinct for name in part.values))
-    return Or(distinct)
+    exact, fields = Or(distinct), _fields_passed(Or(distinct))
+    if fields is None:
+        return exact
+    listed = In("field", sorted(fields, key=str))
+    return listed if all(isinstance(part, In) for part in distinct) else listed & exact

@@ -43,7 +43,7 @@ class Expression:
         source = _TOKEN.sub(lambda token: f"({token[0]!r})" if token["operand"] else token[0], text)
         try:
             self._tree = ast.parse(source.strip(), mode="eval").body
-        except SyntaxError as error:
+        except (SyntaxError, RecursionError) as error:
             raise FormulaError(f"Malformed formula {text!r}") from error
         if not all(isinstance(node, _ALLOWED_NODES) for node in ast.walk(self._tree)):
             raise FormulaError(f"Unsupported operation in formula {text!r}")

@@ -17,7 +17,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every Column triples the time to build a plan.
+    # A few dozen different queries would otherwise evict each other's compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every Column makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

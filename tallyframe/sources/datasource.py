@@ -70,11 +70,16 @@ class Datasource:
         touched = rows.agg(F.collect_set(F.trunc("real_date", "month").cast("string"))).first()[0]
         self._rewrite(touched, self._read(touched).drop(MONTH_COLUMN).unionByName(rows), notes)
 
-    def compact(self, dates: Interval = ALL_TIME) -> None:
-        """Leave one row per key in the months that overlap ``dates``."""
+    def compact(self, dates: Interval = ALL_TIME, fewest_builds: int = 1) -> None:
+        """Leave one row per key in the months that overlap ``dates`` and have that many builds."""
         first, last = (dates.start or date.min).replace(day=1), dates.last or date.max
-        chosen = [month for month in self.months if first <= date.fromisoformat(month) <= last]
-        self._rewrite(chosen, self._read(chosen).drop(MONTH_COLUMN), self.notes)
+        chosen = [
+            month
+            for month, builds in self.months.items()
+            if first <= date.fromisoformat(month) <= last and len(builds) >= fewest_builds
+        ]
+        if chosen:
+            self._rewrite(chosen, self._read(chosen).drop(MONTH_COLUMN), self.notes)
 
     def _read(self, months: Collection[str]) -> DataFrame:
         if not self.version.number:

@@ -17,6 +17,7 @@ from tallyframe.streaming.batches import lacks_batch, start
 
 _IDENTITY = ["alert_id", "dimension_value", "period_start"]
 _MEASURES = {"val_sum": F.sum}
+_BUILDS_BEFORE_COMPACTION = 30
 
 
 def notifications(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,8 +30,8 @@ def watch_alerts(
 ) -> StreamingQuery:
     """After each batch, evaluate every alert on all facts so far, and update the ``notifications``.
 
-    The cost of a batch does not grow with history: the latest dates are kept up to date in a small
-    table, and only the months that they select are read again.
+    A batch does not read all history again: the latest dates are kept up to date in a small table,
+    and only the months that they select are scanned.
     """
     alerts = Alerts(definitions, facts.schema)
     key = ["real_date", *alerts.dimensions]
@@ -45,6 +46,7 @@ def watch_alerts(
         received = Datasource(spark, f"{folder}/facts", _MEASURES)
         if lacks_batch(received, batch_id):
             received.append(sums, batch_id=batch_id)
+        received.compact(fewest_builds=_BUILDS_BEFORE_COMPACTION)
         dates = sums.select(*key)
         if state.exists:
             dates = dates.unionByName(state.read("latest_dates"))

@@ -114,14 +114,12 @@ def test_reconciling_twice_changes_nothing_more(spark, folder):
         fact(TODAY, "a", v, state=state)
         for state, v in {"same": 2, "revised": 1e10 / 3, "new": 1e-5}.items()
     ]
-    fired = check(spark, f"{folder}/check", facts, alert(1, "month", dimension_name="state")).read(
-        "fired"
-    )
+    per_state = alert(1, "month", dimension_name="state")
+    fired = check(spark, f"{folder}/check", facts, per_state).read("fired")
     jobs.import_notifications(table(spark, "alert_notifications", *stored), folder)
 
-    statuses = jobs.reconcile_notifications(spark, fired, folder, TODAY).select(
-        "status", "stored_id"
-    )
+    changes = jobs.reconcile_notifications(spark, fired, folder, TODAY)
+    statuses = changes.select("status", "stored_id")
     assert_rows(statuses, [("unchanged", 2), ("revised", 3), ("stale", 4), ("new", None)])
     stored[2] = (3, 1, "revised", march, "2020-03-09", str(1e10 / 3), None)
     stored[3] = (4, 1, "gone", "other interval", "2020-03-10.deleted", "5", None)

@@ -59,33 +59,34 @@ def spelled_out(name, entries):
     return f"coalesce(sums['{name}'], 0)"
 
 
+SUMS_PER_GROUP = """
+    SELECT state, district, year, map(list(field), list(total)) AS sums
+    FROM (SELECT nullif(state, '') AS state, nullif(district, '') AS district,
+                 year(real_date) AS year, field, sum(val) AS total FROM facts GROUP BY ALL)
+    GROUP BY ALL"""
+
+
+def values_by_brute_force(connection, name, entries):
+    try:
+        value = spelled_out(name, entries)
+        rows = f"SELECT ?, state, district, year, try({value}) FROM totals"
+        used = re.findall(r"'(\w+)'", value)
+        connection.execute(f"{rows} WHERE list_has_any(map_keys(sums), ?)", [name, used])
+    except (RecursionError, duckdb.ParserException):
+        return []
+    return connection.fetchall()
+
+
 def test_formulas_of_the_catalog_equal_their_text_spelled_out(spark, tables):
-    entries = {
-        row["indicator_id"]: row for row in read_table(spark, tables, "indicator_catalog").collect()
-    }
+    entries = {row[0]: row for row in read_table(spark, tables, "indicator_catalog").collect()}
     expected = []
     with duckdb.connect() as connection:
         connection.register("facts", read_facts(spark, tables).toArrow())
-        connection.execute(
-            """SET ieee_floating_point_ops = false;
-            CREATE TABLE totals AS
-            SELECT state, district, year, map(list(field), list(total)) AS sums
-            FROM (SELECT nullif(state, '') AS state, nullif(district, '') AS district,
-                         year(real_date) AS year, field, sum(val) AS total FROM facts GROUP BY ALL)
-            GROUP BY ALL"""
-        )
-        for name in (name for name, entry in entries.items() if entry["kind"] == "FORMULA"):
-            try:
-                value = spelled_out(name, entries)
-                expected += (
-                    connection.execute(
-                        f"SELECT ?, state, district, year, try({value}) FROM totals"
-                        " WHERE list_has_any(map_keys(sums), ?)",
-                        [name, re.findall(r"'(\w+)'", value)],
-                    ).fetchall()
-                )
-            except (RecursionError, duckdb.ParserException):
-                continue
+        connection.execute("SET ieee_floating_point_ops = false")
+        connection.execute(f"CREATE TABLE totals AS {SUMS_PER_GROUP}")
+        for name, entry in entries.items():
+            if entry["kind"] == "FORMULA":
+                expected += values_by_brute_force(connection, name, entries)
     assert expected
     assert_rows(calculated_indicators(spark, tables), expected)
 

@@ -187,9 +187,8 @@ def test_trees_of_any_depth_with_cycles_and_lost_parents(spark, either_join):
         [*chain, *faults, (60, "root", 40, 60)],
     )
     expected = [(n, True, n, "n1", "n40" if n == 40 else None) for n in range(1, 41)]
-    expected += (
-        [(n, False, None, None, None) for n in range(50, 54)] + [(60, True, 1, None, "root")]
-    )
+    expected += [(n, False, None, None, None) for n in range(50, 54)]
+    expected.append((60, True, 1, None, "root"))
     assert_rows(trees.flatten_tree(nodes, {1: "top", 40: "bottom"}), expected)
 
 

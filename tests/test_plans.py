@@ -35,6 +35,10 @@ def test_the_core_query_pushes_its_filters_and_reads_only_its_columns(spark, dat
     assert "facility" not in columns and "risk_blob" not in columns
 
 
+def test_fields_are_pushed_even_beside_a_test_that_cannot_be(spark, data_dir):
+    assert "In(field, [cases,deaths])" in plan_of(spark, data_dir, "risk_factor_breakdown")
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [

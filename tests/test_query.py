@@ -249,6 +249,11 @@ def test_a_filter_and_its_negation_split_the_rows(facts, where, count):
     assert (where.apply(facts).count(), (~where).apply(facts).count()) == (count, 6 - count)
 
 
+def test_a_filter_may_list_thousands_of_places(facts):
+    places = [{"district": name} for name in ["b", *map(str, range(2000))]]
+    assert on_paths(*places).apply(facts).count() == 2
+
+
 def test_an_unknown_condition_is_false(facts):
     assert (~Where(F.col("patient_id") > 1)).apply(facts).count() == 3
 

@@ -156,6 +156,9 @@ def test_compaction_keeps_every_total_and_can_be_repeated(spark, folder):
         datasource.append(stored(spark, ("2020-01-05", value), ("2020-02-05", value)))
     datasource.compact(Interval(date(2020, 2, 20)))
     assert_rows(totals(datasource), [(1, 1, 1, 1, 1), (1, 1, 4, 4, 4), (2, 2, 5, 1, 4)])
+    compacted = datasource.months["2020-02-01"]
+    datasource.compact(fewest_builds=2)
+    assert datasource.months["2020-02-01"] == compacted
     for _ in range(2):
         datasource.compact()
         assert_rows(totals(datasource), [(1, 2, 5, 1, 4), (2, 2, 5, 1, 4)])

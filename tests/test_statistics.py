@@ -44,9 +44,8 @@ def test_exact_statistics_when_one_group_spans_many_slices(spark, many_small_tas
 
 def test_an_ungrouped_quantile_over_many_slices(spark, many_small_tasks):
     values = random.Random(4).choices(range(300), k=700)
-    found = statistics.distribution(points(spark, {"x": values}), "v").agg(
-        statistics.quantile(0.37)
-    )
+    spread = statistics.distribution(points(spark, {"x": values}), "v")
+    found = spread.agg(statistics.quantile(0.37))
     assert_rows(found, [(np.quantile(values, 0.37),)])
 
 

@@ -120,10 +120,8 @@ def test_a_day_of_loading_is_emitted_once_the_watermark_has_passed(spark, landin
                 for n in days_loaded
             ]
         )
-        writer = sums.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(
-            availableNow=True
-        )
-        writer.start(f"{folder}/sums").awaitTermination()
+        writer = sums.writeStream.option("checkpointLocation", f"{folder}/progress")
+        writer.trigger(availableNow=True).start(f"{folder}/sums").awaitTermination()
     assert_rows(
         spark.read.parquet(f"{folder}/sums").selectExpr("day(loaded_on)", "val"),
         [(1, 2), (9, 1), (10, 1)],
