@@ -8,13 +8,13 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from tallyframe.jobs import exports, indexing, locations, nightly, uploads
+from tallyframe.jobs import alerts, cases, deaths, exports, indexing, locations, nightly, uploads
 from tallyframe.model import DIMENSIONS
 from tallyframe.plans.filters import ALL_TIME, Interval
 from tallyframe.queries import all_queries
 from tallyframe.session import build_session
 from tallyframe.sources.datasource import Datasource
-from tallyframe.sources.delimited import read_lines, read_numbered_lines
+from tallyframe.sources.delimited import read_csv, read_delivery, read_lines, read_numbered_lines
 from tallyframe.sources.outputs import Output
 from tallyframe.sources.tables import read_table
 
@@ -42,6 +42,20 @@ def _uploads(spark: SparkSession, args: argparse.Namespace) -> Output:
     return uploads.ingest_uploads(lines, args.output, stop_on=args.stop_on)
 
 
+def _cases(spark: SparkSession, args: argparse.Namespace) -> Output:
+    """Turn the line list of cases into base rows, by day of onset and by day of outcome."""
+    reports = read_delivery(
+        spark, args.files, cases.COLUMNS, delimiter=args.delimiter, line_breaks_in_cells=True
+    )
+    return cases.ingest_case_reports(reports, args.output, args.run_date, args.stop_on)
+
+
+def _deaths(spark: SparkSession, args: argparse.Namespace) -> Output:
+    """Turn death certificates into base rows, by place of residence and by place of death."""
+    deliveries = [read_csv(spark, files, delimiter=args.delimiter) for files in args.layouts]
+    return deaths.ingest_death_records(deaths.in_one_layout(*deliveries), args.output, args.stop_on)
+
+
 def _canonicalize(spark: SparkSession, args: argparse.Namespace) -> Output:
     """Turn base rows into fact rows with canonical places."""
     mapping = read_table(spark, args.tables, "location_mapping")
@@ -64,6 +78,18 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> Datasource:
     return datasource
 
 
+def _alerts(spark: SparkSession, args: argparse.Namespace) -> Output:
+    """Check all alerts on a datasource, and bring the stored notifications up to date."""
+    stored = f"{args.output}/notifications"
+    if not Output(spark, stored).exists:
+        alerts.import_notifications(read_table(spark, args.tables, "alert_notifications"), stored)
+    facts = Datasource(spark, args.datasource).read()
+    definitions = read_table(spark, args.tables, "alert_definitions")
+    fired = alerts.check_alerts(facts, definitions, f"{args.output}/checks").read("fired")
+    alerts.reconcile_notifications(spark, fired, stored, args.run_date)
+    return Output(spark, stored)
+
+
 def _interval(text: str) -> Interval:
     first, last = map(date.fromisoformat, text.split("/"))
     return Interval.through(first, last)
@@ -73,12 +99,14 @@ def _parser() -> argparse.ArgumentParser:
     arguments = {
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "see: list"},
         "files": {"help": "a path or a pattern"},
+        "layouts": {"nargs": "+", "help": "a path or a pattern for each layout of the files"},
         "tables": {"help": "the folder of the deployment's Parquet tables"},
         "output": {"help": "the folder to publish in"},
         "--output": {"help": "the folder to publish in"},
         "datasource": {"help": "the folder of a datasource"},
         "--run-date": {"type": date.fromisoformat, "required": True},
         "--dates": {"type": _interval, "default": ALL_TIME, "metavar": "FIRST/LAST"},
+        "--delimiter": {"default": ","},
         "--dimensions": {"nargs": "+", "default": DIMENSIONS},
         "--stop-on": {"nargs": "+", "default": (), "metavar": "REASON"},
     }
@@ -86,9 +114,12 @@ def _parser() -> argparse.ArgumentParser:
         _query: "name tables --output",
         _nightly: "files tables output --run-date --dates --stop-on",
         _uploads: "files output --stop-on",
+        _cases: "files output --run-date --delimiter --stop-on",
+        _deaths: "layouts output --delimiter --stop-on",
         _canonicalize: "files tables output --stop-on",
         _index: "files output --dimensions --dates --stop-on",
         _compact: "datasource --dates",
+        _alerts: "datasource tables output --run-date",
     }
     parser = argparse.ArgumentParser(prog="tallyframe")
     choices = parser.add_subparsers(required=True, dest="command")

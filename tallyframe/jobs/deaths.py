@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,19 @@ from tallyframe.functions.ages import AgeRange, age_band, coded_age_hours, coded
 from tallyframe.functions.dates import parse_date
 from tallyframe.functions.text import all_matches, blank_to_null, first_filled, recode
 from tallyframe.jobs.common import BadInputError, quarantine, write_base_rows
+from tallyframe.operators.datasets import union_sources
 from tallyframe.operators.linelists import pack_fields
 from tallyframe.operators.occupations import match_occupations, occupation_lookup
 from tallyframe.operators.rejects import accepted, condense, rejected, with_raw
 from tallyframe.operators.rows import stack, with_costly_columns
 from tallyframe.sources.outputs import Output, Run
 
+# The columns of the layout since 1996, of the one before, and of both.
+LAYOUTS = (
+    ("dtobito", "codmunres", "codmunocor", "ocup", "linhaa", "linhab", "linhaii"),
+    ("dataobito", "munires", "muniocor", "ocupacao", "causabas"),
+)
+SHARED_COLUMNS = ("idade", "sexo", "lococor", "idademae")
 # The columns that hold a place's code, in the newer and in the older layout.
 PLACE_COLUMNS = {"residence": ("codmunres", "munires"), "occurrence": ("codmunocor", "muniocor")}
 # The certificate's codes for sex, for a hospital, and for a mother's age that is not known.
@@ -28,6 +36,13 @@ CENTURIES = (19, 20)
 FIELDS = ("deaths", "hospital_deaths", "mother_age_sum")
 
 
+def in_one_layout(*deliveries: DataFrame) -> DataFrame:
+    """Deliveries of either layout as one table; the columns that one lacks are null."""
+    certificates = union_sources(deliveries)
+    absent = [name for name in chain(*LAYOUTS, SHARED_COLUMNS) if name not in certificates.columns]
+    return certificates.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+
+
 def place_code(axis: str) -> Column:
     """The municipality code of ``residence`` or of ``occurrence``."""
     return first_filled(*PLACE_COLUMNS[axis])

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyframe.functions.text import all_matches, as_column
 from tallyframe.model import PATH
+from tallyframe.operators.datasets import union_sources
 from tallyframe.operators.dependencies import indicator_dependencies
 from tallyframe.operators.matching import canonicalize
-from tallyframe.operators.rows import stack
+from tallyframe.operators.rows import blanks_to_null, stack
 from tallyframe.operators.timeseries import with_share
 from tallyframe.plans.calculations import Count, FirstDate, LastDate, StoredRows
 from tallyframe.plans.entities import (
@@ -55,39 +57,36 @@ def dimension_catalog(
     """The distinct values of the levels, with their parents, and of further dimensions.
 
     ``visible`` limits some dimensions to the values of the facts that pass a filter, such as that
-    of a user's ``Access``. Each part scans only its own columns, so the table is read once in all.
+    of a user's ``Access``. The facts are scanned once for each different filter.
     """
-    visible = visible or {}
-    present = {"facts": Count()}
-    parts = []
-    for where in dict.fromkeys(visible.get(level, NO_FILTER) for level in levels):
-        depths = [i for i, level in enumerate(levels) if visible.get(level, NO_FILTER) == where]
-        paths = query(facts, present, levels, where)
-        parts.append(paths.select(stack(*[_level_entry(levels, i) for i in depths])).distinct())
-    for name in dimensions:
-        values = query(facts, present, [name], visible.get(name, NO_FILTER))
-        value = F.col(name).cast("string")
-        parts.append(
-            values.select(
-                F.lit(name).alias("dimension"), value.alias("dimension_value"), value.alias("label")
-            )
-        )
-    listed = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return listed.where(F.col("dimension_value").isNotNull())
-
-
-def _level_entry(levels: Sequence[str], depth: int) -> dict[str, Column]:
-    value = F.col(levels[depth])
-    nearest_first = F.concat_ws(", ", *reversed(levels[: depth + 1]))
-    return {
-        "dimension": F.lit(levels[depth]),
-        "dimension_value": value,
-        **{
-            f"parent_{name}": F.when(F.lit(i < depth), F.col(name))
-            for i, name in enumerate(levels[:-1])
-        },
-        "label": F.concat(value, F.lit(" ("), nearest_first, F.lit(")")) if depth else value,
-    }
+    names_by_filter = defaultdict(list)
+    for name in [*levels, *dimensions]:
+        names_by_filter[(visible or {}).get(name, NO_FILTER)].append(name)
+    parts = [
+        _values(where.apply(facts), names, levels) for where, names in names_by_filter.items()
+    ]
+    return union_sources(parts)
+
+
+def _values(facts: DataFrame, names: Sequence[str], levels: Sequence[str]) -> DataFrame:
+    others = [name for name in names if name not in levels]
+    sets = [list(levels), *[[name] for name in others]]
+    seen = facts.groupingSets(sets, *levels, *others).count()
+    for name in others:
+        if isinstance(seen.schema[name].dataType, ArrayType):
+            seen = seen.withColumn(name, F.explode_outer(name))
+    entries = stack(*[_entry(name, levels) for name in names])
+    listed = blanks_to_null(seen, [*levels, *others]).select(entries)
+    return listed.where(F.isnotnull("dimension_value")).distinct()
+
+
+def _entry(name: str, levels: Sequence[str]) -> dict[str, Column]:
+    value = F.col(name).cast("string")
+    above = levels[: levels.index(name)] if name in levels else []
+    parents = {f"parent_{up}": F.when(F.lit(up in above), F.col(up)) for up in levels[:-1]}
+    with_parents = F.format_string("%s (%s)", value, F.concat_ws(", ", value, *reversed(above)))
+    label = with_parents if above else value
+    return {"dimension": F.lit(name), "dimension_value": value, **parents, "label": label}
 
 
 def dimension_coverage(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.numbers import finite_or_null
 from tallyframe.functions.text import as_column, contains_terms
 from tallyframe.operators.joins import with_statistics
+from tallyframe.plans.aggregates import DEPTH
 from tallyframe.plans.formulas import Expression, FormulaError, evaluation_layers
 
 
@@ -91,6 +92,16 @@ def with_series_label(result: DataFrame, keys: Sequence[str], shown: Sequence[st
     )
 
 
+def label_totals(result: DataFrame, label: str = "TOTAL") -> DataFrame:
+    """A result with totals for display: its groups as text, with ``label`` in the one totalled."""
+    groups = result.columns[: result.columns.index(DEPTH)]
+    labelled = {
+        name: F.when(F.col(DEPTH) == depth, label).otherwise(as_column(name).cast("string"))
+        for depth, name in enumerate(groups)
+    }
+    return result.withColumns(labelled).drop(DEPTH)
+
+
 def nest(result: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A result as the two structs ``dimensions`` and ``metrics``, as a bar chart takes it."""
     metrics = [as_column(name) for name in result.columns if name not in keys]

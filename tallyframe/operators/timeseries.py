@@ -36,7 +36,8 @@ def period_bounds(result: DataFrame, period: Period) -> Column:
 def fill_periods(result: DataFrame, series: Sequence[str], period: Period) -> DataFrame:
     """Give each series every period from the first to the last of the result; new rows are null.
 
-    Each row fills the gap behind it, so no series has to be paired with a table of periods.
+    Each row fills the gap behind it, so no series has to be paired with a table of periods. This
+    reads ``result`` twice, so checkpoint a costly one first.
     """
     own = period.calendar.index(F.col(period.name))
     in_order = Window.partitionBy(*series).orderBy(period.name)

@@ -13,6 +13,7 @@ from tallyframe.plans.aggregates import DEPTH, Aggregates
 from tallyframe.plans.calculations import Calculation, Rolling, Sum
 from tallyframe.plans.filters import NO_FILTER, And, Filter, field
 from tallyframe.plans.groups import Dimension, Group, Period, as_groups
+from tallyframe.session import checkpoint
 
 Fields = Mapping[str, Calculation]
 Groups = Sequence[Group | str]
@@ -31,7 +32,8 @@ def query(
     ``depth`` column: the number of leading groups that a row is grouped by, the others being null.
     ``fill_dates`` gives every series a row, of nulls if need be, for every period of the result.
 
-    Whatever the fields, they are aggregated from one scan and without a join.
+    Whatever the fields, they are aggregated from one scan and without a join. The result is lazy,
+    except that filling dates, which ``Rolling`` fields imply, checkpoints the aggregates first.
     """
     if not fields:
         raise ValueError("A query needs at least one field")
@@ -61,7 +63,7 @@ def _as_time_series(
     period = periods[0]
     keys = [group.name for group in groups if group is not period]
     series = Series(keys, [period.name])
-    return fill_periods(result, keys, period).withColumns(
+    return fill_periods(checkpoint(result), keys, period).withColumns(
         {name: series.rolling(name, value.function, value.size) for name, value in rolling.items()}
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions import calendars
 from tallyframe.model import PATH
 from tallyframe.operators.buckets import in_several_buckets, query_ranges
-from tallyframe.operators.timeseries import Series, daily_levels, fill_periods, with_share
+from tallyframe.operators.timeseries import Series, daily_levels, with_share
 from tallyframe.plans.calculations import Average, AverageOverTime, Count, Formula, Rolling, Sum
 from tallyframe.plans.filters import ALL_TIME, field
 from tallyframe.plans.query import query
@@ -177,10 +177,10 @@ def rolling_window(spark: SparkSession, tables: str) -> DataFrame:
 
 def running_calculations(spark: SparkSession, tables: str) -> DataFrame:
     """Each facility's monthly first doses with running total, moving average, change and shares."""
-    doses = {"val": Sum(field("doses_first"))}
-    monthly = query(read_facts(spark, tables), doses, ["facility", MONTHLY], REPORTING_YEARS)
+    facts, doses = read_facts(spark, tables), {"val": Sum(field("doses_first"))}
+    monthly = query(facts, doses, ["facility", MONTHLY], REPORTING_YEARS, fill_dates=True)
     series = Series(["facility"], [MONTHLY.name])
-    running = fill_periods(monthly, series.keys, MONTHLY).withColumns(
+    running = monthly.withColumns(
         {
             "cumulative": series.cumulative_sum("val"),
             "moving_avg": series.moving_average("val", 3),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Mapping
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -32,6 +33,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    """A folder that lasts until this process ends."""
+    return tempfile.TemporaryDirectory(prefix="tallyframe-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors see: ``spark.checkpoint.dir``.
 
@@ -42,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyframe-"))
+        context.setCheckpointDir(configured or _own_folder().name)
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 

@@ -1,11 +1,13 @@
 """The command line, from raw files to a datasource. The files' contents are made up."""
 
 from tallyframe.cli import main
+from tallyframe.jobs import cases
 from tallyframe.jobs.exports import read_export
+from tallyframe.jobs.feeds import NATIONAL_FEED_COLUMNS
 from tallyframe.sources.datasource import Datasource
 from tallyframe.sources.outputs import Output
 from tallyframe.sources.tables import table_path
-from tests.helpers import assert_rows, table
+from tests.helpers import alert, assert_rows, table
 
 
 def test_each_command_reads_what_the_one_before_wrote(spark, tmp_path):
@@ -42,7 +44,34 @@ def test_a_query_is_listed_and_exported(spark, data_dir, folder, capsys):
     )
 
 
-def test_the_nightly_command(spark, data_dir, folder):
-    tables = str(data_dir / "sf0.001")
-    main(["nightly", table_path(tables, "feed_rows"), tables, folder, "--run-date", "2021-12-31"])
-    assert Datasource(spark, f"{folder}/datasource").read().count() > 0
+def test_a_feed_raises_an_alert_overnight(spark, tmp_path, folder):
+    rows = {
+        "location_mapping": [{"entry_no": 1, "clean_state": "a", "canonical_state": "A"}],
+        "alert_definitions": [alert(1, "week", left_field="feed_fever", dimension_name="state")],
+        "alert_notifications": [],
+    }
+    for name, entries in rows.items():
+        table(spark, name, *entries).write.parquet(table_path(tmp_path, name))
+    (tmp_path / "feed.csv").write_text(
+        ",".join(NATIONAL_FEED_COLUMNS) + "\n,a,,,,,2020-01-01,Fever,3"
+    )
+    today = ["--run-date", "2020-01-02"]
+    main(["nightly", f"{tmp_path}/feed.csv", str(tmp_path), folder, *today])
+    main(["alerts", f"{folder}/datasource", str(tmp_path), f"{folder}/alerts", *today])
+    stored = Output(spark, f"{folder}/alerts/notifications").read("notifications")
+    assert_rows(stored, [(1, 1, "A", "2019-12-30/2020-01-02", "2020-01-02", "3.0", None)])
+
+
+def test_cases_may_have_line_breaks_in_their_remarks(spark, tmp_path, folder):
+    report = dict.fromkeys(cases.COLUMNS, "") | {"dt_sin_pri": "01/03/2020", "note": '"a;\nb"'}
+    (tmp_path / "cases.csv").write_text(";".join(report) + "\n" + ";".join(report.values()))
+    main(["cases", f"{tmp_path}/*.csv", folder, "--run-date", "2021-01-01", "--delimiter", ";"])
+    assert [Output(spark, folder).read(name).count() for name in ("counts", "rejected")] == [1, 0]
+
+
+def test_deaths_of_both_layouts_are_counted_together(spark, tmp_path, folder):
+    (tmp_path / "old.csv").write_text("dataobito,munires,sexo\n960102,530010,1\n")
+    (tmp_path / "new.csv").write_text("sexo,dtobito,codmunres\n1,02011996,530010\n")
+    main(["deaths", f"{tmp_path}/old.csv", f"{tmp_path}/new.csv", folder])
+    counts = Output(spark, folder).read("counts").select("axis", "municipality_code", "deaths")
+    assert_rows(counts, [("residence", "530010", 2), ("occurrence", None, 2)])

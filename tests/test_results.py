@@ -132,6 +132,15 @@ def test_a_total_ends_its_block_in_either_direction(spark):
     assert shown("facility", size=3, number=2) == [(None, 3)]
 
 
+def test_the_total_label_tells_a_total_from_a_missing_value(spark):
+    facts = table(spark, "indicator_facts", fact(JANUARY, "f", 1))
+    groups = [Period("month", MONTH, total=True), Dimension("sex", total=True)]
+    assert_rows(
+        results.label_totals(query(facts, {"v": Sum()}, groups)),
+        [("2020-01-01", None, 1), ("2020-01-01", "TOTAL", 1), ("TOTAL", None, 1)],
+    )
+
+
 def test_custom_fields_follow_their_dependencies(spark):
     result = frame(spark, "a double, b long", [(6, 2), (None, 2), (None, None)])
     formulas = {"ratio": "gap / a", "gap": "a - b", "twice": F.col("a") * 2}
