@@ -18,8 +18,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A few dozen different queries would otherwise evict each other's compiled code.
+    # Keep and share compiled code; a few dozen queries would otherwise evict each other's.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every Column makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
