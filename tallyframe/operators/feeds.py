@@ -21,7 +21,7 @@ from tallyframe.functions.text import (
 )
 from tallyframe.model import FACT_KEY, PATH
 from tallyframe.operators.rejects import accepted, with_raw
-from tallyframe.operators.rows import repeat_rows, stack, with_costly_columns
+from tallyframe.operators.rows import repeat_rows, with_costly_columns
 
 # A column whose name starts with this holds the field named by the rest.
 WILDCARD = "*field_"
@@ -97,15 +97,19 @@ def prepare(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _as_long(rows: DataFrame, feed: Feed) -> DataFrame:
+    """One row per filled cell of a wide feed. A row without any keeps one, to be rejected."""
     wide = feed.field_columns or [name for name in rows.columns if name.startswith(WILDCARD)]
     if not wide:
         return rows
-    cells = [
-        {"_field": F.lit(name.removeprefix(WILDCARD)), "_val": as_column(name).cast("string")}
-        for name in wide
-    ]
-    long = rows.select("*", stack(*cells))
-    return long.withColumns({"field": F.col("_field"), "val": F.col("_val")})
+
+    def cell(name: str) -> Column:
+        value = as_column(name).cast("string")
+        return F.struct(F.lit(name.removeprefix(WILDCARD)).alias("field"), value.alias("val"))
+
+    filled = F.filter(F.array(*map(cell, wide)), lambda each: F.trim(each["val"]) != "")
+    kept = F.coalesce("_cell", cell(wide[0]))
+    long = rows.withColumn("_cell", F.explode_outer(filled))
+    return long.withColumns({"field": kept["field"], "val": kept["val"]})
 
 
 def _parse(cells: DataFrame, feed: Feed) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from functools import cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A sum of doubles can differ in its last digit when a lost task is run again. If rows were
+    # shuffled by it, all tasks that read them must then run again too.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
     # Keep and share compiled code; a few dozen queries would otherwise evict each other's.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -66,10 +70,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Checkpoint ``rows`` and get the value of one aggregate over them from the same pass."""
-    observation = Observation()
-    saved = checkpoint(rows.observe(observation, measure.alias("measure")))
-    return saved, observation.get["measure"]
+    """Checkpoint ``rows``, and get the value of one aggregate over them.
+
+    An ``Observation`` would save a job, but waits forever if a busy cluster drops its event.
+    """
+    saved = checkpoint(rows)
+    return saved, saved.agg(measure).first()[0]
 
 
 def collect_settings(rows: DataFrame, what: str, limit: int = 50_000) -> list[Row]:

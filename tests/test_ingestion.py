@@ -73,6 +73,14 @@ def test_a_wide_feed_with_wildcards_categories_and_a_list(spark):
     )
 
 
+def test_only_a_wide_row_without_any_value_is_rejected(spark, folder):
+    columns = text_columns("state", "date", "*field_a", "*field_b")
+    rows = frame(spark, columns, [("x", "2020", None, "2")] * 2 + [("y", "2020", " ", None)])
+    output = feeds.ingest_feed(rows, folder, replace(FEED, roll_up=False))
+    assert_rows(output.read("rejected"), [("y", "2020", " ", None, "no_data")])
+    assert [row["data"] for row in json_table(output, "base_rows")] == [{"lab_b": 2}] * 2
+
+
 @pytest.mark.parametrize(("roll_up", "values"), [(True, [0]), (False, [2, -2])])
 def test_hooks_zeros_and_the_tracer(spark, roll_up, values):
     rows = frame(
