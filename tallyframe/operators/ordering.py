@@ -86,26 +86,33 @@ class SortKey:
     descending: bool = False
 
 
-def table_order(result: DataFrame, keys: Sequence[SortKey | str]) -> list[Column]:
-    """The order of a displayed table: natural for text, nulls last, a total ending its block."""
+def _table_order(result: DataFrame, keys: Sequence[SortKey | str]) -> tuple[DataFrame, Order]:
+    """The order of a displayed table: natural for text, nulls last, a total ending its block.
+
+    What it sorts by is added as columns, since a sort evaluates expressions at every comparison.
+    """
     groups = result.columns[: result.columns.index(DEPTH)] if DEPTH in result.columns else []
-    order = []
+    parts = []
     for key in (SortKey(key) if isinstance(key, str) else key for key in keys):
+        direction = F.desc_nulls_last if key.descending else F.asc_nulls_last
         if key.column in groups:
-            order.append((F.col(DEPTH) <= groups.index(key.column)).asc())
-        values = [as_column(key.column)]
+            parts.append((F.col(DEPTH) <= groups.index(key.column), F.asc))
         if isinstance(result.schema[key.column].dataType, StringType):
-            values.insert(0, natural_key(values[0]))
-        order += map(F.desc_nulls_last if key.descending else F.asc_nulls_last, values)
-    return order
+            parts.append((natural_key(as_column(key.column)), direction))
+        parts.append((as_column(key.column), direction))
+    keyed = result.withColumns({f"_sort{i}": value for i, (value, _) in enumerate(parts)})
+    return keyed, [direction(f"_sort{i}") for i, (_, direction) in enumerate(parts)]
 
 
 def paginate(result: DataFrame, keys: Sequence[SortKey | str], page_size: int) -> DataFrame:
     """Give every row its ``row_no`` and ``page_no`` in table order, both from 1."""
-    numbered = with_row_numbers(result, table_order(result, keys))
-    return numbered.withColumn("page_no", F.ceil(F.col("row_no") / page_size))
+    page_no = F.ceil(F.col("row_no") / page_size).alias("page_no")
+    numbered = with_row_numbers(*_table_order(result, keys))
+    return numbered.select(*map(as_column, result.columns), "row_no", page_no)
 
 
 def page(result: DataFrame, keys: Sequence[SortKey | str], size: int, number: int = 1) -> DataFrame:
     """One page of a result in table order."""
-    return result.orderBy(*table_order(result, keys)).offset((number - 1) * size).limit(size)
+    keyed, order = _table_order(result, keys)
+    shown = keyed.orderBy(*order).offset((number - 1) * size).limit(size)
+    return shown.select(*map(as_column, result.columns))
