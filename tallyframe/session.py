@@ -69,6 +69,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: readers skip columns, and Spark knows the size."""
+    path = new_folder(rows.sparkSession, "staged")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Checkpoint ``rows``, and get the value of one aggregate over them.
 
