@@ -6,13 +6,13 @@ The classifier follows Joulin et al., "Bag of Tricks for Efficient Text Classifi
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.columns import per_text, with_fields
@@ -206,17 +206,8 @@ def train_language_model(
     return _calibrate(model, calibration, max_error, random) if calibration else model
 
 
-def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Predict the language of each whole ``text``, from nothing else and without a shuffle.
-
-    Adds, or replaces, ``lang_pred``, its calibrated probability ``score``, ``familiarity`` (the
-    share of subwords that training saw) and ``rejected``, true if either is below the model's
-    limit. A tie goes to the first language in the alphabet. A text that is null or has no letter
-    is ``und`` with score 0 and rejected, as is every text if the model has learned no language.
-    Repeated rows get the same prediction.
-    """
-
-    def predictor():
+def _prediction(model: LanguageModel) -> Column:
+    def predictor() -> Callable[[str | None], tuple]:
         subwords = Subwords()
         return lambda text: model.predict(subwords.buckets(text))
 
@@ -228,4 +219,21 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
             "rejected": pa.bool_(),
         }
     )
-    return with_fields(documents, per_text(predictor, prediction)("text"))
+    return per_text(predictor, prediction)("text")
+
+
+def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Predict the language of each whole ``text``, from nothing else and without a shuffle.
+
+    Adds, or replaces, ``lang_pred``, its calibrated probability ``score``, ``familiarity`` (the
+    share of subwords that training saw) and ``rejected``, true if either is below the model's
+    limit. A tie goes to the first language in the alphabet. A text that is null or has no letter
+    is ``und`` with score 0 and rejected, as is every text if the model has learned no language.
+    Repeated rows get the same prediction.
+    """
+    return with_fields(documents, _prediction(model))
+
+
+def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents, unchanged, that ``identify_language`` doesn't reject."""
+    return documents.where(~_prediction(model)["rejected"])

@@ -10,12 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.text import quoted
 from tallyframe.llm.columns import uniform
 from tallyframe.operators.joins import join_many_to_one, with_statistics
 from tallyframe.session import checkpoint, checkpoint_and_measure
 
 # Documents that are repeated more often than this have their copies made by several tasks.
 COPIES_PER_CHUNK = 64
+_USED = ("doc_id", "text", "source")
 
 
 def repetition_rates(
@@ -131,3 +133,11 @@ def mix_sources(
         .repartitionById(tasks, (F.col("shuffle_key") * tasks).cast("int"))
         .sortWithinPartitions("shuffle_key")
     )
+
+
+def mixed_documents(documents: DataFrame, weights: Mapping[str, float], **options) -> DataFrame:
+    """The rows of ``mix_sources``, measured in characters, with just the columns of the input."""
+    others = [name for name in documents.columns if name not in _USED]
+    rest = F.struct(*map(quoted, others)).alias("rest")
+    mixed = mix_sources(documents.select(*_USED, rest), weights, **options)
+    return mixed.select(*_USED, "rest.*").select(*map(quoted, documents.columns))

@@ -127,6 +127,24 @@ def _breaks(rule: Rule, value: Column) -> Column:
     return too_low if rule.at_most is None else too_low | (value > rule.at_most)
 
 
+def _verdict(rules: Sequence[Rule], stop_words: Collection[str]) -> Column:
+    """The rules as one expression: a struct of the measures, the failed rules and the verdict."""
+    if unknown := [rule.measure for rule in rules if rule.measure not in MEASURES]:
+        raise ValueError(f"Unknown measures {unknown}; choose from {MEASURES}")
+
+    def verdict(counts: Column) -> Column:
+        measures = {name: counts[name] for name in _COUNTS} | {
+            name: counts[above] / F.greatest(counts[below], F.lit(1))
+            for name, (above, below) in _RATIOS.items()
+        }
+        broken = [F.when(_breaks(rule, measures[rule.measure]), rule.measure) for rule in rules]
+        failed = F.filter(F.array(*broken).cast("array<string>"), lambda name: name.isNotNull())
+        return record(**measures, failed_rules=failed, kept=F.size(failed) == 0)
+
+    text = null_to_blank(F.col("text").cast("string"))
+    return let(_counts(text, stop_words), verdict)
+
+
 def apply_quality_rules(
     documents: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
@@ -140,17 +158,11 @@ def apply_quality_rules(
     occurs twice or more. A null text counts as empty, and a ratio to nothing is 0. Each row is
     judged alone, so repeated rows get the same verdict.
     """
-    if unknown := [rule.measure for rule in rules if rule.measure not in MEASURES]:
-        raise ValueError(f"Unknown measures {unknown}; choose from {MEASURES}")
+    return with_fields(documents, _verdict(rules, stop_words))
 
-    def verdict(counts: Column) -> Column:
-        measures = {name: counts[name] for name in _COUNTS} | {
-            name: counts[above] / F.greatest(counts[below], F.lit(1))
-            for name, (above, below) in _RATIOS.items()
-        }
-        broken = [F.when(_breaks(rule, measures[rule.measure]), rule.measure) for rule in rules]
-        failed = F.filter(F.array(*broken).cast("array<string>"), lambda name: name.isNotNull())
-        return record(**measures, failed_rules=failed, kept=F.size(failed) == 0)
 
-    text = null_to_blank(F.col("text").cast("string"))
-    return with_fields(documents, let(_counts(text, stop_words), verdict))
+def keep_passing(
+    documents: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
+) -> DataFrame:
+    """The documents, unchanged, that ``apply_quality_rules`` keeps."""
+    return documents.where(_verdict(rules, stop_words)["kept"].eqNullSafe(True))

@@ -8,15 +8,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm.embedding_duplicates import find_embedding_duplicates
+from tallyframe.llm.html import extract_main_text, train_extractor
 from tallyframe.llm.language import identify_language, train_language_model
 from tallyframe.llm.mixing import mix_sources
+from tallyframe.llm.near_duplicates import find_near_duplicates
 from tallyframe.llm.packing import pack_documents, piece_manifest
 from tallyframe.llm.quality import apply_quality_rules
 from tallyframe.llm.sampling import in_fold
+from tallyframe.llm.toxicity import learn_lexicon, score_toxicity
+from tallyframe.llm.urls import ALLOW, BLOCK, filter_urls, rule_table, suspect_hosts
 from tallyframe.sources.tables import read_table
 
 # Three sources are favoured; every other one has the weight 1.
 SOURCE_WEIGHTS = {"src0": 4.0, "src1": 3.0, "src2": 2.0}
+URL_RULES = (
+    (ALLOW, "org", "/"),
+    (BLOCK, "example.org", "/es/"),
+    (BLOCK, "example.org", "/en/1"),
+    (ALLOW, "com", "/fr/"),
+    (BLOCK, "com", "/de/"),
+)
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
@@ -44,3 +56,34 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Where every piece of every document lies in sequences of at most 2,048 tokens."""
     return piece_manifest(pack_documents(read_table(spark, tables, "documents")))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's group of near copies: texts that share 85% of their five-word shingles."""
+    return find_near_duplicates(read_table(spark, tables, "documents"), 0.85)
+
+
+def embedding_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's links and group, at a cosine of 0.9 or more."""
+    return find_embedding_duplicates(read_table(spark, tables, "embeddings"), 0.9)
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's toxicity, by a lexicon that never saw the labels of the ``held_out`` fifth."""
+    documents, held_out = read_table(spark, tables, "documents"), in_fold("doc_id", 5, 0)
+    lexicon = learn_lexicon(documents, read_table(spark, tables, "labels").where(~held_out))
+    scored = score_toxicity(documents, lexicon)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "terms")
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page's URL, judged by the rules or else by a blocklist of hosts with suspect names."""
+    pages = read_table(spark, tables, "pages").select("page_id", "url")
+    return filter_urls(pages, rule_table(spark, URL_RULES), suspect_hosts(pages)).drop("url")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, tables, "pages")
+    extracted = extract_main_text(pages, train_extractor(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
