@@ -11,12 +11,15 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-# How much text is encoded at once. More finds more repeated words, and takes more memory.
-BYTES_PER_BATCH = 16 * 2**20
+# How much text to encode at once; the arrays for it take some twenty times as much.
+BYTES_PER_BATCH = 4 * 2**20
 _WORDS_PER_CALL = 128
+_REMEMBERED_BYTES = 48 * 2**20
 
 # Bytes that begin an ASCII letter or digit, or a two-byte character that can't be white space.
 _STARTS_WORD = np.array([bytes([byte]).isalnum() or 0xC3 <= byte <= 0xDF for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_AFTER_WORD = ".,\n"
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -42,15 +45,22 @@ def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     )
 
 
-def _spaces_before_words(data: np.ndarray) -> np.ndarray:
-    """A flag for each place in ``data``, its end included."""
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """Flags for the places in ``data``, its end included, over which no token can reach.
+
+    They lie before the space that precedes a word, and between a letter and punctuation.
+    """
     found = np.zeros(len(data) + 1, bool)
-    found[:-2] = (data[:-1] == ord(" ")) & _STARTS_WORD[data[1:]]
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    found[spaces] = _STARTS_WORD[data[spaces + 1]]
+    for mark in _AFTER_WORD:
+        before = np.flatnonzero(data[1:] == ord(mark))
+        found[before + 1] = _IS_LETTER[data[before]]
     return found
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether tokens spell out the text's bytes, and none reaches over the space before a word."""
+    """Whether tokens spell out the text's bytes, and none reaches over the edge of a word."""
     splitter = tokenizer.pre_tokenizer
     return (
         tokenizer.normalizer is None
@@ -60,7 +70,7 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
         and all(
             token.content.isascii()
-            and " " not in token.content
+            and set(token.content).isdisjoint(f" {_AFTER_WORD}")
             and not (token.lstrip or token.rstrip or token.content[0].isalnum())
             for token in tokenizer.get_added_tokens_decoder().values()
         )
@@ -70,8 +80,8 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, only faster.
 
-    For a byte-level BPE, texts are cut into words and each distinct word of a batch is encoded
-    once. Other tokenizers get whole texts.
+    For a byte-level BPE, texts are cut into words, and only those that it doesn't remember from
+    earlier texts go to the tokenizer. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -85,19 +95,30 @@ class Encoder:
         self.highest_id = max(vocabulary.values())
         self._token_bytes = np.zeros(self.highest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._words = pa.array([], pa.large_string())
+        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the bounds of each text among them. No text may be null."""
         if not self._by_word:
             return self._encode_each(texts)
         data, bounds = _as_bytes(texts)
-        is_cut = _spaces_before_words(data)
+        is_cut = _word_edges(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = _cut(data, cuts).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        ids = self._look_up(_cut(data, cuts))
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
+    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each word. The remembered words go first, and so keep their numbers."""
+        is_full = self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES
+        known = 0 if is_full else len(self._words)
+        numbered = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
+        new_ids = self._encode_words(numbered.dictionary[known:])
+        self._words = numbered.dictionary
+        self._word_ids = pa.concat_arrays([self._word_ids[:known], new_ids])
+        return self._word_ids.take(numbered.indices[known:])
+
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, bounds = array("I"), [0]
         for text in texts.to_pylist():
@@ -108,7 +129,7 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Words go to the tokenizer in runs, and the lengths of the tokens tell them apart."""
         data, bounds = _as_bytes(words)
-        starts_run = ~_spaces_before_words(data)[bounds]
+        starts_run = ~_word_edges(data)[bounds]
         starts_run[::_WORDS_PER_CALL] = True
         ids, _ = self._encode_each(_cut(data, bounds[starts_run]))
         id_bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
