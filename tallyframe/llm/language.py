@@ -8,6 +8,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -74,11 +75,13 @@ class LanguageModel:
 
     ``table`` has a row per bucket. Averaging and the output layer are both linear, so it holds each
     embedding already multiplied by that layer. A last column is 1 where training saw the bucket.
+    An average over few subwords is noisy, so it is diluted by ``blank_subwords`` that say nothing.
     """
 
     languages: tuple[str, ...]
     table: np.ndarray
     temperature: float = 1.0
+    blank_subwords: int = 0
     min_score: float = 0.5
     min_familiarity: float = 0.0
 
@@ -90,15 +93,15 @@ class LanguageModel:
             count += len(some)
         if not count or not self.languages:
             return UNDETERMINED, 0.0, 0.0, True
-        chances, familiarity = _softmax(total[:-1] / count / self.temperature), total[-1] / count
-        best = chances.argmax()
+        chances = _softmax(total[:-1] / (count + self.blank_subwords) / self.temperature)
+        best, familiarity = chances.argmax(), total[-1] / count
         rejected = chances[best] < self.min_score or familiarity < self.min_familiarity
         return self.languages[best], float(chances[best]), float(familiarity), bool(rejected)
 
 
 def _thinned(bag: Bag, random: np.random.Generator) -> Bag:
     """A random part of a bag, as a short text in the same language would give."""
-    size = int(2 ** random.uniform(3, 8))
+    size = int(2 ** random.uniform(2, 8))
     ends = np.cumsum(bag.counts)
     drawn = np.searchsorted(ends, random.integers(ends[-1], size=size), side="right")
     return Bag(*np.unique(bag.buckets[drawn], return_counts=True))
@@ -137,29 +140,38 @@ def _calibrate(
     model: LanguageModel,
     examples: Sequence[tuple[Bag, int]],
     max_error: float,
+    max_rejection: float,
     random: np.random.Generator,
 ) -> LanguageModel:
     """Fit the temperature and the limits on texts, whole and thinned, that training didn't see."""
     bags = [bag for bag, _ in examples] + [_thinned(bag, random) for bag, _ in examples]
     labels = np.array([label for _, label in examples] * 2)
-    means = np.array([counts @ model.table[buckets] / counts.sum() for buckets, counts in bags])
-    logits, familiarity = means[:, :-1], means[: len(examples), -1]
+    totals = np.array([counts @ model.table[buckets] for buckets, counts in bags])
+    sizes = np.array([[bag.counts.sum()] for bag in bags])
+    familiarity = (totals / sizes)[: len(examples), -1]
+
+    def chances(temperature: float, blanks: int) -> np.ndarray:
+        return _softmax(totals[:, :-1] / (sizes + blanks) / temperature)
 
     # Targets just short of certainty keep the temperature above 0 when nothing is mistaken.
     classes = len(model.languages)
     targets = (np.eye(classes)[labels] * len(labels) + 1) / (len(labels) + classes)
-    temperature = min(
-        np.geomspace(0.1, 10, 41),
-        key=lambda tried: -(targets * np.log(_softmax(logits / tried) + 1e-300)).sum(),
+    temperature, blanks = min(
+        product(np.geomspace(0.1, 10, 31), (0, 4, 16, 64)),
+        key=lambda tried: -(targets * np.log(chances(*tried) + 1e-300)).sum(),
     )
-    scores, wrong = _softmax(logits / temperature).max(axis=1), logits.argmax(axis=1) != labels
+    fitted = chances(temperature, blanks)
+    whole_scores, scores = np.split(fitted.max(axis=1), 2)
+    wrong = (fitted.argmax(axis=1) != labels)[len(examples) :]
     limits = np.linspace(0.5, 0.99, 50)
     safe = (x for x in limits if wrong[scores >= x].sum() <= max_error * (scores >= x).sum())
+    highest = max(limits[0], np.quantile(whole_scores, max_rejection, method="lower"))
     return replace(
         model,
         temperature=float(temperature),
-        min_score=float(next(safe, limits[-1])),
-        min_familiarity=0.8 * float(np.quantile(familiarity, max_error)),
+        blank_subwords=blanks,
+        min_score=float(min(next(safe, limits[-1]), highest)),
+        min_familiarity=0.8 * float(np.quantile(familiarity, max_rejection)),
     )
 
 
@@ -169,16 +181,18 @@ def train_language_model(
     max_rows_per_language: int = 1000,
     dimensions: int = 16,
     steps_per_language: int = 4000,
-    max_error: float = 0.02,
+    max_error: float = 0.01,
+    max_rejection: float = 0.01,
     seed: int = 0,
 ) -> LanguageModel:
     """Fit a classifier on ``text`` and ``lang``; rows without a label or a letter teach nothing.
 
     It learns from at most ``max_rows_per_language`` whole texts of each language, drawn by the hash
     of ``doc_id``. Only their bags of subwords are collected. A fifth of them is kept from training
-    and calibrates the scores, and two limits: the least score at which no more than ``max_error``
-    of the accepted texts are wrong, and a share of known subwords that is well below that of
-    nearly all texts in the learned languages.
+    and calibrates the scores, and two limits. One is the least score at which at most
+    ``max_error`` of the accepted short texts are wrong, unless that would cost more than
+    ``max_rejection`` of all texts, as wrong labels can make it. The other is a share of known
+    subwords well below that of nearly all texts in the learned languages.
     """
     labelled = documents.select("doc_id", "text", F.col("lang").cast("string").alias("label"))
     bag = pa.struct([(name, pa.list_(pa.int32())) for name in Bag._fields])
@@ -203,7 +217,9 @@ def train_language_model(
     random = np.random.default_rng(seed)
     table = _descend(training, len(bags), dimensions, steps_per_language * len(bags), random)
     model = LanguageModel(tuple(bags), table)
-    return _calibrate(model, calibration, max_error, random) if calibration else model
+    if not calibration:
+        return model
+    return _calibrate(model, calibration, max_error, max_rejection, random)
 
 
 def _prediction(model: LanguageModel) -> Column:
