@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -57,6 +58,7 @@ def label_pages(pages: Sequence[str | None]) -> Labelled:
     forest = Forest(pages)
     marked = _states_by_marks(forest)
     states = np.where(marked == _UNKNOWN, _states_by_markup(forest), marked)[:, None]
+    states[forest.mere_wrappers()] = _UNKNOWN
     return Labelled(forest, (states == np.array(STATES)) | (states == _UNKNOWN))
 
 
@@ -72,7 +74,7 @@ def train_extractor(
     candidates = pages.select(F.col("page_id").alias("doc_id"), F.lit(0).alias("label"), "html")
     sample = sample_per_label(candidates, max_pages).select("draw", "html")
     examples = labelled_layouts(layouts, seed) + [row.html for row in sorted(sample.dropna().collect())]
-    batches = -(-len(examples) // _PAGES_PER_BATCH)
+    batches = math.ceil(len(examples) / _PAGES_PER_BATCH)
     return fit_tree_model([label_pages(examples[first::batches]) for first in range(batches)])
 
 
@@ -102,4 +104,5 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
         return pa.array(texts, pa.string())
 
     extracted = F.arrow_udf(extract, "string")(F.col("html").cast("string"))
-    return with_fields(pages, let(extracted, lambda t: record(text=t, n_chars=F.length(t).cast("long"))))
+    counted = let(extracted, lambda text: record(text=text, n_chars=F.length(text).cast("long")))
+    return with_fields(pages, counted)

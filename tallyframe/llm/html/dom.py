@@ -61,7 +61,9 @@ class _Builder(HTMLParser):
         super().__init__()
         self.title = ""
         self._nodes, self._open, self._open_tags = nodes, [len(nodes)], Counter()
-        self._pieces, self._link_chars, self._link_depth = [], 0, 0
+        self._pieces, self._link_chars = [], 0
+        # How many blocks were open where the current link, or hidden block, began; 0 outside one.
+        self._link_depth = self._hidden_depth = 0
         self._unseen: list[str] = []
         nodes.append(Node(ROOT, len(nodes), 0))
 
@@ -71,14 +73,16 @@ class _Builder(HTMLParser):
         if tag in _VOID:
             if tag in ("br", "hr"):
                 self.handle_data(" ")
-        elif self._unseen or tag in _UNSEEN or (values and _is_hidden(values)):
+        elif self._unseen or tag in _UNSEEN:
             self._unseen.append(tag)
         elif tag in BLOCKS or "-" in tag:
             self._start_block(tag, values)
+        elif tag in ("html", "body"):
+            self._nodes[self._open[0]].mark = values.get(MARK)
+        elif values and _is_hidden(values):
+            self._unseen.append(tag)
         elif tag == "a" and "href" in values:
             self._link_depth = len(self._open)
-        elif tag == "body":
-            self._nodes[self._open[0]].mark = values.get(MARK)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in reversed(self._unseen):
@@ -94,7 +98,7 @@ class _Builder(HTMLParser):
             self._end_text()
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen:
+        if not (self._unseen or self._hidden_depth):
             self._pieces.append(data)
             self._link_chars += len(data) if self._link_depth else 0
         elif self._unseen == ["title"]:
@@ -107,15 +111,18 @@ class _Builder(HTMLParser):
 
     def _start_block(self, tag: str, values: dict[str, str | None]) -> None:
         self._end_text()
-        while (last := self._nodes[self._open[-1]].tag) == "p" or last in _IMPLIED_ENDS.get(tag, ()):
+        ended = _IMPLIED_ENDS.get(tag, ())
+        while (last := self._nodes[self._open[-1]].tag) == "p" or last in ended:
             self._end_block()
         node = Node(tag, self._open[-1], len(self._open))
-        if values:
-            naming = map(values.get, ("class", "id", "role", "itemprop", "aria-label"))
-            node.names, node.mark = " ".join(filter(None, naming)), values.get(MARK)
         self._open.append(len(self._nodes))
         self._open_tags[tag] += 1
         self._nodes.append(node)
+        if values:
+            naming = map(values.get, ("class", "id", "role", "itemprop", "aria-label"))
+            node.names, node.mark = " ".join(filter(None, naming)), values.get(MARK)
+            if not self._hidden_depth and _is_hidden(values):
+                self._hidden_depth = len(self._open)
 
     def _end_block(self) -> str:
         self._end_text()
@@ -125,6 +132,8 @@ class _Builder(HTMLParser):
         self._open_tags[node.tag] -= 1
         if self._link_depth > len(self._open):
             self._link_depth = 0
+        if self._hidden_depth > len(self._open):
+            self._hidden_depth = 0
         if node.end == number + 1 and self._open:
             self._nodes[node.parent].controls += self._nodes.pop().controls
         return node.tag
@@ -178,4 +187,11 @@ class Forest:
     def best_of_page(self, scores: np.ndarray) -> np.ndarray:
         """For each node, the number of the first node with its page's highest score."""
         is_best = scores == np.maximum.reduceat(scores, self.roots)[self.page]
-        return np.minimum.reduceat(np.where(is_best, self.number, len(scores)), self.roots)[self.page]
+        numbers = np.where(is_best, self.number, len(scores))
+        return np.minimum.reduceat(numbers, self.roots)[self.page]
+
+    def mere_wrappers(self) -> np.ndarray:
+        """Whether each node is an only child whose own only child is an element."""
+        parent = self.parent
+        is_only = ~self.is_text & (self.number == parent + 1) & (self.end == self.end[parent])
+        return is_only & np.append(is_only[1:], False)

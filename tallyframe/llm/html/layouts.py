@@ -92,9 +92,11 @@ class _Page:
         tag = tag if self._chance(self._semantic) else "div"
         name = self._pick(*names.split())
         if not self._chance(self._telling):
-            name = f"x{self._random.randrange(999)}" if self._chance(0.4 + 0.45 * (tag == "div")) else ""
+            is_named = self._chance(0.85 if tag == "div" else 0.4)
+            name = f"x{self._random.randrange(999)}" if is_named else ""
         label = "" if mark is None else f" {MARK}={mark}"
-        return f"<{tag} class='{name}'{label}>{{}}</{tag}>"
+        inside = self._pick(*["{}"] * 12, "<div>{}</div>", "<div class=inner><div>{}</div></div>")
+        return f"<{tag} class='{name}'{label}>{inside}</{tag}>"
 
     def _menu(self) -> str:
         return self._wrapper("menu").format(self._links())

@@ -65,10 +65,15 @@ class TreeModel:
     weights: np.ndarray
 
     def potentials(self, forest: Forest, features: np.ndarray) -> np.ndarray:
-        """The input of ``sum_product``. A text block is never part of the frame."""
+        """The input of ``sum_product``.
+
+        A text block is never part of the frame. Mere wrappers hand their parent's state on, so it
+        doesn't matter how many of them a page nests.
+        """
         scores = sum(self.weights.take(slot, axis=0) for slot in features)
         scores[:, ~_POSSIBLE] = _NEVER
         scores[forest.is_text, :, FRAME] = _NEVER
+        scores[forest.mere_wrappers()] = np.where(np.eye(len(STATES)), 0, _NEVER)
         return scores
 
     def content_marginals(self, forest: Forest) -> np.ndarray:
