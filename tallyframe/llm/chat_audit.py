@@ -18,8 +18,15 @@ from tallyframe.llm.columns import record
 _COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens")
 _HASHES = ("turns_sha256", "loss_sha256")
 _DIGESTS = pa.schema(
-    (name, pa.string() if name in _HASHES else pa.int64())
-    for name in "conv_id n_turns turns_sha256 loss_chars loss_sha256 formatted_chars n_tokens".split()
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+        "n_tokens": pa.int64(),
+    }
 )
 
 

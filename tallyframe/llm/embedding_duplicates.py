@@ -41,14 +41,15 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
 def _place(vectors: pa.Array, centres: np.ndarray, probes: int, threshold: float) -> pa.Array:
     """Each vector's ``cells``, and the ``ball`` that it lies in.
 
-    A vector of an unusual length finds its cells by repeating or cutting the centres to that length.
+    For a vector of an unusual length, the centres are repeated or cut to that length.
     """
     lengths = pc.list_value_length(vectors).to_numpy()
     cells = np.empty((len(vectors), min(probes, len(centres))), np.int32)
     balls = np.full(len(vectors), _NO_BALL, np.int32)
     ball_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
     for length in np.unique(lengths):
-        rows, fitted = np.flatnonzero(lengths == length), centres.take(range(length), 1, mode="wrap")
+        rows = np.flatnonzero(lengths == length)
+        fitted = centres.take(range(length), axis=1, mode="wrap")
         cells[rows], best = nearest_centres(unit_rows(vectors.take(rows)), fitted, probes)
         if length == centres.shape[1]:
             balls[rows] = np.where(best >= ball_cosine, cells[rows, 0], _NO_BALL)
@@ -83,7 +84,8 @@ def _links(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Rows of ``id``, some of its ``links``, and a ``root`` that they connect it with."""
     # Both broadcasts have at most one row per centre.
     in_balls = placed.where(F.col("ball") != _NO_BALL)
-    balls = in_balls.groupBy("ball").agg((F.count("*") - 1).alias("links"), F.min("id").alias("root"))
+    others = (F.count("*") - 1).alias("links")
+    balls = in_balls.groupBy("ball").agg(others, F.min("id").alias("root"))
     by_ball = in_balls.join(F.broadcast(balls), "ball").select("id", "links", "root")
 
     visits = placed.withColumn("number", F.explode("cells"))

@@ -72,8 +72,8 @@ def train_extractor(
     anything. To these come ``layouts`` generated pages, so any table will do, even an empty one.
     """
     candidates = pages.select(F.col("page_id").alias("doc_id"), F.lit(0).alias("label"), "html")
-    sample = sample_per_label(candidates, max_pages).select("draw", "html")
-    examples = labelled_layouts(layouts, seed) + [row.html for row in sorted(sample.dropna().collect())]
+    sample = sample_per_label(candidates, max_pages).select("draw", "html").dropna()
+    examples = labelled_layouts(layouts, seed) + [row.html for row in sorted(sample.collect())]
     batches = math.ceil(len(examples) / _PAGES_PER_BATCH)
     return fit_tree_model([label_pages(examples[first::batches]) for first in range(batches)])
 

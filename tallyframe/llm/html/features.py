@@ -126,9 +126,9 @@ def _cores(forest: Forest, markup: Markup, prose: np.ndarray, headline: np.ndarr
     mass = np.bincount(holder, prose * ~markup.tagged("h1 heading")[parent], len(number))
     # An article starts right behind its headline, however long the comments below it are.
     earlier = np.cumsum(prose > 0)
-    distance = np.abs(earlier - earlier[headline])
+    distance = np.maximum(np.abs(earlier - earlier[headline]) - 1, 1)
     has_headline = (number <= headline) & (headline < forest.end)
-    nearness = np.where(has_headline, 1, np.where(number > headline, 1, 0.1) / np.maximum(distance - 1, 1))
+    nearness = np.where(has_headline, 1, np.where(number > headline, 1, 0.1) / distance)
     nearness[forest.depth[headline] == 0] = 1
     named = markup.tagged("article main") | markup.hinted("content")
     return forest.best_of_page(np.sqrt(mass) * nearness * (1 + 0.5 * named))
@@ -162,7 +162,8 @@ def _twins(forest: Forest, markup: Markup) -> np.ndarray:
 
 def node_features(forest: Forest) -> np.ndarray:
     """For each node, the numbers of its ``FEATURES_PER_NODE`` features."""
-    markup, texts = Markup.of(forest), pa.array([node.text for node in forest.nodes], pa.large_string())
+    markup = Markup.of(forest)
+    texts = pa.array([node.text for node in forest.nodes], pa.large_string())
     own_chars, own_links = pc.utf8_length(texts).to_numpy(), forest.column("link_chars")
     chars, blocks = forest.below(own_chars), np.maximum(forest.below(forest.is_text), 1)
     plain = chars - forest.below(own_links)

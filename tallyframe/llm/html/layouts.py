@@ -2,7 +2,7 @@
 
 A crawl rarely comes with labels, and the pages that label themselves by semantic markup are the
 easy ones. These teach the model the others: names that say nothing or mislead, adverts and forms
-inside the article, and comments that are longer than it. The model never reads the words themselves.
+inside the article, and comments that are longer than it. The filler's words don't matter.
 """
 
 from __future__ import annotations
@@ -74,7 +74,9 @@ class _Page:
         return f"<a href=/>{self._words(most)}</a>"
 
     def _links(self, most_words: int = 2) -> str:
-        outer, each = self._pick(("<ul>{}</ul>", "<li>{}"), ("{}", "{} | "), ("{}", "<div>{}</div>"))
+        outer, each = self._pick(
+            ("<ul>{}</ul>", "<li>{}"), ("{}", "{} | "), ("{}", "<div>{}</div>")
+        )
         count = 2 + self._count(10)
         return outer.format("".join(each.format(self._link(most_words)) for _ in range(count)))
 
@@ -179,7 +181,8 @@ class _Page:
             body = self._wrapper("body", None).format(body)
         after = self._some(0.12, self._share, self._comments, self._footer)
         if top and self._chance(0.1):
-            return top.replace(">", f" {MARK}=1>", 1) + self._wrapper("article", 1).format(body + after)
+            outside = top.replace(">", f" {MARK}=1>", 1)
+            return outside + self._wrapper("article", 1).format(body + after)
         before = self._some(0.05, self._menu, self._advert)
         return self._wrapper(self._pick("article", "article", "main"), 1).format(
             before + top + self._some(0.08, self._share, self._advert) + body + after

@@ -94,6 +94,5 @@ def estimate_jaccard(
 
 def band_width(threshold: float, miss_chance: float) -> int:
     """The most registers per band at which a pair right at the threshold is missed this rarely."""
-    widths = range(1, BUCKETS + 1)
-    safe = (width for width in widths if (1 - threshold**width) ** (BUCKETS // width) <= miss_chance)
-    return max(safe, default=1)
+    missed = {width: (1 - threshold**width) ** (BUCKETS // width) for width in range(1, BUCKETS)}
+    return max((width for width, chance in missed.items() if chance <= miss_chance), default=1)

@@ -53,10 +53,8 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 def _band_keys(width: int) -> Column:
     size = width * hyperminhash.REGISTER_TYPE.itemsize
-    bands = range(hyperminhash.BUCKETS // width)
-    return F.array(
-        *[F.xxhash64(F.lit(band), F.substring("registers", band * size + 1, size)) for band in bands]
-    )
+    starts = [band * size + 1 for band in range(hyperminhash.BUCKETS // width)]
+    return F.array(*[F.xxhash64(F.lit(at), F.substring("registers", at, size)) for at in starts])
 
 
 def _canopies(sets: DataFrame) -> DataFrame:

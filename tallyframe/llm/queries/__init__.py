@@ -46,11 +46,12 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's counts and verdict. ``base_failed``: it is short or mostly repeats itself."""
+    """Every document's counts and verdict. ``base_failed``: it is short or very repetitive."""
     judged = apply_quality_rules(read_table(spark, tables, "documents"))
     base_failed = F.arrays_overlap("failed_rules", F.lit(["n_words", "repeat_word_share"]))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", "failed_rules")
+    verdicts = base_failed.alias("base_failed"), "kept", "failed_rules"
+    return judged.select("doc_id", *counts, *verdicts)
 
 
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
@@ -69,7 +70,7 @@ def embedding_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's toxicity, by a lexicon that never saw the labels of the ``held_out`` fifth."""
+    """Every document's toxicity, by a lexicon that never saw the ``held_out`` fifth."""
     documents, held_out = read_table(spark, tables, "documents"), in_fold("doc_id", 5, 0)
     lexicon = learn_lexicon(documents, read_table(spark, tables, "labels").where(~held_out))
     scored = score_toxicity(documents, lexicon)

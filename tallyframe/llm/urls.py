@@ -62,7 +62,7 @@ def _entries(rules: DataFrame, blocklist: DataFrame | None) -> DataFrame:
 
 
 def _candidates(shapes: list[dict]) -> Column:
-    """The entries that would fit a row's URL: one for each kind, host depth and path length in use."""
+    """The entries that would fit a row's URL: one per kind, host depth and path length in use."""
     known = F.from_json(F.lit(json.dumps(shapes)), "array<struct<kind string, labels int, n int>>")
     return F.transform(
         F.filter(known, lambda shape: shape["n"] <= F.length("path")),
