@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,10 +50,25 @@ def csv_line(cells: Column | str, delimiter: str) -> Column:
     return F.array_join(F.transform(cells, quote), delimiter, "")
 
 
+def _if_one_value(text: Column | str) -> Column:
+    """Null unless the whole text is one JSON value; ``from_json`` ignores what follows the first.
+
+    The text is tried as the first element of an array of two. One that closes that array itself
+    could fake the count, but would then give the same count without the second element.
+    """
+    text = as_column(text)
+    with_second, alone = (
+        F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in (",0]", "]")
+    )
+    return F.when((with_second == 2) & (~text.contains("]") | (alone == 1)), text)
+
+
 def json_object(line: Column | str, members: str) -> Column:
-    """A JSON object as a struct of the declared ``members``; check it with ``is_well_formed``."""
-    complete = F.when(F.btrim(line, F.lit(" \t\r\n")).endswith("}"), as_column(line))
-    return F.from_json(complete, f"{members}, {MALFORMED} string", _STRICT_JSON)
+    """A JSON object as a struct of the declared ``members``; check it with ``is_well_formed``.
+
+    Spark writes any value into a string member. Declare it a variant to insist on ``json_text``.
+    """
+    return F.from_json(_if_one_value(line), f"{members}, {MALFORMED} string", _STRICT_JSON)
 
 
 def is_well_formed(parsed: Column) -> Column:
@@ -60,7 +78,7 @@ def is_well_formed(parsed: Column) -> Column:
 
 def json_members(text: Column | str) -> Column:
     """A JSON object as a map of variants; null for other text."""
-    return F.from_json(text, "map<string, variant>", _STRICT_JSON)
+    return F.from_json(_if_one_value(text), "map<string, variant>", _STRICT_JSON)
 
 
 def without_repeated_keys(members: Column) -> Column:
@@ -91,3 +109,9 @@ def json_whole_number(value: Column) -> Column:
 def json_text(value: Column) -> Column:
     """A variant as text if it is a JSON string."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def are_texts(values: Iterable[Column]) -> Column:
+    """Whether each of these variants is a JSON string, null or absent."""
+    tests = (value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID") for value in values)
+    return reduce(and_, tests)

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.records import is_well_formed, json_object, json_whole_number
+from tallyframe.functions.records import are_texts, is_well_formed, json_object, json_whole_number
 from tallyframe.operators.joins import join_many_to_one, last_per_key
 from tallyframe.operators.rows import with_costly_columns
 from tallyframe.session import checkpoint, checkpoint_and_measure
@@ -16,14 +16,16 @@ from tallyframe.session import checkpoint, checkpoint_and_measure
 def parse_nodes(lines: DataFrame) -> DataFrame:
     """JSON lines as ``node_id``, ``name``, ``type_id`` and ``parent_id``.
 
-    Lines without a whole-number id and type are skipped, and of those with one id the last counts.
+    Lines without a whole-number id and type, or with a name that is no text, are skipped. Of those
+    with one id the last counts.
     """
-    members = "id variant, name string, type_id variant, parent_id variant"
+    members = "id variant, name variant, type_id variant, parent_id variant"
     node = F.col("_node")
+    is_sound = is_well_formed(node) & are_texts([node["name"]])
     parsed = with_costly_columns(
-        with_costly_columns(lines, _node=json_object("line", members)).where(is_well_formed(node)),
+        with_costly_columns(lines, _node=json_object("line", members)).where(is_sound),
         node_id=json_whole_number(node["id"]),
-        name=F.trim(node["name"]),
+        name=F.trim(node["name"].cast("string")),
         type_id=json_whole_number(node["type_id"]),
         parent_id=json_whole_number(node["parent_id"]),
     )

@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import parse_date
 from tallyframe.functions.records import (
+    are_texts,
     is_well_formed,
     json_number,
     json_object,
     json_text,
     without_repeated_keys,
 )
-from tallyframe.functions.text import blank_to_null, first_match
+from tallyframe.functions.text import blank_to_null, first_match, quoted
 from tallyframe.operators.rows import with_costly_columns
 from tallyframe.plans.filters import ALL_TIME, Interval
-from tallyframe.sources.tables import text_columns
 
 LINES_PER_SHARD = 150_000
 
@@ -67,22 +67,28 @@ def write_json_lines(rows: DataFrame, path: str, lines_per_shard: int = LINES_PE
     rows.write.option("maxRecordsPerFile", lines_per_shard).json(path, compression="gzip")
 
 
+def _variants(*names: str) -> str:
+    return ", ".join(f"{quoted(name)} variant" for name in names)
+
+
 def parse_base_rows(lines: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Read the column ``line`` into the dimensions, ``real_date``, ``source`` and ``data``.
 
     ``reason`` says why a line is of no use: ``malformed``, ``bad_date`` or ``no_data``.
     """
-    members = f"""key struct<{text_columns(*dimensions)}>, data map<string, double>,
-        Real_Date string, source string"""
+    members = f"""key struct<{_variants(*dimensions)}>, data map<string, double>,
+        Real_Date string, source variant"""
     row = F.col("_row")
+    texts = {name: row["key"][name] for name in dimensions}
     parsed = with_costly_columns(
         with_costly_columns(lines, _row=json_object("line", members)),
-        **{name: blank_to_null(row["key"][name]) for name in dimensions},
+        **{name: blank_to_null(text.cast("string")) for name, text in texts.items()},
         real_date=parse_date(row["Real_Date"]),
-        source=blank_to_null(row["source"]),
+        source=blank_to_null(row["source"].cast("string")),
         data=F.map_filter(without_repeated_keys(row["data"]), lambda _, value: value.isNotNull()),
     )
-    return _with_reason(parsed, ~is_well_formed(row), ALL_TIME)
+    is_sound = is_well_formed(row) & are_texts([*texts.values(), row["source"]])
+    return _with_reason(parsed, ~is_sound, ALL_TIME)
 
 
 def parse_fact_rows(
@@ -92,10 +98,11 @@ def parse_fact_rows(
 
     A line whose date lies outside ``dates`` has the reason ``out_of_range``.
     """
-    members = f"""{text_columns(*dimensions, "Real_Date", "source")},
+    members = f"""{_variants(*dimensions, "source")}, Real_Date string,
         field variant, val variant, data map<string, variant>"""
     row = F.col("_row")
-    listed = F.try_variant_get(row["field"], "$", "array<string>")
+    texts = {name: row[name] for name in [*dimensions, "source"]}
+    listed = F.transform(F.try_variant_get(row["field"], "$", "array<variant>"), json_text)
     names = F.when(F.size(listed) > 0, F.array_distinct(F.array_compact(listed))).when(
         json_text(row["field"]) != "", F.array(row["field"].cast("string"))
     )
@@ -103,13 +110,13 @@ def parse_fact_rows(
     nested = F.transform_values(without_repeated_keys(row["data"]), lambda _, v: json_number(v))
     parsed = with_costly_columns(
         with_costly_columns(lines, _row=json_object("line", members)),
-        **{name: blank_to_null(row[name]) for name in [*dimensions, "source"]},
+        **{name: blank_to_null(text.cast("string")) for name, text in texts.items()},
         real_date=parse_date(row["Real_Date"]),
         data=F.map_filter(F.coalesce(shared, nested), lambda _, value: value.isNotNull()),
     )
     # An unused member of another type, such as a list for ``data``, does not spoil the line.
     malformed = ~is_well_formed(row) & (row["field"].isNull() | F.try_parse_json("line").isNull())
-    return _with_reason(parsed, malformed, dates)
+    return _with_reason(parsed, malformed | ~are_texts(texts.values()), dates)
 
 
 def _with_reason(parsed: DataFrame, malformed: Column, dates: Interval) -> DataFrame:

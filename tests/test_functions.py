@@ -157,6 +157,7 @@ def test_broken_quoting_gives_no_cells(spark):
 
 def test_json_must_be_one_object_with_the_declared_types(spark):
     malformed = ['{"a": 1', '{"a": "1"}', "{'a': 1}", '{"a": 1} x', '[{"a": 1}]', "null", "", None]
+    malformed += ['{"a": 1}' + rest for rest in ('{"a": 2}', " junk }", ",{}", "]}", ",0]}", ",")]
     cases = {'{"a": 1, "b": []} ': True, "{}": True} | dict.fromkeys(malformed, False)
     assert_maps(
         spark, lambda line: records.is_well_formed(records.json_object(line, "a double")), cases
