@@ -22,10 +22,14 @@ MONDAY, SUNDAY = 0, 6
 _WEEKDAY_OF_1970_01_01 = 3
 # Days from the first day of the Ethiopian year 0 to 1970-01-01.
 _ETHIOPIAN_EPOCH = 716_732
-# The Ethiopian months in order; their short names are the first three letters.
+# The Ethiopian months in order, and their short names.
 ETHIOPIAN_MONTHS = (
-    "Meskerem Tikimt Hidar Tahisas Tire Yekatit Megabit Miyaziya Ginbot Sene Hamle Nehase Pagume"
-).split()
+    "Meskerem", "Tikimt", "Hidar", "Tahisas", "Tire", "Yekatit", "Megabit", "Miyaziya", "Ginbot",
+    "Sene", "Hamle", "Nehase", "Pagume",
+)
+SHORT_ETHIOPIAN_MONTHS = (
+    "Mes", "Tik", "Hid", "Tah", "Tir", "Yek", "Meg", "Mia", "Gin", "Sen", "Ham", "Neh", "Pag",
+)
 
 
 class Calendar(ABC):
@@ -165,7 +169,7 @@ def from_ethiopian(year: Column, month: Column | int, day: Column | int) -> Colu
 def ethiopian_text(day: Column, short: bool = False) -> Column:
     """A Gregorian date written as an Ethiopian one, such as "1 Meskerem 2012" or "1 Mes 2012"."""
     ethiopian = to_ethiopian(day)
-    names = [name[:3] if short else name for name in ETHIOPIAN_MONTHS]
+    names = list(SHORT_ETHIOPIAN_MONTHS if short else ETHIOPIAN_MONTHS)
     month = F.element_at(F.lit(names), ethiopian["month"])
     return F.concat_ws(" ", ethiopian["day"], month, ethiopian["year"])
 

@@ -19,19 +19,17 @@ def match_aliases(
 ) -> DataFrame:
     """Resolve paths from the top down by name or alias, ignoring case, into ``canonical_<level>``.
 
-    At each level the candidates are the places that agree with the levels resolved so far, and
-    a name beats an alias. Resolving stops at the first level without exactly one best place.
-    ``matched`` tells whether it reached the deepest level of the path.
+    A fit settles its level and all above, also those that it leaves blank. At each level the
+    candidates are the places that agree with what is settled, and a name beats an alias. Resolving
+    stops at the first level without exactly one best place. ``matched`` tells whether it reached
+    the deepest level of the path.
     """
     places_by_spelling = as_lookup(_places_by_spelling(gazetteer, levels))
-    blank = F.lit([None] * len(levels)).cast("array<string>")
+    blank = F.array().cast("array<string>")
     rows = paths.withColumns({"_resolved": blank, "matched": F.coalesce(*levels).isNotNull()})
 
     def agrees(place: Column) -> Column:
-        differs = F.zip_with(
-            place, "_resolved", lambda own, known: known.isNotNull() & ~known.eqNullSafe(own)
-        )
-        return ~F.array_contains(differs, True)
+        return F.slice(place, 1, F.size("_resolved")) == F.col("_resolved")
 
     for position, level in enumerate(levels):
         spelled = (F.col("_level") == position) & (F.col("_spelling") == F.lower(level))
@@ -41,9 +39,10 @@ def match_aliases(
             _fits=F.when(F.size(by_name) > 0, by_name).otherwise(by_alias),
         )
         resolves = F.col("matched") & F.array_size("_fits").eqNullSafe(1)
+        settled = F.slice(F.get("_fits", 0), 1, position + 1)
         rows = found.withColumns(
             {
-                "_resolved": F.when(resolves, F.get("_fits", 0)).otherwise(F.col("_resolved")),
+                "_resolved": F.when(resolves, settled).otherwise(F.col("_resolved")),
                 "matched": resolves | (F.col("matched") & F.col(level).isNull()),
             }
         ).select(*rows.columns)

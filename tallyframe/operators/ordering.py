@@ -113,6 +113,5 @@ def paginate(result: DataFrame, keys: Sequence[SortKey | str], page_size: int) -
 
 def page(result: DataFrame, keys: Sequence[SortKey | str], size: int, number: int = 1) -> DataFrame:
     """One page of a result in table order."""
-    keyed, order = _table_order(result, keys)
-    shown = keyed.orderBy(*order).offset((number - 1) * size).limit(size)
-    return shown.select(*map(as_column, result.columns))
+    shown = paginate(result, keys, size).where(F.col("page_no") == number)
+    return shown.orderBy("row_no").drop("row_no", "page_no")

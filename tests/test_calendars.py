@@ -68,9 +68,8 @@ def test_start_and_label(spark, calendar, start, label):
 def test_ethiopian_dates(spark):
     cases = {"2019-09-11": "6 Pagume 2011", "2019-09-12": "1 Meskerem 2012"}
     assert_maps(spark, cal.ethiopian_text, cases, "date")
-    assert_maps(
-        spark, lambda d: cal.ethiopian_text(d, short=True), {"2020-09-11": "1 Mes 2013"}, "date"
-    )
+    short = {"2020-09-11": "1 Mes 2013", "2021-04-09": "1 Mia 2013"}
+    assert_maps(spark, lambda d: cal.ethiopian_text(d, short=True), short, "date")
 
     def there_and_back(of):
         ethiopian = cal.to_ethiopian(of)

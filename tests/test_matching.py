@@ -11,7 +11,7 @@ from tallyframe.jobs import locations, lookups
 from tallyframe.jobs.common import BadInputError
 from tallyframe.model import PATH
 from tallyframe.operators import causes, places, trees
-from tallyframe.operators.names import suggest_matches
+from tallyframe.operators.names import match_aliases, suggest_matches
 from tallyframe.queries import locations as location_queries
 from tallyframe.sources.tables import read_table, text_columns
 from tests.helpers import assert_rows, frame, lines_of, table
@@ -39,7 +39,7 @@ def path_of(row, prefix=""):
 
 
 def resolve_by_brute_force(path, entries):
-    resolved = (None,) * 4
+    resolved, settled = (None,) * 4, 0
     for level, name in enumerate(path):
         if name is None:
             continue
@@ -48,16 +48,22 @@ def resolve_by_brute_force(path, entries):
             for place, aliases in entries
             if place[level]
             and not any(place[level + 1 :])
-            and all(r in (None, p) for r, p in zip(resolved, place))
+            and place[:settled] == resolved[:settled]
         ]
         fits = {place for place, _ in candidates if place[level].lower() == name.lower()}
         fits = fits or {place for place, aliases in candidates if name.lower() in aliases}
         if len(fits) != 1:
             return (*resolved, False)
-        (resolved,) = fits
+        (resolved,), settled = fits, level + 1
     return (*resolved, any(path))
 
 
+def test_a_level_that_a_fit_leaves_blank_is_settled_too(spark):
+    places = gazetteer(spark, ("R//D", {}), ("R/S/D/M", {}))
+    resolved = match_aliases(frame(spark, text_columns(*PATH), [(None, None, "d", "m")]), places)
+    assert_rows(resolved.drop(*PATH), [("R", None, "D", None, False)])
+
+
 def test_aliases_of_the_feed_resolve_as_by_brute_force(spark, tables):
     def clean(name):
         kept = (c for c in name or "" if c == " " or unicodedata.category(c)[0] not in "CZ")
