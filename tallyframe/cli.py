@@ -44,9 +44,7 @@ def _uploads(spark: SparkSession, args: argparse.Namespace) -> Output:
 
 def _cases(spark: SparkSession, args: argparse.Namespace) -> Output:
     """Turn the line list of cases into base rows, by day of onset and by day of outcome."""
-    reports = read_delivery(
-        spark, args.files, cases.COLUMNS, delimiter=args.delimiter, line_breaks_in_cells=True
-    )
+    reports = read_delivery(spark, args.files, cases.COLUMNS, delimiter=args.delimiter)
     return cases.ingest_case_reports(reports, args.output, args.run_date, args.stop_on)
 
 

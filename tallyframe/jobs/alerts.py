@@ -7,15 +7,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.alerts import Alerts
-from tallyframe.operators.notifications import apply_changes, reconcile
+from tallyframe.operators.alerts import Alerts, IndicatorAlerts
+from tallyframe.operators.notifications import apply_changes, interval_month, reconcile
 from tallyframe.session import checkpoint_and_measure
 from tallyframe.sources.outputs import Output, Run
 
 
-def check_alerts(facts: DataFrame, definitions: DataFrame, folder: str) -> Output:
-    """Publish the checks that ``fired``, and the alerts that were ``skipped`` with the reason."""
-    alerts = Alerts(definitions, facts.schema)
+def check_alerts(
+    facts: DataFrame, definitions: DataFrame, folder: str, catalog: DataFrame | None = None
+) -> Output:
+    """Publish the checks that ``fired``, and the alerts that were ``skipped`` with the reason.
+
+    With a ``catalog``, alerts watch its indicators; without, they sum raw fields.
+    """
+    if catalog is None:
+        alerts = Alerts(definitions, facts.schema)
+    else:
+        alerts = IndicatorAlerts(definitions, facts.schema, catalog)
     periods = alerts.periods(alerts.latest_dates(facts))
     with Run(facts.sparkSession, folder) as run:
         run.write(
@@ -26,21 +34,26 @@ def check_alerts(facts: DataFrame, definitions: DataFrame, folder: str) -> Outpu
 
 
 def import_notifications(notifications: DataFrame, folder: str) -> Output:
-    """Start the table ``notifications`` from a copy of existing ones."""
+    """Start the table ``notifications`` from a copy of existing ones, divided by month."""
     with Run(notifications.sparkSession, folder) as run:
-        run.write("notifications", notifications)
+        run.write_partitions("notifications", notifications, interval_month())
     return run
 
 
 def reconcile_notifications(
     spark: SparkSession, fired: DataFrame, folder: str, today: date
 ) -> DataFrame:
-    """Bring the table ``notifications`` in line with what fired, and return each one's status."""
-    stored = Output(spark, folder).read("notifications")
-    changes, count = checkpoint_and_measure(
-        reconcile(fired, stored, today), F.count_if(F.col("status") != "unchanged")
-    )
-    if count:
+    """Bring the table ``notifications`` in line with what fired, and return each one's status.
+
+    Only the months in which a notification changes are rewritten.
+    """
+    output = Output(spark, folder)
+    stored = output.read("notifications")
+    changed_months = F.collect_set(F.when(F.col("status") != "unchanged", interval_month()))
+    changes, months = checkpoint_and_measure(reconcile(fired, stored, today), changed_months)
+    if months:
+        highest_id = stored.agg(F.max("notification_id")).scalar()
+        updated = apply_changes(output.read("notifications", months), changes, highest_id)
         with Run(spark, folder) as run:
-            run.write("notifications", apply_changes(stored, changes))
+            run.write_partitions("notifications", updated, interval_month(), keep_others=True)
     return changes

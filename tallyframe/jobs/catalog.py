@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.operators import indicators
-from tallyframe.operators.formula_sets import FormulaSet
+from tallyframe.operators.formula_sets import Indicators
+from tallyframe.plans.catalog import COMPOSITE, FORMULA
 from tallyframe.plans.query import Groups
 from tallyframe.session import checkpoint_and_measure
 from tallyframe.sources.outputs import Output, Run
@@ -40,14 +41,23 @@ def compute_indicators(facts: DataFrame, catalog: DataFrame, groups: Groups, fol
     return run
 
 
-def compute_formulas(facts: DataFrame, catalog: DataFrame, groups: Groups, folder: str) -> Output:
-    """Publish the ``values`` of all formulas; the note ``skipped`` says why some have none."""
-    formulas = FormulaSet(catalog)
-    with Run(facts.sparkSession, folder, skipped=formulas.skipped) as run:
-        run.write("values", formulas.evaluate(facts, groups))
+def query_indicators(
+    facts: DataFrame, indicators: Indicators, folder: str, groups: Groups = (), **options
+) -> Output:
+    """Publish the ``values`` of ``Indicators.query``, and the ``skipped`` with the reason."""
+    with Run(facts.sparkSession, folder) as run:
+        run.write("skipped", indicators.skipped)
+        run.write("values", indicators.query(facts, groups, **options))
     return run
 
 
+def compute_formulas(facts: DataFrame, catalog: DataFrame, groups: Groups, folder: str) -> Output:
+    """``query_indicators`` for all formulas, with each raw field summed whatever its kind."""
+    derived = catalog.where(F.col("kind").isin(FORMULA, COMPOSITE))
+    formulas = derived.where(F.col("kind") == FORMULA).select("indicator_id")
+    return query_indicators(facts, Indicators(derived, formulas), folder, groups)
+
+
 def emit_composites(
     facts: DataFrame, catalog: DataFrame, dimensions: Sequence[str], folder: str
 ) -> Output:

@@ -12,11 +12,15 @@ from tallyframe.functions.ages import AgeRange, age_band, coded_age_hours, coded
 from tallyframe.functions.dates import parse_date
 from tallyframe.functions.text import all_matches, blank_to_null, first_filled, recode
 from tallyframe.jobs.common import BadInputError, quarantine, write_base_rows
+from tallyframe.jobs.locations import with_municipality_path
+from tallyframe.model import PATH
+from tallyframe.operators.causes import LINES, cause_entries, cause_lookup, with_causes
 from tallyframe.operators.datasets import union_sources
 from tallyframe.operators.linelists import pack_fields
 from tallyframe.operators.occupations import match_occupations, occupation_lookup
 from tallyframe.operators.rejects import accepted, condense, rejected, with_raw
 from tallyframe.operators.rows import stack, with_costly_columns
+from tallyframe.session import stage
 from tallyframe.sources.outputs import Output, Run
 
 # The columns of the layout since 1996, of the one before, and of both.
@@ -64,27 +68,34 @@ def date_of_death() -> Column:
     )
 
 
-def _check_certificates(certificates: DataFrame) -> DataFrame:
-    """Checked certificates with their ``FIELDS``: one row per axis, or a single rejected one."""
-    mother_age = F.when(F.col("idademae").rlike(r"\A[0-9]{2}\z"), recode("idademae", UNKNOWN_AGES))
+def _described(certificates: DataFrame) -> DataFrame:
+    """Checked certificates with their ``real_date``, ``age_group`` and ``sex``."""
     deaths = with_costly_columns(
         with_costly_columns(with_raw(certificates), real_date=date_of_death()),
         years=coded_age_years("idade"),
         sex=blank_to_null(recode("sexo", SEXES)),
-        mother_age_sum=mother_age.cast("int"),
     )
+    age_group = F.coalesce(age_band(F.col("years")), F.lit("unknown"))
+    reason = F.when(F.isnull("real_date"), "bad_date")
+    return deaths.withColumns({"age_group": age_group, "reason": reason})
+
+
+def _check_certificates(certificates: DataFrame) -> DataFrame:
+    """Checked certificates with their ``FIELDS``: one row per axis, or a single rejected one."""
+    mother_age = F.when(F.col("idademae").rlike(r"\A[0-9]{2}\z"), recode("idademae", UNKNOWN_AGES))
+    deaths = with_costly_columns(_described(certificates), mother_age_sum=mother_age.cast("int"))
     places = [
         {"axis": F.lit(axis), "municipality_code": place_code(axis)} for axis in PLACE_COLUMNS
     ]
     return deaths.select(
         stack(*places),
         "real_date",
-        F.coalesce(age_band(F.col("years")), F.lit("unknown")).alias("age_group"),
+        "age_group",
         "sex",
         F.lit(1).alias("deaths"),
         F.col("lococor").eqNullSafe(HOSPITAL).cast("int").alias("hospital_deaths"),
         "mother_age_sum",
-        F.when(F.isnull("real_date"), "bad_date").alias("reason"),
+        "reason",
         "raw",
     ).where("reason IS NULL OR axis = 'residence'")
 
@@ -112,6 +123,47 @@ def ingest_death_records(
     return run
 
 
+def enrich_death_records(
+    certificates: DataFrame,
+    code_lists: DataFrame,
+    gazetteer: DataFrame,
+    folder: str,
+    stop_on: Collection[str] = (),
+) -> Output:
+    """Publish one of ``records`` per certificate, with its home, occupation and lists of causes.
+
+    Certificates without a date are ``rejected``. ``unmatched_codes`` counts the cause, occupation
+    and municipality codes that no list has.
+    """
+    rows = _described(certificates).withColumns(
+        {"municipality_code": place_code("residence"), "job_code": first_filled("ocup", "ocupacao")}
+    )
+    rows = with_municipality_path(rows, gazetteer).withColumnRenamed("match_rule", "place_rule")
+    rows = match_occupations(rows, "job_code", occupation_lookup(code_lists))
+    rows = with_causes(rows, cause_lookup(cause_entries(code_lists)))
+    unmatched = F.expr(
+        """map('cause', unmatched_codes,
+               'occupation', if(match_rule = 'unknown', array(job_code), NULL),
+               'municipality', if(place_rule = 'unmatched', array(municipality_code), NULL))"""
+    )
+    checked = rows.select(
+        *("record_id", "real_date", "age_group", "sex", *PATH, "occupation"),
+        *[f"{line}_{part}" for line in LINES for part in ("titles", "parents", "categories")],
+        F.size("unmatched_codes").alias("unmatched_causes"),
+        unmatched.alias("unmatched"),
+        "reason",
+        F.when(F.isnotnull("reason"), F.col("raw")).alias("raw"),
+    )
+    with Run(certificates.sparkSession, folder) as run:
+        checked = stage(checked)
+        quarantine(run, checked.dropna(subset="reason").select("raw.*", "reason"), stop_on)
+        run.write("records", accepted(checked).drop("unmatched"))
+        by_kind = accepted(checked).select(F.explode("unmatched").alias("kind", "codes"))
+        codes = by_kind.select("kind", F.explode("codes").alias("code"))
+        run.write("unmatched_codes", codes.groupBy("kind", "code").count())
+    return run
+
+
 def deaths_by_occupation(certificates: DataFrame, code_lists: DataFrame, folder: str) -> Output:
     """Publish the ``deaths`` per occupation and sex code, and the ``unknown_codes``."""
     code = first_filled("ocup", "ocupacao").alias("code")

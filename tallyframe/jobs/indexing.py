@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.jobs.common import quarantine
 from tallyframe.model import STORED_KEY
-from tallyframe.operators.datasets import fingerprint
+from tallyframe.operators.datasets import file_digest, fingerprint
 from tallyframe.operators.rejects import accepted, condense, rejected, with_raw
 from tallyframe.operators.rollup import VALUE_MEASURES, as_stored_rows, roll_up
 from tallyframe.operators.rows import blanks_to_null
@@ -19,6 +20,7 @@ from tallyframe.plans.query import Groups, query
 from tallyframe.sources.datasource import Datasource
 from tallyframe.sources.json_rows import parse_fact_rows
 from tallyframe.sources.outputs import Run
+from tallyframe.sources.tables import SCHEMAS
 
 
 def publish_facts(
@@ -27,22 +29,37 @@ def publish_facts(
     dates: Interval = ALL_TIME,
     key: Sequence[str] = STORED_KEY,
     force: bool = False,
+    origin: str | None = None,
 ) -> bool:
     """Publish the facts within ``dates``, rolled up, as the next version; return whether it did.
 
     Unless forced, it skips the build if the current version came from the same input and settings.
+    ``origin`` is any text that changes whenever the facts may have, such as a ``file_digest``. If
+    it is the same as last time, no fact is read.
     """
-    built_from = {
-        "fingerprint": fingerprint(facts),
-        "dates": f"{dates.start}/{dates.end}",
-        "key": list(key),
-    }
-    if datasource.notes == built_from and not force:
+    settings, last = {"dates": f"{dates.start}/{dates.end}", "key": list(key)}, datasource.notes
+    may_skip = not force and all(last.get(name) == value for name, value in settings.items())
+    if may_skip and origin is not None and last.get("origin") == origin:
         return False
-    datasource.replace(roll_up(dates.apply(facts), key), **built_from)
+    content = fingerprint(facts)
+    if may_skip and last.get("fingerprint") == content:
+        return False
+    stored = roll_up(dates.apply(facts), key)
+    datasource.replace(stored, fingerprint=content, origin=origin, **settings)
     return True
 
 
+def publish_files(
+    path: str, datasource: Datasource, loaded_before: datetime | None = None, **options
+) -> bool:
+    """``publish_facts`` for Parquet files, whose listing alone tells that nothing has changed."""
+    origin = f"{file_digest(datasource.spark, path)} before {loaded_before}"
+    facts = datasource.spark.read.schema(SCHEMAS["indicator_facts"]).parquet(path)
+    if loaded_before:
+        facts = facts.where(F.col("loaded_at") < loaded_before)
+    return publish_facts(facts, datasource, origin=origin, **options)
+
+
 def index_fact_files(
     lines: DataFrame,
     folder: str,

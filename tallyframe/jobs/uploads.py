@@ -59,13 +59,13 @@ def merge_files(lines: DataFrame, folder: str) -> Output:
     """Publish files whose columns drift in one layout, that of the newest file first.
 
     ``rows`` has every data line, with null cells if it is broken. The others are also written as
-    compressed ``csv``, ``files`` counts the lines of each file, and the note ``names`` lists the
-    merged columns.
+    compressed ``csv``, ``files`` counts the lines of each file, and the one row of ``names`` lists
+    the merged columns.
     """
     headers, records = uploads.read_uploads(lines)
-    names = uploads.merged_names(headers)
-    with Run(lines.sparkSession, folder, names=names) as run:
+    with Run(lines.sparkSession, folder) as run:
+        names = run.save("names", uploads.merged_names(headers))
         rows = run.save("rows", uploads.align_records(records, names))
-        run.write("csv", rows.dropna(subset="cells"), partial(write_cells, names=names))
+        run.write("csv", rows.dropna(subset="cells"), partial(write_cells, names=names.scalar()))
         run.write("files", uploads.count_lines(rows, headers.select("file_path")))
     return run

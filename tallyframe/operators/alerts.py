@@ -7,21 +7,23 @@ scans: one for the latest dates, and one over just the periods that these select
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallyframe.functions.calendars import DAY, MONTH, WEEK, Calendar
-from tallyframe.functions.text import first_match, is_allowed, null_to_blank
-from tallyframe.operators.joins import as_lookup
+from tallyframe.functions.text import is_allowed, null_to_blank
+from tallyframe.operators.formula_sets import Indicators
+from tallyframe.operators.joins import among, as_lookup
+from tallyframe.operators.rollup import roll_up
 from tallyframe.plans.calculations import LastDate
-from tallyframe.plans.filters import NO_FILTER, NOTHING, And, Filter, Interval, field, union
-from tallyframe.plans.groups import Dimension, Period
+from tallyframe.plans.filters import NO_FILTER, NOTHING, And, Filter, Interval, union
+from tallyframe.plans.groups import Computed, Dimension, Period
 from tallyframe.plans.query import Fields, query
-from tallyframe.session import checkpoint, collect_settings
+from tallyframe.session import checkpoint
 
 GRANULARITIES = {"day": DAY, "week": WEEK, "month": MONTH}
 OPERATIONS = {
@@ -42,12 +44,12 @@ def _choose(name: Column, options: Mapping[str, Column]) -> Column:
     return F.coalesce(*[F.when(name == key, value) for key, value in options.items()])
 
 
-def _fields_of_alert() -> Column:
+def _names_of_alert() -> Column:
     return F.array_distinct(F.array_compact(F.array("left_field", "right_field")))
 
 
-def _of_field(field_column: Column | str, value: str) -> Column:
-    return F.when(F.equal_null("field", field_column), F.col(value))
+def _of_name(name_column: Column | str, value: str) -> Column:
+    return F.when(F.equal_null("_name", name_column), F.col(value))
 
 
 def _members(test: Column) -> Column:
@@ -96,16 +98,34 @@ class Alerts:
     """
 
     def __init__(self, definitions: DataFrame, columns: StructType) -> None:
-        needs = definitions.select(_fields_of_alert(), "filters.dimension", "dimension_name")
-        needs = collect_settings(needs.distinct(), "combinations of alert fields and dimensions")
-        filtered = {"field"} | {name for _, names, _ in needs for name in names}
-        used = filtered | {name for _, _, name in needs}
         texts = [column.name for column in columns if isinstance(column.dataType, StringType)]
-        self.facts_used = field(*sorted({name for names, _, _ in needs for name in names}))
+        named = definitions.select(F.explode_outer("filters.dimension"), "dimension_name")
+        known = [F.collect_set(F.when(F.col(n).isin(texts), F.col(n))) for n in named.columns]
+        filtered, grouped = named.agg(*known).first()
+        filtered, used = {"field", *filtered}, {"field", *filtered, *grouped}
         self.dimensions = [name for name in texts if name in used]
         self._tested = [name for name in texts if name in filtered]
         self._definitions = _with_plain_filters(definitions, self._tested)
 
+    @cached_property
+    def keep_facts_used(self) -> Callable[[DataFrame], DataFrame]:
+        """A step that drops the facts of the fields that no alert watches."""
+        return among(self._per_field(self._definitions).select("field"))
+
+    def _per_field(self, alerts: DataFrame) -> DataFrame:
+        """Each alert once for every ``_name`` that it watches and every ``field`` behind that."""
+        named = alerts.withColumn("_name", F.explode(_names_of_alert()))
+        return named.withColumn("field", F.col("_name"))
+
+    def _values(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """From an alert's stored rows, parts that add up to the ``val`` of each ``_name``."""
+        return rows.select(*keys, F.col("field").alias("_name"), F.col("val_sum").alias("val"))
+
+    def _faults(self, alerts: DataFrame) -> DataFrame:
+        """The alerts with a ``_fault`` of their definition, for which they are skipped, or null."""
+        is_supported = F.col("time_granularity").isin(*GRANULARITIES)
+        return alerts.withColumn("_fault", F.when(~is_supported, "unsupported_granularity"))
+
     def latest_dates(self, facts: DataFrame) -> DataFrame:
         """The few rows that stand in for all facts in ``periods``. It can take its own output."""
         # Of a dimension that no filter tests, it only matters whether there is a value.
@@ -114,7 +134,7 @@ class Alerts:
             for name in self.dimensions
         ]
         latest = F.max("real_date").alias("real_date")
-        return self.facts_used.apply(facts).groupBy(*keys).agg(latest)
+        return self.keep_facts_used(facts).groupBy(*keys).agg(latest)
 
     def periods(self, latest_dates: DataFrame) -> DataFrame:
         """The definitions with the period to check, or with the reason why they are ``skipped``.
@@ -123,29 +143,23 @@ class Alerts:
         the last day on which any had. A daily alert has a second row for the day before, whose
         facts may have come late.
         """
-        per_field = self._definitions.withColumn("field", F.explode(_fields_of_alert()))
         right_or_only = F.coalesce("right_field", "left_field")
         latest = (
-            latest_dates.join(per_field, "field")
+            latest_dates.join(self._per_field(self._definitions), "field")
             .where(self._concerns_alert())
             .groupBy("alert_id")
             .agg(
-                F.max(_of_field("left_field", "real_date")).alias("_left"),
-                F.max(_of_field(right_or_only, "real_date")).alias("_right"),
+                F.max(_of_name("left_field", "real_date")).alias("_left"),
+                F.max(_of_name(right_or_only, "real_date")).alias("_right"),
             )
         )
         unit, earlier = F.col("time_granularity"), F.least("_left", "_right")
         start = _choose(unit, {name: each.start(earlier) for name, each in GRANULARITIES.items()})
         end = _choose(unit, {name: each.end(earlier) for name, each in GRANULARITIES.items()})
         end = F.least(end, F.date_add(F.greatest("_left", "_right"), 1))
-        skipped = first_match(
-            {
-                "unsupported_granularity": ~unit.isin(*GRANULARITIES),
-                "no_data": F.isnull("_left") | F.isnull("_right"),
-            }
-        )
+        skipped = F.coalesce("_fault", F.when(F.isnull("_left") | F.isnull("_right"), "no_data"))
         days_back = F.sequence(F.lit(0), ((unit == "day") & skipped.isNull()).cast("int"))
-        planned = self._definitions.join(latest, "alert_id", "left")
+        planned = self._faults(self._definitions).join(latest, "alert_id", "left")
         return checkpoint(
             planned.withColumn("_back", F.explode(days_back)).select(
                 *self._definitions.columns,
@@ -162,39 +176,41 @@ class Alerts:
         )
         check_no = (F.col("_position") + 1).alias("check_no")
         return (
-            self._sums(facts, periods.where(F.isnull("skipped")))
+            self._reported(facts, periods.where(F.isnull("skipped")))
             .join(checks, "alert_id")
             .where(_check_passes())
             .select("alert_id", "dimension_value", "period_start", check_no, "period_end", *VALUES)
         )
 
-    def _sums(self, facts: DataFrame, periods: DataFrame) -> DataFrame:
+    def _reported(self, facts: DataFrame, periods: DataFrame) -> DataFrame:
+        """The two values of each alert, per value of its dimension and period."""
         # A week can touch two months.
         months = F.array(
             MONTH.start(F.col("period_start")), MONTH.start(F.date_sub("period_end", 1))
         )
-        slots = (
-            periods.drop("checks", "title")
-            .withColumn("field", F.explode(_fields_of_alert()))
-            .withColumn("_month", F.explode(F.array_distinct(months)))
-        )
+        slots = self._per_field(periods.drop("checks", "title")).drop("_name")
+        slots = slots.withColumn("_month", F.explode(months)).distinct()
+        # One row per calendar month, however many alerts there are.
         spans = periods.groupBy(MONTH.start(F.col("period_start"))).agg(
             F.min("period_start"), F.max("period_end")
         )
-        dates = union(Interval(start, end) for _, start, end in collect_settings(spans, "months"))
-        value = "val" if "val" in facts.columns else "val_sum"
-        return (
-            (self.facts_used & dates)
-            .apply(facts)
-            .withColumn("_month", MONTH.start(F.col("real_date")))
+        dates = union(Interval(start, end) for _, start, end in spans.collect())
+        used = self.keep_facts_used(dates.apply(facts))
+        daily = roll_up(used, ["real_date", *self.dimensions], {"val_sum": F.sum})
+        rows = (
+            daily.withColumn("_month", MONTH.start(F.col("real_date")))
             .join(as_lookup(slots), ["field", "_month"])
             .where("real_date >= period_start AND real_date < period_end")
             .where(self._concerns_alert())
             .withColumn("dimension_value", self._value(F.col("dimension_name")))
-            .groupBy("alert_id", "dimension_value", *_BOUNDS)
+        )
+        keys = ["alert_id", "dimension_value", *_BOUNDS]
+        return (
+            self._values(rows, [*keys, "left_field", "right_field"])
+            .groupBy(*keys)
             .agg(
-                F.sum(_of_field("left_field", value)).alias("reported_val"),
-                F.sum(_of_field("right_field", value)).alias("compared_val"),
+                F.sum(_of_name("left_field", "val")).alias("reported_val"),
+                F.sum(_of_name("right_field", "val")).alias("compared_val"),
             )
         )
 
@@ -208,6 +224,38 @@ class Alerts:
         return reduce(operator.and_, allowed, has_value & ~F.col("matches_nothing"))
 
 
+class IndicatorAlerts(Alerts):
+    """Alerts whose two fields name indicators of a catalog, each checked by its own kind of value.
+
+    An alert's filters apply to every input. An indicator's latest date is that of any field that it
+    reaches. An alert on one that can't be evaluated is skipped as ``broken_indicator``.
+    """
+
+    def __init__(self, definitions: DataFrame, columns: StructType, catalog: DataFrame) -> None:
+        super().__init__(definitions, columns)
+        self._indicators = Indicators(catalog, definitions.select(F.explode(_names_of_alert())))
+
+    @property
+    def keep_facts_used(self) -> Callable[[DataFrame], DataFrame]:
+        return self._indicators.keep_facts_used
+
+    def _per_field(self, alerts: DataFrame) -> DataFrame:
+        named = super()._per_field(alerts).drop("field")
+        return named.join(self._indicators.fields.toDF("_name", "field"), "_name")
+
+    def _values(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        values = self._indicators.query(rows, [Computed(key, F.col(key)) for key in keys])
+        named = values.withColumnRenamed("indicator_id", "_name")
+        return named.where(F.array_contains(_names_of_alert(), F.col("_name")))
+
+    def _faults(self, alerts: DataFrame) -> DataFrame:
+        named = alerts.select("alert_id", F.explode(_names_of_alert()).alias("indicator_id"))
+        broken = named.join(self._indicators.skipped, "indicator_id").select("alert_id").distinct()
+        marked = broken.withColumn("_broken", F.lit("broken_indicator"))
+        checked = super()._faults(alerts).join(marked, "alert_id", "left")
+        return checked.withColumn("_fault", F.coalesce("_fault", "_broken"))
+
+
 def _check_passes() -> Column:
     check, (reported, compared) = F.col("check"), map(F.col, VALUES)
     other = _choose(check["kind"], {"THRESHOLD": check["threshold"], "COMPARATIVE": compared})
@@ -224,7 +272,7 @@ def check_calculations(
     dimensions: Sequence[str] = (),
     where: Filter = NO_FILTER,
 ) -> DataFrame:
-    """One alert on any calculations, such as formulas, where ``Alerts`` knows only sums.
+    """One alert that isn't stored, on any calculations.
 
     It returns the rows of the general query that meet ``check`` in the latest period for which all
     fields have facts, and for days also in the one before.

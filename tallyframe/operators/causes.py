@@ -8,7 +8,7 @@ from string import ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import blank_to_null, first_filled, null_to_blank
+from tallyframe.functions.text import first_filled, null_to_blank
 from tallyframe.operators.codes import carry_down, entry_label, is_range, join_ranges
 from tallyframe.operators.joins import as_lookup, first_per_key, look_up
 from tallyframe.operators.linelists import count_categories
@@ -18,6 +18,14 @@ from tallyframe.session import checkpoint
 CURRENT_LIST, OLD_LIST = "cause", "cause_old"
 # How many codes a certificate has room for on its main lines, and on the line of other causes.
 MAIN_LINE_CODES, OTHER_LINE_CODES = 4, 6
+# Each line of a certificate, with the columns that may hold it and its room.
+LINES = {
+    "a": (("linhaa", "causabas"), MAIN_LINE_CODES),
+    "b": (("linhab",), MAIN_LINE_CODES),
+    "other": (("linhaii",), OTHER_LINE_CODES),
+}
+# How many of the nested ranges around a cause describe it.
+CATEGORIES_PER_CAUSE = 4
 
 
 def _category(code: Column | str) -> Column:
@@ -102,8 +110,9 @@ def _pieces(cell: Column, room: int) -> Column:
     return F.slice(F.split(F.upper(F.replace(unmarked, F.lit("."))), r"\*"), 1, room)
 
 
-def _first_line() -> Column:
-    return _pieces(first_filled("linhaa", "causabas"), MAIN_LINE_CODES)
+def _line(name: str) -> Column:
+    columns, room = LINES[name]
+    return _pieces(first_filled(*columns), room)
 
 
 def _piece(position: int) -> Column:
@@ -117,13 +126,8 @@ def resolve_causes(certificates: DataFrame, code_lists: DataFrame) -> DataFrame:
     """
     entries = cause_entries(code_lists).where(~is_range()).select("code", "title", "entry_no")
     known = checkpoint(first_per_key(entries, ["code"], "entry_no"))
-    cells = {
-        "a": _first_line(),
-        "b": _pieces(blank_to_null("linhab"), MAIN_LINE_CODES),
-        "other": _pieces(blank_to_null("linhaii"), OTHER_LINE_CODES),
-    }
     lines = certificates.select(
-        stack(*[{"cause_line": F.lit(name), "pieces": pieces} for name, pieces in cells.items()])
+        stack(*[{"cause_line": F.lit(line), "pieces": _line(line)} for line in LINES])
     )
     found = _with_matches(
         lines.dropna(), as_lookup(known.select("code", "code").toDF("key", "value"))
@@ -151,6 +155,35 @@ def _with_matches(lines: DataFrame, known: DataFrame) -> DataFrame:
     return lines.select("cause_line", stack({"matches": F.array(*matches)}))
 
 
+def with_causes(certificates: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add the lists ``<line>_titles``, ``_parents`` and ``_categories`` from a ``cause_lookup``.
+
+    A code that it lacks is looked up by its category, or else listed in ``unmatched_codes``. If
+    both revisions have a code, the current one counts. Certificates are never exploded or shuffled.
+    """
+    categories = F.slice("categories", 1, CATEGORIES_PER_CAUSE).alias("categories")
+    newest = first_per_key(lookup, ["code"], F.col("list_name") != CURRENT_LIST)
+    known = as_lookup(newest.select("code", F.struct("title", "parent", categories)))
+    rows = certificates
+    for line, (_, room) in LINES.items():
+        kept, rows, found = rows.columns, with_costly_columns(rows, pieces=_line(line)), []
+        for position in range(room):
+            piece, exact, parent = _piece(position), f"_exact{position}", f"_parent{position}"
+            rows = look_up(rows, known, {exact: piece, parent: _category(piece)})
+            found.append((piece, F.when(piece != "", F.coalesce(exact, parent))))
+        causes = F.array(*[cause for _, cause in found])
+        missed = [F.when((piece != "") & cause.isNull(), piece) for piece, cause in found]
+        rows = rows.select(
+            *kept,
+            F.array_compact(causes["title"]).alias(f"{line}_titles"),
+            F.array_compact(causes["parent"]).alias(f"{line}_parents"),
+            F.flatten(F.array_compact(causes["categories"])).alias(f"{line}_categories"),
+            F.array_compact(F.array(*missed)).alias(f"_missed_{line}"),
+        )
+    lists = [f"_missed_{line}" for line in LINES]
+    return rows.withColumn("unmatched_codes", F.concat(*lists)).drop(*lists)
+
+
 def deaths_by_chapter(
     certificates: DataFrame, code_lists: DataFrame, by: Sequence[str]
 ) -> DataFrame:
@@ -165,6 +198,6 @@ def deaths_by_chapter(
         f"_chapter{position}": _category(_piece(position)) for position in range(MAIN_LINE_CODES)
     }
     found = look_up(
-        with_costly_columns(certificates, pieces=_first_line()), as_lookup(chapters), keys
+        with_costly_columns(certificates, pieces=_line("a")), as_lookup(chapters), keys
     )
     return count_categories(found, by, list(keys)).toDF(*by, "chapter", "deaths")

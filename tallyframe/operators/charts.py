@@ -13,14 +13,14 @@ from tallyframe.model import PATH
 from tallyframe.operators.joins import join_on
 from tallyframe.operators.ordering import top_rows, with_row_numbers
 from tallyframe.operators.places import geocode
-from tallyframe.operators.results import with_series_label
+from tallyframe.operators.results import label_totals, nest, with_series_label
 from tallyframe.operators.rows import stack
 from tallyframe.operators.timeseries import period_bounds
 from tallyframe.plans.aggregates import DEPTH
 from tallyframe.plans.calculations import Calculation, StoredRows, Sum
 from tallyframe.plans.filters import NO_FILTER, Filter, In, equals, field, has
-from tallyframe.plans.groups import Dimension, Period, group_names
-from tallyframe.plans.query import Fields, Groups, query
+from tallyframe.plans.groups import Period, as_groups, group_names
+from tallyframe.plans.query import Fields, Groups, level_name, query
 from tallyframe.session import checkpoint
 
 
@@ -34,12 +34,11 @@ def pivoted(
     return fields
 
 
-def pivot_result(result: DataFrame, by: Sequence[str], dimension: str, value: str) -> DataFrame:
-    """A result's ``value`` in one column per value of ``dimension``, and their ``total``.
-
-    Spark refuses more values than ``spark.sql.pivotMaxValues``.
-    """
-    wide = checkpoint(result).groupBy(*by).pivot(dimension).sum(value)
+def pivot_result(
+    result: DataFrame, by: Sequence[str], dimension: str, shown: Sequence[str], value: str
+) -> DataFrame:
+    """A result's ``value`` in a column per ``shown`` value of a dimension, and their ``total``."""
+    wide = result.groupBy(*by).pivot(dimension, list(shown)).sum(value)
     cells = [F.coalesce(as_column(name), F.lit(0)) for name in wide.columns[len(by) :]]
     return wide.withColumn("total", sum(cells, F.lit(0)))
 
@@ -56,6 +55,22 @@ def indicator_matrix(
     return query(stored, fields, groups)
 
 
+def bar_chart(
+    facts: DataFrame, fields: Fields, groups: Groups, where: Filter = NO_FILTER
+) -> DataFrame:
+    """One record per bar: its ``dimensions`` and ``metrics``, and the ``dimension_names`` in order.
+
+    A total bar is labelled "TOTAL". Its ``total_of`` names the group, and so tells it from a real
+    value of that name.
+    """
+    result, names = query(facts, fields, groups, where), group_names(groups)
+    if DEPTH in result.columns:
+        result = label_totals(result.withColumn("total_of", level_name(dict(enumerate(names)))))
+    else:
+        result = result.withColumn("total_of", F.lit(None).cast("string"))
+    return nest(result, names, ["total_of"]).withColumn("dimension_names", F.lit(names))
+
+
 def line_series(
     facts: DataFrame,
     fields: Fields,
@@ -67,7 +82,8 @@ def line_series(
 ) -> DataFrame:
     """Gap-free lines of the ``count`` series with the largest total in any field.
 
-    A total, in ``total_<field>``, is aggregated over the series' facts rather than its points.
+    A total, in ``total_<field>``, is aggregated over the series' facts rather than its points;
+    that of a ``Rolling`` field is the plain sum.
     """
     result = checkpoint(query(facts, fields, [*series, replace(period, total=True)], where))
     is_total = F.col(DEPTH) == len(series)
@@ -172,10 +188,15 @@ def pie_with_other(result: DataFrame, segment: str, count: int) -> DataFrame:
 
 
 def hierarchy_tree(
-    facts: DataFrame, fields: Fields, levels: Sequence[str] = PATH, where: Filter = NO_FILTER
+    facts: DataFrame, fields: Fields, levels: Groups = PATH, where: Filter = NO_FILTER
 ) -> DataFrame:
-    """The fields at every level under the root "Overall", with ``name`` and ``children``."""
-    nodes = query(facts, fields, [Dimension(level, total=True) for level in levels], where)
+    """The fields at every level under the root "Overall", with ``name`` and ``children``.
+
+    A level is a dimension or any other group, so a period may stand at any depth.
+    """
+    nodes = query(facts, fields, [replace(each, total=True) for each in as_groups(levels)], where)
+    levels = group_names(levels)
+    names = F.array(F.lit("Overall"), *[F.col(level).cast("string") for level in levels])
     # Each node appears as itself and as a vote for its parent, so one grouping counts children.
     both = nodes.select("*", stack({"_up": F.lit(0)}, {"_up": F.lit(1)}))
     depth = F.col(DEPTH) - F.col("_up")
@@ -187,7 +208,7 @@ def hierarchy_tree(
             *[F.max(F.when(F.col("_up") == 0, F.col(name))).alias(name) for name in fields],
             F.sum("_up").alias("children"),
         )
-        .withColumn("name", F.get(F.array(F.lit("Overall"), *levels), DEPTH))
+        .withColumn("name", F.get(names, DEPTH))
         .select(DEPTH, *levels, "name", *fields, "children")
     )
 

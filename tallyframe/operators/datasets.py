@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import quoted
@@ -37,17 +37,27 @@ def fingerprint(rows: DataFrame) -> str:
     return f"{count}:{total}"
 
 
+def file_digest(spark: SparkSession, pattern: str) -> str:
+    """A digest of the paths, sizes and times of change of files, none of which is opened."""
+    files = spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True)
+    return fingerprint(files.drop("content"))
+
+
 def new_rows(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """The rows of ``current``, as often as they occur, that equal none of ``previous``.
+    """The whole rows of ``current``, as often as they occur, that equal none of ``previous``.
 
     Rows are compared on the columns that both have, and null equals null. Copies are counted
     before the shuffle and repeated in chunks after it, so no number of them burdens one task.
     """
-    shared = [quoted(name) for name in current.columns if name in previous.columns]
-    both = previous.select(*shared, F.lit(0).alias("_current")).unionByName(
-        current.select(*shared, F.lit(1).alias("_current"))
-    )
-    counted = both.groupBy(*shared).agg((F.min("_current") * F.count("*")).alias("_copies"))
+    shared = [name for name in current.columns if name in previous.columns]
+    columns, known = list(map(quoted, current.columns)), previous.select(*map(quoted, shared))
+    if shared == current.columns:
+        # One aggregation over both does the work of a join.
+        both = known.selectExpr("*", "0 AS _current").union(current.selectExpr("*", "1"))
+        counted = both.groupBy(*columns).agg((F.min("_current") * F.count("*")).alias("_copies"))
+    else:
+        counted = current.groupBy(*columns).agg(F.count("*").alias("_copies"))
+        counted = join_on(counted, known.distinct(), shared, "left_anti")
     return repeat_rows(checkpoint(counted.where("_copies > 0")), "_copies")
 
 

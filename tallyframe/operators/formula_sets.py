@@ -1,101 +1,228 @@
-"""Evaluating all formulas of a catalog, which may refer to each other, from one scan."""
+"""Evaluating any number of catalogued indicators, which may refer to each other, from one scan.
+
+The facts are reduced to every kind of aggregate per field and group. Definitions are then compiled
+to columns over that small table, a bounded batch of indicators at a time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import json
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache, cached_property, reduce
+from types import MappingProxyType
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyframe.plans.calculations import Sum
-from tallyframe.plans.catalog import COMPOSITE, FORMULA, child_names
-from tallyframe.plans.filters import field
-from tallyframe.plans.formulas import Expression, FormulaError, evaluation_layers
-from tallyframe.plans.groups import group_names
+from tallyframe.operators.joins import among
+from tallyframe.operators.rows import stack
+from tallyframe.plans.aggregates import DEPTH
+from tallyframe.plans.catalog import (
+    COMPOSITE,
+    DEFINITION,
+    FORMULA,
+    KINDS,
+    OWN_FIELD_KINDS,
+    SUM,
+    WEIGHTED_AVG,
+    input_names,
+    reached_entries,
+)
+from tallyframe.plans.filters import NO_FILTER, Filter, field
+from tallyframe.plans.formulas import Expression, FormulaError, evaluation_layers, total
 from tallyframe.plans.query import Groups, query
-from tallyframe.session import collect_settings
-
-
-@dataclass(frozen=True)
-class _Composite:
-    names: Sequence[str]
-
-    def column(self, value_of: Callable[[str], Column]) -> Column:
-        return sum(map(value_of, self.names), F.lit(0.0))
+from tallyframe.session import checkpoint
 
+BATCH_SIZE = 500
 
-def _define(entry: Row) -> Expression | _Composite:
-    if entry["kind"] == COMPOSITE:
-        return _Composite(child_names(entry))
-    return Expression(entry["formula"] or "")
 
+class _Batch:
+    """Some requested indicators with the entries that they reach, checked and put in order.
 
-class FormulaSet:
-    """The formulas of a catalog, in which a name is another derived entry or else a field's sum.
-
-    ``skipped`` gives the reason for each entry that can't be evaluated.
+    Each name is either ``skipped`` with a reason, or has the raw ``fields`` that it rests on.
     """
 
-    def __init__(self, catalog: DataFrame) -> None:
+    def __init__(self, requested: Sequence[str], entries: Mapping[str, Row]) -> None:
+        self.requested, self._entries = sorted(requested), entries
         self.skipped: dict[str, str] = {}
-        self._definitions: dict[str, Expression | _Composite] = {}
-        self._raw_fields: dict[str, set[str]] = {}
-
-        derived = catalog.where(F.col("kind").isin(FORMULA, COMPOSITE))
-        for entry in collect_settings(derived, "derived indicators"):
-            try:
-                self._definitions[entry["indicator_id"]] = _define(entry)
-            except FormulaError as error:
-                self.skipped[entry["indicator_id"]] = str(error)
-
-        self._layers = evaluation_layers({name: d.names for name, d in self._definitions.items()})
+        self.fields: dict[str, set[str]] = {}
+        self._formulas: dict[str, Expression] = {}
+
+        self._inputs, pending = {}, list(requested)
+        while pending:
+            if (name := pending.pop()) not in self._inputs:
+                self._inputs[name] = input_names(entries[name]) if name in entries else []
+                pending += self._inputs[name]
+        self._layers = evaluation_layers(self._inputs)
         for layer in self._layers:
             for name in layer:
                 self._resolve(name)
-        for name in self._definitions.keys() - self._raw_fields.keys():
+        for name in self._inputs.keys() - self.fields.keys():
             self.skipped.setdefault(name, "Lies on a cycle or depends on one")
 
+    def kind(self, name: str) -> str:
+        """A name without an entry, or with one of an unknown kind, is a sum."""
+        kind = name in self._entries and self._entries[name]["kind"]
+        return kind if kind in KINDS else SUM
+
     def _resolve(self, name: str) -> None:
-        """Note the raw fields of an entry whose inputs have been dealt with, or skip it."""
-        inputs = self._definitions[name].names
+        """Note the raw fields of a name whose inputs have been dealt with, or skip it."""
+        kind, inputs = self.kind(name), self._inputs[name]
+        if kind == FORMULA:
+            try:
+                self._formulas[name] = Expression(self._entries[name]["formula"] or "")
+            except FormulaError as error:
+                self.skipped[name] = str(error)
+                return
         if broken := [used for used in inputs if used in self.skipped]:
             self.skipped[name] = f"Depends on the skipped indicator {broken[0]!r}"
+        elif kind in (FORMULA, COMPOSITE):
+            self.fields[name] = set().union(*[self.fields[used] for used in inputs])
         else:
-            reached = [self._raw_fields.get(used, {used}) for used in inputs]
-            self._raw_fields[name] = set().union(*reached)
-
-    def evaluate(self, facts: DataFrame, groups: Groups) -> DataFrame:
-        """Each formula's ``val`` in every group where a field that it reaches has a fact."""
-        keys, raw = group_names(groups), sorted(set().union(*self._raw_fields.values()))
-        totals = query(facts, {"total": Sum()}, ["field", *groups], field(*raw))
-        by_field = F.map_from_entries(F.collect_list(F.struct("field", "total"))).alias("_sums")
-        columns = {name: f"_value{i}" for i, name in enumerate(self._raw_fields)}
-        rows = self._with_values(totals.groupBy(*keys).agg(by_field), columns)
-        formulas = [
-            F.struct(F.lit(name), F.lit(sorted(reached)), columns[name])
-            for name, reached in self._raw_fields.items()
-            if isinstance(self._definitions[name], Expression)
-        ]
-        shape = "struct<indicator_id: string, reached: array<string>, val: double>"
-        listed = F.array(*[formula.cast(shape) for formula in formulas]).cast(f"array<{shape}>")
+            weight = kind == WEIGHTED_AVG and self._entries[name]["weight_field"]
+            self.fields[name] = {name, weight or name}
+
+    def evaluate(self, rows: DataFrame) -> DataFrame:
+        """From the map ``_fields`` of each row, one row per indicator that has facts in it."""
+        names = [name for name in self.requested if self.fields.get(name)]
+        columns = {name: f"_value{i}" for i, name in enumerate(self.fields)}
+        value_of, keys = cache(lambda name: F.col(columns[name])), rows.drop("_fields").columns
+        # Layer by layer, since inlining shared inputs would grow exponentially with depth.
+        for layer in self._layers:
+            usable = [name for name in layer if name in columns]
+            rows = rows.withColumns({columns[name]: self._value(name, value_of) for name in usable})
+        reached = json.dumps([{"id": name, "fields": sorted(self.fields[name])} for name in names])
+        listed = F.from_json(F.lit(reached), "array<struct<id: string, fields: array<string>>>")
+        values = F.array(*map(value_of, names)).cast("array<double>")
         return (
-            rows.select(*keys, F.map_keys("_sums").alias("_present"), F.inline(listed))
-            .where(F.arrays_overlap("reached", "_present"))
-            .select("indicator_id", *keys, "val")
+            rows.select(*keys, F.map_keys("_fields").alias("_present"), F.posexplode(values))
+            .toDF(*keys, "_present", "_position", "_value")
+            .where(F.arrays_overlap(listed[F.col("_position")]["fields"], "_present"))
+            .select(listed[F.col("_position")]["id"].alias("indicator_id"), *keys, "_value")
         )
 
-    def _with_values(self, rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-        """Add a column per entry, layer by layer: inlining would grow exponentially with depth."""
+    def _value(self, name: str, value_of: Callable[[str], Column]) -> Column:
+        kind = self.kind(name)
+        if kind == FORMULA:
+            return self._formulas[name].column(value_of)
+        if kind == COMPOSITE:
+            return total(map(value_of, self._inputs[name]))
+        if kind == WEIGHTED_AVG:
+            weights = _of_field(self._entries[name]["weight_field"] or None, SUM)
+            return F.try_divide(_of_field(name, SUM), weights)
+        return _of_field(name, kind)
 
-        def value_of(name: str) -> Column:
-            if name in columns:
-                return F.col(columns[name])
-            return F.coalesce(F.col("_sums")[name], F.lit(0.0))
 
-        for layer in self._layers:
-            usable = [name for name in layer if name in columns]
-            rows = rows.withColumns(
-                {columns[name]: self._definitions[name].column(value_of) for name in usable}
-            )
-        return rows
+def _of_field(name: str | None, kind: str) -> Column:
+    value = F.try_element_at("_fields", F.lit(name).cast("string"))[kind]
+    return F.coalesce(value, F.lit(0.0)) if OWN_FIELD_KINDS[kind].zero_in_formulas else value
+
+
+class Indicators:
+    """The indicators whose ids are in the one column of ``requested``; by default all entries.
+
+    An input keeps the aggregate of its own kind at any depth, and a name without an entry is that
+    field's sum. Without facts, sums and stocks count as 0 and other kinds are null. Division by 0
+    gives null, and null spreads. An indicator is skipped if its formula is malformed, if it lies on
+    a cycle, or if it depends on one that is skipped.
+    """
+
+    def __init__(
+        self, catalog: DataFrame, requested: DataFrame | None = None, batch_size: int = BATCH_SIZE
+    ) -> None:
+        self._catalog, self._batch_size = catalog.select(*DEFINITION), batch_size
+        ids = catalog.select("indicator_id") if requested is None else requested
+        self._ids = ids.toDF("indicator_id").dropna().distinct()
+        # A catalog that fits into one batch is fetched whole, which saves a job per level.
+        names, entries = (rows.head(batch_size + 1) for rows in (self._ids, self._catalog))
+        self._only_batch = None
+        if max(len(names), len(entries)) <= batch_size:
+            self._only_batch = _Batch([name for (name,) in names], {e[0]: e for e in entries})
+
+    def _batches(self) -> Iterator[_Batch]:
+        ids, catalog = checkpoint(self._ids), checkpoint(self._catalog)
+        count = max(1, math.ceil(ids.count() / self._batch_size))
+        for number in range(count):
+            own = ids.where(F.pmod(F.xxhash64("indicator_id"), F.lit(count)) == number)
+            names = [name for (name,) in own.collect()]
+            yield _Batch(names, reached_entries(catalog, names))
+
+    def _of_each_batch(self, rows_of: Callable[[_Batch], DataFrame]) -> DataFrame:
+        if self._only_batch:
+            return rows_of(self._only_batch)
+        return reduce(DataFrame.union, (checkpoint(rows_of(batch)) for batch in self._batches()))
+
+    def _listing(self, name: str, values_of: Callable[[_Batch, str], Sequence[str]]) -> DataFrame:
+        def rows_of(batch: _Batch) -> DataFrame:
+            pairs = [(each, value) for each in batch.requested for value in values_of(batch, each)]
+            listed = pa.array(pairs, pa.struct({"indicator_id": pa.string(), name: pa.string()}))
+            return self._catalog.sparkSession.createDataFrame(pa.Table.from_struct_array(listed))
+
+        return self._of_each_batch(rows_of)
+
+    @cached_property
+    def skipped(self) -> DataFrame:
+        """Each ``indicator_id`` that can't be evaluated, with the ``reason``."""
+        return self._listing("reason", lambda batch, name: [batch.skipped.get(name)]).dropna()
+
+    @cached_property
+    def fields(self) -> DataFrame:
+        """Each other ``indicator_id`` with every raw ``field`` that it reaches, weights too."""
+        return self._listing("field", lambda batch, name: sorted(batch.fields.get(name, ())))
+
+    @cached_property
+    def keep_facts_used(self) -> Callable[[DataFrame], DataFrame]:
+        """A step that drops the facts of all other fields."""
+        if self._only_batch:
+            return field(*sorted(set().union(*self._only_batch.fields.values()))).apply
+        return among(self.fields.select("field"))
+
+    def query(
+        self,
+        facts: DataFrame,
+        groups: Groups = (),
+        where: Filter = NO_FILTER,
+        values: Mapping[str, Filter] = MappingProxyType({"val": NO_FILTER}),
+    ) -> DataFrame:
+        """One row per ``indicator_id`` and group in which a field that it reaches has a fact.
+
+        Each of ``values`` is a column: the indicator with all its inputs under that extra filter,
+        and null if none of the row's facts pass it.
+        """
+        rows = self._per_group(facts.transform(self.keep_facts_used), groups, where, values)
+        rows = rows if self._only_batch else checkpoint(rows)
+        found = self._of_each_batch(lambda batch: batch.evaluate(rows))
+        if len(values) == 1:
+            return found.drop("_column").withColumnRenamed("_value", *values)
+        own = [F.max(F.when(F.col("_column") == n, F.col("_value"))).alias(n) for n in values]
+        return found.groupBy(*found.drop("_column", "_value").columns).agg(*own)
+
+    def _per_group(
+        self, facts: DataFrame, groups: Groups, where: Filter, values: Mapping[str, Filter]
+    ) -> DataFrame:
+        """Per group and ``_column``, the map ``_fields`` to a struct of each kind of aggregate."""
+        batch = self._only_batch
+        used = {SUM, *map(batch.kind, batch.fields)} if batch else OWN_FIELD_KINDS
+        kinds = {kind: value for kind, value in OWN_FIELD_KINDS.items() if kind in used}
+        fields = {
+            f"_{kind}{number}": calculation.where(extra)
+            for number, extra in enumerate(values.values())
+            for kind, calculation in kinds.items()
+        }
+        per_field = query(facts, fields, ["field", *groups], where)
+        if DEPTH in per_field.columns:
+            per_field = per_field.withColumn(DEPTH, F.col(DEPTH) - 1)
+        variants = [
+            {"_column": F.lit(name)} | {kind: F.col(f"_{kind}{number}") for kind in kinds}
+            for number, name in enumerate(values)
+        ]
+        keys = per_field.drop("field", *fields).columns
+        by_field = F.map_from_entries(F.collect_list(F.struct("field", F.struct(*kinds))))
+        return (
+            per_field.select("field", *keys, stack(*variants))
+            .dropna(subset=SUM)
+            .groupBy(*keys, "_column")
+            .agg(by_field.alias("_fields"))
+        )

@@ -19,14 +19,12 @@ from tallyframe.functions.text import (
     first_filled,
 )
 from tallyframe.operators.datasets import field_sources
-from tallyframe.operators.joins import as_lookup, first_per_key
+from tallyframe.operators.joins import among, as_lookup, first_per_key
 from tallyframe.operators.rollup import roll_up
 from tallyframe.plans.calculations import Count, Sum
 from tallyframe.plans.catalog import COMPOSITE, FORMULA, KINDS, OWN_FIELD_KINDS, SUM, WEIGHTED_AVG
-from tallyframe.plans.filters import field
 from tallyframe.plans.groups import group_names
 from tallyframe.plans.query import Groups, query
-from tallyframe.session import collect_settings
 
 
 def indicator_fields(catalog: DataFrame) -> DataFrame:
@@ -90,13 +88,13 @@ def composite_rows(facts: DataFrame, catalog: DataFrame, dimensions: Sequence[st
     complete = composite_children(catalog).where(F.size("missing") == 0).drop("missing")
     children = first_per_key(complete, ["indicator_id", "field"], "position")
     # The join alone would not let the scan skip the other fields.
-    names = [name for (name,) in collect_settings(complete.select("field"), "children")]
+    used = facts.transform(among(complete.select("field")))
     declared = {
         name: first_filled(f"child.{name}", name)
         for name in _declarable(catalog)
         if name in dimensions
     }
-    rows = field(*names).apply(facts).join(as_lookup(children), "field").withColumns(declared)
+    rows = used.join(as_lookup(children), "field").withColumns(declared)
     return query(rows, {"val": Sum(), "facts": Count()}, ["indicator_id", "real_date", *dimensions])
 
 

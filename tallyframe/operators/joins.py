@@ -14,6 +14,7 @@ from tallyframe.session import checkpoint_and_measure
 LOOKUP_LIMIT_BYTES = 64 * 2**20
 # How many rows with one key a join gives to a single task.
 ROWS_PER_KEY_PART = 10_000
+_LISTED_KEYS = 1000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -70,6 +71,19 @@ def join_many_to_one(
     return dealt.join(copied.drop("_parts"), [key, "_part"], "left").drop("_part")
 
 
+def among(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows whose value is in this table of one column, named as theirs.
+
+    A short list becomes a filter, which lets the scan skip the rest. A longer one is joined.
+    """
+    (name,), distinct = keys.columns, keys.dropna().distinct()
+    listed = [key for (key,) in distinct.limit(_LISTED_KEYS + 1).collect()]
+    if len(listed) <= _LISTED_KEYS:
+        return lambda rows: rows.where(F.col(name).isin(sorted(listed)))
+    lookup = as_lookup(distinct)
+    return lambda rows: rows.join(lookup, name, "left_semi")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """For each key the row with the lowest ``order``, found by partial aggregation."""
     return _pick(rows, keys, F.min_by, order)
@@ -95,7 +109,7 @@ def with_statistics(rows: DataFrame, by: Sequence[str], **statistics: Column) ->
     """
     named = [value.alias(name) for name, value in statistics.items()]
     if by:
-        return join_on(rows, rows.groupBy(*by).agg(*named), by)
+        return join_on(rows, as_lookup(rows.groupBy(*by).agg(*named)), by)
     overall = rows.agg(F.struct(*named)).scalar()
     return rows.withColumn("_overall", overall).select(*map(quoted, rows.columns), "_overall.*")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import parse_date
@@ -60,8 +60,14 @@ def reconcile(fired: DataFrame, stored: DataFrame, today: date) -> DataFrame:
     )
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The notification table after ``reconcile``. New rows get the ids after the highest in use."""
+def interval_month() -> Column:
+    """The month in which a notification's period starts, as yyyy-MM, or else "unknown"."""
+    month = F.regexp_substr("query_interval", F.lit(r"\A[0-9]{4}-(0[1-9]|1[0-2])"))
+    return F.coalesce(month, F.lit("unknown"))
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame, highest_id: Column) -> DataFrame:
+    """Stored notifications after ``reconcile``. New rows get the ids after the highest in use."""
     written = changes.withColumns({name: plain_text(name) for name in VALUES})
     updates = written.where(F.col("status").isin("revised", "stale")).select(
         F.col("stored_id").alias("notification_id"), F.struct("*").alias("change")
@@ -74,7 +80,7 @@ def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
             for name, status in changed_by.items()
         }
     )
-    highest = F.coalesce(stored.agg(F.max("notification_id")).scalar(), F.lit(0))
+    highest = F.coalesce(highest_id, F.lit(0))
     new = with_row_numbers(written.where(F.col("status") == "new"), IDENTITY)
     inserted = new.withColumn("notification_id", highest + F.col("row_no"))
     return updated.select(*stored.columns).union(inserted.select(*stored.columns))

@@ -12,17 +12,17 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import is_allowed, null_to_blank
-from tallyframe.operators.joins import join_on
+from tallyframe.operators.joins import as_lookup, join_on
 from tallyframe.operators.rollup import roll_up
 from tallyframe.plans.calculations import Count, Sum
-from tallyframe.plans.filters import NO_FILTER, NOTHING, And, Filter, In, union
-from tallyframe.plans.groups import group_names
+from tallyframe.plans.filters import NO_FILTER, NOTHING, Filter
+from tallyframe.plans.groups import as_groups
 from tallyframe.plans.query import Fields, Groups, query
-from tallyframe.session import checkpoint, collect_settings
+from tallyframe.session import checkpoint
 
 CONTROLLED = ("state", "source")
 PROTECTED = ("patient_id",)
@@ -51,6 +51,29 @@ def policy_units(policies: DataFrame, controlled: Sequence[str] = CONTROLLED) ->
     return filters.groupBy("user_id", "unit").agg(*pooled)
 
 
+def _grants(rows: DataFrame, policies: DataFrame, controlled: Sequence[str]) -> DataFrame:
+    """Each ``user_id`` with the combinations of controlled values in ``rows`` that they may see.
+
+    Policies meet only the distinct controlled values. A unit joins on the values that it lists for
+    the first controlled dimension, or on null if it allows any.
+    """
+    offered = F.explode(F.array(null_to_blank(controlled[0]), F.lit(None)))
+    values = rows.select(*controlled).distinct().withColumn("_listed", offered)
+    units = policy_units(policies, controlled)
+    units = units.withColumn("_listed", F.explode_outer(f"only_{controlled[0]}"))
+    allowed = reduce(and_, [is_allowed(name, f"only_{name}", f"not_{name}") for name in controlled])
+    grants = join_on(values, units, ["_listed"], "inner").where(allowed)
+    return grants.select("user_id", *controlled).distinct()
+
+
+def _reads_any(facts: DataFrame, groups: Groups, hidden: Collection[str]) -> bool:
+    """Whether grouping reads a hidden column, under whatever name and in whatever expression."""
+    keys = facts.select(*[group.key(facts.schema) for group in as_groups(groups)])
+    read = keys._jdf.queryExecution().analyzed().references().toSeq()
+    names = {read.apply(position).name().lower() for position in range(read.size())}
+    return any(name.lower() in names for name in hidden)
+
+
 def authorized_totals(
     facts: DataFrame,
     policies: DataFrame,
@@ -61,29 +84,21 @@ def authorized_totals(
     """The ``total`` and the number of ``facts`` that each user may see, for all users in one scan.
 
     Only the ``case_users`` get rows if ``by`` has a protected dimension.
-
-    Policies meet only the distinct controlled values. A unit joins on the values that it lists for
-    the first controlled dimension, or on null if it allows any.
     """
-    if any(name in PROTECTED for name in by):
+    if _reads_any(facts, by, PROTECTED):
         policies = policies.where(F.col("user_id").isin(*case_users))
     cells = checkpoint(roll_up(facts, list(dict.fromkeys([*controlled, *by]))))
-    offered = F.explode(F.array(null_to_blank(controlled[0]), F.lit(None)))
-    values = cells.select(*controlled).distinct().withColumn("_listed", offered)
-    units = policy_units(policies, controlled)
-    units = units.withColumn("_listed", F.explode_outer(f"only_{controlled[0]}"))
-    allowed = reduce(and_, [is_allowed(name, f"only_{name}", f"not_{name}") for name in controlled])
-    grants = join_on(values, units, ["_listed"], "inner").where(allowed)
-    visible = join_on(cells, grants.select("user_id", *controlled).distinct(), controlled, "inner")
+    visible = join_on(cells, _grants(cells, policies, controlled), controlled, "inner")
     return query(visible, {"total": Sum(), "facts": Count()}, ["user_id", *by])
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Access:
-    """What one user may see: the facts that pass ``filter``, not grouped by the ``hidden``."""
+    """What one user may see: the facts that their ``policies`` allow, not grouped by ``hidden``."""
 
-    filter: Filter
+    policies: DataFrame
     hidden: Collection[str] = PROTECTED
+    controlled: Sequence[str] = CONTROLLED
 
     @classmethod
     def of_user(
@@ -93,20 +108,18 @@ class Access:
         may_see_cases: bool = False,
         controlled: Sequence[str] = CONTROLLED,
     ) -> Access:
-        """A user's policies as one filter, which Spark can push into the scan."""
-
-        def allowed(unit: Row, name: str) -> Filter:
-            only, excluded = unit[f"only_{name}"], unit[f"not_{name}"]
-            listed = NO_FILTER if only is None else In(name, only)
-            return listed & ~In(name, excluded) if excluded else listed
+        """From the policies of all users."""
+        own = policies.where(F.col("user_id") == user_id)
+        return cls(own, () if may_see_cases else PROTECTED, controlled)
 
-        own = policy_units(policies.where(F.col("user_id") == user_id), controlled)
-        units = [And(allowed(u, n) for n in controlled) for u in collect_settings(own, "policies")]
-        return cls(union(units), () if may_see_cases else PROTECTED)
+    def apply(self, facts: DataFrame) -> DataFrame:
+        """The facts that the user may see, however many policies they have."""
+        grants = _grants(facts, self.policies, self.controlled).drop("user_id")
+        return join_on(facts, as_lookup(grants), self.controlled, "left_semi")
 
     def query(
         self, facts: DataFrame, fields: Fields, groups: Groups = (), where: Filter = NO_FILTER
     ) -> DataFrame:
-        """The general query as this user; grouping by a hidden dimension gives no rows."""
-        refused = any(name in self.hidden for name in group_names(groups))
-        return query((NOTHING if refused else self.filter).apply(facts), fields, groups, where)
+        """The general query as this user; a group that reads a hidden dimension gives no rows."""
+        asked = NOTHING if _reads_any(facts, groups, self.hidden) else where
+        return query(self.apply(asked.apply(facts)), fields, groups)

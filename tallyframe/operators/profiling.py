@@ -14,6 +14,7 @@ from tallyframe.model import PATH
 from tallyframe.operators.datasets import union_sources
 from tallyframe.operators.dependencies import indicator_dependencies
 from tallyframe.operators.matching import canonicalize
+from tallyframe.operators.policies import Access
 from tallyframe.operators.rows import blanks_to_null, stack
 from tallyframe.operators.timeseries import with_share
 from tallyframe.plans.calculations import Count, FirstDate, LastDate, StoredRows
@@ -52,12 +53,12 @@ def dimension_catalog(
     facts: DataFrame,
     dimensions: Sequence[str],
     levels: Sequence[str] = PATH,
-    visible: Mapping[str, Filter] | None = None,
+    visible: Mapping[str, Filter | Access] | None = None,
 ) -> DataFrame:
     """The distinct values of the levels, with their parents, and of further dimensions.
 
-    ``visible`` limits some dimensions to the values of the facts that pass a filter, such as that
-    of a user's ``Access``. The facts are scanned once for each different filter.
+    ``visible`` limits some dimensions to the values of the facts that pass a filter or a user's
+    ``Access``. The facts are scanned once for each different limit.
     """
     names_by_filter = defaultdict(list)
     for name in [*levels, *dimensions]:

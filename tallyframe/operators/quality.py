@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import first_match
-from tallyframe.operators.joins import as_lookup
+from tallyframe.operators.formula_sets import Indicators
+from tallyframe.operators.joins import as_lookup, join_on
+from tallyframe.operators.rollup import roll_up
 from tallyframe.plans.aggregates import DEPTH
 from tallyframe.plans.calculations import Count, FirstDate, LastDate
 from tallyframe.plans.entities import CountDistinct
 from tallyframe.plans.filters import NO_FILTER, Filter, Interval, has
 from tallyframe.plans.groups import Computed, Dimension
 from tallyframe.plans.query import query
+from tallyframe.session import stage
 
 # The scoring scheme: a score needs five periods, and is out of 6, of which completeness gives 4.
 FEWEST_PERIODS = 5
@@ -110,7 +113,9 @@ def _completeness() -> Column:
     return _whole_score(MAX_COMPLETENESS * evenness)
 
 
-def _characteristics(end: date) -> dict[str, Column]:
+def _characteristics(end: date | None) -> dict[str, Column]:
+    if end is None:
+        raise ValueError("Dates without an end need as_of, the day on which freshness is judged")
     periods, total = F.col("periods"), _exact(F.col("total"))
     lifetime = F.datediff("last_report", "first_report") / F.col("period_days")
     silence = F.datediff(F.lit(end), "last_report") / F.col("period_days")
@@ -161,9 +166,16 @@ def completeness_scores(
 
 
 def indicator_characteristics(
-    facts: DataFrame, place: str, dates: Interval, where: Filter = NO_FILTER
+    facts: DataFrame,
+    place: str,
+    dates: Interval,
+    where: Filter = NO_FILTER,
+    as_of: date | None = None,
 ) -> DataFrame:
-    """Each field's reporting period, and per place its age, freshness and downward ``trend``."""
+    """Each field's reporting period, and per place its age, freshness and downward ``trend``.
+
+    Freshness is judged ``as_of`` a day, by default the end of ``dates``.
+    """
     return (
         reporting_profile(facts, place, dates, where)
         .where(_scored())
@@ -174,25 +186,64 @@ def indicator_characteristics(
             period_name(F.col("period_days")).alias("period_name"),
             "first_report",
             "last_report",
-            *[score.alias(name) for name, score in _characteristics(dates.end).items()],
+            *[score.alias(name) for name, score in _characteristics(as_of or dates.end).items()],
         )
     )
 
 
 def quality_report(
-    facts: DataFrame, place: str, dates: Interval, where: Filter = NO_FILTER
+    facts: DataFrame,
+    place: str,
+    dates: Interval,
+    where: Filter = NO_FILTER,
+    as_of: date | None = None,
 ) -> DataFrame:
     """A ``score`` and ``grade`` for every field, per place and, with a null place, overall."""
+    characteristics = sum(_characteristics(as_of or dates.end).values())
     parts = reporting_profile(facts, place, dates, where, overall=True).select(
         "field",
         place,
         _scored().alias("success"),
-        _whole_score(sum(_characteristics(dates.end).values())).alias("characteristics"),
+        _whole_score(characteristics).alias("characteristics"),
         _completeness().alias("completeness"),
     )
     score = F.col("characteristics") + F.col("completeness")
-    grade = first_match({name: score / MAX_SCORE > share for name, share in GRADES.items()})
-    return parts.withColumns({"score": score, "grade": F.coalesce(grade, F.lit("very_low"))})
+    grades = {name: score / MAX_SCORE > share for name, share in GRADES.items()}
+    grade = first_match(grades | {"very_low": score.isNotNull()})
+    return parts.withColumns({"score": score, "grade": grade})
+
+
+def period_reports(facts: DataFrame, place: str, dates: Interval) -> DataFrame:
+    """Per field, and place or overall: its ``reports``, and their number in each of its periods."""
+    groups = ["field", Computed("period", F.col("real_date")), Dimension(place, total=True)]
+    counts = query(facts, {"count": Count()}, groups, dates)
+    counts = counts.where((F.col(DEPTH) == 2) | F.col(place).isNotNull())
+    by_index = F.map_from_entries(F.collect_list(F.struct("index", "count"))).alias("counts")
+    rows = (
+        counts.join(as_lookup(field_periods(facts, dates)), ["field", "period"])
+        .groupBy("field", place, "periods")
+        .agg(F.sum("count").alias("reports"), by_index)
+    )
+    indexes = F.sequence(F.lit(0), F.col("periods").cast("int") - 1)
+    listed = F.transform(indexes, lambda index: F.coalesce(F.col("counts")[index], F.lit(0)))
+    return rows.select("field", place, "reports", listed.alias("period_reports"))
+
+
+def indicator_quality_report(
+    facts: DataFrame, indicators: Indicators, place: str, dates: Interval, as_of: date | None = None
+) -> DataFrame:
+    """``period_reports`` and ``quality_report`` for indicators instead of fields.
+
+    An indicator's facts are those of every field that it reaches, each counted once. They are
+    reduced to daily counts before they are repeated for the indicators.
+    """
+    key, measures = ["field", "real_date", place], {"val_count": F.sum}
+    daily = roll_up(indicators.keep_facts_used(facts), key, measures)
+    repeated = daily.join(indicators.fields, "field").withColumn("field", F.col("indicator_id"))
+    pooled = stage(roll_up(repeated, key, measures))
+    scores = quality_report(pooled, place, dates, as_of=as_of)
+    report = join_on(period_reports(pooled, place, dates), scores, ["field", place], "inner")
+    return report.withColumnRenamed("field", "indicator_id")
 
 
 def reporting_table(

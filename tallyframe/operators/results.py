@@ -102,7 +102,7 @@ def label_totals(result: DataFrame, label: str = "TOTAL") -> DataFrame:
     return result.withColumns(labelled).drop(DEPTH)
 
 
-def nest(result: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A result as the two structs ``dimensions`` and ``metrics``, as a bar chart takes it."""
-    metrics = [as_column(name) for name in result.columns if name not in keys]
-    return result.select(F.struct(*keys).alias("dimensions"), F.struct(*metrics).alias("metrics"))
+def nest(result: DataFrame, keys: Sequence[str], beside: Sequence[str] = ()) -> DataFrame:
+    """A result as the two structs ``dimensions`` and ``metrics``, and some columns ``beside``."""
+    metrics = F.struct(*map(as_column, result.drop(*keys, *beside).columns)).alias("metrics")
+    return result.select(F.struct(*keys).alias("dimensions"), *beside, metrics)

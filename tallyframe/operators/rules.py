@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import finite_or_null
 from tallyframe.functions.text import as_column, last_match
+from tallyframe.operators.joins import join_many_to_one
 from tallyframe.operators.statistics import distribution, quantile
 from tallyframe.session import checkpoint
 
@@ -125,7 +126,8 @@ def scorecard(result: DataFrame, column: str, rules: Mapping[str, Rule]) -> Data
     ranks = distribution(result, column).select(
         F.col("value").alias(column), (F.col("preceding") / F.col("group_size")).alias("_rank")
     )
-    return result.join(ranks, column, "left").select(
+    rows = result.withColumn("_row", F.xxhash64(F.struct("*")))
+    return join_many_to_one(rows, checkpoint(ranks), column, "_row").select(
         *result.columns,
         F.coalesce("_rank", F.lit(0.0)).alias("scorecard_rank"),
         classify(result, column, rules).alias("label"),

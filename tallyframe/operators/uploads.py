@@ -17,7 +17,7 @@ from tallyframe.functions.text import first_match, null_to_blank
 from tallyframe.operators.feeds import WILDCARD
 from tallyframe.operators.joins import ROWS_PER_KEY_PART, first_per_key, fits_broadcast
 from tallyframe.operators.rows import with_costly_columns
-from tallyframe.session import checkpoint, collect_settings
+from tallyframe.session import checkpoint
 
 DATE_COLUMN = "date"
 
@@ -100,22 +100,20 @@ def wildcard_cells(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def merged_names(headers: DataFrame) -> list[str]:
-    """All column names by first appearance, going from the last file path to the first."""
+def merged_names(headers: DataFrame) -> DataFrame:
+    """One row of all column ``names`` by first appearance, from the last file path backwards."""
     columns = headers.select("file_path", F.posexplode("names").alias("position", "name"))
     seen = F.max(F.struct("file_path", -F.col("position"))).alias("seen")
-    names = columns.where(F.col("name") != "").groupBy("name").agg(seen).orderBy(F.desc("seen"))
-    return [row["name"] for row in collect_settings(names, "distinct column names")]
+    names = columns.where(F.col("name") != "").groupBy("name").agg(seen)
+    in_order = F.sort_array(F.collect_list(F.struct("seen", "name")), asc=False)
+    return names.agg(in_order["name"].alias("names"))
 
 
-def align_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The records with their ``cells`` in the order of ``names``; absent ones are empty."""
-    aligned = F.transform(
-        F.lit(list(names)).cast("array<string>"),
-        lambda name: null_to_blank(F.get("cells", _position(name))),
-    )
+def align_records(records: DataFrame, names: DataFrame) -> DataFrame:
+    """The records with their ``cells`` in the order of ``merged_names``; absent ones are empty."""
+    aligned = F.transform("_merged", lambda name: null_to_blank(F.get("cells", _position(name))))
     cells = F.when(F.col("cells").isNotNull(), aligned).alias("cells")
-    return records.select("file_path", "line_no", cells)
+    return records.withColumn("_merged", names.scalar()).select("file_path", "line_no", cells)
 
 
 def count_lines(records: DataFrame, headers: DataFrame, **tests: Column) -> DataFrame:

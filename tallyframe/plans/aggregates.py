@@ -41,17 +41,16 @@ class Aggregates:
     detail: str | None = None
     _partials: dict[object, _Partial] = field(default_factory=dict)
     _reductions: list[Column] = field(default_factory=list)
+    _steps: dict[object, tuple[str, Column]] = field(default_factory=dict)
 
     def where(self, extra: Filter) -> Aggregates:
         """The same aggregates over fewer facts."""
         return replace(self, filter=self.filter & extra)
 
     def per(self, dimension: str) -> Aggregates:
-        """Aggregates for each value of ``dimension`` within a group; finish with ``reduce``."""
+        """Aggregates for each value, or element, of ``dimension``; finish with ``reduce``."""
         if self.detail:
             raise ValueError(f"A calculation per {self.detail} can't use one per {dimension}")
-        if isinstance(self.schema[dimension].dataType, ArrayType):
-            raise ValueError(f"The multi-valued dimension {dimension} can only be grouped by")
         return replace(self, detail=dimension)
 
     @property
@@ -65,6 +64,15 @@ class Aggregates:
         self._reductions.append(aggregate.alias(name))
         return F.col(name)
 
+    def once(self, key: object, build: Callable[[], Column]) -> Column:
+        """A value derived from aggregates, as a column that everyone with that key shares."""
+        if self.detail:
+            return build()
+        if (key := (key, self.filter)) not in self._steps:
+            value = build()
+            self._steps[key] = f"_step{len(self._steps)}", value
+        return F.col(self._steps[key][0])
+
     def of(
         self,
         function: AggregateFunction,
@@ -109,6 +117,8 @@ class Aggregates:
         rows = self._aggregate(facts.withColumns(keys | details), list(keys), list(details), depths)
         if details:
             rows = self._reduce(rows, list(keys), list(details))
+        for name, value in self._steps.values():
+            rows = rows.withColumn(name, value)
         return rows.withColumnsRenamed({key: group.name for key, group in zip(keys, groups)})
 
     def _detail_keys(self) -> dict[str, Column]:
@@ -129,15 +139,20 @@ class Aggregates:
     ) -> DataFrame:
         """Aggregate by every leading part of the keys, each time with one of the details."""
         measures = [partial.of_facts for partial in self._partials.values()]
-        lists = [key for key in keys if isinstance(rows.schema[key].dataType, ArrayType)]
-        if lists or len(depths) > 1:
+        arrays = {column.name for column in rows.schema if isinstance(column.dataType, ArrayType)}
+        lists, detail_lists = ([n for n in names if n in arrays] for names in (keys, details))
+        if lists or detail_lists or len(depths) > 1:
             # Rows are about to be multiplied, so reduce them first.
             rows = rows.groupBy(*keys, *details).agg(*measures)
             measures = [p.combine(F.col(p.name)).alias(p.name) for p in self._partials.values()]
-        for key in lists:
+        for key in [*lists, *detail_lists]:
             elements = F.posexplode_outer(filled_elements(key)).alias(f"{key}_copy", key)
             rows = rows.select(*[name for name in rows.columns if name != key], elements)
             rows = rows.withColumn(f"{key}_copy", F.when(F.col(f"{key}_copy") > 0, True))
+        for key in detail_lists:
+            # All aggregates but a list's own take a row only with its first element.
+            others = [p.name for p in self._partials.values() if f"_per_{p.detail}" != key]
+            rows = rows.withColumns({n: F.when(F.isnull(f"{key}_copy"), F.col(n)) for n in others})
         if len(depths) == 1 and len(details) <= 1:
             return rows.groupBy(*keys, *details, F.lit(len(keys)).alias(DEPTH)).agg(*measures)
 

@@ -10,8 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
-from operator import or_
+from functools import cache
 from types import MappingProxyType
 from typing import ClassVar, Self
 
@@ -182,7 +181,7 @@ class LastValue(Calculation):
         return daily.reduce(F.max_by(self.inner.column(daily), reported_on))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Formula(Calculation):
     """Arithmetic over ``inputs``; any other name stands for the sum of the field of that name.
 
@@ -198,18 +197,23 @@ class Formula(Calculation):
         return self.inputs.get(name) or Sum(field(name))
 
     def _value(self, facts: Aggregates) -> Column:
-        return Expression(self.text).column(lambda name: self._input(name).operand(facts))
+        operand_of = cache(lambda name: self._input(name).operand(facts))
+        return Expression(self.text).column(operand_of).cast("double")
 
     def column(self, facts: Aggregates) -> Column:
         return F.when(self.has_facts(facts), self.operand(facts))
 
+    # Formulas may share inputs. Spelled out at each use, they would grow exponentially with depth.
     def operand(self, facts: Aggregates) -> Column:
-        return self._value(facts.where(self.filter)).cast("double")
+        return facts.once((self, "value"), lambda: self._value(facts.where(self.filter)))
 
     def has_facts(self, facts: Aggregates) -> Column:
-        own = facts.where(self.filter)
-        found = [self._input(name).has_facts(own) for name in Expression(self.text).names]
-        return reduce(or_, found or [F.lit(False)])
+        def of_any_input() -> Column:
+            own = facts.where(self.filter)
+            found = [self._input(name).has_facts(own) for name in Expression(self.text).names]
+            return F.array_contains(F.array(F.lit(False), *found), True)
+
+        return facts.once((self, "has facts"), of_any_input)
 
 
 def weighted_average(values: Filter, weights: Filter) -> Formula:
@@ -251,7 +255,7 @@ def _same_part(period: Calendar, part: Calendar, day: Column) -> Filter:
 class Rolling(Sum):
     """``function`` over the sums of the last ``size`` periods; null unless all of them exist.
 
-    In a query that has no period it is the plain sum.
+    In a query that has no period, and in a total over all periods, it is the plain sum.
     """
 
     function: AggregateFunction = F.sum

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from tallyframe.operators.joins import last_per_key
 from tallyframe.plans.calculations import (
     Average,
     AverageOverTime,
@@ -15,8 +20,7 @@ from tallyframe.plans.calculations import (
     weighted_average,
 )
 from tallyframe.plans.filters import field
-from tallyframe.plans.formulas import Expression, FormulaError
-from tallyframe.session import collect_settings
+from tallyframe.plans.formulas import NAME_PATTERN, Expression, FormulaError
 
 SUM, WEIGHTED_AVG, COMPOSITE, FORMULA = "SUM", "WEIGHTED_AVG", "COMPOSITE", "FORMULA"
 
@@ -29,6 +33,7 @@ OWN_FIELD_KINDS: dict[str, Calculation] = {
     "TIME_AVERAGE": AverageOverTime(),
 }
 KINDS = (*OWN_FIELD_KINDS, WEIGHTED_AVG, COMPOSITE, FORMULA)
+DEFINITION = ("indicator_id", "kind", "weight_field", "formula", "children")
 
 
 def child_names(entry: Row) -> list[str]:
@@ -36,24 +41,58 @@ def child_names(entry: Row) -> list[str]:
     return list(dict.fromkeys(c["field"] for c in entry["children"] or [] if c and c["field"]))
 
 
+def input_names(entry: Row) -> list[str]:
+    """The indicators that a formula or a composite refers to; none for other kinds."""
+    if entry["kind"] == FORMULA:
+        return list(dict.fromkeys(re.findall(NAME_PATTERN, entry["formula"] or "")))
+    return child_names(entry) if entry["kind"] == COMPOSITE else []
+
+
+def with_custom_entries(catalog: DataFrame, custom: DataFrame) -> DataFrame:
+    """The definitions of a catalog, overruled by the last that analysts saved under each id."""
+    saved = last_per_key(custom.select("entry_no", *DEFINITION), ["indicator_id"], "entry_no")
+    others = catalog.join(custom, "indicator_id", "left_anti")
+    return others.select(*DEFINITION).union(saved.select(*DEFINITION))
+
+
+def reached_entries(catalog: DataFrame, names: Iterable[str]) -> dict[str, Row]:
+    """The entries of these ids and of all that they refer to, fetched a level at a time."""
+    entries, asked, wanted = {}, set(), set(names)
+    while wanted:
+        found = catalog.select(*DEFINITION).where(F.col("indicator_id").isin(*wanted)).collect()
+        entries |= {entry["indicator_id"]: entry for entry in found}
+        asked |= wanted
+        wanted = {name for entry in found for name in input_names(entry)} - asked
+    return entries
+
+
 class Catalog:
     """Calculations by indicator id: ``catalog["positivity"].where(equals("sex", "male"))``.
 
     Inside a formula or a composite, every indicator keeps the aggregate of its own kind. A name
-    without an entry, or with one of an unknown kind, is the sum of that field.
+    without an entry, or with one of an unknown kind, is the sum of that field. Only the entries
+    that an id reaches are fetched. To evaluate a whole catalog, see ``Indicators``.
     """
 
     def __init__(self, entries: DataFrame) -> None:
-        columns = entries.select("indicator_id", "kind", "weight_field", "formula", "children")
-        self._entries = {row[0]: row for row in collect_settings(columns, "catalog entries")}
+        self._table = entries
+        self._entries: dict[str, Row] = {}
+        self._built: dict[str, Calculation] = {}
 
     def __getitem__(self, indicator_id: str) -> Calculation:
+        if indicator_id not in self._built:
+            self._entries |= reached_entries(self._table, [indicator_id])
         return self._calculation(indicator_id, ())
 
     def _calculation(self, name: str, users: tuple[str, ...]) -> Calculation:
         if name in users:
             raise FormulaError(f"Indicators form a cycle: {' -> '.join([*users, name])}")
-        entry, users = self._entries.get(name), (*users, name)
+        if name not in self._built:
+            self._built[name] = self._build(name, (*users, name))
+        return self._built[name]
+
+    def _build(self, name: str, users: tuple[str, ...]) -> Calculation:
+        entry = self._entries.get(name)
         kind = entry and entry["kind"]
         if kind == FORMULA:
             text = entry["formula"] or ""

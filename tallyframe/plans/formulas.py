@@ -9,8 +9,9 @@ from __future__ import annotations
 import ast
 import operator
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
+from functools import reduce
 from graphlib import CycleError, TopologicalSorter
 
 from pyspark.sql import Column
@@ -27,6 +28,7 @@ _OPERATORS = {
     ast.Div: F.try_divide,
 }
 _ALLOWED_NODES = (ast.BinOp, ast.UnaryOp, ast.USub, ast.Constant, *_OPERATORS)
+_LONGEST_NESTED_CHAIN = 32
 
 
 class FormulaError(ValueError):
@@ -43,7 +45,7 @@ class Expression:
         source = _TOKEN.sub(lambda token: f"({token[0]!r})" if token["operand"] else token[0], text)
         try:
             self._tree = ast.parse(source.strip(), mode="eval").body
-        except (SyntaxError, RecursionError) as error:
+        except (SyntaxError, RecursionError, MemoryError) as error:
             raise FormulaError(f"Malformed formula {text!r}") from error
         if not all(isinstance(node, _ALLOWED_NODES) for node in ast.walk(self._tree)):
             raise FormulaError(f"Unsupported operation in formula {text!r}")
@@ -53,15 +55,47 @@ class Expression:
         """The formula over the values of its names. Division by zero gives null."""
 
         def build(node: ast.expr) -> Column:
+            # A chain such as a + b + c is a tree as deep as it is long, so it is walked in a loop.
+            steps = []
+            while isinstance(node, ast.BinOp):
+                steps.append((type(node.op), build(node.right)))
+                node = node.left
+            negated = False
+            while isinstance(node, ast.UnaryOp):
+                node, negated = node.operand, not negated
             if isinstance(node, ast.BinOp):
-                return _OPERATORS[type(node.op)](build(node.left), build(node.right))
-            if isinstance(node, ast.UnaryOp):
-                return F.lit(0.0) - build(node.operand)
-            return value_of(node.value) if node.value in self.names else F.lit(float(node.value))
+                first = build(node)
+            else:
+                is_name = node.value in self.names
+                first = value_of(node.value) if is_name else F.lit(float(node.value))
+            return _chain(F.lit(0.0) - first if negated else first, steps[::-1])
 
         return build(self._tree)
 
 
+def _chain(first: Column, steps: Sequence[tuple[type, Column]]) -> Column:
+    """Apply operations from left to right. Many are folded over an array, to keep the plan flat."""
+    if len(steps) <= _LONGEST_NESTED_CHAIN:
+        return reduce(lambda so_far, step: _OPERATORS[step[0]](so_far, step[1]), steps, first)
+
+    def apply(so_far: Column, step: Column) -> Column:
+        outcomes = (
+            F.when(step["operation"] == kind.__name__, operation(so_far, step["operand"]))
+            for kind, operation in _OPERATORS.items()
+        )
+        return F.coalesce(*outcomes)
+
+    operations = F.split(F.lit(" ".join(kind.__name__ for kind, _ in steps)), " ")
+    listed = F.arrays_zip(operations, F.array(*[operand for _, operand in steps]))
+    typed = listed.cast("array<struct<operation: string, operand: double>>")
+    return F.aggregate(typed, first.cast("double"), apply)
+
+
+def total(values: Iterable[Column]) -> Column:
+    """The sum of any number of values, in order; null if any is."""
+    return _chain(F.lit(0.0), [(ast.Add, value) for value in values])
+
+
 def evaluation_layers(inputs: Mapping[str, Iterable[str]]) -> list[list[str]]:
     """Group definitions so that each needs only earlier groups, or names that are not defined.
 

@@ -31,6 +31,7 @@ def query(
     A group appears if some field has a fact in it. If a group asks for totals, the result has a
     ``depth`` column: the number of leading groups that a row is grouped by, the others being null.
     ``fill_dates`` gives every series a row, of nulls if need be, for every period of the result.
+    Totals per period are series of their own.
 
     Whatever the fields, they are aggregated from one scan and without a join. The result is lazy,
     except that filling dates, which ``Rolling`` fields imply, checkpoints the aggregates first.
@@ -58,14 +59,18 @@ def _as_time_series(
     periods = [group for group in groups if isinstance(group, Period)]
     if not periods:
         return result
-    if len(periods) > 1 or any(group.total for group in groups):
-        raise ValueError("Dates can be filled only with one period and without totals")
-    period = periods[0]
+    if len(periods) > 1:
+        raise ValueError("Dates can be filled only with one period")
+    period, result = periods[0], checkpoint(result)
     keys = [group.name for group in groups if group is not period]
+    has_period = F.lit(True)
+    if any(group.total for group in groups):
+        keys, has_period = [*keys, DEPTH], F.col(DEPTH) > groups.index(period)
     series = Series(keys, [period.name])
-    return fill_periods(checkpoint(result), keys, period).withColumns(
+    filled = fill_periods(result.where(has_period), keys, period).withColumns(
         {name: series.rolling(name, value.function, value.size) for name, value in rolling.items()}
     )
+    return filled.union(result.where(~has_period))
 
 
 def sums(*names: str) -> dict[str, Calculation]:

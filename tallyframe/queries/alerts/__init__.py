@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.jobs import alerts as jobs
 from tallyframe.operators import notifications
-from tallyframe.queries.deployment import TODAY
+from tallyframe.queries.deployment import TODAY, full_catalog
 from tallyframe.session import new_folder
 from tallyframe.sources.tables import read_facts, read_table
 
@@ -17,6 +17,13 @@ def check_alerts(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.check_alerts(facts, definitions, new_folder(spark, "alerts")).read("fired")
 
 
+def indicator_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """The checks that fire when alerts watch formulas, averages and stocks by their own values."""
+    facts, definitions = read_facts(spark, tables), read_table(spark, tables, "alert_definitions")
+    folder, catalog = new_folder(spark, "alerts"), full_catalog(spark, tables)
+    return jobs.check_alerts(facts, definitions, folder, catalog).read("fired")
+
+
 def reconcile_notifications(spark: SparkSession, tables: str) -> DataFrame:
     """What today's check does to the stored notifications: new, revised, unchanged or stale."""
     folder = new_folder(spark, "notifications")

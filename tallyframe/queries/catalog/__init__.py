@@ -8,11 +8,13 @@ from tallyframe.functions.calendars import DAY
 from tallyframe.jobs import catalog as jobs
 from tallyframe.model import DIMENSIONS
 from tallyframe.operators import dependencies, indicators, profiling
+from tallyframe.operators.formula_sets import Indicators
 from tallyframe.plans.aggregates import DEPTH
 from tallyframe.plans.calculations import Count
+from tallyframe.plans.filters import NO_FILTER, Regex, equals
 from tallyframe.plans.groups import Period, calendar_year
 from tallyframe.plans.query import query
-from tallyframe.queries.deployment import QUARTERLY
+from tallyframe.queries.deployment import QUARTERLY, REPORTING_YEARS, full_catalog
 from tallyframe.session import new_folder
 from tallyframe.sources.tables import read_facts, read_table
 
@@ -52,6 +54,20 @@ def calculated_indicators(spark: SparkSession, tables: str) -> DataFrame:
     return output.read("values")
 
 
+def catalog_query(spark: SparkSession, tables: str) -> DataFrame:
+    """Every indicator per state and quarter: of all facts, and without men and the ports."""
+    extra = ~equals("sex", "male") & ~Regex("municipality", "Porto")
+    output = jobs.query_indicators(
+        read_facts(spark, tables),
+        Indicators(full_catalog(spark, tables)),
+        new_folder(spark, "catalog-query"),
+        groups=["state", QUARTERLY],
+        where=REPORTING_YEARS,
+        values={"val": NO_FILTER, "filtered_val": extra},
+    )
+    return output.read("values")
+
+
 def indicator_dependencies(spark: SparkSession, tables: str) -> DataFrame:
     """The raw fields behind each derived indicator, with its depth or its cycle."""
     return dependencies.indicator_dependencies(read_table(spark, tables, "indicator_catalog"))

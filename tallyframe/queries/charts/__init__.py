@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.ages import AGE_BANDS
-from tallyframe.jobs.exports import export_csv, read_export
+from tallyframe.jobs.exports import export_csv, export_json, read_export, read_json_export
 from tallyframe.model import PATH
 from tallyframe.operators import charts, results, rules
 from tallyframe.operators.ordering import paginate
 from tallyframe.operators.rollup import roll_up
-from tallyframe.plans.calculations import Average, Formula, Sum
+from tallyframe.plans.calculations import Average, Formula, LastValue, Rolling, Sum
 from tallyframe.plans.entities import CountDistinct
 from tallyframe.plans.filters import field, has
 from tallyframe.plans.groups import Dimension
@@ -52,6 +52,27 @@ def line_series(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def rolling_line_series(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly cases and their seven-week average in the five districts with the most cases."""
+    fields = {**sums("cases"), "rolling_avg": Rolling(field("cases"), F.avg, size=7)}
+    series, where = PATH[:3], REPORTING_YEARS & has("district")
+    lines = charts.line_series(read_facts(spark, tables), fields, series, WEEKLY, where, count=5)
+    return lines.select("series_no", WEEKLY.name, *series, *fields, "total_cases")
+
+
+def bar_chart(spark: SparkSession, tables: str) -> DataFrame:
+    """Cases, vaccinations and their distinct risk factors per facility and sex, with total bars."""
+    fields = {
+        **sums("cases", "vaccinated"),
+        "case_factors": CountDistinct("risk_factors", field("cases")),
+        "vaccinated_factors": CountDistinct("risk_factors", field("vaccinated")),
+    }
+    groups = [Dimension("facility", total=True), Dimension("sex", total=True)]
+    bars = charts.bar_chart(read_facts(spark, tables), fields, groups)
+    delivered = read_json_export(export_json(bars, new_folder(spark, "bars")))
+    return delivered.select("dimensions.*", "total_of", "metrics.*")
+
+
 def number_trend(spark: SparkSession, tables: str) -> DataFrame:
     """Every field's total and average, its monthly totals, and the last of these."""
     facts, fields = read_facts(spark, tables), {"total": Sum(), "average": Average()}
@@ -128,6 +149,13 @@ def hierarchy_tree(spark: SparkSession, tables: str) -> DataFrame:
     return charts.hierarchy_tree(read_facts(spark, tables), fields)
 
 
+def period_hierarchy(spark: SparkSession, tables: str) -> DataFrame:
+    """First doses and the latest stock overall, per region, then per month, then per state."""
+    fields = {**sums("doses_first"), "stock": LastValue(Sum(field("stock_on_hand")))}
+    levels = ["region", MONTHLY, "state"]
+    return charts.hierarchy_tree(read_facts(spark, tables), fields, levels).drop("name")
+
+
 def map_points(spark: SparkSession, tables: str) -> DataFrame:
     """Cases and tests per municipality, with a unique label and coordinates for a map."""
     facts, gazetteer = read_facts(spark, tables), read_table(spark, tables, "gazetteer")

@@ -1,10 +1,14 @@
-"""The dates by which the deployment's queries go. None of them reads the clock."""
+"""The dates and the catalog by which the deployment's queries go. None of them reads the clock."""
 
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tallyframe.functions.calendars import MONTH, QUARTER, WEEK
+from tallyframe.plans.catalog import with_custom_entries
 from tallyframe.plans.filters import Interval
 from tallyframe.plans.groups import Period
+from tallyframe.sources.tables import read_table
 
 TODAY = date(2021, 12, 31)
 # The day of the last stocktaking, as of which stock and relative dates are reported.
@@ -18,3 +22,9 @@ INDEXED_DATES = Interval.through(date(1979, 1, 1), date(2022, 12, 31))
 WEEKLY = Period("week_start", WEEK)
 MONTHLY = Period("month_start", MONTH)
 QUARTERLY = Period("quarter_start", QUARTER)
+
+
+def full_catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """The catalogued indicators together with those that analysts have saved."""
+    catalog = read_table(spark, tables, "indicator_catalog")
+    return with_custom_entries(catalog, read_table(spark, tables, "custom_indicators"))

@@ -68,8 +68,7 @@ def merge_drifting_files(spark: SparkSession, tables: str) -> DataFrame:
     """All uploaded lines in one layout, whose names are line 0 of the file without a path."""
     lines = read_landed_lines(spark, tables, "uploads")
     merged = uploads.merge_files(lines, new_folder(spark, "merged-uploads"))
-    names = F.lit(merged.notes["names"]).cast("array<string>")
-    header = spark.range(0, 1, numPartitions=1).select(F.lit(""), "id", names)
+    header = merged.read("names").select(F.lit(""), F.lit(0), "names")
     return merged.read("rows").dropna(subset="cells").union(header)
 
 

@@ -25,6 +25,12 @@ def ingest_death_records(spark: SparkSession, tables: str) -> DataFrame:
     return deaths.ingest_death_records(certificates, new_folder(spark, "deaths")).read("counts")
 
 
+def enrich_death_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Every dated certificate with its canonical home, its occupation and its lists of causes."""
+    inputs = (read_table(spark, tables, n) for n in ("death_records", "code_lists", "gazetteer"))
+    return deaths.enrich_death_records(*inputs, new_folder(spark, "certificates")).read("records")
+
+
 def build_cause_lookup(spark: SparkSession, tables: str) -> DataFrame:
     """Every cause code with its parent, a distinctive title and the ranges that hold it."""
     code_lists = read_table(spark, tables, "code_lists")

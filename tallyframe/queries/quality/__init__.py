@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.model import DIMENSIONS
 from tallyframe.operators import profiling, quality
+from tallyframe.operators.formula_sets import Indicators
 from tallyframe.operators.rollup import roll_up
 from tallyframe.plans.aggregates import DEPTH
+from tallyframe.plans.catalog import COMPOSITE, FORMULA, WEIGHTED_AVG
 from tallyframe.plans.filters import Interval
 from tallyframe.plans.groups import Dimension
 from tallyframe.plans.query import level_name
-from tallyframe.queries.deployment import REPORTING_YEARS, TODAY
+from tallyframe.queries.deployment import REPORTING_YEARS, TODAY, full_catalog
 from tallyframe.sources.tables import read_facts
 
 # Today's reports are still coming in, so they are not judged.
@@ -33,6 +36,14 @@ def quality_report(spark: SparkSession, tables: str) -> DataFrame:
     return quality.quality_report(read_facts(spark, tables), "state", YEAR_SO_FAR)
 
 
+def derived_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The reports behind each formula, composite and weighted average, with this year's grades."""
+    catalog = full_catalog(spark, tables)
+    derived = catalog.where(F.col("kind").isin(FORMULA, COMPOSITE, WEIGHTED_AVG))
+    facts, chosen = read_facts(spark, tables), Indicators(catalog, derived.select("indicator_id"))
+    return quality.indicator_quality_report(facts, chosen, "state", YEAR_SO_FAR)
+
+
 def reporting_table(spark: SparkSession, tables: str) -> DataFrame:
     """The reports that each facility made and missed, and how long it has been silent."""
     return quality.reporting_table(

@@ -7,8 +7,9 @@ from datetime import UTC, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.jobs import exports, indexing, nightly, runs
+from tallyframe.jobs import exports, indexing, integration, nightly, runs
 from tallyframe.model import DIMENSIONS, FACT_KEY, MONTH_COLUMN, PATH
+from tallyframe.plans.filters import source
 from tallyframe.queries.deployment import INDEXED_DATES, TODAY
 from tallyframe.session import new_folder
 from tallyframe.sources.datasource import Datasource
@@ -28,10 +29,10 @@ def index_fact_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def publish_datasource(spark: SparkSession, tables: str) -> DataFrame:
     """The newest version after three builds: at mid-year, now, and again with nothing changed."""
-    facts = read_facts(spark, tables)
+    files = table_path(tables, "indicator_facts")
     datasource = Datasource(spark, new_folder(spark, "datasource"))
-    for delivered in (facts.where(F.col("loaded_at") < MID_YEAR_BUILD), facts, facts):
-        indexing.publish_facts(delivered, datasource, INDEXED_DATES)
+    for loaded_before in (MID_YEAR_BUILD, None, None):
+        indexing.publish_files(files, datasource, loaded_before, dates=INDEXED_DATES)
     return (
         datasource.read()
         .drop(MONTH_COLUMN)
@@ -52,6 +53,21 @@ def nightly_refresh(spark: SparkSession, tables: str) -> DataFrame:
     return datasource.read().drop(MONTH_COLUMN, "source")
 
 
+def integrate_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """The joint datasource of the feed, the cases, the deaths and the daily population."""
+    mapping, gazetteer = (read_table(spark, tables, n) for n in ("location_mapping", "gazetteer"))
+    sources = [
+        integration.feed_source(read_table(spark, tables, "feed_rows"), mapping),
+        integration.case_source(read_table(spark, tables, "case_reports"), gazetteer),
+        integration.death_source(read_table(spark, tables, "death_records"), gazetteer),
+        integration.census_source(source("census").apply(read_facts(spark, tables))),
+    ]
+    datasource = integration.integrate_sources(
+        spark, sources, new_folder(spark, "joint"), TODAY, INDEXED_DATES, downloads=["deaths"]
+    )
+    return datasource.read().drop(MONTH_COLUMN)
+
+
 def run_digest(spark: SparkSession, tables: str) -> DataFrame:
     """Today's base rows per source and overall: points, dates, fields, and places mapped or not."""
     return runs.record_run(

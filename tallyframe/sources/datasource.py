@@ -59,17 +59,6 @@ class Datasource:
         """Add rows as they are: cheap, but a key may have several rows until ``compact``."""
         self._publish(rows, self.months, notes)
 
-    def merge(self, rows: DataFrame, **notes: Any) -> None:
-        """Combine rows, one per key, with the stored ones. Only their months are rewritten.
-
-        It reads ``rows`` twice, so checkpoint them first.
-        """
-        if not self.months:
-            self.replace(rows, **notes)
-            return
-        touched = rows.agg(F.collect_set(F.trunc("real_date", "month").cast("string"))).first()[0]
-        self._rewrite(touched, self._read(touched).drop(MONTH_COLUMN).unionByName(rows), notes)
-
     def compact(self, dates: Interval = ALL_TIME, fewest_builds: int = 1) -> None:
         """Leave one row per key in the months that overlap ``dates`` and have that many builds."""
         first, last = (dates.start or date.min).replace(day=1), dates.last or date.max
@@ -79,7 +68,8 @@ class Datasource:
             if first <= date.fromisoformat(month) <= last and len(builds) >= fewest_builds
         ]
         if chosen:
-            self._rewrite(chosen, self._read(chosen).drop(MONTH_COLUMN), self.notes)
+            others = {month: builds for month, builds in self.months.items() if month not in chosen}
+            self._publish(self._combined(chosen).drop(MONTH_COLUMN), others, self.notes)
 
     def _read(self, months: Collection[str]) -> DataFrame:
         if not self.version.number:
@@ -95,10 +85,10 @@ class Datasource:
             return self.spark.createDataFrame([], schema).limit(0).drop("build")
         return self.spark.read.schema(schema).option("basePath", data).parquet(*paths).drop("build")
 
-    def _rewrite(self, months: Collection[str], rows: DataFrame, notes: dict[str, Any]) -> None:
+    def _combined(self, months: Collection[str]) -> DataFrame:
+        rows = self._read(months)
         key = [name for name in rows.columns if name not in self.measures]
-        untouched = {month: builds for month, builds in self.months.items() if month not in months}
-        self._publish(combine(rows, key, self.measures), untouched, notes)
+        return combine(rows, key, self.measures).select(*rows.columns)
 
     def _publish(self, rows: DataFrame, kept: _Months, notes: dict[str, Any]) -> None:
         build = f"v{self.version.number + 1}-{uuid.uuid4().hex[:12]}"
@@ -119,3 +109,24 @@ class Datasource:
                 months[month] = [*kept.get(month, []), build]
         manifest = {"schema": rows.schema.toNullable().toDDL(), "months": months, "notes": notes}
         self.version = commit_version(self.spark, self.folder, self.version, manifest)
+
+
+class LiveDatasource(Datasource):
+    """A datasource that takes frequent batches, and reads as one row per key.
+
+    A batch writes only its own rows, however many months its late facts touch. They are combined
+    with the earlier ones on reading, until a month has so many builds that it is compacted.
+    """
+
+    most_builds = 30
+
+    def merge(self, rows: DataFrame, **notes: Any) -> None:
+        """Add a batch that has one row per key."""
+        self.append(rows, **notes)
+        self.compact(fewest_builds=self.most_builds)
+
+    def read(self) -> DataFrame:
+        """One row per key. Months with a single build need no shuffle for that."""
+        split = [month for month, builds in self.months.items() if len(builds) > 1]
+        whole = self._read([month for month in self.months if month not in split])
+        return whole.union(self._combined(split)) if split else whole

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import and_
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -51,6 +55,47 @@ def read_csv(
     )
 
 
+def _shard_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``files`` that share a ``header`` and whether a cell ``spans_lines``.
+
+    The header is null if it can't hold the columns. Files without a line are left out.
+    """
+    line = F.col("value")
+    named = (line.contains(name) for name in columns if name.isascii())
+    # Only lines that could be a header keep their text, so all others collapse before the shuffle.
+    header = F.when(reduce(and_, named, F.lit(True)), line.cast("binary")).alias("header")
+    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return (
+        lines.where(F.trim(line) != "")
+        .select("_metadata.file_path", header, place.alias("place"), (quotes % 2).alias("open"))
+        .groupBy("file_path", "header")
+        .agg(F.min("place").alias("place"), F.max("open").alias("open"))
+        .groupBy("file_path")
+        .agg(F.min_by("header", "place").alias("header"), (F.max("open") > 0).alias("spans_lines"))
+        .groupBy("header", "spans_lines")
+        .agg(F.collect_list("file_path").alias("files"))
+    )
+
+
+def read_csv_shards(
+    spark: SparkSession, pattern: str, columns: Sequence[str], **csv_options
+) -> DataFrame:
+    """The declared columns, as text, of CSV shards that may each order and extend them their way.
+
+    A first pass over the lines sorts the shards by their header, and finds those with a line break
+    inside quotes. Only these are read by one task each; other plain files are split as usual.
+    """
+    parts = [spark.read.schema(text_columns(*columns)).csv([])]
+    for header, spans_lines, files in _shard_layouts(spark.read.text(pattern), columns).collect():
+        if header is None:
+            raise ValueError(f"{files[0]} lacks the columns that were declared: {list(columns)}")
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in files]
+        rows = read_csv(spark, paths, line_breaks_in_cells=spans_lines, **csv_options)
+        parts.append(require_columns(rows, columns))
+    return reduce(DataFrame.union, parts)
+
+
 def read_lz4_csv(
     spark: SparkSession,
     pattern: str,
@@ -94,7 +139,7 @@ def read_delivery(
         return read_lz4_csv(spark, pattern, columns, **csv_options)
     if pattern.endswith(".parquet"):
         return require_columns(spark.read.parquet(pattern), columns)
-    return require_columns(read_csv(spark, pattern, **csv_options), columns)
+    return read_csv_shards(spark, pattern, columns, **csv_options)
 
 
 def _text(spark: SparkSession, pattern: str) -> DataFrame:
@@ -143,12 +188,13 @@ def write_csv(
 def write_cells(
     rows: DataFrame,
     path: str,
-    names: Sequence[str],
+    names: Column,
     delimiter: str = ";",
     compression: str = "gzip",
 ) -> None:
     """The lists in the column ``cells`` as CSV, under names that may differ only in case."""
-    line = csv_line("cells", delimiter)
-    header = csv_line(F.lit(list(names)).cast("array<string>"), delimiter)
-    text = rows.select(F.concat_ws("\n", F.when(place_in_task() == 0, header), line))
+    header = F.when(place_in_task() == 0, csv_line("names", delimiter))
+    text = rows.withColumn("names", names).select(
+        F.concat_ws("\n", header, csv_line("cells", delimiter))
+    )
     text.write.option("maxRecordsPerFile", 0).text(path, compression=compression)

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any, Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyframe.sources.versions import commit_version, read_version
+from tallyframe.sources.versions import commit_version, list_names, read_version
 
 Writer = Callable[[DataFrame, str], None]
 
 _PARALLEL_WRITES = 6
+_PARTITION = "part"
 
 
 def write_parquet(rows: DataFrame, path: str) -> None:
@@ -22,6 +23,12 @@ def write_parquet(rows: DataFrame, path: str) -> None:
     rows.write.parquet(path)
 
 
+def _partition(path: str) -> str | None:
+    """The partition that a folder holds; None if its table isn't partitioned."""
+    column, _, value = path.rpartition("/")[2].partition("=")
+    return value if column == _PARTITION else None
+
+
 class Output:
     """The newest complete version of an output folder."""
 
@@ -40,16 +47,19 @@ class Output:
         return name in self._tables
 
     def paths(self, name: str) -> list[str]:
-        """The folders that hold a table's files: one, unless it has been appended to."""
+        """The folders that hold a table's files: one, unless it is partitioned or appended to."""
         return [f"{self.folder}/{part}" for part in self._tables[name]["parts"]]
 
     def schema(self, name: str) -> str:
         """The columns with which a table was written."""
         return self._tables[name]["schema"]
 
-    def read(self, name: str) -> DataFrame:
-        """A table that was written as Parquet."""
-        return self.spark.read.schema(self.schema(name)).parquet(*self.paths(name))
+    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """A table that was written as Parquet, or the folders that can hold some partitions."""
+        paths = self.paths(name)
+        if partitions is not None:
+            paths = [path for path in paths if _partition(path) in (None, *partitions)]
+        return self.spark.read.schema(self.schema(name)).parquet(*paths)
 
 
 class Run(Output):
@@ -94,8 +104,29 @@ class Run(Output):
         earlier = self._earlier.get(name, {}).get("parts", [])
         self.meanwhile(lambda: self._store(name, rows, write_parquet, earlier))
 
+    def write_partitions(
+        self, name: str, rows: DataFrame, partition: Column, keep_others: bool = False
+    ) -> None:
+        """Start writing a folder for each value of ``partition``, a plain text that is never null.
+
+        With ``keep_others``, the last version's partitions that get no rows stay where they are.
+        """
+
+        def step() -> None:
+            table = f"{self._name}/{name}"
+            divided = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+            divided.write.partitionBy(_PARTITION).parquet(path := f"{self.folder}/{table}")
+            written = [f"{table}/{each}" for each in list_names(self.spark, path)]
+            earlier = self._earlier.get(name, {}).get("parts", []) if keep_others else []
+            newest = {value: part for part in [*earlier, *written] if (value := _partition(part))}
+            self._note(name, rows, list(newest.values()))
+
+        self.meanwhile(step)
+
     def _store(self, name: str, rows: DataFrame, writer: Writer, earlier: list[str]) -> None:
         part = f"{self._name}/{name}"
         writer(rows, f"{self.folder}/{part}")
-        schema = rows.schema.toNullable().toDDL()
-        self._tables[name] = {"parts": [*earlier, part], "schema": schema}
+        self._note(name, rows, [*earlier, part])
+
+    def _note(self, name: str, rows: DataFrame, parts: list[str]) -> None:
+        self._tables[name] = {"parts": parts, "schema": rows.schema.toNullable().toDDL()}

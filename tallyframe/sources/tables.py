@@ -31,6 +31,9 @@ SCHEMAS = {
         indicator_id string, label string, group_name string, kind string, weight_field string,
         formula string, children array<struct<field: string, age_group: string, sex: string>>,
         required_dimensions array<string>""",
+    "custom_indicators": """
+        entry_no bigint, indicator_id string, label string, kind string, weight_field string,
+        formula string, children array<struct<field: string, age_group: string, sex: string>>""",
     "alert_definitions": """
         alert_id bigint, user_id bigint, title string, time_granularity string,
         dimension_name string, left_field string, right_field string,

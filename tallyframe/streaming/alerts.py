@@ -10,7 +10,7 @@ from tallyframe.operators.alerts import Alerts
 from tallyframe.operators.joins import last_per_key
 from tallyframe.operators.notifications import as_notifications
 from tallyframe.operators.rollup import roll_up
-from tallyframe.session import checkpoint
+from tallyframe.session import checkpoint, checkpoint_and_measure
 from tallyframe.sources.datasource import Datasource
 from tallyframe.sources.outputs import Output, Run
 from tallyframe.streaming.batches import lacks_batch, start
@@ -52,14 +52,20 @@ def watch_alerts(
             dates = dates.unionByName(state.read("latest_dates"))
         with Run(spark, state.folder, batch_id=batch_id) as run:
             periods = alerts.periods(run.save("latest_dates", alerts.latest_dates(dates)))
-            run.write("notifications", _updated(alerts.fired(received.read(), periods), state))
+            _update_notifications(alerts.fired(received.read(), periods), state, run)
 
-    return start(alerts.facts_used.apply(facts).select(*key, "val"), folder, apply, every)
+    return start(alerts.keep_facts_used(facts).select(*key, "val"), folder, apply, every)
 
 
-def _updated(fired: DataFrame, state: Output) -> DataFrame:
-    live = as_notifications(fired).withColumn("live", F.lit(True))
-    if not state.exists:
-        return live
-    earlier = state.read("notifications").withColumn("live", F.lit(False))
-    return last_per_key(live.unionByName(earlier), _IDENTITY, "live")
+def _update_notifications(fired: DataFrame, state: Output, run: Run) -> None:
+    """Rewrite the months in which a notification is live, or was until now; no others change."""
+    month = F.date_format("period_start", "yyyy-MM")
+    rows, live_months = checkpoint_and_measure(
+        as_notifications(fired).withColumn("live", F.lit(True)), F.collect_set(month)
+    )
+    if state.exists:
+        earlier = state.read("notifications", [*live_months, *state.notes.get("live_months", [])])
+        withdrawn = earlier.withColumn("live", F.lit(False))
+        rows = last_per_key(rows.unionByName(withdrawn), _IDENTITY, "live")
+    run.notes["live_months"] = live_months
+    run.write_partitions("notifications", rows, month, keep_others=True)

@@ -15,7 +15,7 @@ from tallyframe.operators.rejects import condense, rejected
 from tallyframe.operators.rollup import VALUE_MEASURES, roll_up
 from tallyframe.plans.filters import ALL_TIME, Interval
 from tallyframe.session import checkpoint_and_measure
-from tallyframe.sources.datasource import Datasource
+from tallyframe.sources.datasource import LiveDatasource
 from tallyframe.sources.outputs import Output, Run
 from tallyframe.streaming.batches import lacks_batch, start
 
@@ -23,9 +23,9 @@ _SUM_MEASURES = {"val": F.sum, "input_rows": F.sum}
 _LOAD_MEASURES = {**VALUE_MEASURES, "last_loaded_at": F.max}
 
 
-def daily_sums(spark: SparkSession, folder: str) -> Datasource:
+def daily_sums(spark: SparkSession, folder: str) -> LiveDatasource:
     """The table that ``ingest_feed`` keeps."""
-    return Datasource(spark, f"{folder}/sums", _SUM_MEASURES)
+    return LiveDatasource(spark, f"{folder}/sums", _SUM_MEASURES)
 
 
 def ingest_feed(
@@ -53,9 +53,9 @@ def ingest_feed(
     return start(rows, folder, apply, every)
 
 
-def upserted_datasource(spark: SparkSession, folder: str) -> Datasource:
+def upserted_datasource(spark: SparkSession, folder: str) -> LiveDatasource:
     """The datasource that ``upsert_facts`` keeps."""
-    return Datasource(spark, f"{folder}/datasource", _LOAD_MEASURES)
+    return LiveDatasource(spark, f"{folder}/datasource", _LOAD_MEASURES)
 
 
 def upsert_facts(
@@ -82,17 +82,3 @@ def upsert_facts(
     # A batch arrives as a finished scan, so columns have to be pruned before it.
     needed = facts.select(*key, "val", F.col("loaded_at").alias("last_loaded_at"))
     return start(needed, folder, apply, every)
-
-
-def recent_daily_sums(facts: DataFrame, key: Sequence[str], lateness: str) -> DataFrame:
-    """A stream of sums per day and key for any sink, with state for only the last days.
-
-    The clock is ``loaded_at``, so a fact with a far date can't make all others seem late. Facts are
-    summed per day of loading: add up a key's rows to get its total. Unlike the streams above, this
-    drops a fact that turns up more than ``lateness``, such as "2 days", after later loads.
-    """
-    loaded = facts.withWatermark("loaded_at", lateness)
-    sums = loaded.groupBy(F.window("loaded_at", "1 day"), "real_date", *key).agg(
-        F.sum("val").alias("val")
-    )
-    return sums.select(F.col("window.start").alias("loaded_on"), "real_date", *key, "val")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -25,6 +26,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": "SparkListenerTaskStart,SparkListenerTaskEnd",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -50,6 +56,25 @@ def folder(tmp_path: Path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def executed_steps(spark: SparkSession) -> Iterator[Callable[[], list[str]]]:
+    """Gives the operators of the final plans of all that ran since the last call, jobs included."""
+
+    def steps_of(node: dict) -> list[str]:
+        return [node["simpleString"], *(s for child in node["children"] for s in steps_of(child))]
+
+    def steps() -> list[str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        events = [json.loads(line) for line in log.readlines() if '"sparkPlanInfo"' in line]
+        final = {event["executionId"]: event["sparkPlanInfo"] for event in events}
+        return [step for plan in final.values() for step in steps_of(plan)]
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    with next(Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")).open() as log:
+        log.seek(0, os.SEEK_END)
+        yield steps
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Changes settings of the session until the test ends."""

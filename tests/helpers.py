@@ -59,6 +59,25 @@ def alert(alert_id: int, time_granularity: str, **changes) -> dict:
     return {"alert_id": alert_id, "time_granularity": time_granularity} | usual | changes
 
 
+def catalog(spark: SparkSession, **definitions) -> DataFrame:
+    """A text is a formula, a list a composite of these fields, and a dict any other entry."""
+
+    def entry(definition):
+        if isinstance(definition, list):
+            return {"kind": "COMPOSITE", "children": [{"field": name} for name in definition]}
+        return (
+            definition
+            if isinstance(definition, dict)
+            else {"kind": "FORMULA", "formula": definition}
+        )
+
+    return table(
+        spark,
+        "indicator_catalog",
+        *[{"indicator_id": n} | entry(d) for n, d in definitions.items()],
+    )
+
+
 def lines_of(spark: SparkSession, files: Mapping[str, list]) -> DataFrame:
     """Numbered lines of text files; a line that is no text is written as JSON."""
     numbered = [
@@ -94,14 +113,19 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     assert len(found) == len(expected), f"{len(found)} rows, expected {len(expected)}"
 
 
+def connect(tables: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with a view of each table in the folder."""
+    connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
+    for path in Path(tables).glob("*.parquet"):
+        files = f"{path}/*.parquet" if path.is_dir() else str(path)
+        connection.read_parquet(files).create_view(path.stem)
+    return connection
+
+
 def assert_matches_sql(result: DataFrame, sql: str, tables: str) -> None:
     """The result has the columns, types and rows that DuckDB gets from the same tables."""
-    with duckdb.connect() as connection:
-        connection.execute("SET TimeZone = 'UTC'")
-        for path in Path(tables).glob("*.parquet"):
-            connection.read_parquet(
-                f"{path}/*.parquet" if path.is_dir() else str(path)
-            ).create_view(path.stem)
+    with connect(tables) as connection:
         expected = connection.sql(sql).to_arrow_table()
     actual = result.toArrow()
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"

@@ -144,3 +144,35 @@ def test_a_day_of_only_stale_notifications_is_still_the_newest(spark):
     assert latest_notifications(stored, definitions).count() == 0
     assert latest_notifications(stored, definitions, date(2020, 3, 9)).count() == 1
     assert latest_notifications(stored, definitions, date(2020, 3, 9), alert_ids=[2]).count() == 0
+
+
+def test_one_changed_notification_rewrites_only_its_month(spark, folder):
+    intervals = ["2020-01-01/2020-02-01", "2020-03-01/2020-03-11", None]
+    stored = [(n, 1, "", interval, "2020-03-09", "1", None) for n, interval in enumerate(intervals)]
+    before = jobs.import_notifications(table(spark, "alert_notifications", *stored), folder)
+    fired = check(spark, f"{folder}/check", [fact(TODAY, "a", 2)], alert(1, "month")).read("fired")
+    jobs.reconcile_notifications(spark, fired, folder, TODAY)
+    after = Output(spark, folder)
+    (written,) = set(after.paths("notifications")) - set(before.paths("notifications"))
+    assert_rows(spark.read.parquet(written).select("notification_id"), [(1,)])
+    assert_rows(after.read("notifications").selectExpr("double(reported_val)"), [(1,), (2,), (1,)])
+
+
+def test_the_first_notification_goes_into_an_empty_table(spark, folder):
+    jobs.import_notifications(table(spark, "alert_notifications"), folder)
+    fired = check(spark, f"{folder}/check", [fact(TODAY, "a", 2)], alert(1, "month")).read("fired")
+    jobs.reconcile_notifications(spark, fired, folder, TODAY)
+    assert_rows(Output(spark, folder).read("notifications").select("notification_id"), [(1,)])
+
+
+def test_there_may_be_any_number_of_alerts_on_any_number_of_fields(spark, folder):
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(50_000)))
+    facts = table(spark, "indicator_facts", fact(TODAY, "a", 1)).withColumn("n", numbers)
+    definitions = table(spark, "alert_definitions", alert(0, "month"))
+    definitions = definitions.withColumn("alert_id", numbers)
+    output = jobs.check_alerts(
+        facts.withColumn("field", F.col("n").cast("string")),
+        definitions.withColumn("left_field", F.col("alert_id").cast("string")),
+        folder,
+    )
+    assert output.read("fired").count() == 50_001

@@ -13,26 +13,7 @@ from tallyframe.plans.formulas import FormulaError
 from tallyframe.plans.query import query
 from tallyframe.queries.catalog import calculated_indicators
 from tallyframe.sources.tables import read_facts, read_table
-from tests.helpers import assert_rows, fact, table
-
-
-def catalog(spark, **definitions):
-    """A text is a formula, a list a composite of these fields, and a dict any other entry."""
-
-    def entry(definition):
-        if isinstance(definition, list):
-            return {"kind": "COMPOSITE", "children": [{"field": name} for name in definition]}
-        return (
-            definition
-            if isinstance(definition, dict)
-            else {"kind": "FORMULA", "formula": definition}
-        )
-
-    return table(
-        spark,
-        "indicator_catalog",
-        *[{"indicator_id": n} | entry(d) for n, d in definitions.items()],
-    )
+from tests.helpers import assert_rows, catalog, fact, table
 
 
 @pytest.fixture(scope="module")
@@ -104,8 +85,9 @@ def test_broken_formulas_are_skipped_with_a_reason(spark, facts, folder):
         ("spread", "y", None),
     ]
     assert_rows(output.read("values"), expected)
-    assert output.notes["skipped"].keys() == {"loop", "after_loop", "cut", "blank", "after_cut"}
-    assert "'cut'" in output.notes["skipped"]["after_cut"]
+    skipped = dict(output.read("skipped").collect())
+    assert skipped.keys() == {"loop", "after_loop", "cut", "blank", "after_cut"}
+    assert "'cut'" in skipped["after_cut"]
 
 
 def test_a_deep_catalog_does_not_blow_up(spark, facts, folder):

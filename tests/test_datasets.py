@@ -170,3 +170,9 @@ def test_only_an_unambiguous_object_of_numbers_gives_risk_factors(spark):
     ]
     factors = reshape.explode_risk_factors(frame(spark, "id int, blob string", blobs), "id", "blob")
     assert_rows(factors, [(1, "a", 0.5, "Negative", None, 0.062), (1, "b", 0, "None", 3, None)])
+
+
+def test_new_rows_keep_the_columns_that_only_they_have(spark):
+    previous = frame(spark, "a int, gone int", [(1, 0), (None, 0)])
+    current = frame(spark, "added int, a int", [(5, 1), (6, None), (7, 2), (7, 2), (8, 2)])
+    assert_rows(datasets.new_rows(previous, current), [(7, 2), (7, 2), (8, 2)])

@@ -2,13 +2,15 @@
 
 import re
 from datetime import date
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyframe import session
-from tallyframe.operators.joins import as_lookup, join_many_to_one
+from tallyframe.jobs.indexing import publish_files
+from tallyframe.operators.joins import among, as_lookup, join_many_to_one
 from tallyframe.operators.rollup import roll_up
 from tallyframe.plans.filters import Interval
 from tallyframe.plans.query import query, sums
@@ -89,10 +91,54 @@ def test_a_frequent_key_is_joined_by_many_tasks(spark, configure, many_small_tas
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 700
 
 
-def test_settings_beyond_their_limit_are_an_error_and_not_cut_off(spark):
-    assert len(session.collect_settings(spark.range(3), "formulas", limit=3)) == 3
-    with pytest.raises(ValueError, match="More than 2 formulas"):
-        session.collect_settings(spark.range(3), "formulas", limit=2)
+@pytest.mark.parametrize(("keys", "joins"), [(10, 0), (60_000, 1)])
+def test_a_long_list_of_keys_is_joined_and_not_cut_off(spark, keys, joins):
+    kept = spark.range(100_000).transform(among(spark.range(keys)))
+    assert (kept.count(), count(physical_plan(kept), r"\w+Join")) == (keys, joins)
+
+
+def shuffle_keys(steps):
+    """The keys of every shuffle of whole rows; partial aggregates can't be skewed."""
+    with_inputs = zip(steps, steps[1:], steps[2:])
+    whole = (step for step, *below in with_inputs if "partial_" not in str(below))
+    found = (re.match(r"Exchange hashpartitioning\((.*), \d+\)", step) for step in whole)
+    return [set(re.findall(r"(\w+)#", match[1])) for match in found if match]
+
+
+@pytest.mark.parametrize(
+    ("name", "hot_key"), [("scorecard", "stockout_days"), ("running_calculations", "month_start")]
+)
+def test_results_are_not_shuffled_by_a_few_values(
+    spark, data_dir, configure, executed_steps, name, hot_key
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    all_queries()[name](spark, str(data_dir / "sf0.001")).collect()
+    keys = shuffle_keys(executed_steps())
+    assert keys and {hot_key} not in keys
+
+
+def test_facts_are_rolled_up_before_they_meet_the_alerts(spark, data_dir, executed_steps):
+    all_queries()["check_alerts"](spark, str(data_dir / "sf0.001"))
+    steps = [step for step in executed_steps() if re.match(r"\w+(Join|Aggregate)|FileScan", step)]
+    above_scans = [above for above, step in pairwise(steps) if "indicator_facts" in step]
+    assert [step.partition("(")[0] for step in above_scans] == ["HashAggregate"] * 2
+
+
+def test_unchanged_files_are_not_read_again(spark, tmp_path, folder, executed_steps):
+    def deliver(value):
+        facts = table(spark, "indicator_facts", fact("2020-01-01", "f", value))
+        facts.write.mode("append").parquet(f"{tmp_path}/facts")
+
+    def publish(**options):
+        return publish_files(f"{tmp_path}/facts", Datasource(spark, folder), **options)
+
+    deliver(1)
+    assert publish() and any("FileScan parquet" in step for step in executed_steps())
+    assert not publish() and not any("FileScan parquet" in step for step in executed_steps())
+    assert publish(force=True)
+    deliver(2)
+    assert publish()
+    assert_rows(Datasource(spark, folder).read().select("val_sum"), [(3,)])
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

@@ -1,10 +1,12 @@
 """Row-level access."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.operators.policies import Access, authorized_totals
 from tallyframe.operators.profiling import dimension_catalog
 from tallyframe.plans.calculations import Sum
+from tallyframe.plans.groups import Computed
 from tests.helpers import assert_rows, fact, table
 
 
@@ -74,5 +76,19 @@ def test_patients_are_listed_only_with_the_case_permission(spark, facts):
 
 def test_a_user_is_offered_only_the_states_that_they_may_see(spark, facts):
     access = Access.of_user(policies_of(spark, [only("state", "b"), every("source")]), 7)
-    offered = dimension_catalog(facts, ["source"], visible={"state": access.filter})
+    offered = dimension_catalog(facts, ["source"], visible={"state": access})
     assert_rows(offered.select("dimension_value"), [("b",), ("lab",), ("census",)])
+
+
+def test_patients_cannot_be_listed_through_an_expression(spark, facts):
+    access = Access.of_user(policies_of(spark, [every("state"), every("source")]), 7)
+    disguised = [F.col("PATIENT_ID"), facts["patient_id"] + 1, F.to_json(F.struct("*"))]
+    for value in disguised:
+        assert access.query(facts, {"total": Sum()}, [Computed("p", value)]).isEmpty()
+    assert access.query(facts, {"total": Sum()}, [Computed("p", F.upper("state"))]).count() == 3
+
+
+def test_a_user_may_have_any_number_of_policies(spark, facts):
+    one = policies_of(spark, [only("state", "b"), every("source")]).drop("policy_id")
+    many = one.withColumn("policy_id", F.explode(F.sequence(F.lit(0), F.lit(50_000))))
+    assert_rows(Access.of_user(many, 7).query(facts, {"total": Sum()}), [(4,)])

@@ -178,7 +178,6 @@ def test_stored_sketches_can_be_filtered_and_totalled(facts):
     [
         calc.LastValue(entities.CountDistinct("patient_id")),
         calc.Formula("2 * recent", {"recent": calc.Rolling(CASES)}),
-        entities.CountDistinct("risk_factors"),
     ],
 )
 def test_what_cannot_be_computed_is_refused_and_not_answered_wrongly(facts, calculation):
@@ -206,8 +205,35 @@ def test_rolling_needs_every_period_and_is_a_plain_sum_without_periods(facts):
         ],
     )
     assert_rows(query(facts, fields, where=NORTH), [(9, 9, 9)])
-    with pytest.raises(ValueError, match="without totals"):
-        query(facts, fields, [Period("month", MONTH, total=True)])
+
+
+def test_rolling_values_stand_beside_totals_over_time_and_over_places(spark):
+    reports = [(1, "x", 1), (2, "x", 2), (4, "x", 4), (5, "x", 8), (3, "y", 16)]
+    rows = [fact(date(2020, month, 9), "cases", val, state=state) for month, state, val in reports]
+    groups = [Period("start", MONTH, total=True), Dimension("state", total=True)]
+    mean = {"mean": calc.Rolling(CASES, F.avg, 2)}
+    result = query(table(spark, "indicator_facts", *rows), mean, groups)
+    lines = {"x": [None, 1.5, None, None, 6], "y": [None] * 5, None: [None, 1.5, 9, 10, 6]}
+    points = [(month, state, v) for state, line in lines.items() for month, v in enumerate(line, 1)]
+    assert_rows(result.select(F.month("start"), "state", "mean"), [*points, (None, None, 31)])
+
+
+def test_the_elements_of_lists_are_counted_without_inflating_other_fields(spark):
+    lists = [("x", ["a", "b", "a"]), ("x", ["b", "c", ""]), ("y", [None]), ("y", None)]
+    lists.append(("z", ["a"]))
+    rows = [
+        fact("2020-01-01", "cases", 1, state=state, risk_factors=factors, patient_id=n // 2)
+        for n, (state, factors) in enumerate(lists)
+    ]
+    fields = {
+        "factors": entities.CountDistinct("risk_factors"),
+        "cases": calc.Sum(),
+        "patients": entities.CountDistinct("patient_id"),
+    }
+    assert_rows(
+        query(table(spark, "indicator_facts", *rows), fields, [Dimension("state", total=True)]),
+        [("x", 1, 3, 2, 1), ("y", 1, 0, 2, 1), ("z", 1, 1, 1, 1), (None, 0, 3, 5, 3)],
+    )
 
 
 def test_given_buckets_leave_other_dates_out(facts):

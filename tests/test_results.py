@@ -173,7 +173,7 @@ def test_pivot_and_nest(spark):
     result = frame(
         spark, "month int, sex string, v double", [(1, "f.", 1), (1, "m", 2), (2, "m", 4)]
     )
-    wide = charts.pivot_result(result, ["month"], "sex", "v")
+    wide = charts.pivot_result(result, ["month"], "sex", ["f.", "m"], "v")
     assert wide.columns == ["month", "f.", "m", "total"]
     assert_rows(wide, [(1, 1, 2, 3), (2, None, 4, 4)])
     assert_rows(results.nest(result.where("month = 2"), ["month", "sex"]), [((2, "m"), (4,))])

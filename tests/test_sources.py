@@ -11,14 +11,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyframe.jobs import exports
+from tallyframe.operators.reshape import explode_risk_factors
 from tallyframe.operators.rollup import roll_up
+from tallyframe.operators.trees import parse_nodes
 from tallyframe.plans.filters import Interval
 from tallyframe.sources import delimited, json_rows
 from tallyframe.sources.database import Database
-from tallyframe.sources.datasource import Datasource
+from tallyframe.sources.datasource import Datasource, LiveDatasource
 from tallyframe.sources.outputs import Output, Run
 from tallyframe.sources.versions import ConcurrentWriteError
-from tests.helpers import assert_rows, day, fact, frame, table, written_lines
+from tests.helpers import assert_rows, day, fact, frame, lines_of, table, written_lines
 
 SPARK_ERRORS = (Py4JJavaError, PySparkException)
 
@@ -40,6 +42,17 @@ def test_plain_gzip_and_lz4_shards_read_alike(spark, tmp_path):
         delimited.read_delivery(spark, f"{tmp_path}/feed.*", ["a", "c"])
 
 
+def test_each_shard_has_its_own_columns_and_may_break_lines(spark, tmp_path, configure):
+    (tmp_path / "plain.csv").write_text("a,b\n" + "1,2\n" * 3000)
+    (tmp_path / "re ordered [1]%20.csv").write_text("\nextra,b,a\nab,4,3\n")
+    (tmp_path / "breaks.csv.gz").write_bytes(gzip.compress(b'a,b\r\n"x\ny",5\r\n6,7\r\n'))
+    (tmp_path / "empty.csv").write_text("")
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    rows = delimited.read_delivery(spark, f"{tmp_path}/*", ["a", "b"])
+    assert_rows(rows, [*[("1", "2")] * 3000, ("3", "4"), ("x\ny", "5"), ("6", "7")])
+    assert rows.where("a = '1'").select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_another_delimiter_and_encoding(spark, tmp_path):
     (tmp_path / "old.csv").write_bytes("a;b\nSão;1,5\n".encode("latin-1"))
     rows = delimited.read_csv(spark, str(tmp_path), delimiter=";", encoding="ISO-8859-1")
@@ -109,6 +122,34 @@ def test_facts_survive_both_json_formats(spark, tmp_path, nested):
     assert (["a", "b"] in fields) != nested
 
 
+@pytest.mark.parametrize("parse", [json_rows.parse_base_rows, json_rows.parse_fact_rows])
+def test_glued_lines_and_places_that_are_no_text_are_malformed(spark, parse):
+    def line(state="x", **changes):
+        row = {"key": {"state": state}, "state": state, "data": {"a": 1}, "Real_Date": "2020-01-01"}
+        return json.dumps(row | changes)
+
+    sound = [line(), line(None, source=None), line("]}")]
+    broken = [line() * 2, f"{line()} junk }}", line({"x": 1}), line(7), line(source=[1])]
+    broken.append(line(field="a", val=1) * 2)
+    lines = lines_of(spark, {"shard": sound + broken})
+    parsed = parse(lines, ["state"]).orderBy("line_no").collect()
+    assert [row.reason for row in parsed] == [None] * len(sound) + ["malformed"] * len(broken)
+    assert [row.state for row in parsed[: len(sound)]] == ["x", None, "]}"]
+
+
+def test_only_text_names_a_field(spark):
+    row = {"field": [7, True, "a", ["b"]], "val": 1, "Real_Date": "2020-01-01"}
+    assert json_rows.parse_fact_rows(lines_of(spark, {"shard": [row]}), []).first().data == {"a": 1}
+
+
+def test_nodes_and_blobs_must_be_one_whole_object(spark):
+    node = '{"id": %d, "type_id": 1, "name": %s}'
+    lines = [node % (1, '"a"'), node % (2, '"b"') * 2, node % (3, "[3]")]
+    assert_rows(parse_nodes(lines_of(spark, {"nodes": lines})).select("name"), [("a",)])
+    blobs = frame(spark, "id int, blob string", enumerate(['{"a":1}', '{"a":1} junk', '{"a":1}{}']))
+    assert_rows(explode_risk_factors(blobs, "id", "blob").select("id"), [(0,)])
+
+
 def test_a_failed_run_leaves_the_last_output_current(spark, folder):
     rows = frame(spark, "field string", [("first",)])
     with Run(spark, folder) as run:
@@ -138,16 +179,19 @@ def totals(datasource):
     return datasource.read().select(F.month("month"), "val_count", "val_sum", "val_min", "val_max")
 
 
-def test_a_merge_rewrites_only_the_months_that_it_touches(spark, folder):
-    datasource = Datasource(spark, folder)
+def test_merged_batches_read_as_one_row_per_key_and_are_compacted_now_and_then(spark, folder):
+    datasource = LiveDatasource(spark, folder)
+    datasource.most_builds = 3
     datasource.merge(stored(spark, ("2020-01-05", 1), ("2020-02-05", 2)))
     before = datasource.months
     datasource.merge(stored(spark, ("2020-02-05", 5), ("2020-03-05", 3)))
-    assert datasource.months["2020-01-01"] == before["2020-01-01"]
     assert_rows(
-        totals(Datasource(spark, folder)), [(1, 1, 1, 1, 1), (2, 2, 7, 2, 5), (3, 1, 3, 3, 3)]
+        totals(LiveDatasource(spark, folder)), [(1, 1, 1, 1, 1), (2, 2, 7, 2, 5), (3, 1, 3, 3, 3)]
     )
     assert_rows(totals(Datasource(spark, folder, version=1)), [(1, 1, 1, 1, 1), (2, 1, 2, 2, 2)])
+    datasource.merge(stored(spark, ("2020-02-05", 1)))
+    assert datasource.months["2020-01-01"] == before["2020-01-01"]
+    assert_rows(totals(Datasource(spark, folder)).where("val_count > 1"), [(2, 3, 8, 1, 5)])
 
 
 def test_compaction_keeps_every_total_and_can_be_repeated(spark, folder):

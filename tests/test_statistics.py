@@ -130,3 +130,13 @@ def test_periods_come_from_all_places_whatever_the_filter(spark):
 def test_too_few_periods_score_nothing(spark):
     report = quality.quality_report(monthly_reports(spark, {"": [3]}), "state", FIVE_MONTHS)
     assert_rows(report, [("f", None, False, 0, 0, 0, "very_low")])
+
+
+def test_dates_without_an_end_need_a_day_to_be_judged_on(spark):
+    reports = [fact(date(2020, month, 1), "f", 1) for month in range(1, 13)]
+    facts, since = table(spark, "indicator_facts", *reports), Interval(date(2020, 1, 1))
+    for report in (quality.quality_report, quality.indicator_characteristics):
+        with pytest.raises(ValueError, match="as_of"):
+            report(facts, "state", since)
+    graded = quality.quality_report(facts, "state", since, as_of=date(2020, 12, 2))
+    assert_rows(graded.select("grade"), [("very_high",)])

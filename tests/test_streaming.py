@@ -1,6 +1,6 @@
 """Streams: late facts, restarts, and batches that are delivered twice."""
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -111,18 +111,25 @@ def test_late_facts_raise_revise_and_withdraw_notifications(spark, landing, fold
     )
 
 
-def test_a_day_of_loading_is_emitted_once_the_watermark_has_passed(spark, landing, folder):
-    sums = ingest.recent_daily_sums(landing.stream, ["field"], "2 days")
-    for days_loaded in ([1, 1], [9], [10], [1, 20]):
-        landing.deliver(
-            *[
-                fact("2031-01-01", "f", 1, loaded_at=datetime(2020, 1, n, tzinfo=UTC))
-                for n in days_loaded
-            ]
-        )
-        writer = sums.writeStream.option("checkpointLocation", f"{folder}/progress")
-        writer.trigger(availableNow=True).start(f"{folder}/sums").awaitTermination()
-    assert_rows(
-        spark.read.parquet(f"{folder}/sums").selectExpr("day(loaded_on)", "val"),
-        [(1, 2), (9, 1), (10, 1)],
-    )
+def test_one_late_fact_per_month_does_not_rewrite_the_history(spark, landing, folder):
+    def deliver(days):
+        landing.deliver(*[fact(date(2020, month, day), "f", 1) for month in months for day in days])
+        ingest.upsert_facts(landing.stream, folder, key=["real_date", "field"]).awaitTermination()
+        return spark.read.parquet(f"{folder}/datasource/data").count()
+
+    months = range(1, 13)
+    assert deliver(range(1, 21)) == 240
+    assert deliver([1]) == 240 + 12
+    stored = ingest.upserted_datasource(spark, folder).read()
+    assert_rows(stored.groupBy("val_count").count(), [(1, 228), (2, 12)])
+
+
+def test_months_without_live_notifications_are_not_rewritten(spark, landing, folder):
+    definitions, paths = table(spark, "alert_definitions", alert(1, "month")), []
+    for month in (1, 2, 3):
+        landing.deliver(fact(date(2020, month, 5), "a", month))
+        alerts.watch_alerts(landing.stream, definitions, folder).awaitTermination()
+        paths.append(set(outputs.Output(spark, f"{folder}/state").paths("notifications")))
+    assert [path[-7:] for path in paths[1] & paths[2]] == ["2020-01"]
+    found = alerts.notifications(spark, folder).select("reported_val", "live")
+    assert_rows(found, [(1, False), (2, False), (3, True)])
