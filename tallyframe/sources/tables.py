@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.model import PATH
+from tallyframe.sources.versions import file_size
+
+# The usual size of a Parquet row group, which is the least that a task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def text_columns(*names: str) -> str:
@@ -60,6 +64,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def read_for_all_cores(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``read_table`` for costly work per row: a table that is one small file is dealt out first."""
+    rows, size = read_table(spark, folder, name), file_size(spark, table_path(folder, name))
+    is_one_task = size is not None and size <= _ROW_GROUP_BYTES
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_one_task else rows
+
+
 def read_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table."""
     return read_table(spark, folder, "indicator_facts")

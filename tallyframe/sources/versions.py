@@ -49,6 +49,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(path)]
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes of a file; None for a folder."""
+    located, files = _locate(spark, path)
+    status = files.getFileStatus(located)
+    return None if status.isDirectory() else status.getLen()
+
+
 def read_version(spark: SparkSession, folder: str, number: int | None = None) -> Version:
     """The version with that number, or the newest."""
     path, files = _locate(spark, _manifest_path(folder, number))
