@@ -8,10 +8,21 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from tallyframe.jobs import alerts, cases, deaths, exports, indexing, locations, nightly, uploads
+from tallyframe.jobs import (
+    alerts,
+    cases,
+    deaths,
+    exports,
+    indexing,
+    integration,
+    locations,
+    nightly,
+    uploads,
+)
 from tallyframe.model import DIMENSIONS
 from tallyframe.plans.filters import ALL_TIME, Interval
 from tallyframe.queries import all_queries
+from tallyframe.queries.deployment import all_sources, full_catalog
 from tallyframe.session import build_session
 from tallyframe.sources.datasource import Datasource
 from tallyframe.sources.delimited import read_csv, read_delivery, read_lines, read_numbered_lines
@@ -36,6 +47,15 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> Datasource:
     )
 
 
+def _integrate(spark: SparkSession, args: argparse.Namespace) -> Datasource:
+    """Convert all sources, or only some of them again, and publish their joint datasource."""
+    sources = {source.name: source for source in all_sources(spark, args.tables)}
+    chosen = [sources[name] for name in args.only or sources]
+    return integration.integrate_sources(
+        spark, chosen, args.output, args.run_date, args.dates, args.downloads
+    )
+
+
 def _uploads(spark: SparkSession, args: argparse.Namespace) -> Output:
     """Turn wide CSV uploads into base rows."""
     lines = read_numbered_lines(spark, args.files)
@@ -83,7 +103,8 @@ def _alerts(spark: SparkSession, args: argparse.Namespace) -> Output:
         alerts.import_notifications(read_table(spark, args.tables, "alert_notifications"), stored)
     facts = Datasource(spark, args.datasource).read()
     definitions = read_table(spark, args.tables, "alert_definitions")
-    fired = alerts.check_alerts(facts, definitions, f"{args.output}/checks").read("fired")
+    catalog = full_catalog(spark, args.tables) if args.indicators else None
+    fired = alerts.check_alerts(facts, definitions, f"{args.output}/checks", catalog).read("fired")
     alerts.reconcile_notifications(spark, fired, stored, args.run_date)
     return Output(spark, stored)
 
@@ -107,17 +128,21 @@ def _parser() -> argparse.ArgumentParser:
         "--delimiter": {"default": ","},
         "--dimensions": {"nargs": "+", "default": DIMENSIONS},
         "--stop-on": {"nargs": "+", "default": (), "metavar": "REASON"},
+        "--only": {"nargs": "+", "metavar": "SOURCE", "help": "feed, cases, deaths or census"},
+        "--downloads": {"nargs": "+", "default": (), "metavar": "SOURCE"},
+        "--indicators": {"action": "store_true", "help": "alerts name catalogued indicators"},
     }
     commands = {
         _query: "name tables --output",
         _nightly: "files tables output --run-date --dates --stop-on",
+        _integrate: "tables output --run-date --dates --only --downloads",
         _uploads: "files output --stop-on",
         _cases: "files output --run-date --delimiter --stop-on",
         _deaths: "layouts output --delimiter --stop-on",
         _canonicalize: "files tables output --stop-on",
         _index: "files output --dimensions --dates --stop-on",
         _compact: "datasource --dates",
-        _alerts: "datasource tables output --run-date",
+        _alerts: "datasource tables output --run-date --indicators",
     }
     parser = argparse.ArgumentParser(prog="tallyframe")
     choices = parser.add_subparsers(required=True, dest="command")

@@ -1,14 +1,15 @@
-"""The dates and the catalog by which the deployment's queries go. None of them reads the clock."""
+"""The dates, catalog and sources by which the deployment's queries go. None reads the clock."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.functions.calendars import MONTH, QUARTER, WEEK
+from tallyframe.jobs import integration
 from tallyframe.plans.catalog import with_custom_entries
-from tallyframe.plans.filters import Interval
+from tallyframe.plans.filters import Interval, source
 from tallyframe.plans.groups import Period
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import read_facts, read_table
 
 TODAY = date(2021, 12, 31)
 # The day of the last stocktaking, as of which stock and relative dates are reported.
@@ -28,3 +29,14 @@ def full_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """The catalogued indicators together with those that analysts have saved."""
     catalog = read_table(spark, tables, "indicator_catalog")
     return with_custom_entries(catalog, read_table(spark, tables, "custom_indicators"))
+
+
+def all_sources(spark: SparkSession, tables: str) -> list[integration.Source]:
+    """The sources of the joint datasource: the feed, the cases, the deaths and the census."""
+    mapping, gazetteer = (read_table(spark, tables, n) for n in ("location_mapping", "gazetteer"))
+    return [
+        integration.feed_source(read_table(spark, tables, "feed_rows"), mapping),
+        integration.case_source(read_table(spark, tables, "case_reports"), gazetteer),
+        integration.death_source(read_table(spark, tables, "death_records"), gazetteer),
+        integration.census_source(source("census").apply(read_facts(spark, tables))),
+    ]

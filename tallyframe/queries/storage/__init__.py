@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.jobs import exports, indexing, integration, nightly, runs
 from tallyframe.model import DIMENSIONS, FACT_KEY, MONTH_COLUMN, PATH
-from tallyframe.plans.filters import source
-from tallyframe.queries.deployment import INDEXED_DATES, TODAY
+from tallyframe.queries.deployment import INDEXED_DATES, TODAY, all_sources
 from tallyframe.session import new_folder
 from tallyframe.sources.datasource import Datasource
 from tallyframe.sources.tables import read_facts, read_landed_lines, read_table, table_path
@@ -55,15 +54,9 @@ def nightly_refresh(spark: SparkSession, tables: str) -> DataFrame:
 
 def integrate_sources(spark: SparkSession, tables: str) -> DataFrame:
     """The joint datasource of the feed, the cases, the deaths and the daily population."""
-    mapping, gazetteer = (read_table(spark, tables, n) for n in ("location_mapping", "gazetteer"))
-    sources = [
-        integration.feed_source(read_table(spark, tables, "feed_rows"), mapping),
-        integration.case_source(read_table(spark, tables, "case_reports"), gazetteer),
-        integration.death_source(read_table(spark, tables, "death_records"), gazetteer),
-        integration.census_source(source("census").apply(read_facts(spark, tables))),
-    ]
+    sources, folder = all_sources(spark, tables), new_folder(spark, "joint")
     datasource = integration.integrate_sources(
-        spark, sources, new_folder(spark, "joint"), TODAY, INDEXED_DATES, downloads=["deaths"]
+        spark, sources, folder, TODAY, INDEXED_DATES, downloads=["deaths"]
     )
     return datasource.read().drop(MONTH_COLUMN)
 

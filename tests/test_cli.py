@@ -75,3 +75,10 @@ def test_deaths_of_both_layouts_are_counted_together(spark, tmp_path, folder):
     main(["deaths", f"{tmp_path}/old.csv", f"{tmp_path}/new.csv", folder])
     counts = Output(spark, folder).read("counts").select("axis", "municipality_code", "deaths")
     assert_rows(counts, [("residence", "530010", 2), ("occurrence", None, 2)])
+
+
+def test_one_source_is_integrated_alone(spark, data_dir, folder):
+    tables = str(data_dir / "sf0.001")
+    main(["integrate", tables, folder, "--run-date", "2021-12-31", "--only", "feed"])
+    stored = Datasource(spark, f"{folder}/datasource").read()
+    assert_rows(stored.select("source").distinct(), [("feed",)])
