@@ -75,7 +75,7 @@ class _Builder(HTMLParser):
                 self.handle_data(" ")
         elif self._unseen or tag in _UNSEEN:
             self._unseen.append(tag)
-        elif tag in BLOCKS or "-" in tag:
+        elif _is_block(tag, values):
             self._start_block(tag, values)
         elif tag in ("html", "body"):
             self._nodes[self._open[0]].mark = values.get(MARK)
@@ -146,6 +146,11 @@ class _Builder(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
+def _is_block(tag: str, values: dict[str, str | None]) -> bool:
+    """Custom elements count too, as does an ``ins`` with a class, the usual slot for adverts."""
+    return tag in BLOCKS or "-" in tag or (tag == "ins" and "class" in values)
+
+
 def _is_hidden(values: dict[str, str | None]) -> bool:
     return "hidden" in values or bool(_HIDING_STYLE.search(values.get("style") or ""))
 

@@ -34,7 +34,8 @@ _TAG_KINDS = {
 # Words in classes, ids and roles, by what they suggest. The first kind that is found counts.
 _HINTS = {
     "comments": "comment comments commentlist reply replies responses respond discussion disqus",
-    "advert": "ad ads adv advert adverts advertisement advertising sponsor sponsored promo",
+    "advert": """ad ads adsbygoogle adv advert adverts advertisement advertising sponsor sponsored
+        promo""",
     "notice": """cookie cookies consent gdpr notice alert popup modal overlay banner newsletter
         subscribe signup login paywall""",
     "menu": """nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar

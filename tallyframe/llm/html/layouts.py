@@ -48,7 +48,9 @@ class _Page:
     def __init__(self, seed: str) -> None:
         self._random = random.Random(seed)
         self._semantic, self._telling = self._random.choices((0, 0.6, 1), k=2)
-        self._paragraph = self._pick(*["<p>{}</p>"] * 7, "<p class=x>{}", "<div>{}</div>", "{}<br>")
+        self._nameless = self._chance(0.2)
+        others = "<p class=x>{}", "<div>{}</div>", "<div class=x>{}</div>", "{}<br>"
+        self._paragraph = self._pick(*["<p>{}</p>"] * 8, *others)
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
@@ -94,7 +96,7 @@ class _Page:
         tag = tag if self._chance(self._semantic) else "div"
         name = self._pick(*names.split())
         if not self._chance(self._telling):
-            is_named = self._chance(0.85 if tag == "div" else 0.4)
+            is_named = not self._nameless and self._chance(0.9 if tag == "div" else 0.4)
             name = f"x{self._random.randrange(999)}" if is_named else ""
         label = "" if mark is None else f" {MARK}={mark}"
         inside = self._pick(*["{}"] * 12, "<div>{}</div>", "<div class=inner><div>{}</div></div>")
@@ -114,6 +116,11 @@ class _Page:
     def _advert(self) -> str:
         return self._wrapper("advert").format(self._pick(*[self._blurb()] * 2, self._link(12)))
 
+    def _aside_line(self) -> str:
+        """A paragraph that only its name tells from the article's own."""
+        names = _PARTS[self._pick("notice", "advert")][1].split()
+        return f"<p class={self._pick(*names)} {MARK}=0>{self._prose()}</p>"
+
     def _share(self) -> str:
         return self._wrapper("share").format(self._links())
 
@@ -167,7 +174,10 @@ class _Page:
         return self._paragraph.format(self._prose()) + blocks
 
     def _article(self, headline: str) -> str:
-        inserts = self._advert, self._advert, self._share, self._teasers, self._form, self._sidebar
+        inserts = (
+            *(self._advert, self._advert, self._aside_line, self._share),
+            *(self._teasers, self._form, self._sidebar),
+        )
         section = self._wrapper("section", None) if self._chance(0.2) else "{}"
         body = "".join(
             section.format(self._stretch()) + self._some(0.07, *inserts)
@@ -188,6 +198,19 @@ class _Page:
             before + top + self._some(0.08, self._share, self._advert) + body + after
         )
 
+    def _table(self, headline: str, columns: list[str]) -> str:
+        """A layout table, whose cells hold either the usual parts or bare text."""
+
+        def row() -> str:
+            return f"<tr {MARK}=0><td>{self._pick(self._links, self._blurb)()}</td></tr>"
+
+        cells = [f"<td>{column}</td>" for column in columns]
+        if self._chance(0.6):
+            cells[0] = f"<td {MARK}=0>{self._links()}</td>"
+            cells[1] = f"<td {MARK}=1><h1>{headline}</h1>{self._stretch()}</td>"
+        above, below = self._some(0.7, row), self._some(0.7, row)
+        return f"<table>{above}<tr>{''.join(cells)}</tr>{below}</table>"
+
     def html(self) -> str:
         """The page, with its article and its boilerplate marked."""
         headline = self._words(10, 3)
@@ -197,8 +220,8 @@ class _Page:
         if self._chance(0.5):
             middle = self._wrapper("main", None).format(middle)
         columns = [self._some(0.2, self._sidebar), middle, self._some(0.4, self._sidebar)]
-        if self._chance(0.08):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
+        if self._chance(0.1):
+            columns = [self._table(headline, columns)]
         body = self._pick("{}", self._wrapper("wrapper", None)).format("".join(columns))
         body = self._some(0.45, self._header, self._menu, self._notice, self._advert) + body
         body += self._some(0.8, self._footer) + self._some(0.2, self._notice)
