@@ -92,10 +92,10 @@ class _Linker:
         sets = [hyperminhash.shingle_set(t.as_py(), self.shingle_words) for t in rows["text"]]
         sizes = np.array([len(shingles) for shingles in sets])
         sketches = np.stack([hyperminhash.sketch(shingles) for shingles in sets])
-        limit = float(self.threshold)
-        for row in np.flatnonzero(sizes[:firsts]):
+        limit, has_words = float(self.threshold), sizes > 0
+        for row in np.flatnonzero(has_words[:firsts]):
             start = max(row + 1, seconds)
-            others = start + np.flatnonzero(groups[start:] != groups[row])
+            others = start + np.flatnonzero(has_words[start:] & (groups[start:] != groups[row]))
             if not len(others):
                 continue
             estimates, buckets = hyperminhash.estimate_jaccard(
@@ -215,8 +215,10 @@ def find_near_duplicates(
         .groupBy("digest", "n_shingles", "buckets")
         .agg(F.min("doc_id").alias("doc_id"))
     )
-    linker = _Linker(limit, shingle_words)
-    near = _near_links(_texts(documents), _canopies(sets), linker, block_shingles)
+    # Repeats of a row would all follow their id into one block.
+    has_repeats = not sketches.groupBy("doc_id").count().dropna().where("count > 1").isEmpty()
+    texts = _texts(documents).distinct() if has_repeats else _texts(documents)
+    near = _near_links(texts, _canopies(sets), _Linker(limit, shingle_words), block_shingles)
     return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", copies.union(near))
 
 

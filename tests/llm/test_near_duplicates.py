@@ -117,5 +117,13 @@ def test_one_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(drop_near_duplicates(clashing), [(*row, "own", "own", "own") for row in stay])
 
 
+def test_rows_with_one_id_are_one_document(spark):
+    short, other = prose(1, 10), prose(2, 50)
+    rows = [(1, f"{short} end"), (2, None), (2, other), (3, other), *[(2, short)] * 5000]
+    found = find_near_duplicates(frame(spark, "doc_id long, text string", rows))
+    counts = found.groupBy("doc_id", "component_id").count()
+    assert_rows(counts, [(1, 1, 1), (2, 1, 5002), (3, 1, 1)])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert find_near_duplicates(corpus(spark, [])).isEmpty()
