@@ -18,7 +18,7 @@ from tallyframe.llm.quality import apply_quality_rules
 from tallyframe.llm.sampling import in_fold
 from tallyframe.llm.toxicity import learn_lexicon, score_toxicity
 from tallyframe.llm.urls import ALLOW, BLOCK, filter_urls, rule_table, suspect_hosts
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import read_for_all_cores, read_table
 
 # Three sources are favoured; every other one has the weight 1.
 SOURCE_WEIGHTS = {"src0": 4.0, "src1": 3.0, "src2": 2.0}
@@ -38,7 +38,7 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The language of every document, by a model that never saw the ``held_out`` quarter."""
-    documents, held_out = read_table(spark, tables, "documents"), in_fold("doc_id", 4, 2)
+    documents, held_out = read_for_all_cores(spark, tables, "documents"), in_fold("doc_id", 4, 2)
     predicted = identify_language(documents, train_language_model(documents.where(~held_out)))
     return predicted.select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "familiarity", "rejected"
@@ -47,7 +47,7 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's counts and verdict. ``base_failed``: it is short or very repetitive."""
-    judged = apply_quality_rules(read_table(spark, tables, "documents"))
+    judged = apply_quality_rules(read_for_all_cores(spark, tables, "documents"))
     base_failed = F.arrays_overlap("failed_rules", F.lit(["n_words", "repeat_word_share"]))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     verdicts = base_failed.alias("base_failed"), "kept", "failed_rules"
@@ -56,12 +56,12 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Where every piece of every document lies in sequences of at most 2,048 tokens."""
-    return piece_manifest(pack_documents(read_table(spark, tables, "documents")))
+    return piece_manifest(pack_documents(read_for_all_cores(spark, tables, "documents")))
 
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's group of near copies: texts that share 85% of their five-word shingles."""
-    return find_near_duplicates(read_table(spark, tables, "documents"), 0.85)
+    return find_near_duplicates(read_for_all_cores(spark, tables, "documents"), 0.85)
 
 
 def embedding_groups(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,7 +71,7 @@ def embedding_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's toxicity, by a lexicon that never saw the ``held_out`` fifth."""
-    documents, held_out = read_table(spark, tables, "documents"), in_fold("doc_id", 5, 0)
+    documents, held_out = read_for_all_cores(spark, tables, "documents"), in_fold("doc_id", 5, 0)
     lexicon = learn_lexicon(documents, read_table(spark, tables, "labels").where(~held_out))
     scored = score_toxicity(documents, lexicon)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "terms")
@@ -85,6 +85,6 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every page."""
-    pages = read_table(spark, tables, "pages")
+    pages = read_for_all_cores(spark, tables, "pages")
     extracted = extract_main_text(pages, train_extractor(pages))
     return extracted.select("page_id", "url", "text", "n_chars")
