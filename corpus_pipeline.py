@@ -6,6 +6,8 @@ but the last return the columns of their input.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.llm.language import keep_identified, train_language_model
@@ -14,8 +16,8 @@ from tallyframe.llm.near_duplicates import drop_near_duplicates
 from tallyframe.llm.packing import pack_documents
 from tallyframe.llm.quality import keep_passing
 from tallyframe.llm.queries import SOURCE_WEIGHTS
-from tallyframe.session import stage
-from tallyframe.sources.tables import read_table
+from tallyframe.session import build_session, stage
+from tallyframe.sources.tables import read_for_all_cores
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +56,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, each written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_for_all_cores(spark, sf_dir, "documents")
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
