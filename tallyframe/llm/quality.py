@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -50,30 +50,39 @@ RULES = (
 )
 
 
+def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values, sorted, whose key is that of the one before or after them."""
+
+    def in_runs(ordered: Column) -> Column:
+        def has_twin(value: Column, i: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), in_runs)
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a three-word window that occurs more than once.
 
-    Sorting brings equal windows together, so the cost is n log n however long the text is. They
-    sort by their hash first, which is fast, and then by their text, which keeps it exact.
+    Sorting brings equal windows together, so the cost is n log n however long the text is. All are
+    sorted as one number, their hash and their place. The few that share a hash are then sorted by
+    their text, which keeps the count exact.
     """
 
-    def window(at: Column) -> Column:
-        three = words[at], words[at + 1], words[at + 2]
-        return record(hash=F.hash(*three), text=F.concat_ws(" ", *three), at=at)
-
-    def covered(windows: Column) -> Column:
-        like_previous = F.filter(
-            F.sequence(F.lit(1), F.size(windows) - 1),
-            lambda i: windows[i]["text"] == windows[i - 1]["text"],
-        )
-        places = F.transform(
-            like_previous,
-            lambda i: F.array(*[windows[j]["at"] + k for j in (i - 1, i) for k in range(3)]),
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
-
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return F.when(F.size(words) > 3, let(windows, covered)).otherwise(0)
+    def three(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
+
+    def spelled_out(number: Column) -> Column:
+        at = number.bitwiseAND(2**31 - 1).cast("int")
+        return record(text=F.concat_ws(" ", *three(at)), at=at)
+
+    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    numbers = F.transform(starts, lambda at: F.shiftleft(F.xxhash64(*three(at)), 32) + at)
+    suspects = _with_equal_neighbour(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _with_equal_neighbour(F.transform(suspects, spelled_out), lambda each: each["text"])
+    places = F.flatten(F.transform(repeated["at"], lambda at: F.array(at, at + 1, at + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(places))).otherwise(0)
 
 
 def _counts(text: Column, stop_words: Collection[str]) -> Column:
