@@ -178,7 +178,7 @@ def _calibrate(
 def train_language_model(
     documents: DataFrame,
     *,
-    max_rows_per_language: int = 1000,
+    max_rows: int = 4000,
     dimensions: int = 16,
     steps_per_language: int = 4000,
     max_error: float = 0.01,
@@ -187,8 +187,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit a classifier on ``text`` and ``lang``; rows without a label or a letter teach nothing.
 
-    It learns from at most ``max_rows_per_language`` whole texts of each language, drawn by the hash
-    of ``doc_id``. Only their bags of subwords are collected. A fifth of them is kept from training
+    It learns from at most ``max_rows`` whole texts, shared evenly among the languages and drawn by
+    ``doc_id``. Only their bags of subwords are collected. A fifth of them is kept from training
     and calibrates the scores, and two limits. One is the least score at which at most
     ``max_error`` of the accepted short texts are wrong, unless that would cost more than
     ``max_rejection`` of all texts, as wrong labels can make it. The other is a share of known
@@ -197,7 +197,7 @@ def train_language_model(
     labelled = documents.select("doc_id", "text", F.col("lang").cast("string").alias("label"))
     bag = pa.struct([(name, pa.list_(pa.int32())) for name in Bag._fields])
     sample = (
-        sample_per_label(labelled, max_rows_per_language)
+        sample_per_label(labelled, max_rows)
         .select("label", "draw", per_text(lambda: Subwords().bag, bag)("text").alias("bag"))
         .toArrow()
         .sort_by([("label", "ascending"), ("draw", "ascending")])

@@ -2,35 +2,41 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.columns import uniform
 from tallyframe.operators.joins import as_lookup
 
+_ROWS_PER_STRATUM = 50
+
 
-def in_fold(doc_id: Column | str, folds: int, fold: int) -> Column:
+def in_fold(id_column: str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of an id, written as text, leaves the remainder ``fold``."""
-    doc_id = F.col(doc_id) if isinstance(doc_id, str) else doc_id
-    return F.crc32(doc_id.cast("string")) % folds == fold
+    return F.crc32(F.col(id_column).cast("string")) % folds == fold
 
 
 def sample_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows of each non-null ``label``, drawn by the hash of their ``doc_id``.
+    """At most ``max_rows`` rows, with an equal quota for each non-null ``label``.
 
-    Adds ``draw``, by which they were chosen, and ``label_rows``, the label's rows in the input.
-    Rows without an id are left out. Counting reads only labels and ids, and tells what share to
-    let through; so only little more than the sample itself is ever shuffled.
+    They are chosen by ``draw``, an added hash of their ``doc_id``; rows without an id are left out.
+    Counting reads only labels and ids, and tells what share to let through. So little more than
+    the sample itself is shuffled, and it is trimmed in many small strata.
     """
     labelled = rows.dropna(subset=["doc_id", "label"])
-    counts = as_lookup(labelled.groupBy("label").agg(F.count("*").alias("label_rows")))
-    with_slack = max_rows + 5 * max_rows**0.5 + 10
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", *rows.columns))
+    counts = as_lookup(labelled.groupBy("label").count())
+    quota = max_rows // max(counts.count(), 1)
+    strata = max(math.ceil(quota / _ROWS_PER_STRATUM), 1)
+    each = quota // strata
+    stratum = F.pmod(F.xxhash64("doc_id"), F.lit(strata))
+    place = F.row_number().over(Window.partitionBy("label", stratum).orderBy("draw", *rows.columns))
     return (
         labelled.join(counts, "label")
         .withColumn("draw", uniform(F.lit("sample"), "doc_id"))
-        .where(F.col("draw") * F.col("label_rows") < with_slack)
+        .where(F.col("draw") * F.col("count") < strata * (each + 3 * math.sqrt(each) + 5))
         .withColumn("place", place)
-        .where(F.col("place") <= max_rows)
-        .drop("place")
+        .where((F.col("place") <= each) | (F.col("count") <= quota))
+        .drop("place", "count")
     )

@@ -87,8 +87,8 @@ def _sigmoid(logit: np.ndarray | float) -> np.ndarray | float:
 def _training_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """Labelled texts, one of each family of near copies, whose every word would look telling."""
     marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("label"))
-    # Two labels with at most max_rows rows each.
-    chosen = F.broadcast(sample_per_label(marked, max_rows).drop("label_rows"))
+    # At most max_rows ids, whatever the size of the corpus.
+    chosen = F.broadcast(sample_per_label(marked, max_rows))
     family = per_text(lambda: lambda text: shingle_set(text)[:1].tobytes(), pa.binary())
     texts = documents.select("doc_id", "text").join(chosen, "doc_id")
     sample = first_per_key(texts.withColumn("family", family("text")), ["label", "family"], "draw")
@@ -96,8 +96,7 @@ def _training_sample(documents: DataFrame, labels: DataFrame, max_rows: int) ->
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The words and stems that are most significantly, and several times, more frequent in toxic
-    texts."""
+    """The words and stems that are most surely several times more frequent in toxic texts."""
 
     def distinct_words() -> Callable[[str | None], list[str]]:
         folder = Folder()
@@ -152,18 +151,18 @@ def learn_lexicon(
     labels: DataFrame,
     *,
     start: Lexicon | None = None,
-    max_rows_per_label: int = 15_000,
+    max_rows: int = 30_000,
     max_terms: int = 2000,
 ) -> Lexicon:
     """Extend and reweigh a lexicon, by default of ``INSULTS``, to tell what ``labels.toxic`` marks.
 
-    It learns from the whole texts of at most ``max_rows_per_label`` toxic and as many other
-    documents, drawn by the hash of ``doc_id``. Spark counts their words and stems, and picks up to
+    It learns from the whole texts of at most ``max_rows`` documents, up to half of them of each
+    kind, drawn by the hash of ``doc_id``. Spark counts their words and stems, and picks up to
     ``max_terms`` that are typical of toxic texts; only the hits of these are collected, to fit the
     weights. Null labels are ignored. Without examples of both kinds, ``start`` is returned.
     """
     start = start or Lexicon(dict.fromkeys(INSULTS, INSULT_WEIGHT))
-    sample = _training_sample(documents, labels, max_rows_per_label)
+    sample = _training_sample(documents, labels, max_rows)
     if not (learned := _telling_terms(sample, max_terms)):
         return start
     folder = Folder()

@@ -56,6 +56,6 @@ def test_tiles_meet_each_pair_once_unless_both_are_settled(spark):
 def test_a_sample_is_bounded_per_label_and_repeatable(spark):
     label = "CASE WHEN id < 7 THEN 'rare' WHEN id % 2 = 1 THEN 'usual' END AS label"
     rows = spark.range(5000).selectExpr("id AS doc_id", label)
-    sample = sample_per_label(rows, 20).collect()
-    assert Counter(row.label for row in sample) == {"rare": 7, "usual": 20}
-    assert sorted(sample) == sorted(sample_per_label(rows.repartition(3), 20).collect())
+    sample = sample_per_label(rows, 400).collect()
+    assert Counter(row.label for row in sample) == {"rare": 7, "usual": 200}
+    assert sorted(sample) == sorted(sample_per_label(rows.repartition(3), 400).collect())

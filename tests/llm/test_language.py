@@ -25,7 +25,7 @@ def model(spark):
     texts += [(None, "aa"), ("123", "dd"), (prose(0, 40), None)]
     rows = [(doc_id, *text) for doc_id, text in enumerate(texts)]
     documents = frame(spark, SCHEMA, rows)
-    return train_language_model(documents, max_rows_per_language=250)
+    return train_language_model(documents, max_rows=1000)
 
 
 def test_subwords_stay_within_words_and_cover_the_whole_text():
