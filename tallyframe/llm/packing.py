@@ -135,12 +135,15 @@ def pack_documents(
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     total = texts.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(64)))).first()[0]
     groups = math.ceil((total or 1) / group_bytes)
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = texts.mapInArrow(lambda rows: packer.cut(rows, tokenizer), from_arrow_schema(_PIECES))
     own_task = F.when(F.col("repeat") > 0, F.spark_partition_id())
     return (
         pieces.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "start", "repeat", own_task))
         .withColumn("draw", F.xxhash64("draw", "ids"))
-        .withColumn("group", F.pmod("draw", F.lit(groups)))
+        .withColumn("group", F.pmod("draw", F.lit(groups)).cast("int"))
+        # Groups are few and equally large, so hashing them would load the tasks unevenly.
+        .repartitionById(min(groups, tasks), "group")
         .groupBy("group")
         .applyInArrow(lambda group: packer.pack(group), from_arrow_schema(_SEQUENCES))
     )
