@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyframe.functions.text import null_to_blank
-from tallyframe.llm.columns import record
+from tallyframe.llm.columns import record, use_small_batches
 from tallyframe.llm.tokens import Encoder, read_tokenizer
 from tallyframe.operators.joins import as_lookup, join_on
 from tallyframe.operators.ordering import with_positions
@@ -31,7 +31,6 @@ TURN, CONTENT, END = "<turn>", "<content>", "</turn>\n"
 # What follows the "<" of a control string, escaped or not.
 _CONTROL = r"\\*+(?:turn>|content>|/turn>|(?:image|audio|document):)"
 _TO_ESCAPE = re.compile(f"<(?={_CONTROL})")
-_SEGMENTS_PER_STEP = 2000
 
 Part = Mapping[str, Any]
 
@@ -197,14 +196,12 @@ def format_conversations(
         parts = F.array(record(kind=F.lit("text"), text=null_to_blank("text")))
     turn = record(last=F.isnull("turn"), at=F.col("turn"), role=null_to_blank("role"), parts=parts)
     rows = turns.select(F.col("conv_id").cast("long"), turn.alias("turn"))
+    use_small_batches(turns.sparkSession)
     tokenizer = read_tokenizer(tokenizer_path)
 
     def render(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer)
-        for batch in batches:
-            for first in range(0, len(batch), _SEGMENTS_PER_STEP):
-                segments = batch.slice(first, _SEGMENTS_PER_STEP).to_pylist()
-                yield _render(segments, encoder, costs, loss_role)
+        return (_render(batch.to_pylist(), encoder, costs, loss_role) for batch in batches)
 
     return _segments(rows, max_turns).mapInArrow(render, from_arrow_schema(_SEGMENTS))
 

@@ -8,12 +8,16 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyframe.functions.text import quoted
 
+# How much text a task works on at once. Its arrays take up to twenty times as much.
+BYTES_PER_BATCH = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of the struct ``result`` as columns, in place of any with the same names.
@@ -41,6 +45,15 @@ def uniform(*keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send ``BYTES_PER_BATCH`` to Python at a time, unless the session sets a size.
+
+    By default a batch of texts can take 64 MB, several times over, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BYTES_PER_BATCH)
+
+
 def per_text(
     prepare: Callable[[], Callable[[str | None], Any]], result: pa.DataType
 ) -> Callable[[Column | str], Column]:
@@ -51,12 +64,14 @@ def per_text(
         for texts in batches:
             yield pa.array([function(text.as_py()) for text in texts], result)
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(apply, from_arrow_type(result))
 
 
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     """Runs of whole texts with about ``max_bytes`` each, nulls made empty; at least one run."""
     texts = texts.fill_null("")
-    run = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // max_bytes
+    sizes = pc.binary_length(texts).to_numpy()
+    run = (np.cumsum(sizes, dtype=np.int64) - sizes) // max_bytes
     bounds = [0, *(np.flatnonzero(np.diff(run)) + 1), len(texts)]
     return (texts[start:end] for start, end in zip(bounds, bounds[1:]))

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyframe.llm.columns import text_slices
-from tallyframe.llm.tokens import BYTES_PER_BATCH, Encoder, read_tokenizer
+from tallyframe.llm.columns import BYTES_PER_BATCH, text_slices, use_small_batches
+from tallyframe.llm.tokens import Encoder, read_tokenizer
 
 _ORIGIN = [("doc_id", pa.int64()), ("start", pa.int64()), ("doc_tokens", pa.int64())]
 _PIECES = pa.schema([*_ORIGIN, ("repeat", pa.int64()), ("ids", pa.binary())])
@@ -128,6 +128,7 @@ def pack_documents(
     """
     if max_tokens < 1:
         raise ValueError("A sequence must hold at least one token")
+    use_small_batches(documents.sparkSession)
     tokenizer = read_tokenizer(tokenizer_path)
     narrow = max(Encoder(tokenizer).highest_id, end_id) < 2**16
     packer = _Packer(max_tokens, end_id, pad_id, "<u2" if narrow else "<u4")

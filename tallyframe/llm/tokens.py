@@ -11,10 +11,8 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-# How much text to encode at once; the arrays for it take some twenty times as much.
-BYTES_PER_BATCH = 4 * 2**20
 _WORDS_PER_CALL = 128
-_REMEMBERED_BYTES = 48 * 2**20
+_REMEMBERED_BYTES = 32 * 2**20
 
 # Bytes that begin an ASCII letter or digit, or a two-byte character that can't be white space.
 _STARTS_WORD = np.array([bytes([byte]).isalnum() or 0xC3 <= byte <= 0xDF for byte in range(256)])
@@ -117,6 +115,8 @@ class Encoder:
         new_ids = self._encode_words(numbered.dictionary[known:])
         self._words = numbered.dictionary
         self._word_ids = pa.concat_arrays([self._word_ids[:known], new_ids])
+        # These arrays grow a little each time, so Arrow would keep their old blocks in vain.
+        pa.default_memory_pool().release_unused()
         return self._word_ids.take(numbered.indices[known:])
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
