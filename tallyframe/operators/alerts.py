@@ -117,6 +117,10 @@ class Alerts:
         named = alerts.withColumn("_name", F.explode(_names_of_alert()))
         return named.withColumn("field", F.col("_name"))
 
+    def _once_per_field(self, alerts: DataFrame) -> DataFrame:
+        """Each alert once for every ``field``, also if both its names rest on that."""
+        return self._per_field(alerts).drop("_name")
+
     def _values(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """From an alert's stored rows, parts that add up to the ``val`` of each ``_name``."""
         return rows.select(*keys, F.col("field").alias("_name"), F.col("val_sum").alias("val"))
@@ -188,8 +192,8 @@ class Alerts:
         months = F.array(
             MONTH.start(F.col("period_start")), MONTH.start(F.date_sub("period_end", 1))
         )
-        slots = self._per_field(periods.drop("checks", "title")).drop("_name")
-        slots = slots.withColumn("_month", F.explode(months)).distinct()
+        slots = self._once_per_field(periods.drop("checks", "title"))
+        slots = slots.withColumn("_month", F.explode(F.array_distinct(months)))
         # One row per calendar month, however many alerts there are.
         spans = periods.groupBy(MONTH.start(F.col("period_start"))).agg(
             F.min("period_start"), F.max("period_end")
@@ -243,6 +247,9 @@ class IndicatorAlerts(Alerts):
         named = super()._per_field(alerts).drop("field")
         return named.join(self._indicators.fields.toDF("_name", "field"), "_name")
 
+    def _once_per_field(self, alerts: DataFrame) -> DataFrame:
+        return super()._once_per_field(alerts).distinct()
+
     def _values(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         values = self._indicators.query(rows, [Computed(key, F.col(key)) for key in keys])
         named = values.withColumnRenamed("indicator_id", "_name")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.rollup import Measures, combine
 from tallyframe.operators.rows import repeat_rows
-from tallyframe.session import checkpoint
+from tallyframe.session import stage
 
 
 def with_raw(rows: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def with_raw(rows: DataFrame) -> DataFrame:
 
 
 def condense(checked: DataFrame, measures: Measures) -> DataFrame:
-    """Combine checked rows that differ only in their measures, and checkpoint what is left.
+    """Combine checked rows that differ only in their measures, and stage what is left.
 
     Accepted rows give up ``raw`` first, so the result is about as small as their sums. Every output
     of a job can then be derived from it, without reading and parsing the input again.
@@ -29,7 +29,7 @@ def condense(checked: DataFrame, measures: Measures) -> DataFrame:
     rows = checked.withColumns({"raw": raw, "input_rows": F.lit(1)})
     measures = {**measures, "input_rows": F.sum}
     key = [name for name in rows.columns if name not in measures]
-    return checkpoint(combine(rows, key, measures))
+    return stage(combine(rows, key, measures))
 
 
 def accepted(checked: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyframe.functions.numbers import round_half_up
 from tallyframe.functions.text import as_column
 from tallyframe.operators.joins import as_lookup, join_on
 from tallyframe.operators.ordering import with_positions
-from tallyframe.session import checkpoint
+from tallyframe.session import checkpoint, stage
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -45,7 +45,7 @@ def quantile(fraction: float) -> Column:
 
 def series_stats(points: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Size, total, mean, extremes, population spread and quartiles of each group's values."""
-    values = checkpoint(distribution(points, value, by))
+    values = stage(distribution(points, value, by))
     number, weight = F.col("value"), F.col("points")
     total = F.sum(number * weight)
     summary = values.groupBy(*by).agg(
