@@ -9,11 +9,16 @@ from tallyframe.operators.joins import ROWS_PER_KEY_PART, as_lookup
 from tallyframe.session import stage
 
 
+def stage_ids(rows: DataFrame) -> DataFrame:
+    """Stage rows of a few numbers as one file per core, not a tiny one per shuffle partition."""
+    return stage(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def summarize(rows: DataFrame, key: str, min_size: int = 1, **values: Column) -> DataFrame:
     """A staged row for each group of at least ``min_size`` rows: ``group_size`` and aggregates."""
     named = [value.alias(name) for name, value in values.items()]
     groups = rows.groupBy(key).agg(F.count("*").alias("group_size"), *named)
-    return stage(groups.where(F.col("group_size") >= min_size))
+    return stage_ids(groups.where(F.col("group_size") >= min_size))
 
 
 def join_groups(
@@ -37,9 +42,9 @@ def join_groups(
 def tiles(members: DataFrame, key: str, row_id: str, block_share: Column) -> GroupedData:
     """Cut each group into blocks, and group the rows by each pair of blocks that must be compared.
 
-    ``block_share`` is how much of a block a row fills. Rows whose column ``settled`` is true are
-    known to be linked with each other; they get blocks of their own, which never meet. So a large
-    group of near copies costs in proportion to its size.
+    ``block_share`` is how much of a block a row fills. Rows whose column ``settled`` is true
+    needn't be compared with each other; they get blocks of their own, which never meet. So a large
+    group of near copies that are known to be linked costs in proportion to its size.
 
     A tile holds the rows whose ``block`` is ``low`` or ``high``. Any two members of a group, unless
     both are settled, are compared in exactly one: across its two blocks, or within its only one.

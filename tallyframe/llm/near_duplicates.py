@@ -7,7 +7,11 @@
 4. Within a canopy, pairs whose estimate could reach the threshold are verified, unless they are
    connected already. Only a spanning forest leaves the task.
 5. A canopy that is too large for one task is cut into blocks, which each hold the pivot. What is
-   then still apart from the pivot is compared with all the rest, a pair of blocks at a time.
+   then still apart from its largest component is compared with the rest, two blocks at a time.
+
+Shingles that only one text has can't be part of any overlap. Counting them gives each text its
+reach, the size of the largest set that it could be linked with. That bound is exact, and rules out
+most pairs of texts that share a passage or were edited from one original.
 """
 
 from __future__ import annotations
@@ -23,8 +27,8 @@ from xxhash import xxh3_128_digest
 
 from tallyframe.llm import hyperminhash
 from tallyframe.llm.columns import per_text, with_fields
-from tallyframe.llm.components import with_components
-from tallyframe.llm.groups import join_groups, summarize, tiles
+from tallyframe.llm.components import connected_components, with_components
+from tallyframe.llm.groups import join_groups, stage_ids, summarize, tiles
 from tallyframe.operators.joins import as_lookup
 from tallyframe.session import stage
 
@@ -32,7 +36,7 @@ from tallyframe.session import stage
 _BROADCAST_BYTES = 16 * 2**20
 # Short texts count as this long, which limits the texts in a block as well as their size.
 _LEAST_WEIGHT = 1000
-_FOREST = "pivot long, doc_id long, root long"
+_FOREST = "doc_id long, root long"
 
 
 def sketch_documents(documents: DataFrame, shingle_words: int = 5) -> DataFrame:
@@ -60,12 +64,12 @@ def _band_keys(width: int) -> Column:
 def _canopies(sets: DataFrame) -> DataFrame:
     """The ``pivot``, ``doc_id`` and ``n_shingles`` of every member of every canopy."""
     banded = sets.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    members = stage(join_groups(banded, summarize(banded, "bucket", 2), "bucket", "doc_id"))
-    reach = members.groupBy("doc_id").agg(F.sum("group_size").alias("reach"))
-    best = F.min(F.struct(-F.col("reach"), "doc_id"))["doc_id"]
-    pivots = summarize(members.join(reach, "doc_id"), "bucket", pivot=best)
+    members = stage_ids(join_groups(banded, summarize(banded, "bucket", 2), "bucket", "doc_id"))
+    company = members.groupBy("doc_id").agg(F.sum("group_size").alias("company"))
+    best = F.min(F.struct(-F.col("company"), "doc_id"))["doc_id"]
+    pivots = summarize(members.join(company, "doc_id"), "bucket", pivot=best)
     led = join_groups(members.drop("group_size"), pivots, "bucket", "doc_id")
-    return stage(led.select("pivot", "doc_id", "n_shingles").distinct())
+    return stage_ids(led.select("pivot", "doc_id", "n_shingles").distinct())
 
 
 @dataclass(frozen=True)
@@ -83,8 +87,7 @@ class _Linker:
     def within_tile(self, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("block")
         low = np.count_nonzero(tile["block"].to_numpy() == tile["low"].to_numpy())
-        settled = tile["settled"].to_numpy()
-        groups = np.where(settled, len(tile) - 1, np.arange(len(tile)))
+        _, groups = np.unique(tile["component_id"].to_numpy(), return_inverse=True)
         return self._forest(tile, groups, low, 0 if tile["low"][0] == tile["high"][0] else low)
 
     def _forest(self, rows: pa.Table, groups: np.ndarray, firsts: int, seconds: int) -> pa.Table:
@@ -92,10 +95,11 @@ class _Linker:
         sets = [hyperminhash.shingle_set(t.as_py(), self.shingle_words) for t in rows["text"]]
         sizes = np.array([len(shingles) for shingles in sets])
         sketches = np.stack([hyperminhash.sketch(shingles) for shingles in sets])
-        limit, has_words = float(self.threshold), sizes > 0
-        for row in np.flatnonzero(has_words[:firsts]):
-            start = max(row + 1, seconds)
-            others = start + np.flatnonzero(has_words[start:] & (groups[start:] != groups[row]))
+        limit, reach = float(self.threshold), self._reach(sets, sizes)
+        for row in np.flatnonzero(sizes[:firsts]):
+            later = slice(max(row + 1, seconds), None)
+            possible = (sizes[later] <= reach[row]) & (sizes[row] <= reach[later])
+            others = later.start + np.flatnonzero(possible & (groups[later] != groups[row]))
             if not len(others):
                 continue
             estimates, buckets = hyperminhash.estimate_jaccard(
@@ -107,12 +111,19 @@ class _Linker:
                 linked = others[self._verify(sets[row], [sets[other] for other in others])]
                 groups[np.isin(groups, groups[linked])] = groups[row]
 
-        ids, pivots = rows["doc_id"].to_numpy(), rows["pivot"].to_numpy()
+        ids = rows["doc_id"].to_numpy()
         roots = np.full(len(ids), np.iinfo(np.int64).max)
         np.minimum.at(roots, groups, ids)
-        roots[groups[ids == pivots]] = pivots[0]
-        forest = pa.table({"pivot": pivots, "doc_id": ids, "root": roots[groups]})
-        return forest.filter(ids != roots[groups])
+        return pa.table({"doc_id": ids, "root": roots[groups]}).filter(ids != roots[groups])
+
+    def _reach(self, sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+        """Sets of sizes a and b need an overlap of (a + b) t / (1 + t) for a similarity of t."""
+        _, numbers, holders = np.unique(
+            np.concatenate(sets), return_inverse=True, return_counts=True
+        )
+        owners = np.repeat(np.arange(len(sets)), sizes)
+        shared = np.bincount(owners[holders[numbers] > 1], minlength=len(sets))
+        return shared * self.threshold.denominator // self.threshold.numerator + shared - sizes
 
     def _verify(self, shingles: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
         """Which of the other sets reach the threshold with this one, in whole numbers."""
@@ -123,27 +134,53 @@ class _Linker:
         return shared * self.threshold.denominator >= union * self.threshold.numerator
 
 
-def _without_loners(members: DataFrame, linker: _Linker) -> DataFrame:
-    """Drop members that share too few of their shingles with anyone to reach the threshold.
-
-    Texts that only quote a common passage go here, at a cost in proportion to their number.
-    """
+def _with_reach(members: DataFrame, linker: _Linker) -> DataFrame:
+    """Add each member's ``reach`` among all of them, at a cost in proportion to their number."""
 
     def shingles(text: str | None) -> np.ndarray:
         return hyperminhash.shingle_set(text, linker.shingle_words).view(np.int64)
 
-    texts = members.select("doc_id", "n_shingles", "text").distinct()
-    sets = texts.withColumn("set", per_text(lambda: shingles, pa.list_(pa.int64()))("text"))
-    holders = (
-        sets.select("doc_id", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    owned = members.withColumn("owner", F.xxhash64("text"))
+    each = F.explode(per_text(lambda: shingles, pa.list_(pa.int64()))("text")).alias("shingle")
+    unshared = (
+        owned.select("owner", "text")
+        .distinct()
+        .select("owner", each)
         .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size"))
-        .toDF("shingle", "holders", "doc_id", "n_shingles")
+        .agg(F.count("*").alias("holders"), F.min("owner").alias("owner"))
+        .where("holders = 1")
+        .groupBy("owner")
+        .count()
+    )
+    shared, limit = "(n_shingles - coalesce(count, 0))", linker.threshold
+    reach = f"{shared} * {limit.denominator} div {limit.numerator} + {shared} - n_shingles"
+    return owned.join(unshared, "owner", "left").selectExpr(*members.columns, f"{reach} AS reach")
+
+
+def _comparisons(members: DataFrame) -> DataFrame:
+    """The members of large canopies, as the rows of two ``comparison`` groups for ``tiles``.
+
+    A member is strong if it could be linked with a set of its own size. A weak one can only be
+    linked with a smaller, strong one. So the strong are compared among themselves, except within
+    the largest component, and the weak with those strong ones, often none, that are small enough.
+    """
+    size, reach = F.col("n_shingles"), F.col("reach")
+    strong = reach >= size
+    limits = summarize(
+        members,
+        "pivot",
+        least=F.min(F.when(strong, size)),
+        most=F.max(F.when(~strong, reach)),
+        largest=F.max(F.struct("component_size", "component_id"))["component_id"],
+    )
+    rows = join_groups(members, limits, "pivot", "doc_id")
+    meets_weak = F.when(strong, size <= F.col("most")).otherwise(reach >= F.col("least"))
+    kinds = F.array_compact(F.array(F.when(strong, "strong"), F.when(meets_weak, "weak")))
+    in_largest = F.col("component_id") == F.col("largest")
+    settled = F.when(F.col("kind") == "strong", in_largest).otherwise(~strong)
+    return rows.withColumn("kind", F.explode(kinds)).select(
+        *members.columns, F.struct("pivot", "kind").alias("comparison"), settled.alias("settled")
     )
-    unshared = holders.where("holders = 1").groupBy("doc_id", "n_shingles").count()
-    size, limit = F.col("n_shingles").cast("long"), linker.threshold
-    loners = unshared.where((size - F.col("count")) * limit.denominator < size * limit.numerator)
-    return members.join(loners, ["doc_id", "n_shingles"], "left_anti")
 
 
 def _near_links(
@@ -160,20 +197,22 @@ def _near_links(
     is_pivot = F.col("doc_id") == F.col("pivot")
     own_block = F.array(F.pmod(F.xxhash64("doc_id"), "blocks"))
     blocks = F.when(is_pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
-    forest = stage(
+    forest = stage_ids(
         with_texts(members.drop("n_shingles"))
         .select("pivot", "doc_id", "text", F.explode(blocks).alias("block"))
         .groupBy("pivot", "block")
         .applyInArrow(lambda block: linker.within_block(block), _FOREST)
     )
     if sizes.where("blocks > 1").count():
-        with_pivot = forest.where("root = pivot").distinct()
-        marked = members.where("blocks > 1").join(with_pivot, ["pivot", "doc_id"], "left")
-        marked = marked.withColumn("settled", is_pivot | F.isnotnull("root")).drop("root", "blocks")
-        remaining = stage(_without_loners(stage(with_texts(marked)), linker))
-        across = tiles(remaining, "pivot", "doc_id", share)
+        so_far = connected_components(forest)
+        so_far = join_groups(so_far, summarize(so_far, "component_id"), "component_id", "id")
+        known = so_far.withColumnsRenamed({"id": "doc_id", "group_size": "component_size"})
+        marked = members.where("blocks > 1").drop("blocks").join(known, "doc_id", "left")
+        marked = marked.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        measured = stage(_with_reach(stage(with_texts(marked)), linker))
+        across = tiles(_comparisons(measured), "comparison", "doc_id", share)
         forest = forest.union(across.applyInArrow(lambda tile: linker.within_tile(tile), _FOREST))
-    return forest.select("doc_id", "root")
+    return forest
 
 
 def find_near_duplicates(
@@ -229,7 +268,7 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, **options
     """
     found = find_near_duplicates(documents, threshold, **options).dropna(subset="doc_id")
     verdicts = found.groupBy("doc_id", "kept").count()
-    exceptions = stage(verdicts.where("NOT kept OR count > 1"))
+    exceptions = stage_ids(verdicts.where("NOT kept OR count > 1"))
     listed = as_lookup(exceptions.select("doc_id"), _BROADCAST_BYTES)
     whole = documents.select(F.col("doc_id").cast("long"), "text", F.struct("*").alias("row"))
     kept = whole.join(listed, "doc_id", "left_anti").select("row")
