@@ -58,7 +58,7 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 # Every feature is a pair of small whole numbers, and has a range of its own among all features.
 _VALUES = 18
-FEATURES_PER_NODE = 17
+FEATURES_PER_NODE = 18
 FEATURE_COUNT = FEATURES_PER_NODE * _VALUES**2
 
 
@@ -151,14 +151,11 @@ def _relation(forest: Forest, anchor: np.ndarray) -> np.ndarray:
     return np.select(cases, range(len(cases)), len(cases))
 
 
-def _twins(forest: Forest, markup: Markup) -> np.ndarray:
-    """How many children of a node's parent have its tag and, apart from digits, its names."""
+def _families(forest: Forest, markup: Markup) -> np.ndarray:
+    """A number that siblings share if they have the same tag and, apart from digits, names."""
     names = pc.replace_substring_regex(pa.array([node.names for node in forest.nodes]), r"-\d+", "")
     styles = names.dictionary_encode().indices.to_numpy().astype(np.int64) * len(TAG) + markup.tag
-    _, kind, counts = np.unique(
-        forest.parent * (styles.max() + 1) + styles, return_inverse=True, return_counts=True
-    )
-    return counts[kind]
+    return np.unique(forest.parent * (styles.max() + 1) + styles, return_inverse=True)[1]
 
 
 def node_features(forest: Forest) -> np.ndarray:
@@ -179,9 +176,13 @@ def node_features(forest: Forest) -> np.ndarray:
     is_most = plain > np.where(has_headline, 0.3, 0.9) * forest.of_page(plain)
     is_aside = markup.peripheral & ~(is_most & np.isin(to_headline, (1, 8)))
     in_aside = forest.within(is_aside)
+    hint = np.where(markup.peripheral & ~is_aside, HINT["other"], markup.hint)
     prose = (own_chars - own_links) * ~in_aside
     prose_share = forest.below(prose) / np.maximum(forest.of_page(forest.below(prose)), 1)
-    to_core = _relation(forest, _cores(forest, markup, prose, headline))
+    core, family = _cores(forest, markup, prose, headline), _families(forest, markup)
+    to_core, twins = _relation(forest, core), np.bincount(family)[family]
+    # The further sections of an article look like its core, which then lacks the headline.
+    like_core = forest.within((family == family[core]) & (to_headline[core] != 1))
 
     is_article = markup.tagged("article main") & ~in_aside
     has_article = forest.of_page(forest.below(is_article)) > 0
@@ -192,21 +193,22 @@ def node_features(forest: Forest) -> np.ndarray:
     tag = markup.tag
     pairs = [
         (tag, tag[forest.parent]),
-        (tag, markup.hint),
+        (tag, hint),
         (tag, opening),
         (tag, to_core),
         (tag, to_headline),
         (tag, link_share),
         (tag, np.digitize(prose_share, [1e-9, 0.05, 0.2, 0.5, 0.8, 0.999])),
         (tag, np.digitize(chars / blocks, [15, 30, 60, 120, 250])),
-        (tag, np.digitize(_twins(forest, markup), [2, 3]) * 4 + np.digitize(blocks, [2, 4, 10])),
+        (tag, np.digitize(twins, [2, 3]) * 4 + np.digitize(blocks, [2, 4, 10])),
         (tag, block_share(pc.match_substring_regex(texts, _STOCK_PHRASE))),
         (tag, block_share(pc.match_substring_regex(texts, r"[.!?…。][\"”’)]?$"))),
         (to_core, to_headline),
         (to_core, link_share),
+        (to_core, like_core * (1 + has_headline + 2 * markup.hinted("unnamed")[core])),
         (to_core, in_article),
         (to_headline, in_article),
-        (in_aside + 2 * is_aside, markup.hint),
+        (in_aside + 2 * is_aside, hint),
         (in_aside + 2 * (forest.below(forest.column("controls")) > 0), to_core),
     ]
     columns = [(slot * _VALUES + one) * _VALUES + other for slot, (one, other) in enumerate(pairs)]

@@ -73,4 +73,4 @@ def test_the_rules_run_once_without_python_or_a_shuffle(spark):
     for kept in (keep_passing(documents), apply_quality_rules(documents).where("kept")):
         plan = physical_plan(kept)
         assert not re.search("Python|Arrow|Exchange", plan)
-        assert plan.count("sort_array(") == 1
+        assert plan.count("xxhash64(") == 1
