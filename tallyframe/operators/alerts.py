@@ -18,7 +18,7 @@ from tallyframe.functions.calendars import DAY, MONTH, WEEK, Calendar
 from tallyframe.functions.text import is_allowed, null_to_blank
 from tallyframe.operators.formula_sets import Indicators
 from tallyframe.operators.joins import among, as_lookup
-from tallyframe.operators.rollup import roll_up
+from tallyframe.operators.rollup import VALUE_MEASURES, Measures, roll_up
 from tallyframe.plans.calculations import LastDate
 from tallyframe.plans.filters import NO_FILTER, NOTHING, And, Filter, Interval, union
 from tallyframe.plans.groups import Computed, Dimension, Period
@@ -97,6 +97,8 @@ class Alerts:
     empty value is reported only if a filter names that dimension.
     """
 
+    _measures: Measures = {"val_sum": F.sum}
+
     def __init__(self, definitions: DataFrame, columns: StructType) -> None:
         texts = [column.name for column in columns if isinstance(column.dataType, StringType)]
         named = definitions.select(F.explode_outer("filters.dimension"), "dimension_name")
@@ -200,7 +202,7 @@ class Alerts:
         )
         dates = union(Interval(start, end) for _, start, end in spans.collect())
         used = self.keep_facts_used(dates.apply(facts))
-        daily = roll_up(used, ["real_date", *self.dimensions], {"val_sum": F.sum})
+        daily = roll_up(used, ["real_date", *self.dimensions], self._measures)
         rows = (
             daily.withColumn("_month", MONTH.start(F.col("real_date")))
             .join(as_lookup(slots), ["field", "_month"])
@@ -235,6 +237,8 @@ class IndicatorAlerts(Alerts):
     reaches. An alert on one that can't be evaluated is skipped as ``broken_indicator``.
     """
 
+    _measures = VALUE_MEASURES
+
     def __init__(self, definitions: DataFrame, columns: StructType, catalog: DataFrame) -> None:
         super().__init__(definitions, columns)
         self._indicators = Indicators(catalog, definitions.select(F.explode(_names_of_alert())))
