@@ -94,8 +94,9 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
     Adds, or replaces, ``text`` and ``n_chars``, its code points. Character references are decoded,
     white space within a block becomes one space, and blocks are joined in page order by one space.
     Scripts, styles, form controls and hidden elements never count as text. A page that is null,
-    empty or all boilerplate gives empty text; broken markup is read as far as it goes. Each page is
-    judged alone, so repeated rows get the same text.
+    empty or all boilerplate gives empty text. Broken markup is read as far as it goes, and a tag or
+    comment that is cut off is no text. Each page is judged alone, so repeated rows get the same
+    text.
     """
 
     def extract(batch: pa.Array) -> pa.Array:

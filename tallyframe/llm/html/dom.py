@@ -6,10 +6,11 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
-from html.parser import HTMLParser
 
 import numpy as np
 
+from tallyframe.llm.html.scanner import scan
+
 ROOT, TEXT = "#page", "#text"
 # The attribute with which labelled pages mark an element as main content (1) or not (0).
 MARK = "data-main"
@@ -54,62 +55,82 @@ class Node:
     end: int = 0
 
 
-class _Builder(HTMLParser):
+class _Builder:
     """Appends a page's nodes in document order, forgiving unclosed and stray tags."""
 
     def __init__(self, nodes: list[Node]) -> None:
-        super().__init__()
         self.title = ""
         self._nodes, self._open, self._open_tags = nodes, [len(nodes)], Counter()
         self._pieces, self._link_chars = [], 0
         # How many blocks were open where the current link, or hidden block, began; 0 outside one.
         self._link_depth = self._hidden_depth = 0
-        self._unseen: list[str] = []
+        self._unseen, self._unseen_tags = [], Counter()
         nodes.append(Node(ROOT, len(nodes), 0))
 
-    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        values = dict(attributes)
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         self._nodes[self._open[-1]].controls += tag in _CONTROLS
+        if self._unseen and self._leaves_unseen(tag):
+            self._end_unseen()
         if tag in _VOID:
             if tag in ("br", "hr"):
-                self.handle_data(" ")
+                self.text(" ")
         elif self._unseen or tag in _UNSEEN:
-            self._unseen.append(tag)
-        elif _is_block(tag, values):
-            self._start_block(tag, values)
+            self._start_unseen(tag)
+        elif _is_block(tag, attributes):
+            self._start_block(tag, attributes)
         elif tag in ("html", "body"):
-            self._nodes[self._open[0]].mark = values.get(MARK)
-        elif values and _is_hidden(values):
-            self._unseen.append(tag)
-        elif tag == "a" and "href" in values:
+            self._nodes[self._open[0]].mark = attributes.get(MARK)
+        elif attributes and _is_hidden(attributes):
+            self._start_unseen(tag)
+        elif tag == "a" and "href" in attributes:
             self._link_depth = len(self._open)
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in reversed(self._unseen):
-            while self._unseen.pop() != tag:
-                continue
+    def end_tag(self, tag: str) -> None:
+        if self._unseen_tags[tag]:
+            self._end_unseen(tag)
         elif self._open_tags[tag]:
-            self._unseen.clear()
+            self._end_unseen()
             while self._end_block() != tag:
                 continue
         elif tag == "a":
             self._link_depth = 0
+        elif tag == "br":
+            self.text(" ")
         elif tag in BLOCKS:
             self._end_text()
 
-    def handle_data(self, data: str) -> None:
+    def text(self, text: str) -> None:
         if not (self._unseen or self._hidden_depth):
-            self._pieces.append(data)
-            self._link_chars += len(data) if self._link_depth else 0
+            self._pieces.append(text)
+            self._link_chars += len(text) if self._link_depth else 0
         elif self._unseen == ["title"]:
-            self.title += data
+            self.title += text
 
     def close(self) -> None:
-        super().close()
         while self._open:
             self._end_block()
 
-    def _start_block(self, tag: str, values: dict[str, str | None]) -> None:
+    def _start_unseen(self, tag: str) -> None:
+        self._unseen.append(tag)
+        self._unseen_tags[tag] += 1
+
+    def _end_unseen(self, tag: str | None = None) -> None:
+        """End the unseen elements up to the innermost with this tag, or else all of them."""
+        while self._unseen:
+            self._unseen_tags[ended := self._unseen.pop()] -= 1
+            if ended == tag:
+                break
+
+    def _leaves_unseen(self, tag: str) -> bool:
+        """Whether a start tag ends what was left open in the head, a drawing or a paragraph."""
+        outermost = self._unseen[0]
+        if tag not in BLOCKS:
+            return tag == "body" and len(self._open) == 1
+        if outermost == "svg":
+            return not self._unseen_tags["foreignobject"]
+        return outermost not in _UNSEEN and self._nodes[self._open[-1]].tag == "p"
+
+    def _start_block(self, tag: str, attributes: dict[str, str]) -> None:
         self._end_text()
         ended = _IMPLIED_ENDS.get(tag, ())
         while (last := self._nodes[self._open[-1]].tag) == "p" or last in ended:
@@ -118,10 +139,10 @@ class _Builder(HTMLParser):
         self._open.append(len(self._nodes))
         self._open_tags[tag] += 1
         self._nodes.append(node)
-        if values:
-            naming = map(values.get, ("class", "id", "role", "itemprop", "aria-label"))
-            node.names, node.mark = " ".join(filter(None, naming)), values.get(MARK)
-            if not self._hidden_depth and _is_hidden(values):
+        if attributes:
+            naming = map(attributes.get, ("class", "id", "role", "itemprop", "aria-label"))
+            node.names, node.mark = " ".join(filter(None, naming)), attributes.get(MARK)
+            if not self._hidden_depth and _is_hidden(attributes):
                 self._hidden_depth = len(self._open)
 
     def _end_block(self) -> str:
@@ -146,13 +167,13 @@ class _Builder(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
-def _is_block(tag: str, values: dict[str, str | None]) -> bool:
+def _is_block(tag: str, attributes: dict[str, str]) -> bool:
     """Custom elements count too, as does an ``ins`` with a class, the usual slot for adverts."""
-    return tag in BLOCKS or "-" in tag or (tag == "ins" and "class" in values)
+    return tag in BLOCKS or "-" in tag or (tag == "ins" and "class" in attributes)
 
 
-def _is_hidden(values: dict[str, str | None]) -> bool:
-    return "hidden" in values or bool(_HIDING_STYLE.search(values.get("style") or ""))
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 
 
 class Forest:
@@ -163,7 +184,7 @@ class Forest:
         self.titles: list[str] = []
         for html in pages:
             builder = _Builder(self.nodes)
-            builder.feed(html or "")
+            scan(html or "", builder)
             builder.close()
             self.titles.append(" ".join(builder.title.split()))
         self.parent, self.depth, self.end = map(self.column, ("parent", "depth", "end"))

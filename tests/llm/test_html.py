@@ -1,9 +1,12 @@
 """Main-text extraction: exact inference, hand-written pages and unseen layouts, all made up."""
 
+import time
 from itertools import product
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyframe.llm.html import extract_main_text, label_pages, main_texts, train_extractor
@@ -19,6 +22,8 @@ BODY, STORY = f"<p>{FIRST}</p><p>{SECOND}</p>", f"Big news {FIRST} {SECOND}"
 LINKS = "<ul>" + "<li><a href='/x'>Some place</a></li>" * 5 + "</ul>"
 POSTS = f"<div class=c7><div class=c8>Kim</div><p>{OTHER}</p></div>" * 30
 HEAD = "<!DOCTYPE html><head><title>Big news - Site</title><script>a = '</p>'</script></head>"
+SCRAPS = "p div svg script title hidden <p> </div> <!-- <![ <li> <svg>".split()
+SCRAPS += list("<>/!-[]=&#;'\" 9")
 
 PAGES = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article><header><h1>Big
@@ -64,12 +69,36 @@ def test_message_passing_gives_the_exact_marginals():
         ("<div hidden><div>a</div>b</div>c<span style='display: none'>d</span>", ["c"]),
         ("<div><button>a</div>b<select><option>c</select>", ["b"]),
         ("<p hidden>a<p>b<ul><li hidden>c<li>d</ul>", ["b", "d"]),
+        ("<P Title='a > b' x=\"'\">c</br>d<BR/>e</P ><?php f ?>", ["c d e"]),
+        ("<div><textarea></div>a</textarea>b<SCRIPT>'</p>'</Script>c</div>", ["bc"]),
+        ("a<![odd[ b ]]>c<![ d>e<![if !IE]>f<![endif]><!-->g", ["acefg"]),
+        ('<p>a <a href="/cut', ["a"]),
+        ("<p>a <!-- cut <p>b", ["a"]),
+        ("<head><noscript><link></head><body>a", ["a"]),
+        ("<svg><foreignObject><p>a</p></foreignObject><path><p>b", ["b"]),
+        ("<p>a<span hidden>b<p>c", ["a", "c"]),
+        pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \ufffd"], id="long references"),
     ],
 )
 def test_markup_is_read_into_blocks(html, blocks):
     assert [node.text for node in Forest([html]).nodes if node.text] == blocks
 
 
+@settings(database=None, deadline=None, derandomize=True, max_examples=500)
+@given(st.lists(st.sampled_from(SCRAPS), max_size=40))
+def test_any_jumble_of_markup_gives_a_tree(scraps):
+    forest = Forest(["".join(scraps)])
+    assert forest.end[0] == len(forest.nodes)
+    assert (forest.end <= forest.end[forest.parent]).all()
+
+
+@pytest.mark.parametrize("scrap", ["<a ", "<a b='", "<!--", "<![", "</", "<select><option>a</b>"])
+def test_markup_that_is_never_closed_is_read_only_once(scrap):
+    started = time.process_time()
+    assert [node.text for node in Forest(["a" + scrap * 100_000]).nodes if node.text] == ["a"]
+    assert time.process_time() - started < 10
+
+
 @pytest.mark.parametrize("layout", PAGES)
 def test_the_article_is_found_in_hand_written_pages(model, layout):
     assert main_texts([HEAD + PAGES[layout]], model) == [STORY]
