@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.alerts import Alerts, IndicatorAlerts
+from tallyframe.operators.alerts import load_alerts
 from tallyframe.operators.notifications import apply_changes, interval_month, reconcile
 from tallyframe.session import checkpoint_and_measure
 from tallyframe.sources.outputs import Output, Run
@@ -20,10 +20,7 @@ def check_alerts(
 
     With a ``catalog``, alerts watch its indicators; without, they sum raw fields.
     """
-    if catalog is None:
-        alerts = Alerts(definitions, facts.schema)
-    else:
-        alerts = IndicatorAlerts(definitions, facts.schema, catalog)
+    alerts = load_alerts(definitions, facts.schema, catalog)
     periods = alerts.periods(alerts.latest_dates(facts))
     with Run(facts.sparkSession, folder) as run:
         run.write(

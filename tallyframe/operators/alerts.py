@@ -97,7 +97,8 @@ class Alerts:
     empty value is reported only if a filter names that dimension.
     """
 
-    _measures: Measures = {"val_sum": F.sum}
+    # What the alerts need of the facts of one day.
+    measures: Measures = {"val_sum": F.sum}
 
     def __init__(self, definitions: DataFrame, columns: StructType) -> None:
         texts = [column.name for column in columns if isinstance(column.dataType, StringType)]
@@ -202,7 +203,7 @@ class Alerts:
         )
         dates = union(Interval(start, end) for _, start, end in spans.collect())
         used = self.keep_facts_used(dates.apply(facts))
-        daily = roll_up(used, ["real_date", *self.dimensions], self._measures)
+        daily = roll_up(used, ["real_date", *self.dimensions], self.measures)
         rows = (
             daily.withColumn("_month", MONTH.start(F.col("real_date")))
             .join(as_lookup(slots), ["field", "_month"])
@@ -237,7 +238,7 @@ class IndicatorAlerts(Alerts):
     reaches. An alert on one that can't be evaluated is skipped as ``broken_indicator``.
     """
 
-    _measures = VALUE_MEASURES
+    measures = VALUE_MEASURES
 
     def __init__(self, definitions: DataFrame, columns: StructType, catalog: DataFrame) -> None:
         super().__init__(definitions, columns)
@@ -267,6 +268,15 @@ class IndicatorAlerts(Alerts):
         return checked.withColumn("_fault", F.coalesce("_fault", "_broken"))
 
 
+def load_alerts(
+    definitions: DataFrame, columns: StructType, catalog: DataFrame | None = None
+) -> Alerts:
+    """With a ``catalog``, alerts that watch its indicators; without, alerts that sum raw fields."""
+    if catalog is None:
+        return Alerts(definitions, columns)
+    return IndicatorAlerts(definitions, columns, catalog)
+
+
 def _check_passes() -> Column:
     check, (reported, compared) = F.col("check"), map(F.col, VALUES)
     other = _choose(check["kind"], {"THRESHOLD": check["threshold"], "COMPARATIVE": compared})

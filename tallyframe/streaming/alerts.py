@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyframe.operators.alerts import Alerts
+from tallyframe.operators.alerts import load_alerts
 from tallyframe.operators.joins import last_per_key
 from tallyframe.operators.notifications import as_notifications
 from tallyframe.operators.rollup import roll_up
@@ -16,7 +16,6 @@ from tallyframe.sources.outputs import Output, Run
 from tallyframe.streaming.batches import lacks_batch, start
 
 _IDENTITY = ["alert_id", "dimension_value", "period_start"]
-_MEASURES = {"val_sum": F.sum}
 _BUILDS_BEFORE_COMPACTION = 30
 
 
@@ -26,14 +25,21 @@ def notifications(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_alerts(
-    facts: DataFrame, definitions: DataFrame, folder: str, every: str | None = None
+    facts: DataFrame,
+    definitions: DataFrame,
+    folder: str,
+    every: str | None = None,
+    catalog: DataFrame | None = None,
 ) -> StreamingQuery:
     """After each batch, evaluate every alert on all facts so far, and update the ``notifications``.
 
+    With a ``catalog``, alerts watch its indicators; without, they sum raw fields.
+    Only what the alerts need is stored, so alerts on other fields or dimensions need a new folder.
+
     A batch does not read all history again: the latest dates are kept up to date in a small table,
     and only the months that they select are scanned.
     """
-    alerts = Alerts(definitions, facts.schema)
+    alerts = load_alerts(definitions, facts.schema, catalog)
     key = ["real_date", *alerts.dimensions]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -42,8 +48,8 @@ def watch_alerts(
         state = Output(spark, f"{folder}/state")
         if not lacks_batch(state, batch_id):
             return
-        sums = checkpoint(roll_up(batch, key, _MEASURES))
-        received = Datasource(spark, f"{folder}/facts", _MEASURES)
+        sums = checkpoint(roll_up(batch, key, alerts.measures))
+        received = Datasource(spark, f"{folder}/facts", alerts.measures)
         if lacks_batch(received, batch_id):
             received.append(sums, batch_id=batch_id)
         received.compact(fewest_builds=_BUILDS_BEFORE_COMPACTION)

@@ -12,7 +12,7 @@ from tallyframe.sources import datasource, outputs
 from tallyframe.sources.tables import SCHEMAS, text_columns
 from tallyframe.streaming import alerts, ingest
 from tallyframe.streaming.batches import arriving_files
-from tests.helpers import alert, assert_rows, fact, table
+from tests.helpers import alert, assert_rows, catalog, fact, table
 
 
 class Landing:
@@ -111,6 +111,26 @@ def test_late_facts_raise_revise_and_withdraw_notifications(spark, landing, fold
     )
 
 
+def test_late_facts_revise_averages_and_formulas(spark, landing, folder, monkeypatch):
+    entries = catalog(spark, a={"kind": "AVERAGE"}, ratio="a / b")
+    on_ratio = alert(2, "month", left_field="ratio", checks=[("THRESHOLD", ">", 1)])
+    definitions = table(spark, "alert_definitions", alert(1, "month"), on_ratio)
+
+    def start():
+        return alerts.watch_alerts(landing.stream, definitions, folder, catalog=entries)
+
+    def found():
+        return alerts.notifications(spark, folder).select("alert_id", "reported_val", "live")
+
+    landing.deliver(fact("2020-03-20", "a", 10), fact("2020-03-20", "b", 5))
+    start().awaitTermination()
+    assert_rows(found(), [(1, 10, True), (2, 2, True)])
+    landing.deliver(fact("2020-03-20", "a", 1), fact("2020-03-02", "a", 1))
+    stop_after_commit(datasource, start, monkeypatch)
+    start().awaitTermination()
+    assert_rows(found(), [(1, 4, True), (2, 2, False)])
+
+
 def test_one_late_fact_per_month_does_not_rewrite_the_history(spark, landing, folder):
     def deliver(days):
         landing.deliver(*[fact(date(2020, month, day), "f", 1) for month in months for day in days])
