@@ -3,6 +3,10 @@
 The idea is that of Abbas et al., "SemDeDup" (2023). Here each vector visits its few nearest cells,
 so that pairs on either side of a border are found too.
 
+It makes these visits rounded to one byte per component. Rounding turns a vector by a known angle at
+most, so the products of the rounded vectors tell for sure in which cells it has no link. Only to
+the other cells, for most vectors none, does it travel in full, to be compared in double precision.
+
 Vectors within half the threshold's angle of a centre form its ball. Any two of them are linked, by
 the triangle inequality. Their links are counted and never computed, so a large group of near copies
 costs in proportion to its size.
@@ -22,48 +26,53 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyframe.llm.columns import with_fields
 from tallyframe.llm.components import smallest_reachable, with_components
-from tallyframe.llm.groups import tiles
+from tallyframe.llm.groups import ID_LIST_BYTES, has_repeats, tiles
 from tallyframe.llm.kmeans import fit_centres, nearest_centres, unit_rows
+from tallyframe.operators.joins import as_lookup
 from tallyframe.session import stage
 
 _NO_BALL = -1
-_PLACES = pa.struct({"cells": pa.list_(pa.int32()), "ball": pa.int32()})
+_PLACES = pa.struct({"cells": pa.list_(pa.int32()), "ball": pa.int32(), "code": pa.binary()})
+_VISIT = ["id", "cells", "ball", "cell", "settled"]
 
 
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """One finite, non-zero ``vector`` per ``id``."""
-    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    usable = embeddings.where(finite & F.exists("embedding", lambda x: x != 0))
-    by_id = usable.dropna(subset="vec_id").groupBy(F.col("vec_id").cast("long").alias("id"))
-    return by_id.agg(F.min("embedding").alias("vector"))
+    """One finite, non-zero ``vector`` per ``id``. They are shuffled only if an id repeats."""
+    rows = embeddings.selectExpr("bigint(vec_id) AS id", "embedding AS vector").dropna(subset="id")
+    finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
+    usable = rows.where(finite & F.exists("vector", lambda x: x != 0))
+    if has_repeats(rows, "id"):
+        return stage(usable.groupBy("id").agg(F.min("vector").alias("vector")))
+    return usable
 
 
 def _place(vectors: pa.Array, centres: np.ndarray, probes: int, threshold: float) -> pa.Array:
-    """Each vector's ``cells``, and the ``ball`` that it lies in.
+    """Each vector's ``cells``, the ``ball`` that it lies in, and its rounded form as ``code``.
 
     For a vector of an unusual length, the centres are repeated or cut to that length.
     """
     lengths = pc.list_value_length(vectors).to_numpy()
     cells = np.empty((len(vectors), min(probes, len(centres))), np.int32)
-    balls = np.full(len(vectors), _NO_BALL, np.int32)
+    balls, codes = np.full(len(vectors), _NO_BALL, np.int32), np.empty(len(vectors), object)
     ball_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
+        units = unit_rows(vectors.take(rows))
         fitted = centres.take(range(length), axis=1, mode="wrap")
-        cells[rows], best = nearest_centres(unit_rows(vectors.take(rows)), fitted, probes)
+        cells[rows], best = nearest_centres(units, fitted, probes)
         if length == centres.shape[1]:
             balls[rows] = np.where(best >= ball_cosine, cells[rows, 0], _NO_BALL)
-    lists = pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1])
-    return pa.StructArray.from_arrays([lists.cast(_PLACES[0].type), balls], fields=list(_PLACES))
+        rounded = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True))
+        codes[rows] = np.fromiter(map(bytes, rounded.astype(np.int8)), object)
+    lists = pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(_PLACES[0].type)
+    return pa.StructArray.from_arrays([lists, balls, codes], fields=list(_PLACES))
 
 
-def _compare(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each vector with links in this tile: their number, and the least id that they reach."""
-    tile = tile.sort_by("id")
-    ids, balls, blocks = (tile[name].to_numpy() for name in ("id", "ball", "block"))
+def _pairs(tile: pa.Table, vectors: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of the pairs that reach the cosine, and are this tile's to count."""
+    balls, blocks = tile["ball"].to_numpy(), tile["block"].to_numpy()
     low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
-    vectors = unit_rows(tile["vector"])
-    close = vectors[low] @ vectors[high].T >= threshold
+    close = vectors[low] @ vectors[high].T >= cosine
     rows, columns = np.nonzero(np.triu(close, 1) if tile["low"][0] == tile["high"][0] else close)
     left, right = low[rows], high[columns]
 
@@ -73,14 +82,30 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1).T
     for one, other in product(cells, repeat=2):
         counts_here &= (one[left] != other[right]) | (one[left] >= cell)
-    left, right = left[counts_here], right[counts_here]
+    return left[counts_here], right[counts_here]
+
+
+def _screen(tile: pa.Table, threshold: float) -> pa.Table:
+    """The visits of those vectors that, going by their codes, may have a link in this tile."""
+    codes = np.frombuffer(b"".join(tile["code"].to_numpy()), np.int8).reshape(len(tile), -1)
+    length, norms = codes.shape[1], np.linalg.norm(codes, axis=1, keepdims=True)
+    # Each component is off by a half at most, and single precision loses a little per term.
+    turn = math.asin(min(math.sqrt(length) / 2 / norms.min(), 1))
+    cosine = math.cos(min(math.acos(threshold) + 2 * turn, math.pi)) - (length + 4) * 2**-23
+    pairs = _pairs(tile, (codes / norms).astype(np.float32), cosine)
+    return tile.select(_VISIT).filter(np.bincount(np.concatenate(pairs), minlength=len(tile)) > 0)
 
+
+def _compare(tile: pa.Table, threshold: float) -> pa.Table:
+    """For each vector with links in this tile: their number, and the least id that they reach."""
+    tile = tile.sort_by("id")
+    ids, (left, right) = tile["id"].to_numpy(), _pairs(tile, unit_rows(tile["vector"]), threshold)
     links = np.bincount(np.concatenate([left, right]), minlength=len(ids))
     roots = ids[smallest_reachable(len(ids), left, right)]
     return pa.table({"id": ids, "links": links, "root": roots}).filter(links > 0)
 
 
-def _links(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+def _links(vectors: DataFrame, placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Rows of ``id``, some of its ``links``, and a ``root`` that they connect it with."""
     # Both broadcasts have at most one row per centre.
     in_balls = placed.where(F.col("ball") != _NO_BALL)
@@ -88,7 +113,7 @@ def _links(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     balls = in_balls.groupBy("ball").agg(others, F.min("id").alias("root"))
     by_ball = in_balls.join(F.broadcast(balls), "ball").select("id", "links", "root")
 
-    visits = placed.withColumn("number", F.explode("cells"))
+    visits, share = placed.withColumn("number", F.explode("cells")), F.lit(1 / block_rows)
     largest = F.mode("ball", deterministic=True).alias("largest")
     largest_balls = visits.where(F.col("ball") != _NO_BALL).groupBy("number").agg(largest)
     members = visits.join(F.broadcast(largest_balls), "number", "left").select(
@@ -96,7 +121,11 @@ def _links(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
         F.struct("length", "number").alias("cell"),
         F.col("ball").eqNullSafe(F.col("largest")).alias("settled"),
     )
-    by_product = tiles(members, "cell", "id", F.lit(1 / block_rows)).applyInArrow(
+    suspects = tiles(members, "cell", "id", share).applyInArrow(
+        lambda tile: _screen(tile, threshold), members.select(*_VISIT).schema
+    )
+    in_full = stage(vectors.join(as_lookup(suspects.distinct(), ID_LIST_BYTES), "id"))
+    by_product = tiles(in_full, "cell", "id", share).applyInArrow(
         lambda tile: _compare(tile, threshold), "id long, links long, root long"
     )
     return stage(by_ball.union(by_product))
@@ -122,7 +151,8 @@ def find_embedding_duplicates(
     ``probes`` nearest cells. No link is below the threshold, and one is missed only if its vectors
     share no cell. By default the probes grow with the logarithm of the cells, which finds 97% of
     the pairs right at a cosine of 0.9 even among vectors without any clusters. Cells of any size
-    are compared in full, ``block_rows`` by ``block_rows``.
+    are compared in full, ``block_rows`` by ``block_rows``. ``embeddings`` is read several times
+    instead of being copied, and must not change meanwhile.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     So does a row without an id, which is kept with a null component. Vectors of different lengths
@@ -131,7 +161,7 @@ def find_embedding_duplicates(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     ids = embeddings.select(F.col("vec_id").cast("long"))
-    vectors = stage(_usable_vectors(embeddings).withColumn("length", F.size("vector")))
+    vectors = _usable_vectors(embeddings).withColumn("length", F.size("vector"))
     usual = vectors.groupBy("length").count().orderBy(F.desc("count"), "length").first()
     if usual is None:
         links = vectors.selectExpr("id", "0L AS links", "id AS root")
@@ -146,7 +176,7 @@ def find_embedding_duplicates(
             return _place(batch, centres, probes, threshold)
 
         placed = with_fields(vectors, F.arrow_udf(place, from_arrow_type(_PLACES))("vector"))
-        links = _links(stage(placed), threshold, block_rows)
+        links = _links(vectors.drop("length"), stage(placed.drop("vector")), threshold, block_rows)
 
     totals = links.groupBy(F.col("id").alias("vec_id")).agg(F.sum("links").alias("n_links"))
     counted = ids.join(totals, "vec_id", "left").fillna(0, "n_links")

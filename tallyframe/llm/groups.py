@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from tallyframe.operators.joins import ROWS_PER_KEY_PART, as_lookup
 from tallyframe.session import stage
 
+# Lists of ids grow with the corpus. Beyond this size they are joined by a shuffle.
+ID_LIST_BYTES = 16 * 2**20
+
+
+def has_repeats(rows: DataFrame, key: str) -> bool:
+    """Whether two rows have the same non-null key. Only the keys are shuffled."""
+    return rows.groupBy(key).count().dropna().where("count > 1").count() > 0
+
 
 def stage_ids(rows: DataFrame) -> DataFrame:
     """Stage rows of a few numbers as one file per core, not a tiny one per shuffle partition."""

@@ -28,12 +28,17 @@ from xxhash import xxh3_128_digest
 from tallyframe.llm import hyperminhash
 from tallyframe.llm.columns import per_text, with_fields
 from tallyframe.llm.components import connected_components, with_components
-from tallyframe.llm.groups import join_groups, stage_ids, summarize, tiles
+from tallyframe.llm.groups import (
+    ID_LIST_BYTES,
+    has_repeats,
+    join_groups,
+    stage_ids,
+    summarize,
+    tiles,
+)
 from tallyframe.operators.joins import as_lookup
 from tallyframe.session import stage
 
-# Lists of ids grow with the corpus. Beyond this size they are joined by a shuffle.
-_BROADCAST_BYTES = 16 * 2**20
 # Short texts count as this long, which limits the texts in a block as well as their size.
 _LEAST_WEIGHT = 1000
 _FOREST = "doc_id long, root long"
@@ -189,7 +194,7 @@ def _near_links(
     """Verified links, ``doc_id`` and ``root``, that connect whatever is linked within a canopy."""
 
     def with_texts(members: DataFrame) -> DataFrame:
-        return texts.join(as_lookup(members, _BROADCAST_BYTES), "doc_id")
+        return texts.join(as_lookup(members, ID_LIST_BYTES), "doc_id")
 
     share = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)) / block_shingles
     sizes = summarize(canopies, "pivot", blocks=F.ceil(F.sum(share)))
@@ -255,8 +260,7 @@ def find_near_duplicates(
         .agg(F.min("doc_id").alias("doc_id"))
     )
     # Repeats of a row would all follow their id into one block.
-    has_repeats = not sketches.groupBy("doc_id").count().dropna().where("count > 1").isEmpty()
-    texts = _texts(documents).distinct() if has_repeats else _texts(documents)
+    texts = _texts(documents).distinct() if has_repeats(sketches, "doc_id") else _texts(documents)
     near = _near_links(texts, _canopies(sets), _Linker(limit, shingle_words), block_shingles)
     return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", copies.union(near))
 
@@ -269,7 +273,7 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, **options
     found = find_near_duplicates(documents, threshold, **options).dropna(subset="doc_id")
     verdicts = found.groupBy("doc_id", "kept").count()
     exceptions = stage_ids(verdicts.where("NOT kept OR count > 1"))
-    listed = as_lookup(exceptions.select("doc_id"), _BROADCAST_BYTES)
+    listed = as_lookup(exceptions.select("doc_id"), ID_LIST_BYTES)
     whole = documents.select(F.col("doc_id").cast("long"), "text", F.struct("*").alias("row"))
     kept = whole.join(listed, "doc_id", "left_anti").select("row")
     if (repeated := exceptions.where("kept")).count():

@@ -51,6 +51,17 @@ def test_every_link_of_a_hot_group_is_counted_once(spark, block_rows):
     assert_rows(find_embedding_duplicates(table, block_rows=block_rows), by_brute_force(vectors))
 
 
+@pytest.mark.parametrize("length", [3, 64, 768])
+def test_rounding_neither_loses_nor_adds_a_link(spark, length):
+    draw = np.random.default_rng(2)
+    # Heavy tails give each vector one large component, so the others are rounded coarsely.
+    originals = unit(draw.standard_cauchy(size=(150, length)))
+    twins = turned(originals, np.tile([0.9 + 1e-12, 0.9 - 1e-12], 75), draw)
+    vectors = np.concatenate([originals, twins])
+    table = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+    assert_rows(find_embedding_duplicates(table, probes=len(vectors)), by_brute_force(vectors))
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0, 0], [0, 0], [1, None], [1, math.nan], [math.inf, 1], [-math.inf, 1]]
     rows = [
