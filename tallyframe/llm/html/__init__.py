@@ -23,7 +23,7 @@ from tallyframe.llm.html.tree_model import (
     TreeModel,
     fit_tree_model,
 )
-from tallyframe.llm.sampling import sample_per_label
+from tallyframe.llm.sampling import sample_rows
 
 _PAGES_PER_BATCH = 40
 _HTML_BYTES_PER_FOREST = 2**20
@@ -71,9 +71,8 @@ def train_extractor(
     doesn't belong within it. One without marks teaches what its semantic markup makes certain, if
     anything. To these come ``layouts`` generated pages, so any table will do, even an empty one.
     """
-    candidates = pages.select(F.col("page_id").alias("doc_id"), F.lit(0).alias("label"), "html")
-    sample = sample_per_label(candidates, max_pages).select("draw", "html").dropna()
-    examples = labelled_layouts(layouts, seed) + [row.html for row in sorted(sample.collect())]
+    sample = sample_rows(pages.select("page_id", "html"), "page_id", max_pages)
+    examples = labelled_layouts(layouts, seed) + [row.html for row in sample.collect() if row.html]
     batches = math.ceil(len(examples) / _PAGES_PER_BATCH)
     return fit_tree_model([label_pages(examples[first::batches]) for first in range(batches)])
 

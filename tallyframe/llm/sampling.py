@@ -18,6 +18,18 @@ def in_fold(id_column: str, folds: int, fold: int) -> Column:
     return F.crc32(F.col(id_column).cast("string")) % folds == fold
 
 
+def _with_margin(count: int) -> float:
+    """How many rows to expect of a random draw, so that it nearly always has ``count``."""
+    return count + 3 * math.sqrt(count) + 5
+
+
+def sample_rows(rows: DataFrame, id_column: str, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows, chosen and ordered by a hash of their id, which isn't null."""
+    known, draw = rows.dropna(subset=id_column), uniform(F.lit("sample"), id_column)
+    drawn = known.where(draw * known.count() < _with_margin(max_rows))
+    return drawn.orderBy(draw, *rows.columns).limit(max_rows)
+
+
 def sample_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows, with an equal quota for each non-null ``label``.
 
@@ -35,7 +47,7 @@ def sample_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
     return (
         labelled.join(counts, "label")
         .withColumn("draw", uniform(F.lit("sample"), "doc_id"))
-        .where(F.col("draw") * F.col("count") < strata * (each + 3 * math.sqrt(each) + 5))
+        .where(F.col("draw") * F.col("count") < strata * _with_margin(each))
         .withColumn("place", place)
         .where((F.col("place") <= each) | (F.col("count") <= quota))
         .drop("place", "count")

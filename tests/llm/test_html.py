@@ -118,6 +118,12 @@ def test_marks_teach_the_model_a_sites_own_ways(spark, model):
     assert main_texts([page.format("", "")], train_extractor(marked, layouts=0)) == [STORY]
 
 
+def test_training_draws_its_pages_without_a_join(spark, executed_steps):
+    train_extractor(frame(spark, SCHEMA, enumerate([BODY] * 200)), max_pages=5, layouts=0)
+    steps = executed_steps()
+    assert steps and not [step for step in steps if "Join" in step]
+
+
 def test_odd_pages_and_clashing_columns(spark, model):
     cases = [
         *((html, "") for html in (None, "", "<script>never closed", f"<nav>{LINKS}</nav>")),
