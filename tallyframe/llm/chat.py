@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyframe.functions.text import null_to_blank
-from tallyframe.llm.columns import record, use_small_batches
+from tallyframe.llm.columns import record, use_small_batches, valid_text
 from tallyframe.llm.tokens import Encoder, read_tokenizer
 from tallyframe.operators.joins import as_lookup, join_on
 from tallyframe.operators.ordering import with_positions
@@ -193,8 +193,9 @@ def format_conversations(
     then content, and repeated rows are repeated turns. Rows without an id are one conversation.
     """
     if parts is None:
-        parts = F.array(record(kind=F.lit("text"), text=null_to_blank("text")))
-    turn = record(last=F.isnull("turn"), at=F.col("turn"), role=null_to_blank("role"), parts=parts)
+        parts = F.array(record(kind=F.lit("text"), text=null_to_blank(valid_text("text"))))
+    role = null_to_blank(valid_text("role"))
+    turn = record(last=F.isnull("turn"), at=F.col("turn"), role=role, parts=parts)
     rows = turns.select(F.col("conv_id").cast("long"), turn.alias("turn"))
     use_small_batches(turns.sparkSession)
     tokenizer = read_tokenizer(tokenizer_path)

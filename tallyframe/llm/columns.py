@@ -54,9 +54,14 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BYTES_PER_BATCH)
 
 
+def valid_text(name: str) -> Column:
+    """A column as text that Python can decode: bytes that aren't UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
+
+
 def per_text(
     prepare: Callable[[], Callable[[str | None], Any]], result: pa.DataType
-) -> Callable[[Column | str], Column]:
+) -> Callable[[str], Column]:
     """A column function over Arrow batches of texts. Each task calls ``prepare`` once to get it."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -65,7 +70,7 @@ def per_text(
             yield pa.array([function(text.as_py()) for text in texts], result)
 
     use_small_batches(SparkSession.active())
-    return F.arrow_udf(apply, from_arrow_type(result))
+    return lambda name: F.arrow_udf(apply, from_arrow_type(result))(valid_text(name))
 
 
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:

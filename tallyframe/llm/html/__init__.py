@@ -10,7 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.columns import let, record, text_slices, use_small_batches, with_fields
+from tallyframe.llm.columns import (
+    let,
+    record,
+    text_slices,
+    use_small_batches,
+    valid_text,
+    with_fields,
+)
 from tallyframe.llm.html.dom import Forest
 from tallyframe.llm.html.features import Markup, headlines
 from tallyframe.llm.html.layouts import labelled_layouts
@@ -104,6 +111,6 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
         return pa.array(texts, pa.string())
 
     use_small_batches(pages.sparkSession)
-    extracted = F.arrow_udf(extract, "string")(F.col("html").cast("string"))
+    extracted = F.arrow_udf(extract, "string")(valid_text("html"))
     counted = let(extracted, lambda text: record(text=text, n_chars=F.length(text).cast("long")))
     return with_fields(pages, counted)

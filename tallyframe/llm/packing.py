@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyframe.llm.columns import BYTES_PER_BATCH, text_slices, use_small_batches
+from tallyframe.llm.columns import BYTES_PER_BATCH, text_slices, use_small_batches, valid_text
 from tallyframe.llm.tokens import Encoder, read_tokenizer
 
 _ORIGIN = [("doc_id", pa.int64()), ("start", pa.int64()), ("doc_tokens", pa.int64())]
@@ -137,6 +137,7 @@ def pack_documents(
     total = texts.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(64)))).first()[0]
     groups = math.ceil((total or 1) / group_bytes)
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = texts.withColumn("text", valid_text("text"))
     pieces = texts.mapInArrow(lambda rows: packer.cut(rows, tokenizer), from_arrow_schema(_PIECES))
     own_task = F.when(F.col("repeat") > 0, F.spark_partition_id())
     return (
