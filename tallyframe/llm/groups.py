@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyframe.operators.joins import ROWS_PER_KEY_PART, as_lookup
+from tallyframe.operators.rows import spread
 from tallyframe.session import stage
 
 # Lists of ids grow with the corpus. Beyond this size they are joined by a shuffle.
 ID_LIST_BYTES = 16 * 2**20
+# Rows that are repeated more often than this have their copies made by several tasks.
+COPIES_PER_CHUNK = 64
 
 
 def has_repeats(rows: DataFrame, key: str) -> bool:
@@ -17,16 +20,41 @@ def has_repeats(rows: DataFrame, key: str) -> bool:
     return rows.groupBy(key).count().dropna().where("count > 1").count() > 0
 
 
-def stage_ids(rows: DataFrame) -> DataFrame:
-    """Stage rows of a few numbers as one file per core, not a tiny one per shuffle partition."""
-    return stage(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+def count_equal_rows(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Each distinct row with its number of ``copies``, and a bound on that number.
 
+    If no ``doc_id`` repeats, nothing but the ids is shuffled.
+    """
+    most = rows.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 1
+    if most == 1:
+        return rows.withColumn("copies", F.lit(1).cast("long")), most
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), most
+
+
+def with_copy_numbers(counted: DataFrame, most_copies: float) -> DataFrame:
+    """Replace ``copies``, at least 1 and hardly above ``most_copies``, by ``numbers`` from 0.
 
-def summarize(rows: DataFrame, key: str, min_size: int = 1, **values: Column) -> DataFrame:
-    """A staged row for each group of at least ``min_size`` rows: ``group_size`` and aggregates."""
+    A row with many copies becomes several rows in different tasks, each with some of the numbers.
+    """
+    copies, first = F.col("copies"), F.col("first")
+    chunks = counted.withColumn("first", F.lit(0).cast("long"))
+    last = copies - 1
+    if most_copies > COPIES_PER_CHUNK:
+        starts = F.explode(F.sequence(first, last, F.lit(COPIES_PER_CHUNK)))
+        dealt = spread(chunks.where(copies > COPIES_PER_CHUNK).withColumn("first", starts))
+        chunks = chunks.where(copies <= COPIES_PER_CHUNK).unionByName(dealt)
+        last = F.least(last, first + COPIES_PER_CHUNK - 1)
+    return chunks.withColumn("numbers", F.sequence(first, last)).drop("copies", "first")
+
+
+def summarize(
+    rows: DataFrame, key: str, having: Column | None = None, **values: Column
+) -> DataFrame:
+    """A staged row for each group, or each that meets ``having``: ``group_size`` and aggregates."""
     named = [value.alias(name) for name, value in values.items()]
-    groups = rows.groupBy(key).agg(F.count("*").alias("group_size"), *named)
-    return stage_ids(groups.where(F.col("group_size") >= min_size))
+    is_wanted = (F.lit(True) if having is None else having).alias("is_wanted")
+    groups = rows.groupBy(key).agg(F.count("*").alias("group_size"), *named, is_wanted)
+    return stage(groups.where("is_wanted").drop("is_wanted"))
 
 
 def join_groups(
@@ -39,7 +67,7 @@ def join_groups(
     """
     parts = F.ceil(F.col("group_size") / part_size)
     large = groups.where(F.col("group_size") > part_size).select(key, parts.alias("parts"))
-    if not large.count():
+    if large.isEmpty():
         return rows.join(groups, key)
     part = F.pmod(F.xxhash64(row_id), F.coalesce("parts", F.lit(1)))
     dealt = rows.join(as_lookup(large), key, "left").withColumn("part", part).drop("parts")

@@ -9,14 +9,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from tallyframe.functions.text import quoted
-from tallyframe.llm.columns import uniform
+from tallyframe.functions.text import as_column, quoted
+from tallyframe.llm.columns import record, uniform
+from tallyframe.llm.groups import count_equal_rows, with_copy_numbers
 from tallyframe.operators.joins import join_many_to_one, with_statistics
 from tallyframe.session import checkpoint, checkpoint_and_measure
 
-# Documents that are repeated more often than this have their copies made by several tasks.
-COPIES_PER_CHUNK = 64
 _USED = ("doc_id", "text", "source")
 
 
@@ -64,20 +64,19 @@ def _poisson_tables(means: pa.Array) -> pa.Array:
     return pa.array([poisson_table(mean) for mean in means.to_pylist()], kind)
 
 
-def _replicate(counted: DataFrame, highest_rate: float, tasks: int) -> DataFrame:
-    """One row per copy, with its ``copy_no``. Often repeated documents are dealt out in chunks."""
-    last = F.col("copies") - 1
-    chunks = counted.withColumns({"first": F.lit(0).cast("long"), "last": last})
-    if highest_rate > COPIES_PER_CHUNK:
-        often = F.col("rate") > COPIES_PER_CHUNK
-        dealt = (
-            chunks.where(often)
-            .withColumn("first", F.explode(F.sequence("first", "last", F.lit(COPIES_PER_CHUNK))))
-            .withColumn("last", F.least("last", F.col("first") + COPIES_PER_CHUNK - 1))
-            .repartition(tasks, "identity", "first")
-        )
-        chunks = chunks.where(~often).unionByName(dealt)
-    return chunks.withColumn("copy_no", F.explode(F.sequence("first", "last")))
+def _occurrences(documents: DataFrame, seed: int) -> DataFrame:
+    """Each whole ``row`` with an ``identity``: a hash of it and of its number among equal rows."""
+    # Spark doesn't hash maps, so nested values go by their text.
+    values = [
+        as_column(name) if isinstance(column.dataType, AtomicType) else as_column(name).cast("string")
+        for name, column in zip(documents.columns, documents.schema)
+    ]
+    content = F.xxhash64(F.lit(seed), *values).alias("content")
+    rows = with_copy_numbers(
+        *count_equal_rows(documents.select("doc_id", F.struct("*").alias("row"), content))
+    )
+    numbered = rows.select("row", "content", F.explode("numbers").alias("number"))
+    return numbered.select("row", F.xxhash64("content", "number").alias("identity"))
 
 
 def mix_sources(
@@ -98,8 +97,9 @@ def mix_sources(
     empty.
 
     A document's number of copies is Poisson distributed around its source's rate. It is drawn by
-    inverting that distribution at a hash of ``seed`` and ``doc_id`` (of the text, if the id is
-    null), so it doesn't depend on partitions or retries. Repeated rows each get that number.
+    inverting that distribution at a hash of ``seed`` and the whole row, so it doesn't depend on
+    partitions or retries. Repeated rows are numbered, and each has a draw of its own; ids may be
+    null. A very long text weighs by its length and is copied whole. No rows give an empty mix.
 
     Adds, or replaces, ``target_share``, ``rate``, ``copy_no`` from 0 and ``shuffle_key`` in
     [0, 1). Rows are sorted by that key, within and across partitions.
@@ -113,9 +113,8 @@ def mix_sources(
     )
 
     added = ("target_share", "rate", "copy_no", "shuffle_key")
-    identity = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), F.col("text")))
-    whole = F.struct("*").alias("row")
-    rows = documents.drop(*added).select(whole, key, identity.alias("identity"))
+    rows = _occurrences(documents.drop(*added), seed)
+    rows = rows.withColumn("key", record(source=F.col("row.source")))
     below = F.filter("poisson.cumulative", lambda share: share <= uniform("identity"))
     counted = (
         join_many_to_one(rows, rates, "key", "identity")
@@ -127,7 +126,8 @@ def mix_sources(
     # The keys are uniform, so even ranges are known without the sampling pass of a sort.
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        _replicate(counted, highest_rate or 0.0, tasks)
+        with_copy_numbers(counted, highest_rate or 0.0)
+        .withColumn("copy_no", F.explode("numbers"))
         .withColumn("shuffle_key", uniform("identity", "copy_no"))
         .select("row.*", *added)
         .repartitionById(tasks, (F.col("shuffle_key") * tasks).cast("int"))

@@ -28,14 +28,7 @@ from xxhash import xxh3_128_digest
 from tallyframe.llm import hyperminhash
 from tallyframe.llm.columns import per_text, with_fields
 from tallyframe.llm.components import connected_components, with_components
-from tallyframe.llm.groups import (
-    ID_LIST_BYTES,
-    has_repeats,
-    join_groups,
-    stage_ids,
-    summarize,
-    tiles,
-)
+from tallyframe.llm.groups import ID_LIST_BYTES, has_repeats, join_groups, summarize, tiles
 from tallyframe.operators.joins import as_lookup
 from tallyframe.session import stage
 
@@ -69,12 +62,13 @@ def _band_keys(width: int) -> Column:
 def _canopies(sets: DataFrame) -> DataFrame:
     """The ``pivot``, ``doc_id`` and ``n_shingles`` of every member of every canopy."""
     banded = sets.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    members = stage_ids(join_groups(banded, summarize(banded, "bucket", 2), "bucket", "doc_id"))
+    shared = summarize(banded, "bucket", F.count("*") > 1)
+    members = stage(join_groups(banded, shared, "bucket", "doc_id"))
     company = members.groupBy("doc_id").agg(F.sum("group_size").alias("company"))
     best = F.min(F.struct(-F.col("company"), "doc_id"))["doc_id"]
     pivots = summarize(members.join(company, "doc_id"), "bucket", pivot=best)
     led = join_groups(members.drop("group_size"), pivots, "bucket", "doc_id")
-    return stage_ids(led.select("pivot", "doc_id", "n_shingles").distinct())
+    return stage(led.select("pivot", "doc_id", "n_shingles").distinct())
 
 
 @dataclass(frozen=True)
@@ -202,13 +196,13 @@ def _near_links(
     is_pivot = F.col("doc_id") == F.col("pivot")
     own_block = F.array(F.pmod(F.xxhash64("doc_id"), "blocks"))
     blocks = F.when(is_pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
-    forest = stage_ids(
+    forest = stage(
         with_texts(members.drop("n_shingles"))
         .select("pivot", "doc_id", "text", F.explode(blocks).alias("block"))
         .groupBy("pivot", "block")
         .applyInArrow(lambda block: linker.within_block(block), _FOREST)
     )
-    if sizes.where("blocks > 1").count():
+    if not sizes.where("blocks > 1").isEmpty():
         so_far = connected_components(forest)
         so_far = join_groups(so_far, summarize(so_far, "component_id"), "component_id", "id")
         known = so_far.withColumnsRenamed({"id": "doc_id", "group_size": "component_size"})
@@ -240,6 +234,7 @@ def find_near_duplicates(
 
     A text that is null or has no word is linked with nothing. So is a row without an id, which is
     kept with a null component. Rows with the same id are one document, and get the same component.
+    No rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -249,7 +244,7 @@ def find_near_duplicates(
     sketches = stage(sketches.withColumn("buckets", buckets).drop("registers"))
 
     usable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    originals = summarize(usable, "digest", 2, root=F.min("doc_id"))
+    originals = summarize(usable, "digest", F.count("*") > 1, root=F.min("doc_id"))
     copies = join_groups(usable, originals, "digest", "doc_id").select("doc_id", "root")
 
     # A set of n shingles is at best n / (n + 1) like a different one.
@@ -272,11 +267,11 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, **options
     """
     found = find_near_duplicates(documents, threshold, **options).dropna(subset="doc_id")
     verdicts = found.groupBy("doc_id", "kept").count()
-    exceptions = stage_ids(verdicts.where("NOT kept OR count > 1"))
+    exceptions = stage(verdicts.where("NOT kept OR count > 1"))
     listed = as_lookup(exceptions.select("doc_id"), ID_LIST_BYTES)
     whole = documents.select(F.col("doc_id").cast("long"), "text", F.struct("*").alias("row"))
     kept = whole.join(listed, "doc_id", "left_anti").select("row")
-    if (repeated := exceptions.where("kept")).count():
+    if not (repeated := exceptions.where("kept")).isEmpty():
         rows = whole.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
         kept = kept.union(rows.agg(F.min_by("row", F.struct("text"))).drop("doc_id"))
     return kept.select("row.*")

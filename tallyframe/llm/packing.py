@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -15,10 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyframe.llm.columns import BYTES_PER_BATCH, text_slices, use_small_batches, valid_text
+from tallyframe.llm.groups import count_equal_rows, with_copy_numbers
 from tallyframe.llm.tokens import Encoder, read_tokenizer
 
 _ORIGIN = [("doc_id", pa.int64()), ("start", pa.int64()), ("doc_tokens", pa.int64())]
-_PIECES = pa.schema([*_ORIGIN, ("repeat", pa.int64()), ("ids", pa.binary())])
+_PIECES = pa.schema(
+    [*_ORIGIN, ("numbers", pa.list_(pa.int64())), ("id_bytes", pa.int8()), ("ids", pa.binary())]
+)
 _PLACED = pa.struct([*_ORIGIN, ("length", pa.int64()), ("offset", pa.int64())])
 _SEQUENCES = pa.schema(
     [
@@ -29,6 +31,8 @@ _SEQUENCES = pa.schema(
     ]
 )
 _SEQUENCES_PER_GROUP = 2**32
+# A group wastes about half a sequence, so it should have text for some dozens.
+_LEAST_GROUP_BYTES_PER_TOKEN = 128
 
 
 def first_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[list[int]]:
@@ -56,34 +60,33 @@ def first_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[list[int
 
 @dataclass(frozen=True)
 class _Packer:
-    """The two steps on either side of the shuffle. Ids travel as the narrow ``id_type``."""
+    """The two steps on either side of the shuffle. Ids travel in two bytes each if they fit."""
 
     max_tokens: int
     end_id: int
     pad_id: int
-    id_type: str
 
     def cut(self, batches: Iterable[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-        encoder, seen = Encoder(tokenizer), Counter()
-        end = np.array([self.end_id], self.id_type)
+        encoder = Encoder(tokenizer)
+        end = np.array([self.end_id], "<u2" if max(encoder.highest_id, self.end_id) < 2**16 else "<u4")
         for batch in batches:
-            doc_ids = iter(batch["doc_id"].to_pylist())
+            owners = zip(batch["doc_id"].to_pylist(), batch["numbers"].to_pylist())
             for texts in text_slices(batch["text"], BYTES_PER_BATCH):
                 all_ids, bounds = encoder.encode(texts)
                 pieces = []
-                for first, stop, doc_id in zip(bounds, bounds[1:], doc_ids):
-                    ids = np.concatenate([all_ids[first:stop].astype(self.id_type), end])
-                    seen[row := (doc_id, zlib.crc32(ids))] += 1
+                for first, stop, (doc_id, numbers) in zip(bounds, bounds[1:], owners):
+                    ids = np.concatenate([all_ids[first:stop].astype(end.dtype), end])
                     for start in range(0, len(ids), self.max_tokens):
                         piece = ids[start : start + self.max_tokens].tobytes()
-                        pieces.append((doc_id, start, len(ids), seen[row] - 1, piece))
+                        pieces.append((doc_id, start, len(ids), numbers, ids.itemsize, piece))
                 yield pa.RecordBatch.from_struct_array(pa.array(pieces, pa.struct(_PIECES)))
 
     def pack(self, group: pa.Table) -> pa.Table:
         # A fixed order makes the result the same in whatever order the shuffle delivers.
         group = group.sort_by([("draw", "ascending"), ("ids", "ascending")])
         origins = list(zip(*(group[name].to_pylist() for name, _ in _ORIGIN)))
-        ids = [np.frombuffer(piece, self.id_type) for piece in group["ids"].to_pylist()]
+        id_type = f"<u{group['id_bytes'][0].as_py()}"
+        ids = [np.frombuffer(piece, id_type) for piece in group["ids"].to_pylist()]
         bins = first_fit_decreasing(list(map(len, ids)), self.max_tokens)
         sequences = []
         for number, items in enumerate(bins, group["group"][0].as_py() * _SEQUENCES_PER_GROUP):
@@ -123,27 +126,31 @@ def pack_documents(
     - ``pieces``: in order, the ``doc_id``, ``start`` and ``length`` of each piece, its ``offset``
       in the sequence and ``doc_tokens``, the length of its whole document.
 
-    A null or empty text is just ``end_id``, and a null id stays null. Repeated rows are all packed,
-    and dealt to groups of their own. Other columns are ignored; no rows give no sequences.
+    A null or empty text is just ``end_id``, and a null id stays null. Repeated rows are tokenized
+    once and all packed. Their copies go to the groups in turn, so they can share a sequence only if
+    they outnumber the groups. The result doesn't depend on the order or partitions of the rows.
+    Other columns are ignored; no rows give no sequences.
     """
     if max_tokens < 1:
         raise ValueError("A sequence must hold at least one token")
     use_small_batches(documents.sparkSession)
     tokenizer = read_tokenizer(tokenizer_path)
-    narrow = max(Encoder(tokenizer).highest_id, end_id) < 2**16
-    packer = _Packer(max_tokens, end_id, pad_id, "<u2" if narrow else "<u4")
+    packer = _Packer(max_tokens, end_id, pad_id)
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    total = texts.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(64)))).first()[0]
-    groups = math.ceil((total or 1) / group_bytes)
+    total = texts.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(64)))).first()[0] or 1
+    distinct, most_copies = count_equal_rows(texts)
+    affordable = total // (_LEAST_GROUP_BYTES_PER_TOKEN * max_tokens)
+    groups = max(math.ceil(total / group_bytes), min(most_copies, affordable))
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = texts.withColumn("text", valid_text("text"))
-    pieces = texts.mapInArrow(lambda rows: packer.cut(rows, tokenizer), from_arrow_schema(_PIECES))
-    own_task = F.when(F.col("repeat") > 0, F.spark_partition_id())
+    texts = with_copy_numbers(distinct, most_copies).withColumn("text", valid_text("text"))
     return (
-        pieces.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "start", "repeat", own_task))
-        .withColumn("draw", F.xxhash64("draw", "ids"))
-        .withColumn("group", F.pmod("draw", F.lit(groups)).cast("int"))
+        texts.mapInArrow(lambda rows: packer.cut(rows, tokenizer), from_arrow_schema(_PIECES))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "start", "doc_tokens", "ids"))
+        .withColumn("copy_no", F.explode("numbers"))
+        .withColumn("group", ((F.pmod("draw", F.lit(groups)) + F.col("copy_no")) % groups).cast("int"))
+        .withColumn("draw", F.xxhash64("draw", "copy_no"))
+        .drop("numbers", "copy_no")
         # Groups are few and equally large, so hashing them would load the tasks unevenly.
         .repartitionById(min(groups, tasks), "group")
         .groupBy("group")

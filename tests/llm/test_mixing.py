@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.llm.columns import uniform
 from tallyframe.llm.mixing import mix_sources, mixed_documents, poisson_table, repetition_rates
 from tests.helpers import assert_rows, frame
 
@@ -72,7 +73,7 @@ def test_odd_rows_and_clashing_columns(spark):
     copies = Counter(map(tuple, mixed.collect()))
     assert mixed.columns == table.columns
     assert set(copies) == {(*row, *["own"] * len(names)) for row in rows}
-    assert copies[(4, "z", "a", *["own"] * len(names))] % 2 == 0
+    assert copies[(4, "z", "a", *["own"] * len(names))] == pytest.approx(40, abs=3 * 40**0.5)
     assert mix_sources(table, {"a": 1}, epochs=20).first().rate == 20
 
 
@@ -81,3 +82,24 @@ def test_no_rows_or_no_weight_give_an_empty_mix(spark, documents):
     assert mix_sources(documents, {"absent": 1}).isEmpty()
     with pytest.raises(ValueError, match="not negative"):
         mix_sources(documents, {"web": -1})
+
+
+def test_each_count_is_the_plain_inverse_of_its_draw(documents):
+    identity = F.xxhash64(F.xxhash64(F.lit(5), *documents.columns), F.lit(0).cast("long"))
+    rates, expected = {"web": 0.5, "books": 3.0, "spam": 0.0}, Counter()
+    for doc_id, source, draw in documents.select("doc_id", "source", uniform(identity)).collect():
+        mass = math.exp(-rates[source])
+        while (draw := draw - mass) >= 0:
+            expected[doc_id] += 1
+            mass *= rates[source] / expected[doc_id]
+    mixed = mix_sources(documents, {"web": 1, "books": 2}, seed=5)
+    assert Counter(row.doc_id for row in mixed.collect()) == expected
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_equal_rows_are_drawn_and_shuffled_each_on_its_own(spark, documents, seed):
+    same = spark.range(9000).selectExpr("-1L AS doc_id", "repeat('y', 10) AS text", "'one' source")
+    rows = documents.union(same).withColumn("tags", F.create_map(F.lit("a"), F.lit(1)))
+    mixed = mix_sources(rows, {"one": 1, "web": 1}, seed=seed).where("source = 'one'").collect()
+    assert len(mixed) == pytest.approx(9000, rel=0.04)
+    assert len({row.shuffle_key for row in mixed}) == len(mixed)

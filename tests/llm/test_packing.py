@@ -99,3 +99,16 @@ def test_repeated_rows_are_all_packed_and_spread(spark):
 
 def test_no_documents_give_no_sequences(spark):
     assert pack_documents(corpus(spark, [])).isEmpty()
+
+
+def test_copies_in_different_tasks_never_share_a_sequence(spark):
+    once = corpus(spark, [prose(seed, 5 + seed % 20) for seed in range(300)]).coalesce(1)
+    copies = once.union(once).union(once).union(once)
+    apart, together = (
+        sorted(pack_documents(rows, max_tokens=256).collect())
+        for rows in (copies.repartition(16), copies.coalesce(1))
+    )
+    assert apart == together
+    held = [[piece.doc_id for piece in row.pieces] for row in apart]
+    assert all(len(set(ids)) == len(ids) for ids in held)
+    assert sum(map(len, held)) == 1200
