@@ -73,10 +73,22 @@ def per_text(
     return lambda name: F.arrow_udf(apply, from_arrow_type(result))(valid_text(name))
 
 
+def slices(values: pa.Array, sizes: np.ndarray, max_size: int) -> Iterator[pa.Array]:
+    """Runs of whole values whose sizes add up to about ``max_size``; at least one run."""
+    run = (np.cumsum(sizes, dtype=np.int64) - sizes) // max_size
+    bounds = [0, *(np.flatnonzero(np.diff(run)) + 1), len(values)]
+    return (values[start:end] for start, end in zip(bounds, bounds[1:]))
+
+
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     """Runs of whole texts with about ``max_bytes`` each, nulls made empty; at least one run."""
     texts = texts.fill_null("")
-    sizes = pc.binary_length(texts).to_numpy()
-    run = (np.cumsum(sizes, dtype=np.int64) - sizes) // max_bytes
-    bounds = [0, *(np.flatnonzero(np.diff(run)) + 1), len(texts)]
-    return (texts[start:end] for start, end in zip(bounds, bounds[1:]))
+    return slices(texts, pc.binary_length(texts).to_numpy(), max_bytes)
+
+
+def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and the bounds of each text among them."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm.collocations import find_collocations
 from tallyframe.llm.embedding_duplicates import find_embedding_duplicates
 from tallyframe.llm.html import extract_main_text, train_extractor
 from tallyframe.llm.language import identify_language, train_language_model
@@ -15,6 +16,7 @@ from tallyframe.llm.mixing import mix_sources
 from tallyframe.llm.near_duplicates import find_near_duplicates
 from tallyframe.llm.packing import pack_documents, piece_manifest
 from tallyframe.llm.quality import apply_quality_rules
+from tallyframe.llm.repeats import remove_repeats
 from tallyframe.llm.sampling import in_fold
 from tallyframe.llm.toxicity import learn_lexicon, score_toxicity
 from tallyframe.llm.urls import ALLOW, BLOCK, filter_urls, rule_table, suspect_hosts
@@ -88,3 +90,21 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     pages = read_for_all_cores(spark, tables, "pages")
     extracted = extract_main_text(pages, train_extractor(pages))
     return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What each document loses with all 400-byte strings that occur again, and a digest of the rest."""
+    return remove_repeats(read_for_all_cores(spark, tables, "documents"), 400).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
+def top_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases, with their own count and those of their parts."""
+    found = find_collocations(read_for_all_cores(spark, tables, "documents"), top=2000)
+    counts = "count AS a", "left_count AS l", "right_count AS r", "all_words AS n"
+    return found.selectExpr("lang", "rank", "phrase", *counts, "score")

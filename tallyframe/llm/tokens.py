@@ -11,6 +11,8 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from tallyframe.llm.columns import as_bytes
+
 _WORDS_PER_CALL = 128
 _REMEMBERED_BYTES = 32 * 2**20
 
@@ -29,14 +31,6 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-def _as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 of all texts in a row, and the bounds of each text in it."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
-    return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
 def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(
         len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)
@@ -100,7 +94,7 @@ class Encoder:
         """All ids in a row, and the bounds of each text among them. No text may be null."""
         if not self._by_word:
             return self._encode_each(texts)
-        data, bounds = _as_bytes(texts)
+        data, bounds = as_bytes(texts)
         is_cut = _word_edges(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
@@ -128,7 +122,7 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Words go to the tokenizer in runs, and the lengths of the tokens tell them apart."""
-        data, bounds = _as_bytes(words)
+        data, bounds = as_bytes(words)
         starts_run = ~_word_edges(data)[bounds]
         starts_run[::_WORDS_PER_CALL] = True
         ids, _ = self._encode_each(_cut(data, bounds[starts_run]))

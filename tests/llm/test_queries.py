@@ -21,7 +21,13 @@ from tests.llm.helpers import prose
 
 
 @pytest.mark.parametrize(
-    "query", [queries.quality_verdicts, queries.url_verdicts, queries.near_duplicate_groups]
+    "query",
+    [
+        queries.quality_verdicts,
+        queries.url_verdicts,
+        queries.near_duplicate_groups,
+        queries.top_collocations,
+    ],
 )
 def test_query_matches_its_sql(spark, tables, query):
     assert_matches_sql(query(spark, tables), equivalent_sql(query), tables)
