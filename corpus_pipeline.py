@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept. All
-but the last return the columns of their input.
+but the last return the columns of their input, whatever their names. All read texts whole, however
+long, and give no rows for no rows.
 """
 
 from __future__ import annotations
@@ -21,27 +22,47 @@ from tallyframe.sources.tables import read_for_all_cores
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages, and drop the documents that are clearly in none of them."""
+    """Learn the corpus's languages, and drop the documents that are clearly in none of them.
+
+    Null and empty texts go. A null id or language only keeps a row from teaching, and a tie goes to
+    the first language in the alphabet. Repeated rows stay or go together.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
+    """Drop the documents that break a quality rule.
+
+    Null and empty texts go as too short, and a value right at its limit passes. Nulls in other
+    columns don't matter. Repeated rows stay or go together.
+    """
     return keep_passing(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents that share 80% of their five-word shingles."""
+    """Keep one of each group of documents that share 80% of their five-word shingles.
+
+    The smallest id stays, and of repeated rows one. Null and empty texts are like no other, and
+    rows without an id all stay.
+    """
     return drop_near_duplicates(docs, 0.8)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until each source has its weight, and shuffle them."""
+    """Repeat and leave out documents until each source has its weight, and shuffle them.
+
+    The null source is a source like any other, and a null or empty text weighs one character.
+    Repeated rows, and rows without an id, are each drawn on their own.
+    """
     return mixed_documents(docs, SOURCE_WEIGHTS, other_weight=1.0)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 2,048."""
+    """Pack the documents' tokens into sequences of 2,048.
+
+    A null or empty text is one end token, and a very long one fills many sequences. Repeated rows
+    are all packed, apart from each other; pieces of one length go in the order of their hashes.
+    """
     return pack_documents(docs)
 
 
