@@ -78,15 +78,18 @@ def executed_steps(spark: SparkSession) -> Iterator[Callable[[], list[str]]]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Changes settings of the session until the test ends."""
-    changed = []
+    earlier = {}
 
     def change(name: str, value: str) -> None:
-        changed.append(name)
+        earlier.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
