@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tallyframe.functions.text import as_column
 
 MALFORMED = "_malformed"
+QUOTE = '"'
 
+# Possessive quantifiers keep matching linear, and off the stack, however long a cell is.
+_OPENED_CELL = '"(?:[^"]++|"")*+'
+
+# A name that no line can have guessed.
+_ENVELOPE = f"_{uuid.uuid4().hex[:16]}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,17 +35,47 @@ def csv_cells(line: Column | str, delimiter: str) -> Column:
     Unlike ``from_csv`` this needs no schema, so files of any layout can be read in one scan.
     """
     line, separator = as_column(line), re.escape(delimiter)
-    # Possessive quantifiers keep matching linear, and off the stack, however long a cell is.
-    cell = f'(?:"(?:[^"]++|"")*+"|[^"{separator}]*+)'
+    cell = f'(?:{_OPENED_CELL}"|[^"{separator}]*+)'
     written = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(f"({cell}){separator}"))
     return F.when(
         ~line.contains('"'), F.transform(F.split(line, separator), lambda text: F.trim(text))
-    ).when(line.rlike(rf"\A{cell}(?:{separator}{cell})*+\z"), F.transform(written, _unquote))
+    ).when(
+        line.rlike(rf"\A{cell}(?:{separator}{cell})*+\z"),
+        F.transform(written, lambda text: F.trim(_unquote(text))),
+    )
 
 
 def _unquote(cell: Column) -> Column:
     inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.trim(F.when(cell.startswith('"'), inner).otherwise(cell))
+    return F.when(cell.startswith('"'), inner).otherwise(cell)
+
+
+def exact_cells(record: Column, delimiter: str) -> Column:
+    """The cells of a record with their outer spaces; null if a quoted one doesn't end in its quote.
+
+    A quote within a cell that doesn't begin with one is text.
+    """
+    separator = re.escape(delimiter)
+    cell = f'(?:{_OPENED_CELL}"|(?!")[^{separator}]*+)'
+    written = F.regexp_extract_all(
+        F.concat(record, F.lit(delimiter)), F.lit(f"({cell}){separator}")
+    )
+    return F.when(~record.contains(QUOTE), F.split(record, separator)).when(
+        record.rlike(rf"\A{cell}(?:{separator}{cell})*+\z"), F.transform(written, _unquote)
+    )
+
+
+def ends_open(line: Column, delimiter: str) -> Column:
+    """Whether a line that begins a record ends within a quoted cell."""
+    separator = re.escape(delimiter)
+    cell = f'(?:{_OPENED_CELL}"|(?!"))[^{separator}]*+'
+    return line.rlike(rf"\A(?:{cell}{separator})*+{_OPENED_CELL}\z")
+
+
+def may_end_open(line: Column | str, delimiters: Iterable[str]) -> Column:
+    """True if ``ends_open`` is with any of the delimiters, and rarely otherwise."""
+    line, separators = as_column(line), "".join(map(re.escape, delimiters))
+    return line.contains(QUOTE) & line.rlike(rf"(?<![^{separators}]){_OPENED_CELL}\z")
 
 
 def csv_line(cells: Column | str, delimiter: str) -> Column:
@@ -67,8 +105,20 @@ def json_object(line: Column | str, members: str) -> Column:
     """A JSON object as a struct of the declared ``members``; check it with ``is_well_formed``.
 
     Spark writes any value into a string member. Declare it a variant to insist on ``json_text``.
+
+    ``from_json`` ignores what follows the first value. So the line is parsed as the first of two
+    elements of an array, and is one value if the second is the mark that was put behind it.
     """
-    return F.from_json(_if_one_value(line), f"{members}, {MALFORMED} string", _STRICT_JSON)
+    text = F.concat(F.lit(f'{{"{_ENVELOPE}":['), as_column(line), F.lit(f',{{"{_ENVELOPE}":1}}]}}'))
+    inner = StructType.fromDDL(f"{members}, {_ENVELOPE} int")
+    schema = StructType().add(_ENVELOPE, ArrayType(inner)).add(MALFORMED, "string")
+
+    def checked(parsed: Column) -> Column:
+        values = parsed[_ENVELOPE]
+        is_alone = (F.size(values) == 2) & F.get(values, 1)[_ENVELOPE].isNotNull()
+        return F.when(is_alone, F.get(values, 0).withField(MALFORMED, parsed[MALFORMED]))
+
+    return F.transform(F.array(F.from_json(text, schema, _STRICT_JSON)), checked)[0]
 
 
 def is_well_formed(parsed: Column) -> Column:

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyframe.jobs.deliveries import receive
 from tallyframe.jobs.feeds import NATIONAL_FEED, NATIONAL_FEED_COLUMNS, ingest_feed
 from tallyframe.jobs.indexing import publish_facts
 from tallyframe.model import FACT_KEY, PATH
@@ -15,7 +16,6 @@ from tallyframe.operators.matching import canonicalize
 from tallyframe.operators.profiling import extent
 from tallyframe.plans.filters import ALL_TIME, Interval
 from tallyframe.sources.datasource import Datasource
-from tallyframe.sources.delimited import read_delivery
 from tallyframe.sources.outputs import Output, Run
 
 
@@ -39,7 +39,7 @@ def nightly_refresh(
 
     ingested = Output(spark, f"{stages}/ingest")
     if not ingested.exists:
-        rows = read_delivery(spark, feed_files, columns)
+        rows = receive(spark, feed_files, columns, f"{stages}/receive", stop_on)
         ingested = ingest_feed(rows, ingested.folder, feed, stop_on)
 
     canonical = Output(spark, f"{stages}/canonicalize")

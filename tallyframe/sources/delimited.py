@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
-from functools import reduce
-from operator import and_
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +12,7 @@ from tallyframe.functions.records import csv_line
 from tallyframe.functions.text import as_column
 from tallyframe.operators.rows import place_in_task, require_columns, spread
 from tallyframe.session import checkpoint
+from tallyframe.sources.deliveries import Delivery
 from tallyframe.sources.tables import text_columns
 from tallyframe.sources.versions import matches_any
 
@@ -55,45 +52,20 @@ def read_csv(
     )
 
 
-def _shard_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``files`` that share a ``header`` and whether a cell ``spans_lines``.
-
-    The header is null if it can't hold the columns. Files without a line are left out.
-    """
-    line = F.col("value")
-    named = (line.contains(name) for name in columns if name.isascii())
-    # Only lines that could be a header keep their text, so all others collapse before the shuffle.
-    header = F.when(reduce(and_, named, F.lit(True)), line.cast("binary")).alias("header")
-    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return (
-        lines.where(F.trim(line) != "")
-        .select("_metadata.file_path", header, place.alias("place"), (quotes % 2).alias("open"))
-        .groupBy("file_path", "header")
-        .agg(F.min("place").alias("place"), F.max("open").alias("open"))
-        .groupBy("file_path")
-        .agg(F.min_by("header", "place").alias("header"), (F.max("open") > 0).alias("spans_lines"))
-        .groupBy("header", "spans_lines")
-        .agg(F.collect_list("file_path").alias("files"))
-    )
-
-
 def read_csv_shards(
     spark: SparkSession, pattern: str, columns: Sequence[str], **csv_options
 ) -> DataFrame:
-    """The declared columns, as text, of CSV shards that may each order and extend them their way.
+    """The declared columns, as text, of the shards of a ``Delivery``; surplus cells are dropped.
 
-    A first pass over the lines sorts the shards by their header, and finds those with a line break
-    inside quotes. Only these are read by one task each; other plain files are split as usual.
+    A record that can't be read is an error. ``jobs.deliveries.receive`` quarantines it instead.
     """
-    parts = [spark.read.schema(text_columns(*columns)).csv([])]
-    for header, spans_lines, files in _shard_layouts(spark.read.text(pattern), columns).collect():
-        if header is None:
-            raise ValueError(f"{files[0]} lacks the columns that were declared: {list(columns)}")
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in files]
-        rows = read_csv(spark, paths, line_breaks_in_cells=spans_lines, **csv_options)
-        parts.append(require_columns(rows, columns))
-    return reduce(DataFrame.union, parts)
+    delivery = Delivery(spark, pattern, **csv_options)
+    delivery.require(columns)
+    fault = F.raise_error(
+        F.concat_ws(" ", F.lit("A record is"), "reason", F.lit("in"), "file_path")
+    )
+    checked = F.when(F.isnull("reason"), F.col("row")).otherwise(fault)
+    return delivery.read(columns).select(F.inline(F.array(checked)))
 
 
 def read_lz4_csv(
@@ -131,15 +103,20 @@ def read_lz4_csv(
     return spread(uris).mapInArrow(read_files, text_columns(*columns))
 
 
+def is_csv(pattern: str) -> bool:
+    """Whether, by their extension, files are CSV that Spark can read as lines."""
+    return not pattern.endswith((".lz4", ".parquet"))
+
+
 def read_delivery(
     spark: SparkSession, pattern: str, columns: Sequence[str], **csv_options
 ) -> DataFrame:
     """The declared columns of a source's files: Parquet, LZ4 or other CSV, by their extension."""
+    if is_csv(pattern):
+        return read_csv_shards(spark, pattern, columns, **csv_options)
     if pattern.endswith(".lz4"):
         return read_lz4_csv(spark, pattern, columns, **csv_options)
-    if pattern.endswith(".parquet"):
-        return require_columns(spark.read.parquet(pattern), columns)
-    return read_csv_shards(spark, pattern, columns, **csv_options)
+    return require_columns(spark.read.parquet(pattern), columns)
 
 
 def _text(spark: SparkSession, pattern: str) -> DataFrame:
@@ -178,10 +155,14 @@ def flatten_for_csv(rows: DataFrame) -> DataFrame:
 
 
 def write_csv(
-    rows: DataFrame, path: str, delimiter: str = ",", compression: str | None = None
+    rows: DataFrame,
+    path: str,
+    delimiter: str = ",",
+    compression: str | None = None,
+    folder_by: Sequence[str] = (),
 ) -> None:
     """CSV files of bounded length, each with the header, that ``read_csv`` reads back unchanged."""
-    writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*folder_by)
     writer.csv(path, sep=delimiter, compression=compression, emptyValue="", **DIALECT)
 
 
