@@ -57,7 +57,10 @@ def fill_periods(result: DataFrame, series: Sequence[str], period: Period) -> Da
 
 @dataclass(frozen=True)
 class Series:
-    """Calculations along each series of a result: the rows with equal ``keys``, in ``order``."""
+    """Calculations along each series of a result: the rows with equal ``keys``, in ``order``.
+
+    One task holds a series. For a whole result, or groups of any size, see ``operators.running``.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -65,22 +68,30 @@ class Series:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
-    def rolling(self, value: str, function: Callable[[Column], Column], size: int) -> Column:
+    def _of_one_series(self) -> WindowSpec:
+        if not self.keys:
+            raise ValueError("A whole result is too long for one task; use with_running")
+        return self._window()
+
+    def rolling(
+        self, value: Column | str, function: Callable[[Column], Column], size: int
+    ) -> Column:
         """``function`` over the last ``size`` values; null unless all of them exist."""
         frame, column = self._window().rowsBetween(1 - size, 0), as_column(value)
         return F.when(F.count(column).over(frame) == size, function(column).over(frame))
 
     def cumulative_sum(self, value: str) -> Column:
         """The running total; null adds nothing."""
-        return F.sum(_or_zero(value)).over(self._window().rowsBetween(Window.unboundedPreceding, 0))
+        so_far = self._of_one_series().rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(_or_zero(value)).over(so_far)
 
     def moving_average(self, value: str, size: int) -> Column:
         """The mean of the last ``size`` rows, or of as many as there are; null counts as 0."""
-        return F.avg(_or_zero(value)).over(self._window().rowsBetween(1 - size, 0))
+        return F.avg(_or_zero(value)).over(self._of_one_series().rowsBetween(1 - size, 0))
 
     def change(self, value: str) -> Column:
         """The difference from the previous row; null, and no previous row, count as 0."""
-        return _or_zero(value) - F.lag(_or_zero(value), default=0).over(self._window())
+        return _or_zero(value) - F.lag(_or_zero(value), default=0).over(self._of_one_series())
 
 
 def _or_zero(value: str) -> Column:

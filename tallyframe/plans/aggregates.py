@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyframe.functions.text import filled_elements
-from tallyframe.plans.filters import NO_FILTER, Filter, union
-from tallyframe.plans.groups import Dimension, Group
+from tallyframe.functions.text import as_column, filled_elements
+from tallyframe.operators.timeseries import Series, fill_periods
+from tallyframe.plans.accumulators import GROUP, Accumulator, accumulate
+from tallyframe.plans.filters import NO_FILTER, Filter, Listed, union
+from tallyframe.plans.groups import Dimension, Group, Joined, Period
+from tallyframe.session import checkpoint
 
 # In a result with totals: how many of the leading groups a row is grouped by.
 DEPTH = "depth"
+# True in computed rows, and null in those that only fill a gap in time.
+HAS_FACTS = "_has_facts"
 
 AggregateFunction = Callable[[Column], Column]
 
@@ -28,6 +34,36 @@ class _Partial:
     detail: str | None
 
 
+@dataclass(frozen=True, eq=False)
+class _Step:
+    """A value derived from earlier ones; with a ``function``, from its last ``size`` periods."""
+
+    name: str
+    value: Column
+    function: AggregateFunction | None = None
+    size: int = 1
+
+
+@dataclass(frozen=True)
+class _Accumulated:
+    accumulator: Accumulator
+    columns: tuple[str, ...]
+    filter: Filter
+
+
+def _group_id(keys: Sequence[str], depth: int) -> Column:
+    """A 128-bit hash of the leading keys, so that Python needn't handle keys of every type."""
+    parts = [F.lit(depth), *keys[:depth], *map(F.isnull, keys[:depth])]
+    return F.concat_ws(" ", *[F.hex(F.xxhash64(F.lit(seed), *parts)) for seed in range(2)])
+
+
+def _per_element(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each element of a multi-valued key; ``<key>_copy`` is null for the first."""
+    elements = F.posexplode_outer(filled_elements(key)).alias(f"{key}_copy", key)
+    rows = rows.select(*[as_column(name) for name in rows.columns if name != key], elements)
+    return rows.withColumn(f"{key}_copy", F.when(F.col(f"{key}_copy") > 0, True))
+
+
 @dataclass(frozen=True)
 class Aggregates:
     """Hands out aggregate columns to calculations, and then computes all that were asked for.
@@ -41,17 +77,29 @@ class Aggregates:
     detail: str | None = None
     _partials: dict[object, _Partial] = field(default_factory=dict)
     _reductions: list[Column] = field(default_factory=list)
-    _steps: dict[object, tuple[str, Column]] = field(default_factory=dict)
+    _steps: dict[object, _Step] = field(default_factory=dict)
+    _details: dict[str, Column] = field(default_factory=dict)
+    _accumulated: list[_Accumulated] = field(default_factory=list)
 
     def where(self, extra: Filter) -> Aggregates:
         """The same aggregates over fewer facts."""
         return replace(self, filter=self.filter & extra)
 
-    def per(self, dimension: str) -> Aggregates:
-        """Aggregates for each value, or element, of ``dimension``; finish with ``reduce``."""
+    def per(self, dimension: str, within: Sequence[str] = ()) -> Aggregates:
+        """Aggregates for each value, or element, of ``dimension``; finish with ``reduce``.
+
+        A value that isn't missing is told from its namesakes by the dimensions it lies ``within``.
+        """
+        self._refuse_in_detail(f"one per {dimension}")
+        name, value = "__".join([*within, dimension]), Dimension(dimension).key(self.schema)
+        parents = [Dimension(parent).key(self.schema) for parent in within]
+        path = F.when(value.isNotNull(), F.struct(*parents, value)) if within else value
+        self._details[name] = path
+        return replace(self, detail=name)
+
+    def _refuse_in_detail(self, other: str) -> None:
         if self.detail:
-            raise ValueError(f"A calculation per {self.detail} can't use one per {dimension}")
-        return replace(self, detail=dimension)
+            raise ValueError(f"A calculation per {self.detail} can't use {other}")
 
     @property
     def detail_value(self) -> Column:
@@ -70,8 +118,28 @@ class Aggregates:
             return build()
         if (key := (key, self.filter)) not in self._steps:
             value = build()
-            self._steps[key] = f"_step{len(self._steps)}", value
-        return F.col(self._steps[key][0])
+            self._steps[key] = _Step(f"_step{len(self._steps)}", value)
+        return F.col(self._steps[key].name)
+
+    def rolling(self, value: Column, function: AggregateFunction, size: int) -> Column:
+        """``function`` over a value's last ``size`` periods; in a row without one, the value."""
+        self._refuse_in_detail("a rolling one")
+        step = _Step(f"_step{len(self._steps)}", F.when(F.col(HAS_FACTS), value), function, size)
+        self._steps[step] = step
+        return F.col(step.name)
+
+    @property
+    def is_rolling(self) -> bool:
+        """Whether a value that was asked for needs a row for every period."""
+        return any(step.function for step in self._steps.values())
+
+    def accumulated(self, accumulator: Accumulator, columns: Sequence[str]) -> Column:
+        """A caller's aggregate over these columns of the facts; null without facts."""
+        self._refuse_in_detail("an accumulator")
+        wanted = _Accumulated(accumulator, tuple(columns), self.filter)
+        if wanted not in self._accumulated:
+            self._accumulated.append(wanted)
+        return F.when(self.count().isNotNull(), F.col(f"_own{self._accumulated.index(wanted)}"))
 
     def of(
         self,
@@ -109,17 +177,80 @@ class Aggregates:
         """The facts that some aggregate asked for so far depends on."""
         return union(partial.filter for partial in self._partials.values())
 
-    def compute(self, facts: DataFrame, groups: Sequence[Group]) -> DataFrame:
-        """One row per group and per total, with ``DEPTH`` and every column handed out."""
-        keys = {f"_key{i}": group.key(self.schema) for i, group in enumerate(groups)}
-        details = self._detail_keys()
+    @property
+    def lists(self) -> list[Listed]:
+        """The lists in the filters of the aggregates, whose marks the facts must have."""
+        return [each for partial in self._partials.values() for each in partial.filter.lists]
+
+    def compute(
+        self, facts: DataFrame, groups: Sequence[Group], filled: Period | None = None
+    ) -> DataFrame:
+        """One row per group and per total, with ``DEPTH`` and every column handed out.
+
+        Each series gets a row for every period of the group ``filled``. Formulas and rolling values
+        follow in the order in which they were asked for, so each can build on the other.
+        """
+        named = {f"_key{i}": group for i, group in enumerate(groups)}
+        keys, details = list(named), self._detail_keys()
         depths = [len(groups), *(i for i, group in enumerate(groups) if group.total)]
-        rows = self._aggregate(facts.withColumns(keys | details), list(keys), list(details), depths)
+        joined = {key: group for key, group in named.items() if isinstance(group, Joined)}
+        if joined.keys() & keys[min(depths) :]:
+            raise ValueError("A total over a joined group would count facts more than once")
+        keyed = facts.withColumns(
+            {k: group.key(self.schema) for k, group in named.items()} | details
+        )
+        rows = self._aggregate(keyed, keys, list(details), depths, joined)
         if details:
-            rows = self._reduce(rows, list(keys), list(details))
-        for name, value in self._steps.values():
-            rows = rows.withColumn(name, value)
-        return rows.withColumnsRenamed({key: group.name for key, group in zip(keys, groups)})
+            rows = self._reduce(rows, keys, list(details))
+        for number, wanted in enumerate(self._accumulated):
+            own = [F.when(F.col(DEPTH) == depth, _group_id(keys, depth)) for depth in depths]
+            grouped = self._with_group_ids(keyed, wanted, keys, depths, joined)
+            results = accumulate(grouped, wanted.accumulator, f"_own{number}")
+            rows = rows.join(results, F.coalesce(*own) == F.col(GROUP), "left").drop(GROUP)
+        rows = rows.withColumnsRenamed({key: group.name for key, group in named.items()})
+        if filled or self.is_rolling:
+            rows = rows.withColumn(HAS_FACTS, F.lit(True))
+        return self._along_time(rows, groups, filled) if filled else self._with_steps(rows)
+
+    def _with_steps(self, rows: DataFrame, series: Series | None = None) -> DataFrame:
+        for step in self._steps.values():
+            rolls = series and step.function
+            value = series.rolling(step.value, step.function, step.size) if rolls else step.value
+            rows = rows.withColumn(step.name, value)
+        return rows
+
+    def _along_time(self, rows: DataFrame, groups: Sequence[Group], period: Period) -> DataFrame:
+        """Totals per period are series of their own, and totals over all periods are none."""
+        rows, has_period = checkpoint(rows), F.col(DEPTH) > groups.index(period)
+        keys = [*(group.name for group in groups if group is not period), DEPTH]
+        filled = fill_periods(rows.where(has_period), keys, period)
+        result = self._with_steps(filled, Series(keys, [period.name]))
+        if any(group.total for group in groups[: groups.index(period) + 1]):
+            return result.union(self._with_steps(rows.where(~has_period)))
+        return result
+
+    def _with_group_ids(
+        self,
+        facts: DataFrame,
+        wanted: _Accumulated,
+        keys: list[str],
+        depths: list[int],
+        joined: Mapping[str, Joined],
+    ) -> DataFrame:
+        """An accumulator's facts, each once for every result row that it belongs to."""
+        rows = facts.where(wanted.filter.condition(self.schema))
+        rows = rows.select(*keys, *map(as_column, wanted.columns))
+        lists = [key for key in keys if isinstance(rows.schema[key].dataType, ArrayType)]
+        for key, group in joined.items():
+            rows = group.look_up(rows, key)
+        rows = reduce(_per_element, lists, rows)
+
+        def own(depth: int) -> Column:
+            copies = [f"{key}_copy" for key in keys[depth:] if key in lists]
+            return F.when(F.coalesce(*copies, F.lit(None)).isNull(), _group_id(keys, depth))
+
+        ids = F.explode(F.array(*map(own, depths))).alias(GROUP)
+        return rows.select(ids, *map(as_column, wanted.columns)).dropna(subset=GROUP)
 
     def _detail_keys(self) -> dict[str, Column]:
         """The ``per`` dimensions, null on facts that don't need them so that these collapse."""
@@ -128,27 +259,29 @@ class Aggregates:
             if partial.detail:
                 filters.setdefault(partial.detail, []).append(partial.filter)
         return {
-            f"_per_{name}": F.when(
-                union(used).condition(self.schema), Dimension(name).key(self.schema)
-            )
+            f"_per_{name}": F.when(union(used).condition(self.schema), self._details[name])
             for name, used in filters.items()
         }
 
     def _aggregate(
-        self, rows: DataFrame, keys: list[str], details: list[str], depths: list[int]
+        self,
+        rows: DataFrame,
+        keys: list[str],
+        details: list[str],
+        depths: list[int],
+        joined: Mapping[str, Joined],
     ) -> DataFrame:
         """Aggregate by every leading part of the keys, each time with one of the details."""
         measures = [partial.of_facts for partial in self._partials.values()]
         arrays = {column.name for column in rows.schema if isinstance(column.dataType, ArrayType)}
         lists, detail_lists = ([n for n in names if n in arrays] for names in (keys, details))
-        if lists or detail_lists or len(depths) > 1:
+        if lists or detail_lists or joined or len(depths) > 1:
             # Rows are about to be multiplied, so reduce them first.
             rows = rows.groupBy(*keys, *details).agg(*measures)
             measures = [p.combine(F.col(p.name)).alias(p.name) for p in self._partials.values()]
-        for key in [*lists, *detail_lists]:
-            elements = F.posexplode_outer(filled_elements(key)).alias(f"{key}_copy", key)
-            rows = rows.select(*[name for name in rows.columns if name != key], elements)
-            rows = rows.withColumn(f"{key}_copy", F.when(F.col(f"{key}_copy") > 0, True))
+        for key, group in joined.items():
+            rows = group.look_up(rows, key)
+        rows = reduce(_per_element, [*lists, *detail_lists], rows)
         for key in detail_lists:
             # All aggregates but a list's own take a row only with its first element.
             others = [p.name for p in self._partials.values() if f"_per_{p.detail}" != key]

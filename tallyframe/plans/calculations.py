@@ -7,7 +7,7 @@ not 0, in a group without matching facts.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cache
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tallyframe.functions.calendars import Calendar
 from tallyframe.functions.numbers import finite_or_null
+from tallyframe.plans.accumulators import Accumulator
 from tallyframe.plans.aggregates import AggregateFunction, Aggregates
 from tallyframe.plans.filters import NO_FILTER, Filter, Where, field
 from tallyframe.plans.formulas import Expression
@@ -252,17 +253,31 @@ def _same_part(period: Calendar, part: Calendar, day: Column) -> Filter:
 
 
 @dataclass(frozen=True)
-class Rolling(Sum):
+class Rolling(_OfFilter):
     """``function`` over the sums of the last ``size`` periods; null unless all of them exist.
 
-    In a query that has no period, and in a total over all periods, it is the plain sum.
+    A formula that reads it is then null too. In a query that has no period, and in a total over
+    all periods, it is the plain sum.
     """
 
     function: AggregateFunction = F.sum
     size: int = 7
 
-    def operand(self, facts: Aggregates) -> Column:
-        raise ValueError("Rolling values come after formulas; combine them with custom_fields")
+    def _value(self, facts: Aggregates) -> Column:
+        return facts.rolling(facts.sum(), self.function, self.size)
+
+
+@dataclass(frozen=True)
+class RollingOf(Calculation):
+    """Like ``Rolling``, over the values of any calculation: a formula, or another rolling one."""
+
+    inner: Calculation
+    function: AggregateFunction = F.avg
+    size: int = 7
+    filter: Filter = NO_FILTER
+
+    def _value(self, facts: Aggregates) -> Column:
+        return facts.rolling(self.inner.column(facts), self.function, self.size)
 
 
 @dataclass(frozen=True)
@@ -302,3 +317,23 @@ class CustomAggregate(Calculation):
             for name, part in self.parts.items()
         }
         return finite_or_null(self.finish(**parts))
+
+
+@dataclass(frozen=True)
+class Accumulated(Calculation):
+    """What a caller's ``accumulator`` makes of some ``columns``, or one ``part`` of its struct.
+
+    Fields that differ only in the part share their states.
+    """
+
+    accumulator: Accumulator
+    columns: Sequence[str]
+    part: str | None = None
+    filter: Filter = NO_FILTER
+
+    def __getitem__(self, part: str) -> Accumulated:
+        return replace(self, part=part)
+
+    def _value(self, facts: Aggregates) -> Column:
+        result = facts.accumulated(self.accumulator, self.columns)
+        return result[self.part] if self.part else result

@@ -7,7 +7,7 @@ of bounded size, can be stored, and give every coarser count without reading the
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from tallyframe.functions.text import quoted
+from tallyframe.model import PATH
 from tallyframe.plans.aggregates import AggregateFunction, Aggregates
 from tallyframe.plans.calculations import Calculation
 from tallyframe.plans.filters import NO_FILTER, Filter
@@ -29,15 +30,22 @@ _SKETCHED = {"&": F.theta_intersection, "-": F.theta_difference}
 
 @dataclass(frozen=True)
 class CountDistinct(Calculation):
-    """The exact number of values of a dimension. ``count_missing`` counts "missing" as one."""
+    """The exact number of values of a dimension. ``count_missing`` counts "missing" as one.
+
+    Equal names are different values if they lie ``within`` different parents. For a level of the
+    place hierarchy these are by default the levels above it, as far as the facts have them.
+    """
 
     dimension: str
     filter: Filter = NO_FILTER
     count_missing: bool = False
+    within: Sequence[str] | None = None
     zero_in_formulas = True
 
     def _value(self, facts: Aggregates) -> Column:
-        each = facts.per(self.dimension)
+        above = PATH[: PATH.index(self.dimension)] if self.dimension in PATH else ()
+        present = [level for level in above if level in facts.schema.names]
+        each = facts.per(self.dimension, present if self.within is None else self.within)
         weight = F.lit(1) if self.count_missing else each.detail_value.isNotNull().cast("int")
         return each.reduce(F.sum(F.when(each.count().isNotNull(), weight)))
 

@@ -10,16 +10,22 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
-from itertools import batched
+from functools import cached_property, reduce
+from itertools import batched, count
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, StringType, StructType
 
 from tallyframe.functions.text import as_column, filled_elements
 from tallyframe.model import MONTH_COLUMN
+from tallyframe.operators.lists import with_marks
+from tallyframe.operators.rows import blanks_to_null
+
+_MOST_TESTED_PATHS = 100
+_LIST_NUMBERS = count()
 
 
 class Filter(ABC):
@@ -39,11 +45,26 @@ class Filter(ABC):
         """False if the filter asks for dates that run backwards."""
         return True
 
+    @property
+    def lists(self) -> tuple[Listed, ...]:
+        """The tests within it that need their mark on the rows; see ``mark_lists``."""
+        return ()
+
+    @property
+    def without_lists(self) -> Filter:
+        """A filter that passes at least the same rows, and needs no marks."""
+        return NO_FILTER if self.lists else self
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """The rows that pass; none if the filter is not valid."""
         if self.is_empty:
             return rows
-        return rows.where(self.condition(rows.schema) if self.is_valid else F.lit(False))
+        if not self.is_valid:
+            return rows.where(F.lit(False))
+        if unmarked := [each for each in self.lists if each.mark not in rows.columns]:
+            marked = mark_lists(self.without_lists.apply(rows), unmarked)
+            return self.apply(marked).drop(*[each.mark for each in unmarked])
+        return rows.where(self.condition(rows.schema))
 
     def __and__(self, other: Filter) -> Filter:
         return other if self.is_empty else self if other.is_empty else And([self, other])
@@ -155,6 +176,42 @@ class Where(Filter):
         return F.coalesce(self.test, F.lit(False))
 
 
+@dataclass(frozen=True, eq=False)
+class Listed(Filter):
+    """Facts at or below an entry of a table of places, of any length and of mixed depth.
+
+    The table's columns are single-valued dimensions. A fact passes if it equals some entry on all
+    the levels that the entry names; one that names none is ignored. Null and empty text name no
+    level, unless ``blank_is_missing``: then empty text asks for a missing value.
+    """
+
+    entries: DataFrame
+    blank_is_missing: bool = False
+
+    @cached_property
+    def mark(self) -> str:
+        """The column that tells whether a row is on the list."""
+        return f"_listed{next(_LIST_NUMBERS)}"
+
+    @property
+    def lists(self) -> tuple[Listed, ...]:
+        return (self,)
+
+    def usable_entries(self) -> DataFrame:
+        """The entries that name a level, with null at all others."""
+        blank = () if self.blank_is_missing else self.entries.columns
+        return blanks_to_null(self.entries, blank).dropna(how="all")
+
+    def condition(self, schema: StructType) -> Column:
+        return F.col(self.mark)
+
+
+def mark_lists(rows: DataFrame, lists: Iterable[Listed]) -> DataFrame:
+    """Add the marks that the conditions of these lists read, all with one join."""
+    entries = {each.mark: each.usable_entries() for each in dict.fromkeys(lists)}
+    return with_marks(rows, entries) if entries else rows
+
+
 @dataclass(frozen=True)
 class Not(Filter):
     """The rows that ``inner`` does not pass."""
@@ -165,6 +222,10 @@ class Not(Filter):
     def is_empty(self) -> bool:
         return self.inner.is_empty
 
+    @property
+    def lists(self) -> tuple[Listed, ...]:
+        return self.inner.lists
+
     def condition(self, schema: StructType) -> Column:
         return F.lit(True) if self.is_empty else ~self.inner.condition(schema)
 
@@ -184,6 +245,10 @@ class _Junction(Filter):
     def is_valid(self) -> bool:
         return all(part.is_valid for part in self.parts)
 
+    @property
+    def lists(self) -> tuple[Listed, ...]:
+        return tuple(each for part in self.parts for each in part.lists)
+
     def _join(self, schema: StructType, operation: Callable[[Column, Column], Column]) -> Column:
         """Join the parts in pairs: a chain of thousands would overflow the planner's stack."""
         tests = [part.condition(schema) for part in self.parts] or [F.lit(True)]
@@ -195,6 +260,10 @@ class _Junction(Filter):
 class And(_Junction):
     """All parts pass. Empty parts are left out."""
 
+    @property
+    def without_lists(self) -> Filter:
+        return And(part.without_lists for part in self.parts)
+
     def condition(self, schema: StructType) -> Column:
         return self._join(schema, and_)
 
@@ -232,8 +301,18 @@ def source(*names: str) -> Filter:
 
 
 def on_paths(*paths: Mapping[str, str | None]) -> Filter:
-    """Facts at or below any of the places, each given as values for some of its levels."""
-    return Or(And(equals(level, name) for level, name in path.items()) for path in paths)
+    """Facts at or below any of the places, each given as values for some of its levels.
+
+    A few become tests that reach the scan. Many become a ``Listed`` table in the active session.
+    """
+    named = [path for path in paths if path]
+    if len(named) <= _MOST_TESTED_PATHS:
+        return Or(And(equals(level, name) for level, name in path.items()) for path in named)
+    levels = dict.fromkeys(level for path in named for level in path)
+    entries = {
+        level: [path[level] or "" if level in path else None for path in named] for level in levels
+    }
+    return Listed(SparkSession.active().createDataFrame(pa.table(entries)), blank_is_missing=True)
 
 
 def _fields_passed(test: Filter) -> set[object] | None:

@@ -1,18 +1,21 @@
 """Formula text as Spark arithmetic.
 
 Formulas are typed by analysts, so they are never run as Python or SQL. They may hold decimal
-numbers, names, ``+ - * /``, unary minus and parentheses; anything else is refused.
+numbers, names, ``+ - * /``, unary minus, parentheses and the functions that the caller allows;
+anything else is refused. Nothing here recurses, so a formula may be of any length and depth.
 """
 
 from __future__ import annotations
 
-import ast
 import operator
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
-from functools import reduce
 from graphlib import CycleError, TopologicalSorter
+from hashlib import sha256
+from itertools import chain
+from types import MappingProxyType
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,80 +23,130 @@ from pyspark.sql import functions as F
 # A maximal run of letters, digits and underscores that does not start with a digit.
 NAME_PATTERN = "(?<![A-Za-z0-9_])[A-Za-z_][A-Za-z0-9_]*"
 
-_TOKEN = re.compile(r"(?P<operand>[A-Za-z_]\w*|\d+\.?\d*|\.\d+)|[-+*/()]| ", re.ASCII)
-_OPERATORS = {
-    ast.Add: operator.add,
-    ast.Sub: operator.sub,
-    ast.Mult: operator.mul,
-    ast.Div: F.try_divide,
-}
-_ALLOWED_NODES = (ast.BinOp, ast.UnaryOp, ast.USub, ast.Constant, *_OPERATORS)
-_LONGEST_NESTED_CHAIN = 32
+# What may come where an operand is due, and what may follow one.
+_OPERAND = re.compile(
+    r" *(?:(?P<function>[A-Za-z_]\w*+|) *\(|(?P<value>[A-Za-z_]\w*|\d+\.?\d*|\.\d+)|-)", re.ASCII
+)
+_AFTER_OPERAND = re.compile(r" *(?:(?P<sign>[-+*/])|(?:, *(?P<size>\d{1,9}) *)?\))", re.ASCII)
+
+_OPERATORS = {"+": operator.add, "-": operator.sub, "*": operator.mul, "/": F.try_divide}
+_PRECEDENCE = {"+": 1, "-": 1, "*": 2, "/": 2}
+_NEGATION = 3
+_DEEPEST_NESTING = 32
 
 
 class FormulaError(ValueError):
     """A formula is malformed, or depends on itself."""
 
 
-class Expression:
-    """A checked formula."""
+class Call(NamedTuple):
+    """A function of a formula, with the whole number that follows it if the function takes one."""
+
+    function: str
+    argument: Arithmetic
+    size: int | None
+
+
+class Arithmetic:
+    """Numbers, names and operators, each operator after its two operands."""
 
-    def __init__(self, text: str) -> None:
-        if _TOKEN.sub("", text):
-            raise FormulaError(f"Unexpected character in formula {text!r}")
-        # Operands are quoted, so that a field called "in" or the number 007 is no syntax error.
-        source = _TOKEN.sub(lambda token: f"({token[0]!r})" if token["operand"] else token[0], text)
-        try:
-            self._tree = ast.parse(source.strip(), mode="eval").body
-        except (SyntaxError, RecursionError, MemoryError) as error:
-            raise FormulaError(f"Malformed formula {text!r}") from error
-        if not all(isinstance(node, _ALLOWED_NODES) for node in ast.walk(self._tree)):
-            raise FormulaError(f"Unsupported operation in formula {text!r}")
-        self.names = tuple(dict.fromkeys(re.findall(NAME_PATTERN, text)))
+    def __init__(self, postfix: Sequence[str]) -> None:
+        self._postfix = postfix
+        self.names = tuple(dict.fromkeys(filter(str.isidentifier, postfix)))
 
     def column(self, value_of: Callable[[str], Column]) -> Column:
         """The formula over the values of its names. Division by zero gives null."""
+        operands = {
+            item: value_of(item) if item.isidentifier() else F.lit(float(item))
+            for item in dict.fromkeys(self._postfix)
+            if item not in _OPERATORS
+        }
+        return _evaluate([operands.get(item, item) for item in self._postfix])
 
-        def build(node: ast.expr) -> Column:
-            # A chain such as a + b + c is a tree as deep as it is long, so it is walked in a loop.
-            steps = []
-            while isinstance(node, ast.BinOp):
-                steps.append((type(node.op), build(node.right)))
-                node = node.left
-            negated = False
-            while isinstance(node, ast.UnaryOp):
-                node, negated = node.operand, not negated
-            if isinstance(node, ast.BinOp):
-                first = build(node)
-            else:
-                is_name = node.value in self.names
-                first = value_of(node.value) if is_name else F.lit(float(node.value))
-            return _chain(F.lit(0.0) - first if negated else first, steps[::-1])
-
-        return build(self._tree)
 
+class Expression(Arithmetic):
+    """A checked formula.
 
-def _chain(first: Column, steps: Sequence[tuple[type, Column]]) -> Column:
-    """Apply operations from left to right. Many are folded over an array, to keep the plan flat."""
-    if len(steps) <= _LONGEST_NESTED_CHAIN:
-        return reduce(lambda so_far, step: _OPERATORS[step[0]](so_far, step[1]), steps, first)
+    ``functions`` tells for each allowed function whether a size follows its argument. A call stands
+    in the formula as a name of its own, the same for equal calls, which ``calls`` defines.
+    """
 
-    def apply(so_far: Column, step: Column) -> Column:
+    def __init__(self, text: str, functions: Mapping[str, bool] = MappingProxyType({})) -> None:
+        self.calls: dict[str, Call] = {}
+        enclosed, at, expected = f"{text})", 0, _OPERAND
+        postfix: list[str] = []
+        # For each open parenthesis: its function, where its content starts, and waiting operators.
+        opened: list[tuple[str, int, list[tuple[int, str]]]] = [("", 0, [])]
+        while opened and (token := expected.match(enclosed, at)):
+            at, (function, start, waiting) = token.end(), opened[-1]
+            if expected is _AFTER_OPERAND:
+                precedence = _PRECEDENCE.get(token["sign"], 0)
+                while waiting and waiting[-1][0] >= precedence:
+                    postfix.append(waiting.pop()[1])
+                if token["sign"]:
+                    waiting.append((precedence, token["sign"]))
+                    expected = _OPERAND
+                    continue
+                size = token["size"] and int(token["size"])
+                if size == 0 or {"": False, **functions}.get(function) != bool(size):
+                    raise FormulaError(f"Unsupported function or arguments in formula {text!r}")
+                if function:
+                    postfix[start:] = [self._define(function, postfix[start:], size)]
+                opened.pop()
+            elif token["value"]:
+                postfix.append(token["value"])
+                expected = _AFTER_OPERAND
+            elif token["function"] is not None:
+                opened.append((token["function"], len(postfix), []))
+            else:
+                postfix.append("0")
+                waiting.append((_NEGATION, "-"))
+        if opened or at < len(enclosed):
+            raise FormulaError(f"Malformed formula {text!r}")
+        super().__init__(postfix)
+
+    def _define(self, function: str, argument: list[str], size: int | None) -> str:
+        name = f"_{function}_{sha256(repr((argument, size)).encode()).hexdigest()[:16]}"
+        self.calls[name] = Call(function, Arithmetic(argument), size)
+        return name
+
+
+def _evaluate(postfix: Sequence[Column | str]) -> Column:
+    """Operands and operators as nested Columns, unless these would overflow the planner's stack."""
+    stack: list[tuple[Column, int]] = []
+    for item in postfix:
+        if isinstance(item, Column):
+            stack.append((item, 0))
+            continue
+        (left, left_depth), (right, right_depth) = stack[-2:]
+        if (depth := max(left_depth, right_depth) + 1) > _DEEPEST_NESTING:
+            return _fold(postfix)
+        stack[-2:] = [(_OPERATORS[item](left, right), depth)]
+    return stack[0][0]
+
+
+def _fold(postfix: Sequence[Column | str]) -> Column:
+    """The same operations in the same order, as a fold over an array that keeps the plan flat."""
+
+    def apply(stack: Column, step: Column) -> Column:
         outcomes = (
-            F.when(step["operation"] == kind.__name__, operation(so_far, step["operand"]))
-            for kind, operation in _OPERATORS.items()
+            F.when(step["sign"] == sign, operation(stack[1], stack[0]))
+            for sign, operation in _OPERATORS.items()
         )
-        return F.coalesce(*outcomes)
+        reduced = F.array_prepend(F.slice(stack, 3, F.size(stack)), F.coalesce(*outcomes))
+        pushed = F.array_prepend(stack, step["operand"])
+        return F.when(step["sign"] == "", pushed).otherwise(reduced)
 
-    operations = F.split(F.lit(" ".join(kind.__name__ for kind, _ in steps)), " ")
-    listed = F.arrays_zip(operations, F.array(*[operand for _, operand in steps]))
-    typed = listed.cast("array<struct<operation: string, operand: double>>")
-    return F.aggregate(typed, first.cast("double"), apply)
+    nothing = F.lit(None)
+    signs = F.split(F.lit(" ".join(item if isinstance(item, str) else "" for item in postfix)), " ")
+    operands = F.array(*[nothing if isinstance(item, str) else item for item in postfix])
+    steps = F.arrays_zip(signs, operands).cast("array<struct<sign: string, operand: double>>")
+    return F.aggregate(steps, F.array().cast("array<double>"), apply)[0]
 
 
 def total(values: Iterable[Column]) -> Column:
     """The sum of any number of values, in order; null if any is."""
-    return _chain(F.lit(0.0), [(ast.Add, value) for value in values])
+    return _evaluate([F.lit(0.0), *chain.from_iterable((value, "+") for value in values)])
 
 
 def evaluation_layers(inputs: Mapping[str, Iterable[str]]) -> list[list[str]]:

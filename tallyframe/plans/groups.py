@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import KW_ONLY, dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -84,6 +84,27 @@ class Computed(Group):
         return self.value
 
 
+@dataclass(frozen=True, eq=False)
+class Joined(Group):
+    """A column of a ``table`` of distinct rows, whose other columns are dimensions of the facts.
+
+    A fact counts under every value that the table has for its dimensions, and under none if there
+    is none. The table meets the facts only after they were aggregated. It can't be totalled over.
+    """
+
+    table: DataFrame
+
+    def key(self, schema: StructType) -> Column:
+        shared = self.table.drop(self.name).columns
+        return F.struct(*[Dimension(name).key(schema).alias(name) for name in shared])
+
+    def look_up(self, rows: DataFrame, key: str) -> DataFrame:
+        """Each row once for every value that goes with its ``key``, which the value replaces."""
+        values = self.table.select(self.key(self.table.schema), as_column(self.name))
+        joined = rows.join(values.toDF(key, "_value"), key)
+        return joined.withColumn(key, F.col("_value")).drop("_value")
+
+
 def calendar_year(total: bool = False) -> Group:
     """The year of a fact's date as a number, in the column ``calendar_year``."""
     return Computed("calendar_year", F.year("real_date"), total=total)

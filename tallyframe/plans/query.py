@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import quoted
-from tallyframe.operators.timeseries import Series, fill_periods
-from tallyframe.plans.aggregates import DEPTH, Aggregates
-from tallyframe.plans.calculations import Calculation, Rolling, Sum
-from tallyframe.plans.filters import NO_FILTER, And, Filter, field
+from tallyframe.plans.aggregates import DEPTH, HAS_FACTS, Aggregates
+from tallyframe.plans.calculations import Calculation, Sum
+from tallyframe.plans.filters import NO_FILTER, And, Filter, field, mark_lists
 from tallyframe.plans.groups import Dimension, Group, Period, as_groups
-from tallyframe.session import checkpoint
 
 Fields = Mapping[str, Calculation]
 Groups = Sequence[Group | str]
@@ -33,44 +31,34 @@ def query(
     ``fill_dates`` gives every series a row, of nulls if need be, for every period of the result.
     Totals per period are series of their own.
 
-    Whatever the fields, they are aggregated from one scan and without a join. The result is lazy,
-    except that filling dates, which ``Rolling`` fields imply, checkpoints the aggregates first.
+    The fields are aggregated from one scan and without a join. An ``Accumulated`` one adds a scan
+    of its own, and ``Listed`` filters, all together, one scan of their levels and one join. The
+    result is lazy, except for these marks, and that filling dates, which rolling fields imply,
+    checkpoints the aggregates first.
     """
     if not fields:
         raise ValueError("A query needs at least one field")
     groups = as_groups(groups)
     aggregates = Aggregates(facts.schema)
-    values = [calculation.column(aggregates).alias(name) for name, calculation in fields.items()]
+    values = {name: calculation.column(aggregates) for name, calculation in fields.items()}
+    is_filled = fill_dates or aggregates.is_rolling
+    periods = [group for group in groups if is_filled and isinstance(group, Period)]
+    if len(periods) > 1:
+        raise ValueError("Dates can be filled only with one period")
+    if periods:
+        values = {name: F.when(F.col(HAS_FACTS), value) for name, value in values.items()}
 
     relevant = And(group.filter for group in groups)
     if not any(isinstance(group, Dimension) and group.include_all for group in groups):
         relevant &= aggregates.facts_used()
-    rows = aggregates.compute(where.apply(facts).where(relevant.condition(facts.schema)), groups)
+    if lists := [*where.lists, *aggregates.lists]:
+        possible = (where & relevant).without_lists.condition(facts.schema)
+        facts = mark_lists(facts.where(possible), lists)
+    used = where.apply(facts).where(relevant.condition(facts.schema))
 
     keys = [group.name for group in groups] + [DEPTH] * any(group.total for group in groups)
-    result = rows.select(*map(quoted, keys), *values)
-    rolling = {name: value for name, value in fields.items() if isinstance(value, Rolling)}
-    return _as_time_series(result, groups, rolling) if fill_dates or rolling else result
-
-
-def _as_time_series(
-    result: DataFrame, groups: Sequence[Group], rolling: Mapping[str, Rolling]
-) -> DataFrame:
-    periods = [group for group in groups if isinstance(group, Period)]
-    if not periods:
-        return result
-    if len(periods) > 1:
-        raise ValueError("Dates can be filled only with one period")
-    period, result = periods[0], checkpoint(result)
-    keys = [group.name for group in groups if group is not period]
-    has_period = F.lit(True)
-    if any(group.total for group in groups):
-        keys, has_period = [*keys, DEPTH], F.col(DEPTH) > groups.index(period)
-    series = Series(keys, [period.name])
-    filled = fill_periods(result.where(has_period), keys, period).withColumns(
-        {name: series.rolling(name, value.function, value.size) for name, value in rolling.items()}
-    )
-    return filled.union(result.where(~has_period))
+    rows = aggregates.compute(used, groups, *periods)
+    return rows.select(*map(quoted, keys), *[value.alias(name) for name, value in values.items()])
 
 
 def sums(*names: str) -> dict[str, Calculation]:

@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.calendars import MONTH, QUARTER
 from tallyframe.model import PATH
 from tallyframe.operators import policies
+from tallyframe.operators.datasets import union_sources
 from tallyframe.operators.rollup import roll_up
 from tallyframe.plans import calculations as calc
+from tallyframe.plans.accumulators import WeeklyStreaks
 from tallyframe.plans.entities import CountDistinct
-from tallyframe.plans.filters import In, Interval, Regex, equals, field, on_paths
-from tallyframe.plans.groups import Dimension, calendar_year
+from tallyframe.plans.filters import (
+    In,
+    Interval,
+    Listed,
+    Regex,
+    Where,
+    equals,
+    field,
+    has,
+    on_paths,
+)
+from tallyframe.plans.groups import Dimension, calendar_year, group_names
 from tallyframe.plans.query import is_total, level_name, query, sums
-from tallyframe.queries.deployment import QUARTERLY, REPORTING_YEARS, STOCKTAKING_DAY
+from tallyframe.queries.deployment import MONTHLY, QUARTERLY, REPORTING_YEARS, STOCKTAKING_DAY
 from tallyframe.sources.tables import read_facts, read_table
 
 POSITIVITY = calc.Formula("positives / tests")
@@ -154,3 +167,52 @@ def custom_aggregates(spark: SparkSession, tables: str) -> DataFrame:
         ),
     }
     return query(read_facts(spark, tables), fields, ["field", "state"])
+
+
+def place_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """How many places report each field, and what share of the known municipalities they are."""
+    gazetteer = read_table(spark, tables, "gazetteer")
+    known = has("municipality").apply(gazetteer).select(*PATH).fillna("").distinct()
+    counts = {
+        "states": CountDistinct("state"),
+        "districts": CountDistinct("district"),
+        "municipalities": CountDistinct("municipality"),
+        "affected": CountDistinct("municipality", Where(F.col("val") > 0)),
+    }
+    fields = counts | {"known": CountDistinct("municipality", Listed(known, blank_is_missing=True))}
+    groups = [Dimension("field", total=True), replace(MONTHLY, total=True)]
+    all_known = known.agg(F.count("*")).scalar()
+    return query(read_facts(spark, tables), fields, groups).select(
+        level_name({0: "all", 1: "field", 2: "month"}).alias("group_level"),
+        *group_names(groups),
+        *counts,
+        F.try_divide(F.coalesce("known", F.lit(0)), all_known).alias("coverage"),
+    )
+
+
+def place_list_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Every field on and off a watch list of places, and where no death has been reported yet."""
+    facts, levels = read_facts(spark, tables), [*PATH, "facility"]
+
+    def facilities(name: str, reported: Column) -> DataFrame:
+        return (field(name) & has("facility")).apply(facts).where(reported).select(*levels)
+
+    southern = read_table(spark, tables, "gazetteer").where("lat < -12").select(*PATH)
+    watched = Listed(union_sources([southern, facilities("stockout_days", F.col("val") >= 4)]))
+    with_deaths = Listed(facilities("deaths", F.col("val") > 0))
+    fields = {
+        "watched": calc.Sum(watched),
+        "unwatched": calc.Sum(~watched),
+        "priority": calc.Sum(~with_deaths & (watched | equals("age_group", "80+"))),
+    }
+    return query(facts, fields, ["region", "state", "field"])
+
+
+def reporting_streaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Each field's longest run of weekly reports and its longest silence, at three levels."""
+    streaks = calc.Accumulated(WeeklyStreaks(), ["real_date"])
+    fields = {"total": calc.Sum()} | {name: streaks[name] for name in WeeklyStreaks.result.names}
+    groups = ["field", Dimension("state", total=True), Dimension("facility", total=True)]
+    level = level_name({1: "all", 2: "state", 3: "facility"}).alias("group_level")
+    result = query(read_facts(spark, tables), fields, groups, REPORTING_YEARS)
+    return result.select("field", level, "state", "facility", *fields)

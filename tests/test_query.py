@@ -177,7 +177,7 @@ def test_stored_sketches_can_be_filtered_and_totalled(facts):
     "calculation",
     [
         calc.LastValue(entities.CountDistinct("patient_id")),
-        calc.Formula("2 * recent", {"recent": calc.Rolling(CASES)}),
+        calc.LastValue(calc.Formula("2 * recent", {"recent": calc.Rolling(CASES)})),
     ],
 )
 def test_what_cannot_be_computed_is_refused_and_not_answered_wrongly(facts, calculation):
