@@ -13,8 +13,9 @@ from tallyframe.model import PATH
 from tallyframe.operators.joins import join_on
 from tallyframe.operators.ordering import top_rows, with_row_numbers
 from tallyframe.operators.places import geocode
-from tallyframe.operators.results import label_totals, nest, with_series_label
+from tallyframe.operators.results import custom_fields, label_totals, nest, with_series_label
 from tallyframe.operators.rows import stack
+from tallyframe.operators.running import Frame
 from tallyframe.operators.timeseries import period_bounds
 from tallyframe.plans.aggregates import DEPTH
 from tallyframe.plans.calculations import Calculation, StoredRows, Sum
@@ -213,6 +214,28 @@ def hierarchy_tree(
     )
 
 
+def hierarchy_series(
+    facts: DataFrame,
+    fields: Fields,
+    levels: Groups,
+    period: Period,
+    formulas: Mapping[str, str],
+    where: Filter = NO_FILTER,
+    no_data_as_zero: bool = False,
+) -> DataFrame:
+    """Every node of a hierarchy in every period of the result, with fields and ``custom_fields``.
+
+    The root has ``depth`` 0. For the running functions of the formulas, the rows of each depth are
+    one sequence: by their levels, with nulls last, and then by period.
+    """
+    groups = [period, *(replace(level, total=True) for level in as_groups(levels))]
+    nodes = query(facts, fields, groups, where, fill_dates=True).withColumn(DEPTH, F.col(DEPTH) - 1)
+    keys = [*group_names(levels), period.name]
+    frame = Frame([F.asc_nulls_last(key) for key in keys], by=[DEPTH])
+    rows = custom_fields(nodes, formulas, no_data_as_zero, frame)
+    return rows.select(DEPTH, *keys, *fields, *formulas)
+
+
 def map_points(
     facts: DataFrame,
     fields: Fields,

@@ -39,11 +39,16 @@ def _slice_offset(sliced: DataFrame, weight: Column) -> tuple[Column, int]:
     return F.get(F.lit(offsets).cast("array<long>"), "_slice"), offsets[-1]
 
 
+def number_rows(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
+    """``with_row_numbers``, and how many rows there are."""
+    sliced = _in_slices(rows, order)
+    offset, count = _slice_offset(sliced, F.lit(1))
+    return sliced.withColumn(name, offset + F.col("_place") + 1).drop("_slice", "_place"), count
+
+
 def with_row_numbers(rows: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
     """Number all rows from 1, by an ``order`` that has no ties."""
-    sliced = _in_slices(rows, order)
-    offset, _ = _slice_offset(sliced, F.lit(1))
-    return sliced.withColumn(name, offset + F.col("_place") + 1).drop("_slice", "_place")
+    return number_rows(rows, order, name)[0]
 
 
 def with_positions(rows: DataFrame, by: Sequence[str], order: Order, weight: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,39 +11,59 @@ from pyspark.sql import functions as F
 from tallyframe.functions.numbers import finite_or_null
 from tallyframe.functions.text import as_column, contains_terms
 from tallyframe.operators.joins import with_statistics
+from tallyframe.operators.running import FUNCTIONS, Frame, Running, Sequenced
 from tallyframe.plans.aggregates import DEPTH
-from tallyframe.plans.formulas import Expression, FormulaError, evaluation_layers
+from tallyframe.plans.formulas import Arithmetic, Call, Expression, FormulaError, evaluation_layers
+
+
+def _formula_value(formula: Arithmetic, no_data_as_zero: bool) -> Column:
+    inputs = {name: F.col(name).cast("double") for name in formula.names}
+    number = finite_or_null(formula.column(lambda name: F.coalesce(inputs[name], F.lit(0.0))))
+    if no_data_as_zero or not inputs:
+        return number
+    return F.when(F.coalesce(*inputs.values()).isNotNull(), number)
 
 
 def custom_fields(
-    result: DataFrame, formulas: Mapping[str, str | Column], no_data_as_zero: bool = False
+    result: DataFrame,
+    formulas: Mapping[str, str | Column],
+    no_data_as_zero: bool = False,
+    frame: Frame | None = None,
 ) -> DataFrame:
-    """Add columns computed from a result's own columns, and from each other.
+    """Add columns computed from a result's own columns, and from each other, given in any order.
 
     In formula text a null input counts as 0; if all inputs are null the field is null, unless
-    ``no_data_as_zero``. A Column, such as a running total of ``Series``, is taken as it is and
-    may use the result's original columns only.
+    ``no_data_as_zero``. A Column is taken as it is, and may use the result's original columns only.
+
+    With a ``frame``, text may apply ``cumulative_sum(x)``, ``total(x)``, ``moving_average(x,
+    rows)`` and ``difference_from_previous(x)`` along it, where x is any formula. Arithmetic and
+    these functions then take turns, each step doing all whose inputs are ready; equal calls are
+    made once.
     """
-    parsed = {name: Expression(text) for name, text in formulas.items() if isinstance(text, str)}
+    texts = {name: text for name, text in formulas.items() if isinstance(text, str)}
+    parsed = {name: Expression(text, FUNCTIONS if frame else {}) for name, text in texts.items()}
+    calls = {name: call for formula in parsed.values() for name, call in formula.calls.items()}
+    inputs = parsed | {name: call.argument for name, call in calls.items()}
     layers = evaluation_layers(
-        {name: parsed[name].names if name in parsed else () for name in formulas}
+        {name: inputs[name].names if name in inputs else () for name in [*formulas, *calls]}
     )
     if cyclic := formulas.keys() - {name for layer in layers for name in layer}:
         raise FormulaError(f"These custom fields depend on a cycle: {sorted(cyclic)}")
 
-    def value(name: str) -> Column:
-        if name not in parsed:
-            return formulas[name]
-        number = parsed[name].column(
-            lambda used: F.coalesce(F.col(used).cast("double"), F.lit(0.0))
-        )
-        if no_data_as_zero or not parsed[name].names:
-            return number
-        return F.when(F.coalesce(*parsed[name].names).isNotNull(), number)
+    def columns(layer: Sequence[str]) -> dict[str, Column]:
+        given = {name: finite_or_null(formulas[name]) for name in layer if name not in inputs}
+        return given | {n: _formula_value(parsed[n], no_data_as_zero) for n in layer if n in parsed}
+
+    def running(call: Call) -> Running:
+        return Running(call.function, _formula_value(call.argument, True), call.size or 1)
 
+    if not calls:
+        return reduce(DataFrame.withColumns, map(columns, layers), result)
+    rows = Sequenced(result, frame)
     for layer in layers:
-        result = result.withColumns({name: finite_or_null(value(name)) for name in layer})
-    return result
+        rows.add_columns(columns(layer))
+        rows.add_running({name: running(calls[name]) for name in layer if name in calls})
+    return rows.result.drop(*calls)
 
 
 def search(

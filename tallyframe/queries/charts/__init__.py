@@ -179,3 +179,19 @@ def indicator_matrix(spark: SparkSession, tables: str) -> DataFrame:
     stored = roll_up(field(*names).apply(read_facts(spark, tables)))
     matrix = charts.indicator_matrix(stored, names, ["state", "facility", MONTHLY])
     return read_export(export_csv(matrix, new_folder(spark, "matrix")))
+
+
+def windowed_formulas(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly testing overall, per state and per facility, with formulas along each whole level."""
+    recent = {name: Rolling(field(name), size=3) for name in ("tests", "positives")}
+    fields = sums(*recent) | {"rolling_positivity": Formula("positives / tests", recent)}
+    formulas = {
+        "negatives": "tests - positives",
+        "cumulative_share": "cumulative_sum(negatives) / total(negatives)",
+        "moving_avg": "moving_average(negatives, 3)",
+        "change": "difference_from_previous(moving_avg)",
+    }
+    facts, levels = read_facts(spark, tables), ["state", "facility"]
+    return charts.hierarchy_series(
+        facts, fields, levels, MONTHLY, formulas, REPORTING_YEARS, no_data_as_zero=True
+    )
