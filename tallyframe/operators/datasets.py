@@ -28,12 +28,16 @@ def merge_lists(lists: Sequence[DataFrame]) -> DataFrame:
     return union_sources(lists).distinct()
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A hash of these columns, wide enough to be summed over any number of rows."""
+    names = list(map(quoted, columns))
+    # The hash skips nulls, so their positions go in separately.
+    return F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(38, 0)")
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A digest of a table's content that ignores the order of rows and how they are filed."""
-    names = list(map(quoted, rows.columns))
-    # The hash skips nulls, so their positions go in separately.
-    row_hash = f"xxhash64({', '.join(names)}, {', '.join(f'isnull({name})' for name in names)})"
-    count, total = rows.selectExpr("count(*)", f"sum(cast({row_hash} AS decimal(38, 0)))").first()
+    count, total = rows.agg(F.count("*"), F.sum(row_hash(rows.columns))).first()
     return f"{count}:{total}"
 
 

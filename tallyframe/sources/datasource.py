@@ -55,6 +55,10 @@ class Datasource:
         """Publish a version that holds just these rows."""
         self._publish(rows, {}, notes)
 
+    def replace_except(self, kept: Collection[str], rows: DataFrame, **notes: Any) -> None:
+        """Publish a version that holds these rows, and the ``kept`` months as they are stored."""
+        self._publish(rows, {month: self.months[month] for month in kept}, notes)
+
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows as they are: cheap, but a key may have several rows until ``compact``."""
         self._publish(rows, self.months, notes)

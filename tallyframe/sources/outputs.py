@@ -130,3 +130,8 @@ class Run(Output):
 
     def _note(self, name: str, rows: DataFrame, parts: list[str]) -> None:
         self._tables[name] = {"parts": parts, "schema": rows.schema.toNullable().toDDL()}
+
+
+def publish_notes(spark: SparkSession, folder: str, **notes: Any) -> None:
+    """Publish a version that has no tables."""
+    commit_version(spark, folder, read_version(spark, folder), {"notes": notes})
