@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from tallyframe.jobs.common import quarantine
 from tallyframe.model import STORED_KEY
 from tallyframe.operators.datasets import file_digest, fingerprint
+from tallyframe.operators.entity_sketches import build_sketches
 from tallyframe.operators.rejects import accepted, condense, rejected, with_raw
 from tallyframe.operators.rollup import VALUE_MEASURES, as_stored_rows, roll_up
 from tallyframe.operators.rows import blanks_to_null
-from tallyframe.plans.entities import HllSketch, ThetaSketch
+from tallyframe.plans.entities import SKETCH_SIZE, HllSketch, ThetaSketch
 from tallyframe.plans.filters import ALL_TIME, Interval
-from tallyframe.plans.query import Groups, query
+from tallyframe.plans.query import Fields, Groups, query
 from tallyframe.sources.datasource import Datasource
 from tallyframe.sources.json_rows import parse_fact_rows
-from tallyframe.sources.outputs import Run
+from tallyframe.sources.outputs import Output, Run, publish_notes
 from tallyframe.sources.tables import SCHEMAS
 
 
@@ -30,19 +31,27 @@ def publish_facts(
     key: Sequence[str] = STORED_KEY,
     force: bool = False,
     origin: str | None = None,
+    content: str | None = None,
 ) -> bool:
     """Publish the facts within ``dates``, rolled up, as the next version; return whether it did.
 
     Unless forced, it skips the build if the current version came from the same input and settings.
     ``origin`` is any text that changes whenever the facts may have, such as a ``file_digest``. If
-    it is the same as last time, no fact is read.
+    it is the same as last time, no fact is read. ``content`` is a fingerprint of the facts that
+    the caller has already, which saves a pass over them.
     """
     settings, last = {"dates": f"{dates.start}/{dates.end}", "key": list(key)}, datasource.notes
     may_skip = not force and all(last.get(name) == value for name, value in settings.items())
-    if may_skip and origin is not None and last.get("origin") == origin:
-        return False
-    content = fingerprint(facts)
+    # An origin that proved to have the facts of the current version, without becoming a version.
+    verified = f"{datasource.folder}/verified"
+    proof = {"origin": origin, "fingerprint": last.get("fingerprint")}
+    if may_skip and origin is not None:
+        if last.get("origin") == origin or Output(datasource.spark, verified).notes == proof:
+            return False
+    content = content or fingerprint(facts)
     if may_skip and last.get("fingerprint") == content:
+        if origin is not None:
+            publish_notes(datasource.spark, verified, **proof)
         return False
     stored = roll_up(dates.apply(facts), key)
     datasource.replace(stored, fingerprint=content, origin=origin, **settings)
@@ -86,3 +95,17 @@ def store_sketches(
     with Run(facts.sparkSession, folder) as run:
         run.write("sketches", query(facts, {"sketch": sketch}, groups))
     return run.read("sketches")
+
+
+def store_entity_sketches(
+    facts: DataFrame,
+    entity: str,
+    totals: Fields,
+    groups: Groups,
+    folder: str,
+    size: int = SKETCH_SIZE,
+) -> DataFrame:
+    """Publish and return ``build_sketches``, on which any conditions can be tried later."""
+    with Run(facts.sparkSession, folder, entity=entity, size=size) as run:
+        run.write("sketches", build_sketches(facts, entity, totals, groups, size))
+    return run.read("sketches")

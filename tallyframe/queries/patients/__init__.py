@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.jobs.indexing import store_sketches
+from tallyframe.jobs.indexing import store_entity_sketches, store_sketches
+from tallyframe.operators.entity_sketches import estimate_entities
 from tallyframe.plans.entities import (
     ApproxCountDistinct,
     ApproxSetSize,
@@ -17,7 +18,7 @@ from tallyframe.plans.entities import (
     ThetaSketch,
 )
 from tallyframe.plans.filters import Where, field, has
-from tallyframe.plans.groups import Dimension, calendar_year
+from tallyframe.plans.groups import Computed, Dimension, calendar_year
 from tallyframe.plans.query import is_total, level_name, query, sums
 from tallyframe.queries.deployment import MONTHLY
 from tallyframe.session import new_folder
@@ -25,6 +26,17 @@ from tallyframe.sources.tables import read_facts
 
 PATIENT = "patient_id"
 
+# A patient's own totals, and the conditions on them by which patients are counted.
+TOTALS = sums("tests", "positives", "hospitalized", "vaccinated")
+CONDITIONS = {
+    "patients": lambda **_: F.lit(True),
+    "retested": lambda tests, **_: tests >= 2,
+    "mostly_positive": lambda tests, positives, **_: (tests > 0) & (positives > tests / 2),
+    "severe_unvaccinated": lambda hospitalized, vaccinated, **_: (
+        (hospitalized >= 1) & (vaccinated == 0)
+    ),
+}
+
 
 def distinct_patients(spark: SparkSession, tables: str) -> DataFrame:
     """The patients tested and diagnosed, and the facilities involved, per district and month."""
@@ -40,16 +52,7 @@ def distinct_patients(spark: SparkSession, tables: str) -> DataFrame:
 
 def patients_meeting_condition(spark: SparkSession, tables: str) -> DataFrame:
     """Per state and year, the patients retested, mostly positive, or ill and unvaccinated."""
-    totals = sums("tests", "positives", "hospitalized", "vaccinated")
-    conditions = {
-        "patients": lambda **_: F.lit(True),
-        "retested": lambda tests, **_: tests >= 2,
-        "mostly_positive": lambda tests, positives, **_: (tests > 0) & (positives > tests / 2),
-        "severe_unvaccinated": lambda hospitalized, vaccinated, **_: (
-            (hospitalized >= 1) & (vaccinated == 0)
-        ),
-    }
-    fields = {name: EntityCount(PATIENT, totals, met) for name, met in conditions.items()}
+    fields = {name: EntityCount(PATIENT, TOTALS, met) for name, met in CONDITIONS.items()}
     return query(read_facts(spark, tables), fields, ["state", calendar_year()], has(PATIENT))
 
 
@@ -96,3 +99,13 @@ def approx_patient_rollup(spark: SparkSession, tables: str) -> DataFrame:
     result = query(stored, {"patients": ApproxCountDistinct("sketch")}, groups)
     level = level_name({1: "all", 2: "state", 3: "month"}).alias("group_level")
     return result.select("field", level, "state", MONTHLY.name, "patients")
+
+
+def approx_patient_conditions(spark: SparkSession, tables: str) -> DataFrame:
+    """The patients whose yearly and all-time totals meet each condition, from monthly sketches."""
+    facts, folder = read_facts(spark, tables), new_folder(spark, "patient-totals")
+    stored = store_entity_sketches(facts, PATIENT, TOTALS, ["region", MONTHLY], folder)
+    year = Computed("calendar_year", F.year(MONTHLY.name), total=True)
+    result = estimate_entities(stored, CONDITIONS, [year, Dimension("region", total=True)])
+    level = level_name({0: "all", 1: "year", 2: "region"}).alias("group_level")
+    return result.select(level, "region", year.name, *CONDITIONS)
