@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from tallyframe.functions.text import is_allowed, null_to_blank
 from tallyframe.operators.joins import as_lookup, join_on
 from tallyframe.operators.rollup import roll_up
+from tallyframe.operators.rows import blanks_to_null
 from tallyframe.plans.calculations import Count, Sum
 from tallyframe.plans.filters import NO_FILTER, NOTHING, Filter
-from tallyframe.plans.groups import as_groups
+from tallyframe.plans.groups import Joined, as_groups
 from tallyframe.plans.query import Fields, Groups, query
 from tallyframe.session import checkpoint
 
+USER = "user_id"
 CONTROLLED = ("state", "source")
 PROTECTED = ("patient_id",)
 
@@ -92,6 +94,27 @@ def authorized_totals(
     return query(visible, {"total": Sum(), "facts": Count()}, ["user_id", *by])
 
 
+def query_per_user(
+    facts: DataFrame,
+    policies: DataFrame,
+    fields: Fields,
+    groups: Groups = (),
+    where: Filter = NO_FILTER,
+    case_users: Collection[int] = (),
+    controlled: Sequence[str] = CONTROLLED,
+) -> DataFrame:
+    """The general query for all users at once, with ``user_id`` as its first group.
+
+    The facts are aggregated once, by the controlled values, and only then shared out to the users.
+    Only the ``case_users`` get rows if a group reads a protected dimension.
+    """
+    if _reads_any(facts, groups, PROTECTED):
+        policies = policies.where(F.col(USER).isin(*case_users))
+    values = blanks_to_null(where.without_lists.apply(facts), controlled)
+    users = Joined(USER, as_lookup(_grants(values, policies, controlled)))
+    return query(facts, fields, [users, *groups], where)
+
+
 @dataclass(frozen=True, eq=False)
 class Access:
     """What one user may see: the facts that their ``policies`` allow, not grouped by ``hidden``."""

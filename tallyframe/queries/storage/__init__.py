@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, time
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.jobs import exports, indexing, integration, nightly, runs
+from tallyframe.jobs import exports, indexing, integration, nightly, reports, runs
 from tallyframe.model import DIMENSIONS, FACT_KEY, MONTH_COLUMN, PATH
+from tallyframe.operators.ordering import SortKey
+from tallyframe.plans.calculations import Average, Formula, LastValue, Sum
+from tallyframe.plans.filters import Interval, field
+from tallyframe.plans.query import sums
 from tallyframe.queries.deployment import INDEXED_DATES, TODAY, all_sources
 from tallyframe.session import new_folder
 from tallyframe.sources.datasource import Datasource
@@ -87,3 +91,25 @@ def export_facts_csv(spark: SparkSession, tables: str) -> DataFrame:
     columns = [*DIMENSIONS, "risk_blob"]
     output = exports.export_facts(read_facts(spark, tables), new_folder(spark, "export"), columns)
     return exports.read_export(output).toDF(*exports.FACT_HEADERS, *columns)
+
+
+def export_user_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """Each user's own report on this year's testing, beds and stock, as read back from its CSV."""
+    datasource = Datasource(spark, new_folder(spark, "datasource"))
+    indexing.publish_files(table_path(tables, "indicator_facts"), datasource, dates=INDEXED_DATES)
+    request = reports.TableRequest(
+        fields={
+            **sums("tests", "positives"),
+            "positivity": Formula("positives / tests"),
+            "beds": Average(field("beds_occupied")),
+            "stock": LastValue(Sum(field("stock_on_hand"))),
+        },
+        groups=PATH,
+        where=Interval.through(date(TODAY.year, 1, 1), TODAY),
+        order=[SortKey("positivity", descending=True)],
+    )
+    policies, folder = read_table(spark, tables, "access_policies"), new_folder(spark, "reports")
+    output = reports.export_user_reports(datasource, policies, request, folder)
+    return exports.read_export(output).select(
+        "user_id", "is_total", *PATH, "row_no", *request.fields
+    )
