@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.model import PATH
 from tallyframe.operators.joins import as_lookup, join_on
 from tallyframe.operators.places import deepest_level, distinct_places
-from tallyframe.operators.rows import blanks_to_null, spread, stack, with_costly_columns
+from tallyframe.operators.rows import blanks_to_null, stack, with_costly_columns
+from tallyframe.operators.similar_names import closest_names
 from tallyframe.session import checkpoint
 
 
@@ -83,60 +84,25 @@ def suggest_matches(
     anywhere = F.array().cast("array<string>")
     places = distinct_places(gazetteer, levels).where(deepest_level(levels) == depth)
     candidates = places.select(
-        stack({"_block": parent}, {"_block": anywhere}),
-        F.col("entry_no").alias("candidate_entry_no"),
+        stack({"block": parent}, {"block": anywhere}),
+        F.col("entry_no").alias("candidate_no"),
         F.col(level).alias("candidate_name"),
-        F.lower(level).alias("_candidate"),
-        F.length(F.lower(level)).alias("_length"),
+        F.lower(level).alias("candidate"),
     )
     unknown = join_on(
         paths.select(*path).dropna(subset=[level]).distinct(), places, path, "left_anti"
     )
-    families = places.select(parent.alias("_block")).distinct()
+    families = places.select(parent.alias("_family")).distinct()
     asked = checkpoint(
-        unknown.join(families, parent == F.col("_block"), "left").select(
-            *path,
-            F.col("_block").isNotNull().alias("among_siblings"),
-            F.coalesce("_block", anywhere).alias("_block"),
-            F.lower(level).alias("_name"),
+        unknown.join(families, parent == F.col("_family"), "left").select(
+            F.struct(*path).alias("path"),
+            F.col("_family").isNotNull().alias("among_siblings"),
+            F.coalesce("_family", anywhere).alias("block"),
+            F.lower(level).alias("name"),
         )
     )
-    closest = _closest(asked.select("_block", "_name").distinct(), candidates.distinct(), count)
-    return asked.join(closest, ["_block", "_name"]).select(
-        *path, "rank_no", "candidate_entry_no", "candidate_name", "score", "among_siblings"
+    closest = closest_names(asked.select("block", "name").distinct(), candidates.distinct(), count)
+    entry_no = F.col("candidate_no").alias("candidate_entry_no")
+    return asked.join(closest, ["block", "name"]).select(
+        "path.*", "rank_no", entry_no, "candidate_name", "score", "among_siblings"
     )
-
-
-def _closest(names: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
-    """The exact best candidates for each name, without scoring those that can't be among them.
-
-    Two names score at most the ratio of their lengths. So the candidates of about equal length
-    are scored first, and the worst score that they place then rules out most other lengths.
-    """
-    length, lookup = F.length("_name"), as_lookup(candidates)
-
-    def scored(rows: DataFrame, lengths: Column) -> DataFrame:
-        pairs = spread(rows).select(
-            "_block", "_name", "_to_beat", F.explode(lengths).alias("_length")
-        )
-        score = 1 - F.levenshtein("_name", "_candidate") / F.greatest(length, "_length")
-        found = pairs.join(lookup, ["_block", "_length"]).withColumn("score", score)
-        return found.where("score >= _to_beat").drop("_to_beat")
-
-    def best(pairs: DataFrame) -> DataFrame:
-        order = Window.partitionBy("_block", "_name").orderBy(F.desc("score"), "candidate_entry_no")
-        ranked = pairs.withColumn("rank_no", F.row_number().over(order))
-        return ranked.where(F.col("rank_no") <= count)
-
-    near = F.sequence(length - 1, length + 1)
-    first = checkpoint(best(scored(names.withColumn("_to_beat", F.lit(0.0)), near)))
-    last_placed = first.where(F.col("rank_no") == count).select("_block", "_name", "score")
-    longest = candidates.agg(F.max("_length")).scalar()
-    bounded = names.join(last_placed, ["_block", "_name"], "left").withColumns(
-        {
-            "_to_beat": F.coalesce("score", F.lit(0.0)),
-            "_longest": F.least(F.ceil(F.try_divide(length, "score")), longest),
-        }
-    )
-    possible = F.sequence(F.floor(length * F.col("_to_beat")), "_longest").cast("array<int>")
-    return best(first.drop("rank_no").unionByName(scored(bounded, F.array_except(possible, near))))
