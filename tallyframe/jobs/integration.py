@@ -14,11 +14,12 @@ from tallyframe.jobs import cases, deaths, feeds
 from tallyframe.jobs.indexing import publish_facts
 from tallyframe.jobs.locations import with_municipality_path
 from tallyframe.model import PATH
-from tallyframe.operators.datasets import union_sources
+from tallyframe.operators.datasets import fingerprint, union_sources
 from tallyframe.operators.matching import canonicalize
 from tallyframe.operators.profiling import extent
 from tallyframe.operators.timeseries import resample_daily
 from tallyframe.plans.filters import ALL_TIME, Interval
+from tallyframe.session import stage
 from tallyframe.sources.datasource import Datasource
 from tallyframe.sources.json_rows import unroll, write_json_lines
 from tallyframe.sources.outputs import Output, Run
@@ -95,10 +96,15 @@ def census_source(facts: DataFrame, carried: Sequence[str] = ("population",)) ->
 def _build(source: Source, folder: str, run_date: date, download: bool) -> Output:
     placed = source.locate(source.convert(f"{folder}/converted", run_date))
     named = placed.withColumns({"source": F.lit(source.name), "val": F.col("val").cast("double")})
+    written = F.when(~F.col("matched"), F.struct(*source.written_place)).alias("written")
+    staged = stage(named.select(*_KEY, "val", "matched", written))
     with Run(placed.sparkSession, folder) as run:
-        run.write("unmatched", extent(named.where("NOT matched"), source.written_place))
-        facts = run.save("facts", named.where("matched").select(*_KEY, "val"))
+        unmatched = staged.where("NOT matched").drop(*PATH).select("*", "written.*")
+        run.write("unmatched", extent(unmatched, source.written_place))
+        facts = staged.where("matched").select(*_KEY, "val")
+        run.write("facts", facts)
         run.write("digest", extent(facts, ["field"]))
+        run.meanwhile(lambda: run.notes.update(fingerprint=fingerprint(facts)))
         if download:
             fact_rows = facts.withColumnRenamed("real_date", "Real_Date")
             run.write("download", fact_rows, write_json_lines)
@@ -129,13 +135,14 @@ def integrate_sources(
         def build(source: Source) -> None:
             own = f"runs/{run_date}/{source.name}"
             output = _build(source, f"{folder}/{own}", run_date, source.name in downloads)
-            current[source.name] = [path.removeprefix(folder) for path in output.paths("facts")]
+            (path,) = output.paths("facts")
+            current[source.name] = {"facts": path.removeprefix(folder), **output.notes}
 
         for source in sources:
             run.meanwhile(partial(build, source))
 
-    parts = sorted(part for parts in current.values() for part in parts)
     datasource = Datasource(spark, f"{folder}/datasource")
-    facts = spark.read.parquet(*[folder + part for part in parts])
-    publish_facts(facts, datasource, dates, _KEY, origin=" ".join(parts))
+    facts = spark.read.parquet(*[folder + own["facts"] for own in current.values()])
+    content = " ".join(current[name]["fingerprint"] for name in sorted(current))
+    publish_facts(facts, datasource, dates, _KEY, content=content)
     return datasource

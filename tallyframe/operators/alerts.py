@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructType
 from tallyframe.functions.calendars import DAY, MONTH, WEEK, Calendar
 from tallyframe.functions.text import is_allowed, null_to_blank
 from tallyframe.operators.formula_sets import Indicators
-from tallyframe.operators.joins import among, as_lookup
+from tallyframe.operators.joins import LOOKUP_LIMIT_BYTES, MOST_LISTED_KEYS, among, total_bytes
 from tallyframe.operators.rollup import VALUE_MEASURES, Measures, roll_up
 from tallyframe.plans.calculations import LastDate
 from tallyframe.plans.filters import NO_FILTER, NOTHING, And, Filter, Interval, union
@@ -102,9 +102,12 @@ class Alerts:
 
     def __init__(self, definitions: DataFrame, columns: StructType) -> None:
         texts = [column.name for column in columns if isinstance(column.dataType, StringType)]
-        named = definitions.select(F.explode_outer("filters.dimension"), "dimension_name")
-        known = [F.collect_set(F.when(F.col(n).isin(texts), F.col(n))) for n in named.columns]
-        filtered, grouped = named.agg(*known).first()
+        named = definitions.withColumn("_filtered", F.explode_outer("filters.dimension"))
+        known = [F.when(F.col(n).isin(texts), F.col(n)) for n in ("_filtered", "dimension_name")]
+        watched = F.array_union(F.collect_set("left_field"), F.collect_set("right_field"))
+        filtered, grouped, self._first_watched = named.agg(
+            *map(F.collect_set, known), F.slice(watched, 1, MOST_LISTED_KEYS + 1)
+        ).first()
         filtered, used = {"field", *filtered}, {"field", *filtered, *grouped}
         self.dimensions = [name for name in texts if name in used]
         self._tested = [name for name in texts if name in filtered]
@@ -113,6 +116,8 @@ class Alerts:
     @cached_property
     def keep_facts_used(self) -> Callable[[DataFrame], DataFrame]:
         """A step that drops the facts of the fields that no alert watches."""
+        if len(self._first_watched) <= MOST_LISTED_KEYS:
+            return lambda facts: facts.where(F.col("field").isin(sorted(self._first_watched)))
         return among(self._per_field(self._definitions).select("field"))
 
     def _per_field(self, alerts: DataFrame) -> DataFrame:
@@ -198,15 +203,18 @@ class Alerts:
         slots = self._once_per_field(periods.drop("checks", "title"))
         slots = slots.withColumn("_month", F.explode(F.array_distinct(months)))
         # One row per calendar month, however many alerts there are.
-        spans = periods.groupBy(MONTH.start(F.col("period_start"))).agg(
-            F.min("period_start"), F.max("period_end")
+        per_month = slots.groupBy("_month").agg(
+            F.min("period_start"), F.max("period_end"), total_bytes()
         )
-        dates = union(Interval(start, end) for _, start, end in spans.collect())
+        spans = sorted(per_month.collect())
+        dates = union(Interval(start, end) for _, start, end, _ in spans)
+        if sum(size for *_, size in spans) <= LOOKUP_LIMIT_BYTES:
+            slots = F.broadcast(slots)
         used = self.keep_facts_used(dates.apply(facts))
         daily = roll_up(used, ["real_date", *self.dimensions], self.measures)
         rows = (
             daily.withColumn("_month", MONTH.start(F.col("real_date")))
-            .join(as_lookup(slots), ["field", "_month"])
+            .join(slots, ["field", "_month"])
             .where("real_date >= period_start AND real_date < period_end")
             .where(self._concerns_alert())
             .withColumn("dimension_value", self._value(F.col("dimension_name")))
@@ -256,9 +264,9 @@ class IndicatorAlerts(Alerts):
         return super()._once_per_field(alerts).distinct()
 
     def _values(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        values = self._indicators.query(rows, [Computed(key, F.col(key)) for key in keys])
-        named = values.withColumnRenamed("indicator_id", "_name")
-        return named.where(F.array_contains(_names_of_alert(), F.col("_name")))
+        groups = [Computed(key, F.col(key)) for key in keys]
+        values = self._indicators.query(rows, groups, only=_names_of_alert())
+        return values.withColumnRenamed("indicator_id", "_name")
 
     def _faults(self, alerts: DataFrame) -> DataFrame:
         named = alerts.select("alert_id", F.explode(_names_of_alert()).alias("indicator_id"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import first_filled, null_to_blank
 from tallyframe.operators.codes import carry_down, entry_label, is_range, join_ranges
-from tallyframe.operators.joins import as_lookup, first_per_key, look_up
+from tallyframe.operators.joins import as_lookup, first_per_key, look_up, look_up_all
 from tallyframe.operators.linelists import count_categories
 from tallyframe.operators.rows import stack, with_costly_columns
 from tallyframe.session import checkpoint
@@ -129,9 +129,7 @@ def resolve_causes(certificates: DataFrame, code_lists: DataFrame) -> DataFrame:
     lines = certificates.select(
         stack(*[{"cause_line": F.lit(line), "pieces": _line(line)} for line in LINES])
     )
-    found = _with_matches(
-        lines.dropna(), as_lookup(known.select("code", "code").toDF("key", "value"))
-    )
+    found = _with_matches(lines.dropna(), known.select("code", "code"))
     mentions = found.select("*", F.posexplode("matches").alias("position", "match")).dropna()
     is_first_on_line = F.array_position("matches", F.col("match")) == F.col("position") + 1
     rule, code = (F.get(F.split("match", ":", 2), part) for part in (0, 1))
@@ -144,15 +142,30 @@ def resolve_causes(certificates: DataFrame, code_lists: DataFrame) -> DataFrame:
     )
 
 
+def _with_entries(rows: DataFrame, known: DataFrame, pieces: Column, most: int) -> DataFrame:
+    """Add the pieces that are ``codes``, their ``exact`` entries and those of their ``parents``."""
+    rows = with_costly_columns(rows, codes=_filled(pieces))
+    rows = rows.withColumn("_keys", F.concat("codes", F.transform("codes", _category)))
+    count = F.size("codes")
+    return look_up_all(rows, known, "_keys", 2 * most, "_found").withColumns(
+        {"exact": F.slice("_found", 1, count), "parents": F.slice("_found", count + 1, count)}
+    )
+
+
+def _filled(pieces: Column) -> Column:
+    trimmed = F.transform(F.coalesce(pieces, F.array()), lambda piece: F.trim(piece))
+    return F.filter(trimmed, lambda code: code != "")
+
+
 def _with_matches(lines: DataFrame, known: DataFrame) -> DataFrame:
     """Add the list ``matches``: for each piece "exact:CODE", "parent:CODE" or "unmatched"."""
-    matches = []
-    for position in range(OTHER_LINE_CODES):
-        piece, exact, parent = _piece(position), f"_exact{position}", f"_parent{position}"
-        lines = look_up(lines, known, {exact: piece, parent: _category(piece)})
+
+    def match(exact: Column, parent: Column) -> Column:
         hits = F.concat(F.lit("exact:"), exact), F.concat(F.lit("parent:"), parent)
-        matches.append(F.when(piece != "", F.coalesce(*hits, F.lit("unmatched"))))
-    return lines.select("cause_line", stack({"matches": F.array(*matches)}))
+        return F.coalesce(*hits, F.lit("unmatched"))
+
+    found = _with_entries(lines, known, F.col("pieces"), OTHER_LINE_CODES)
+    return found.select("cause_line", stack({"matches": F.zip_with("exact", "parents", match)}))
 
 
 def with_causes(certificates: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -163,25 +176,21 @@ def with_causes(certificates: DataFrame, lookup: DataFrame) -> DataFrame:
     """
     categories = F.slice("categories", 1, CATEGORIES_PER_CAUSE).alias("categories")
     newest = first_per_key(lookup, ["code"], F.col("list_name") != CURRENT_LIST)
-    known = as_lookup(newest.select("code", F.struct("title", "parent", categories)))
-    rows = certificates
-    for line, (_, room) in LINES.items():
-        kept, rows, found = rows.columns, with_costly_columns(rows, pieces=_line(line)), []
-        for position in range(room):
-            piece, exact, parent = _piece(position), f"_exact{position}", f"_parent{position}"
-            rows = look_up(rows, known, {exact: piece, parent: _category(piece)})
-            found.append((piece, F.when(piece != "", F.coalesce(exact, parent))))
-        causes = F.array(*[cause for _, cause in found])
-        missed = [F.when((piece != "") & cause.isNull(), piece) for piece, cause in found]
-        rows = rows.select(
-            *kept,
-            F.array_compact(causes["title"]).alias(f"{line}_titles"),
-            F.array_compact(causes["parent"]).alias(f"{line}_parents"),
-            F.flatten(F.array_compact(causes["categories"])).alias(f"{line}_categories"),
-            F.array_compact(F.array(*missed)).alias(f"_missed_{line}"),
-        )
-    lists = [f"_missed_{line}" for line in LINES]
-    return rows.withColumn("unmatched_codes", F.concat(*lists)).drop(*lists)
+    known = newest.select("code", F.struct("title", "parent", categories))
+    rows = with_costly_columns(certificates, _lines=F.array(*[_filled(_line(n)) for n in LINES]))
+    rows = _with_entries(rows, known, F.flatten("_lines"), sum(room for _, room in LINES.values()))
+    rows = with_costly_columns(
+        rows, _causes=F.zip_with("exact", "parents", lambda a, b: F.nvl(a, b))
+    )
+    lists, start = {}, F.lit(1)
+    for number, line in enumerate(LINES):
+        count = F.size(F.col("_lines")[number])
+        causes, start = F.slice("_causes", start, count), start + count
+        lists[f"{line}_titles"] = F.array_compact(causes["title"])
+        lists[f"{line}_parents"] = F.array_compact(causes["parent"])
+        lists[f"{line}_categories"] = F.flatten(F.array_compact(causes["categories"]))
+    lists["unmatched_codes"] = F.filter("codes", lambda _, at: F.col("_causes")[at].isNull())
+    return rows.withColumns(lists).select(*certificates.columns, *lists)
 
 
 def deaths_by_chapter(

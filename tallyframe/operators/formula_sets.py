@@ -37,6 +37,8 @@ from tallyframe.session import checkpoint
 
 BATCH_SIZE = 500
 
+_ABOUT = "array<struct<id: string, kind: string, position: int, fields: array<string>>>"
+
 
 class _Batch:
     """Some requested indicators with the entries that they reach, checked and put in order.
@@ -84,23 +86,45 @@ class _Batch:
             weight = kind == WEIGHTED_AVG and self._entries[name]["weight_field"]
             self.fields[name] = {name, weight or name}
 
-    def evaluate(self, rows: DataFrame) -> DataFrame:
-        """From the map ``_fields`` of each row, one row per indicator that has facts in it."""
-        names = [name for name in self.requested if self.fields.get(name)]
-        columns = {name: f"_value{i}" for i, name in enumerate(self.fields)}
-        value_of, keys = cache(lambda name: F.col(columns[name])), rows.drop("_fields").columns
+    def evaluate(self, rows: DataFrame, only: Column | None) -> DataFrame:
+        """From the map ``_fields`` of each row, one row per indicator that has facts in it.
+
+        Only derived indicators need a column each; the others are read from the map by their id.
+        """
+        derived = [name for name in self.fields if self.kind(name) not in OWN_FIELD_KINDS]
+        positions, keys = {name: i for i, name in enumerate(derived)}, rows.drop("_fields").columns
+
+        @cache
+        def value_of(name: str) -> Column:
+            if name in positions:
+                return F.col(f"_value{positions[name]}")
+            return _of_field(F.lit(name), self.kind(name))
+
         # Layer by layer, since inlining shared inputs would grow exponentially with depth.
         for layer in self._layers:
-            usable = [name for name in layer if name in columns]
-            rows = rows.withColumns({columns[name]: self._value(name, value_of) for name in usable})
-        reached = json.dumps([{"id": name, "fields": sorted(self.fields[name])} for name in names])
-        listed = F.from_json(F.lit(reached), "array<struct<id: string, fields: array<string>>>")
-        values = F.array(*map(value_of, names)).cast("array<double>")
+            if usable := [name for name in layer if name in positions]:
+                rows = rows.withColumns(
+                    {f"_value{positions[n]}": self._value(n, value_of) for n in usable}
+                )
+        about = [
+            {"id": n, "kind": self.kind(n), "position": positions.get(n), "fields": sorted(fields)}
+            for n in self.requested
+            if (fields := self.fields.get(n))
+        ]
+        listed, own = F.from_json(F.lit(json.dumps(about)), _ABOUT), F.col("_own")
+        if only is not None:
+            listed = F.filter(listed, lambda each: F.array_contains(only, each["id"]))
+        values = F.array(*map(value_of, derived)).cast("array<double>").alias("_values")
+        plain = [
+            F.when(own["kind"] == kind, _of_field(own["id"], kind))
+            for kind in rows.schema["_fields"].dataType.valueType.names
+        ]
+        value = F.coalesce(F.get("_values", own["position"]), *plain).alias("_value")
         return (
-            rows.select(*keys, F.map_keys("_fields").alias("_present"), F.posexplode(values))
-            .toDF(*keys, "_present", "_position", "_value")
-            .where(F.arrays_overlap(listed[F.col("_position")]["fields"], "_present"))
-            .select(listed[F.col("_position")]["id"].alias("indicator_id"), *keys, "_value")
+            rows.select(*keys, "_fields", values)
+            .withColumn("_own", F.explode(listed))
+            .where(F.arrays_overlap(own["fields"], F.map_keys("_fields")))
+            .select(own["id"].alias("indicator_id"), *keys, value)
         )
 
     def _value(self, name: str, value_of: Callable[[str], Column]) -> Column:
@@ -109,14 +133,12 @@ class _Batch:
             return self._formulas[name].column(value_of)
         if kind == COMPOSITE:
             return total(map(value_of, self._inputs[name]))
-        if kind == WEIGHTED_AVG:
-            weights = _of_field(self._entries[name]["weight_field"] or None, SUM)
-            return F.try_divide(_of_field(name, SUM), weights)
-        return _of_field(name, kind)
+        weights = F.lit(self._entries[name]["weight_field"] or None).cast("string")
+        return F.try_divide(_of_field(F.lit(name), SUM), _of_field(weights, SUM))
 
 
-def _of_field(name: str | None, kind: str) -> Column:
-    value = F.try_element_at("_fields", F.lit(name).cast("string"))[kind]
+def _of_field(name: Column, kind: str) -> Column:
+    value = F.try_element_at("_fields", name)[kind]
     return F.coalesce(value, F.lit(0.0)) if OWN_FIELD_KINDS[kind].zero_in_formulas else value
 
 
@@ -136,10 +158,12 @@ class Indicators:
         ids = catalog.select("indicator_id") if requested is None else requested
         self._ids = ids.toDF("indicator_id").dropna().distinct()
         # A catalog that fits into one batch is fetched whole, which saves a job per level.
-        names, entries = (rows.head(batch_size + 1) for rows in (self._ids, self._catalog))
+        entries = self._catalog.head(batch_size + 1)
+        names = entries if requested is None else self._ids.head(batch_size + 1)
         self._only_batch = None
         if max(len(names), len(entries)) <= batch_size:
-            self._only_batch = _Batch([name for (name,) in names], {e[0]: e for e in entries})
+            asked = {name for name, *_ in names} - {None}
+            self._only_batch = _Batch(list(asked), {entry[0]: entry for entry in entries})
 
     def _batches(self) -> Iterator[_Batch]:
         ids, catalog = checkpoint(self._ids), checkpoint(self._catalog)
@@ -185,15 +209,17 @@ class Indicators:
         groups: Groups = (),
         where: Filter = NO_FILTER,
         values: Mapping[str, Filter] = MappingProxyType({"val": NO_FILTER}),
+        only: Column | None = None,
     ) -> DataFrame:
         """One row per ``indicator_id`` and group in which a field that it reaches has a fact.
 
         Each of ``values`` is a column: the indicator with all its inputs under that extra filter,
-        and null if none of the row's facts pass it.
+        and null if none of the row's facts pass it. ``only`` limits each group to a list of ids,
+        which may depend on its keys.
         """
         rows = self._per_group(facts.transform(self.keep_facts_used), groups, where, values)
         rows = rows if self._only_batch else checkpoint(rows)
-        found = self._of_each_batch(lambda batch: batch.evaluate(rows))
+        found = self._of_each_batch(lambda batch: batch.evaluate(rows, only))
         if len(values) == 1:
             return found.drop("_column").withColumnRenamed("_value", *values)
         own = [F.max(F.when(F.col("_column") == n, F.col("_value"))).alias(n) for n in values]

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyframe.functions.text import quoted
 from tallyframe.session import checkpoint_and_measure
@@ -14,7 +15,9 @@ from tallyframe.session import checkpoint_and_measure
 LOOKUP_LIMIT_BYTES = 64 * 2**20
 # How many rows with one key a join gives to a single task.
 ROWS_PER_KEY_PART = 10_000
-_LISTED_KEYS = 1000
+MOST_LISTED_KEYS = 1000
+_CONSTANT_LIMIT_BYTES = 4 * 2**20
+_BYTES_PER_BUCKET = 128
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -31,7 +34,8 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*twins.values())
 
 
-def _total_bytes() -> Column:
+def total_bytes() -> Column:
+    """An aggregate of about how large all rows are."""
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
 
 
@@ -41,7 +45,7 @@ def as_lookup(rows: DataFrame, limit_bytes: int = LOOKUP_LIMIT_BYTES) -> DataFra
     Spark can't estimate the size of an aggregate or a join, and would shuffle the large side
     before it found out that the other one is tiny.
     """
-    saved, size = checkpoint_and_measure(rows, _total_bytes())
+    saved, size = checkpoint_and_measure(rows, total_bytes())
     return F.broadcast(saved) if size <= limit_bytes else saved
 
 
@@ -50,7 +54,7 @@ def fits_broadcast(saved: DataFrame) -> bool:
     setting = saved.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.match(r"\s*(-?\d+)([kmgt]?)", setting.lower()).groups()
     limit = int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
-    return saved.agg(_total_bytes()).first()[0] <= limit
+    return saved.agg(total_bytes()).first()[0] <= limit
 
 
 def join_many_to_one(
@@ -77,8 +81,8 @@ def among(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     A short list becomes a filter, which lets the scan skip the rest. A longer one is joined.
     """
     (name,), distinct = keys.columns, keys.dropna().distinct()
-    listed = [key for (key,) in distinct.limit(_LISTED_KEYS + 1).collect()]
-    if len(listed) <= _LISTED_KEYS:
+    listed = [key for (key,) in distinct.limit(MOST_LISTED_KEYS + 1).collect()]
+    if len(listed) <= MOST_LISTED_KEYS:
         return lambda rows: rows.where(F.col(name).isin(sorted(listed)))
     lookup = as_lookup(distinct)
     return lambda rows: rows.join(lookup, name, "left_semi")
@@ -123,3 +127,31 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Column]) -> D
     for name, key in keys.items():
         rows = rows.join(lookup.toDF("_key", name), key == F.col("_key"), "left").drop("_key")
     return rows
+
+
+def look_up_all(rows: DataFrame, lookup: DataFrame, keys: str, most: int, name: str) -> DataFrame:
+    """Add the list ``name``: the value, or null, of each of the at most ``most`` texts in ``keys``.
+
+    The lookup has a unique key and a value. One that is measured to be small, as a code list is,
+    becomes a constant array of hash buckets, and needs no join. Else each position takes one.
+    """
+    lookup, size = checkpoint_and_measure(lookup.toDF("key", "value"), total_bytes())
+    if size > _CONSTANT_LIMIT_BYTES:
+        positions = {f"_found{position}": F.get(keys, position) for position in range(most)}
+        found = look_up(rows, as_lookup(lookup), positions)
+        return found.withColumn(name, F.array(*positions)).drop(*positions)
+
+    count = 1 + size // _BYTES_PER_BUCKET
+
+    def bucket(key: Column | str) -> Column:
+        return F.pmod(F.hash(key), F.lit(count))
+
+    filled = lookup.groupBy(bucket("key")).agg(F.to_json(F.collect_list(F.struct("*"))))
+    entries = dict(filled.collect())
+    listed = ",".join(entries.get(number, "[]") for number in range(count))
+    buckets = F.from_json(F.lit(f"[{listed}]"), ArrayType(ArrayType(lookup.schema)))
+
+    def value(key: Column) -> Column:
+        return F.get(F.filter(buckets[bucket(key)], lambda entry: entry["key"] == key), 0)["value"]
+
+    return rows.select("*", F.explode(F.array(F.transform(keys, value))).alias(name))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import first_match
 from tallyframe.operators.formula_sets import Indicators
-from tallyframe.operators.joins import as_lookup, join_on
+from tallyframe.operators.joins import as_lookup
 from tallyframe.operators.rollup import roll_up
 from tallyframe.plans.aggregates import DEPTH
 from tallyframe.plans.calculations import Count, FirstDate, LastDate
@@ -50,12 +50,18 @@ def field_periods(facts: DataFrame, dates: Interval) -> DataFrame:
 
 
 def reporting_profile(
-    facts: DataFrame, place: str, dates: Interval, where: Filter = NO_FILTER, overall: bool = False
+    facts: DataFrame,
+    place: str,
+    dates: Interval,
+    where: Filter = NO_FILTER,
+    overall: bool = False,
+    listed: bool = False,
 ) -> DataFrame:
     """Per field and place with facts in ``dates``, the sums from which every score follows.
 
     ``where`` limits the facts that are counted, but neither the periods nor the ``first_report``.
-    ``overall`` adds a row per field, with a null place, over all facts.
+    ``overall`` adds a row per field, with a null place, over all facts. ``listed`` adds the map
+    ``counts``, from the index of each reported period to its count.
     """
     period = Computed("period", dates.keep(F.col("real_date")))
     counts = query(
@@ -74,6 +80,7 @@ def reporting_profile(
         F.sum("index").alias("indexes"),
         F.max(F.when(counted, F.col("period"))).alias("last_report"),
         *kept,
+        *([F.collect_list(F.when(counted, F.struct("index", "count"))).alias("listed")] * listed),
     )
     count, times = F.col("count"), F.col("times")
     profile = per_count.groupBy("field", place).agg(
@@ -86,6 +93,7 @@ def reporting_profile(
         F.max(F.struct(times, (-count).alias("negated"))).alias("commonest"),
         F.max("last_report").alias("last_report"),
         *kept,
+        *([F.map_from_entries(F.flatten(F.collect_list("listed"))).alias("counts")] * listed),
     )
     return profile.where(F.col("reported") > 0)
 
@@ -199,10 +207,14 @@ def quality_report(
     as_of: date | None = None,
 ) -> DataFrame:
     """A ``score`` and ``grade`` for every field, per place and, with a null place, overall."""
-    characteristics = sum(_characteristics(as_of or dates.end).values())
-    parts = reporting_profile(facts, place, dates, where, overall=True).select(
-        "field",
-        place,
+    profile = reporting_profile(facts, place, dates, where, overall=True)
+    return _graded(profile, as_of or dates.end, "field", place)
+
+
+def _graded(profile: DataFrame, as_of: date | None, *beside: Column | str) -> DataFrame:
+    characteristics = sum(_characteristics(as_of).values())
+    parts = profile.select(
+        *beside,
         _scored().alias("success"),
         _whole_score(characteristics).alias("characteristics"),
         _completeness().alias("completeness"),
@@ -213,26 +225,10 @@ def quality_report(
     return parts.withColumns({"score": score, "grade": grade})
 
 
-def period_reports(facts: DataFrame, place: str, dates: Interval) -> DataFrame:
-    """Per field, and place or overall: its ``reports``, and their number in each of its periods."""
-    groups = ["field", Computed("period", F.col("real_date")), Dimension(place, total=True)]
-    counts = query(facts, {"count": Count()}, groups, dates)
-    counts = counts.where((F.col(DEPTH) == 2) | F.col(place).isNotNull())
-    by_index = F.map_from_entries(F.collect_list(F.struct("index", "count"))).alias("counts")
-    rows = (
-        counts.join(as_lookup(field_periods(facts, dates)), ["field", "period"])
-        .groupBy("field", place, "periods")
-        .agg(F.sum("count").alias("reports"), by_index)
-    )
-    indexes = F.sequence(F.lit(0), F.col("periods").cast("int") - 1)
-    listed = F.transform(indexes, lambda index: F.coalesce(F.col("counts")[index], F.lit(0)))
-    return rows.select("field", place, "reports", listed.alias("period_reports"))
-
-
 def indicator_quality_report(
     facts: DataFrame, indicators: Indicators, place: str, dates: Interval, as_of: date | None = None
 ) -> DataFrame:
-    """``period_reports`` and ``quality_report`` for indicators instead of fields.
+    """``quality_report`` for indicators, with their ``reports`` in all and as ``period_reports``.
 
     An indicator's facts are those of every field that it reaches, each counted once. They are
     reduced to daily counts before they are repeated for the indicators.
@@ -241,9 +237,13 @@ def indicator_quality_report(
     daily = roll_up(indicators.keep_facts_used(facts), key, measures)
     repeated = daily.join(indicators.fields, "field").withColumn("field", F.col("indicator_id"))
     pooled = stage(roll_up(repeated, key, measures))
-    scores = quality_report(pooled, place, dates, as_of=as_of)
-    report = join_on(period_reports(pooled, place, dates), scores, ["field", place], "inner")
-    return report.withColumnRenamed("field", "indicator_id")
+    profile = reporting_profile(pooled, place, dates, overall=True, listed=True)
+    indexes = F.sequence(F.lit(0), F.col("periods").cast("int") - 1)
+    listed = F.transform(indexes, lambda index: F.coalesce(F.col("counts")[index], F.lit(0)))
+    reports = F.col("total").alias("reports"), listed.alias("period_reports")
+    return _graded(
+        profile, as_of or dates.end, F.col("field").alias("indicator_id"), place, *reports
+    )
 
 
 def reporting_table(
