@@ -6,17 +6,19 @@ import argparse
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.jobs import (
     alerts,
     cases,
     deaths,
+    deliveries,
     exports,
     indexing,
     integration,
     locations,
     nightly,
+    refresh,
     uploads,
 )
 from tallyframe.model import DIMENSIONS
@@ -25,7 +27,7 @@ from tallyframe.queries import all_queries
 from tallyframe.queries.deployment import all_sources, full_catalog
 from tallyframe.session import build_session
 from tallyframe.sources.datasource import Datasource
-from tallyframe.sources.delimited import read_csv, read_delivery, read_lines, read_numbered_lines
+from tallyframe.sources.delimited import read_lines, read_numbered_lines
 from tallyframe.sources.outputs import Output
 from tallyframe.sources.tables import read_table
 
@@ -62,16 +64,34 @@ def _uploads(spark: SparkSession, args: argparse.Namespace) -> Output:
     return uploads.ingest_uploads(lines, args.output, stop_on=args.stop_on)
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> Output:
+    """Merge CSV files of any encodings, delimiters and columns into one list."""
+    return deliveries.merge_deliveries(
+        spark, args.files, args.output, stop_on=args.stop_on, delimiter=args.delimiter
+    )
+
+
+def _received(
+    spark: SparkSession, args: argparse.Namespace, files: str, name: str, *columns: str
+) -> DataFrame:
+    options = {"delimiter": args.delimiter} if args.delimiter else {}
+    return deliveries.receive(
+        spark, files, columns, f"{args.output}/{name}", args.stop_on, **options
+    )
+
+
 def _cases(spark: SparkSession, args: argparse.Namespace) -> Output:
     """Turn the line list of cases into base rows, by day of onset and by day of outcome."""
-    reports = read_delivery(spark, args.files, cases.COLUMNS, delimiter=args.delimiter)
+    reports = _received(spark, args, args.files, "received", *cases.COLUMNS)
     return cases.ingest_case_reports(reports, args.output, args.run_date, args.stop_on)
 
 
 def _deaths(spark: SparkSession, args: argparse.Namespace) -> Output:
     """Turn death certificates into base rows, by place of residence and by place of death."""
-    deliveries = [read_csv(spark, files, delimiter=args.delimiter) for files in args.layouts]
-    return deaths.ingest_death_records(deaths.in_one_layout(*deliveries), args.output, args.stop_on)
+    layouts = [
+        _received(spark, args, files, f"received-{n}") for n, files in enumerate(args.layouts)
+    ]
+    return deaths.ingest_death_records(deaths.in_one_layout(*layouts), args.output, args.stop_on)
 
 
 def _canonicalize(spark: SparkSession, args: argparse.Namespace) -> Output:
@@ -89,6 +109,13 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> Datasource:
     return indexing.index_fact_files(lines, args.output, args.dimensions, args.dates, args.stop_on)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> Datasource:
+    """Bring a datasource up to date with a folder of Parquet facts, rebuilding changed months."""
+    datasource = Datasource(spark, args.datasource)
+    refresh.refresh_datasource(args.files, datasource, args.dates, reread=args.reread)
+    return datasource
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> Datasource:
     """Leave one stored row per key in a datasource."""
     datasource = Datasource(spark, args.datasource)
@@ -125,7 +152,8 @@ def _parser() -> argparse.ArgumentParser:
         "datasource": {"help": "the folder of a datasource"},
         "--run-date": {"type": date.fromisoformat, "required": True},
         "--dates": {"type": _interval, "default": ALL_TIME, "metavar": "FIRST/LAST"},
-        "--delimiter": {"default": ","},
+        "--delimiter": {"help": "by default each file tells its own"},
+        "--reread": {"action": "store_true", "help": "also read files that look unchanged"},
         "--dimensions": {"nargs": "+", "default": DIMENSIONS},
         "--stop-on": {"nargs": "+", "default": (), "metavar": "REASON"},
         "--only": {"nargs": "+", "metavar": "SOURCE", "help": "feed, cases, deaths or census"},
@@ -137,10 +165,12 @@ def _parser() -> argparse.ArgumentParser:
         _nightly: "files tables output --run-date --dates --stop-on",
         _integrate: "tables output --run-date --dates --only --downloads",
         _uploads: "files output --stop-on",
+        _merge: "files output --delimiter --stop-on",
         _cases: "files output --run-date --delimiter --stop-on",
         _deaths: "layouts output --delimiter --stop-on",
         _canonicalize: "files tables output --stop-on",
         _index: "files output --dimensions --dates --stop-on",
+        _refresh: "files datasource --dates --reread",
         _compact: "datasource --dates",
         _alerts: "datasource tables output --run-date --indicators",
     }
