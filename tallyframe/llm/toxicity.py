@@ -6,7 +6,7 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -65,11 +65,8 @@ class _Matcher:
         self._automaton.make_automaton()
 
     def densities(self, text: str | None) -> dict[int, float]:
-        """By a term's number: its hits outside the exceptions, per 100 words.
-
-        A word that is repeated at once counts as one.
-        """
-        words, hits, excused = [word for word, _ in groupby(self._folder.words(text))], [], []
+        """By a term's number: its hits outside the exceptions, per 100 words."""
+        words, hits, excused = self._folder.words(text), [], []
         if len(self._automaton):
             for end, (number, length) in self._automaton.iter(f" {' '.join(words)} "):
                 (excused if number is None else hits).append((end - length, end, number))
@@ -95,8 +92,8 @@ def _training_sample(documents: DataFrame, labels: DataFrame, max_rows: int) ->
     return stage(sample.select("draw", "label", "text"))
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The words and stems that are most surely several times more frequent in toxic texts."""
+def _telling_terms(sample: DataFrame) -> list[str]:
+    """The words and stems that are surely several times more frequent in toxic texts."""
 
     def distinct_words() -> Callable[[str | None], list[str]]:
         folder = Folder()
@@ -124,7 +121,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
     found = (toxic + share) / (toxic + clean + 1)
     evidence = toxic * F.log(found / share) + clean * F.log((1 - found) / (1 - share))
     telling = terms.where((toxic / share > 4 * clean / (1 - share)) & (evidence > 4))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
+    return [row.term for row in telling.orderBy(evidence.desc(), "term").collect()]
 
 
 def _fit_weights(
@@ -152,18 +149,17 @@ def learn_lexicon(
     *,
     start: Lexicon | None = None,
     max_rows: int = 30_000,
-    max_terms: int = 2000,
 ) -> Lexicon:
     """Extend and reweigh a lexicon, by default of ``INSULTS``, to tell what ``labels.toxic`` marks.
 
     It learns from the whole texts of at most ``max_rows`` documents, up to half of them of each
-    kind, drawn by the hash of ``doc_id``. Spark counts their words and stems, and picks up to
-    ``max_terms`` that are typical of toxic texts; only the hits of these are collected, to fit the
-    weights. Null labels are ignored. Without examples of both kinds, ``start`` is returned.
+    kind, drawn by the hash of ``doc_id``. Spark counts their words and stems, and picks all that
+    are typical of toxic texts; only the hits of these are collected, to fit the weights. Null
+    labels are ignored. Without examples of both kinds, ``start`` is returned.
     """
     start = start or Lexicon(dict.fromkeys(INSULTS, INSULT_WEIGHT))
     sample = _training_sample(documents, labels, max_rows)
-    if not (learned := _telling_terms(sample, max_terms)):
+    if not (learned := _telling_terms(sample)):
         return start
     folder = Folder()
     known = {" ".join(folder.words(term)) + "*" * term.endswith("*") for term in start.weights}
@@ -187,8 +183,9 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     Adds, or replaces, ``score`` from 0 to 1, ``predicted`` (1 from a score of 0.5 on, else 0) and
     ``terms``, the sorted entries of the lexicon that were found. Terms match whole folded words,
-    never parts of them, unless they end in a star. A null or empty text has no hits, and so the
-    lowest score. Repeated rows get the same score.
+    never parts of them, unless they end in a star. Every hit and every word counts, also in a run
+    of one word. A null or empty text has no hits, and so the lowest score. Repeated rows get the
+    same score, and no rows give no rows.
     """
     terms, weights = list(lexicon.weights), list(lexicon.weights.values())
 

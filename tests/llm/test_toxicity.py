@@ -80,3 +80,21 @@ def test_odd_rows_and_clashing_columns(spark):
         scored = score_toxicity(documents.union(documents), lexicon).drop("doc_id", "text")
         assert_rows(scored, [(1 / (1 + math.exp(4)), 0, [])] * 6)
     assert score_toxicity(corpus(spark, []), LEXICON).isEmpty()
+
+
+def test_scores_equal_a_count_word_by_word_also_in_runs_of_one_insult(spark):
+    draw, words = random.Random(5), "idiot idiots loser losers trash can cans shut up class".split()
+    texts = [draw.choices(words + ["fine"] * 60, k=draw.randrange(80)) for _ in range(200)]
+    texts += [prose(1, 100).split() + ["loser"] * times for times in (1, 200)]
+
+    def score(text):
+        weight = 0
+        for word, following in zip(text, [*text[1:], ""]):
+            weight += 5 * (word.startswith("idiot") or word == "loser")
+            weight += 3 * (word == "trash" and not following.startswith("can"))
+            weight += 2 * ((word, following) == ("shut", "up"))
+        return 1 / (1 + math.exp(4 - weight * 100 / (len(text) + 100)))
+
+    rows = in_order(score_toxicity(corpus(spark, map(" ".join, texts)), LEXICON))
+    assert [row.score for row in rows] == pytest.approx(list(map(score, texts)))
+    assert [row.predicted for row in rows[-2:]] == [0, 1]
