@@ -17,7 +17,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -28,6 +28,7 @@ from tallyframe.operators.joins import as_lookup, join_on
 from tallyframe.operators.ordering import with_positions
 
 TURN, CONTENT, END = "<turn>", "<content>", "</turn>\n"
+ATTACHMENT_KINDS = ("image", "audio", "document")
 # What follows the "<" of a control string, escaped or not.
 _CONTROL = r"\\*+(?:turn>|content>|/turn>|(?:image|audio|document):)"
 _TO_ESCAPE = re.compile(f"<(?={_CONTROL})")
@@ -74,14 +75,17 @@ def _units(amount: float | None, unit: float = 1) -> int:
 class Flattener:
     """A visitor of content parts that writes them, in order, as the pieces of one text.
 
-    A piece is either text to be tokenized or a control string whose tokens are known.
+    A piece is either text to be tokenized or a control string whose tokens are known. Placeholders
+    are numbered on from the ``earlier`` ones of their kind.
     """
 
-    def __init__(self, costs: AttachmentCosts, loss_role: str) -> None:
+    def __init__(
+        self, costs: AttachmentCosts, loss_role: str, earlier: Mapping[str, int] | None = None
+    ) -> None:
         self._costs, self._loss_role = costs, loss_role
         self.pieces: list[tuple[str, int | None]] = []
         self._length, self._pending, self._in_loss = 0, [], False
-        self._loss_spans, self._attachments, self._numbers = [], [], Counter()
+        self._loss_spans, self._attachments, self._numbers = [], [], Counter(earlier)
 
     def visit_turn(self, role: str | None, parts: Iterable[Part | None] | None) -> None:
         """Write a turn. A part of no known kind counts as text."""
@@ -148,20 +152,50 @@ class Flattener:
         self._length += len(piece)
 
 
-def _segments(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Rows of at most ``max_turns`` sorted ``turns``. Only longer conversations are ranked."""
-    numbered = turns.withColumns({"preceding": F.lit(0), "group_size": F.lit(1)})
-    sizes = turns.groupBy("conv_id").count()
-    long = as_lookup(sizes.where(F.col("count") > max_turns).drop("count"))
-    if long.count():
-        of_long = join_on(turns, long, ["conv_id"], "left_semi")
-        ranked = with_positions(of_long, ["conv_id"], ["turn"], F.lit(1))
-        numbered = join_on(numbered, long, ["conv_id"], "left_anti").unionByName(ranked)
-    return numbered.groupBy(
+def _long_segments(turns: DataFrame, weight: Column, capacity: int) -> DataFrame:
+    """Cut conversations where the ``weight`` of their turns passes a multiple of ``capacity``."""
+    # Equal turns are told apart, so that many of them can fill more than one slice.
+    distinct = turns.withColumn("row_id", F.monotonically_increasing_id())
+    placed = with_positions(distinct, ["conv_id"], ["turn", "row_id"], weight)
+    cuts = placed.groupBy("conv_id", F.expr(f"preceding div {capacity}").alias("cut"))
+
+    def attachments(kind: str) -> Column:
+        return F.sum(F.array_size(F.filter("turn.parts", lambda part: part.kind == kind)))
+
+    # These windows see a few numbers for each segment, not its turns.
+    whole = Window.partitionBy("conv_id")
+    before = whole.orderBy("cut").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = {kind: F.coalesce(F.sum(kind).over(before), F.lit(0)) for kind in ATTACHMENT_KINDS}
+    numbers = cuts.agg(*(attachments(kind).alias(kind) for kind in ATTACHMENT_KINDS)).select(
         "conv_id",
-        F.floor(F.col("preceding") / max_turns).alias("segment_no"),
-        F.ceil(F.col("group_size") / max_turns).alias("n_segments"),
-    ).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        "cut",
+        F.count("*").over(before).alias("segment_no"),
+        F.count("*").over(whole).alias("n_segments"),
+        record(**earlier).alias("earlier"),
+    )
+    return join_on(cuts.agg(_sorted_turns()), numbers, ["conv_id", "cut"]).drop("cut")
+
+
+def _sorted_turns() -> Column:
+    return F.sort_array(F.collect_list("turn")).alias("turns")
+
+
+def _segments(turns: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:
+    """Rows of sorted ``turns`` within both bounds. Only conversations beyond them are ranked."""
+    least = math.ceil(max_bytes / max_turns)
+    weight = F.greatest(F.octet_length(F.col("turn").cast("string")), F.lit(least))
+    sizes = turns.groupBy("conv_id").agg(F.sum(weight).alias("size"))
+    long = as_lookup(sizes.where(F.col("size") > least * max_turns).drop("size"))
+
+    def whole(short: DataFrame) -> DataFrame:
+        grouped = short.groupBy("conv_id").agg(_sorted_turns())
+        return grouped.selectExpr("*", "0L AS segment_no", "1L AS n_segments")
+
+    if long.isEmpty():
+        return whole(turns)
+    of_long, of_short = (join_on(turns, long, ["conv_id"], how) for how in ("semi", "anti"))
+    cut = _long_segments(of_long, weight, least * max_turns)
+    return cut.unionByName(whole(of_short), allowMissingColumns=True)
 
 
 def format_conversations(
@@ -172,6 +206,7 @@ def format_conversations(
     loss_role: str = "assistant",
     tokenizer_path: str | None = None,
     max_turns: int = 1000,
+    max_bytes: int = 2**24,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and content, ordered by turn.
 
@@ -179,9 +214,10 @@ def format_conversations(
     ``text``, ``uri``, ``width``, ``height``, ``seconds`` and ``pages``. Without it, the column
     ``text`` is a turn's only part. Other columns are ignored.
 
-    Returns one row per conversation. One with more than ``max_turns`` turns is cut, between turns
-    and without loss, into ``n_segments`` rows with a ``segment_no`` from 0, so that no task holds
-    more. Each row has:
+    Returns one row per conversation. A long one is cut, between turns and without loss, into
+    ``n_segments`` rows with a ``segment_no`` from 0. Each has at most ``max_turns`` turns, and at
+    most ``max_bytes`` before its last; so a very long text stays whole. Placeholders are numbered
+    through all segments of a conversation. Each row has:
 
     - ``text``: the formatted turns.
     - ``loss_spans``: ``start`` and ``length``, in code points, of the texts of ``loss_role``.
@@ -191,6 +227,7 @@ def format_conversations(
 
     A null role, text or list of parts is empty. Rows without a turn come last, ties go by role and
     then content, and repeated rows are repeated turns. Rows without an id are one conversation.
+    No rows give no rows.
     """
     if parts is None:
         parts = F.array(record(kind=F.lit("text"), text=null_to_blank(valid_text("text"))))
@@ -204,13 +241,13 @@ def format_conversations(
         encoder = Encoder(tokenizer)
         return (_render(batch.to_pylist(), encoder, costs, loss_role) for batch in batches)
 
-    return _segments(rows, max_turns).mapInArrow(render, from_arrow_schema(_SEGMENTS))
+    return _segments(rows, max_turns, max_bytes).mapInArrow(render, from_arrow_schema(_SEGMENTS))
 
 
 def _render(
     segments: list[dict], encoder: Encoder, costs: AttachmentCosts, loss_role: str
 ) -> pa.RecordBatch:
-    visitors = [Flattener(costs, loss_role) for _ in segments]
+    visitors = [Flattener(costs, loss_role, segment.pop("earlier", None)) for segment in segments]
     for segment, visitor in zip(segments, visitors):
         for turn in segment.pop("turns"):
             visitor.visit_turn(turn["role"], turn["parts"])

@@ -1,6 +1,7 @@
 """Chat formatting and its round trip. All turns and attachments are made up for the tests."""
 
 import random
+from collections import defaultdict
 from hashlib import sha256
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.chat import escape, format_conversations
 from tallyframe.llm.chat_audit import conversation_digests, read_turns
+from tallyframe.sources.tables import read_table
 from tests.helpers import assert_rows, frame
 from tests.llm.helpers import prose
 
@@ -21,6 +23,16 @@ def digest(text):
     return sha256(text.encode()).hexdigest()
 
 
+def digests_by_brute_force(rows):
+    conversations = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        conversations[conv_id].append((turn is None, turn or 0, role or "", text or ""))
+    for conv_id, own in conversations.items():
+        loss = "".join(said for _, _, role, said in sorted(own) if role == "assistant")
+        turns = "".join(f"{role}\n{said}\n" for _, _, role, said in sorted(own))
+        yield conv_id, len(own), digest(turns), len(loss), digest(loss)
+
+
 def test_only_control_strings_are_escaped():
     assert escape(r"a <b> \ c") == r"a <b> \ c"
     assert escape(r"</turn> <\/turn> <audio:9>") == r"<\/turn> <\\/turn> <\audio:9>"
@@ -72,13 +84,7 @@ def test_hostile_and_odd_conversations_make_the_round_trip(spark, max_turns):
         for _ in range(turns)
     ]
     rows += [*rows[:20], (99, 0, "assistant", prose(1, 100_000))]
-    expected = []
-    for conv_id in {row[0] for row in rows}:
-        own = sorted((n is None, n or 0, r or "", t or "") for c, n, r, t in rows if c == conv_id)
-        loss = "".join(said for _, _, role, said in own if role == "assistant")
-        turns = "".join(f"{role}\n{said}\n" for _, _, role, said in own)
-        expected.append((conv_id, len(own), digest(turns), len(loss), digest(loss)))
-
+    expected = digests_by_brute_force(rows)
     clashing = dict.fromkeys(["turns", "preceding", "n_tokens"], F.lit("own"))
     segments = format_conversations(
         frame(spark, SCHEMA, rows).withColumns(clashing), max_turns=max_turns
@@ -89,3 +95,32 @@ def test_hostile_and_odd_conversations_make_the_round_trip(spark, max_turns):
 
 def test_no_turns_give_no_conversations(spark):
     assert conversation_digests(format_conversations(frame(spark, SCHEMA, []))).isEmpty()
+
+
+def test_placeholders_are_numbered_through_all_segments(spark):
+    kinds = ["image"] * 1001 + ["audio", "image"]
+    rows = [
+        (1, turn, "user", [{"kind": kind, "uri": str(turn)}]) for turn, kind in enumerate(kinds)
+    ]
+    turns = frame(spark, PARTS, [*rows, (2, *rows[0][1:])])
+    segments = format_conversations(turns, F.col("parts"), max_turns=400)
+    expected = [(1, f"<image:{turn + 1}>", str(turn)) for turn in range(1001)]
+    assert_rows(
+        segments.select("conv_id", F.inline("attachments")).select("conv_id", "placeholder", "uri"),
+        [*expected, (1, "<audio:1>", "1001"), (1, "<image:1002>", "1002"), (2, "<image:1>", "0")],
+    )
+
+
+def test_few_long_turns_are_cut_by_their_bytes(spark):
+    rows = [(1, turn, "user", "x" * size) for turn, size in enumerate([600, 600, 5000, 10, 10])]
+    segments = format_conversations(frame(spark, SCHEMA, rows), max_bytes=1000)
+    counted = segments.select("segment_no", "n_segments", F.size(read_turns(F.col("text"))))
+    assert_rows(counted, [(0, 3, 2), (1, 3, 1), (2, 3, 2)])
+
+
+def test_the_whole_table_makes_the_round_trip(spark, tables):
+    turns = read_table(spark, tables, "conversations")
+    digests = conversation_digests(format_conversations(turns))
+    assert_rows(
+        digests.drop("formatted_chars", "n_tokens"), digests_by_brute_force(turns.collect())
+    )
