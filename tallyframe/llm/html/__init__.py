@@ -54,7 +54,7 @@ def _states_by_markup(forest: Forest) -> np.ndarray:
     headline, articles = headlines(forest, markup), markup.tagged("article")
     alone = articles & (forest.of_page(forest.below(articles)) == 1)
     article = alone & (forest.number < headline) & (headline < forest.end)
-    own = article[parent] & markup.tagged("paragraph h1") & markup.hinted("unnamed")
+    own = article[parent] & markup.tagged("paragraph code h1") & markup.hinted("unnamed")
     outside = (forest.of_page(forest.below(article)) > 0) & ~forest.within(article)
     known = [article | (forest.is_text & own[parent]), forest.is_text & outside]
     return np.select(known, [CONTENT, BOILERPLATE], _UNKNOWN)
@@ -102,7 +102,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
     Scripts, styles, form controls and hidden elements never count as text. A page that is null,
     empty or all boilerplate gives empty text. Broken markup is read as far as it goes, and a tag or
     comment that is cut off is no text. Each page is judged alone, so repeated rows get the same
-    text.
+    text. No rows give no rows.
     """
 
     def extract(batch: pa.Array) -> pa.Array:

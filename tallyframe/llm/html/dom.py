@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tallyframe.llm.html.naming import HINT, hint, is_slug_of, is_topic
 from tallyframe.llm.html.scanner import scan
 
 ROOT, TEXT = "#page", "#text"
@@ -24,6 +25,7 @@ BLOCKS = HEADINGS | frozenset(
     """.split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_ADVERT_TAGS = frozenset("a b em font i small span strong".split())
 _CONTROLS = frozenset("button input select textarea".split())
 # Elements whose text a reader never sees as part of the page.
 _UNSEEN = _CONTROLS | frozenset(
@@ -47,13 +49,19 @@ class Node:
     tag: str
     parent: int
     depth: int
-    names: str = ""
+    classes: str = ""
+    own_id: str = ""
     mark: str | None = None
     text: str = ""
     link_chars: int = 0
     controls: int = 0
     end: int = 0
 
+    @property
+    def names(self) -> str:
+        """All that the element is called."""
+        return f"{self.classes} {self.own_id}".strip()
+
 
 class _Builder:
     """Appends a page's nodes in document order, forgiving unclosed and stray tags."""
@@ -78,6 +86,8 @@ class _Builder:
             self._start_unseen(tag)
         elif _is_block(tag, attributes):
             self._start_block(tag, attributes)
+        elif self._open_tags[tag] or (attributes and _is_inline_advert(tag, attributes)):
+            self._start_node(tag, attributes)
         elif tag in ("html", "body"):
             self._nodes[self._open[0]].mark = attributes.get(MARK)
         elif attributes and _is_hidden(attributes):
@@ -135,13 +145,18 @@ class _Builder:
         ended = _IMPLIED_ENDS.get(tag, ())
         while (last := self._nodes[self._open[-1]].tag) == "p" or last in ended:
             self._end_block()
+        self._start_node(tag, attributes)
+
+    def _start_node(self, tag: str, attributes: dict[str, str]) -> None:
+        self._end_text()
         node = Node(tag, self._open[-1], len(self._open))
         self._open.append(len(self._nodes))
         self._open_tags[tag] += 1
         self._nodes.append(node)
         if attributes:
-            naming = map(attributes.get, ("class", "id", "role", "itemprop", "aria-label"))
-            node.names, node.mark = " ".join(filter(None, naming)), attributes.get(MARK)
+            naming = map(attributes.get, ("class", "role", "itemprop", "aria-label"))
+            node.classes, node.mark = " ".join(filter(None, naming)), attributes.get(MARK)
+            node.own_id = attributes.get("id") or ""
             if not self._hidden_depth and _is_hidden(attributes):
                 self._hidden_depth = len(self._open)
 
@@ -151,6 +166,8 @@ class _Builder:
         node = self._nodes[number]
         node.end = len(self._nodes)
         self._open_tags[node.tag] -= 1
+        if node.own_id and self._is_anchor(number):
+            node.own_id = ""
         if self._link_depth > len(self._open):
             self._link_depth = 0
         if self._hidden_depth > len(self._open):
@@ -159,6 +176,15 @@ class _Builder:
             self._nodes[node.parent].controls += self._nodes.pop().controls
         return node.tag
 
+    def _is_anchor(self, number: int) -> bool:
+        """Whether an element's id names the topic of a heading, and not a part of the page."""
+        node, *inner = self._nodes[number : number + 3]
+        if node.tag in HEADINGS or len(inner) < 2 or inner[0].tag not in HEADINGS:
+            return node.tag in HEADINGS and is_topic(node.own_id)
+        return is_topic(node.own_id) and (
+            node.tag == "section" or is_slug_of(node.own_id, inner[1].text)
+        )
+
     def _end_text(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             node = Node(TEXT, self._open[-1], len(self._open), text=text, end=len(self._nodes) + 1)
@@ -172,6 +198,11 @@ def _is_block(tag: str, attributes: dict[str, str]) -> bool:
     return tag in BLOCKS or "-" in tag or (tag == "ins" and "class" in attributes)
 
 
+def _is_inline_advert(tag: str, attributes: dict[str, str]) -> bool:
+    """Such an element is a node of its own, so that it can be told from the text around it."""
+    return tag in _ADVERT_TAGS and hint(attributes.get("class") or "") == HINT["advert"]
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tallyframe.llm.html import naming
 from tallyframe.llm.html.dom import ROOT, TEXT, Forest
+from tallyframe.llm.html.naming import HINT
 
 # Tags that play the same part. Any other counts as a div.
 _TAG_KINDS = {
     "div": "div center details",
     "root": ROOT,
     "text": TEXT,
-    "paragraph": "p pre",
+    "paragraph": "p",
+    "code": "pre",
     "h1": "h1",
     "heading": "h2 h3 h4 h5 h6",
     "item": "li dt dd caption figcaption summary",
@@ -31,30 +33,13 @@ _TAG_KINDS = {
     "form": "form fieldset legend",
     "aside": "aside nav menu footer dialog address",
 }
-# Words in classes, ids and roles, by what they suggest. The first kind that is found counts.
-_HINTS = {
-    "comments": "comment comments commentlist reply replies responses respond discussion disqus",
-    "advert": """ad ads adsbygoogle adv advert adverts advertisement advertising sponsor sponsored
-        promo""",
-    "notice": """cookie cookies consent gdpr notice alert popup modal overlay banner newsletter
-        subscribe signup login paywall""",
-    "menu": """nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar
-        share sharing social tags search""",
-    "aside": """sidebar aside side rail widget complementary related recommended popular trending
-        teaser footer foot contentinfo copyright legal""",
-    "header": "header masthead topbar",
-    "content": "article content entry main post story body text",
-}
 _STOCK_PHRASE = (
     r"(?i)©|\b(cookies?|privacy policy|rights reserved|subscribe|newsletter|advertisement"
     r"|sponsored|sign (up|in)|log in|read more|share (this|on)|comments?|repl(y|ies)|says:|wrote:)"
 )
 
 TAG = {kind: number for number, kind in enumerate(_TAG_KINDS)}
-HINT = {kind: number for number, kind in enumerate([*_HINTS, "other", "unnamed"])}
 _TAG_OF = {tag: TAG[kind] for kind, tags in _TAG_KINDS.items() for tag in tags.split()}
-_HINT_OF = {word: HINT[kind] for kind, words in _HINTS.items() for word in words.split()}
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 # Every feature is a pair of small whole numbers, and has a range of its own among all features.
 _VALUES = 18
@@ -66,11 +51,6 @@ def _is(kinds: np.ndarray, numbers: dict[str, int], names: str) -> np.ndarray:
     return np.isin(kinds, [numbers[name] for name in names.split()])
 
 
-def _hint(names: str) -> int:
-    found = (_HINT_OF.get(word.lower(), HINT["other"]) for word in _NAME_WORD.findall(names))
-    return min(found, default=HINT["unnamed"])
-
-
 @dataclass(frozen=True)
 class Markup:
     """For each node, its kind of tag and what its names suggest."""
@@ -81,10 +61,9 @@ class Markup:
     @classmethod
     def of(cls, forest: Forest) -> Markup:
         """Read from a forest's nodes."""
-        hints = {names: _hint(names) for names in {node.names for node in forest.nodes}}
         return cls(
             np.array([_TAG_OF.get(node.tag, TAG["div"]) for node in forest.nodes]),
-            np.array([hints[node.names] for node in forest.nodes]),
+            np.array([naming.hint(node.names) for node in forest.nodes]),
         )
 
     def tagged(self, kinds: str) -> np.ndarray:

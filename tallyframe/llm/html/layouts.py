@@ -32,6 +32,11 @@ _PARTS = {
     "main": ("main", "main content primary"),
     "wrapper": ("div", "wrapper page container row has-sidebar"),
 }
+_CODE_WRAPPERS = (
+    "<div class=listing>{}</div>",
+    "<div class=language><div class=code>{}</div></div>",
+    "<figure class=code>{}</figure>",
+)
 _FILLER = "a an the of and to in on river stone window garden evening remember different".split()
 _STOCK_LINES = (
     "We use cookies.",
@@ -121,6 +126,10 @@ class _Page:
         names = _PARTS[self._pick("notice", "advert")][1].split()
         return f"<p class={self._pick(*names)} {MARK}=0>{self._prose()}</p>"
 
+    def _inline_advert(self) -> str:
+        name, text = self._pick(*_PARTS["advert"][1].split()), self._pick(self._words, self._prose)
+        return f"<span class={name} {MARK}=0>{text(30)}</span>"
+
     def _share(self) -> str:
         return self._wrapper("share").format(self._links())
 
@@ -164,7 +173,7 @@ class _Page:
             ("<blockquote>{}</blockquote>", self._pick("<p>{}</p>", "{}"), 2),
             ("<table>{}</table>", "<tr><td>{0}<td>{0}", 6),
             ("<figure><img>{}</figure>", "<figcaption>{}</figcaption>", 1),
-            ("{}", "<pre>{}</pre>", 1),
+            *[(self._pick("{}", *_CODE_WRAPPERS), "<pre>{}</pre>", 1)] * 2,
         )
         text = self._pick(self._words, self._prose)
         return outer.format("".join(each.format(text(12)) for _ in range(self._count(most))))
@@ -176,13 +185,16 @@ class _Page:
     def _article(self, headline: str) -> str:
         inserts = (
             *(self._advert, self._advert, self._aside_line, self._share),
-            *(self._teasers, self._form, self._sidebar),
+            *(self._teasers, self._form, self._sidebar, self._inline_advert),
         )
         section = self._wrapper("section", None) if self._chance(0.2) else "{}"
+        if self._chance(0.12):
+            section = self._wrapper("section", None).format(self._heading() + "{}")
         body = "".join(
             section.format(self._stretch()) + self._some(0.07, *inserts)
             for _ in range(self._count(4))
         )
+        body = self._some(0.3 * (section != "{}"), self._stretch) + body
         top = self._pick(*["<h1>{}</h1>"] * 6, "<h2>{}</h2>", "").format(headline)
         if top and self._chance(0.3):
             lead = self._pick("", f"<p class=lead>{self._prose(20)}</p>")

@@ -41,6 +41,8 @@ PAGES = {
     "table": f"""<table><tr><td>{LINKS}<td><h1>Big news</h1>{FIRST}<br><br>{SECOND}
         <tr><td>&copy; Site</table>""",
     "inside a form": f"<form><nav>{LINKS}</nav><div><h1>Big news</h1>{BODY}</div></form>",
+    "inline advert": f"""<article><h1>Big news</h1><p>{FIRST}</p>
+        <span class=advert>Buy <span>this</span> now</span><p>{SECOND}</p></article>""",
     "bare": f"<h1>Big news</h1>{BODY}",
 }
 
@@ -104,6 +106,24 @@ def test_the_article_is_found_in_hand_written_pages(model, layout):
     assert main_texts([HEAD + PAGES[layout]], model) == [STORY]
 
 
+@pytest.mark.parametrize("intro", ["", OTHER])
+@pytest.mark.parametrize("tag", ["section", "div"])
+def test_an_id_made_from_a_heading_does_not_drop_its_section(model, tag, intro):
+    page = f"""<nav>{LINKS}</nav><article><h1>Big news</h1><p>{intro}</p>
+        <{tag} id=legal-background><h2>Legal background</h2><p>{FIRST}</p></{tag}>
+        <{tag} id=social-impact><h2>Social impact</h2><p>{SECOND}</p></{tag}>
+        <{tag} id=related-posts><h2>Related posts</h2><p>{OTHER}</p></{tag}></article>"""
+    wanted = f"Big news {intro} Legal background {FIRST} Social impact {SECOND}"
+    assert main_texts([HEAD + page], model) == [" ".join(wanted.split())]
+
+
+def test_wrapped_code_belongs_to_the_article(model):
+    code = "<div class=highlight><pre>for x in y:\n    print(x)</pre></div>"
+    page = f"""<nav>{LINKS}</nav>
+        <article><h1>Big news</h1><p>{FIRST}</p>{code}<p>{SECOND}</p></article>"""
+    assert main_texts([HEAD + page], model) == [f"Big news {FIRST} for x in y: print(x) {SECOND}"]
+
+
 def test_unseen_layouts_are_extracted_well(model):
     pages = label_pages(labelled_layouts(300, seed=1))
     chars = np.array([len(node.text) for node in pages.forest.nodes])
