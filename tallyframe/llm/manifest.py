@@ -122,7 +122,7 @@ class _Forest:
         )
 
     def proofs(self, nodes: DataFrame, leaves: DataFrame, height: int) -> DataFrame:
-        """The ``leaves``, with any further columns, and the ``proof`` up to the root of each tree."""
+        """The ``leaves``, with all their columns and the ``proof`` up to their tree's root."""
         steps = nodes.where("level = 0").select("tree", "index", "level", "proof")
         leaves = leaves.join(steps, ["tree", "index"])
         inner = nodes.where("level > 0 AND width > 1").drop("digest")

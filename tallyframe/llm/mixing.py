@@ -68,8 +68,8 @@ def _occurrences(documents: DataFrame, seed: int) -> DataFrame:
     """Each whole ``row`` with an ``identity``: a hash of it and of its number among equal rows."""
     # Spark doesn't hash maps, so nested values go by their text.
     values = [
-        as_column(name) if isinstance(column.dataType, AtomicType) else as_column(name).cast("string")
-        for name, column in zip(documents.columns, documents.schema)
+        value if isinstance(column.dataType, AtomicType) else value.cast("string")
+        for value, column in zip(map(as_column, documents.columns), documents.schema)
     ]
     content = F.xxhash64(F.lit(seed), *values).alias("content")
     rows = with_copy_numbers(

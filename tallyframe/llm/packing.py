@@ -68,7 +68,8 @@ class _Packer:
 
     def cut(self, batches: Iterable[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer)
-        end = np.array([self.end_id], "<u2" if max(encoder.highest_id, self.end_id) < 2**16 else "<u4")
+        is_narrow = max(encoder.highest_id, self.end_id) < 2**16
+        end = np.array([self.end_id], "<u2" if is_narrow else "<u4")
         for batch in batches:
             owners = zip(batch["doc_id"].to_pylist(), batch["numbers"].to_pylist())
             for texts in text_slices(batch["text"], BYTES_PER_BATCH):
@@ -148,7 +149,7 @@ def pack_documents(
         texts.mapInArrow(lambda rows: packer.cut(rows, tokenizer), from_arrow_schema(_PIECES))
         .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "start", "doc_tokens", "ids"))
         .withColumn("copy_no", F.explode("numbers"))
-        .withColumn("group", ((F.pmod("draw", F.lit(groups)) + F.col("copy_no")) % groups).cast("int"))
+        .withColumn("group", F.expr(f"int((pmod(draw, {groups}) + copy_no) % {groups})"))
         .withColumn("draw", F.xxhash64("draw", "copy_no"))
         .drop("numbers", "copy_no")
         # Groups are few and equally large, so hashing them would load the tasks unevenly.

@@ -165,7 +165,7 @@ def apply_quality_rules(
     Words are runs of anything but ASCII white space, and only lines with a word count. A line is a
     duplicate if it equals an earlier one. A word is repeated if it lies in a three-word window that
     occurs twice or more. A null text counts as empty, and a ratio to nothing is 0. Each row is
-    judged alone, so repeated rows get the same verdict.
+    judged alone, so repeated rows get the same verdict. No rows give no rows.
     """
     return with_fields(documents, _verdict(rules, stop_words))
 

@@ -93,7 +93,7 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
-    """What each document loses with all 400-byte strings that occur again, and a digest of the rest."""
+    """What each document loses with the 400-byte strings that repeat, and a digest of the rest."""
     return remove_repeats(read_for_all_cores(spark, tables, "documents"), 400).select(
         "doc_id",
         "n_bytes",
@@ -104,7 +104,7 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_collocations(spark: SparkSession, tables: str) -> DataFrame:
-    """Each language's 2,000 most cohesive phrases, with their own count and those of their parts."""
+    """Each language's 2,000 most cohesive phrases, with their counts and those of their parts."""
     found = find_collocations(read_for_all_cores(spark, tables, "documents"), top=2000)
     counts = "count AS a", "left_count AS l", "right_count AS r", "all_words AS n"
     return found.selectExpr("lang", "rank", "phrase", *counts, "score")

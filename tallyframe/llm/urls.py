@@ -112,6 +112,8 @@ def filter_urls(
     exact, and pages are neither joined nor shuffled. ``pages`` is read three times and must not
     change meanwhile. A cascade of ``entries_per_pass`` entries takes a few MB in the plan; longer
     lists are split by hash, and applied in several passes.
+
+    A very long URL is judged whole, repeated rows get the same verdict, and no rows give no rows.
     """
     entries, count = checkpoint_and_measure(_entries(rules, blocklist), F.count("*"))
     labels = F.size(F.split("host", r"\.")).alias("labels")

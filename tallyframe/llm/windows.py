@@ -52,7 +52,8 @@ def _mix(left: np.ndarray, right: np.ndarray, covered: int) -> np.ndarray:
 def segments(text: bytes, window: int, anchor_bytes: int) -> Iterator[tuple]:
     """The ``SEGMENT`` rows of a whole text. Each of its windows lies in exactly one.
 
-    ``recurs`` tells that the anchor's string comes again nearby, so that a segment may repeat itself.
+    ``recurs`` tells that the anchor's string comes again nearby, so that a segment may repeat
+    itself.
     """
     data = np.frombuffer(text, np.uint8)
     for offset in range(0, len(data) - window + 1, _WINDOWS_PER_STRETCH):

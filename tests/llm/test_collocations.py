@@ -45,7 +45,7 @@ def by_brute_force(rows, min_count, max_words=4):
 @pytest.mark.parametrize("filter_bytes", [2, 2**20], ids=["full filter", "roomy filter"])
 def test_random_texts_give_the_phrases_of_brute_force(spark, either_join, filter_bytes):
     draw = random.Random(1)
-    words = ["the"] * 9 + ["Of", "of", "É", "é", "a\xa0b", "new york city hall", "￿", "🙂", "\0"]
+    words = ["the"] * 9 + ["Of", "of", "É", "é", "a\xa0b", "new york city hall", *"\uffff🙂\0"]
     words += [f"w{n}" for n in range(200)] + ["ad hoc", "la la la"] * 3
     gaps = [" "] * 20 + ["\t", "  ", *".,;:!?\n\v\f\r", " . "]
     rows = [

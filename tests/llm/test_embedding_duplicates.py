@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.llm.embedding_duplicates import find_embedding_duplicates
+from tallyframe.llm.queries import embedding_groups
+from tallyframe.sources.tables import read_table
 from tests.helpers import assert_rows, frame
 from tests.llm.helpers import components_by_brute_force, in_order
 
@@ -84,3 +86,16 @@ def test_odd_vectors_and_ids(spark):
 def test_tables_with_nothing_to_compare(spark, rows):
     found = find_embedding_duplicates(frame(spark, SCHEMA, rows))
     assert_rows(found, [(1, 0, 1, True)] * len(rows))
+
+
+def test_the_query_finds_pairs_planted_in_its_table(spark, data_dir, folder):
+    draw, given = np.random.default_rng(2), read_table(
+        spark, str(data_dir / "sf0.01"), "embeddings"
+    )
+    originals = unit(np.array([row.embedding for row in given.collect()]))
+    twins = turned(originals[:100], np.tile([0.97, 0.88], 50), draw)
+    vectors = np.concatenate([originals, twins])
+    frame(spark, SCHEMA, enumerate(vectors.tolist())).write.parquet(f"{folder}/embeddings.parquet")
+    expected = by_brute_force(vectors)
+    assert sum(not kept for *_, kept in expected) >= 50
+    assert_rows(embedding_groups(spark, folder), expected)

@@ -1,5 +1,7 @@
 """Language identification on made-up languages with overlapping alphabets."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +81,23 @@ def test_training_on_next_to_nothing(spark, rows, language):
     model = train_language_model(frame(spark, SCHEMA, rows), steps_per_language=10)
     assert identify_language(corpus(spark, ["word"]), model).first().lang_pred == language
     assert identify_language(corpus(spark, []), model).isEmpty()
+
+
+def test_predictions_equal_a_plain_average_over_each_subword(spark, model):
+    def bucket(subword):
+        mixed = (ord(subword[0]) + 1) * 0x9E3779B1 % 2**32
+        for char in subword[1:]:
+            mixed = (mixed ^ mixed >> 15 ^ ord(char)) * 0x9E3779B1 % 2**32
+        return mixed * len(model.table) >> 32
+
+    texts = [f"{prose(n, 1 + n % 4, 'äeiorstn')}, {prose(n, 1, 'AEUK')}!" for n in range(60)]
+    for text, row in zip(texts, in_order(identify_language(corpus(spark, texts), model))):
+        words = [f"\0{word}\0" for word in re.findall(r"\w+", text.lower())]
+        subwords = [
+            w[at : at + n] for w in words for n in (2, 3, 4) for at in range(len(w) - n + 1)
+        ]
+        *logits, seen = sum(model.table[bucket(subword)].astype(float) for subword in subwords)
+        mass = np.exp(np.array(logits) / (len(subwords) + model.blank_subwords) / model.temperature)
+        assert row.lang_pred == model.languages[mass.argmax()]
+        expected = mass.max() / mass.sum(), seen / len(subwords)
+        assert (row.score, row.familiarity) == pytest.approx(expected, rel=1e-4)

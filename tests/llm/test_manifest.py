@@ -38,7 +38,8 @@ def by_brute_force(rows, arity=3):
     """Each row with its subroot, the root and its path."""
 
     def order(row):
-        return row[1] is not None, (row[1] or "").encode(), row[0] is not None, row[0] or 0, leaf(row)
+        doc_id, source = row[:2]
+        return source is not None, source or "", doc_id is not None, doc_id or 0, leaf(row)
 
     sources = [list(own) for _, own in groupby(sorted(rows, key=order), lambda row: row[1])]
     trees = [tree(list(map(leaf, own)), arity) for own in sources]
@@ -62,7 +63,7 @@ def assert_like_brute_force(manifest, rows, arity=3):
 
 @pytest.mark.parametrize(("arity", "block_nodes"), [(3, 9), (2, 2), (5, 2000)])
 def test_sources_of_all_shapes_give_the_trees_of_brute_force(spark, arity, block_nodes):
-    sizes = {None: 2, "": 1, "B": 3, "a": 4, "é": 9, "￿": 10, "🙂": 28, "hot": 250}
+    sizes = {None: 2, "": 1, "B": 3, "a": 4, "é": 9, "\uffff": 10, "🙂": 28, "hot": 250}
     rows = [(n * 7 - 20, name, "en", n, f"é{n}") for name in sizes for n in range(sizes[name])]
     documents = frame(spark, SCHEMA, rows)
     manifest = stage(build_manifest(documents, arity=arity, block_nodes=block_nodes))
@@ -83,8 +84,12 @@ def test_a_lone_leaf_is_the_root(spark):
 
 def test_changed_and_lost_documents_fail_and_no_others(spark):
     rows = [(n, f"s{n % 2}", "en", 3, "a\nb") for n in range(9)] + [(None, "s0", "en", 0, "")]
-    manifest = stage(build_manifest(frame(spark, SCHEMA, rows)).withColumn("verified", F.lit("own")))
-    copy = [(0, "s0", "en", 3, "ab"), (1, "s0", "en", 3, "a\nb"), (3, "s1", "de", 1, "x"), *rows[3:]]
+    manifest = stage(
+        build_manifest(frame(spark, SCHEMA, rows)).withColumn("verified", F.lit("own"))
+    )
+    copy = [
+        (0, "s0", "en", 3, "ab"), (1, "s0", "en", 3, "a\nb"), (3, "s1", "de", 1, "x"), *rows[3:]
+    ]
     checked = verify_documents(frame(spark, SCHEMA, [*copy, (99, *rows[0][1:])]), manifest)
     assert_rows(
         checked.select("doc_id", "verified", F.isnull("folded_root")),

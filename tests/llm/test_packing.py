@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyframe.llm.packing import first_fit_decreasing, pack_documents, piece_manifest
+from tallyframe.llm.queries import packed_pieces
 from tallyframe.llm.tokens import Encoder, read_tokenizer
-from tests.helpers import frame
+from tallyframe.sources.tables import read_table
+from tests.helpers import assert_rows, frame
 from tests.llm.helpers import corpus, prose
 
 FRAGMENTS = [*" \n\t\xa0\u2003\x85'.<!7é日🙂\0", "  ", "the", "'s", " We", "<|endoftext|>", " Ünï"]
@@ -105,10 +107,20 @@ def test_copies_in_different_tasks_never_share_a_sequence(spark):
     once = corpus(spark, [prose(seed, 5 + seed % 20) for seed in range(300)]).coalesce(1)
     copies = once.union(once).union(once).union(once)
     apart, together = (
-        sorted(pack_documents(rows, max_tokens=256).collect())
+        sorted(pack_documents(rows, max_tokens=128).collect())
         for rows in (copies.repartition(16), copies.coalesce(1))
     )
     assert apart == together
     held = [[piece.doc_id for piece in row.pieces] for row in apart]
     assert all(len(set(ids)) == len(ids) for ids in held)
     assert sum(map(len, held)) == 1200
+
+
+def test_the_query_lists_every_id_of_its_table_once(spark, tables):
+    documents = read_table(spark, tables, "documents").collect()
+    expected = [
+        (doc_id, start, len(piece := ids[start : start + 2048]), zlib.crc32(piece), len(ids))
+        for doc_id, ids in ((d.doc_id, np.array(plain_ids(d.text), "<u4")) for d in documents)
+        for start in range(0, len(ids), 2048)
+    ]
+    assert_rows(packed_pieces(spark, tables).drop("sequence_id", "offset"), expected)

@@ -33,6 +33,15 @@ def test_query_matches_its_sql(spark, tables, query):
     assert_matches_sql(query(spark, tables), equivalent_sql(query), tables)
 
 
+def test_the_mix_gives_each_source_its_share(spark, data_dir):
+    mixed = queries.source_mix(spark, str(data_dir / "sf0.1"))
+    sizes = dict(mixed.groupBy("source").agg(F.sum(F.length("text"))).collect())
+    weights = dict.fromkeys(sizes, 1.0) | queries.SOURCE_WEIGHTS
+    for source, size in sizes.items():
+        share = weights[source] / sum(weights.values())
+        assert size / sum(sizes.values()) == pytest.approx(share, abs=0.02)
+
+
 def test_held_out_languages_are_right(spark, tables):
     truth = read_table(spark, tables, "documents").dropna(subset=["text", "lang"])
     found = queries.document_languages(spark, tables).where("held_out").join(truth, "doc_id")
@@ -63,6 +72,10 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tables):
     plain = words.where("word RLIKE '^[a-z]+$'").distinct().orderBy(F.hash("word")).head(100)
     clean = " the ".join(row.word for row in plain)
     planted = {-1: prose(1, 99, "абвгд"), -2: f"{clean} {'#' * 99}", -3: f"{clean} too", -4: clean}
+    long = " ".join(
+        row.text for row in documents.where("lang = 'en' AND length(text) > 5000").head(40)
+    )
+    planted |= {-5: "", -6: None, -7: long}
     documents = documents.unionByName(
         frame(spark, "doc_id long, text string", [*planted.items(), (-4, clean), (None, None)]),
         allowMissingColumns=True,
@@ -75,9 +88,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tables):
         ids.append(Counter(row.doc_id for row in docs.select("doc_id").collect()))
     identified, passing, distinct, mixed = ids
     assert [[found[i] for i in planted] for found in ids[:3]] == [
-        [0, 1, 1, 2],
-        [0, 0, 1, 2],
-        [0, 0, 0, 1],
+        [0, 1, 1, 2, 0, 0, 1],
+        [0, 0, 1, 2, 0, 0, 1],
+        [0, 0, 0, 1, 0, 0, 1],
     ]
     assert identified.keys() > passing.keys() > distinct.keys() > mixed.keys()
     assert len(distinct) > 0.65 * documents.count() and max(mixed.values()) > 2

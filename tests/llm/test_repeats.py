@@ -21,7 +21,9 @@ from tests.llm.helpers import corpus, in_order, prose
 
 TEXTS = st.one_of(
     st.binary(max_size=40),
-    st.lists(st.sampled_from([b"a", b"b", b"ab", b"aab", b"\0", b"\xff"]), max_size=40).map(b"".join),
+    st.lists(
+        st.sampled_from([b"a", b"b", b"ab", b"aab", b"\0", b"\xff"]), max_size=40
+    ).map(b"".join),
 )
 
 
