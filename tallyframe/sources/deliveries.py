@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import records
@@ -33,6 +33,38 @@ def _without_return(text: Column) -> Column:
     return F.substr(data, F.lit(1), F.length(data) - text.endswith("\r").cast("int"))
 
 
+def _read_lines(spark: SparkSession, pattern: str | Sequence[str], separator: str) -> DataFrame:
+    """Lines as their own bytes. A filter on ``file_id`` keeps Spark from opening other files."""
+    about = "_metadata.file_path", "_metadata.file_size", F.expr("_metadata.file_block_start split")
+    lines = spark.read.text(pattern, lineSep=separator)
+    return lines.select(file_id(), *about, F.col("value").alias("text"))
+
+
+def _outside_quotes(line: str) -> Column:
+    return F.regexp_replace(line, '"[^"]*+"?', "")
+
+
+def _place(name: Column) -> Column:
+    """Where a name first stands among a file's ``columns``, from 0; null if it doesn't."""
+    names = F.transform("columns", lambda own: F.lower(own))
+    return F.nullif(F.array_position(names, F.lower(name)), F.lit(0)) - 1
+
+
+def _summarize(files: DataFrame) -> Row:
+    """What the plan depends on. Only unusual files are listed."""
+
+    def listed(condition: Column, *more: str) -> Column:
+        return F.collect_list(F.when(condition, F.struct("file_id", *more)))
+
+    return files.agg(
+        F.collect_set("delimiter").alias("delimiters"),
+        F.bool_or(records.may_end_open("header", DELIMITERS)).alias("has_long_header"),
+        listed(F.col("spans_lines"))["file_id"].alias("spanning"),
+        listed(_outside_quotes("header").contains("\r"))["file_id"].alias("with_returns"),
+        listed(F.isnull("is_utf8"), "file_path").alias("unsure"),
+    ).first()
+
+
 class Delivery:
     """The CSV files, plain or compressed, that match a path or pattern.
 
@@ -43,8 +75,9 @@ class Delivery:
     - Its delimiter is that of ``DELIMITERS`` which the header has most often outside quotes, and in
       a tie the one that more lines have. For a single column it is the one that fewest lines have.
 
-    Lines end in LF or CRLF. A plain file is read by many tasks, also if its cells hold line breaks.
-    Any number of files and layouts share one plan.
+    Columns are known by their trimmed names, in any case. Lines end in LF or CRLF, or else all in
+    CR, which becomes LF within a cell. A plain file is read by many tasks, also if its cells hold
+    line breaks. Any number of files and layouts share one plan.
     """
 
     def __init__(
@@ -56,15 +89,16 @@ class Delivery:
         max_record_bytes: int = MAX_RECORD_BYTES,
     ) -> None:
         self._spark, self._max_record_bytes = spark, max_record_bytes
-        self._lines = spark.read.text(pattern, lineSep="\n")
-        found = checkpoint(self._survey([delimiter] if delimiter else DELIMITERS))
-        spans_lines, may_be_marked = F.col("spans_lines"), F.isnull("is_utf8")
-        self._summary = found.agg(
-            F.collect_set("delimiter").alias("delimiters"),
-            F.collect_list(F.when(spans_lines, F.col("file_id"))).alias("spanning"),
-            F.collect_list(F.when(may_be_marked, F.struct("file_id", "file_path"))).alias("unsure"),
-            F.bool_or(records.may_end_open("header", DELIMITERS)).alias("has_long_header"),
-        ).first()
+        delimiters = [delimiter] if delimiter else DELIMITERS
+        self._lines = _read_lines(spark, pattern, "\n")
+        found = checkpoint(self._survey(delimiters))
+        self._summary = _summarize(found)
+        if self._summary.with_returns:
+            has_returns = is_among("file_id", self._summary.with_returns)
+            again = _read_lines(spark, pattern, "\r").where(has_returns)
+            self._lines = self._lines.where(~has_returns).union(again)
+            found = checkpoint(self._survey(delimiters))
+            self._summary = _summarize(found)
         if encoding:
             self._files = found.withColumn("encoding", F.lit(encoding.upper()))
         else:
@@ -73,11 +107,11 @@ class Delivery:
 
     def _survey(self, delimiters: Sequence[str]) -> DataFrame:
         """One row for each file that isn't blank. ``is_utf8`` is null if its lines can't tell."""
-        line, size = F.col("value"), F.col("_metadata.file_size")
-        is_near_top = (F.col("_metadata.file_block_start") == 0) & ~F.trim(line).isin("", "\r")
+        line = F.col("text")
+        is_near_top = (F.col("split") == 0) & ~F.trim(line).isin("", "\r")
         place = F.when(is_near_top, F.monotonically_increasing_id()).alias("place")
         files = (
-            self._lines.select("_metadata.file_path", size, line, place)
+            self._lines.select("file_path", "file_size", line, place)
             .groupBy("file_path", "file_size")
             .agg(
                 F.min_by(line, "place").alias("header"),
@@ -88,7 +122,7 @@ class Delivery:
                 F.array(*[F.count_if(line.contains(each)) for each in delimiters]).alias("lines"),
             )
         )
-        unquoted = F.regexp_replace("header", '"[^"]*+"?', "")
+        unquoted = _outside_quotes("header")
 
         def merit(number: int, delimiter: str) -> Column:
             uses = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(delimiter)))
@@ -128,19 +162,13 @@ class Delivery:
     @cached_property
     def _records(self) -> DataFrame:
         """The ``file_id`` and the ``raw`` bytes of all records that aren't blank, headers too."""
-        spans_lines = is_among("xxhash64(_metadata.file_path)", self._summary.spanning)
-        columns = file_id(), F.col("value").alias("text")
-        found = self._lines.where(~spans_lines).select(*columns, F.lit(False).alias("is_torn"))
+        spans_lines = is_among("file_id", self._summary.spanning)
+        found = self._lines.where(~spans_lines).selectExpr("file_id", "text", "false AS is_torn")
         if self._summary.spanning:
-            split = F.col("_metadata.file_block_start").alias("split")
-            # A few bytes for each file whose status Spark's driver holds anyway. A shuffle would
-            # lose the order of the lines.
-            delimiters = F.broadcast(
-                self._files.where("spans_lines").select("file_id", "delimiter")
-            )
-            lines = self._lines.where(spans_lines).select(*columns, split).join(
-                delimiters, "file_id"
-            )
+            # A few bytes for each of the ids that were just fetched. A shuffle would lose the order
+            # of the lines.
+            delimiters = F.broadcast(self._files.where(spans_lines).select("file_id", "delimiter"))
+            lines = self._lines.where(spans_lines).join(delimiters, "file_id")
             ends_open = partial(self._by_delimiter, records.ends_open)
             found = found.union(stitch_records(lines, ends_open, self._max_record_bytes))
         filled = found.where(~F.trim("text").isin("", "\r"))
@@ -166,7 +194,8 @@ class Delivery:
             self._by_delimiter(records.exact_cells, text), lambda name: F.trim(name)
         )
         about = "file_id", "file_path", "encoding", "delimiter", "header"
-        return as_lookup(files.select(*about, names.alias("columns")))
+        # Null bytes are the sign of a wider encoding, or of a file that is no text.
+        return as_lookup(files.select(*about, F.when(~text.contains("\0"), names).alias("columns")))
 
     @property
     def files(self) -> DataFrame:
@@ -176,14 +205,14 @@ class Delivery:
     def all_columns(self) -> list[str]:
         """The named columns of all files, in the order of the last file by path that has each."""
         listed = self.files.select("file_path", F.posexplode("columns").alias("place", "name"))
-        last = F.max(F.struct("file_path", -F.col("place"))).alias("last")
-        names = listed.where("name != ''").groupBy("name").agg(last).collect()
-        return [row.name for row in sorted(names, key=lambda row: row.last, reverse=True)]
+        last = F.max(F.struct("file_path", -F.col("place"), "name"))
+        names = listed.where("name != ''").groupBy(F.lower("name")).agg(last).collect()
+        return [name for *_, name in sorted((newest for _, newest in names), reverse=True)]
 
     def require(self, columns: Sequence[str]) -> None:
         """Fail unless every file has all these columns."""
         wanted = F.lit(list(columns)).cast("array<string>")
-        missing = F.array_except(wanted, F.coalesce("columns", F.array())).alias("missing")
+        missing = F.filter(wanted, lambda name: _place(name).isNull()).alias("missing")
         if lacking := self.files.select("file_path", missing).where("size(missing) > 0").first():
             raise ValueError(f"{lacking.file_path} lacks the columns {lacking.missing}")
 
@@ -197,7 +226,9 @@ class Delivery:
         A record that can't be read has its ``raw`` bytes and a ``reason``: ``too_long``,
         ``undecodable``, ``broken_quoting`` or ``broken_header``. Both are null for all others.
         """
-        places = [F.nullif(F.array_position("columns", name), F.lit(0)) - 1 for name in columns]
+        if not columns:
+            raise ValueError("There is no column to read; has any file a header?")
+        places = [_place(F.lit(name)) for name in columns]
         layouts = self._layouts.withColumns(
             {"places": F.array(*places).cast("array<int>"), "width": F.array_size("columns")}
         ).drop("columns")

@@ -2,12 +2,13 @@
 
 from tallyframe.cli import main
 from tallyframe.jobs import cases
+from tallyframe.jobs.deliveries import read_merged
 from tallyframe.jobs.exports import read_export
 from tallyframe.jobs.feeds import NATIONAL_FEED_COLUMNS
 from tallyframe.sources.datasource import Datasource
 from tallyframe.sources.outputs import Output
 from tallyframe.sources.tables import table_path
-from tests.helpers import alert, assert_rows, table
+from tests.helpers import alert, assert_rows, fact, table
 
 
 def test_each_command_reads_what_the_one_before_wrote(spark, tmp_path):
@@ -82,3 +83,14 @@ def test_one_source_is_integrated_alone(spark, data_dir, folder):
     main(["integrate", tables, folder, "--run-date", "2021-12-31", "--only", "feed"])
     stored = Datasource(spark, f"{folder}/datasource").read()
     assert_rows(stored.select("source").distinct(), [("feed",)])
+
+
+def test_files_are_merged_and_facts_refreshed(spark, tmp_path, folder):
+    (tmp_path / "old.csv").write_bytes("a;b\nSão;1\n".encode("latin-1"))
+    (tmp_path / "very new.csv").write_text("b,a\n2,São\n")
+    main(["merge", f"{tmp_path}/*.csv", folder])
+    assert_rows(read_merged(Output(spark, folder)).select("a", "b"), [("São", "1"), ("São", "2")])
+
+    table(spark, "indicator_facts", fact("2020-01-01", "f", 3)).write.parquet(f"{tmp_path}/facts")
+    main(["refresh", f"{tmp_path}/facts", f"{tmp_path}/datasource"])
+    assert_rows(Datasource(spark, f"{tmp_path}/datasource").read().select("val_sum"), [(3,)])

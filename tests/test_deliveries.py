@@ -139,3 +139,16 @@ def test_the_caller_may_know_better_and_a_rerun_replaces_the_list(spark, tmp_pat
     merge_deliveries(spark, pattern, folder)
     merge_deliveries(spark, pattern, folder, delimiter=":", encoding=LATIN_1)
     assert_rows(read_merged(Output(spark, folder)).drop("file_path"), [("Ã©,1", "2", False)])
+
+
+def test_carriage_returns_end_lines_and_a_wider_encoding_is_quarantined(spark, tmp_path, folder):
+    files = {
+        "a.csv": b'NAME;Dose\rx;1\r"y\rz";2\r',
+        "b.csv": b"dose,name\n3,lone\rreturn\n",
+        "c.csv": "name,dose\nw,4".encode("utf-16"),
+    }
+    output = merge_deliveries(spark, land(tmp_path, files), folder)
+    merged = read_merged(output).drop("file_path", "surplus")
+    assert merged.columns == ["dose", "name"]
+    assert_rows(merged, [("1", "x"), ("2", "y\nz"), ("3", "lone\rreturn")])
+    assert_rows(output.read("rejected_counts"), [("broken_header", 1)])
