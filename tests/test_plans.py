@@ -1,5 +1,6 @@
 """What must hold of the plans for the library to work on a large cluster."""
 
+import os
 import re
 from datetime import date
 from itertools import pairwise
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 
 from tallyframe import session
 from tallyframe.jobs.indexing import publish_files
-from tallyframe.operators.joins import among, as_lookup, join_many_to_one
+from tallyframe.operators import causes
+from tallyframe.operators import joins as joins_module
+from tallyframe.operators.joins import among, as_lookup, join_many_to_one, look_up_all
 from tallyframe.operators.rollup import roll_up
 from tallyframe.plans.filters import Interval
 from tallyframe.plans.query import query, sums
 from tallyframe.queries import all_queries
 from tallyframe.sources.datasource import Datasource
+from tallyframe.sources.tables import read_table
 from tests.helpers import assert_rows, fact, physical_plan, table
 
 
@@ -97,6 +101,27 @@ def test_a_long_list_of_keys_is_joined_and_not_cut_off(spark, keys, joins):
     assert (kept.count(), count(physical_plan(kept), r"\w+Join")) == (keys, joins)
 
 
+@pytest.mark.parametrize(("limit", "joins"), [(10**6, 0), (100, 3)])
+def test_a_small_lookup_of_lists_needs_no_join(spark, monkeypatch, limit, joins):
+    monkeypatch.setattr(joins_module, "_CONSTANT_LIMIT_BYTES", limit)
+    lookup = spark.range(500).selectExpr("string(id)", "-id")
+    rows = spark.range(2).selectExpr("array(string(id + 499), NULL, string(id + 7)) AS keys")
+    found = look_up_all(session.checkpoint(rows), lookup, "keys", 3, "found")
+    assert count(physical_plan(found), r"\w+Join") == joins
+    assert_rows(found.select("found"), [([-499, None, -7],), ([None, None, -8],)])
+
+
+def test_causes_add_no_join_to_the_certificates(spark, data_dir):
+    certificates, code_lists = (
+        read_table(spark, str(data_dir / "sf0.001"), name) for name in (
+            "death_records", "code_lists"
+        )
+    )
+    lookup = causes.cause_lookup(causes.cause_entries(code_lists))
+    plan = physical_plan(causes.with_causes(certificates, lookup))
+    assert count(plan, r"(\w+Join|Exchange)") == 0
+
+
 def shuffle_keys(steps):
     """The keys of every shuffle of whole rows; partial aggregates can't be skewed."""
     with_inputs = zip(steps, steps[1:], steps[2:])
@@ -135,6 +160,10 @@ def test_unchanged_files_are_not_read_again(spark, tmp_path, folder, executed_st
     deliver(1)
     assert publish() and any("FileScan parquet" in step for step in executed_steps())
     assert not publish() and not any("FileScan parquet" in step for step in executed_steps())
+    for path in (tmp_path / "facts").glob("part-*"):
+        os.utime(path, (0, 0))
+    assert not publish() and any("FileScan parquet" in step for step in executed_steps())
+    assert not publish() and not any("FileScan parquet" in step for step in executed_steps())
     assert publish(force=True)
     deliver(2)
     assert publish()
