@@ -1,7 +1,7 @@
 """Reading arriving files, and applying each batch exactly once.
 
-The streams keep their state in month-partitioned tables instead of Spark's state store. Reports
-come months late, so no watermark could ever let state expire without dropping facts.
+The streams keep their history in month-partitioned tables instead of Spark's state store. Reports
+come months late, so no watermark could let it expire. Only the open days of ``closing`` are state.
 """
 
 from __future__ import annotations
