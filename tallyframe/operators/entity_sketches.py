@@ -8,7 +8,7 @@ several sketches each entity is known with all its facts, and their totals can b
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +20,54 @@ from tallyframe.plans.aggregates import DEPTH
 from tallyframe.plans.calculations import Count, CustomAggregate, Part, Sum
 from tallyframe.plans.entities import SKETCH_SIZE, ApproxCountDistinct
 from tallyframe.plans.filters import NO_FILTER, And, Filter, has, union
-from tallyframe.plans.groups import Computed, as_groups, group_names
-from tallyframe.plans.query import Groups, query
+from tallyframe.plans.groups import Computed, as_groups
+from tallyframe.plans.query import Fields, Groups, query
 
 _HIGHEST_HASH = 2**63 - 1
 # How many more entities than fit are let through, since their number is only estimated.
 _MARGIN = 1.2
 
 
+def _of(function: Callable[[Column], Column], value: Column) -> CustomAggregate:
+    return CustomAggregate({"value": Part(function, value)}, lambda value: value)
+
+
+def _with_keys(rows: DataFrame, groups: Groups) -> tuple[DataFrame, list[str]]:
+    """The rows that have a group, with its keys as columns. A constant one lets any be joined."""
+    groups = [Computed("_all", F.lit(True)), *as_groups(groups)]
+    keys = {group.name: group.key(rows.schema) for group in groups}
+    keyed = And(group.filter for group in groups).apply(rows).withColumns(keys)
+    if any(g.total or isinstance(keyed.schema[g.name].dataType, ArrayType) for g in groups):
+        raise ValueError("Sketches that share facts can't be added up: no totals, no lists")
+    return keyed, list(keys)
+
+
+def _smallest(rows: DataFrame, keys: Sequence[str], totals: Fields, size: int) -> DataFrame:
+    """A sketch for each key, from all its rows whose ``_hash`` is at most its ``_limit``.
+
+    A first pass estimates each group's entities. The second drops the rows of those that can't be
+    among the smallest before it shuffles, so a group with a third of the rows costs no more than
+    any other.
+    """
+    share, limit = size * _MARGIN / F.col("_entities"), F.col("_limit")
+    bound = F.when(share < 1, (share * limit).cast("long")).otherwise(limit).alias("_bound")
+    counted = query(
+        rows, {"_entities": ApproxCountDistinct("_hash", size=2**12)}, [*keys, "_limit"]
+    )
+    sampled = join_on(rows, as_lookup(counted.select(*keys, bound)), keys, "inner")
+
+    own = F.struct(*[F.coalesce(as_column(name), F.lit(0)).alias(name) for name in totals])
+    entry = F.struct(F.col("_hash").alias("hash"), own.alias("totals"))
+    return (
+        query(sampled.where("_hash <= _bound"), totals, [*keys, "_bound", "_hash"])
+        .groupBy(*keys, "_bound")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .withColumn("limit", F.coalesce(F.get("entries", size)["hash"] - 1, "_bound"))
+        .withColumn("entries", F.slice("entries", 1, size))
+        .drop("_all", "_bound")
+    )
+
+
 def build_sketches(
     facts: DataFrame,
     entity: str,
@@ -35,46 +75,32 @@ def build_sketches(
     groups: Groups,
     size: int = SKETCH_SIZE,
 ) -> DataFrame:
-    """Per group, the ``limit`` and at most ``size`` ``entries``: a ``hash`` and its ``totals``.
+    """Per group, a ``limit`` and at most ``size`` ``entries``: a ``hash`` and its ``totals``.
 
-    A first pass estimates each group's entities. The second drops the facts of those that can't be
-    among the smallest hashes before it shuffles, so a group with a third of the facts costs no more
-    than any other. Facts without an entity are left out.
+    Facts without an entity are left out.
     """
-    groups, names = as_groups(groups), group_names(groups)
-    keys = {group.name: group.key(facts.schema) for group in groups}
-    used = union(total.facts_used(facts.schema) for total in totals.values())
-    rows = (used & has(entity) & And(group.filter for group in groups)).apply(facts)
-    rows = rows.withColumns(keys).withColumn(
-        "_hash", F.shiftrightunsigned(F.xxhash64(as_column(entity).cast("string")), 1)
-    )
-    if any(g.total or isinstance(rows.schema[g.name].dataType, ArrayType) for g in groups):
-        raise ValueError("Sketches that share facts can't be added up: no totals, no lists")
     if not all(type(total) in (Sum, Count) for total in totals.values()):
         raise ValueError("Only sums and counts add up across sketches")
+    used = union(total.facts_used(facts.schema) for total in totals.values())
+    rows, keys = _with_keys((used & has(entity)).apply(facts), groups)
+    hashed = F.shiftrightunsigned(F.xxhash64(as_column(entity).cast("string")), 1)
+    rows = rows.withColumns({"_hash": hashed, "_limit": F.lit(_HIGHEST_HASH)})
+    return _smallest(rows, keys, totals, size)
 
-    share = size * _MARGIN / F.col("_entities")
-    bound = F.when(share < 1, (share * _HIGHEST_HASH).cast("long")).otherwise(_HIGHEST_HASH)
-    counted = query(rows, {"_entities": ApproxCountDistinct("_hash", size=2**12)}, names)
-    bounds = as_lookup(counted.select(*names, bound.alias("_bound")))
-    sampled = join_on(rows, bounds, names, "inner").where("_hash <= _bound")
 
-    own = F.struct(*[F.coalesce(as_column(name), F.lit(0)).alias(name) for name in totals])
-    entry = F.struct(F.col("_hash").alias("hash"), own.alias("totals"))
-    return (
-        query(sampled, totals, [*names, "_bound", "_hash"])
-        .groupBy(*names, "_bound")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select(
-            *names,
-            F.coalesce(F.get("entries", size)["hash"] - 1, "_bound").alias("limit"),
-            F.slice("entries", 1, size).alias("entries"),
-        )
-    )
+def _entries(sketches: DataFrame) -> tuple[DataFrame, Fields]:
+    """One row for each entry, with its ``_hash``, and the fields that add their totals up."""
+    rows = sketches.select("*", F.inline("entries").alias("_hash", "_totals")).drop("entries")
+    names = rows.schema["_totals"].dataType.names
+    return rows, {name: _of(F.sum, F.col("_totals")[name]) for name in names}
 
 
-def _of(function: Callable[[Column], Column], value: Column) -> CustomAggregate:
-    return CustomAggregate({"value": Part(function, value)}, lambda value: value)
+def merge_sketches(sketches: DataFrame, groups: Groups, size: int = SKETCH_SIZE) -> DataFrame:
+    """One sketch for each group of sketches: of a year's months, or of old and late facts."""
+    keyed, keys = _with_keys(sketches, groups)
+    limits = as_lookup(keyed.groupBy(*keys).agg(F.min("limit").alias("_limit")))
+    entries, totals = _entries(join_on(keyed, limits, keys, "inner"))
+    return _smallest(entries.where("_hash <= _limit"), keys, totals, size)
 
 
 def estimate_entities(
@@ -95,15 +121,13 @@ def estimate_entities(
     limits = query(sketches, {"_limit": _of(F.min, F.col("limit"))}, groups, where)
     keys = limits.drop("_limit").columns
 
-    entries = sketches.withColumn("_entry", F.explode("entries")).drop("entries")
-    names = entries.select("_entry.totals.*").columns
-    totals = {name: _of(F.sum, F.col("_entry.totals")[name]) for name in names}
-    entities = query(entries, totals, [Computed("_hash", F.col("_entry.hash")), *groups], where)
+    entries, totals = _entries(sketches)
+    entities = query(entries, totals, ["_hash", *groups], where)
     if DEPTH in keys:
         limits = limits.withColumn(DEPTH, F.col(DEPTH) - 1)
         entities = entities.withColumn(DEPTH, F.col(DEPTH) - 2)
 
-    is_known, own = F.col("_hash") <= F.col("_limit"), {name: as_column(name) for name in names}
+    is_known, own = F.col("_hash") <= F.col("_limit"), {name: as_column(name) for name in totals}
     scale = _HIGHEST_HASH / F.col("_limit")
     counts = [
         F.round(F.count_if(is_known & met(**own)) * scale).cast("long").alias(name)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.jobs.indexing import store_entity_sketches
-from tallyframe.operators.entity_sketches import build_sketches, estimate_entities
+from tallyframe.operators.entity_sketches import build_sketches, estimate_entities, merge_sketches
 from tallyframe.plans.calculations import Average
 from tallyframe.plans.entities import EntityCount
 from tallyframe.plans.filters import equals, has
@@ -12,6 +12,7 @@ from tallyframe.plans.groups import Dimension, calendar_year
 from tallyframe.plans.query import query, sums
 from tallyframe.queries.deployment import MONTHLY
 from tallyframe.queries.patients import CONDITIONS, PATIENT, TOTALS, approx_patient_conditions
+from tallyframe.session import stage
 from tallyframe.sources.tables import read_facts
 from tests.helpers import assert_rows, table
 
@@ -44,6 +45,14 @@ def test_full_monthly_sketches_answer_for_whole_years_within_their_bound(spark,
     assert_rows(small, [exact["small", 1]])
 
 
+def test_merged_sketches_equal_one_that_is_built_from_all_their_facts(spark):
+    facts = spark.range(30_000).selectExpr(
+        "id % 9000 AS patient_id", "id % 7 AS delivery", "'tests' AS field", "1D AS val"
+    )
+    parts, whole = (build_sketches(facts, PATIENT, TOTALS, by, 256) for by in (["delivery"], []))
+    assert_rows(merge_sketches(stage(parts), [], 256), whole.collect())
+
+
 def test_the_query_is_within_its_bound_of_the_exact_counts(spark, tables):
     counts = {name: EntityCount(PATIENT, TOTALS, met) for name, met in CONDITIONS.items()}
     groups = [calendar_year(total=True), Dimension("region", total=True)]
