@@ -232,7 +232,7 @@ def hierarchy_series(
     nodes = query(facts, fields, groups, where, fill_dates=True).withColumn(DEPTH, F.col(DEPTH) - 1)
     keys = [*group_names(levels), period.name]
     frame = Frame([F.asc_nulls_last(key) for key in keys], by=[DEPTH])
-    rows = custom_fields(nodes, formulas, no_data_as_zero, frame)
+    rows = custom_fields(checkpoint(nodes), formulas, no_data_as_zero, frame)
     return rows.select(DEPTH, *keys, *fields, *formulas)
 
 

@@ -63,7 +63,7 @@ def custom_fields(
     for layer in layers:
         rows.add_columns(columns(layer))
         rows.add_running({name: running(calls[name]) for name in layer if name in calls})
-    return rows.result.drop(*calls)
+    return rows.result.select(*map(as_column, dict.fromkeys([*result.columns, *formulas])))
 
 
 def search(

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from tallyframe.functions import calendars
 from tallyframe.model import PATH
 from tallyframe.operators.buckets import in_several_buckets, query_ranges
+from tallyframe.operators.results import custom_fields
+from tallyframe.operators.running import Frame
 from tallyframe.operators.timeseries import Series, daily_levels, with_share
 from tallyframe.plans.calculations import Average, AverageOverTime, Count, Formula, Rolling, Sum
 from tallyframe.plans.filters import ALL_TIME, field
+from tallyframe.plans.groups import group_names
 from tallyframe.plans.query import query
 from tallyframe.plans.relative_dates import RelativeDates
 from tallyframe.queries.deployment import (
@@ -190,3 +193,17 @@ def running_calculations(spark: SparkSession, tables: str) -> DataFrame:
     shares = with_share(checkpoint(running), "share_of_all", "val")
     shares = with_share(shares, "share_of_month", "val", [MONTHLY.name])
     return shares.select(*running.columns, "share_of_month", "share_of_all")
+
+
+def visit_concentration(spark: SparkSession, tables: str) -> DataFrame:
+    """All facility months from the busiest down, with the share of all visits that they reach."""
+    groups = ["state", "facility", MONTHLY]
+    monthly = checkpoint(query(read_facts(spark, tables), {"visits": Sum(field("visits"))}, groups))
+    formulas = {
+        "cumulative": "cumulative_sum(visits)",
+        "share_reached": "cumulative / total(visits)",
+        "moving_avg": "moving_average(visits, 10)",
+        "step": "difference_from_previous(visits)",
+    }
+    order = [F.desc("visits"), *map(F.asc_nulls_last, group_names(groups))]
+    return custom_fields(monthly, formulas, frame=Frame(order))
