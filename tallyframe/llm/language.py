@@ -5,10 +5,12 @@ The classifier follows Joulin et al., "Bag of Tricks for Efficient Text Classifi
 
 from __future__ import annotations
 
+import pickle
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -175,6 +177,43 @@ def _calibrate(
     )
 
 
+@dataclass(frozen=True)
+class _Trainer:
+    """Fits a model to the rows of a sample, in the task that holds them."""
+
+    dimensions: int
+    steps_per_language: int
+    max_error: float
+    max_rejection: float
+    seed: int
+
+    def fit(self, bags: dict[str, list[Bag]]) -> LanguageModel:
+        training, calibration = [], []
+        for label, own in enumerate(bags.values()):
+            for number, found in enumerate(own, start=1):
+                (training if number % _CALIBRATION_EVERY else calibration).append((found, label))
+        random, steps = np.random.default_rng(self.seed), self.steps_per_language * len(bags)
+        table = _descend(training, len(bags), self.dimensions, steps, random)
+        model = LanguageModel(tuple(bags), table)
+        if not calibration:
+            return model
+        return _calibrate(model, calibration, self.max_error, self.max_rejection, random)
+
+    def pickled_fields(self, sample: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row with the fitted model; none if there is nothing to learn from."""
+        examples = [
+            ((label.as_py(), draw.as_py()), Bag(*(part.values.to_numpy() for part in bag.values())))
+            for batch in sample
+            for label, draw, bag in zip(*batch.columns)
+        ]
+        bags: dict[str, list[Bag]] = {}
+        for (label, _), bag in sorted(examples, key=itemgetter(0)):
+            if len(bag.buckets):
+                bags.setdefault(label, []).append(bag)
+        if bags:
+            yield pa.record_batch({"fields": [pickle.dumps(vars(self.fit(bags)))]})
+
+
 def train_language_model(
     documents: DataFrame,
     *,
@@ -188,38 +227,26 @@ def train_language_model(
     """Fit a classifier on ``text`` and ``lang``; rows without a label or a letter teach nothing.
 
     It learns from at most ``max_rows`` whole texts, shared evenly among the languages and drawn by
-    ``doc_id``. Only their bags of subwords are collected. A fifth of them is kept from training
-    and calibrates the scores, and two limits. One is the least score at which at most
-    ``max_error`` of the accepted short texts are wrong, unless that would cost more than
-    ``max_rejection`` of all texts, as wrong labels can make it. The other is a share of known
-    subwords well below that of nearly all texts in the learned languages.
+    ``doc_id``. One task fits the model to their bags of subwords, and only the model is collected.
+
+    A fifth of the texts is kept from training and calibrates the scores, and two limits. One is the
+    least score at which at most ``max_error`` of the accepted short texts are wrong, unless that
+    would cost more than ``max_rejection`` of all texts, as wrong labels can make it. The other is a
+    share of known subwords well below that of nearly all texts in the learned languages.
     """
     labelled = documents.select("doc_id", "text", F.col("lang").cast("string").alias("label"))
     bag = pa.struct([(name, pa.list_(pa.int32())) for name in Bag._fields])
-    sample = (
+    trainer = _Trainer(dimensions, steps_per_language, max_error, max_rejection, seed)
+    fitted = (
         sample_per_label(labelled, max_rows)
         .select("label", "draw", per_text(lambda: Subwords().bag, bag)("text").alias("bag"))
-        .toArrow()
-        .sort_by([("label", "ascending"), ("draw", "ascending")])
+        .repartition(1)
+        .mapInArrow(lambda sample: trainer.pickled_fields(sample), "fields binary")
+        .collect()
     )
-    bags: dict[str, list[Bag]] = {}
-    for label, found in zip(sample["label"].to_pylist(), sample["bag"]):
-        if len(found["buckets"]):
-            parts = (found[name].values.to_numpy() for name in Bag._fields)
-            bags.setdefault(label, []).append(Bag(*parts))
-    if not bags:
+    if not fitted:
         return LanguageModel((), np.zeros((_BUCKETS, 1), np.float32))
-
-    training, calibration = [], []
-    for label, own in enumerate(bags.values()):
-        for number, found in enumerate(own, start=1):
-            (training if number % _CALIBRATION_EVERY else calibration).append((found, label))
-    random = np.random.default_rng(seed)
-    table = _descend(training, len(bags), dimensions, steps_per_language * len(bags), random)
-    model = LanguageModel(tuple(bags), table)
-    if not calibration:
-        return model
-    return _calibrate(model, calibration, max_error, max_rejection, random)
+    return LanguageModel(**pickle.loads(fitted[0].fields))
 
 
 def _prediction(model: LanguageModel) -> Column:
@@ -245,7 +272,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     share of subwords that training saw) and ``rejected``, true if either is below the model's
     limit. A tie goes to the first language in the alphabet. A text that is null or has no letter
     is ``und`` with score 0 and rejected, as is every text if the model has learned no language.
-    Repeated rows get the same prediction.
+    Repeated rows get the same prediction, and no rows give no rows.
     """
     return with_fields(documents, _prediction(model))
 
