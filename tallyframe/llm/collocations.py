@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.columns import record, use_small_batches, valid_text
 from tallyframe.llm.language import UNDETERMINED
-from tallyframe.llm.stripes import OTHER, STRIPE, Prefixes, Words, filter_cells
+from tallyframe.llm.stripes import (
+    BREAKS,
+    KEY,
+    MERGED,
+    STRIPE,
+    Prefixes,
+    Words,
+    filter_cells,
+    merge_sorted,
+)
 from tallyframe.operators.joins import join_many_to_one
 from tallyframe.operators.ordering import with_positions
 from tallyframe.session import stage
@@ -28,29 +37,23 @@ SCORE_SCALE = 1_000_000
 _CELLS_PER_PHRASE = 8
 _CELLS_PER_CHUNK = 2**16
 _SHARDS_PER_TASK = 4
+_STRETCH_CHARS = 2**20
 
 
 def _terminated(text: Column | str) -> Column:
     return F.concat(text, F.lit(".")).alias("text")
 
 
+def _stretches(text: Column) -> Column:
+    """A text as a list, in which a very long one is cut between pieces to bound a task's memory."""
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_STRETCH_CHARS}}}+[^{BREAKS}]*+"), 0)
+    return F.when(F.octet_length(text) <= _STRETCH_CHARS, F.array(text)).otherwise(cut)
+
+
 def _merge(stripes: DataFrame, min_count: int) -> DataFrame:
     """Add stripes up entry by entry. Only they are shuffled, not their entries one by one."""
-    key, count = ("lang", "prefix", "shard"), F.col("count")
-    entries = F.arrays_zip(F.split("words", " ").alias("word"), "counts")
-    is_frequent = (count >= min_count) & (F.col("word") != OTHER)
-    return (
-        stripes.repartition(*key)
-        .select(*key, F.inline(entries))
-        .groupBy(*key, "word")
-        .agg(F.sum("counts").alias("count"))
-        .groupBy(*key)
-        .agg(
-            F.sum(count).alias("total"),
-            F.max(F.when(is_frequent, count)).alias("largest"),
-            F.collect_list(F.when(is_frequent, F.struct("word", "count"))).alias("extensions"),
-        )
-    )
+    in_order = stripes.repartition(*KEY).sortWithinPartitions(*KEY)
+    return in_order.mapInArrow(lambda rows: merge_sorted(rows, min_count), MERGED)
 
 
 def _extensions(merged: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def _table_entry(shards: np.ndarray | float) -> np.ndarray:
 
 
 def _as_prefixes(phrases: DataFrame, length: int, shard_size: float, max_bytes: int) -> Prefixes:
-    """Frequent phrases as the next prefixes. Tasks fill the table's chunks, and only it is fetched."""
+    """Frequent phrases as the next prefixes. Tasks fill the table, and only it is fetched."""
     size = 1 << min(_CELLS_PER_PHRASE * phrases.count(), max_bytes // 2).bit_length()
     chunk_size = min(size, _CELLS_PER_CHUNK)
 
@@ -108,16 +111,21 @@ def count_stripes(
     spark = documents.sparkSession
     use_small_batches(spark)
     lang = F.coalesce(valid_text("lang"), F.lit(UNDETERMINED)).alias("lang")
-    texts = documents.where("text IS NOT NULL").select(lang, _terminated(valid_text("text")))
+    texts = documents.select(lang, F.explode(_stretches(valid_text("text"))).alias("text"))
+    texts = texts.select("lang", _terminated("text"))
 
     def merged(prefixes: Prefixes) -> DataFrame:
-        return stage(_merge(texts.mapInArrow(lambda rows: prefixes.stripes(rows), STRIPE), min_count))
+        return stage(
+            _merge(texts.mapInArrow(lambda rows: prefixes.stripes(rows), STRIPE), min_count)
+        )
 
     shards = _SHARDS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     levels = [merged(Prefixes(0, _table_entry(np.array([shards]))))]
     shard_size = (levels[0].agg(F.sum("total")).first()[0] or 1) / shards
     for length in range(1, max_words):
-        levels.append(merged(_as_prefixes(_extensions(levels[-1]), length, shard_size, filter_bytes)))
+        levels.append(
+            merged(_as_prefixes(_extensions(levels[-1]), length, shard_size, filter_bytes))
+        )
     return reduce(DataFrame.union, levels)
 
 
@@ -185,9 +193,9 @@ def find_collocations(
     ``count`` of at least ``min_count``, overlaps included. It is left out if a longer such phrase
     holds it and has the share ``subsumed_at`` of that count.
 
-    Its ``score`` is the lowest ``dice_score`` of any cut, the first one winning ties. That cut comes
-    after ``left_words``, and its parts have ``left_count`` and ``right_count``. ``all_words`` counts
-    the language's words. ``rank`` goes from 1 by descending score and count, and then by the
+    Its ``score`` is the lowest ``dice_score`` of any cut, the first one winning ties. That cut
+    comes after ``left_words``, and its parts have ``left_count`` and ``right_count``. ``all_words``
+    counts the language's words. ``rank`` goes from 1 by descending score and count, and then by the
     phrase's bytes; ``top`` keeps only so many ranks. All counts are exact, over whole texts of any
     length. ``filter_bytes`` is that of ``count_stripes``.
 

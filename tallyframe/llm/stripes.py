@@ -1,4 +1,4 @@
-"""The work of single tasks in counting phrases: texts go in, and stripes come out.
+"""The work of single tasks in counting phrases: making stripes from texts, and merging them.
 
 A stripe belongs to a prefix of some words, and counts the words that follow it (Lin and Dyer,
 "Data-Intensive Text Processing with MapReduce", 2010).
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,17 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from tallyframe.llm.columns import as_bytes
+from tallyframe.llm.suffix_array import runs
 
 BREAKS, SPACES = ".,;:!?\n\v\f\r", " \t"
 # Counts a prefix at the end of a piece, or before a word with which it can't be frequent.
 OTHER = ""
 # The words of a stripe travel as one text, which takes half the room of an array.
 STRIPE = "lang string, prefix string, shard int, words string, counts array<int>"
+MERGED = """lang string, prefix string, shard int, total long, largest long,
+    extensions array<struct<word: string, count: long>>"""
+# The most telling column comes first, for sorting.
+KEY = ["prefix", "shard", "lang"]
 
 _LETTER, _SPACE, _BREAK = range(3)
 _KINDS = bytes(_BREAK if c in BREAKS else _SPACE * (c in SPACES) for c in map(chr, range(256)))
@@ -117,9 +123,59 @@ def _flush(pending: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
     rows, key = pa.Table.from_batches(pending), ["lang", "prefix", "shard"]
     pending.clear()
     rows = rows.group_by([*key, "word"], use_threads=False).aggregate([([], "count_all")])
-    rows = rows.group_by(key, use_threads=False).aggregate([("word", "list"), ("count_all", "list")])
+    rows = rows.group_by(key, use_threads=False).aggregate(
+        [("word", "list"), ("count_all", "list")]
+    )
     words = pc.binary_join(rows["word_list"], " ")
     counts = rows["count_all_list"].cast(pa.list_(pa.int32()))
     rows = rows.select(key).append_column("words", words).append_column("counts", counts)
     pa.default_memory_pool().release_unused()
     return rows.to_batches()
+
+
+def _add_up(stripes: pa.RecordBatch) -> pa.RecordBatch:
+    """One stripe, of the lists ``words`` and ``counts``, for each run with the same key."""
+    changes = (pc.not_equal(stripes[name][1:], stripes[name][:-1]) for name in KEY)
+    firsts, lengths = runs(reduce(pc.or_, changes).to_numpy(zero_copy_only=False))
+    owners = np.arange(len(firsts)).repeat(lengths)
+    words = stripes["words"].flatten().dictionary_encode()
+    entries = owners.repeat(stripes["words"].value_lengths().to_numpy()) << 32
+    entries, numbers = np.unique(entries | words.indices.to_numpy(), return_inverse=True)
+    counts = np.zeros(len(entries), np.int64)
+    np.add.at(counts, numbers, stripes["counts"].flatten().to_numpy())
+    bounds = (entries >> 32).searchsorted(np.arange(len(firsts) + 1)).astype(np.int32)
+    merged = stripes.drop_columns(["words", "counts"]).take(firsts)
+    for name, values in {"words": words.dictionary.take(entries % 2**32), "counts": counts}.items():
+        merged = merged.append_column(name, pa.ListArray.from_arrays(bounds, values))
+    return merged
+
+
+def _summary(stripes: pa.RecordBatch, min_count: int) -> pa.RecordBatch:
+    """Finished stripes as ``MERGED`` rows."""
+    words, counts = stripes["words"].flatten(), stripes["counts"].flatten().to_numpy()
+    bounds = np.append(0, stripes["counts"].value_lengths().to_numpy().cumsum())
+    is_frequent = (counts >= min_count) & pc.not_equal(words, OTHER).to_numpy(zero_copy_only=False)
+    largest, at = np.maximum.reduceat(counts * is_frequent, bounds[:-1]), is_frequent.nonzero()[0]
+    entries = pa.StructArray.from_arrays([words.take(at), counts[at]], ["word", "count"])
+    extensions = pa.ListArray.from_arrays(at.searchsorted(bounds).astype(np.int32), entries)
+    return (
+        stripes.drop_columns(["words", "counts"])
+        .append_column("total", pa.array(np.add.reduceat(counts, bounds[:-1])))
+        .append_column("largest", pa.array(largest, mask=largest == 0))
+        .append_column("extensions", extensions)
+    )
+
+
+def merge_sorted(batches: Iterable[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
+    """Add up ``STRIPE`` rows, sorted by ``KEY``, entry by entry. Only one stripe is held over."""
+    unfinished = []
+    for batch in filter(len, batches):
+        listed = (
+            batch.drop_columns(["words", "counts"])
+            .append_column("words", pc.split_pattern(batch["words"], " "))
+            .append_column("counts", batch["counts"].cast(pa.list_(pa.int64())))
+        )
+        merged = _add_up(pa.concat_batches([*unfinished, listed]))
+        unfinished = [merged[-1:]]
+        yield _summary(merged[:-1], min_count)
+    yield from (_summary(last, min_count) for last in unfinished)

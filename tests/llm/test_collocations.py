@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.llm import collocations, stripes
 from tallyframe.llm.collocations import count_stripes, dice_score, find_collocations
 from tests.helpers import assert_rows, frame
 
@@ -63,9 +64,9 @@ def test_random_texts_give_the_phrases_of_brute_force(spark, either_join, filter
 
 def test_a_stripe_gives_total_extensions_and_maximum_and_a_common_one_is_cut(spark):
     rows = [("en", "a b. a b. a c. a")] + [("en", f"the w{n}") for n in range(400)]
-    stripes = count_stripes(frame(spark, SCHEMA, rows), min_count=2, max_words=2)
-    assert_rows(stripes.where("prefix = 'a'"), [("en", "a", 0, 4, 2, [("b", 2)])])
-    shards = [row.total for row in stripes.where("prefix = ''").collect()]
+    merged = count_stripes(frame(spark, SCHEMA, rows), min_count=2, max_words=2)
+    assert_rows(merged.where("prefix = 'a'"), [("en", "a", 0, 4, 2, [("b", 2)])])
+    shards = [row.total for row in merged.where("prefix = ''").collect()]
     assert sum(shards) == 807 and len(shards) >= 8
 
 
@@ -79,6 +80,15 @@ def test_odd_rows_ties_and_clashing_columns(spark):
     assert_rows(find_collocations(documents, min_count=2, max_words=5, top=2), expected)
 
 
+def test_long_texts_and_stripes_are_cut_without_changing_a_count(spark, monkeypatch, configure):
+    monkeypatch.setattr(collocations, "_STRETCH_CHARS", 10)
+    monkeypatch.setattr(stripes, "_OCCURRENCES_PER_FLUSH", 1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    rows = [("en", "a 🙂 c d e f g, a 🙂\nc d e. " * 20)]
+    found = find_collocations(frame(spark, SCHEMA, rows), min_count=2, max_words=3)
+    assert_rows(found, by_brute_force(rows, 2, 3))
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     counts = 2**62 - 1, 2**62, 2**62
     assert spark.range(1).select(dice_score(*map(F.lit, counts))).first()[0] == 999_999
