@@ -7,6 +7,7 @@ One suffix array of a whole corpus fits no task, so the suffixes are divided amo
    Only hashes and positions are shuffled, and they rule out the anchors that occur once.
 2. Of the other segments, equal ones are counted, and one of them is fetched from its text.
 3. The segments of one anchor share a suffix array, whose neighbours are compared byte by byte.
+   Only if each of them has an exact copy is there nothing left for it to decide.
 4. An anchor with too many different segments, as at the edge of a licence that a third of all
    texts quote, is split: its segments go through the same steps with longer anchors.
 """
@@ -37,7 +38,8 @@ def _shared_segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFr
     listed = pa.list_(windows.SEGMENT)
 
     def cut(batch: pa.Array) -> pa.Array:
-        return pa.array([[*windows.segments(t.as_py(), window, anchor_bytes)] for t in batch], listed)
+        found = [list(windows.segments(text.as_py(), window, anchor_bytes)) for text in batch]
+        return pa.array(found, listed)
 
     each = F.inline(F.arrow_udf(cut, from_arrow_type(listed))("data"))
     segments = stage(texts.where(F.length("data") >= window).select("id", "copies", each))
@@ -46,23 +48,32 @@ def _shared_segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFr
     return stage(join_groups(segments.drop("recurs"), anchors, "anchor", "id").drop("group_size"))
 
 
-def _pieces(texts: DataFrame, segments: DataFrame) -> DataFrame:
-    """The distinct segments with their ``data``, and the ``anchor_size`` of all with that anchor."""
+def _distinct_segments(segments: DataFrame) -> DataFrame:
+    """One ``example`` of each, with the ``anchor_size`` and ``fewest_copies`` of its anchor's."""
     example = F.min(F.struct("id", "start", "length", "anchor"))
-    distinct = summarize(segments, "digest", copies=F.sum("copies"), example=example)
-    distinct = distinct.selectExpr("digest", "copies", "group_size AS places", "example.*")
-    sizes = summarize(distinct, "anchor", anchor_size=F.sum("length"))
-    about = F.struct("digest", "copies", "places", "anchor", "anchor_size").alias("about")
-    wanted = (
-        join_groups(distinct, sizes, "anchor", "digest")
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("start", "length", about)).alias("wanted"))
+    distinct = summarize(segments, "digest", copies=F.sum("copies"), example=example).selectExpr(
+        "struct(digest, group_size) AS id", "copies", "example", "example.anchor"
+    )
+    sizes = summarize(
+        distinct, "anchor", anchor_size=F.sum("example.length"), fewest_copies=F.min("copies")
+    )
+    return join_groups(distinct, sizes, "anchor", "id")
+
+
+def _with_data(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The distinct segments with their ``length``, and their ``data`` where it must be searched."""
+    about = F.struct("id", "copies", "anchor", "anchor_size", "example.length").alias("about")
+    start = F.when(F.col("fewest_copies") == 1, F.col("example.start")).alias("start")
+    wanted = distinct.groupBy("example.id").agg(
+        F.collect_list(F.struct(start, about)).alias("wanted")
     )
 
     def cut(data: Column) -> Column:
         return F.transform(
             "wanted",
-            lambda at: record(about=at.about, data=F.substring(data, at.start + 1, at["length"])),
+            lambda at: record(
+                about=at.about, data=F.substring(data, at.start + 1, at.about["length"])
+            ),
         )
 
     pieces = texts.join(wanted, "id").select(F.inline(let(F.col("data"), cut)))
@@ -92,7 +103,8 @@ def _search(pieces: DataFrame, window: int) -> DataFrame:
 def _merged(spans: DataFrame) -> DataFrame:
     """For each ``id`` its maximal ``spans``. A text has far fewer of them than bytes.
 
-    With starts and ends each sorted on their own, a gap lies wherever a start follows the end before.
+    With starts and ends each sorted on their own, a gap lies wherever a start follows the end
+    before.
     """
     starts, ends = (F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end"))
     opening = F.filter("start", lambda at, i: (i == 0) | (at > F.get("end", i - 1)))
@@ -107,14 +119,14 @@ def _repeated_spans(
     """The ``id`` and ``spans`` of those rows of ``id``, ``data`` and ``copies`` that have any."""
     anchor_bytes, *longer = anchor_lengths
     segments = _shared_segments(texts, window, anchor_bytes)
-    pieces = _pieces(texts, segments).withColumn("id", F.struct("digest", "places"))
+    pieces = _with_data(texts, _distinct_segments(segments))
+    whole = F.array(F.struct(F.lit(0), "length")).cast(_SPANS).alias("spans")
+    found, pieces = pieces.where("data IS NULL").select("id", whole), pieces.dropna(subset="data")
     is_large = F.col("anchor_size") > group_bytes
     if longer and not pieces.where(is_large).isEmpty():
-        split = _repeated_spans(pieces.where(is_large), window, longer, group_bytes)
-        found = _search(pieces.where(~is_large), window).union(split)
-    else:
-        found = _search(pieces, window)
-    found = found.where("size(spans) > 0").selectExpr("id.digest", "id.places group_size", "spans")
+        found = found.union(_repeated_spans(pieces.where(is_large), window, longer, group_bytes))
+        pieces = pieces.where(~is_large)
+    found = found.union(_search(pieces, window).where("size(spans) > 0")).select("id.*", "spans")
     placed = join_groups(segments.select("id", "start", "digest"), stage(found), "digest", "id")
     shifted = [(F.col("start") + F.col("span")[side]).alias(side) for side in ("start", "end")]
     return _merged(placed.withColumn("span", F.explode("spans")).select("id", *shifted))
