@@ -6,9 +6,10 @@ A stripe belongs to a prefix of some words, and counts the words that follow it
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from tallyframe.llm.columns import as_bytes
-from tallyframe.llm.suffix_array import runs
+from tallyframe.llm.suffix_array import equal_runs, runs
 
 BREAKS, SPACES = ".,;:!?\n\v\f\r", " \t"
 # Counts a prefix at the end of a piece, or before a word with which it can't be frequent.
@@ -31,11 +32,15 @@ KEY = ["prefix", "shard", "lang"]
 _LETTER, _SPACE, _BREAK = range(3)
 _KINDS = bytes(_BREAK if c in BREAKS else _SPACE * (c in SPACES) for c in map(chr, range(256)))
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_OCCURRENCES_PER_FLUSH = 2**20
+_OCCURRENCES_PER_FLUSH = 2**22
 
 
 class Words:
-    """The words of a batch of ``lang`` and ``text``, in a row. Each text must end in a break."""
+    """The words of a batch of ``lang`` and ``text``, in a row. Each text must end in a break.
+
+    ``numbers`` and ``langs`` tell each word and its language by their place in ``vocabulary``,
+    which begins with ``OTHER``.
+    """
 
     def __init__(self, batch: pa.RecordBatch) -> None:
         data, bounds = as_bytes(pc.ascii_lower(batch["text"]))
@@ -43,17 +48,21 @@ class Words:
         edges = np.flatnonzero(np.diff(kinds == _LETTER, prepend=False, append=True))
         starts, buffers = edges[:-1:2], map(pa.py_buffer, (edges.astype(np.int32), data))
         words_and_gaps = pa.StringArray.from_buffers(len(edges) - 1, *buffers)
-        self.words = words_and_gaps.take(2 * np.arange(len(starts)))
-        self.rows = np.arange(len(batch)).repeat(np.diff(starts.searchsorted(bounds)))
+        words = words_and_gaps.take(2 * np.arange(len(starts)))
+        langs = batch["lang"].cast(pa.string())
+        numbered = pa.concat_arrays([pa.array([OTHER]), langs, words]).dictionary_encode()
+        _, of_texts, self.numbers = np.split(numbered.indices.to_numpy(), [1, 1 + len(batch)])
+        self.langs = of_texts.repeat(np.diff(starts.searchsorted(bounds)))
+        self.vocabulary = numbered.dictionary
         self.ends_piece = np.maximum.reduceat(kinds, starts) == _BREAK
-        self.hashes, self._lang_hashes = _hashes(self.words), _hashes(batch["lang"])
 
     def phrases(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Where the phrases of so many words begin, and a hash of each with its language."""
-        count = max(len(self.rows) - length + 1, 0)
-        hashes, is_whole = self._lang_hashes[self.rows[:count]], np.ones(count, bool)
+        count, known = max(len(self.numbers) - length + 1, 0), _hashes(self.vocabulary)
+        hashes, is_whole = known[self.langs[:count]] * _ODD_MULTIPLIER, np.ones(count, bool)
+        of_words = known[self.numbers]
         for offset in range(length):
-            hashes = (hashes ^ self.hashes[offset : offset + count]) * _ODD_MULTIPLIER
+            hashes = (hashes ^ of_words[offset : offset + count]) * _ODD_MULTIPLIER
             hashes ^= hashes >> 32
         for offset in range(length - 1):
             is_whole &= ~self.ends_piece[offset : offset + count]
@@ -61,9 +70,8 @@ class Words:
 
 
 def _hashes(texts: pa.Array) -> np.ndarray:
-    numbered = texts.cast(pa.binary()).dictionary_encode()
-    distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)[numbered.indices.to_numpy()]
+    encoded = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(texts))
 
 
 def filter_cells(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -71,6 +79,14 @@ def filter_cells(hashes: np.ndarray, size: int) -> np.ndarray:
     return (hashes.view(np.uint32) & np.uint32(size - 1)).reshape(-1, 2)
 
 
+class _Occurrences(NamedTuple):
+    """The prefixes in a batch: a row of numbers for the language, each word and the next word."""
+
+    vocabulary: pa.Array
+    numbers: np.ndarray
+    entries: np.ndarray
+
+
 @dataclass(frozen=True)
 class Prefixes:
     """The prefixes of one ``length`` that get stripes, and into how many shards each is cut.
@@ -85,52 +101,96 @@ class Prefixes:
     def _look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Where listed prefixes begin, and their entries in the table."""
         if not self.length:
-            return np.arange(len(words.rows)), self.table.repeat(len(words.rows))
+            return np.arange(len(words.numbers)), self.table.repeat(len(words.numbers))
         starts, hashes = words.phrases(self.length)
         entries = np.minimum(*self.table[filter_cells(hashes, len(self.table))].T)
         return starts[entries > 0], entries[entries > 0]
 
-    def _occurrences(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+    def _occurrences(self, batch: pa.RecordBatch) -> _Occurrences:
         words = Words(batch)
         starts, entries = self._look_up(words)
-        prefixes, is_extended = pa.repeat("", len(starts)), np.ones(len(starts), bool)
+        own = (words.numbers.take(starts + at, mode="clip") for at in range(self.length + 1))
+        numbers = np.stack([words.langs[starts], *own])
         if self.length:
-            parts = (words.words.take(starts + offset) for offset in range(self.length))
-            prefixes = pc.binary_join_element_wise(*parts, " ")
             # A phrase is no more frequent than what is left of it without its first word.
-            is_extended = np.diff(starts, append=-1) == 1
-            is_extended &= ~words.ends_piece[starts + self.length - 1]
-        following = np.where(is_extended, starts + self.length, 0)
-        masks = (np.int32(1) << (entries - 1)) - 1
-        shards = words.hashes[following].astype(np.int32) & masks * is_extended
-        next_words = words.words.take(pa.array(following, mask=~is_extended)).fill_null(OTHER)
-        columns = batch["lang"].take(words.rows[starts]), prefixes, shards, next_words
-        return pa.record_batch(list(columns), ["lang", "prefix", "shard", "word"])
+            is_rare = np.diff(starts, append=-1) != 1
+            numbers[-1, is_rare | words.ends_piece[starts + self.length - 1]] = 0
+        return _Occurrences(words.vocabulary, numbers, entries)
 
     def stripes(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A task's ``STRIPE`` rows, each combined over as many of its texts as fit in memory."""
-        pending = []
-        for batch in filter(len, batches):
-            pending.append(self._occurrences(batch))
-            if sum(map(len, pending)) >= _OCCURRENCES_PER_FLUSH:
-                yield from _flush(pending)
+        pending, size = [], 0
+        for found in map(self._occurrences, filter(len, batches)):
+            if len(found.entries):
+                pending.append(found)
+                size += max(len(found.entries), len(found.vocabulary))
+            if size >= _OCCURRENCES_PER_FLUSH:
+                yield _as_stripes(pending)
+                pending, size = [], 0
         if pending:
-            yield from _flush(pending)
-
-
-def _flush(pending: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    """Empty a list of occurrences into stripes."""
-    rows, key = pa.Table.from_batches(pending), ["lang", "prefix", "shard"]
-    pending.clear()
-    rows = rows.group_by([*key, "word"], use_threads=False).aggregate([([], "count_all")])
-    rows = rows.group_by(key, use_threads=False).aggregate(
-        [("word", "list"), ("count_all", "list")]
+            yield _as_stripes(pending)
+
+
+def _in_one_vocabulary(parts: list[_Occurrences]) -> tuple[_Occurrences, np.ndarray]:
+    """All occurrences with the words that they use, in the order of their hashes, and these."""
+    used = [np.flatnonzero(np.bincount(part.numbers.ravel())) for part in parts]
+    listed = [part.vocabulary.take(own) for part, own in zip(parts, used)]
+    merged = pa.chunked_array(listed).dictionary_encode().chunks
+    hashes = _hashes(merged[0].dictionary)
+    order = hashes.argsort()
+    places, numbers = order.argsort().astype(np.int32), []
+    for part, own, shared in zip(parts, used, merged):
+        renumbered = np.empty(len(part.vocabulary), np.int32)
+        renumbered[own] = places[shared.indices.to_numpy()]
+        numbers.append(renumbered[part.numbers])
+    entries = np.concatenate([part.entries for part in parts])
+    return _Occurrences(
+        merged[0].dictionary.take(order), np.hstack(numbers), entries
+    ), hashes[order]
+
+
+def _distinct(rows: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct columns of these rows in sorted order, and how often each occurs.
+
+    A column is packed into one number, which is renumbered whenever it would pass 63 bits.
+    """
+    keys, steps = np.zeros(len(rows[0]), np.int64), []
+    for row in rows:
+        base, earlier = int(row.max()) + 1, None
+        if keys.max() >= 2**63 // base - 1:
+            earlier, keys = np.unique(keys, return_inverse=True)
+        keys *= base
+        keys += row
+        steps.append((base, earlier))
+    keys.sort()
+    firsts, counts = equal_runs(keys)
+    keys, unpacked = keys[firsts], []
+    for base, earlier in reversed(steps):
+        keys, row = np.divmod(keys, base)
+        keys = keys if earlier is None else earlier[keys]
+        unpacked.insert(0, row.astype(np.int32))
+    return unpacked, counts.astype(np.int32)
+
+
+def _as_stripes(parts: list[_Occurrences]) -> pa.RecordBatch:
+    """Count by numbers. A shard is the top bits of a word's hash, so its entries lie together."""
+    (vocabulary, numbers, entries), hashes = _in_one_vocabulary(parts)
+    (*keys, entries, following), counts = _distinct([*numbers[:-1], entries, numbers[-1]])
+    shards = (hashes >> 33).astype(np.int32)[following] >> (32 - entries)
+    firsts, _ = runs(np.diff(keys).any(axis=0) | (np.diff(shards) != 0))
+    lang, *words = (vocabulary.take(row[firsts]) for row in keys)
+    bounds = np.append(firsts, len(counts)).astype(np.int32)
+    return pa.record_batch(
+        {
+            "lang": lang,
+            "prefix": pc.binary_join_element_wise(*words, " ") if words else [""] * len(lang),
+            "shard": shards[firsts],
+            "words": pc.binary_join(
+                pa.ListArray.from_arrays(bounds, vocabulary.take(following)), " "
+            ),
+            "counts": pa.ListArray.from_arrays(bounds, counts),
+        }
     )
-    words = pc.binary_join(rows["word_list"], " ")
-    counts = rows["count_all_list"].cast(pa.list_(pa.int32()))
-    rows = rows.select(key).append_column("words", words).append_column("counts", counts)
-    pa.default_memory_pool().release_unused()
-    return rows.to_batches()
 
 
 def _add_up(stripes: pa.RecordBatch) -> pa.RecordBatch:

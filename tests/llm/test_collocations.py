@@ -89,6 +89,11 @@ def test_long_texts_and_stripes_are_cut_without_changing_a_count(spark, monkeypa
     assert_rows(found, by_brute_force(rows, 2, 3))
 
 
+def test_a_vocabulary_too_large_for_one_number_per_phrase(spark):
+    rows = [("en", " ".join(f"w{n}" for n in range(9000)))] * 2 + [("en", "w1 w2 w3. w7 w8")]
+    assert_rows(find_collocations(frame(spark, SCHEMA, rows), min_count=2), by_brute_force(rows, 2))
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     counts = 2**62 - 1, 2**62, 2**62
     assert spark.range(1).select(dice_score(*map(F.lit, counts))).first()[0] == 999_999
