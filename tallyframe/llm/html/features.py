@@ -61,9 +61,10 @@ class Markup:
     @classmethod
     def of(cls, forest: Forest) -> Markup:
         """Read from a forest's nodes."""
+        hints = {names: naming.hint(names) for names in {node.names for node in forest.nodes}}
         return cls(
             np.array([_TAG_OF.get(node.tag, TAG["div"]) for node in forest.nodes]),
-            np.array([naming.hint(node.names) for node in forest.nodes]),
+            np.array([hints[node.names] for node in forest.nodes]),
         )
 
     def tagged(self, kinds: str) -> np.ndarray:

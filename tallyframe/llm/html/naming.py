@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 # Words in classes, ids and roles, by what they suggest. The first kind that is found counts.
 _HINTS = {
@@ -37,7 +36,6 @@ def _words(names: str) -> list[str]:
     return [word.lower() for word in _NAME_WORD.findall(names)]
 
 
-@lru_cache(maxsize=2**12)
 def hint(names: str) -> int:
     """The first of ``HINT`` that any word of these names suggests."""
     found = (_HINT_OF.get(word, HINT["other"]) for word in _words(names))
