@@ -111,8 +111,9 @@ sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
 from tallyframe.llm import queries
 from tallyframe.session import build_session
 spark = build_session("local[2]", {{"spark.sql.shuffle.partitions": "2"}})
-for query in (queries.page_texts, queries.packed_pieces):
-    assert query(spark, {str(data_dir / "sf0.001")!r}).collect()
+names = "page_texts packed_pieces document_languages repeated_passages top_collocations"
+for name in names.split():
+    assert getattr(queries, name)(spark, {str(data_dir / "sf0.001")!r}).collect()
 """
     bare = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=bare, check=True, timeout=300)
