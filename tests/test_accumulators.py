@@ -1,8 +1,12 @@
 """Aggregates with a caller's own state."""
 
+import os
 import random
+import subprocess
+import sys
 from collections import defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -93,3 +97,16 @@ def test_the_earliest_of_equal_streaks_wins():
     assert streaks.finish(state(6)) == (1, 1, monday, 0)
     both = streaks.combine(state(0, 48, 20), state(21, 49, 49))
     assert streaks.finish(both) == (5, 2, date(1970, 1, 5), 2)
+
+
+def test_executors_need_not_have_the_package(data_dir, tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(accumulators.__file__).parents[2])!r})
+from tallyframe.queries.aggregates import reporting_streaks
+from tallyframe.session import build_session
+spark = build_session("local[2]", {{"spark.sql.shuffle.partitions": "2"}})
+assert reporting_streaks(spark, {str(data_dir / "sf0.001")!r}).collect()
+"""
+    bare = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=bare, check=True, timeout=300)
