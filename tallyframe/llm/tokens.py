@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -21,6 +24,14 @@ _STARTS_WORD = np.array([bytes([byte]).isalnum() or 0xC3 <= byte <= 0xDF for byt
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _AFTER_WORD = ".,\n"
 
+# How a byte-level BPE splits a text, and the bytes that its vocabulary spells from U+0100 onwards.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_UNPRINTABLE_BYTES = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]
+# Beyond two-byte characters and general punctuation, libraries may differ on what is a letter.
+_VERSIONED_CHARACTER = re.compile(r"[^\x00-\u07ff\u2010-\u2027]")
+# Merging by rank takes quadratic time in the length of a word.
+_LONGEST_RANKED_TEXT = 8192
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """A tokenizer's JSON; by default the byte-level BPE in the folder ``TOKENIZER_DIR``.
@@ -69,11 +80,34 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _rank_encoding(tokenizer: Tokenizer, model: dict) -> tiktoken.Encoding | None:
+    """A byte-level BPE for ``tiktoken``, which merges faster; None if it could give other ids.
+
+    That joins any two neighbours that spell a token, lowest id first. This equals following the
+    list of merges if ids ascend with that list, and the merges rebuild each token from its bytes.
+    """
+    marks = "dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix"
+    if model.get("type") != "BPE" or any(map(model.get, marks)):
+        return None
+    vocabulary, tokenize = model["vocab"], tokenizer.model.tokenize
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    is_ascending = np.all(np.diff([vocabulary[token] for token in merged]) > 0)
+    if not is_ascending or any(len(tokenize(token)) > 1 for token in merged):
+        return None
+    unprintable = dict(enumerate(_UNPRINTABLE_BYTES, 0x100))
+    ranks = {
+        token.translate(unprintable).encode("latin-1"): vocabulary[token]
+        for token in [*ByteLevel.alphabet(), *merged]
+    }
+    return tiktoken.Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, only faster.
 
     For a byte-level BPE, texts are cut into words, and only those that it doesn't remember from
-    earlier texts go to the tokenizer. Other tokenizers get whole texts.
+    earlier texts are encoded: by ``tiktoken`` where that must give the same ids, else by the
+    tokenizer. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -83,6 +117,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _keeps_words_apart(self._tokenizer)
+        model = json.loads(definition)["model"] if self._by_word else {}
+        self._ranked = _rank_encoding(self._tokenizer, model)
+        self._added = [each.content for each in self._tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self._tokenizer.get_vocab()
         self.highest_id = max(vocabulary.values())
         self._token_bytes = np.zeros(self.highest_id + 1, np.int64)
@@ -116,10 +153,20 @@ class Encoder:
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, bounds = array("I"), [0]
         for text in texts.to_pylist():
-            ids.fromlist(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            ids.fromlist(self._encode_one(text))
             bounds.append(len(ids))
         return np.asarray(ids, np.uint32), np.array(bounds)
 
+    def _encode_one(self, text: str) -> list[int]:
+        if (
+            self._ranked is not None
+            and len(text) <= _LONGEST_RANKED_TEXT
+            and not _VERSIONED_CHARACTER.search(text)
+            and not any(token in text for token in self._added)
+        ):
+            return self._ranked.encode_ordinary(text)
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Words go to the tokenizer in runs, and the lengths of the tokens tell them apart."""
         data, bounds = as_bytes(words)

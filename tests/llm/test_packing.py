@@ -12,6 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyframe.llm.packing import first_fit_decreasing, pack_documents, piece_manifest
 from tallyframe.llm.queries import packed_pieces
@@ -43,6 +45,36 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def assert_same_ids(encoder, tokenizer, texts):
+    ids, bounds = encoder.encode(pa.array(texts))
+    found = [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_every_short_character_and_glued_tokens_get_the_tokenizers_own_ids():
+    encoder, tokenizer = tokenizers()
+    characters = map(chr, [*range(0x800), *range(0x2010, 0x2028)])
+    assert_same_ids(encoder, tokenizer, [f"a{c}s 1{c}2 .{c}'s  {c}{c}\n {c}" for c in characters])
+    drawn = np.random.default_rng(0).integers(256, 50_256, (20_000, 3)).tolist()
+    glued = [text.replace(" ", "") for text in tokenizer.decode_batch(drawn) if text.isascii()]
+    assert_same_ids(encoder, tokenizer, [*glued, "ab" * 50_000, " " * 100_000])
+
+
+@pytest.mark.parametrize(
+    ("tokens", "merges"),
+    [
+        (["ab", "bc"], [("b", "c"), ("a", "b")]),
+        (["bc", "ab", "abc"], [("b", "c"), ("a", "b"), ("ab", "c")]),
+    ],
+    ids=["ids out of order", "a token that no text reaches"],
+)
+def test_vocabularies_whose_ids_do_not_tell_their_merges(tokens, merges):
+    vocabulary = {token: number for number, token in enumerate([*ByteLevel.alphabet(), *tokens])}
+    tokenizer = Tokenizer(BPE(vocabulary, merges))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    assert_same_ids(Encoder(tokenizer.to_str()), tokenizer, ["abc", "xabcx ab bc"])
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 20), max_size=70))
 def test_the_tree_finds_the_bins_of_a_linear_search(lengths):
