@@ -52,41 +52,40 @@ def _of_name(name_column: Column | str, value: str) -> Column:
     return F.when(F.equal_null("_name", name_column), F.col(value))
 
 
-def _members(test: Column) -> Column:
-    return F.array_compact(F.coalesce(test["members"], F.array()))
-
-
-def _is_inverted(test: Column) -> Column:
-    return test["invert"].eqNullSafe(True)
-
-
-def _value_lists(dimension: str) -> dict[str, Column]:
-    """An alert's filters on one dimension, as the two lists that ``is_allowed`` takes."""
-    own = F.filter("filters", lambda test: test["dimension"] == dimension)
-    only = F.aggregate(
-        F.transform(F.filter(own, lambda test: ~_is_inverted(test)), _members),
-        F.lit(None).cast("array<string>"),
-        lambda so_far, members: F.array_intersect(F.coalesce(so_far, members), members),
-    )
-    excluded = F.flatten(F.transform(F.filter(own, _is_inverted), _members))
-    return {f"only_{dimension}": only, f"not_{dimension}": excluded}
+def _value_lists(place: int, dimension: str) -> dict[str, Column]:
+    """An alert's ``_tests`` of one dimension, as the two lists that ``is_allowed`` takes."""
+    only = f"""aggregate(
+        filter(_tests, test -> test.place = {place} AND NOT test.inverted).members,
+        CAST(NULL AS array<string>),
+        (so_far, members) -> array_intersect(coalesce(so_far, members), members))"""
+    excluded = f"flatten(filter(_tests, test -> test.place = {place} AND test.inverted).members)"
+    return {f"only_{dimension}": F.expr(only), f"not_{dimension}": F.expr(excluded)}
 
 
 def _with_plain_filters(definitions: DataFrame, tested: Sequence[str]) -> DataFrame:
-    """Reduce the nested filters, once per alert, to columns that are cheap to test per fact."""
+    """Reduce the nested filters, once per alert, to columns that are cheap to test per fact.
 
-    def fails_on_blank(test: Column) -> Column:
-        is_unknown = ~test["dimension"].isin(*tested).eqNullSafe(True)
-        return is_unknown & (F.array_contains(_members(test), "") == _is_inverted(test))
-
-    name = F.col("dimension_name")
+    They are written as SQL, since every lambda of a Column takes dozens of calls to the JVM.
+    """
+    # A filter's place is that of its dimension among the tested ones, from 1; 0 if it is unknown.
+    tests = """transform(filters, test -> struct(
+        coalesce(array_position(_tested, test.dimension), 0) AS place,
+        array_compact(coalesce(test.members, array())) AS members,
+        test.invert <=> true AS inverted))"""
+    keeps_blanks = "dimension_name IS NULL OR array_contains(filters.dimension, dimension_name)"
+    fails_on_blank = "test.place = 0 AND array_contains(test.members, '') = test.inverted"
     columns = {
-        "keeps_blanks": name.isNull() | F.array_contains("filters.dimension", name),
-        "matches_nothing": F.exists("filters", fails_on_blank),
+        "keeps_blanks": F.expr(keeps_blanks),
+        "matches_nothing": F.expr(f"exists(_tests, test -> {fails_on_blank})"),
     }
-    for dimension in tested:
-        columns |= _value_lists(dimension)
-    return definitions.withColumns(columns).drop("filters")
+    for place, dimension in enumerate(tested, start=1):
+        columns |= _value_lists(place, dimension)
+    return (
+        definitions.withColumn("_tested", F.lit(list(tested)))
+        .withColumn("_tests", F.expr(tests))
+        .withColumns(columns)
+        .drop("filters", "_tested", "_tests")
+    )
 
 
 class Alerts:
@@ -158,7 +157,7 @@ class Alerts:
         right_or_only = F.coalesce("right_field", "left_field")
         latest = (
             latest_dates.join(self._per_field(self._definitions), "field")
-            .where(self._concerns_alert())
+            .where(self._concerns_alert)
             .groupBy("alert_id")
             .agg(
                 F.max(_of_name("left_field", "real_date")).alias("_left"),
@@ -216,8 +215,8 @@ class Alerts:
             daily.withColumn("_month", MONTH.start(F.col("real_date")))
             .join(slots, ["field", "_month"])
             .where("real_date >= period_start AND real_date < period_end")
-            .where(self._concerns_alert())
-            .withColumn("dimension_value", self._value(F.col("dimension_name")))
+            .where(self._concerns_alert)
+            .withColumn("dimension_value", self._dimension_value)
         )
         keys = ["alert_id", "dimension_value", *_BOUNDS]
         return (
@@ -229,12 +228,16 @@ class Alerts:
             )
         )
 
-    def _value(self, dimension: Column) -> Column:
-        return null_to_blank(_choose(dimension, {name: F.col(name) for name in self.dimensions}))
+    @cached_property
+    def _dimension_value(self) -> Column:
+        """A fact's value of the dimension by which its alert reports."""
+        values = {name: F.col(name) for name in self.dimensions}
+        return null_to_blank(_choose(F.col("dimension_name"), values))
 
+    @cached_property
     def _concerns_alert(self) -> Column:
         """Whether a fact passes its alert's filters, and has a value to be reported under."""
-        has_value = F.col("keeps_blanks") | (self._value(F.col("dimension_name")) != "")
+        has_value = F.col("keeps_blanks") | (self._dimension_value != "")
         allowed = [is_allowed(name, f"only_{name}", f"not_{name}") for name in self._tested]
         return reduce(operator.and_, allowed, has_value & ~F.col("matches_nothing"))
 
