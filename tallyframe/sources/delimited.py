@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,10 +10,9 @@ from pyspark.sql.types import AtomicType
 
 from tallyframe.functions.records import csv_line
 from tallyframe.functions.text import as_column
-from tallyframe.operators.rows import place_in_task, require_columns, spread
+from tallyframe.operators.rows import place_in_task, require_columns
 from tallyframe.session import checkpoint
 from tallyframe.sources.deliveries import Delivery
-from tallyframe.sources.tables import text_columns
 from tallyframe.sources.versions import matches_any
 
 # Few enough for a spreadsheet to open, and for one task to read back.
@@ -68,54 +67,17 @@ def read_csv_shards(
     return delivery.read(columns).select(F.inline(F.array(checked)))
 
 
-def read_lz4_csv(
-    spark: SparkSession,
-    pattern: str,
-    columns: Sequence[str],
-    delimiter: str = ",",
-    encoding: str = "UTF-8",
-) -> DataFrame:
-    """The named columns, as text, of CSV files compressed by the ``lz4`` command.
-
-    Hadoop's LZ4 codec can't read that format, so executors stream each file through Arrow.
-    """
-    columns = list(columns)
-
-    def read_files(batches: Iterator) -> Iterator:
-        from pyarrow import csv, fs, string
-
-        for uri in (uri for batch in batches for uri in batch.column(0).to_pylist()):
-            files, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://"))
-            with files.open_input_stream(path, compression="lz4") as stream:
-                yield from csv.open_csv(
-                    stream,
-                    csv.ReadOptions(encoding=encoding),
-                    csv.ParseOptions(delimiter=delimiter, newlines_in_values=True),
-                    csv.ConvertOptions(
-                        include_columns=columns,
-                        column_types=dict.fromkeys(columns, string()),
-                        null_values=[""],
-                        strings_can_be_null=True,
-                    ),
-                )
-
-    uris = spark.read.format("binaryFile").load(pattern).select("_metadata.file_path")
-    return spread(uris).mapInArrow(read_files, text_columns(*columns))
-
-
 def is_csv(pattern: str) -> bool:
-    """Whether, by their extension, files are CSV that Spark can read as lines."""
-    return not pattern.endswith((".lz4", ".parquet"))
+    """Whether, by their extension, files are CSV, plain or compressed."""
+    return not pattern.endswith(".parquet")
 
 
 def read_delivery(
     spark: SparkSession, pattern: str, columns: Sequence[str], **csv_options
 ) -> DataFrame:
-    """The declared columns of a source's files: Parquet, LZ4 or other CSV, by their extension."""
+    """The declared columns of a source's files: Parquet or CSV, by their extension."""
     if is_csv(pattern):
         return read_csv_shards(spark, pattern, columns, **csv_options)
-    if pattern.endswith(".lz4"):
-        return read_lz4_csv(spark, pattern, columns, **csv_options)
     return require_columns(spark.read.parquet(pattern), columns)
 
 

@@ -16,6 +16,7 @@ from tallyframe.operators.joins import as_lookup
 from tallyframe.operators.rows import with_costly_columns
 from tallyframe.session import checkpoint
 from tallyframe.sources.files import file_id, first_bytes, is_among
+from tallyframe.sources.lines import line_reader
 from tallyframe.sources.stitching import stitch_records
 
 UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
@@ -33,13 +34,6 @@ def _without_return(text: Column) -> Column:
     return F.substr(data, F.lit(1), F.length(data) - text.endswith("\r").cast("int"))
 
 
-def _read_lines(spark: SparkSession, pattern: str | Sequence[str], separator: str) -> DataFrame:
-    """Lines as their own bytes. A filter on ``file_id`` keeps Spark from opening other files."""
-    about = "_metadata.file_path", "_metadata.file_size", F.expr("_metadata.file_block_start split")
-    lines = spark.read.text(pattern, lineSep=separator)
-    return lines.select(file_id(), *about, F.col("value").alias("text"))
-
-
 def _outside_quotes(line: str) -> Column:
     return F.regexp_replace(line, '"[^"]*+"?', "")
 
@@ -90,13 +84,15 @@ class Delivery:
     ) -> None:
         self._spark, self._max_record_bytes = spark, max_record_bytes
         delimiters = [delimiter] if delimiter else DELIMITERS
-        self._lines = _read_lines(spark, pattern, "\n")
+        self._lines = by_feed = line_reader(spark, pattern, "\n")
         found = checkpoint(self._survey(delimiters))
         self._summary = _summarize(found)
         if self._summary.with_returns:
             has_returns = is_among("file_id", self._summary.with_returns)
-            again = _read_lines(spark, pattern, "\r").where(has_returns)
-            self._lines = self._lines.where(~has_returns).union(again)
+            by_return = line_reader(spark, pattern, "\r")
+            self._lines = lambda chosen: by_feed(chosen & ~has_returns).union(
+                by_return(chosen & has_returns)
+            )
             found = checkpoint(self._survey(delimiters))
             self._summary = _summarize(found)
         if encoding:
@@ -111,8 +107,9 @@ class Delivery:
         is_near_top = (F.col("split") == 0) & ~F.trim(line).isin("", "\r")
         place = F.when(is_near_top, F.monotonically_increasing_id()).alias("place")
         files = (
-            self._lines.select("file_path", "file_size", line, place)
-            .groupBy("file_path", "file_size")
+            self._lines(F.lit(True))
+            .select("file_path", "file_size", "has_mark", line, place)
+            .groupBy("file_path", "file_size", "has_mark")
             .agg(
                 F.min_by(line, "place").alias("header"),
                 # A set makes Spark aggregate by hashing, where it would otherwise sort the lines.
@@ -132,15 +129,15 @@ class Delivery:
             return F.struct(*[F.lit(value).alias(name) for name, value in parts.items()])
 
         # Spark drops a byte order mark unseen, so a plain file has one if bytes are missing.
-        is_marked = F.col("file_size") > F.col("bytes_seen")
         is_plain = ~F.col("file_path").rlike(_COMPRESSED)
+        is_marked = F.nvl("has_mark", F.when(is_plain, F.col("file_size") > F.col("bytes_seen")))
         best = F.array_max(F.array(*[merit(*each) for each in enumerate(delimiters)]))
         return files.dropna(subset="header").select(
             file_id("file_path"),
             "file_path",
             _without_return(F.col("header")).cast("string").alias("header"),
             best["delimiter"].alias("delimiter"),
-            (F.array_min("validity") | F.when(is_plain, is_marked)).alias("is_utf8"),
+            (F.array_min("validity") | is_marked).alias("is_utf8"),
             "spans_lines",
         )
 
@@ -163,12 +160,12 @@ class Delivery:
     def _records(self) -> DataFrame:
         """The ``file_id`` and the ``raw`` bytes of all records that aren't blank, headers too."""
         spans_lines = is_among("file_id", self._summary.spanning)
-        found = self._lines.where(~spans_lines).selectExpr("file_id", "text", "false AS is_torn")
+        found = self._lines(~spans_lines).selectExpr("file_id", "text", "false AS is_torn")
         if self._summary.spanning:
             # A few bytes for each of the ids that were just fetched. A shuffle would lose the order
             # of the lines.
             delimiters = F.broadcast(self._files.where(spans_lines).select("file_id", "delimiter"))
-            lines = self._lines.where(spans_lines).join(delimiters, "file_id")
+            lines = self._lines(spans_lines).join(delimiters, "file_id")
             ends_open = partial(self._by_delimiter, records.ends_open)
             found = found.union(stitch_records(lines, ends_open, self._max_record_bytes))
         filled = found.where(~F.trim("text").isin("", "\r"))

@@ -5,6 +5,7 @@ import gzip
 import io
 import random
 
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.jobs.common import BadInputError
 from tallyframe.jobs.deliveries import merge_deliveries, read_merged, receive
-from tallyframe.sources import stitching
+from tallyframe.sources import lines, stitching
 from tallyframe.sources.delimited import read_csv, read_delivery
 from tallyframe.sources.deliveries import LATIN_1, UTF_8, Delivery
 from tallyframe.sources.outputs import Output
@@ -24,6 +25,8 @@ MARK = "\ufeff".encode()
 def land(folder, files):
     (folder := folder / "landing").mkdir(exist_ok=True)
     for name, content in files.items():
+        if name.endswith(".lz4"):
+            content = pa.compress(content, "lz4", asbytes=True)
         (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
     return f"{folder}/*"
 
@@ -113,6 +116,52 @@ def test_records_are_the_same_wherever_blocks_end(spark, tmp_path, monkeypatch,
     assert_rows(rows, [*table, ("a", '5" nail', None), ("b", '6" nail', "x\ny"), ("c", None, None)])
 
 
+@pytest.mark.parametrize("bytes_per_read", [7, 2**20])
+def test_lz4_files_tell_their_own_dialects_beside_plain_ones(
+    spark, tmp_path, folder, monkeypatch, bytes_per_read
+):
+    monkeypatch.setattr(lines, "BYTES_PER_READ", bytes_per_read)
+    table, content = awkward_table(100)
+    files = {
+        "1.csv.lz4": content,
+        "2.csv.lz4": "id,a\r\nold,São,surplus".encode("latin-1"),
+        "3.csv.lz4": MARK + b"a|id\ncaf\xc3\xa9|marked\n\xff|bad\n",
+        "4.csv.lz4": b"id\tb\rreturns\tx\r",
+        "5.csv.lz4": b"",
+        "6.csv.lz4": b"id\n",
+        "7.csv": b"b;id\ny;plain\n",
+    }
+    output = merge_deliveries(spark, land(tmp_path, files), folder)
+    assert_rows(
+        by_name(output.read("files")).drop("columns"),
+        [
+            ("1.csv.lz4", UTF_8, ";", 100, 0, 0),
+            ("2.csv.lz4", LATIN_1, ",", 1, 0, 1),
+            ("3.csv.lz4", UTF_8, "|", 2, 1, 0),
+            ("4.csv.lz4", UTF_8, "\t", 1, 0, 0),
+            ("6.csv.lz4", UTF_8, ",", 0, 0, 0),
+            ("7.csv", UTF_8, ";", 1, 0, 0),
+        ],
+    )
+    assert_rows(by_name(output.read("rejected")), [("3.csv.lz4", b"\xff|bad", "undecodable")])
+    short = [("old", "São", None), ("marked", "café", None), ("returns", None, "x")]
+    records = Delivery(spark, f"{tmp_path}/landing").read(["id", "a", "b"])
+    assert_rows(
+        records.where("reason IS NULL").select("row.*"), [*table, *short, ("plain", None, "y")]
+    )
+
+
+def test_only_the_chosen_lz4_files_are_opened_and_a_cut_off_one_is_fatal(spark, tmp_path):
+    pattern = land(tmp_path, {"whole.lz4": b"a\nb", "cut.lz4": awkward_table(100)[1]})
+    cut = tmp_path / "landing" / "cut.lz4"
+    cut.write_bytes(cut.read_bytes()[:200])
+    read = lines.line_reader(spark, pattern, "\n")
+    is_cut = F.col("file_id") == F.xxhash64(F.lit(f"file:{cut}"))
+    assert_rows(read(~is_cut).select("text"), [("a",), ("b",)])
+    with pytest.raises(PySparkException, match="Truncated"):
+        read(is_cut).collect()
+
+
 def test_a_quote_that_never_closes_is_quarantined_in_pieces(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stitching, "LINES_PER_BLOCK", 100)
     lost = ['1,"open', *(f"{number},x" for number in range(2, 1000))]
