@@ -13,7 +13,7 @@ from tallyframe.model import STORED_KEY
 from tallyframe.operators.datasets import file_digest, fingerprint
 from tallyframe.operators.entity_sketches import build_sketches
 from tallyframe.operators.rejects import accepted, condense, rejected, with_raw
-from tallyframe.operators.rollup import VALUE_MEASURES, as_stored_rows, roll_up
+from tallyframe.operators.rollup import VALUE_MEASURES, as_stored_rows
 from tallyframe.operators.rows import blanks_to_null
 from tallyframe.plans.entities import SKETCH_SIZE, HllSketch, ThetaSketch
 from tallyframe.plans.filters import ALL_TIME, Interval
@@ -53,8 +53,8 @@ def publish_facts(
         if origin is not None:
             publish_notes(datasource.spark, verified, **proof)
         return False
-    stored = roll_up(dates.apply(facts), key)
-    datasource.replace(stored, fingerprint=content, origin=origin, **settings)
+    notes = {"fingerprint": content, "origin": origin, **settings}
+    datasource.replace_with_facts(dates.apply(facts), key, **notes)
     return True
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ VALUE_MEASURES: Measures = {
     "val_min": F.min,
     "val_max": F.max,
 }
+# How many facts with one key may reach a task without being combined on the way.
+MOST_COPIES = 2_000_000
 
 
 def as_stored_rows(facts: DataFrame) -> DataFrame:
@@ -39,3 +42,26 @@ def roll_up(
 ) -> DataFrame:
     """One stored row per key, from facts or from finer stored rows."""
     return combine(blanks_to_null(as_stored_rows(facts), key), key, measures)
+
+
+class KeyCounts(NamedTuple):
+    """The number of ``facts``, and of their ``repeats`` of a key: overall, and at most of one."""
+
+    facts: int
+    repeats: int
+    most_repeats: int
+
+    @property
+    def repeat_often(self) -> bool:
+        """Whether facts are to be combined before they are shuffled for any other purpose."""
+        return self.repeats > self.facts / 2 or self.most_repeats > MOST_COPIES
+
+
+def count_keys(facts: DataFrame, key: Sequence[str]) -> KeyCounts:
+    """Estimate, from a small sketch per day and field, what a rollup by ``key`` would save."""
+    keys = F.approx_count_distinct(F.xxhash64(*key), rsd=0.1).alias("keys")
+    days = blanks_to_null(facts, key).groupBy("real_date", "field")
+    repeats = F.greatest(F.col("facts") - F.col("keys"), F.lit(0))
+    counted = days.agg(F.count("*").alias("facts"), keys)
+    totals = counted.agg(F.sum("facts"), F.sum(repeats), F.max(repeats)).first()
+    return KeyCounts(*(total or 0 for total in totals))

@@ -2,23 +2,40 @@
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.model import MONTH_COLUMN
-from tallyframe.operators.rollup import VALUE_MEASURES, Measures, combine
+from tallyframe.model import FACT_KEY, MONTH_COLUMN
+from tallyframe.operators.rollup import (
+    VALUE_MEASURES,
+    Measures,
+    as_stored_rows,
+    combine,
+    count_keys,
+    roll_up,
+)
+from tallyframe.operators.rows import blanks_to_null
 from tallyframe.plans.filters import ALL_TIME, Interval
 from tallyframe.sources.versions import commit_version, list_names, read_version
 
+# How many facts one task rolls up, sorts and writes.
+FACTS_PER_TASK = 400_000
+_FEWEST_FACTS_PER_TASK = 20_000
+
 # For each month, as its first day, the builds that hold its rows.
 _Months = dict[str, list[str]]
 
 
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(MONTH_COLUMN, F.trunc("real_date", "month"))
+
+
 class Datasource:
     """The newest complete version of a datasource, or the one with number ``version``.
 
@@ -55,6 +72,24 @@ class Datasource:
         """Publish a version that holds just these rows."""
         self._publish(rows, {}, notes)
 
+    def replace_with_facts(self, facts: DataFrame, by: Sequence[str], **notes: Any) -> None:
+        """Publish a version that holds just these facts, rolled up to one row per value of ``by``.
+
+        Facts that a rollup would hardly reduce are shuffled only once, into ranges of months and
+        places that serve both for combining and for writing them.
+        """
+        counts = count_keys(facts, by)
+        if counts.repeat_often:
+            self._publish(roll_up(facts, by, self.measures), {}, notes)
+            return
+        cores = self.spark.sparkContext.defaultParallelism
+        busy = min(cores, 1 + counts.facts // _FEWEST_FACTS_PER_TASK)
+        tasks = max(busy, math.ceil(counts.facts / FACTS_PER_TASK))
+        # Dimensions come first, since facts that share their long names compress best.
+        order = [MONTH_COLUMN, *sorted(by, key=lambda name: name in FACT_KEY)]
+        ranges = _with_month(blanks_to_null(facts, by)).repartitionByRange(tasks, *order)
+        self._write(combine(as_stored_rows(ranges), [MONTH_COLUMN, *by], self.measures), {}, notes)
+
     def replace_except(self, kept: Collection[str], rows: DataFrame, **notes: Any) -> None:
         """Publish a version that holds these rows, and the ``kept`` months as they are stored."""
         self._publish(rows, {month: self.months[month] for month in kept}, notes)
@@ -95,23 +130,23 @@ class Datasource:
         return combine(rows, key, self.measures).select(*rows.columns)
 
     def _publish(self, rows: DataFrame, kept: _Months, notes: dict[str, Any]) -> None:
+        # Rebalancing splits a large month over many tasks and packs small ones together.
+        self._write(_with_month(rows).hint("rebalance", MONTH_COLUMN), kept, notes)
+
+    def _write(self, rows: DataFrame, kept: _Months, notes: dict[str, Any]) -> None:
+        """Publish rows that have their month, and that lie in tasks of few months each."""
         build = f"v{self.version.number + 1}-{uuid.uuid4().hex[:12]}"
         path = f"{self.folder}/data/build={build}"
-        # Rebalancing splits a large month over many tasks and packs small ones together. Sorting
-        # by field lets a query skip the row groups of all other fields.
-        (
-            rows.withColumn(MONTH_COLUMN, F.trunc("real_date", "month"))
-            .hint("rebalance", MONTH_COLUMN)
-            .sortWithinPartitions(MONTH_COLUMN, "field", "real_date")
-            .write.partitionBy(MONTH_COLUMN)
-            .parquet(path)
-        )
+        # Sorting by field lets a query skip the row groups of all other fields.
+        in_order = rows.sortWithinPartitions(MONTH_COLUMN, "field", "real_date")
+        in_order.write.partitionBy(MONTH_COLUMN).parquet(path)
         months = dict(kept)
         for name in list_names(self.spark, path):
             column, _, month = name.partition("=")
             if column == MONTH_COLUMN:
                 months[month] = [*kept.get(month, []), build]
-        manifest = {"schema": rows.schema.toNullable().toDDL(), "months": months, "notes": notes}
+        schema = rows.drop(MONTH_COLUMN).schema.toNullable().toDDL()
+        manifest = {"schema": schema, "months": months, "notes": notes}
         self.version = commit_version(self.spark, self.folder, self.version, manifest)
 
 

@@ -176,3 +176,29 @@ def test_new_rows_keep_the_columns_that_only_they_have(spark):
     previous = frame(spark, "a int, gone int", [(1, 0), (None, 0)])
     current = frame(spark, "added int, a int", [(5, 1), (6, None), (7, 2), (7, 2), (8, 2)])
     assert_rows(datasets.new_rows(previous, current), [(7, 2), (7, 2), (8, 2)])
+
+
+def facts_of_facilities(spark, facts, facilities):
+    rows = [(date(2020, 1, 5), "a", str(n % facilities), float(n)) for n in range(facts)]
+    return frame(spark, "real_date date, field string, facility string, val double", rows)
+
+
+def test_facts_with_few_repeats_are_shuffled_once(spark, folder, executed_steps, monkeypatch):
+    monkeypatch.setattr("tallyframe.sources.datasource.FACTS_PER_TASK", 250, raising=False)
+    facts, stored = facts_of_facilities(spark, 1000, 990), Datasource(spark, folder)
+    indexing.publish_facts(facts, stored, key=["real_date", "field", "facility"])
+    shuffles = [step for step in executed_steps() if step.startswith("Exchange")]
+    assert len([step for step in shuffles if "facility" in step or "month" in step]) == 1
+    assert len(stored.read().inputFiles()) == 4
+    values = {str(n): range(n, 1000, 990) for n in range(990)}
+    assert_rows(
+        stored.read().drop("real_date", "field", "month"),
+        [(name, len(own), sum(own), min(own), max(own)) for name, own in values.items()],
+    )
+
+
+def test_facts_with_many_repeats_are_combined_before_the_shuffle(spark, folder, executed_steps):
+    facts, stored = facts_of_facilities(spark, 1000, 1), Datasource(spark, folder)
+    indexing.publish_facts(facts, stored, key=["real_date", "field", "facility"])
+    assert not [step for step in executed_steps() if "rangepartitioning" in step]
+    assert_rows(stored.read().select("val_count", "val_max"), [(1000, 999)])
