@@ -37,6 +37,8 @@ OPERATIONS = {
 VALUES = ["reported_val", "compared_val"]
 
 _BOUNDS = ["period_start", "period_end"]
+_MEMBERS_PER_BUCKET = 16
+_MOST_BUCKETS = 64
 
 
 def _choose(name: Column, options: Mapping[str, Column]) -> Column:
@@ -62,6 +64,20 @@ def _value_lists(place: int, dimension: str) -> dict[str, Column]:
     return {f"only_{dimension}": F.expr(only), f"not_{dimension}": F.expr(excluded)}
 
 
+def _in_buckets(members: str) -> Column:
+    """A list divided by the hash of its members, so that a fact is compared with only a few."""
+    count = f"int(least({_MOST_BUCKETS}, 1 + array_size({members}) div {_MEMBERS_PER_BUCKET}))"
+    buckets = f"""transform(
+        sequence(0, {count} - 1),
+        bucket -> filter({members}, member -> pmod(hash(member), {count}) = bucket))"""
+    return F.expr(f"if({members} IS NULL, NULL, {buckets})")
+
+
+def _own_bucket(dimension: str, buckets: str) -> Column:
+    """The only one of these buckets that can hold a fact's value."""
+    return F.get(buckets, F.pmod(F.hash(null_to_blank(dimension)), F.array_size(buckets)))
+
+
 def _with_plain_filters(definitions: DataFrame, tested: Sequence[str]) -> DataFrame:
     """Reduce the nested filters, once per alert, to columns that are cheap to test per fact.
 
@@ -78,12 +94,14 @@ def _with_plain_filters(definitions: DataFrame, tested: Sequence[str]) -> DataFr
         "keeps_blanks": F.expr(keeps_blanks),
         "matches_nothing": F.expr(f"exists(_tests, test -> {fails_on_blank})"),
     }
+    lists = {}
     for place, dimension in enumerate(tested, start=1):
-        columns |= _value_lists(place, dimension)
+        lists |= _value_lists(place, dimension)
     return (
         definitions.withColumn("_tested", F.lit(list(tested)))
         .withColumn("_tests", F.expr(tests))
-        .withColumns(columns)
+        .withColumns(columns | lists)
+        .withColumns({name: _in_buckets(name) for name in lists})
         .drop("filters", "_tested", "_tests")
     )
 
@@ -238,7 +256,10 @@ class Alerts:
     def _concerns_alert(self) -> Column:
         """Whether a fact passes its alert's filters, and has a value to be reported under."""
         has_value = F.col("keeps_blanks") | (self._dimension_value != "")
-        allowed = [is_allowed(name, f"only_{name}", f"not_{name}") for name in self._tested]
+        allowed = [
+            is_allowed(name, _own_bucket(name, f"only_{name}"), _own_bucket(name, f"not_{name}"))
+            for name in self._tested
+        ]
         return reduce(operator.and_, allowed, has_value & ~F.col("matches_nothing"))
 
 

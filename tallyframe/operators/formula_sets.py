@@ -113,7 +113,7 @@ class _Batch:
         ]
         listed, own = F.from_json(F.lit(json.dumps(about)), _ABOUT), F.col("_own")
         if only is not None:
-            listed = F.filter(listed, lambda each: F.array_contains(only, each["id"]))
+            listed = _with_ids(listed, only)
         values = F.array(*map(value_of, derived)).cast("array<double>").alias("_values")
         plain = [
             F.when(own["kind"] == kind, _of_field(own["id"], kind))
@@ -137,6 +137,12 @@ class _Batch:
         return F.try_divide(_of_field(F.lit(name), SUM), _of_field(weights, SUM))
 
 
+def _with_ids(listed: Column, ids: Column) -> Column:
+    """The entries that have these ids. A filter would compute ``ids`` again for every entry."""
+    places = F.transform(F.array_distinct(ids), lambda name: F.array_position(listed["id"], name))
+    return F.array_compact(F.transform(places, lambda at: F.get(listed, at.cast("int") - 1)))
+
+
 def _of_field(name: Column, kind: str) -> Column:
     value = F.try_element_at("_fields", name)[kind]
     return F.coalesce(value, F.lit(0.0)) if OWN_FIELD_KINDS[kind].zero_in_formulas else value

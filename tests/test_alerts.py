@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.calendars import MONTH
 from tallyframe.jobs import alerts as jobs
-from tallyframe.operators.alerts import check_calculations
+from tallyframe.operators.alerts import Alerts, check_calculations
 from tallyframe.operators.notifications import latest_notifications
 from tallyframe.plans.calculations import Formula
 from tallyframe.plans.query import sums
@@ -176,3 +176,21 @@ def test_there_may_be_any_number_of_alerts_on_any_number_of_fields(spark, folder
         folder,
     )
     assert output.read("fired").count() == 50_001
+
+
+def test_a_fact_meets_only_a_few_members_of_a_long_filter(spark):
+    members = [str(n) for n in range(0, 1200, 2)]
+    definitions = [
+        alert(number, "month", dimension_name="state", filters=[("state", members, bool(number))])
+        for number in (0, 1)
+    ]
+    rows = [fact("2020-03-01", "a", 1, state=str(n)) for n in range(200)]
+    facts = table(spark, "indicator_facts", *rows)
+    alerts = Alerts(table(spark, "alert_definitions", *definitions), facts.schema)
+    periods = alerts.periods(alerts.latest_dates(facts))
+    fired = alerts.fired(facts, periods).select("alert_id", "dimension_value")
+    assert_rows(fired, [(n % 2, str(n)) for n in range(200)])
+    only, excluding = periods.orderBy("alert_id").collect()
+    for buckets in (only.only_state, excluding.not_state):
+        assert sorted(member for bucket in buckets for member in bucket) == sorted(members)
+        assert max(map(len, buckets)) < 40
