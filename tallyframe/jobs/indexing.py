@@ -13,7 +13,7 @@ from tallyframe.model import STORED_KEY
 from tallyframe.operators.datasets import file_digest, fingerprint
 from tallyframe.operators.entity_sketches import build_sketches
 from tallyframe.operators.rejects import accepted, condense, rejected, with_raw
-from tallyframe.operators.rollup import VALUE_MEASURES, as_stored_rows
+from tallyframe.operators.rollup import VALUE_MEASURES, as_stored_rows, roll_up
 from tallyframe.operators.rows import blanks_to_null
 from tallyframe.plans.entities import SKETCH_SIZE, HllSketch, ThetaSketch
 from tallyframe.plans.filters import ALL_TIME, Interval
@@ -32,13 +32,15 @@ def publish_facts(
     force: bool = False,
     origin: str | None = None,
     content: str | None = None,
+    keys_repeat: bool = False,
 ) -> bool:
     """Publish the facts within ``dates``, rolled up, as the next version; return whether it did.
 
     Unless forced, it skips the build if the current version came from the same input and settings.
     ``origin`` is any text that changes whenever the facts may have, such as a ``file_digest``. If
     it is the same as last time, no fact is read. ``content`` is a fingerprint of the facts that
-    the caller has already, which saves a pass over them.
+    the caller has already, which saves a pass over them. So does ``keys_repeat``, if the caller
+    knows that the rollup will reduce them greatly.
     """
     settings, last = {"dates": f"{dates.start}/{dates.end}", "key": list(key)}, datasource.notes
     may_skip = not force and all(last.get(name) == value for name, value in settings.items())
@@ -54,7 +56,10 @@ def publish_facts(
             publish_notes(datasource.spark, verified, **proof)
         return False
     notes = {"fingerprint": content, "origin": origin, **settings}
-    datasource.replace_with_facts(dates.apply(facts), key, **notes)
+    if keys_repeat:
+        datasource.replace(roll_up(dates.apply(facts), key), **notes)
+    else:
+        datasource.replace_with_facts(dates.apply(facts), key, **notes)
     return True
 
 

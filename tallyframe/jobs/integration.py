@@ -17,9 +17,9 @@ from tallyframe.model import PATH
 from tallyframe.operators.datasets import fingerprint, union_sources
 from tallyframe.operators.matching import canonicalize
 from tallyframe.operators.profiling import extent
+from tallyframe.operators.rows import spread_in_order
 from tallyframe.operators.timeseries import resample_daily
 from tallyframe.plans.filters import ALL_TIME, Interval
-from tallyframe.session import stage
 from tallyframe.sources.datasource import Datasource
 from tallyframe.sources.json_rows import unroll, write_json_lines
 from tallyframe.sources.outputs import Output, Run
@@ -67,7 +67,9 @@ def case_source(reports: DataFrame, gazetteer: DataFrame) -> Source:
     def convert(folder: str, run_date: date) -> DataFrame:
         output = cases.ingest_case_reports(reports, folder, outcomes_through=run_date)
         axes = [output.read(f"counts{suffix}") for suffix in ("", cases.OUTCOME_SUFFIX)]
-        return unroll(union_sources(axes))
+        # The facts of a place and day stay together, so that their rollup shuffles only its sums.
+        day = ["municipality_code", "real_date"]
+        return unroll(spread_in_order(union_sources(axes), day))
 
     return _coded_source(cases.SOURCE, convert, gazetteer)
 
@@ -96,13 +98,9 @@ def census_source(facts: DataFrame, carried: Sequence[str] = ("population",)) ->
 def _build(source: Source, folder: str, run_date: date, download: bool) -> Output:
     placed = source.locate(source.convert(f"{folder}/converted", run_date))
     named = placed.withColumns({"source": F.lit(source.name), "val": F.col("val").cast("double")})
-    written = F.when(~F.col("matched"), F.struct(*source.written_place)).alias("written")
-    staged = stage(named.select(*_KEY, "val", "matched", written))
     with Run(placed.sparkSession, folder) as run:
-        unmatched = staged.where("NOT matched").drop(*PATH).select("*", "written.*")
-        run.write("unmatched", extent(unmatched, source.written_place))
-        facts = staged.where("matched").select(*_KEY, "val")
-        run.write("facts", facts)
+        run.write("unmatched", extent(named.where("NOT matched"), source.written_place))
+        facts = run.save("facts", named.where("matched").select(*_KEY, "val"))
         run.write("digest", extent(facts, ["field"]))
         run.meanwhile(lambda: run.notes.update(fingerprint=fingerprint(facts)))
         if download:
@@ -144,5 +142,5 @@ def integrate_sources(
     datasource = Datasource(spark, f"{folder}/datasource")
     facts = spark.read.parquet(*[folder + own["facts"] for own in current.values()])
     content = " ".join(current[name]["fingerprint"] for name in sorted(current))
-    publish_facts(facts, datasource, dates, _KEY, content=content)
+    publish_facts(facts, datasource, dates, _KEY, content=content, keys_repeat=True)
     return datasource

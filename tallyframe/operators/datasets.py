@@ -28,16 +28,26 @@ def merge_lists(lists: Sequence[DataFrame]) -> DataFrame:
     return union_sources(lists).distinct()
 
 
-def row_hash(columns: Sequence[str]) -> Column:
-    """A hash of these columns, wide enough to be summed over any number of rows."""
+def _long_hash(columns: Sequence[str]) -> Column:
     names = list(map(quoted, columns))
     # The hash skips nulls, so their positions go in separately.
-    return F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(38, 0)")
+    return F.xxhash64(*names, *map(F.isnull, names))
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A hash of these columns, wide enough to be summed over any number of rows."""
+    return _long_hash(columns).cast("decimal(38, 0)")
 
 
 def fingerprint(rows: DataFrame) -> str:
     """A digest of a table's content that ignores the order of rows and how they are filed."""
-    count, total = rows.agg(F.count("*"), F.sum(row_hash(rows.columns))).first()
+    # The sum of ``row_hash``, in slices of 16 bits, since longs add up much faster than decimals.
+    shifts = range(0, 64, 16)
+    *lower, top = (F.shiftright("hash", shift) for shift in shifts)
+    slices = [*(bits.bitwiseAND(0xFFFF) for bits in lower), top]
+    hashes = rows.select(_long_hash(rows.columns).alias("hash"))
+    count, *sums = hashes.agg(F.count("*"), *map(F.sum, slices)).first()
+    total = sum(own << shift for own, shift in zip(sums, shifts)) if count else None
     return f"{count}:{total}"
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import as_column, quoted
 from tallyframe.operators.joins import join_on, with_statistics
-from tallyframe.operators.rows import blanks_to_null, spread, stack
+from tallyframe.operators.rows import blanks_to_null, spread, spread_in_order, stack
 from tallyframe.plans.groups import Period
 from tallyframe.session import checkpoint
 
@@ -145,7 +145,8 @@ def resample_daily(
         reports = join_on(reports, closings.agg(F.min("closed_on").alias("closed_on")), place)
         until = F.least(until, "closed_on")
     last = F.greatest("real_date", F.when(F.col("field").isin(*fields), until))
-    daily = repeat_daily(spread(reports), F.col("real_date"), last)
+    # Neighbouring series stay in one task, so that a rollup of their days shuffles only its sums.
+    daily = repeat_daily(spread_in_order(reports, series), F.col("real_date"), last)
     return daily.select(*series, "real_date", "val", "reported_on")
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from tallyframe.jobs import deaths, integration
 from tallyframe.jobs.feeds import NATIONAL_FEED_COLUMNS
+from tallyframe.operators.datasets import row_hash
 from tallyframe.queries import all_queries, equivalent_sql, mortality, storage
 from tallyframe.sources.datasource import Datasource
 from tallyframe.sources.outputs import Output
@@ -145,3 +146,19 @@ def test_enrichment_reports_what_it_cannot_use(spark, tables, folder):
         output.read("unmatched_codes"),
         [("cause", "???", 1), ("occupation", "999999999", 1), ("municipality", "000000", 1)],
     )
+
+
+def test_facts_are_written_once_and_those_of_a_place_together(spark, folder, executed_steps):
+    reports = [
+        fact("2020-01-01", "population", 1, region=f"r{n % 16}", facility=str(n))
+        for n in range(320)
+    ]
+    census = integration.census_source(table(spark, "indicator_facts", *reports))
+    stored = integration.integrate_sources(spark, [census], folder, date(2020, 1, 10))
+    assert not [step for step in executed_steps() if "staged-" in step]
+    assert_rows(stored.read().groupBy("val_count", "val_sum").count(), [(20, 20, 160)])
+    output = Output(spark, f"{folder}/runs/2020-01-10/census")
+    facts = output.read("facts")
+    assert facts.select("region", "_metadata.file_path").distinct().count() < 2 * 16
+    hashes = [own for (own,) in facts.select(row_hash(facts.columns)).collect()]
+    assert output.notes["fingerprint"] == f"3200:{sum(map(int, hashes))}"
