@@ -32,8 +32,8 @@ def query(
     Totals per period are series of their own.
 
     The fields are aggregated from one scan and without a join. An ``Accumulated`` one adds a scan
-    of its own, and ``Listed`` filters, all together, one scan of their levels and one join. The
-    result is lazy, except for these marks, and that filling dates, which rolling fields imply,
+    of its own, and ``Listed`` filters, all together, up to two scans of their levels and two joins.
+    The result is lazy, except for these marks, and that filling dates, which rolling fields imply,
     checkpoints the aggregates first.
     """
     if not fields:

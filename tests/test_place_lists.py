@@ -4,6 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
+from tallyframe.operators import lists
+from tallyframe.operators.joins import as_lookup
 from tallyframe.plans.calculations import Sum
 from tallyframe.plans.entities import CountDistinct
 from tallyframe.plans.filters import Listed, equals, field, on_paths
@@ -86,3 +88,13 @@ def test_namesakes_under_different_parents_are_different_places(spark):
             ("W", 1, 0, 0, 1),
         ],
     )
+
+
+def test_lookups_do_not_grow_with_the_places_below_an_entry(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(lists, "as_lookup", lambda own: sizes.append(own.count()) or as_lookup(own))
+    rows = spark.range(3000).selectExpr("string(id % 3) region", "'s' state", "string(id) district")
+    entries = [("0", None, None), ("1", "s", "1"), ("2", None, "5"), ("2", None, "4")]
+    kept = Listed(frame(spark, ENTRIES, entries)).apply(rows)
+    assert_rows(kept.select("district"), zip(map(str, [1, 5, *range(0, 3000, 3)])))
+    assert max(sizes) <= len(entries)
