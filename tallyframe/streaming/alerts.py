@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.operators.alerts import load_alerts
 from tallyframe.operators.joins import last_per_key
 from tallyframe.operators.notifications import as_notifications
-from tallyframe.operators.rollup import roll_up
+from tallyframe.operators.rollup import as_stored_rows, count_keys, roll_up
+from tallyframe.operators.rows import blanks_to_null
 from tallyframe.session import checkpoint, checkpoint_and_measure
 from tallyframe.sources.datasource import Datasource
 from tallyframe.sources.outputs import Output, Run
@@ -37,7 +38,8 @@ def watch_alerts(
     Only what the alerts need is stored, so alerts on other fields or dimensions need a new folder.
 
     A batch does not read all history again: the latest dates are kept up to date in a small table,
-    and only the months that they select are scanned.
+    and only the months that they select are scanned. A batch whose keys hardly repeat is stored as
+    it is, since a rollup would hold nearly all of it in memory; checks and compaction combine it.
     """
     alerts = load_alerts(definitions, facts.schema, catalog)
     key = ["real_date", *alerts.dimensions]
@@ -48,7 +50,10 @@ def watch_alerts(
         state = Output(spark, f"{folder}/state")
         if not lacks_batch(state, batch_id):
             return
-        sums = checkpoint(roll_up(batch, key, alerts.measures))
+        if count_keys(batch, key).repeat_often:
+            sums = checkpoint(roll_up(batch, key, alerts.measures))
+        else:
+            sums = as_stored_rows(blanks_to_null(batch, key)).select(*key, *alerts.measures)
         received = Datasource(spark, f"{folder}/facts", alerts.measures)
         if lacks_batch(received, batch_id):
             received.append(sums, batch_id=batch_id)

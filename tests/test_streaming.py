@@ -153,3 +153,14 @@ def test_months_without_live_notifications_are_not_rewritten(spark, landing, fol
     assert [path[-7:] for path in paths[1] & paths[2]] == ["2020-01"]
     found = alerts.notifications(spark, folder).select("reported_val", "live")
     assert_rows(found, [(1, False), (2, False), (3, True)])
+
+
+@pytest.mark.parametrize("facilities, stored_rows", [(99, 100), (2, 2)])
+def test_a_batch_is_rolled_up_only_if_it_shrinks(spark, landing, folder, facilities, stored_rows):
+    definitions = table(spark, "alert_definitions", alert(1, "month", dimension_name="facility"))
+    names = [str(n % facilities) for n in range(100)]
+    landing.deliver(*[fact("2020-01-05", "a", 1, facility=name) for name in names])
+    alerts.watch_alerts(landing.stream, definitions, folder).awaitTermination()
+    assert datasource.Datasource(spark, f"{folder}/facts").read().count() == stored_rows
+    found = alerts.notifications(spark, folder).select("dimension_value", "reported_val")
+    assert_rows(found, [(name, names.count(name)) for name in set(names)])
