@@ -201,5 +201,7 @@ def location_list(cells: DataFrame, feed: Feed) -> DataFrame:
 
 def field_list(facts: DataFrame) -> DataFrame:
     """The distinct fields of the facts, each with a readable ``label``."""
-    fields = facts.groupBy("field").agg(F.min("source").alias("source"))
+    # For a plain minimum of text Spark would drop the ``distinct``, and sort all facts.
+    pairs = facts.select("field", "source").distinct()
+    fields = pairs.groupBy("field").agg(F.array_min(F.collect_list("source")).alias("source"))
     return fields.select("field", field_label("field", "source").alias("label"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.jobs import cases, deaths, feeds, uploads
 from tallyframe.jobs.common import BadInputError
-from tallyframe.operators.feeds import Feed, accepted_facts, check_cells
+from tallyframe.operators.feeds import Feed, accepted_facts, check_cells, field_list
 from tallyframe.operators.uploads import validate_files
 from tallyframe.sources.delimited import read_numbered_lines
 from tallyframe.sources.tables import text_columns
@@ -51,6 +51,14 @@ def test_a_feed_is_published_with_its_lists_and_its_rejects(spark, folder):
     assert_rows(output.read("locations"), [(" São\u200b", "São"), ("São", "São"), ("x", "x")])
 
 
+def test_fields_are_listed_without_sorting_the_facts(spark, executed_steps):
+    pairs = [("lab_beds", "ward"), ("lab_beds", "lab"), ("lab_beds", None), (None, "lab")]
+    facts = frame(spark, text_columns("field", "source"), pairs * 50)
+    assert_rows(field_list(facts), [("lab_beds", "Beds"), (None, None)])
+    *_, first = (step for step in executed_steps() if "Aggregate" in step or "Sort" in step)
+    assert first.startswith("HashAggregate")
+
+
 def test_the_caller_chooses_the_reasons_that_stop_a_feed(spark, folder):
     rows = frame(spark, LONG, [("x", "2020", "f", "1"), ("x", "2020", "f", "n/a")])
     with pytest.raises(BadInputError, match="1 rows were rejected as bad_value"):
