@@ -18,6 +18,7 @@ from tallyframe.operators.joins import as_lookup
 from tallyframe.session import stage
 
 LINES_PER_BLOCK = 2**16
+BLOCKS_PER_TASK = 2
 
 # A split of a file, and a run of lines within it. A compressed file is a single split.
 _BLOCK = ["file_id", "split", "block"]
@@ -69,7 +70,11 @@ def _joined(*order: str) -> Column:
 
 def _pieces(lines: DataFrame) -> DataFrame:
     """The part of a record within one block, and whether it is ``continued`` or ``goes_on``."""
-    placed = _with_flips(lines.join(as_lookup(_block_starts(lines)), _BLOCK), _in_block())
+    starts = as_lookup(_block_starts(lines))
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    # A task sorts the text of all its blocks, so more blocks must make more tasks, not larger ones.
+    tasks = max(cores, starts.count() // BLOCKS_PER_TASK)
+    placed = _with_flips(lines.repartition(tasks, *_BLOCK).join(starts, _BLOCK), _in_block())
     states = {
         name: _is_open(_through(_in_block(), offset), F.col("starts_open"))
         for name, offset in {"continued": -1, "goes_on": 0}.items()

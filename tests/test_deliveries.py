@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyframe.functions.records import ends_open
 from tallyframe.jobs.common import BadInputError
 from tallyframe.jobs.deliveries import merge_deliveries, read_merged, receive
 from tallyframe.sources import lines, stitching
@@ -116,6 +117,19 @@ def test_records_are_the_same_wherever_blocks_end(spark, tmp_path, monkeypatch,
     assert_rows(rows, [*table, ("a", '5" nail', None), ("b", '6" nail', "x\ny"), ("c", None, None)])
 
 
+@pytest.mark.parametrize("blocks", [20, 100])
+def test_a_task_stitches_a_few_blocks_however_long_the_file_is(spark, monkeypatch, blocks):
+    monkeypatch.setattr(stitching, "LINES_PER_BLOCK", 2)
+    halves = spark.range(2 * blocks, numPartitions=1).selectExpr(
+        "1L AS file_id", "0L AS split", """if(id % 2 = 0, id || ',"a', 'b"') AS text"""
+    )
+    records = stitching.stitch_records(halves, lambda line: ends_open(line, ","), 100)
+    assert_rows(records.select("text"), [(f'{2 * n},"a\nb"',) for n in range(blocks)])
+    pieces = spark.read.parquet(*records.inputFiles())
+    per_task = [count for _, count in pieces.groupBy("_metadata.file_path").count().collect()]
+    assert sum(per_task) == blocks and max(per_task) <= 10
+
+
 @pytest.mark.parametrize("bytes_per_read", [7, 2**20])
 def test_lz4_files_tell_their_own_dialects_beside_plain_ones(
     spark, tmp_path, folder, monkeypatch, bytes_per_read
